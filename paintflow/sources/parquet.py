@@ -1,0 +1,35 @@
+"""Source tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from paintflow.schemas import SOURCE_SCHEMAS
+
+# Gives the current rows of a source table by name. Jobs call it when they need the table, so an
+# unreachable source fails the step that reads it.
+Source = Callable[[str], DataFrame]
+
+
+def folder_source(spark: SparkSession, folder: str) -> Source:
+    """The source tables of one folder."""
+    return partial(read_table, spark, folder)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A source table, with its declared schema."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """A source table as a stream of the files that it has and gains.
+
+    A backlog is worked off in batches of about ``max_batch_bytes``.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
+    # A file source takes a single file only when it is named by a pattern.
+    pattern = f"{folder}/{{{name}.parquet}}"
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
