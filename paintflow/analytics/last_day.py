@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paintflow.analytics.flow import PASS_ORDER
-from paintflow.functions.times import wall_seconds
+from paintflow.functions.times import wall_epoch, wall_seconds
 from paintflow.operators.defects import identified
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import union_all
@@ -139,7 +139,7 @@ def _station_presence(sightings: DataFrame) -> DataFrame:
 
 def _first_passes(windows: DataFrame, sightings: DataFrame) -> DataFrame:
     """The first pass after each window's start: an as-of join with time running backwards."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    epoch = wall_epoch()
     opens = F.col("date_time") - _one_day() + F.expr("INTERVAL '0.000001' SECOND")
     return as_of(
         windows.withColumn("countdown", epoch - opens),

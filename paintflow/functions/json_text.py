@@ -44,3 +44,13 @@ def json_object(*members: Column) -> Column:
 def json_list(items: Column) -> Column:
     """A list of an array of JSON texts. Nulls are left out."""
     return F.concat(F.lit("["), F.concat_ws(",", items), F.lit("]"))
+
+
+def with_members(json: Column, **values: Column) -> Column:
+    """A JSON object with the given members set to new JSON texts. They come last."""
+    members = F.map_entries(F.from_json(json, "map<string, variant>"))
+    kept = F.transform(
+        F.filter(members, lambda member: ~member["key"].isin(*values)),
+        lambda member: json_member(member["key"], json_value(member["value"])),
+    )
+    return json_object(kept, *(json_member(F.lit(name), text) for name, text in values.items()))

@@ -1,6 +1,7 @@
 """Conversions between instants and the plant's wall clock.
 
 None of them depends on the session's time zone, as a plain cast between the two types would.
+``convert_timezone`` is avoided because it looks its zones up again for every row.
 """
 
 from datetime import datetime
@@ -18,15 +19,18 @@ _FRACTION = r"\.\d{1,6}"
 def instant(wall_time: Column | str, zone: str = PLANT_ZONE) -> Column:
     """The instant at which the clocks of ``zone`` showed ``wall_time``."""
     wall_time = F.col(wall_time) if isinstance(wall_time, str) else wall_time
-    parts = [part(wall_time) for part in (F.year, F.month, F.day, F.hour, F.minute)]
-    return F.make_timestamp_ltz(*parts, F.extract(F.lit("SECOND"), wall_time), F.lit(zone))
+    return F.to_utc_timestamp(F.timestamp_seconds(wall_seconds(wall_epoch(), wall_time)), zone)
 
 
 def wall_clock(moment: Column | str, zone: str = PLANT_ZONE) -> Column:
     """What the clocks of ``zone`` showed at the instant ``moment``."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(moment)
-    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+    micros = F.unix_micros(F.from_utc_timestamp(moment, zone))
+    return wall_epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
+
+
+def wall_epoch() -> Column:
+    """The wall-clock time from which others are counted."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def localize(df: DataFrame, zone: str = PLANT_ZONE) -> DataFrame:

@@ -27,12 +27,33 @@ from paintflow.operators.dictionaries import (
 )
 from paintflow.operators.merge import upsert
 from paintflow.operators.positions import clear_vehicles, new_positions
-from paintflow.schemas import SOURCE_SCHEMAS
+from paintflow.schemas import SOURCE_SCHEMAS, column_names
 from paintflow.session import cached
+from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Store
 
 logger = logging.getLogger(__name__)
 
+# Source tables that the jobs of this module and the tracking service can keep themselves.
+_MAINTAINED = {
+    "rb_positions": POSITIONS,
+    "process_areas": PROCESS_AREAS,
+    "code_dictionary": CODE_DICTIONARY,
+    "model_map": MODEL_MAP,
+}
+
+
+def preferring_stored(store: Store, fallback: Source) -> Source:
+    """A source that gives the store's own master data where it has any, and else ``fallback``."""
+
+    def read(name: str) -> DataFrame:
+        state, table = store.latest(), _MAINTAINED.get(name)
+        if table is None or not state.has(table):
+            return fallback(name)
+        return state.read(table).select(*column_names(SOURCE_SCHEMAS[name]))
+
+    return read
+
 
 def seed_positions(
     store: Store, files: DataFrame, now: datetime, clear_first: bool = False

@@ -81,10 +81,9 @@ def violations(df: DataFrame, constraint: Constraint) -> DataFrame:
     marked = df
     for number, expression in enumerate(constraint.unique):
         value, flag = F.expr(expression).alias("_value"), f"_shared_{number}"
+        values = df.select(value).dropna().groupBy("_value").agg((F.count("*") > 1).alias(flag))
         # Shared values are rare. Storing them lets the join see that, and leave ``df`` unshuffled.
-        shared = materialize(
-            df.select(value).dropna().groupBy("_value").agg((F.count("*") > 1).alias(flag)).where(flag)
-        )
+        shared = materialize(values.where(flag))
         marked = lookup(marked.select("*", value), shared, "_value", F.struct(*df.columns))
         marked = marked.drop("_value")
         faults.append(F.col(flag))
@@ -116,7 +115,8 @@ def registry_invariants(registry: DataFrame) -> DataFrame:
 
 def fill_rates(registry: DataFrame, above_percent: int = 90) -> DataFrame:
     """The percentage of bodies whose body type, platform and colour are known."""
-    rates = {"body_type_pct": "body_type", "platform_pct": "platform_code", "color_pct": "color_code"}
+    columns = ("body_type", "platform_code", "color_code")
+    rates = {f"{column.removesuffix('_code')}_pct": column for column in columns}
     percentages = [
         F.try_divide(F.count(column).cast("decimal(20,0)") * 100, F.count("*"))
         .cast("decimal(4,1)")
@@ -154,14 +154,15 @@ def attribute_conflicts(passes: DataFrame, inspections: DataFrame) -> DataFrame:
 
 def reconcile(checks: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """One row per named pair of expected and actual figure, each the sum of a one-column frame."""
+    sides = ("expected_rows", "actual_rows")
     figures = union_all(
         figure.toDF(side).withColumn("check_name", F.lit(name))
         for name, pair in checks.items()
-        for side, figure in zip(("expected_rows", "actual_rows"), pair)
+        for side, figure in zip(sides, pair)
     )
     return (
         figures.groupBy("check_name")
-        .agg(F.sum("expected_rows").alias("expected_rows"), F.sum("actual_rows").alias("actual_rows"))
+        .agg(*(F.sum(side).alias(side) for side in sides))
         .fillna(0)
         .withColumn("difference", F.col("actual_rows") - F.col("expected_rows"))
         .withColumn("passed", F.col("difference") == 0)

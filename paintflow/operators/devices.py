@@ -17,10 +17,12 @@ from paintflow.functions.json_text import (
     json_member,
     json_object,
     json_value,
+    with_members,
     with_parsed_json,
 )
 from paintflow.operators.joins import lookup
 from paintflow.operators.ordered import first_per_key, running
+from paintflow.operators.sizes import spread_for_parsing
 
 # Columns of the nine standard fields, with the fields' names in a document.
 STANDARD_FIELDS = {
@@ -35,7 +37,11 @@ STANDARD_FIELDS = {
     "tag_carrier_id": "tag_carrier_id",
 }
 # The preset carrier, and the two older names of the carrier tag.
-_OTHER_FIELDS = {"carrier_id": "carrier_id", "data_skid_no": "DataSkidNo", "tag_skid_no": "tagSkidNo"}
+_OTHER_FIELDS = {
+    "carrier_id": "carrier_id",
+    "data_skid_no": "DataSkidNo",
+    "tag_skid_no": "tagSkidNo",
+}
 # Members of a document's metadata: the device total and the list of PLCs.
 _METADATA = ("totalDevices", "deviceTypes")
 
@@ -47,7 +53,7 @@ _FILE = ("file_id", "kind", "file_name")
 def parse_documents(files: DataFrame) -> DataFrame:
     """Each file's ``config``, null if it is unreadable, and the device total that it declares."""
     layout = "struct<config: map<string, array<string>>, metadata: string>"
-    parsed = with_parsed_json(files, "json_text", layout, "document")
+    parsed = with_parsed_json(spread_for_parsing(files, "file_id"), "json_text", layout, "document")
 
     def is_device_list(items: Column) -> Column:
         return F.forall(items, lambda item: item.startswith("{"))
@@ -183,13 +189,14 @@ def backfill_carrier_tags(target: DataFrame, source: DataFrame) -> DataFrame:
         .groupBy("tag")
         .agg(F.max_by("data_skid_no", F.struct(*DEVICE_ORDER)).alias("offered"))
     )
-    rewritten = _with_member(F.col("device_json"), "tag_carrier_id", json_value(F.col("offered")))
+    rewritten = with_members(F.col("device_json"), tag_carrier_id=json_value(F.col("offered")))
+    text = F.when(F.col("is_changed"), rewritten).otherwise(F.col("device_json"))
     return (
         lookup(target, offers, "tag", F.struct(*DEVICE_ORDER))
         .withColumn("old_carrier_tag", F.coalesce("tag_carrier_id", F.lit("")))
         .withColumn("tag_carrier_id", F.coalesce("offered", "old_carrier_tag"))
         .withColumn("is_changed", F.col("tag_carrier_id") != F.col("old_carrier_tag"))
-        .withColumn("device_json", F.coalesce(F.when(F.col("is_changed"), rewritten), "device_json"))
+        .withColumn("device_json", text)
         .drop("offered")
     )
 
@@ -201,10 +208,11 @@ def documents_per_file(entries: DataFrame, files: DataFrame, new_metadata: bool)
     than the one document that it came from.
     """
     nested = _nest(entries.where("is_readable"), "file_id", F.col("plc"))
-    document = _with_member(F.col("json_text"), "config", F.col("config_json"))
+    members = {"config": F.col("config_json")}
     if new_metadata:
-        document = _with_member(document, "metadata", F.to_json(F.struct(*_METADATA)))
-    return files.join(nested, "file_id").select(*_FILE, document.alias("json_text"))
+        members["metadata"] = F.to_json(F.struct(*_METADATA))
+    document = with_members(F.col("json_text"), **members).alias("json_text")
+    return spread_for_parsing(files, "file_id").join(nested, "file_id").select(*_FILE, document)
 
 
 def merged_documents(
@@ -257,19 +265,6 @@ def _nest(entries: DataFrame, document: str, plc: Column) -> DataFrame:
     )
 
 
-def _with_member(json: Column, name: str, value_json: Column) -> Column:
-    """A JSON object with one member set, in its old place if it had one."""
-    members = F.from_json(json, "map<string, variant>")
-    new = json_member(F.lit(name), value_json)
-
-    def rewrite(member: Column) -> Column:
-        kept = json_member(member["key"], json_value(member["value"]))
-        return F.when(member["key"] == name, new).otherwise(kept)
-
-    appended = F.when(F.map_contains_key(members, name), None).otherwise(new)
-    return json_object(F.transform(F.map_entries(members), rewrite), appended)
-
-
 def _standardize(entries: DataFrame) -> DataFrame:
     filled = entries.withColumns({name: F.coalesce(name, F.lit("")) for name in STANDARD_FIELDS})
     device = F.struct(*(F.col(column).alias(name) for column, name in STANDARD_FIELDS.items()))
@@ -297,4 +292,5 @@ def _renumber(entries: DataFrame, order: tuple[str, ...]) -> DataFrame:
     is_device = F.col("device_no").isNotNull()
     counted = entries.withColumn("place", is_device.cast("bigint"))
     counted = running(counted, ["config_key"], order, {"place": F.sum})
-    return counted.withColumn("device_no", F.when(is_device, F.col("place").cast("int"))).drop("place")
+    number = F.when(is_device, F.col("place").cast("int"))
+    return counted.withColumn("device_no", number).drop("place")

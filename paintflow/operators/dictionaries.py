@@ -127,8 +127,8 @@ def areas_and_carriers(areas: DataFrame, dictionary: DataFrame) -> DataFrame:
 def in_process_order(codes: DataFrame) -> DataFrame:
     """Number each kind's codes by sort order, those without one last, and then by code."""
     marked = codes.withColumn("unsorted", F.col("sort_order").isNull())
-    numbered = with_row_numbers(marked, ["kind"], ["unsorted", "sort_order", "code", "id"], "list_no")
-    return numbered.select(
+    order = ["unsorted", "sort_order", "code", "id"]
+    return with_row_numbers(marked, ["kind"], order, "list_no").select(
         "kind", F.col("list_no").cast("int"), "code", "code_name", "description", "sort_order"
     )
 

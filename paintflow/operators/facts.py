@@ -54,7 +54,7 @@ def classify_vehicles(df: DataFrame, product_prefix: str = rules.PRODUCT_PREFIX)
 
 
 def carrier_positions(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """``fct_position_current_all``: every position with a carrier, and what kind of body it holds."""
+    """``fct_position_current_all``: every position with a carrier, and the kind of body on it."""
     carrying = (
         positions.where(~F.trim("carrier_id").isin(*rules.NO_CARRIER_IDS))
         .withColumn("vehicle_id", trimmed_id("vehicle_id"))
@@ -122,10 +122,9 @@ def with_inspections(bodies: DataFrame, summary: DataFrame) -> DataFrame:
     Serials are matched untrimmed. ``has_defect_record`` means that the row has an inspection,
     even a clean one. Summary columns that ``summary`` lacks are left out.
     """
-    inspected = summary.select(
-        F.col("serial_number").alias("vehicle_id"),
-        *(F.col(old).alias(new) for old, new in INSPECTION_COLUMNS.items() if old in summary.columns),
-    )
+    names = {"serial_number": "vehicle_id", **INSPECTION_COLUMNS}
+    present = [old for old in names if old in summary.columns]
+    inspected = summary.select(*(F.col(old).alias(names[old]) for old in present))
     paired = fan_out(bodies, inspected, "vehicle_id", "history_id")
     return paired.withColumn("has_defect_record", F.col("history_id").isNotNull())
 

@@ -8,7 +8,8 @@ from paintflow.functions.json_text import with_parsed_json
 from paintflow.functions.times import parse_local_stamp, parse_utc_stamp, wall_clock
 from paintflow.functions.vehicles import fixed_width
 from paintflow.operators.devices import DEVICE_ORDER
-from paintflow.operators.joins import is_small, lookup
+from paintflow.operators.joins import lookup
+from paintflow.operators.sizes import spread_for_parsing
 from paintflow.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -31,24 +32,22 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     if the key is absent. ``problem`` is null for a data change with a tag, and otherwise says why
     the frame is not one.
     """
-    if not frames.isStreaming and is_small(frames):
-        # Parsing costs far more than scanning, and a small file is scanned by a single task.
-        frames = frames.repartition(frames.sparkSession.sparkContext.defaultParallelism, "seq")
-    tag = F.when(F.schema_of_variant("json.tag") == "STRING", F.col("json.tag").cast("string"))
+    is_string = _if_string("json.value").isNotNull()
+    value_type = F.when(is_string, "STRING").otherwise(F.schema_of_variant("json.value"))
     problem = (
         F.when(F.col("json").isNull(), "not_json_object")
         .when(~F.col("json.type").eqNullSafe("dataChange"), "other_type")
         .when(F.coalesce("tag", F.lit("")) == "", "no_tag")
     )
     return (
-        with_parsed_json(frames, "message", _MESSAGE, "json")
-        .withColumn("tag", tag)
+        with_parsed_json(spread_for_parsing(frames, "seq"), "message", _MESSAGE, "json")
+        .withColumn("tag", _if_string("json.tag"))
         .select(
             *frames.columns,
             "tag",
             "json.ts",
             F.col("json.value").cast("string").alias("value_text"),
-            F.schema_of_variant("json.value").alias("value_type"),
+            value_type.alias("value_type"),
             problem.alias("problem"),
         )
     )
@@ -108,9 +107,11 @@ def classify_frames(frames: DataFrame, routes: DataFrame) -> DataFrame:
     def addressed(rows: DataFrame) -> DataFrame:
         return parse_frames(rows).withColumn("route", normalize_tag("tag"))
 
-    routed = lookup(
-        addressed(frames), routes, "route", "seq", sample=lambda part: addressed(frames.sample(part))
-    ).fillna(False, "is_carrier")
+    def sample(fraction: float) -> DataFrame:
+        return addressed(frames.sample(fraction))
+
+    routed = lookup(addressed(frames), routes, "route", "seq", sample=sample)
+    routed = routed.fillna(False, "is_carrier")
     text, is_string = F.col("value_text"), F.col("value_type") == "STRING"
     is_integer = F.col("value_type").isin(_INTEGER_TYPES)
     good_carrier = (is_string & (text != "")) | (is_integer & (text != "0"))
@@ -166,3 +167,8 @@ def chattering_tags(frames: DataFrame, min_share: float = 0.0045) -> DataFrame:
     counts = materialize(per_tag.agg(F.count("*").alias("frame_count")))
     totalled = counts.withColumn("total_frames", counts.agg(F.sum("frame_count")).scalar())
     return totalled.where(F.col("frame_count") >= min_share * F.col("total_frames"))
+
+
+def _if_string(variant: str) -> Column:
+    """A variant's text if it is a string. Only strings cast to binary, and that test is cheap."""
+    return F.try_variant_get(variant, "$", "binary").cast("string")

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.operators.sizes import is_small
 from paintflow.session import setting, task_count
 
 _MAX_HOT_KEYS = 1_000
@@ -17,18 +18,6 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 Sampler = Callable[[float], DataFrame]
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` reads. A source of unknown size counts as huge."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(df) <= limit
-
-
 def lookup(
     many: DataFrame,
     one: DataFrame,

@@ -16,8 +16,8 @@ def job_status(log: DataFrame, job: str, count: int = 5) -> DataFrame:
     """A job's last log rows, each with the watermark that the job now stands at."""
     entries = log.where(F.col("job_name") == job)
     watermark = entries.dropna(subset="watermark_after").agg(F.max_by("watermark_after", "id"))
-    recent = top(entries.drop("job_name", "source_db_host", "source_db_name"), [F.desc("id")], count)
-    return recent.withColumn("current_watermark", watermark.scalar())
+    shown = entries.drop("job_name", "source_db_host", "source_db_name")
+    return top(shown, [F.desc("id")], count).withColumn("current_watermark", watermark.scalar())
 
 
 def summary_status(log: DataFrame, job: str, summary: DataFrame) -> DataFrame:

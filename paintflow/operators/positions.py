@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paintflow import rules
 from paintflow.functions.times import instant_literal
@@ -44,8 +45,8 @@ def apply_events(positions: DataFrame, latest: DataFrame) -> DataFrame:
     The result remembers the frames that it has taken in (``SEQ_COLUMNS``), so batches may be
     applied in any order, and more than once.
     """
-    unknown = {name: F.lit(None).cast("bigint") for name in SEQ_COLUMNS.values()}
-    tracked = positions.withColumns({k: v for k, v in unknown.items() if k not in positions.columns})
+    progress = StructType([StructField(name, LongType()) for name in SEQ_COLUMNS.values()])
+    tracked = conform_schema(positions, progress)
 
     def is_newer(event: str, than: Column) -> Column:
         return F.col(event).isNotNull() & (than.isNull() | (F.col(f"{event}.seq") > than))
@@ -101,10 +102,9 @@ def occupied(positions: DataFrame) -> DataFrame:
 
     Positions without an update time come first.
     """
-    aged = positions.dropna(subset="vehicle_id").withColumn(
-        "age", -F.unix_micros("vehicle_updated_at")
-    )
-    return with_row_numbers(aged, [], ["age", "id"], "list_no").select("list_no", *positions.columns)
+    held = positions.where(F.col("vehicle_id").isNotNull())
+    aged = held.withColumn("age", -F.unix_micros("vehicle_updated_at"))
+    return with_row_numbers(aged, [], ["age", "id"], "list_no").select("list_no", *held.columns)
 
 
 def empty(positions: DataFrame) -> DataFrame:

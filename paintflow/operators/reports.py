@@ -204,9 +204,8 @@ def defects_by_body_zone(enriched: DataFrame) -> DataFrame:
 
 def high_defect_inspections(enriched: DataFrame, above: int = 20, count: int = 100) -> DataFrame:
     """The inspections with the most defects, among those with more than ``above``."""
-    heavy = enriched.where(F.col("total_defect_count") > above).select(
-        "history_id", "vehicle_id", "defect_type_name", "tunnel", "detect_time", "total_defect_count"
-    )
+    shown = ("history_id", "vehicle_id", "defect_type_name", "tunnel", "detect_time")
+    heavy = enriched.where(F.col("total_defect_count") > above).select(*shown, "total_defect_count")
     return top(heavy, [F.desc("total_defect_count"), "history_id"], count)
 
 

@@ -14,5 +14,6 @@ SELECT position_id, vehicle_id, project_vehicle_no, abnormal_type, abnormal_reas
     regexp_full_match(black_roof_flag, '[1YyTt]') IS TRUE AS is_black_roof,
     regexp_full_match(rework_flag, '[1YyTt]') IS TRUE AS is_rework
 FROM code_names, fct_position_current_all
-LEFT JOIN (SELECT position_id, abnormal_reason FROM fct_abnormal_vehicle_current) USING (position_id)
+LEFT JOIN (SELECT position_id, abnormal_reason FROM fct_abnormal_vehicle_current)
+    USING (position_id)
 LEFT JOIN process_areas ON area_name = process_area

@@ -89,7 +89,8 @@ def clear_positions(
     store = plant.trial_store({POSITIONS: "rb_positions"})
     stale = positions.stale_tags(plant.positions, stale_before)
     master_data.clear_positions(store, stale)
-    flagged = store.read(POSITIONS).join(stale.withColumn("was_cleared", F.lit(True)), "tag", "left")
+    listed = stale.withColumn("was_cleared", F.lit(True))
+    flagged = store.read(POSITIONS).join(listed, "tag", "left")
     return flagged.fillna(False, "was_cleared").select(*POSITION_COLUMNS, "was_cleared")
 
 

@@ -53,7 +53,7 @@ def publish_documented_marts(
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Store and give the marks for the latest position update, inspection time and inspection id."""
+    """Store and give the latest position update, inspection time and inspection id."""
     plant = Plant(spark, data_dir)
     with plant.trial_store().run("source_freshness") as run:
         warehouse.record_freshness(run, plant.positions, plant.headers, now)

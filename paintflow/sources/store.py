@@ -180,10 +180,20 @@ class Store:
 
     def log(self) -> DataFrame:
         """One row per run, in the layout of ``refresh_log``."""
-        schema = SOURCE_SCHEMAS["refresh_log"]
-        if self._find_last_id() == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(self._records.path)
+        return self._read_records(SOURCE_SCHEMAS["refresh_log"])
+
+    def superseded_folders(self, keep_runs: int = 100) -> DataFrame:
+        """The folders that none of the last ``keep_runs`` runs uses, for housekeeping to remove."""
+        if keep_runs < 1:
+            raise ValueError("keep_runs must be positive")
+        records = self._read_records("id bigint, tables map<string, struct<folders array<string>>>")
+        folder = F.explode(F.flatten(F.map_values("tables")["folders"])).alias("folder")
+        return (
+            records.select("id", folder)
+            .groupBy(F.concat(F.lit(f"{self._data.path}/"), "folder").alias("folder"))
+            .agg(F.max("id").alias("last_used_in"))
+            .where(F.col("last_used_in") <= records.agg(F.max("id")).scalar() - keep_runs)
+        )
 
     @contextmanager
     def run(self, job: str) -> Iterator[Run]:
@@ -217,6 +227,11 @@ class Store:
             }
             self._records.create_text(_record_name(last_id + 1), json.dumps(record))
 
+    def _read_records(self, schema: str) -> DataFrame:
+        if self._find_last_id() == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).json(self._records.path)
+
     def _snapshot(self, run_id: int) -> Snapshot:
         record = json.loads(self._records.read_text(_record_name(run_id))) if run_id else {}
         return Snapshot(self.spark, self._data, record.get("tables", {}), record.get("marks", {}))
