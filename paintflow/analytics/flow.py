@@ -21,23 +21,13 @@ PASS_ORDER = ("date_evt", "id")
 THROUGHPUT_COUNTS = ("pass_count", "body_passes", "empty_passes")
 
 
-def located_passes(passes: DataFrame) -> DataFrame:
-    """Passes of real bodies whose station was read."""
-    located = body_passes(passes).where(F.col("rw_station_id") != "")
-    return located.select("vehicle_id", *PASS_ORDER, "rw_station_id")
-
-
-def with_next_pass(located: DataFrame) -> DataFrame:
-    """Add ``next``, with the time and station of the body's following pass."""
-    return with_next(located, ["vehicle_id"], PASS_ORDER, ["date_evt", "rw_station_id"])
-
-
 def moves(passes: DataFrame) -> DataFrame:
-    """Each located pass with the station that the body reached next, and the ``seconds`` it took.
+    """Each body's passes with the station that it reached next, and the ``seconds`` that took.
 
-    Both are null on a body's last pass.
+    Both are null on a body's last pass. Passes whose station was not read are left out.
     """
-    return with_next_pass(located_passes(passes)).select(
+    located = body_passes(passes).where(F.col("rw_station_id") != "")
+    return with_next(located, ["vehicle_id"], PASS_ORDER, ["date_evt", "rw_station_id"]).select(
         "vehicle_id",
         F.col("rw_station_id").alias("from_station"),
         F.col("next.rw_station_id").alias("to_station"),

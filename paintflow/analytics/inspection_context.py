@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.analytics.flow import PASS_ORDER, located_passes, placed_events, with_next_pass
+from paintflow.analytics.flow import PASS_ORDER, placed_events
 from paintflow.functions.times import instant, wall_seconds
 from paintflow.functions.vehicles import is_body, trimmed_id
 from paintflow.operators.joins import lookup
@@ -28,6 +28,12 @@ def first_inspections(counted: DataFrame) -> DataFrame:
     return materialize(first_per_key(of_bodies, ["vehicle_id"], ["inspected_at", "history_id"]))
 
 
+def passes_before(passes: DataFrame, inspected: DataFrame) -> DataFrame:
+    """The passes of ``first_inspections``' bodies up to that inspection, with its columns."""
+    joined = lookup(body_passes(passes), inspected, "vehicle_id", "id", "inner")
+    return joined.where(F.col("date_evt") <= F.col("inspected_at"))
+
+
 def position_at_inspection(
     inspections: DataFrame, passes: DataFrame, events: DataFrame, positions: DataFrame
 ) -> DataFrame:
@@ -64,14 +70,13 @@ def dwell_defect_correlation(counted: DataFrame, passes: DataFrame) -> DataFrame
 
     A pass's dwell lasts until the body's next pass, and counts if that came before the inspection.
     """
-    sightings = body_passes(passes).select("vehicle_id", *PASS_ORDER, "rw_station_id")
-    stays = with_next(sightings, ["vehicle_id"], PASS_ORDER, ["date_evt"])
-    stays = lookup(stays, first_inspections(counted), "vehicle_id", "id", "inner", sightings.sample)
-    left_at = F.col("next.date_evt")
+    before = passes_before(passes, first_inspections(counted))
+    seconds = wall_seconds(F.col("date_evt"), F.col("next.date_evt"))
     dwells = (
-        stays.where(F.col("rw_station_id").isNotNull() & (left_at <= F.col("inspected_at")))
+        with_next(before, ["vehicle_id"], PASS_ORDER, ["date_evt"])
+        .where(F.col("rw_station_id").isNotNull() & F.col("next").isNotNull())
         .groupBy("vehicle_id", "rw_station_id", "defects")
-        .agg(F.sum(wall_seconds(F.col("date_evt"), left_at)).cast("double").alias("dwell"))
+        .agg(F.sum(seconds).cast("double").alias("dwell"))
     )
     both_vary = (F.min("dwell") < F.max("dwell")) & (F.min("defects") < F.max("defects"))
     pearson = F.covar_pop("dwell", "defects") / (F.stddev_pop("dwell") * F.stddev_pop("defects"))
@@ -85,11 +90,10 @@ def dwell_defect_correlation(counted: DataFrame, passes: DataFrame) -> DataFrame
 
 def route_defect_comparison(counted: DataFrame, passes: DataFrame, length: int = 5) -> DataFrame:
     """Defects at the first inspection by the last ``length`` stations that the body visited."""
-    inspected, located = first_inspections(counted), located_passes(passes)
-    steps = lookup(with_next_pass(located), inspected, "vehicle_id", "id", "inner", located.sample)
-    deadline, station = F.col("inspected_at"), F.col("rw_station_id")
-    read_again = (F.col("next.rw_station_id") == station) & (F.col("next.date_evt") <= deadline)
-    visits = steps.where((F.col("date_evt") <= deadline) & ~read_again.eqNullSafe(True))
+    inspected, station = first_inspections(counted), F.col("rw_station_id")
+    located = passes_before(passes, inspected).where(station != "")
+    steps = with_next(located, ["vehicle_id"], PASS_ORDER, ["rw_station_id"])
+    visits = steps.where(~F.col("next.rw_station_id").eqNullSafe(station))
     oldest_first = F.sort_array(F.collect_list(F.struct("rank_no", station)), asc=False)
     routes = (
         top_per_key(visits, ["vehicle_id"], [F.desc(name) for name in PASS_ORDER], length)

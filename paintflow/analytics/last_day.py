@@ -46,8 +46,8 @@ def last_day_features(counted: DataFrame, passes: DataFrame, busy_above: int = 8
     if busy.isEmpty():
         features = _by_join(windows, sightings)
     else:
-        features = _by_join(*of_vehicles("left_anti"))
-        features = features.unionByName(_by_running_totals(*of_vehicles("left_semi")))
+        swept = _by_running_totals(*map(materialize, of_vehicles("left_semi")))
+        features = _by_join(*of_vehicles("left_anti")).unionByName(swept)
 
     def seconds_since(moment: str) -> Column:
         elapsed = wall_seconds(F.col(moment), F.col("date_time")).cast("double")

@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paintflow import rules
-from paintflow.analytics.inspection_context import first_inspections
+from paintflow.analytics.inspection_context import first_inspections, passes_before
 from paintflow.functions.vehicles import label_of
 from paintflow.operators.defects import defect_class, real_defects, with_defect_counts
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import union_all
 from paintflow.operators.ordered import first_per_key, top_per_key
-from paintflow.operators.registry import body_passes
 from paintflow.sources.scratch import materialize
 
 _SUSPECT = ("cause_kind", "suspect", "from_day", "to_day")
@@ -85,8 +84,7 @@ def _exposures(bodies: DataFrame, passes: DataFrame) -> DataFrame:
     outcome = ["history_id", "defects", "expected", "score"]
     met = F.create_map(F.lit("station"), "rw_station_id", F.lit("carrier"), "skid_id")
     equipment = (
-        lookup(body_passes(passes), bodies, "vehicle_id", "id", "inner")
-        .where(F.col("date_evt") <= F.col("inspected_at"))
+        passes_before(passes, bodies)
         .select(*outcome, "date_evt", F.explode(met).alias("exposure", "suspect"))
         .where(~F.trim("suspect").isin(*rules.NO_CARRIER_IDS))
         .groupBy(*outcome, "exposure", "suspect")

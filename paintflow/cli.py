@@ -1,10 +1,12 @@
 """Run the jobs, the services and the named queries from a command line."""
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +21,8 @@ from paintflow.operators.retention import RETENTION_MODES, Retention
 from paintflow.plans.index import PLANS
 from paintflow.session import build_session
 from paintflow.sources.documents import read_json_files
-from paintflow.sources.jdbc import DatabaseTable
-from paintflow.sources.parquet import folder_source, stream_table
+from paintflow.sources.jdbc import DatabaseTable, database_source
+from paintflow.sources.parquet import Source, folder_source, stream_table
 from paintflow.sources.store import Store
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
@@ -43,8 +45,14 @@ class Commands:
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark, self.args = spark, args
         self.store = Store(spark, args.store) if "store" in args else None
-        if "data" in args and self.store:
-            self.source = master_data.preferring_stored(self.store, folder_source(spark, args.data))
+
+    @cached_property
+    def source(self) -> Source:
+        """Tables come from the store if it keeps them, else from a database, else from files."""
+        listed = json.loads(self.args.databases.read_text()) if self.args.databases else {}
+        remote = {name: DatabaseTable(**settings) for name, settings in listed.items()}
+        files = folder_source(self.spark, self.args.data)
+        return master_data.preferring_stored(self.store, database_source(self.spark, remote, files))
 
     def query(self) -> DataFrame | None:
         """Run a named query over a folder of source tables."""
@@ -134,6 +142,7 @@ class Commands:
 def build_parser() -> ArgumentParser:
     data, store, summary = (ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder of the source tables")
+    data.add_argument("--databases", type=Path, help="JSON file of the sources that are databases")
     store.add_argument("--store", required=True, help="root folder of the stored tables")
     store.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     summary.add_argument("--batch-size", type=int)
@@ -151,8 +160,9 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(command=method)
         return added.add_argument
 
-    add = command(Commands.query, data)
+    add = command(Commands.query)
     add("name", choices=PLANS)
+    add("--data", required=True, help="folder of the source tables")
     add("--output", help="new folder for the result as Parquet; without it, rows are shown")
     command(Commands.cycle, data, store, summary)("--database")
     command(Commands.passes, data, store)("--full-reload", action="store_true")

@@ -15,10 +15,11 @@ from paintflow.jobs.tables import (
     next_version,
     watermark,
 )
-from paintflow.operators.defects import refresh_candidates, summarize_inspections, summary_extent
+from paintflow.operators.defects import summarize_inspections, summary_extent
 from paintflow.operators.id_ranges import id_range, nth_id
 from paintflow.operators.merge import upsert
 from paintflow.operators.monitoring import summary_status
+from paintflow.operators.replay import refresh_candidates
 from paintflow.operators.retention import Retention, keep_conditions
 from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Store

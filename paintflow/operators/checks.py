@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow import rules
+from paintflow.functions.times import wall_clock
 from paintflow.functions.vehicles import fixed_width, is_body
 from paintflow.operators.joins import lookup
-from paintflow.operators.merge import union_all
+from paintflow.operators.merge import side_by_side, union_all
 from paintflow.operators.registry import body_passes, has_telegram
 from paintflow.sources.scratch import materialize
 
@@ -113,6 +114,31 @@ def registry_invariants(registry: DataFrame) -> DataFrame:
     )
 
 
+def registry_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """One row per body and column in which an incrementally kept registry differs from a rebuild.
+
+    Times are given on the plant's clock.
+    """
+
+    def as_text(df: DataFrame) -> DataFrame:
+        df = df.withColumns({n: wall_clock(n) for n, kind in df.dtypes if kind == "timestamp"})
+        return df.select(*(F.col(name).cast("string") for name in rebuilt.columns))
+
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"old.{name}").alias("kept_value"),
+            F.col(f"new.{name}").alias("rebuilt_value"),
+        )
+        for name in rebuilt.columns
+    ]
+    return (
+        side_by_side(as_text(kept), as_text(rebuilt), ["vehicle_id"])
+        .select("vehicle_id", F.inline(F.array(*cells)))
+        .where(~F.col("kept_value").eqNullSafe(F.col("rebuilt_value")))
+    )
+
+
 def fill_rates(registry: DataFrame, above_percent: int = 90) -> DataFrame:
     """The percentage of bodies whose body type, platform and colour are known."""
     columns = ("body_type", "platform_code", "color_code")

@@ -161,6 +161,40 @@ def daily_outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
+def silent_positions(
+    positions: DataFrame, devices: DataFrame, routes: DataFrame, classified: DataFrame
+) -> DataFrame:
+    """Positions that the feed never gave a body, each with the first reason that explains it."""
+    heard = (
+        classified.where(F.col("problem").isNull() & ~F.col("is_carrier"))
+        .groupBy(F.col("position_id").alias("id"))
+        .agg(F.count("*").alias("frames"), F.bool_or(F.col("outcome") == ACCEPTED).alias("is_fed"))
+    )
+    configured = devices.select(normalize_tag("tag").alias("tag"), F.lit(True).alias("is_listed"))
+    reason = (
+        F.when(~F.col("tag").startswith("."), "tag_without_leading_dot")
+        .when(F.col("is_carrier"), "tag_taken_as_carrier_tag")
+        .when(F.col("frames") > 0, "only_bad_values")
+        .when(F.col("is_listed"), "no_frames")
+        .otherwise("not_configured")
+    )
+    return (
+        positions.join(heard, "id", "left")
+        .fillna({"frames": 0, "is_fed": False})
+        .where(~F.col("is_fed"))
+        .join(routes.withColumnRenamed("route", "tag"), "tag", "left")
+        .join(configured.distinct(), "tag", "left")
+        .select(
+            F.col("id").alias("position_id"),
+            "plc",
+            "tag",
+            "process_area",
+            reason.alias("reason"),
+            F.col("frames").alias("rejected_frames"),
+        )
+    )
+
+
 def chattering_tags(frames: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The normalized tags that sent at least ``min_share`` of all data changes."""
     per_tag = data_changes(frames).groupBy(normalize_tag("tag").alias("tag"))

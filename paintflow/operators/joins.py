@@ -52,6 +52,16 @@ def fan_out(one: DataFrame, many: DataFrame, key: str, row_id: str) -> DataFrame
     return joined.where(F.col(row_id).isNotNull() | ~hot).drop("_salt")
 
 
+def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows, one per key, whose key does not occur in ``others``.
+
+    Spark may push an anti join below the aggregation that made ``rows``, and then shuffles a hot
+    key's raw rows to one task. It leaves an outer join where it is.
+    """
+    present = others.select(key, F.lit(True).alias("_present")).distinct()
+    return rows.join(present, key, "left").where(F.col("_present").isNull()).drop("_present")
+
+
 def _hot_keys(many: DataFrame, key: str, sample: Sampler | None = None) -> Column | None:
     """A condition that holds for the keys with the most rows, or None if no key is hot."""
     if is_small(many):

@@ -1,23 +1,26 @@
 """Order-dependent operators that hold up when one key has a large share of the rows.
 
-A plain window sorts all rows of a key in one task. Here the rows are first cut into slices of
-similar size along (keys, order), and each window sees one slice of one key. What a slice needs
-from its neighbours travels through a table with at most two rows per slice. The cuts decide only
-how the work is divided; results are exact.
+A plain window sorts all rows of a key in one task. Here a bounded sample of rows finds the hot
+keys and cuts each of them into slices of similar size, and a window sees one slice of one key.
+What a slice needs from its neighbours travels through a table with at most two rows per slice.
+The cuts decide only how the work is divided; results are exact.
 
 ``order`` names columns that sort ascending with nulls first, and that are unique within a key.
+The input is read more than once, so materialize it first if it is costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paintflow.operators.sizes import input_bytes
 from paintflow.session import setting, task_count
 
 _MAX_SLICES = 2**14
 _SLICES_PER_TASK = 8
-_SLICE_COLUMNS = ("_slice", "_resumes", "_continues", "_beyond")
+# Generous, so that a sample sized by the input's bytes still has a row for every cut.
+_BYTES_PER_ROW = 1_000
 
 Aggregate = Callable[[str], Column]
 
@@ -53,9 +56,9 @@ def with_next(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``next``: ``columns`` of the key's next row, or null on its last row."""
-    following = F.lead(F.struct(*columns)).over(_within_slice(keys, order))
-    sliced = _slice(df, keys, order, columns)
-    return sliced.withColumn("next", F.coalesce(following, "_beyond")).drop(*_SLICE_COLUMNS)
+    inside = F.lead(F.struct(*columns)).over(_within_slice(keys, order))
+    sliced, _ = _slice(df, keys, order, columns)
+    return sliced.select(*df.columns, F.coalesce(inside, "_beyond").alias("next"))
 
 
 def running(
@@ -67,14 +70,13 @@ def running(
     Each slice starts from a seed row that holds the aggregate of the slices before it.
     """
 
-    def so_far(window: Window) -> dict[str, Column]:
+    def so_far(window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
 
-    sliced = _slice(df, keys, order)
+    sliced, hot = _slice(df, keys, order)
     seeds = (
-        _only(sliced, F.col("_continues"), [*keys, "_slice", *aggregates])
-        .groupBy(*keys, "_slice")
+        hot.groupBy(*keys, "_slice")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
         .withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice")))
         .withColumn("_slice", F.col("_slice") + 1)
@@ -108,10 +110,8 @@ def runs(
     struct ``next`` with those columns of the run that follows it, or null for a key's last run.
     """
     heading = [*order, *carry]
-    columns = [*keys, value, *heading]
-    sliced = _slice(df.select(*columns), keys, order)
-    sliced = sliced.withColumn("_split", F.col("_resumes") | F.col("_continues"))
-    at_border = F.col("_split") & ((F.col("_row") == 1) | F.col("next").isNull())
+    sliced, hot = _slice(df.select(*keys, value, *heading), keys, order)
+    at_border = F.col("_is_hot") & ((F.col("_row") == 1) | F.col("next").isNull())
 
     def pieces(rows: DataFrame) -> DataFrame:
         window = _within_slice(keys, order)
@@ -127,8 +127,7 @@ def runs(
         following = F.lead(F.struct(*heading)).over(window)
         return starts.withColumns({"row_count": end - F.col("_row"), "next": following})
 
-    split = _only(sliced, F.col("_split"), [*columns, "_slice", "_split"])
-    joined = _join_pieces(pieces(split).where(at_border), keys, order, value, heading)
+    joined = _join_pieces(pieces(hot).where(at_border), keys, order, value, heading)
     return pieces(sliced).where(~at_border).select(*joined.columns).unionByName(joined)
 
 
@@ -162,52 +161,55 @@ def as_of(
 
 def _slice(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """All rows, and only those of hot keys, each with its key's ``_slice``, counted from 0.
+
+    Every later slice starts at a cut. ``_beyond`` has the ``carry`` columns of the next cut.
+    """
+    most_cuts = min(_MAX_SLICES, _SLICES_PER_TASK * task_count(df.sparkSession)) - 1
+    cuts = _cuts(df, keys, order, carry or order, most_cuts)
+
+    def search(rows: DataFrame) -> DataFrame:
+        """A binary search among the key's cuts, unrolled so that it stays in generated code."""
+        rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
+        for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+            passed = f"get(_cuts, _slice + {step - 1}).place <= _place"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+        extras = ("_cuts IS NOT NULL AS _is_hot", "get(_cuts, _slice).carry AS _beyond")
+        return rows.select(*df.columns, "_slice", *map(F.expr, extras))
+
+    if not keys:
+        return (search(df.withColumn("_cuts", cuts.scalar())),) * 2
+    owners = F.broadcast(cuts.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    return search(df.join(owners, same_key, "left")), search(df.join(owners, same_key))
+
+
+def _cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], most: int
 ) -> DataFrame:
-    """Give each row its ``_slice``. A slice starts at a cut, which is a row picked by hash.
+    """The sorted ``_cuts`` of each key that is drawn more than once in ``most`` rows.
 
-    ``_resumes`` and ``_continues`` tell whether the row's key is that of the cut before and
-    after it; ``_beyond`` then has the ``carry`` columns of the one after.
+    Rows are drawn by hash, so every evaluation and every retried task sees the same cuts.
     """
-    spark = df.sparkSession
-    slices = min(_MAX_SLICES, _SLICES_PER_TASK * task_count(spark))
-    steps = [2**power for power in reversed(range((slices - 1).bit_length()))]
-    highest_draw = -(2**63) + (2**64 - 1) // setting(spark, "spark.paintflow.minSliceRows")
-
-    placed = df.withColumn("_place", F.struct(*keys, *order))
-    cut = F.struct("_place", F.struct(*(carry or order)).alias("carry"))
-    cuts = (
-        placed.select(F.xxhash64(*keys, *order).alias("draw"), cut.alias("cut"))
-        .where(F.col("draw") <= highest_draw)
-        .orderBy("draw", "cut")
-        .limit(sum(steps))
-        .agg(F.sort_array(F.collect_set("cut")))
+    one_in = max(
+        setting(df.sparkSession, "spark.paintflow.minSliceRows"),
+        (input_bytes(df) or 0) // (most * _BYTES_PER_ROW),
     )
-    # A binary search over the cuts, unrolled so that it stays in generated code.
-    sliced = placed.withColumns({"_cuts": cuts.scalar(), "_slice": F.lit(0)})
-    for step in steps:
-        passed = f"get(_cuts, _slice + {step - 1})._place <= _place"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-
-    def shares_key(index: str) -> Column:
-        equal = (f"get(_cuts, {index})._place.`{key}` <=> `{key}`" for key in keys)
-        return F.expr(" AND ".join([f"get(_cuts, {index}) IS NOT NULL", *equal]))
-
-    return sliced.select(
-        *df.columns,
-        "_slice",
-        shares_key("_slice - 1").alias("_resumes"),
-        shares_key("_slice").alias("_continues"),
-        F.when(shares_key("_slice"), F.expr("get(_cuts, _slice).carry")).alias("_beyond"),
+    cut = F.struct(F.struct(*order).alias("place"), F.struct(*carry).alias("carry"))
+    return (
+        df.select(*keys, cut.alias("_cut"), F.xxhash64(*keys, *order).alias("_draw"))
+        .where(F.col("_draw") <= -(2**63) + (2**64 - 1) // one_in)
+        .orderBy("_draw", "_cut", *keys)
+        .limit(most)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
 
 
-def _within_slice(keys: Sequence[str], order: Sequence[str]) -> Window:
-    return Window.partitionBy("_slice", *keys).orderBy(*order)
-
-
-def _only(sliced: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
-    """Filter through a generator. A pushed-down filter would double with each search step."""
-    return sliced.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+def _within_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "_slice").orderBy(*order)
 
 
 def _join_pieces(

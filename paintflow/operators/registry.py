@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from paintflow import rules
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import fixed_width, is_body, order_pin
-from paintflow.operators.merge import side_by_side
 from paintflow.schemas import REGISTRY_COLUMNS
 
 # The parts of a digest, each with the function that combines it.
 DIGEST_PARTS = {
+    "first_seen_at": F.min,
+    "last_seen_at": F.max,
     "first_pass": F.min,
     "last_pass": F.max,
     "last_telegram": F.max,
@@ -53,11 +54,14 @@ def digest_passes(
     sighting = pass_in_order("rw_station_id", "body_type")
     telegram = F.when(F.col("attributes").isNotNull(), pass_in_order("attributes"))
     checkpoint = F.when(F.col("rw_station_id").isin(*checkpoints), pass_in_order("rw_station_id"))
-    return (
+    return localize(
         body_passes(passes, prefix)
         .withColumn("attributes", attributes)
         .groupBy("vehicle_id")
         .agg(
+            # The plain times let a query that needs no more than those aggregate without sorting.
+            F.min("date_evt").alias("first_seen_at"),
+            F.max("date_evt").alias("last_seen_at"),
             F.min(sighting).alias("first_pass"),
             F.max(sighting).alias("last_pass"),
             F.max(telegram).alias("last_telegram"),
@@ -83,8 +87,6 @@ def spell_out(digests: DataFrame) -> DataFrame:
         for name, (start, width) in rules.TELEGRAM_FIELDS.items()
     }
     columns = {
-        "first_seen_at": F.col("first_pass.date_evt"),
-        "last_seen_at": F.col("last_pass.date_evt"),
         "first_rw_station": F.col("first_pass.rw_station_id"),
         "last_rw_station": F.col("last_pass.rw_station_id"),
         "first_body_type": F.col("first_pass.body_type"),
@@ -141,6 +143,7 @@ def merge_batch(registry: DataFrame, batch: DataFrame, keep: Sequence[str] = ())
     older or null. ``combine_digests`` is the merge that is right under late arrivals.
     """
     from_old = ("first_seen_at", "first_rw_station", "first_body_type", "project_vehicle_no", *keep)
+    known, seen = F.col("old.vehicle_id"), F.col("new.vehicle_id")
 
     def merged(name: str) -> Column:
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
@@ -148,8 +151,7 @@ def merge_batch(registry: DataFrame, batch: DataFrame, keep: Sequence[str] = ())
             return F.coalesce(old + new, old, new)
         if name.startswith("retention_checkpoint"):
             return F.coalesce(new, old)
-        stays = F.col("old").isNotNull() if name in from_old else F.col("new").isNull()
-        return F.when(stays, old).otherwise(new)
+        return F.when(known.isNotNull() if name in from_old else seen.isNull(), old).otherwise(new)
 
-    pairs = side_by_side(registry, batch, ["vehicle_id"])
+    pairs = registry.alias("old").join(batch.alias("new"), known == seen, "full")
     return pairs.select(*(merged(name).alias(name) for name in batch.columns))

@@ -17,6 +17,7 @@ from paintflow.operators.defects import STATION_COUNTS, identified
 from paintflow.operators.dictionaries import with_code_names
 from paintflow.operators.dimensions import with_current_position
 from paintflow.operators.facts import newest_position_first
+from paintflow.operators.joins import without
 from paintflow.operators.ordered import top, top_per_key
 from paintflow.operators.registry import orders_by_pin
 
@@ -47,9 +48,9 @@ def newest_bodies(registry: DataFrame, count: int = 10) -> DataFrame:
 
 def uninspected_vehicles(registry: DataFrame, summary: DataFrame) -> DataFrame:
     """Registered bodies that no inspection names exactly, newest first."""
-    serials = summary.select(F.col("serial_number").alias("vehicle_id")).distinct()
+    serials = summary.select(F.col("serial_number").alias("vehicle_id"))
     return (
-        registry.join(serials, "vehicle_id", "left_anti")
+        without(registry, serials, "vehicle_id")
         .select("vehicle_id", "body_type", "first_seen_at", "last_seen_at")
         .orderBy(F.desc("first_seen_at"), "vehicle_id")
     )
@@ -60,7 +61,7 @@ def missed_inspections(
 ) -> DataFrame:
     """Bodies that were never inspected and are no longer on the conveyor."""
     accounted_for = identified(summary).select("vehicle_id").union(positions.select("vehicle_id"))
-    missed = registry.join(accounted_for.distinct(), "vehicle_id", "left_anti")
+    missed = without(registry, accounted_for, "vehicle_id")
     names = {"tracking_type_name": ("body", "body_type")}
     history = ("first_rw_station", "last_rw_station", "station_pass_count")
     return with_code_names(missed, dictionary, names, "vehicle_id").select(

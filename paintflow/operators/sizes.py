@@ -5,18 +5,23 @@ from pyspark.sql import DataFrame
 # Spark gives a scan task at least this many bytes by default, whatever is done with them.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 _BYTES_PER_PARSE_TASK = 128 * 2**10
+_UNKNOWN_SIZE = 2**63 - 1
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` reads. A source of unknown size counts as huge."""
+def input_bytes(df: DataFrame) -> int | None:
+    """The size of everything that ``df`` reads, or None if Spark does not know it."""
+    if df.isStreaming:
+        return None
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    size = sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
 def is_small(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(df) <= limit
+    size = input_bytes(df)
+    return size is not None and size <= limit
 
 
 def spread_for_parsing(df: DataFrame, row_id: str) -> DataFrame:
@@ -24,8 +29,8 @@ def spread_for_parsing(df: DataFrame, row_id: str) -> DataFrame:
 
     Parsing JSON costs far more than scanning it. Large inputs and streams are left as they are.
     """
-    if df.isStreaming:
-        return df
     size = input_bytes(df)
+    if size is None:
+        return df
     tasks = min(df.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
     return df.repartition(tasks, row_id) if tasks >= 2 * (size // _BYTES_PER_SCAN_TASK + 1) else df

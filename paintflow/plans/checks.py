@@ -31,6 +31,14 @@ def check_fill_rates(
     return _of_both_registries(Plant(spark, data_dir), first_run_at, checks.fill_rates)
 
 
+def check_registry_drift(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = MONTH_START
+) -> DataFrame:
+    """The values that late passes and short telegrams leave wrong in an incremental registry."""
+    plant = Plant(spark, data_dir)
+    return checks.registry_drift(_incremental_registry(plant, first_run_at), plant.bodies)
+
+
 def check_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspected bodies whose records disagree on body type or colour."""
     plant = Plant(spark, data_dir)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs import defects as defect_job
 from paintflow.jobs.tables import SUMMARY
-from paintflow.operators.defects import catch_up_batches, latest_inspections
+from paintflow.operators.defects import latest_inspections
 from paintflow.operators.monitoring import summary_status
+from paintflow.operators.replay import catch_up_batches, missed_by_replay
 from paintflow.operators.retention import RETENTION_MODES, Retention, retention_report
 from paintflow.plans.plant import AS_OF, Plant
 from paintflow.schemas import SUMMARY_COLUMNS
@@ -21,7 +22,7 @@ def refresh_defect_summary(
     plant = Plant(spark, data_dir)
     store = plant.trial_store()
     settings = defect_job.DefectSettings(retention=retention)
-    defect_job.refresh_summary(store, plant.source, now, settings)
+    defect_job.run_defect_job(store, plant.source, "refresh", now, settings)
     return store.read(SUMMARY).select(*SUMMARY_COLUMNS)
 
 
@@ -46,6 +47,14 @@ def plan_refresh_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up_batches(Plant(spark, data_dir).inspections)
 
 
+def replay_window_report(
+    spark: SparkSession, data_dir: str, windows: Sequence[int] = (10, 100, 500, 2_000, 10_000)
+) -> DataFrame:
+    """How many late defects each replay window would miss, as a basis for choosing one."""
+    plant = Plant(spark, data_dir)
+    return missed_by_replay(plant.inspections, plant.details, windows)
+
+
 def summary_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect job's last five log rows, with its watermark and the summary's size and ranges."""
     plant = Plant(spark, data_dir)

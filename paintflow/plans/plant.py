@@ -70,10 +70,13 @@ class Plant:
     def codes(self) -> DataFrame:
         return self.source("code_dictionary")
 
+    @cached_property
+    def active_devices(self) -> DataFrame:
+        return devices.configured_devices(devices.read_entries(self.files("active")))
+
     @cached_property
     def routes(self) -> DataFrame:
-        configured = devices.configured_devices(devices.read_entries(self.files("active")))
-        return frames.tag_routes(configured, self.positions)
+        return frames.tag_routes(self.active_devices, self.positions)
 
     @cached_property
     def events(self) -> DataFrame:

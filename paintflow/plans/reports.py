@@ -3,9 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paintflow.operators import reports
 from paintflow.operators.facts import with_inspections
+from paintflow.operators.registry import match_projects, summarize_passes
 from paintflow.plans.plant import AS_OF, Plant, plant_time
 
 
@@ -21,7 +23,11 @@ def recent_abnormal_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bodies most recently seen for the first time."""
-    return reports.newest_bodies(Plant(spark, data_dir).registry)
+    plant = Plant(spark, data_dir)
+    # Finding them takes two columns of the log. Only their own passes are then condensed in full.
+    newest = reports.newest_bodies(plant.bodies).select(F.col("vehicle_id").alias("body_id"))
+    their_passes = plant.passes.join(F.broadcast(newest), "body_id", "left_semi")
+    return reports.newest_bodies(match_projects(summarize_passes(their_passes), plant.orders))
 
 
 def uninspected_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def frame_rejection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_frames(plant.trial_store(), plant.source("tag_frames"), plant.routes)
 
 
+def silent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose stored body goes stale because the feed never updates it, and why."""
+    plant = Plant(spark, data_dir)
+    classified = frames.classify_frames(plant.source("tag_frames"), plant.routes)
+    return frames.silent_positions(plant.positions, plant.active_devices, plant.routes, classified)
+
+
 def approx_chattering_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few tags that flood the feed. Counting costs little beside parsing, so it is exact."""
     flooding = frames.chattering_tags(Plant(spark, data_dir).source("tag_frames"))

@@ -43,6 +43,10 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_matches, row, other)), f"{row} is not {other}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _matches(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)

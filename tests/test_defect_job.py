@@ -5,7 +5,8 @@ import pytest
 from paintflow.jobs import defects, landing
 from paintflow.jobs.defects import DefectSettings
 from paintflow.jobs.tables import SUMMARY
-from paintflow.operators.defects import COUNT_COLUMNS, catch_up_batches, inspection_headers
+from paintflow.operators.defects import COUNT_COLUMNS, inspection_headers
+from paintflow.operators.replay import catch_up_batches
 from paintflow.operators.retention import Retention
 from paintflow.plans.plant import plant_time
 from tests.builders import (

@@ -6,7 +6,7 @@ from paintflow.operators.joins import fan_out, lookup
 from paintflow.operators.merge import conform_schema, differences, upsert, with_new_ids
 from paintflow.sources.scratch import materialize
 from tests.builders import frame_of, rows_of, values_of, with_settings
-from tests.compare import assert_same
+from tests.compare import assert_same, physical_plan
 
 MANY = list(enumerate(["hot"] * 40 + [None] * 20 + ["unmatched"] * 20 + ["warm"] * 3 + ["cold"]))
 ONE = [("hot", 1), ("warm", 2), ("cold", 3), ("lonely", 4), (None, 5)]
@@ -16,10 +16,6 @@ def sides(spark):
     return frame_of(spark, "id int, key string", MANY), frame_of(spark, "key string, v int", ONE)
 
 
-def physical_plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(splitting_spark, how):
     many, one = sides(splitting_spark)

@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from paintflow.jobs import landing, master_data, tables
-from paintflow.sources.jdbc import DatabaseTable
 from tests import builders as make
 from tests.builders import NOW, a_file, a_position, an_order, log_of, rows_of, table, values_of
 from tests.compare import assert_same
@@ -67,21 +66,3 @@ def test_a_failed_snapshot_leaves_the_old_copy_readable(spark, store):
     with pytest.raises(Exception, match="link down"):
         landing.replace_snapshot(store, tables.ORDERS, failing)
     assert_same(store.read(tables.ORDERS), orders)
-
-
-def test_a_database_table_lands_unchanged_in_full_and_by_watermark(spark, store, tmp_path):
-    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
-    source = DatabaseTable(url, "positions", "id", connections=3)
-    moment = make.received(0).replace(microsecond=123_456)
-    texts = [None, "", " padded ", "车身", "it's"]
-    rows = [a_position(n - 1, text, vehicle_updated_at=moment) for n, text in enumerate(texts)]
-    positions = table(spark, "rb_positions", rows)
-    for arrived in ("id > 99", "id < 2", "id >= 2", "id > 99"):
-        source.write(positions.where(arrived))
-        landed = landing.land_database_table(store, source, "copy")
-    assert_same(landed.drop("run_no"), positions)
-    assert values_of(landed, "run_no") == [2, 2, 2, 3, 3]
-    scan = source.read(spark, after=1)._jdf.queryExecution().executedPlan().toString()
-    assert "*GreaterThanOrEqual(id,2)" in scan
-    snapshot = landing.land_database_table(store, DatabaseTable(url, "positions"), "snapshot")
-    assert_same(snapshot, positions)

@@ -4,7 +4,7 @@ import pytest
 
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, physical_plan, run_sql
 from tests.prefetch import DATASETS, prefetch
 
 SQL = statements()
@@ -24,8 +24,8 @@ def check(spark, folder, name):
         assert_same(result, run_sql(folder, SQL[name]))
     else:
         result.toArrow()
-    physical_plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in physical_plan]
+    steps = physical_plan(result)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in steps]
 
 
 @pytest.fixture(scope="module")
