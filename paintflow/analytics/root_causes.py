@@ -1,4 +1,4 @@
-"""Tracing excess defects back to a station, a spell at a station, a carrier or a run of days.
+"""Tracing excess defects back to a station, a spell at a station, a carrier or a time window.
 
 Each body gets a score from its first inspection: how far its defects lie above what is usual for
 its model. Every station, carrier and period that bodies went through beforehand is a suspect, and
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paintflow import rules
 from paintflow.analytics.inspection_context import first_inspections, passes_before
+from paintflow.functions.times import wall_epoch, wall_seconds
 from paintflow.functions.vehicles import label_of
 from paintflow.operators.defects import defect_class, real_defects, with_defect_counts
 from paintflow.operators.joins import lookup
@@ -20,7 +21,9 @@ from paintflow.operators.merge import union_all
 from paintflow.operators.ordered import first_per_key, top_per_key
 from paintflow.sources.scratch import materialize
 
-_SUSPECT = ("cause_kind", "suspect", "from_day", "to_day")
+# A spell's edges are worked with as hours since 1970, and reported on the plant's clock.
+_SPELL = {"from_hour": "spell_start", "to_hour": "spell_end"}
+_SUSPECT = ("cause_kind", "suspect", *_SPELL)
 _SUMS = ("body_count", "defects", "expected", "score")
 # One body with hundreds of marks must not convict everything that it touched.
 _SCORE_LIMIT = 3.0
@@ -33,27 +36,26 @@ def trace_root_causes(
     inspections: DataFrame,
     passes: DataFrame,
     per_kind: int = 10,
-    spell_days: Sequence[int] = (1, 2, 4, 8),
+    spell_hours: Sequence[int] = (4, 8, 24, 48, 96, 192),
     min_bodies: int = 3,
     false_alarm_rate: float = 0.05,
 ) -> DataFrame:
     """The ``per_kind`` strongest suspects of each ``cause_kind``, ranked together by ``z_score``.
 
     The kinds are ``station`` (worse all the time), ``station_spell`` (worse than its own usual
-    level for a run of ``spell_days``), ``carrier`` and ``shop_spell`` (the whole shop, by day of
+    level for one of ``spell_hours``), ``carrier`` and ``shop_spell`` (the whole shop, by time of
     inspection). ``is_significant`` allows for the number of suspects tried. Stations of one line
     share their bodies, so ``explained_bodies`` counts only those bad bodies for which no suspect
     is stronger. ``main_zone`` and ``main_class`` tell what its bad bodies' defects mostly are.
     """
     bodies = materialize(_scored(first_inspections(with_defect_counts(inspections, details))))
-    exposures = materialize(_exposures(bodies, passes))
-    daily = exposures.groupBy("exposure", "suspect", "day").agg(*_totals())
-    candidates = union_all([_spells(daily, spell_days), _lasting(exposures, bodies)])
+    exposures = materialize(_exposures(bodies, passes, min(spell_hours)))
+    candidates = union_all([_spells(exposures, spell_hours), _lasting(exposures, bodies)])
     tried = materialize(candidates.where(F.col("body_count") >= min_bodies))
     # A normal tail is below exp(-z^2 / 2) / 2, so this bounds the chance of any false alarm.
     bar = sqrt(2 * log(max(tried.count(), 2) / (2 * false_alarm_rate)))
     order = [F.desc("z_score"), *_SUSPECT]
-    strongest = top_per_key(_peaks(tried, max(spell_days)), ["cause_kind"], order, per_kind)
+    strongest = top_per_key(_peaks(tried, max(spell_hours)), ["cause_kind"], order, per_kind)
     suspects = strongest.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
         *_SUSPECT,
@@ -64,7 +66,17 @@ def trace_root_causes(
         "z_score",
         (F.col("z_score") > bar).alias("is_significant"),
     )
-    return _explained(materialize(suspects), exposures, details).drop("exposure").orderBy("rank_no")
+    return (
+        _explained(materialize(suspects), exposures, details)
+        .withColumns({edge: wall_epoch() + _one_hour() * F.col(edge) for edge in _SPELL})
+        .withColumnsRenamed(_SPELL)
+        .drop("exposure")
+        .orderBy("rank_no")
+    )
+
+
+def _one_hour() -> Column:
+    return F.expr("INTERVAL '1' HOUR")
 
 
 def _scored(bodies: DataFrame) -> DataFrame:
@@ -79,8 +91,13 @@ def _scored(bodies: DataFrame) -> DataFrame:
     return lookup(bodies, norms, "model", "history_id").withColumn("score", score)
 
 
-def _exposures(bodies: DataFrame, passes: DataFrame) -> DataFrame:
+def _exposures(bodies: DataFrame, passes: DataFrame, slot_hours: int) -> DataFrame:
     """One row per body and station or carrier met before its inspection, and one for the shop."""
+
+    def slot(time: Column) -> Column:
+        hours = wall_seconds(wall_epoch(), time).cast("double") / 3600
+        return (F.floor(hours / slot_hours) * slot_hours).alias("hour")
+
     outcome = ["history_id", "defects", "expected", "score"]
     met = F.create_map(F.lit("station"), "rw_station_id", F.lit("carrier"), "skid_id")
     equipment = (
@@ -88,9 +105,9 @@ def _exposures(bodies: DataFrame, passes: DataFrame) -> DataFrame:
         .select(*outcome, "date_evt", F.explode(met).alias("exposure", "suspect"))
         .where(~F.trim("suspect").isin(*rules.NO_CARRIER_IDS))
         .groupBy(*outcome, "exposure", "suspect")
-        .agg(F.min("date_evt").cast("date").alias("day"))
+        .agg(slot(F.min("date_evt")))
     )
-    shop = [F.lit("shop"), F.lit("all stations"), F.col("inspected_at").cast("date")]
+    shop = [F.lit("shop"), F.lit("all stations"), slot(F.col("inspected_at"))]
     return equipment.union(bodies.select(*outcome, *shop)).withColumn("body_count", F.lit(1))
 
 
@@ -110,25 +127,27 @@ def _lasting(exposures: DataFrame, bodies: DataFrame) -> DataFrame:
     )
 
 
-def _spells(daily: DataFrame, spell_days: Sequence[int]) -> DataFrame:
-    """Runs of days against the suspect's other days. Windows span its days, not its bodies."""
+def _spells(exposures: DataFrame, spell_hours: Sequence[int]) -> DataFrame:
+    """Spells against the suspect's other times. Windows span its time slots, not its bodies."""
     own = Window.partitionBy("exposure", "suspect")
 
-    def spell(days: int) -> Column:
-        span = own.orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    def spell(hours: int) -> Column:
+        span = own.orderBy("hour").rangeBetween(0, hours - 1)
         sums = (F.sum(name).over(span).alias(name) for name in _SUMS)
-        return F.struct(F.max("day").over(span).alias("to_day"), *sums)
+        return F.struct((F.max("hour").over(span) + min(spell_hours)).alias("to_hour"), *sums)
 
     return (
-        daily.where(F.col("exposure") != "carrier")
+        exposures.where(F.col("exposure") != "carrier")
+        .groupBy("exposure", "suspect", "hour")
+        .agg(*_totals())
         .select(
             "exposure",
             "suspect",
             F.concat("exposure", F.lit("_spell")).alias("cause_kind"),
-            F.col("day").alias("from_day"),
+            F.col("hour").alias("from_hour"),
             F.sum("body_count").over(own).alias("all_bodies"),
             F.sum("score").over(own).alias("all_score"),
-            F.array_distinct(F.array(*map(spell, spell_days))).alias("spells"),
+            F.array_distinct(F.array(*map(spell, spell_hours))).alias("spells"),
         )
         .select("*", F.inline("spells"))
         .withColumn("z_score", _z_score(F.col("all_bodies"), F.col("all_score")))
@@ -144,21 +163,21 @@ def _z_score(all_bodies: Column, all_score: Column) -> Column:
 
 
 def _peaks(tried: DataFrame, reach: int) -> DataFrame:
-    """Suspects with excess defects; of spells that start within ``reach`` days, the strongest."""
+    """Suspects with excess defects; of spells that start within ``reach`` hours, the strongest."""
     raised = tried.where(F.col("z_score") > 0)
-    by_start = Window.partitionBy("cause_kind", "suspect").orderBy(F.unix_date("from_day"))
-    strength = F.struct("z_score", "from_day", "to_day")
+    by_start = Window.partitionBy("cause_kind", "suspect").orderBy("from_hour")
+    strength = F.struct("z_score", *_SPELL)
     is_peak = strength == F.max(strength).over(by_start.rangeBetween(1 - reach, reach - 1))
     return raised.withColumn("is_peak", is_peak).where("is_peak")
 
 
 def _explained(suspects: DataFrame, exposures: DataFrame, details: DataFrame) -> DataFrame:
     """Add what the suspects' bad bodies have in common. Suspects are a top list, and so few."""
-    start, end = F.col("from_day"), F.col("to_day")
+    start, end = map(F.col, _SPELL)
     affected = (
         exposures.where(F.col("score") > _BAD_SCORE)
         .join(F.broadcast(suspects), ["exposure", "suspect"])
-        .where(start.isNull() | F.col("day").between(start, end))
+        .where(start.isNull() | F.col("hour").between(start, end - 1))
         .groupBy("history_id")
         .agg(F.collect_set("rank_no").alias("ranks"))
     )

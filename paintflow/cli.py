@@ -20,9 +20,10 @@ from paintflow.operators.monitoring import job_health
 from paintflow.operators.retention import RETENTION_MODES, Retention
 from paintflow.plans.index import PLANS
 from paintflow.session import build_session
-from paintflow.sources.documents import read_json_files
+from paintflow.sources.documents import read_documents, read_json_files, write_json_files
 from paintflow.sources.jdbc import DatabaseTable, database_source
 from paintflow.sources.parquet import Source, folder_source, stream_table
+from paintflow.sources.scratch import scratch_folder
 from paintflow.sources.store import Store
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
@@ -72,6 +73,8 @@ class Commands:
 
     def registry(self) -> None:
         """Update or rebuild the body registry from the landed passes."""
+        if self.args.upgrade:
+            passes.upgrade_registry(self.store)
         inputs = self.store.read(PASSES), self.source("project_orders")
         passes.refresh_registry(self.store, *inputs, self.args.now, self.args.method)
 
@@ -101,13 +104,20 @@ class Commands:
         else:
             master_data.load_model_map(self.store, files)
 
+    def clear(self) -> None:
+        """Clear the vehicle data of positions, keeping their carriers."""
+        tags = self.spark.createDataFrame([(tag,) for tag in self.args.tags], "tag string")
+        master_data.clear_positions(self.store, tags)
+
     def devices(self) -> None:
         """Convert, merge or extend device configuration files."""
         files = read_json_files(self.spark, self.args.drafts, "draft")
         if self.args.active:
             active = read_json_files(self.spark, self.args.active, "active")
             files = active.unionByName(files.withColumn("file_id", files.file_id + active.count()))
-        _DEVICE_JOBS[self.args.job](files, self.args.output)
+        results = f"{scratch_folder(self.spark)}/documents"
+        _DEVICE_JOBS[self.args.job](files, results)
+        write_json_files(read_documents(self.spark, results), self.args.output)
 
     def stream(self) -> None:
         """Run a streaming service."""
@@ -168,6 +178,7 @@ def build_parser() -> ArgumentParser:
     command(Commands.passes, data, store)("--full-reload", action="store_true")
     add = command(Commands.registry, data, store)
     add("--method", choices=passes.REGISTRY_METHODS, default="merge")
+    add("--upgrade", action="store_true", help="first add the columns that an old layout lacks")
     command(Commands.defects, data, store, summary)("mode", choices=defects.JOB_MODES)
     command(Commands.warehouse, data, store)("--database")
     add = command(Commands.land, store)
@@ -180,6 +191,7 @@ def build_parser() -> ArgumentParser:
     add("target", choices=("positions", "dictionaries", "models"))
     add("files", nargs="+")
     add("--clear-first", action="store_true")
+    command(Commands.clear, store)("tags", nargs="+")
     add = command(Commands.devices)
     add("job", choices=_DEVICE_JOBS)
     add("--drafts", nargs="+", required=True)

@@ -1,5 +1,6 @@
 """Copying source tables into a store: whole, merged by key, or by a rising id."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import label_of
-from paintflow.jobs.tables import ORDERS, move_watermark, watermark
+from paintflow.jobs.tables import ORDERS, move_watermark, next_version, watermark
+from paintflow.operators.id_ranges import id_range
 from paintflow.operators.merge import differences, upsert
 from paintflow.sources.jdbc import DatabaseTable
-from paintflow.sources.store import Run, Store, Table
+from paintflow.sources.store import Run, Snapshot, Store, Table
 
 
 def land_by_id(
@@ -37,6 +39,8 @@ def land_by_id(
         if after is None or not fresh.isEmpty():
             landed = run.replace(table, fresh) if after is None else run.append(table, fresh)
             count, highest = landed.agg(F.count("*"), F.max(id_column).cast("bigint")).first()
+            earlier = [] if after is None else run.marks[_write_ends(table)]
+            run.marks[_write_ends(table)] = [*earlier, highest] if count else earlier
         move_watermark(run, table, highest)
         run.report(
             candidate_count=count,
@@ -47,6 +51,12 @@ def land_by_id(
     return count
 
 
+def landed_after(snapshot: Snapshot, table: Table, after: int | None) -> DataFrame:
+    """The rows of ``land_by_id`` above an id. Older runs' folders are not even listed."""
+    older = 0 if after is None else bisect_right(snapshot.marks.get(_write_ends(table), []), after)
+    return id_range(snapshot.read_appended(table, older), *table.key, after)
+
+
 def land_database_table(
     store: Store, source: DatabaseTable, name: str, full_reload: bool = False
 ) -> DataFrame:
@@ -64,6 +74,8 @@ def import_tables(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     """Start tables off with rows that were kept elsewhere until now."""
     with store.run("import") as run:
         run.replace_all(contents)
+        for table in contents:
+            next_version(run, table, drops_rows=True)
         run.report(message=", ".join(table.name for table in contents))
 
 
@@ -93,3 +105,8 @@ def upsert_orders(store: Store, orders: DataFrame) -> DataFrame:
     """``merge_orders`` as a run of its own."""
     with store.run("project_orders") as run:
         return merge_orders(run, orders)
+
+
+def _write_ends(table: Table) -> str:
+    """The mark that lists the highest id of each of a landing table's writes."""
+    return f"{table.name}.write_ends"

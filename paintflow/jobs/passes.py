@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import is_body
 from paintflow.jobs.enriched import update_enriched
-from paintflow.jobs.landing import land_by_id, merge_orders
+from paintflow.jobs.landing import land_by_id, landed_after, merge_orders
 from paintflow.jobs.tables import (
     PASSES,
     REGISTRY,
@@ -31,7 +31,7 @@ from paintflow.operators.registry import (
 )
 from paintflow.session import cached
 from paintflow.sources.scratch import materialize
-from paintflow.sources.store import Run, Store
+from paintflow.sources.store import Run, Snapshot, Store
 
 SYNC_JOB = "pass_sync"
 REGISTRY_JOB = "body_registry"
@@ -50,6 +50,11 @@ def sync_passes(store: Store, source: DataFrame, full_reload: bool = False) -> i
     return land_by_id(store, SYNC_JOB, PASSES, partial(id_range, source, "id"), full_reload)
 
 
+def unmerged_passes(state: Snapshot) -> DataFrame:
+    """The landed passes that the registry has not taken in yet."""
+    return landed_after(state, PASSES, watermark(state, REGISTRY))
+
+
 def fold_passes(
     run: Run, passes: DataFrame, orders: DataFrame, now: datetime, method: str = "merge"
 ) -> int:
@@ -146,5 +151,5 @@ def run_pass_job(
     landed, merged = watermark(state, PASSES), watermark(state, REGISTRY)
     if landed is None or (merged is not None and merged >= landed):
         return PassJobOutcome(new_passes)
-    bodies = refresh_registry(store, state.read(PASSES), orders, now, with_fact=with_fact)
+    bodies = refresh_registry(store, unmerged_passes(state), orders, now, with_fact=with_fact)
     return PassJobOutcome(new_passes, bodies, downstream_refreshed=True)

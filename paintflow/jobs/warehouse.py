@@ -3,7 +3,7 @@
 from datetime import datetime
 from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,9 +11,8 @@ from paintflow.functions.times import instant_literal
 from paintflow.jobs import tables
 from paintflow.jobs.enriched import update_enriched
 from paintflow.jobs.glossary import COLUMN_COMMENTS, TABLE_COMMENTS
-from paintflow.jobs.passes import fold_passes
+from paintflow.jobs.passes import fold_passes, unmerged_passes
 from paintflow.operators import dimensions, facts, marts
-from paintflow.operators.checks import repeated_keys
 from paintflow.operators.merge import union_all, upsert
 from paintflow.operators.monitoring import freshness_marks
 from paintflow.session import concurrently
@@ -66,7 +65,7 @@ def refresh_warehouse(
             version = tables.next_version(run, tables.SUMMARY, drops_rows=True)
             copies[tables.SUMMARY] = summary.withColumn(tables.VERSION, version)
         run.replace_all(copies)
-        _build(run, run.read(tables.PASSES) if passes is None else passes, now)
+        _build(run, unmerged_passes(run) if passes is None else passes, now)
         _verify_keys(run)
         run.report(message=f"refreshed {len(WAREHOUSE_TABLES)} tables")
     if database:
@@ -103,17 +102,34 @@ def publish(store: Store, database: str, published: tuple[Table, ...] = WAREHOUS
 def table_totals(snapshot: Snapshot) -> DataFrame:
     """Rows, distinct vehicles and defects per warehouse table; null without such a column."""
 
-    def totals(table: Table) -> DataFrame:
+    def measured(table: Table) -> DataFrame:
         rows = snapshot.read(table)
-        figures = [F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")]
-        if "vehicle_id" in rows.columns:
-            count = F.count if table.key == ("vehicle_id",) else F.countDistinct
-            figures.append(count("vehicle_id").alias("vehicle_count"))
-        if "total_defect_count" in rows.columns:
-            figures.append(F.coalesce(F.sum("total_defect_count"), F.lit(0)).alias("defect_total"))
-        return rows.agg(*figures)
-
-    return union_all(map(totals, WAREHOUSE_TABLES))
+        present = [name for name in ("vehicle_id", "total_defect_count") if name in rows.columns]
+        return rows.select(F.lit(table.name).alias("table_name"), *present)
+
+    def if_present(column: str, figure: str) -> Column:
+        having = [t.name for t in WAREHOUSE_TABLES if column in snapshot.schema(t).names]
+        return F.when(F.col("table_name").isin(having), F.col(figure)).alias(figure)
+
+    names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES])).alias("table_name")
+    totals = union_all(map(measured, WAREHOUSE_TABLES)).groupBy("table_name")
+    totals = totals.agg(
+        F.count("*").alias("row_count"),
+        F.countDistinct("vehicle_id").alias("vehicle_count"),
+        F.sum("total_defect_count").alias("defect_total"),
+    )
+    return (
+        snapshot.spark.range(1)
+        .select(names)
+        .join(totals, "table_name", "left")
+        .fillna(0)
+        .select(
+            "table_name",
+            "row_count",
+            if_present("vehicle_id", "vehicle_count"),
+            if_present("total_defect_count", "defect_total"),
+        )
+    )
 
 
 def _build(run: Run, passes: DataFrame, now: datetime) -> None:
@@ -156,9 +172,10 @@ def _build(run: Run, passes: DataFrame, now: datetime) -> None:
 
 
 def _verify_keys(run: Run) -> None:
-    def is_unique(table: Table) -> bool:
-        return repeated_keys(run.read(table), table.key).isEmpty()
-
-    verdicts = concurrently(run.spark, is_unique, WAREHOUSE_TABLES)
-    if broken := [table.name for table, unique in zip(WAREHOUSE_TABLES, verdicts) if not unique]:
+    keys = union_all(
+        run.read(table).select(F.lit(table.name).alias("table_name"), *table.key)
+        for table in WAREHOUSE_TABLES
+    )
+    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
+    if broken := sorted(name for (name,) in repeated.select("table_name").distinct().collect()):
         raise RepeatedKeyError(f"repeated keys in {', '.join(broken)}")

@@ -91,11 +91,6 @@ def violations(df: DataFrame, constraint: Constraint) -> DataFrame:
     return marked.where(reduce(or_, faults, F.lit(False))).select(*df.columns)
 
 
-def repeated_keys(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The keys that have more than one row."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1)
-
-
 def registry_invariants(registry: DataFrame) -> DataFrame:
     """Counts of rows seen last before first, of ids that are no body's, and of repeated ids."""
     per_id = registry.groupBy("vehicle_id").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.device_configs import of_kind
 from paintflow.jobs.landing import import_tables
-from paintflow.operators import defects, devices, dimensions, facts, frames, marts, registry
+from paintflow.operators import defects, devices, dimensions, facts, frames, marts
+from paintflow.operators.registry import match_projects, summarize_passes
 from paintflow.rules import PLANT_ZONE
 from paintflow.sources.parquet import folder_source
 from paintflow.sources.scratch import scratch_folder
@@ -89,11 +90,11 @@ class Plant:
     @cached_property
     def bodies(self) -> DataFrame:
         """The registry without project numbers."""
-        return registry.summarize_passes(self.passes)
+        return summarize_passes(self.passes)
 
     @cached_property
     def registry(self) -> DataFrame:
-        return registry.match_projects(self.bodies, self.orders)
+        return match_projects(self.bodies, self.orders)
 
     @cached_property
     def headers(self) -> DataFrame:

@@ -11,7 +11,7 @@ from paintflow.operators.ordered import with_row_numbers
 
 def read_json_files(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
     """One row per file, with its whole text. ``file_id`` follows the order of the file names."""
-    files = spark.read.text(list(paths), wholetext=True).select(
+    files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).select(
         F.lit(kind).alias("kind"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("json_text"),
@@ -19,6 +19,12 @@ def read_json_files(spark: SparkSession, paths: Sequence[str], kind: str) -> Dat
     return with_row_numbers(files, [], ["file_name"], "file_id").select("file_id", *files.columns)
 
 
+def write_json_files(files: DataFrame, folder: str) -> None:
+    """Write each document to a file of its own, in a subfolder named for its id and origin."""
+    name = F.format_string("%06d-%s", "file_id", F.substring_index("file_name", "/", -1))
+    files.select(name.alias("document"), "json_text").write.partitionBy("document").text(folder)
+
+
 def write_documents(files: DataFrame, folder: str) -> None:
     """Write documents to a new folder as JSON Lines, each under ``document`` beside its name.
 

@@ -40,7 +40,8 @@ class Folder:
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+            error = FileExistsError if self._fs.exists(target) else OSError
+            raise error(f"could not create {self.path}/{name}")
 
     def make_temporary(self, label: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

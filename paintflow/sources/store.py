@@ -3,13 +3,14 @@
 A run writes only to new folders. When it ends it adds one small JSON record that holds its log
 entry, the folders that now make up each table, and the marks (watermarks and other job state).
 Readers follow the newest record, so a run that fails or is stopped changes nothing. Nothing is
-ever overwritten or deleted.
+ever overwritten or deleted. Several processes may write to one store if its file system has an
+atomic rename that does not overwrite, as HDFS has.
 """
 
 import json
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -73,6 +74,10 @@ class Snapshot:
         """The table's rows, or those of some of its partitions."""
         return self._scan(self.schema(table), self._folders(table, partitions))
 
+    def read_appended(self, table: Table, skip: int) -> DataFrame:
+        """The rows of an unclustered table without those of its first ``skip`` writes."""
+        return self._scan(self.schema(table), self._folders(table)[skip:])
+
     def location(self, table: Table) -> str:
         """One path, or path pattern, that covers the table's folders."""
         folders = self._folders(table) or [f"{table.name}/empty"]
@@ -215,17 +220,19 @@ class Store:
             raise
 
     def _record(self, entry: dict, before: Snapshot, after: Snapshot) -> None:
-        with _RECORDING:
-            last_id = self._find_last_id()
-            current = self._snapshot(last_id)
-            record = {
-                **entry,
-                "id": last_id + 1,
-                "finished_at": datetime.now(UTC).isoformat(),
-                "tables": _carry_over(before.tables, after.tables, current.tables),
-                "marks": _carry_over(before.marks, after.marks, current.marks),
-            }
-            self._records.create_text(_record_name(last_id + 1), json.dumps(record))
+        """Add the next record, starting over whenever another process takes its id first."""
+        while True:
+            with _RECORDING, suppress(FileExistsError):
+                last_id = self._find_last_id()
+                current = self._snapshot(last_id)
+                record = {
+                    **entry,
+                    "id": last_id + 1,
+                    "finished_at": datetime.now(UTC).isoformat(),
+                    "tables": _carry_over(before.tables, after.tables, current.tables),
+                    "marks": _carry_over(before.marks, after.marks, current.marks),
+                }
+                return self._records.create_text(_record_name(last_id + 1), json.dumps(record))
 
     def _read_records(self, schema: str) -> DataFrame:
         if self._find_last_id() == 0:

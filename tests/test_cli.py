@@ -4,7 +4,7 @@ import pytest
 
 from paintflow.cli import main
 from paintflow.jobs import tables
-from paintflow.sources.documents import read_documents
+from paintflow.sources.documents import read_json_files
 from tests import builders as make
 from tests.builders import BODY_A, rows_of, values_of
 
@@ -32,11 +32,14 @@ def test_from_configuration_files_and_a_feed_to_the_quality_mart(store, tmp_path
         ["stream", "positions", "--data", data],
         ["cycle", "--data", data, "--retention", "both", "--now", make.NOW.isoformat()],
         ["defects", "status", "--data", data],
+        ["registry", "--upgrade", "--method", "recompute", "--data", data],
+        ["clear", ".body"],
         ["health"],
     ):
         assert main([*command, "--store", store.root]) == 0
     shown = ("vehicle_id", "defect_type_name", "total_defect_count", "process_area", "carrier_id")
     assert rows_of(store.read(tables.QUALITY_MART), *shown) == [(BODY_A, "One", 1, "Oven", "42")]
+    assert rows_of(store.read(tables.POSITIONS), "vehicle_id", "carrier_id") == [(None, "42")]
     assert "retention_noop" in capsys.readouterr().out
 
 
@@ -57,5 +60,5 @@ def test_device_files_are_merged_into_one_document(spark, tmp_path):
     draft = json_file(tmp_path, "draft.json", {"config": {"P1": [], "P2": [{"tag": ".new"}]}})
     output = str(tmp_path / "out")
     main(["devices", "new-plcs", "--active", active, "--drafts", draft, "--output", output])
-    (text,) = values_of(read_documents(spark, output), "json_text")
+    (text,) = values_of(read_json_files(spark, [output], "active"), "json_text")
     assert json.loads(text)["config"] == {**CONFIG["config"], "P2": [{"tag": ".new"}]}

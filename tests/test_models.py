@@ -1,7 +1,7 @@
 """The learnt models, on held-out rows, against direct solutions, and on planted effects."""
 
 import random
-from datetime import date
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -118,9 +118,9 @@ def test_root_causes_find_a_bad_spell_and_a_bad_carrier(spark):
     )
     causes = trace_root_causes(*map(source, ("defect_details", "inspections", "station_passes")))
     proven = causes.where("is_significant AND explained_bodies > 5")
-    shown = ("cause_kind", "suspect", "from_day", "to_day", "main_zone", "main_class")
+    shown = ("cause_kind", "suspect", "spell_start", "spell_end", "main_zone", "main_class")
     assert rows_of(proven, *shown) == [
         ("carrier", "13", None, None, "left_side", 5),
-        ("station_spell", "B2", date(2026, 5, 11), date(2026, 5, 12), "roof", 4),
+        ("station_spell", "B2", datetime(2026, 5, 11), datetime(2026, 5, 13), "roof", 4),
     ]
     assert "REPAIR" not in values_of(causes, "suspect")

@@ -67,6 +67,16 @@ def test_a_restart_after_a_stop_takes_in_every_pass_once(
     assert syncs == [(3, 4), (3, 9), *[(0, 9)] * idle_syncs]
 
 
+def test_the_registry_reads_only_the_folders_landed_since_its_watermark(store, log, no_orders):
+    passes.run_pass_job(store, log(EARLY), no_orders, NOW, with_fact=False)
+    merged_files = store.read(tables.PASSES).inputFiles()
+    for rows in (EARLY + LATE[:1], EARLY + LATE):
+        passes.sync_passes(store, log(rows))
+    waiting = passes.unmerged_passes(store.latest())
+    assert values_of(waiting, "id") == [7, 8, 9]
+    assert set(waiting.inputFiles()).isdisjoint(merged_files)
+
+
 def test_a_full_reload_drops_purged_passes_but_not_their_bodies(store, log, no_orders):
     passes.run_pass_job(store, log(EARLY), no_orders, NOW, with_fact=False)
     outcome = passes.run_pass_job(store, log(EARLY[1:2]), no_orders, NOW, full_reload=True)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paintflow.operators.merge import upsert
+from paintflow.sources.files import Folder
 from paintflow.sources.scratch import scratch_folder
 from paintflow.sources.store import ConcurrentRunError, Store, Table
 from tests.builders import frame_of, log_of, rows_of, values_of
@@ -56,6 +57,20 @@ def test_overlapping_runs_may_change_different_things_but_not_the_same(spark, st
     assert log_of(store, "first", "status") == [("success",), ("skipped",)]
 
 
+def test_a_run_that_loses_the_race_for_its_id_takes_the_next(store, monkeypatch):
+    create_text = Folder.create_text
+
+    def after_a_rival(folder, name, text):
+        monkeypatch.undo()
+        create_text(folder, name, '{"id": 1, "tables": {}, "marks": {"rival": 1}}')
+        create_text(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", after_a_rival)
+    with store.run("job") as run:
+        run.marks["own"] = 2
+    assert store.latest().marks == {"rival": 1, "own": 2}
+
+
 def test_a_new_reader_finds_the_last_of_many_runs(spark, store):
     for expected in range(1, 20):
         with store.run("job") as run:
