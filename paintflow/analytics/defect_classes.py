@@ -93,7 +93,8 @@ def classify_defects(
 ) -> DataFrame:
     """Learn from the defects of inspections before ``train_before``, and classify later ones."""
     is_past = F.col("date_time") < wall_clock_literal(train_before)
-    row_id = F.struct("defect", "station", "diameter")
+    # Findings have no key and can be wholly repeated, so they are spread by where they were read.
+    row_id = F.spark_partition_id()
 
     def defects_of(period: Column) -> DataFrame:
         chosen = inspections.where(period).select("history_id")

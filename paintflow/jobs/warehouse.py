@@ -1,7 +1,9 @@
 """The warehouse refresh: landing copies, registry, facts, dimensions and marts in one run."""
 
+from collections.abc import Callable
+from concurrent.futures import Future
 from datetime import datetime
-from operator import call
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from paintflow.jobs.passes import fold_passes, unmerged_passes
 from paintflow.operators import dimensions, facts, marts
 from paintflow.operators.merge import union_all, upsert
 from paintflow.operators.monitoring import freshness_marks
-from paintflow.session import concurrently
+from paintflow.session import background, concurrently
 from paintflow.sources import catalog
 from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Snapshot, Store, Table
@@ -34,12 +36,6 @@ WAREHOUSE_TABLES = (
     tables.VEHICLE_PROFILES,
     *MARTS,
 )
-_LANDING = {
-    tables.LANDED_POSITIONS: "rb_positions",
-    tables.LANDED_AREAS: "process_areas",
-    tables.LANDED_CODES: "code_dictionary",
-    tables.ORDERS: "project_orders",
-}
 
 
 class RepeatedKeyError(ValueError):
@@ -60,13 +56,10 @@ def refresh_warehouse(
     change together or not at all. With ``database``, they are then published under that name.
     """
     with store.run(JOB) as run:
-        copies = {table: source(name) for table, name in _LANDING.items()}
-        if summary is not None:
-            version = tables.next_version(run, tables.SUMMARY, drops_rows=True)
-            copies[tables.SUMMARY] = summary.withColumn(tables.VERSION, version)
-        run.replace_all(copies)
-        _build(run, unmerged_passes(run) if passes is None else passes, now)
-        _verify_keys(run)
+        with background(store.spark) as start:
+            for table, rows in _start_tables(start, run, source, passes, summary, now).items():
+                if table in WAREHOUSE_TABLES:
+                    start(_verify_key, table, rows)
         run.report(message=f"refreshed {len(WAREHOUSE_TABLES)} tables")
     if database:
         publish(store, database)
@@ -132,50 +125,61 @@ def table_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _build(run: Run, passes: DataFrame, now: datetime) -> None:
-    """Write the tables in two waves; the steps of a wave do not depend on one another."""
-    landed, areas, codes, orders = map(run.read, _LANDING)
-    summary = run.read(tables.SUMMARY)
-
-    def bodies() -> None:
-        fold_passes(run, passes, orders, now)
-
-    def conveyor() -> None:
-        carriers = run.replace(tables.CARRIER_POSITIONS, facts.carrier_positions(landed, orders))
-        abnormal = facts.abnormal_positions(carriers)
-        run.replace_all(
-            {
-                tables.VEHICLE_POSITIONS: facts.vehicle_positions(carriers),
-                tables.ABNORMAL_POSITIONS: abnormal,
-                tables.ABNORMAL_MART: marts.abnormal_vehicles(abnormal, areas, codes),
-                tables.OVERVIEW_MART: marts.position_overview(carriers, areas, codes),
-            }
-        )
+def _start_tables(
+    start: Callable[..., Future],
+    run: Run,
+    source: Source,
+    passes: DataFrame | None,
+    given_summary: DataFrame | None,
+    now: datetime,
+) -> dict[Table, Future]:
+    """Start writing every table, each as soon as the tables that it reads are stored."""
+    stored: dict[Table, Future] = {}
 
-    def plain_tables() -> None:
-        run.replace(tables.DETECTIONS, facts.detections(summary))
-        run.replace(tables.AREA_DIMENSION, dimensions.process_areas(areas, now))
-        record_freshness(run, landed, summary, now)
-
-    def vehicles() -> None:
-        registry, positions = run.read(tables.REGISTRY), run.read(tables.VEHICLE_POSITIONS)
-        profiles = dimensions.vehicle_profiles(positions, summary, registry, codes)
-        run.replace_all(
-            {
-                tables.VEHICLE_PROFILES: profiles.withColumn("etl_loaded_at", instant_literal(now)),
-                tables.QUALITY_MART: marts.vehicle_quality(registry, summary, positions, codes),
-            }
-        )
+    def step(table: Table, work: Callable[..., object], *inputs: Future) -> Future:
+        def finished() -> DataFrame:
+            work(*(rows.result() for rows in inputs))
+            return run.read(table)
 
-    for wave in ([bodies, conveyor, plain_tables], [vehicles, lambda: update_enriched(run)]):
-        concurrently(run.spark, call, wave)
+        stored[table] = start(finished)
+        return stored[table]
 
+    def build(table: Table, operator: Callable[..., DataFrame], *inputs: Future) -> Future:
+        return step(table, lambda *frames: run.replace(table, operator(*frames)), *inputs)
 
-def _verify_keys(run: Run) -> None:
-    keys = union_all(
-        run.read(table).select(F.lit(table.name).alias("table_name"), *table.key)
-        for table in WAREHOUSE_TABLES
-    )
-    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
-    if broken := sorted(name for (name,) in repeated.select("table_name").distinct().collect()):
-        raise RepeatedKeyError(f"repeated keys in {', '.join(broken)}")
+    def land_summary() -> None:
+        if given_summary is not None:
+            version = tables.next_version(run, tables.SUMMARY, drops_rows=True)
+            run.replace(tables.SUMMARY, given_summary.withColumn(tables.VERSION, version))
+
+    def profiles(*frames: DataFrame) -> DataFrame:
+        rows = dimensions.vehicle_profiles(*frames)
+        return rows.withColumn("etl_loaded_at", instant_literal(now))
+
+    log = unmerged_passes(run) if passes is None else passes
+    orders = build(tables.ORDERS, partial(source, "project_orders"))
+    landed = build(tables.LANDED_POSITIONS, partial(source, "rb_positions"))
+    areas = build(tables.LANDED_AREAS, partial(source, "process_areas"))
+    codes = build(tables.LANDED_CODES, partial(source, "code_dictionary"))
+    summary = step(tables.SUMMARY, land_summary)
+    registry = step(tables.REGISTRY, partial(fold_passes, run, log, now=now), orders)
+
+    carriers = build(tables.CARRIER_POSITIONS, facts.carrier_positions, landed, orders)
+    positions = build(tables.VEHICLE_POSITIONS, facts.vehicle_positions, carriers)
+    abnormal = build(tables.ABNORMAL_POSITIONS, facts.abnormal_positions, carriers)
+    build(tables.DETECTIONS, facts.detections, summary)
+    step(tables.ENRICHED, lambda *_: update_enriched(run), registry, summary)
+
+    build(tables.AREA_DIMENSION, partial(dimensions.process_areas, now=now), areas)
+    build(tables.VEHICLE_PROFILES, profiles, positions, summary, registry, codes)
+    build(tables.QUALITY_MART, marts.vehicle_quality, registry, summary, positions, codes)
+    build(tables.ABNORMAL_MART, marts.abnormal_vehicles, abnormal, areas, codes)
+    build(tables.OVERVIEW_MART, marts.position_overview, carriers, areas, codes)
+    step(tables.FRESHNESS, partial(record_freshness, run, now=now), landed, summary)
+    return stored
+
+
+def _verify_key(table: Table, rows: Future) -> None:
+    repeated = rows.result().groupBy(*table.key).count().where(F.col("count") > 1).count()
+    if repeated:
+        raise RepeatedKeyError(f"{repeated} repeated keys in {table.name}")

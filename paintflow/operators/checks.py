@@ -85,9 +85,10 @@ def violations(df: DataFrame, constraint: Constraint) -> DataFrame:
         values = df.select(value).dropna().groupBy("_value").agg((F.count("*") > 1).alias(flag))
         # Shared values are rare. Storing them lets the join see that, and leave ``df`` unshuffled.
         shared = materialize(values.where(flag))
-        marked = lookup(marked.select("*", value), shared, "_value", F.struct(*df.columns))
-        marked = marked.drop("_value")
-        faults.append(F.col(flag))
+        if not shared.isEmpty():
+            marked = lookup(marked.select("*", value), shared, "_value", F.spark_partition_id())
+            marked = marked.drop("_value")
+            faults.append(F.col(flag))
     return marked.where(reduce(or_, faults, F.lit(False))).select(*df.columns)
 
 

@@ -83,7 +83,7 @@ def tag_routes(devices: DataFrame, positions: DataFrame) -> DataFrame:
     A carrier tag belongs to the last device that names it, and wins over a body tag spelled the
     same. Its position is null if no position stores that device's body tag.
     """
-    body_tags = positions.groupBy("tag").agg(F.min("id").alias("position_id"))
+    body_tags = positions.select("tag", F.col("id").alias("position_id"))
     carrier_tags = (
         devices.where(F.col("tag_carrier_id") != "")
         .groupBy(normalize_tag("tag_carrier_id").alias("route"))
@@ -93,7 +93,8 @@ def tag_routes(devices: DataFrame, positions: DataFrame) -> DataFrame:
     candidates = carriers.select("route", F.lit(True).alias("is_carrier"), "position_id").union(
         body_tags.select("tag", F.lit(False), "position_id")
     )
-    best = F.max(F.struct("is_carrier", "position_id")).alias("best")
+    meaning = F.struct("is_carrier", "position_id")
+    best = F.min_by(meaning, F.struct(~F.col("is_carrier"), "position_id")).alias("best")
     return candidates.groupBy("route").agg(best).select("route", "best.*")
 
 

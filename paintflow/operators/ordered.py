@@ -179,7 +179,8 @@ def _slice(
         return rows.select(*df.columns, "_slice", *map(F.expr, extras))
 
     if not keys:
-        return (search(df.withColumn("_cuts", cuts.scalar())),) * 2
+        sliced = search(df.withColumn("_cuts", cuts.scalar()))
+        return sliced, sliced
     owners = F.broadcast(cuts.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     return search(df.join(owners, same_key, "left")), search(df.join(owners, same_key))

@@ -99,9 +99,14 @@ def spell_out(digests: DataFrame) -> DataFrame:
     return localize(digests.withColumns(columns))
 
 
+def registry_rows(digests: DataFrame) -> DataFrame:
+    """Digests as registry rows, without project numbers."""
+    return spell_out(digests).select(*REGISTRY_COLUMNS)
+
+
 def summarize_passes(passes: DataFrame) -> DataFrame:
     """Registry rows for these passes alone, without project numbers."""
-    return spell_out(digest_passes(passes)).select(*REGISTRY_COLUMNS)
+    return registry_rows(digest_passes(passes))
 
 
 def orders_by_pin(orders: DataFrame, details: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.functions.times import wall_epoch
 from paintflow.operators.defects import real_defects
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.joins import lookup
@@ -80,16 +81,20 @@ def missed_by_replay(
 ) -> DataFrame:
     """For each replay window, the defects that a continuously running refresh would never count.
 
-    A defect is missed if, by the time it was written, inspections had moved the watermark a whole
-    window past its own. Defects without an inspection or a time of writing are left out.
+    A defect is missed if, by the time it was written, the watermark was a whole window past its
+    inspection. Ids rise with arrival, so the watermark is taken to stand just below the lowest id
+    that had not been inspected yet. Defects without an inspection or a time are left out.
     """
     written = real_defects(details).where(F.col("written_at").isNotNull())
     deliveries = written.groupBy("history_id", F.col("written_at").alias("time")).count()
     known = inspections.select("history_id")
     deliveries = lookup(deliveries, known, "history_id", "time", "inner", written.sample)
-    progress = inspections.selectExpr("history_id", "date_time AS time", "history_id AS watermark")
-    timeline = union_all([materialize(deliveries), progress.withColumn("is_move", F.lit(True))])
-    late = running(timeline, [], ["time", "is_move", "history_id"], {"watermark": F.max})
+    limits = inspections.selectExpr("history_id", "date_time AS time", "history_id - 1 AS reached")
+    timeline = union_all([materialize(deliveries), limits])
+    timeline = timeline.withColumn("countdown", wall_epoch() - F.col("time"))
+    # Time runs backwards here. Inspections have no count, so at equal times they come first.
+    swept = running(timeline, [], ["countdown", "count", "history_id"], {"reached": F.min})
+    watermark = F.coalesce("reached", known.agg(F.max("history_id")).scalar())
 
     def outcome(window: int) -> Column:
         missed = F.coalesce(F.sum(f"beyond_{window}"), F.lit(0))
@@ -100,10 +105,11 @@ def missed_by_replay(
             F.try_divide(missed, F.sum("defects")).alias("missed_share"),
         )
 
-    lag = F.col("watermark") - F.col("history_id")
+    lag = F.col("lag")
     beyond = [F.sum(F.when(lag >= w, F.col("count"))).alias(f"beyond_{w}") for w in replay_windows]
     return (
-        late.where(F.col("is_move").isNull())
+        swept.where(F.col("count").isNotNull())
+        .withColumn("lag", watermark - F.col("history_id"))
         .groupBy("history_id")
         .agg(F.sum("count").alias("defects"), *beyond)
         .agg(F.array(*map(outcome, replay_windows)).alias("outcomes"))

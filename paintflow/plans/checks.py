@@ -35,8 +35,8 @@ def check_registry_drift(
     spark: SparkSession, data_dir: str, first_run_at: datetime = MONTH_START
 ) -> DataFrame:
     """The values that late passes and short telegrams leave wrong in an incremental registry."""
-    plant = Plant(spark, data_dir)
-    return checks.registry_drift(_incremental_registry(plant, first_run_at), plant.bodies)
+    registries = _registries(Plant(spark, data_dir), first_run_at)
+    return checks.registry_drift(registries["incremental"], registries["full"])
 
 
 def check_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +82,23 @@ def refresh_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_health(Plant(spark, data_dir).source("refresh_log"))
 
 
-def _incremental_registry(plant: Plant, first_run_at: datetime) -> DataFrame:
-    """The registry as one run at ``first_run_at`` and one more now would leave it."""
+def _registries(plant: Plant, first_run_at: datetime) -> dict[str, DataFrame]:
+    """The registry rebuilt, and as one run at ``first_run_at`` and one more now would leave it.
+
+    Both are made from the same two digests, so the log is condensed only once.
+    """
     runs = split_by_arrival(plant.passes, "id", "etl_modify_date", first_run_at)
-    return registry.merge_batch(*map(registry.summarize_passes, runs))
+    digests = [registry.digest_passes(passes) for passes in runs]
+    return {
+        "full": registry.registry_rows(registry.combine_digests(*digests)),
+        "incremental": registry.merge_batch(*map(registry.registry_rows, digests)),
+    }
 
 
 def _of_both_registries(
     plant: Plant, first_run_at: datetime, check: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    kinds = {"full": plant.bodies, "incremental": _incremental_registry(plant, first_run_at)}
     return union_all(
-        check(rows).select(F.lit(kind).alias("registry_kind"), "*") for kind, rows in kinds.items()
+        check(rows).select(F.lit(kind).alias("registry_kind"), "*")
+        for kind, rows in _registries(plant, first_run_at).items()
     )

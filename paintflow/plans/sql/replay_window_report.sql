@@ -1,11 +1,12 @@
 -- uses: real_defects
 WITH lags AS (
-    SELECT history_id, watermark - history_id AS lag
+    SELECT history_id,
+        ifnull(pending - 1, (SELECT max(i.history_id) FROM inspections AS i)) - history_id AS lag
     FROM (FROM real_defects SEMI JOIN inspections USING (history_id) WHERE written_at IS NOT NULL)
     ASOF LEFT JOIN (
-        SELECT DISTINCT date_time, max(history_id) OVER (ORDER BY date_time) AS watermark
+        SELECT DISTINCT date_time, min(history_id) OVER (ORDER BY date_time DESC) AS pending
         FROM inspections
-    ) ON written_at > date_time
+    ) ON written_at <= date_time
 )
 SELECT replay_window, count(history_id) AS missed_defects,
     count(DISTINCT history_id) AS affected_inspections,

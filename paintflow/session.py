@@ -1,7 +1,7 @@
 """The Spark session, the library's settings on it, and running several actions at once."""
 
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -27,7 +27,10 @@ def build_session(name: str = "paintflow", master: str | None = None, **conf: st
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # A refresh runs many short plans, so these fixed costs per plan add up.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **conf,
         }
     )
@@ -45,14 +48,32 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a ``start(work, *args)`` whose calls run as concurrent Spark jobs.
+
+    Work may wait for the result of anything started before it. The block ends when all work has
+    ended, and raises the first failure.
+    """
+    inherit, started = inheritable_thread_target(spark), []
+
+    def start(work: Callable, *args: object) -> Future:
+        started.append(pool.submit(inherit(work), *args))
+        return started[-1]
+
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        yield start
+    for future in started:
+        future.result()
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run ``action`` for every item as concurrent Spark jobs, and wait for all of them."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inherit(action), item) for item in items]
-        return [future.result() for future in futures]
+    """Run ``action`` for every item in the ``background``, and give the results in order."""
+    with background(spark) as start:
+        futures = [start(action, item) for item in items]
+    return [future.result() for future in futures]
 
 
 @contextmanager

@@ -27,7 +27,8 @@ def stream_table(
 ) -> DataFrame:
     """A source table as a stream of the files that it has and gains.
 
-    A backlog is worked off in batches of about ``max_batch_bytes``.
+    A backlog is worked off in batches of about ``max_batch_bytes``. Rows may be of any age, but
+    Spark skips a file whose own modification time lies a week before the newest file's.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     # A file source takes a single file only when it is named by a pattern.

@@ -13,6 +13,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from paintflow.sources.files import Folder
 PARTITIONS = 256
 _PARTITION = "partition_no"
 _RECORDING = threading.Lock()
+_parse_schema = cache(StructType.fromDDL)
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Snapshot:
     def schema(self, table: Table) -> StructType:
         if not self.has(table):
             raise LookupError(f"table {table.name} has not been stored in {self._data.path}")
-        return StructType.fromJson(self.tables[table.name]["schema"])
+        return _parse_schema(self.tables[table.name]["schema"])
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some of its partitions."""
@@ -117,7 +119,7 @@ class Run(Snapshot):
 
     def declare(self, table: Table, schema: StructType | str) -> DataFrame:
         """Create the table empty, or add the columns that it lacks. No file is rewritten."""
-        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        wanted = _parse_schema(schema) if isinstance(schema, str) else schema
         known = self.schema(table) if self.has(table) else StructType()
         added = [field for field in wanted if field.name not in known.names]
         self._point(table, StructType(known.fields + added), self._folders(table))
@@ -164,7 +166,7 @@ class Run(Snapshot):
         return self._scan(rows.schema, written)
 
     def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        self.tables[table.name] = {"schema": schema.toNullable().jsonValue(), "folders": folders}
+        self.tables[table.name] = {"schema": schema.toNullable().toDDL(), "folders": folders}
 
 
 class Store:
@@ -172,7 +174,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = Folder(spark, root).path
         self._data = Folder(spark, f"{self.root}/tables")
         self._records = Folder(spark, f"{self.root}/runs")
         self._last_id = 0

@@ -16,7 +16,7 @@ from paintflow.operators.defects import (
 )
 from paintflow.operators.merge import union_all
 from paintflow.schemas import SUMMARY_COLUMNS
-from paintflow.session import cached
+from paintflow.session import background, cached
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches
 
@@ -61,5 +61,6 @@ def _add_up(run: Run, news: DataFrame, partitions: list[int]) -> None:
     )
     with cached(totals.select("history_id", "header.*", *COUNT_COLUMNS, VERSION)) as rows:
         waiting = rows.where(~has_arrived).select("history_id", *COUNT_COLUMNS)
-        run.replace(SUMMARY, rows.where(has_arrived), partitions)
-        run.replace(WAITING_COUNTS, waiting, partitions)
+        with background(run.spark) as start:
+            start(run.replace, SUMMARY, rows.where(has_arrived), partitions)
+            start(run.replace, WAITING_COUNTS, waiting, partitions)

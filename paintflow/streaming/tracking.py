@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +11,7 @@ from paintflow.jobs.tables import POSITIONS
 from paintflow.operators.devices import configured_devices, read_entries
 from paintflow.operators.frames import body_events, decode_frames, raw_events, tag_routes
 from paintflow.operators.positions import apply_events, last_events
-from paintflow.session import cached, concurrently
+from paintflow.session import background, cached
 from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches, triggered
@@ -39,11 +38,9 @@ def track_positions(
         with cached(decode_frames(batch, routes).drop("vehicle_id")) as events:
             run.report(candidate_count=events.count())
             latest = last_events(events)
-            updates = [
-                lambda: run.update(POSITIONS, latest, lambda rows: apply_events(rows, latest)),
-                lambda: add_unseen_codes(run, body_events(events), clock()),
-            ]
-            concurrently(store.spark, call, updates)
+            with background(store.spark) as start:
+                start(run.update, POSITIONS, latest, lambda rows: apply_events(rows, latest))
+                start(add_unseen_codes, run, body_events(events), clock())
 
     return merge_batches(frames, store, "position_tracking", merge, every)
 

@@ -88,4 +88,4 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second
-    assert Path(first).parent == Path(second).parent == Path(shared)
+    assert Path(first).parent == Path(second).parent == Path(Folder(spark, shared).path)

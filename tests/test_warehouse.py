@@ -64,7 +64,7 @@ def test_a_repeated_key_fails_the_refresh_and_leaves_every_table(spark, refreshe
     def doubled(name):
         return source(name).union(source(name)) if name == "rb_positions" else source(name)
 
-    with pytest.raises(warehouse.RepeatedKeyError, match="fct_position_current_all"):
+    with pytest.raises(warehouse.RepeatedKeyError, match="in fct_position_current_all"):
         warehouse.refresh_warehouse(refreshed, doubled, NOW, database="shop")
     assert refreshed.latest().tables == before
     assert log_of(refreshed, warehouse.JOB, "status")[-1] == ("failed",)
