@@ -22,9 +22,9 @@ from paintflow.plans.index import PLANS
 from paintflow.session import build_session
 from paintflow.sources.documents import read_documents, read_json_files, write_json_files
 from paintflow.sources.jdbc import DatabaseTable, database_source
-from paintflow.sources.parquet import Source, folder_source, stream_table
 from paintflow.sources.scratch import scratch_folder
 from paintflow.sources.store import Store
+from paintflow.sources.tables import Source, folder_source, stream_table
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
 from paintflow.streaming.tracking import archive_events, track_positions
@@ -52,7 +52,7 @@ class Commands:
         """Tables come from the store if it keeps them, else from a database, else from files."""
         listed = json.loads(self.args.databases.read_text()) if self.args.databases else {}
         remote = {name: DatabaseTable(**settings) for name, settings in listed.items()}
-        files = folder_source(self.spark, self.args.data)
+        files = folder_source(self.spark, self.args.data, self.args.format)
         return master_data.preferring_stored(self.store, database_source(self.spark, remote, files))
 
     def query(self) -> DataFrame | None:
@@ -122,7 +122,7 @@ class Commands:
     def stream(self) -> None:
         """Run a streaming service."""
         store, source, every = self.store, self.source, self.args.every
-        feed = partial(stream_table, self.spark, self.args.data)
+        feed = partial(stream_table, self.spark, self.args.data, file_format=self.args.format)
         match self.args.service:
             case "positions":
                 active = device_configs.of_kind(source("config_files"), "active")
@@ -152,6 +152,7 @@ class Commands:
 def build_parser() -> ArgumentParser:
     data, store, summary = (ArgumentParser(add_help=False) for _ in range(3))
     data.add_argument("--data", required=True, help="folder of the source tables")
+    data.add_argument("--format", choices=("parquet", "json"), default="parquet")
     data.add_argument("--databases", type=Path, help="JSON file of the sources that are databases")
     store.add_argument("--store", required=True, help="root folder of the stored tables")
     store.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))

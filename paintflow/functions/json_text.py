@@ -48,9 +48,24 @@ def json_list(items: Column) -> Column:
 
 def with_members(json: Column, **values: Column) -> Column:
     """A JSON object with the given members set to new JSON texts. They come last."""
-    members = F.map_entries(F.from_json(json, "map<string, variant>"))
+    members = F.map_entries(_members(json))
     kept = F.transform(
         F.filter(members, lambda member: ~member["key"].isin(*values)),
         lambda member: json_member(member["key"], json_value(member["value"])),
     )
     return json_object(kept, *(json_member(F.lit(name), text) for name, text in values.items()))
+
+
+def _members(json: Column) -> Column:
+    """An object's members as variants.
+
+    Variants refuse objects with a repeated key, so a document that has one is read as text, at
+    the price that a top-level number or boolean comes back as a string.
+    """
+
+    def revive(_: Column, text: Column) -> Column:
+        nested = F.when(F.left(text, F.lit(1)).isin("{", "["), F.try_parse_json(text))
+        return F.coalesce(nested, text.cast("variant"))
+
+    from_text = F.transform_values(F.from_json(json, "map<string, string>"), revive)
+    return F.coalesce(F.from_json(json, "map<string, variant>"), from_text)

@@ -7,8 +7,8 @@ from datetime import datetime
 from paintflow.jobs.defects import DefectSettings, refresh_summary
 from paintflow.jobs.passes import run_pass_job
 from paintflow.jobs.warehouse import refresh_warehouse
-from paintflow.sources.parquet import Source
 from paintflow.sources.store import Snapshot, Store
+from paintflow.sources.tables import Source
 
 LAST_COMPLETE_CYCLE = "cycle.completed_at"
 logger = logging.getLogger(__name__)

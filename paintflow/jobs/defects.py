@@ -21,8 +21,8 @@ from paintflow.operators.merge import upsert
 from paintflow.operators.monitoring import summary_status
 from paintflow.operators.replay import refresh_candidates
 from paintflow.operators.retention import Retention, keep_conditions
-from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Store
+from paintflow.sources.tables import Source
 
 JOB = "defect_summary"
 JOB_MODES = ("init", "refresh", "status")

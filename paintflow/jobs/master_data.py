@@ -29,8 +29,8 @@ from paintflow.operators.merge import upsert
 from paintflow.operators.positions import clear_vehicles, new_positions
 from paintflow.schemas import SOURCE_SCHEMAS, column_names
 from paintflow.session import cached
-from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Store
+from paintflow.sources.tables import Source
 
 logger = logging.getLogger(__name__)
 

@@ -11,9 +11,9 @@ from paintflow.operators.checks import SOURCE_CONSTRAINTS, Constraint, violation
 from paintflow.operators.frames import ACCEPTED, classify_frames, daily_outcomes
 from paintflow.operators.merge import union_all
 from paintflow.session import concurrently
-from paintflow.sources.parquet import Source
 from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Store
+from paintflow.sources.tables import Source
 
 logger = logging.getLogger(__name__)
 

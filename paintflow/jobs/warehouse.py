@@ -19,8 +19,8 @@ from paintflow.operators.merge import union_all, upsert
 from paintflow.operators.monitoring import freshness_marks
 from paintflow.session import background, concurrently
 from paintflow.sources import catalog
-from paintflow.sources.parquet import Source
 from paintflow.sources.store import Run, Snapshot, Store, Table
+from paintflow.sources.tables import Source
 
 JOB = "warehouse"
 MARTS = (tables.QUALITY_MART, tables.ABNORMAL_MART, tables.OVERVIEW_MART)

@@ -9,7 +9,7 @@ from paintflow.functions.times import parse_local_stamp, parse_utc_stamp, wall_c
 from paintflow.functions.vehicles import fixed_width
 from paintflow.operators.devices import DEVICE_ORDER
 from paintflow.operators.joins import lookup
-from paintflow.operators.sizes import spread_for_parsing
+from paintflow.operators.sizes import is_small, spread_for_parsing
 from paintflow.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -95,7 +95,9 @@ def tag_routes(devices: DataFrame, positions: DataFrame) -> DataFrame:
     )
     meaning = F.struct("is_carrier", "position_id")
     best = F.min_by(meaning, F.struct(~F.col("is_carrier"), "position_id")).alias("best")
-    return candidates.groupBy("route").agg(best).select("route", "best.*")
+    routes = candidates.groupBy("route").agg(best).select("route", "best.*")
+    # Routes are far smaller than their sources. Stored, they can often spare the feed a shuffle.
+    return routes if is_small(routes) else materialize(routes)
 
 
 def classify_frames(frames: DataFrame, routes: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def decode_frames(frames: DataFrame, routes: DataFrame) -> DataFrame:
     stamped_at = F.when(is_carrier, parse_utc_stamp(F.col("ts")))
     return (
         classify_frames(frames, routes)
-        .where(F.col("outcome") == ACCEPTED)
+        .where(F.col("problem").isNull() & (F.col("outcome") == ACCEPTED))
         .select(
             "seq",
             "position_id",

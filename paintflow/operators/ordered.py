@@ -57,7 +57,7 @@ def with_next(
 ) -> DataFrame:
     """Add the struct ``next``: ``columns`` of the key's next row, or null on its last row."""
     inside = F.lead(F.struct(*columns)).over(_within_slice(keys, order))
-    sliced, _ = _slice(df, keys, order, columns)
+    sliced = _slice(df, keys, order, columns)
     return sliced.select(*df.columns, F.coalesce(inside, "_beyond").alias("next"))
 
 
@@ -74,9 +74,10 @@ def running(
         frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {name: aggregate(name).over(frame) for name, aggregate in aggregates.items()}
 
-    sliced, hot = _slice(df, keys, order)
+    sliced = _slice(df, keys, order)
     seeds = (
-        hot.groupBy(*keys, "_slice")
+        sliced.where("_is_hot")
+        .groupBy(*keys, "_slice")
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
         .withColumns(so_far(Window.partitionBy(*keys).orderBy("_slice")))
         .withColumn("_slice", F.col("_slice") + 1)
@@ -110,25 +111,26 @@ def runs(
     struct ``next`` with those columns of the run that follows it, or null for a key's last run.
     """
     heading = [*order, *carry]
-    sliced, hot = _slice(df.select(*keys, value, *heading), keys, order)
-    at_border = F.col("_is_hot") & ((F.col("_row") == 1) | F.col("next").isNull())
-
-    def pieces(rows: DataFrame) -> DataFrame:
-        window = _within_slice(keys, order)
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbered = rows.select(
+    # With ``_is_hot`` among the window's keys, the branch for the borders reads only hot rows.
+    window = _within_slice([*keys, "_is_hot"], order)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.col("_row") == 1
+    end = F.coalesce(F.lead("_row").over(window), F.col("_rows") + 1)
+    following = F.lead(F.struct(*heading)).over(window)
+    pieces = (
+        _slice(df.select(*keys, value, *heading), keys, order)
+        .select(
             "*",
             F.row_number().over(window).alias("_row"),
             F.count("*").over(whole).alias("_rows"),
             F.lag(value).over(window).alias("_before"),
         )
-        starts = numbered.where((F.col("_row") == 1) | ~F.col(value).eqNullSafe(F.col("_before")))
-        end = F.coalesce(F.lead("_row").over(window), F.col("_rows") + 1)
-        following = F.lead(F.struct(*heading)).over(window)
-        return starts.withColumns({"row_count": end - F.col("_row"), "next": following})
-
-    joined = _join_pieces(pieces(hot).where(at_border), keys, order, value, heading)
-    return pieces(sliced).where(~at_border).select(*joined.columns).unionByName(joined)
+        .where(is_first | ~F.col(value).eqNullSafe(F.col("_before")))
+        .withColumns({"row_count": end - F.col("_row"), "next": following})
+    )
+    at_border = F.col("_is_hot") & (is_first | F.col("next").isNull())
+    joined = _join_pieces(pieces.where(at_border), keys, order, value, heading)
+    return pieces.where(~at_border).select(*joined.columns).unionByName(joined)
 
 
 def as_of(
@@ -161,29 +163,25 @@ def as_of(
 
 def _slice(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame]:
-    """All rows, and only those of hot keys, each with its key's ``_slice``, counted from 0.
+) -> DataFrame:
+    """Add each row's ``_slice`` within its key, counted from 0, and whether the key ``_is_hot``.
 
     Every later slice starts at a cut. ``_beyond`` has the ``carry`` columns of the next cut.
     """
     most_cuts = min(_MAX_SLICES, _SLICES_PER_TASK * task_count(df.sparkSession)) - 1
     cuts = _cuts(df, keys, order, carry or order, most_cuts)
-
-    def search(rows: DataFrame) -> DataFrame:
-        """A binary search among the key's cuts, unrolled so that it stays in generated code."""
-        rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
-        for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
-            passed = f"get(_cuts, _slice + {step - 1}).place <= _place"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
-        extras = ("_cuts IS NOT NULL AS _is_hot", "get(_cuts, _slice).carry AS _beyond")
-        return rows.select(*df.columns, "_slice", *map(F.expr, extras))
-
-    if not keys:
-        sliced = search(df.withColumn("_cuts", cuts.scalar()))
-        return sliced, sliced
-    owners = F.broadcast(cuts.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    return search(df.join(owners, same_key, "left")), search(df.join(owners, same_key))
+    if keys:
+        owners = F.broadcast(cuts.withColumnsRenamed({key: f"_hot_{key}" for key in keys}))
+        rows = df.join(owners, [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys], "left")
+    else:
+        rows = df.withColumn("_cuts", cuts.scalar())
+    # A binary search among the key's cuts, unrolled so that it stays in generated code.
+    rows = rows.withColumns({"_place": F.struct(*order), "_slice": F.lit(0)})
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(_cuts, _slice + {step - 1}).place <= _place"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+    extras = ("_cuts IS NOT NULL AS _is_hot", "get(_cuts, _slice).carry AS _beyond")
+    return rows.select(*df.columns, "_slice", *map(F.expr, extras))
 
 
 def _cuts(

@@ -11,9 +11,9 @@ from paintflow.jobs.landing import import_tables
 from paintflow.operators import defects, devices, dimensions, facts, frames, marts
 from paintflow.operators.registry import match_projects, summarize_passes
 from paintflow.rules import PLANT_ZONE
-from paintflow.sources.parquet import folder_source
 from paintflow.sources.scratch import scratch_folder
 from paintflow.sources.store import Store, Table
+from paintflow.sources.tables import folder_source
 
 
 def plant_time(year: int, month: int, day: int, hour: int = 0) -> datetime:

@@ -14,8 +14,8 @@ from paintflow.operators.dictionaries import VEHICLE_CODE_FIELDS
 from paintflow.operators.merge import flag_new_ids, union_all
 from paintflow.plans.plant import AS_OF, MONTH_START, Plant
 from paintflow.schemas import POSITION_COLUMNS
-from paintflow.sources.parquet import stream_table
 from paintflow.sources.scratch import scratch_folder
+from paintflow.sources.tables import stream_table
 from paintflow.streaming.tracking import archive_events, read_archive, track_positions
 
 EXAMPLE_LOOKUPS = {

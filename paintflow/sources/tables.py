@@ -1,4 +1,8 @@
-"""Source tables kept as ``<folder>/<name>.parquet``, each a file or a folder of files."""
+"""Source tables kept as ``<folder>/<name>.<format>``, each a file or a folder of files.
+
+The format is Parquet by default. ``json`` means JSON Lines, which suits a feed that a small
+bridge process lands as it arrives.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -12,18 +16,24 @@ from paintflow.schemas import SOURCE_SCHEMAS
 Source = Callable[[str], DataFrame]
 
 
-def folder_source(spark: SparkSession, folder: str) -> Source:
+def folder_source(spark: SparkSession, folder: str, file_format: str = "parquet") -> Source:
     """The source tables of one folder."""
-    return partial(read_table, spark, folder)
+    return partial(read_table, spark, folder, file_format=file_format)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """A source table, with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.load(f"{folder}/{name}.{file_format}", file_format, SOURCE_SCHEMAS[name])
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_batch_bytes: int = 64 * 2**30
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    max_batch_bytes: int = 64 * 2**30,
 ) -> DataFrame:
     """A source table as a stream of the files that it has and gains.
 
@@ -32,5 +42,5 @@ def stream_table(
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     # A file source takes a single file only when it is named by a pattern.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    pattern = f"{folder}/{{{name}.{file_format}}}"
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).load(pattern, file_format)

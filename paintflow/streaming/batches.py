@@ -5,11 +5,14 @@ amount late, so no watermark could ever evict that state, and executors would ha
 """
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from paintflow.sources.store import Run, Store
+from paintflow.sources.store import ConcurrentRunError, Run, Store
+
+_RETRIES = 3
 
 
 def triggered(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -28,7 +31,8 @@ def merge_batches(
     """Call ``merge`` for each micro-batch as one run of ``job``.
 
     After a stop Spark may deliver the last batch again. Its number is recorded together with its
-    rows, so a batch that has taken effect is recognised and skipped.
+    rows, so a batch that has taken effect is recognised and skipped. A batch that collides with
+    another job's change to the same table is merged again on top of that change.
     """
     last_batch = f"{job}.last_batch"
 
@@ -42,5 +46,11 @@ def merge_batches(
                 merge(run, batch)
                 run.marks[last_batch] = batch_id
 
+    def merge_with_retries(batch: DataFrame, batch_id: int) -> None:
+        for _ in range(_RETRIES):
+            with suppress(ConcurrentRunError):
+                return merge_once(batch, batch_id)
+        return merge_once(batch, batch_id)
+
     writer = triggered(stream, f"{store.root}/checkpoints/{job}", every)
-    return writer.foreachBatch(merge_once).start()
+    return writer.foreachBatch(merge_with_retries).start()

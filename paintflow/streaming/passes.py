@@ -8,13 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paintflow.analytics.flow import THROUGHPUT_COUNTS, hourly_throughput
 from paintflow.jobs.tables import LIVE_REGISTRY, THROUGHPUT
-from paintflow.operators.registry import (
-    bodies_to_rewrite,
-    combine_digests,
-    digest_passes,
-    match_projects,
-    spell_out,
-)
+from paintflow.operators.registry import combine_digests, digest_passes, match_projects, spell_out
 from paintflow.session import cached
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches
@@ -36,8 +30,12 @@ def maintain_registry(
             return match_projects(spell_out(combine_digests(rows, digests)), current_orders)
 
         known = run.declare(LIVE_REGISTRY, spell_out(digests).schema)
+        unnumbered = spell_out(known.withColumnRenamed("project_vehicle_no", "stored_no"))
+        same_number = F.col("project_vehicle_no").eqNullSafe(F.col("stored_no"))
+        renumbered = match_projects(unnumbered, current_orders).where(~same_number)
         with cached(digests):
-            run.update(LIVE_REGISTRY, bodies_to_rewrite(known, digests, current_orders), combined)
+            bodies = digests.select("vehicle_id").union(renumbered.select("vehicle_id"))
+            run.update(LIVE_REGISTRY, bodies, combined)
 
     return merge_batches(passes, store, "live_body_registry", merge, every)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.plans.plant import plant_time
 from paintflow.schemas import SOURCE_SCHEMAS
-from paintflow.sources.parquet import Source
+from paintflow.sources.tables import Source
 from tests.compare import sorted_rows
 
 NOW = plant_time(2026, 5, 31, 12)

@@ -7,7 +7,7 @@ import pytest
 from paintflow.jobs import device_configs
 from paintflow.operators import devices
 from paintflow.sources.documents import read_documents, read_json_files
-from paintflow.sources.parquet import read_table
+from paintflow.sources.tables import read_table
 from tests.builders import a_file, rows_of, table, values_of
 from tests.compare import assert_same
 
@@ -99,6 +99,14 @@ def test_backfilling_changes_nothing_but_the_carrier_tag(spark, output):
     assert list(document["config"]) == ["P2", "P1"]
 
 
+def test_a_repeated_field_does_not_cost_a_document_its_other_members(spark, output):
+    text = '{"version": "1.3", "config": {"P1": [{"tag": ".a", "tag": ".b"}]}, "lines": [1]}'
+    device_configs.convert_files(table(spark, "config_files", [a_file(1, "draft", text)]), output)
+    (document,) = written(spark, output)
+    assert (document["version"], document["lines"]) == ("1.3", [1])
+    assert [device["tag"] for device in document["config"]["P1"]] == [".b"]
+
+
 def test_a_large_result_is_written_in_parts_that_concatenate_to_the_whole(splitting_spark):
     config = {"hot": [{"tag": f".{n}"} for n in range(23)], **{f"P{n}": [A] for n in range(7)}}
     entries = devices.read_entries(files_of(splitting_spark, draft=config))

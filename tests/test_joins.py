@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paintflow.operators.graph import connected_components
-from paintflow.operators.joins import fan_out, lookup
+from paintflow.operators.joins import fan_out, lookup, without
 from paintflow.operators.merge import conform_schema, differences, upsert, with_new_ids
 from paintflow.sources.scratch import materialize
 from tests.builders import frame_of, rows_of, values_of, with_settings
@@ -46,6 +46,14 @@ def test_a_hot_key_is_found_by_sampling_and_spread_over_tasks(spark):
     assert max(loads) < 200_000
 
 
+def test_without_leaves_the_aggregation_below_the_join(spark):
+    many, one = sides(spark)
+    unmatched = without(many.groupBy("key").count(), materialize(one), "key")
+    plan = physical_plan(unmatched)
+    assert plan.index("Join") < plan.index("partial_count")
+    assert rows_of(unmatched) == [(None, 20), ("unmatched", 20)]
+
+
 def test_upsert_overwrites_with_nulls_but_keeps_what_it_is_told_to(spark):
     schema = "id int, text string, created int"
     target = frame_of(spark, schema, [(1, "stays", 1), (2, "old", None)])

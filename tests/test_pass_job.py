@@ -10,7 +10,7 @@ from paintflow.operators.registry import summarize_passes
 from paintflow.operators.retention import Retention
 from paintflow.schemas import REGISTRY_COLUMNS
 from paintflow.sources.files import Folder
-from paintflow.sources.parquet import read_table
+from paintflow.sources.tables import read_table
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, BODY_C, NOW, a_pass, log_of, rows_of, table, values_of
 from tests.compare import assert_same

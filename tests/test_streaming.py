@@ -1,6 +1,8 @@
 """The services, fed in shuffled deliveries, restarted after each, and made to repeat a batch."""
 
+import json
 import random
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,7 +15,8 @@ from paintflow.jobs.landing import import_tables
 from paintflow.plans.sql import statements
 from paintflow.schemas import POSITION_COLUMNS, REGISTRY_COLUMNS, SUMMARY_COLUMNS
 from paintflow.sources.files import Folder
-from paintflow.sources.parquet import folder_source, stream_table
+from paintflow.sources.tables import folder_source, stream_table
+from paintflow.streaming.batches import merge_batches
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
 from paintflow.streaming.tracking import archive_events, read_archive, track_positions
@@ -88,6 +91,16 @@ def test_the_archive_holds_each_frame_once(spark, feed, awkward_dir, tmp_path):
     assert_same(read_archive(spark, folder), run_sql(awkward_dir, SQL["archive_tag_events_stream"]))
 
 
+def test_the_feed_can_arrive_as_json_lines(spark, tmp_path):
+    # A made-up frame, and a line that was cut off on purpose.
+    lines = [json.dumps(make.a_frame(1, "P1.skid", 17), default=datetime.isoformat), "{cut off"]
+    (tmp_path / "tag_frames.json").write_text("\n".join(lines))
+    frames, folder = stream_table(spark, str(tmp_path), "tag_frames", "json"), f"{tmp_path}/out"
+    archive_events(frames, folder).awaitTermination()
+    received_at = datetime(2026, 5, 10, 8, 0, 1)
+    assert rows_of(read_archive(spark, folder)) == [(1, "P1.skid", "17", received_at)]
+
+
 def test_the_live_registry_equals_a_rebuild(store, source, awkward_dir, run_with_a_crash):
     orders = partial(source, "project_orders")
     run_with_a_crash(lambda passes: maintain_registry(passes, store, orders), "station_passes")
@@ -95,6 +108,31 @@ def test_the_live_registry_equals_a_rebuild(store, source, awkward_dir, run_with
     assert_same(registry, run_sql(awkward_dir, SQL["rebuild_body_registry"]))
 
 
+def test_the_live_registry_follows_orders_for_bodies_without_new_passes(spark, store, tmp_path):
+    for pass_id, numbers in enumerate([[], ["P-1"], []]):
+        body = make.BODY_C if pass_id else BODY_A
+        deliver(tmp_path, "station_passes", [a_pass(pass_id, body, 0)])
+        orders = make.table(spark, "project_orders", [make.an_order(n, BODY_A) for n in numbers])
+        passes = stream_table(spark, str(tmp_path), "station_passes")
+        maintain_registry(passes, store, lambda: orders).awaitTermination()
+        numbered = store.read(tables.LIVE_REGISTRY).dropna(subset="project_vehicle_no")
+        assert values_of(numbered, "project_vehicle_no") == numbers
+
+
+def test_a_batch_that_collides_with_another_job_is_merged_again(spark, store, tmp_path):
+    def merge(run, batch):
+        if "total" not in run.marks:
+            with store.run("rival") as rival:
+                rival.marks["total"] = 10
+        run.marks["total"] = run.marks.get("total", 0) + batch.count()
+
+    deliver(tmp_path, "station_passes", [a_pass(1, BODY_A, 0)])
+    passes = stream_table(spark, str(tmp_path), "station_passes")
+    merge_batches(passes, store, "counting", merge).awaitTermination()
+    assert store.latest().marks["total"] == 11
+    assert make.log_of(store, "counting", "status") == [("skipped",), ("success",)]
+
+
 def test_the_live_summary_equals_a_full_refresh(store, source, awkward_dir, run_with_a_crash):
     start = partial(maintain_summary, store=store, model_map=partial(source, "model_map"))
     run_with_a_crash(start, "inspections", "defect_details")

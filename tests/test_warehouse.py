@@ -5,8 +5,8 @@ from paintflow.jobs.cycle import LAST_COMPLETE_CYCLE, run_cycle
 from paintflow.operators import facts
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
-from paintflow.sources.parquet import folder_source
 from paintflow.sources.store import Store
+from paintflow.sources.tables import folder_source
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, NOW, a_position, log_of, rows_of, table
 from tests.compare import assert_same, run_sql
