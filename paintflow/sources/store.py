@@ -44,7 +44,7 @@ class Table:
     cluster_by: str | None = None
 
     def partition(self) -> Column:
-        return F.pmod(F.expr(self.cluster_by), F.lit(PARTITIONS)).alias(_PARTITION)
+        return F.expr(f"pmod(coalesce({self.cluster_by}, 0), {PARTITIONS}) AS {_PARTITION}")
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which these keys lie."""

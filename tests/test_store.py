@@ -47,6 +47,14 @@ def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert store.superseded_folders(keep_runs=2).isEmpty()
 
 
+def test_rows_without_a_cluster_value_can_be_updated_too(spark, store):
+    rows = frame_of(spark, "id bigint, text string", [(None, "old")])
+    with store.run("job") as run:
+        run.replace(CLUSTERED, rows)
+        run.update(CLUSTERED, rows, lambda old: old.withColumn("text", F.lit("new")))
+    assert rows_of(store.read(CLUSTERED)) == [(None, "new")]
+
+
 def test_overlapping_runs_may_change_different_things_but_not_the_same(spark, store):
     other = Store(spark, store.root)
     with store.run("first") as outer, other.run("second") as inner:
