@@ -116,4 +116,5 @@ COLUMN_COMMENTS = {
     "created_at": "Time at which the source row was created.",
     "updated_at": "Time at which the source row was last changed.",
     "etl_loaded_at": "Time of the run that loaded the row.",
+    "partition_no": "Storage partition of the row; it has no meaning in the plant.",
 }

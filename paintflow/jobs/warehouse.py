@@ -7,18 +7,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paintflow.functions.times import instant_literal
 from paintflow.jobs import tables
 from paintflow.jobs.enriched import update_enriched
-from paintflow.jobs.glossary import COLUMN_COMMENTS, TABLE_COMMENTS
 from paintflow.jobs.passes import fold_passes, unmerged_passes
+from paintflow.jobs.publishing import publish
 from paintflow.operators import dimensions, facts, marts
 from paintflow.operators.merge import union_all, upsert
 from paintflow.operators.monitoring import freshness_marks
-from paintflow.session import background, concurrently
-from paintflow.sources import catalog
+from paintflow.session import background
 from paintflow.sources.store import Run, Snapshot, Store, Table
 from paintflow.sources.tables import Source
 
@@ -62,7 +60,7 @@ def refresh_warehouse(
                     start(_verify_key, table, rows)
         run.report(message=f"refreshed {len(WAREHOUSE_TABLES)} tables")
     if database:
-        publish(store, database)
+        publish(store, database, WAREHOUSE_TABLES)
 
 
 def record_freshness(run: Run, positions: DataFrame, summary: DataFrame, now: datetime) -> None:
@@ -72,26 +70,6 @@ def record_freshness(run: Run, positions: DataFrame, summary: DataFrame, now: da
     run.replace(tables.FRESHNESS, upsert(known, marks, tables.FRESHNESS.key))
 
 
-def publish(store: Store, database: str, published: tuple[Table, ...] = WAREHOUSE_TABLES) -> None:
-    """Make the current version of stored tables readable in SQL, with their descriptions."""
-    with store.run("publish") as run:
-
-        def publish_one(table: Table) -> None:
-            catalog.publish_table(
-                store.spark,
-                database,
-                table.name,
-                run.location(table),
-                StructType([field for field in run.schema(table) if field.name != tables.VERSION]),
-                TABLE_COMMENTS[table.name],
-                COLUMN_COMMENTS,
-            )
-
-        catalog.create_database(store.spark, database, f"{store.root}/database")
-        concurrently(store.spark, publish_one, published)
-        run.report(message=f"published {len(published)} tables in {database}")
-
-
 def table_totals(snapshot: Snapshot) -> DataFrame:
     """Rows, distinct vehicles and defects per warehouse table; null without such a column."""
 

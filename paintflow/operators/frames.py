@@ -25,6 +25,16 @@ def normalize_tag(tag: str) -> Column:
     return F.concat(F.lit("."), F.substr(tag, F.instr(tag, ".") + 1))
 
 
+def may_report_a_body(frames: DataFrame, prefix: str = rules.BODY_PREFIX) -> DataFrame:
+    """Skip, unparsed, the frames whose value cannot be that of a real body.
+
+    No such frame is lost: a string that starts with the prefix either spells it out after its
+    opening quote or uses an escape.
+    """
+    message = F.col("message")
+    return frames.where(message.contains(f'"{prefix}') | message.contains("\\"))
+
+
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add each frame's ``tag``, ``ts``, ``value_text`` and ``value_type``.
 

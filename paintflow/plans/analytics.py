@@ -12,6 +12,7 @@ from paintflow.analytics.last_day import last_day_features
 from paintflow.analytics.repair_risk import score_repairs
 from paintflow.analytics.root_causes import trace_root_causes
 from paintflow.jobs.tables import POSITION_HISTORY
+from paintflow.operators.frames import body_events, decode_frames, may_report_a_body
 from paintflow.plans.plant import AS_OF, MONTH_START, Plant
 
 
@@ -30,7 +31,8 @@ def area_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_area_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body's path through the process areas, one row per visit."""
     plant = Plant(spark, data_dir)
-    return flow.area_visits(plant.body_events, plant.positions)
+    events = decode_frames(may_report_a_body(plant.source("tag_frames")), plant.routes)
+    return flow.area_visits(body_events(events), plant.positions)
 
 
 def position_at_inspection(spark: SparkSession, data_dir: str) -> DataFrame:

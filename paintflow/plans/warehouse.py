@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs import tables, warehouse
 from paintflow.jobs.passes import refresh_registry
+from paintflow.jobs.publishing import publish
 from paintflow.operators import dimensions, facts
 from paintflow.operators.merge import union_all
 from paintflow.plans.plant import AS_OF, Plant
@@ -48,7 +49,7 @@ def publish_documented_marts(
                 tables.OVERVIEW_MART: plant.overview_mart,
             }
         )
-    warehouse.publish(store, database, warehouse.MARTS)
+    publish(store, database, warehouse.MARTS)
     return union_all(describe_table(spark, database, mart.name) for mart in warehouse.MARTS)
 
 

@@ -1,6 +1,6 @@
 """Stored tables made readable by name in SQL, with their descriptions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
 
 
-def publish_table(
+def declare_table(
     spark: SparkSession,
     database: str,
     name: str,
@@ -27,8 +27,9 @@ def publish_table(
     schema: StructType,
     comment: str,
     column_comments: Mapping[str, str],
+    partition_column: str | None = None,
 ) -> None:
-    """Point the external table ``database.name`` at the Parquet files in ``location``.
+    """Point the external Parquet table ``database.name`` at ``location``.
 
     A table that exists is re-pointed rather than dropped, so readers never find it missing and
     it keeps its comments and grants. Columns that it lacks are added.
@@ -39,17 +40,45 @@ def publish_table(
         for f in schema
     ]
     if not spark.catalog.tableExists(table):
+        layout = f"PARTITIONED BY ({_quoted(partition_column)})" if partition_column else ""
         spark.sql(
-            f"CREATE TABLE {table} ({StructType(fields).toDDL()}) USING parquet "
+            f"CREATE TABLE {table} ({StructType(fields).toDDL()}) USING parquet {layout} "
             f"COMMENT {_literal(comment)} LOCATION {_literal(location)}"
         )
         return
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
     spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
     known = spark.table(table).columns
     if added := [field for field in fields if field.name not in known]:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
 
 
+def point_partitions(
+    spark: SparkSession,
+    database: str,
+    name: str,
+    locations: Collection[str],
+    unchanged: Collection[str] = (),
+) -> None:
+    """Make ``locations``, which end in ``column=number``, the partitions of an external table.
+
+    ``unchanged`` lists locations that the table is known to point at already.
+    """
+    table = _quoted(database, name)
+    wanted = {location.rpartition("/")[2]: location for location in locations}
+    known = {spec for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if added := sorted(wanted.keys() - known):
+        clauses = (f"PARTITION ({spec}) LOCATION {_literal(wanted[spec])}" for spec in added)
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+    for spec in sorted(known):
+        if spec not in wanted:
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
+        elif wanted[spec] not in unchanged:
+            moved_to = _literal(wanted[spec])
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {moved_to}")
+
+
 def describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:
     """What the catalog tells a SQL user about a table: one row per column."""
     table = _quoted(database, name)

@@ -24,8 +24,8 @@ from paintflow.schemas import SOURCE_SCHEMAS
 from paintflow.session import concurrently
 from paintflow.sources.files import Folder
 
-PARTITIONS = 256
-_PARTITION = "partition_no"
+PARTITION_COUNT = 256
+PARTITION = "partition_no"
 _RECORDING = threading.Lock()
 _parse_schema = cache(StructType.fromDDL)
 
@@ -35,8 +35,8 @@ class Table:
     """A stored table.
 
     ``cluster_by`` is an integer SQL expression of the key that is equal for rows which tend to
-    change together. It picks one of ``PARTITIONS`` folders, and an update rewrites only those
-    that it touches.
+    change together. It picks one of ``PARTITION_COUNT`` folders, and an update rewrites only
+    those that it touches.
     """
 
     name: str
@@ -44,7 +44,7 @@ class Table:
     cluster_by: str | None = None
 
     def partition(self) -> Column:
-        return F.expr(f"pmod(coalesce({self.cluster_by}, 0), {PARTITIONS}) AS {_PARTITION}")
+        return F.expr(f"pmod(coalesce({self.cluster_by}, 0), {PARTITION_COUNT}) AS {PARTITION}")
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which these keys lie."""
@@ -80,17 +80,15 @@ class Snapshot:
         """The rows of an unclustered table without those of its first ``skip`` writes."""
         return self._scan(self.schema(table), self._folders(table)[skip:])
 
-    def location(self, table: Table) -> str:
-        """One path, or path pattern, that covers the table's folders."""
-        folders = self._folders(table) or [f"{table.name}/empty"]
-        pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        return f"{self._data.path}/{pattern}"
+    def locations(self, table: Table) -> list[str]:
+        """The paths of the table's folders. Those of a clustered table end in their partition."""
+        return [f"{self._data.path}/{folder}" for folder in self._folders(table)]
 
     def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         folders = self.tables[table.name]["folders"] if self.has(table) else []
         if partitions is None:
             return folders
-        endings = tuple(f"/{_PARTITION}={number}" for number in partitions)
+        endings = tuple(f"/{PARTITION}={number}" for number in partitions)
         return [folder for folder in folders if folder.endswith(endings)]
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
@@ -158,10 +156,10 @@ class Run(Snapshot):
             rows.write.parquet(path)
             written = [folder]
         else:
-            clustered = rows.select("*", table.partition()).hint("rebalance", _PARTITION)
-            clustered.write.partitionBy(_PARTITION).parquet(path)
+            clustered = rows.select("*", table.partition()).hint("rebalance", PARTITION)
+            clustered.write.partitionBy(PARTITION).parquet(path)
             names = self._data.children(folder)
-            written = [f"{folder}/{name}" for name in names if name.startswith(_PARTITION)]
+            written = [f"{folder}/{name}" for name in names if name.startswith(PARTITION)]
         self._point(table, rows.schema, kept + written)
         return self._scan(rows.schema, written)
 

@@ -64,6 +64,13 @@ def test_each_frame_gets_the_first_outcome_that_applies(spark, routes):
     assert outcomes(spark, routes, rows) == [outcome for outcome, *_ in cases]
 
 
+def test_skipping_frames_unparsed_keeps_every_spelling_of_a_body(spark, routes):
+    spellings = [GOOD.replace(':"78', start) for start in (': "78', ':"\\u00378', ':"7\\u0038')]
+    rows = [raw_frame(*pair) for pair in enumerate([*spellings, GOOD.replace("78", "55"), None])]
+    kept = frames.may_report_a_body(table(spark, "tag_frames", rows))
+    assert rows_of(frames.decode_frames(kept, routes), "vehicle_id") == [(make.BODY_A,)] * 3
+
+
 def test_the_last_arrival_wins_even_with_an_older_time(spark, routes, positions):
     feed = [
         a_frame(1, ".body1", "-" * 30),

@@ -1,5 +1,7 @@
 """Every plan with an exact result, against its SQL statement."""
 
+from pathlib import Path
+
 import pytest
 
 from paintflow.plans.index import PLANS
@@ -39,6 +41,11 @@ def test_plan(outcomes, dataset, name):
     outcomes[dataset, name].result()
 
 
+def test_every_plan_is_described_and_listed_for_users():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert not [name for name, plan in PLANS.items() if not plan.__doc__ or name not in readme]
+
+
 def test_plans_without_sql_are_those_tested_in_other_ways():
     assert set(PLANS) - set(SQL) - set(WITHOUT_IDS) == {
         "approx_chattering_tags",

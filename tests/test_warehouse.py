@@ -2,6 +2,7 @@ import pytest
 
 from paintflow.jobs import tables, warehouse
 from paintflow.jobs.cycle import LAST_COMPLETE_CYCLE, run_cycle
+from paintflow.jobs.publishing import publish
 from paintflow.operators import facts
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
@@ -84,6 +85,29 @@ def test_publishing_again_replaces_the_rows_and_keeps_the_comments(spark, small_
     assert "several rows" in spark.catalog.getTable("marts.mart_vehicle_quality_360").description
 
 
+def test_the_catalog_follows_moved_emptied_and_new_partitions_and_columns(spark, store):
+    def store_and_publish(rows):
+        with store.run("job") as run:
+            written = run.replace(tables.SUMMARY, rows)
+        publish(store, "moving", [tables.SUMMARY])
+        assert_same(spark.table("moving.defect_summary").drop("partition_no"), rows)
+        return written
+
+    first = store_and_publish(spark.range(0, 2 * 10**6, 10**6).toDF("history_id"))
+    store_and_publish(spark.range(10**6, 3 * 10**6, 10**6).selectExpr("id history_id", "1 tunnel"))
+    assert first.count() == 2
+
+
+def test_a_table_that_owns_its_files_is_not_taken_over(spark, store, tmp_path):
+    spark.sql(f"CREATE DATABASE owned LOCATION '{tmp_path}/owned'")
+    spark.range(1).write.saveAsTable("owned.dim_process_area")
+    with store.run("job") as run:
+        run.replace(tables.AREA_DIMENSION, spark.range(5))
+    with pytest.raises(ValueError, match="not an external table"):
+        publish(store, "owned", [tables.AREA_DIMENSION])
+    assert spark.table("owned.dim_process_area").count() == 1
+
+
 def test_positions_are_classified_by_order_then_prefix(spark):
     vehicles = [BODY_A, f" {BODY_B} ", "78202500000011", "-" * 14, " "]
     rows = [a_position(n, vehicle, carrier_id="00") for n, vehicle in enumerate(vehicles)]
