@@ -1,5 +1,6 @@
 """Making a store's tables readable by name in SQL."""
 
+import threading
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,11 +12,14 @@ from paintflow.session import concurrently
 from paintflow.sources import catalog
 from paintflow.sources.store import PARTITION, Run, Store, Table
 
+# Publishing looks at the catalog and then changes it, so two at once would trip over each other.
+_PUBLISHING = threading.Lock()
+
 
 def publish(store: Store, database: str, published: Sequence[Table]) -> None:
     """Point the catalog at the current version of the tables, and give it their descriptions."""
     home = f"{store.root}/database"
-    with store.run("publish") as run:
+    with _PUBLISHING, store.run("publish") as run:
         catalog.create_database(store.spark, database, home)
         concurrently(store.spark, partial(_publish_table, run, database, home), published)
         run.report(message=f"published {len(published)} tables in {database}")

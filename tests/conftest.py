@@ -9,9 +9,10 @@ from tests.builders import SPLIT_EVERYTHING, with_settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
         # Tests run many short plans, which finish sooner without the optimising compiler.

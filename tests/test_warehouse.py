@@ -6,6 +6,7 @@ from paintflow.jobs.publishing import publish
 from paintflow.operators import facts
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
+from paintflow.session import concurrently
 from paintflow.sources.store import Store
 from paintflow.sources.tables import folder_source
 from tests import builders as make
@@ -98,6 +99,14 @@ def test_the_catalog_follows_moved_emptied_and_new_partitions_and_columns(spark,
     assert first.count() == 2
 
 
+def test_publishing_from_several_threads_at_once_succeeds(spark, store):
+    published = [tables.SUMMARY, tables.DETECTIONS]
+    with store.run("job") as run:
+        run.replace_all(dict.fromkeys(published, spark.range(3).toDF("history_id")))
+    concurrently(spark, lambda _: publish(store, "crowded", published), range(4))
+    assert [spark.table(f"crowded.{stored.name}").count() for stored in published] == [3, 3]
+
+
 def test_a_table_that_owns_its_files_is_not_taken_over(spark, store, tmp_path):
     spark.sql(f"CREATE DATABASE owned LOCATION '{tmp_path}/owned'")
     spark.range(1).write.saveAsTable("owned.dim_process_area")
