@@ -83,7 +83,9 @@ class RuleProfile:
 
 def profile_rules(docs: DataFrame, rules: Rules, sample_rows: int = 1_000) -> RuleProfile:
     """Try every rule on about ``sample_rows`` rows in one job, timed by the executors' clocks."""
-    sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    # Unlike a random sample, a filter is applied before any costly columns of ``docs`` are computed.
+    stride = max(docs.count() // sample_rows, 1)
+    sample = docs.where(F.xxhash64("doc_id", "text") % stride == 0)
     trials = sample.select(F.array(*map(_timed, rules.values())).alias("trials"))
     times = F.array(*(F.sum(F.col("trials")[i].nanoseconds) for i in range(len(rules))))
     outcomes = trials.groupBy(F.col("trials.failed")).agg(F.count("*"), times).collect()
