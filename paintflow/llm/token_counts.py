@@ -69,15 +69,20 @@ class UnigramCounter:
         }
 
     def _count_word(self, word: str) -> int:
-        """Matches come by their end and then from the longest, so the first of equals stays."""
+        """Matches come by their end and then from the longest, so the first of equals stays.
+
+        Storing a score rounds it, and only one that is still higher after that wins.
+        """
         best, pieces = array("f", [0.0] + [-inf] * len(word)), [0] * (len(word) + 1)
         if not self._alphabet.issuperset(word):
             return self._count_with_unknowns(word, best, pieces)
         for last, (length, score) in self._automaton.iter(word):
             end = last + 1
-            score += best[end - length]
-            if score > best[end]:
-                best[end], pieces[end] = score, pieces[end - length] + 1
+            total, rival = best[end - length] + score, best[end]
+            if total > rival:
+                best[end] = total
+                if best[end] > rival:
+                    pieces[end] = pieces[end - length] + 1
         return pieces[-1]
 
     def _count_with_unknowns(self, word: str, best: array, pieces: list[int]) -> int:
@@ -86,13 +91,14 @@ class UnigramCounter:
         ends_unknown = [False] * len(pieces)
         for last, length, score in sorted(known + unknown, key=lambda match: match[0]):
             start, end, is_unknown = last + 1 - length, last + 1, score is None
-            total = best[start] + (self._unknown_score if is_unknown else score)
-            if total > best[end]:
+            rival = best[end]
+            best[end] = max(rival, best[start] + (self._unknown_score if is_unknown else score))
+            if best[end] > rival:
                 if is_unknown and self._has_bytes:
                     added = len(word[last].encode())
                 else:
                     added = 0 if is_unknown and ends_unknown[start] else 1
-                best[end], pieces[end], ends_unknown[end] = total, pieces[start] + added, is_unknown
+                pieces[end], ends_unknown[end] = pieces[start] + added, is_unknown
         return pieces[-1]
 
     @cached_property
