@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from paintflow.functions.lambdas import let
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,14 +25,6 @@ def count_matches(text: Column, pattern: str = WORD) -> Column:
     return F.size(matches(text, pattern)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once.
-
-    Spark would compute an expression anew for each element of any lambda that mentions it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def sliding(items: Column, width: Column | int, of_window: Callable[[Column], Column]) -> Column:
     """``of_window`` for every ``width`` consecutive items; empty if there are fewer."""
 

@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.llm.columns import count_matches, let, matches, sliding, whole_text
+from paintflow.functions.lambdas import let
+from paintflow.llm.columns import count_matches, matches, sliding, whole_text
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.llm.columns import WORD, count_matches, let, matches, sliding, whole_text
+from paintflow.functions.lambdas import let, record
+from paintflow.llm.columns import WORD, count_matches, matches, sliding, whole_text
 
 # A rule is a name and the condition under which a document fails. Null counts as passing.
 Rules = Mapping[str, Column]
@@ -114,8 +115,7 @@ def _timed(fails: Column) -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
     def trial(start: Column) -> Column:
-        failed = F.coalesce(fails, F.lit(False))
-        return F.struct(failed.alias("failed"), (clock() - start).alias("nanoseconds"))
+        return record(failed=F.coalesce(fails, F.lit(False)), nanoseconds=clock() - start)
 
     return let(clock(), trial)
 
@@ -134,7 +134,7 @@ def _share_of_lines(pattern: str) -> Column:
 def _words_in_repeats(words: Column, width: int) -> Column:
     """Sorting the windows brings equal ones together, which keeps long texts affordable."""
     phrases = sliding(words, width, lambda part: F.array_join(part, " "))
-    placed = F.transform(phrases, lambda phrase, at: F.struct(phrase.alias("phrase"), at.alias("at")))
+    placed = F.transform(phrases, lambda phrase, at: record(phrase=phrase, at=at))
 
     def covered(ordered: Column) -> Column:
         def has_twin(one: Column, rank: Column) -> Column:
