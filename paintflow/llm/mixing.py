@@ -5,9 +5,7 @@ the sources' quotas, and each pattern then gives whole documents in a seeded ord
 dealt into slots of a few thousand documents, so no task has to order a whole source.
 """
 
-import json
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -15,19 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paintflow.llm.columns import count_matches, whole_text
-from paintflow.llm.quotas import Pattern, capped_shares, route_tokens
+from paintflow.llm.quotas import route_patterns, source_key, source_name, source_sizes, with_targets
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
-Name = str | None
-Weights = Mapping[Name, float] | Callable[[Sequence[Name]], Mapping[Name, float]]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 _FILLING_PASSES = 3
-_ROUTE = pa.struct({"source": pa.string(), "until": pa.int64()})
-_PLAN = pa.schema({"pattern": pa.string(), "whole": pa.int64(), "routes": pa.list_(_ROUTE)})
-_SOURCES = pa.schema(
-    {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()}
-)
 
 
 @dataclass(frozen=True)
@@ -35,9 +27,9 @@ class Mix:
     """The outcome of mixing.
 
     ``documents`` has every input row with its ``size`` and ``taken_for``: for each time that the
-    mix takes it, the source that it counts for. ``sources`` has each ``source`` with its
-    ``source_size``, its ``target`` and the tokens ``routed`` to it. The last two differ by more
-    than rounding only where overlapping sources together ask for more than their documents allow.
+    mix takes it, the source that it counts for. ``sources`` has each ``source`` with its ``key``,
+    ``source_size``, ``weight`` and ``target``. A source falls clearly short of its target only if
+    it and those it overlaps ask for more than their documents allow.
     """
 
     documents: DataFrame
@@ -64,9 +56,8 @@ def mix_sources(
 
     ``memberships`` is an array of each document's sources, by default just its ``source``. ``size``
     is its number of tokens, by default its words. ``weights`` maps sources to numbers, or is a
-    function that makes that mapping from the sources in code point order, null last. No document
-    is taken more than ``max_epochs`` times; a target that would need more is cut, and the excess
-    goes to the other sources. Only one total per pattern leaves the cluster.
+    function that adds a ``weight`` to the table of sources. No document is taken more than
+    ``max_epochs`` times; a target that would need more is cut, and the excess goes to the others.
 
     Null is a source like any other. Documents of size 0 or null, and those in no weighted source,
     are never taken. Repeated rows are separate documents. The same rows and seed give the same mix.
@@ -76,52 +67,33 @@ def mix_sources(
     identity = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.to_json(F.sort_array(F.array_distinct(names.cast("array<string>")))).alias("pattern"),
+        F.sort_array(F.array_distinct(F.transform(names, source_key))).alias("pattern"),
         F.greatest(tokens.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), *identity).alias("draw"),
     )
     slotted = _with_slots(rows, slot_rows)
     slots = materialize(slotted.groupBy("pattern", "slot").agg(F.sum("size").alias("size")))
 
-    totals = sorted(slots.groupBy("pattern").sum("size").collect())
-    keys = {tuple(json.loads(key)): key for key, _ in totals}
-    sizes = {pattern: total for pattern, (_, total) in zip(keys, totals)}
-    sources, routes = _plan(sizes, weights, share, max_epochs)
-    plans = [{"pattern": keys[p], "whole": sizes[p], "routes": routes[p]} for p in sizes]
-
-    table = docs.sparkSession.createDataFrame
-    plan = table(pa.Table.from_pylist(plans, _PLAN))
-    chosen = _choose(slotted.join(_slot_orders(slots, plan), ["pattern", "slot"]), identity)
-    return Mix(chosen, table(pa.Table.from_pylist(sources, _SOURCES)))
+    patterns = slots.groupBy("pattern").agg(F.sum("size").alias("size"))
+    total = share * (slots.agg(F.sum("size")).first()[0] or 0)
+    sources = with_targets(_weighed(materialize(source_sizes(patterns)), weights), total, max_epochs)
+    orders = _slot_orders(slots, materialize(route_patterns(patterns, sources, max_epochs)))
+    return Mix(_choose(slotted.join(orders, ["pattern", "slot"]), identity), sources)
 
 
 def _with_slots(rows: DataFrame, slot_rows: int) -> DataFrame:
-    counts = rows.groupBy("pattern").agg(F.ceil(F.count("*") / slot_rows).alias("slots"))
-    counted = lookup(rows, materialize(counts), "pattern", "draw", "inner")
-    return counted.withColumn("slot", F.pmod("draw", "slots")).drop("slots")
-
-
-def _plan(
-    sizes: dict[Pattern, int], weights: Weights, share: float, max_epochs: int
-) -> tuple[list[dict], dict[Pattern, list[dict]]]:
-    """The sources' figures, and for each pattern up to which of its tokens each source takes."""
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    names = sorted(source_sizes, key=lambda name: (name is None, name or ""))
-    caps = {name: max_epochs * source_sizes[name] for name in names}
-    weighed = weights(names) if callable(weights) else weights
-    targets = capped_shares(share * sum(sizes.values()), weighed, caps)
-    flows = route_tokens(sizes, {name: round(targets[name]) for name in names}, max_epochs)
-
-    sources, routes, used = [], {pattern: [] for pattern in sizes}, Counter()
-    for name in names:
-        figures = (name, source_sizes[name], targets[name], sum(flows[name].values()))
-        sources.append(dict(zip(_SOURCES.names, figures)))
-        for pattern, tokens in flows[name].items():
-            used[pattern] += tokens
-            routes[pattern].append({"source": name, "until": used[pattern]})
-    return sources, routes
+    named = rows.withColumn("name", F.to_json("pattern"))
+    counts = named.groupBy("name").agg(F.ceil(F.count("*") / slot_rows).alias("slots"))
+    counted = lookup(named, materialize(counts), "name", "draw", "inner")
+    return counted.withColumn("slot", F.pmod("draw", "slots")).drop("name", "slots")
+
+
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        return weights(sources)
+    columns = pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())
+    given = sources.sparkSession.createDataFrame(pa.table(columns, names=["name", "weight"]))
+    return sources.join(given.select(source_key(F.col("name")).alias("key"), "weight"), "key", "left")
 
 
 def _slot_orders(slots: DataFrame, plan: DataFrame) -> DataFrame:
@@ -130,7 +102,7 @@ def _slot_orders(slots: DataFrame, plan: DataFrame) -> DataFrame:
     placed = slots.withColumn("offset", F.sum("size").over(earlier) - F.col("size"))
     flow = F.coalesce(F.array_max("routes.until"), F.lit(0))
     whole = F.greatest("whole", F.lit(1))
-    return placed.join(plan, "pattern").select(
+    return placed.join(plan, "pattern", "left").select(
         "pattern",
         "slot",
         "offset",
@@ -164,7 +136,7 @@ def _choose(rows: DataFrame, identity: list[str]) -> DataFrame:
 
     def source_of(_: Column, epoch: Column) -> Column:
         place = F.least(epoch * F.col("whole") + F.col("middle"), F.array_max("routes.until") - 1)
-        return F.filter("routes", lambda route: route.until > place)[0].source
+        return source_name(F.filter("routes", lambda route: route.until > place)[0].key)
 
     copies = F.when(size > 0, F.col("epochs") + extra.cast("int")).otherwise(0).cast("int")
     taken_for = F.transform(F.array_repeat(F.lit(0), copies), source_of)

@@ -4,9 +4,6 @@ The folder holds ``documents``, and for some queries ``labels`` or ``benchmark``
 Where an operator gives texts or lists, the query reports counts and digests of them.
 """
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +12,17 @@ from paintflow.llm.contamination import find_contamination
 from paintflow.llm.languages import identify_languages, train_languages
 from paintflow.llm.line_templates import drop_template_lines
 from paintflow.llm.minhash import MinHash
-from paintflow.llm.mixing import Name, mix_sources
+from paintflow.llm.mixing import mix_sources
 from paintflow.llm.near_duplicates import group_near_duplicates
 from paintflow.llm.pii import find_personal_data
 from paintflow.llm.pii_patterns import PATTERN_KINDS
 from paintflow.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from paintflow.llm.quality_rules import apply_rules, base_rules, standard_rules, text_measures
+from paintflow.llm.quotas import source_key
 from paintflow.llm.repeated_passages import remove_repeated_passages
 from paintflow.llm.token_counts import count_tokens
 from paintflow.operators.joins import lookup
+from paintflow.operators.ordered import with_row_numbers
 from paintflow.operators.sizes import spread_for_parsing
 from paintflow.sources.scratch import materialize
 
@@ -41,8 +40,11 @@ def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     return train_quality_model(docs, labels.where(~_held_out_for_quality()))
 
 
-def cycling_weights(sources: Sequence[Name]) -> dict[Name, int]:
-    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Give the sources, by code point with null last, the ``SOURCE_WEIGHTS`` in turn."""
+    turn = ((F.col("weight") - 1) % len(SOURCE_WEIGHTS)).cast("int")
+    numbered = with_row_numbers(sources, [], ["key"], "weight")
+    return numbered.withColumn("weight", F.get(F.lit(list(SOURCE_WEIGHTS)), turn))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +140,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, with its source's target."""
-    source = F.col("source").cast("string")
+    """The words that a mix as large as the corpus takes of each document, and its source's target."""
     size = count_matches(whole_text()).alias("size")
-    sized = materialize(_documents(spark, data_dir).select("doc_id", source, size))
+    sized = materialize(_documents(spark, data_dir).select("doc_id", "source", size))
     mix = mix_sources(sized, cycling_weights, size=F.col("size"))
-    documents, sources = (df.withColumn("key", F.to_json(F.array(source))) for df in vars(mix).values())
+    keyed = mix.documents.withColumn("key", source_key(F.col("source")))
     taken = (F.col("size") * F.size("taken_for")).alias("taken")
-    joined = lookup(documents, sources.drop("source"), "key", "doc_id")
+    joined = lookup(keyed, mix.sources.drop("source"), "key", "doc_id")
     return joined.select("doc_id", "size", "source_size", "target", taken, "source")
 
 

@@ -1,89 +1,82 @@
-"""Deciding how many tokens each source gets, and from which documents.
+"""Deciding how many tokens each source gets, and from which membership patterns.
 
-This works on totals only: one per source, and one per membership pattern, which is the set of
-sources that a document belongs to.
+``patterns`` has a row per ``pattern`` with its ``size``. A pattern is a sorted array of sources,
+each given by its ``source_key``, so that null is a source like any other. Everything stays in
+tables, since a corpus may have millions of sources.
 """
 
-from collections import deque
-from collections.abc import Hashable, Mapping
-from fractions import Fraction
+from collections import Counter, defaultdict
 
-Source = Hashable
-Pattern = tuple[Source, ...]
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-# The cost of a token rises this many times within each pass over a pattern's documents.
-STEPS_PER_EPOCH = 4
+from paintflow.llm.batches import ship_library
+from paintflow.llm.flow import route_tokens
+from paintflow.operators.graph import connected_components
+from paintflow.operators.joins import lookup
+from paintflow.operators.merge import union_all
+from paintflow.session import task_count
+from paintflow.sources.scratch import materialize
 
+_ROUTE = pa.struct({"key": pa.string(), "until": pa.int64()})
+_PLAN = pa.schema({"pattern": pa.list_(pa.string()), "whole": pa.int64(), "routes": pa.list_(_ROUTE)})
 
-def capped_shares(
-    total: float, weights: Mapping[Source, float], caps: Mapping[Source, int]
-) -> dict[Source, float]:
-    """Share ``total`` by weight. What would exceed a cap is shared among the rest in the same way."""
-    shares = dict.fromkeys(caps, 0.0)
-    exact = {source: Fraction(weights[source]) for source in caps if weights.get(source, 0) > 0}
-    left, weight_left = Fraction(total), sum(exact.values())
-    for source in sorted(exact, key=lambda source: caps[source] / exact[source]):
-        share = min(left * exact[source] / weight_left, caps[source])
-        shares[source], left, weight_left = float(share), left - share, weight_left - exact[source]
-    return shares
 
+def source_key(name: Column) -> Column:
+    """A text that is never null, and that sorts sources by code point with null last."""
+    return F.coalesce(F.concat(F.lit("+"), name.cast("string")), F.lit("-"))
 
-def route_tokens(
-    sizes: Mapping[Pattern, int], quotas: Mapping[Source, int], max_epochs: int
-) -> dict[Source, dict[Pattern, int]]:
-    """The tokens that each source takes from each pattern, as a maximum flow of minimum cost.
 
-    A pattern supplies its size up to ``max_epochs`` times, at a cost that rises step by step, to
-    the sources it belongs to. Only those supply arcs cost anything, so an augmenting path costs as
-    much as its first arc. Successive shortest paths therefore means exhausting the cheapest step of
-    all patterns, then the next; and the flow is the cheapest for any convex cost of repetition.
-    """
-    flows = {source: {} for source in quotas}
-    lacking, full = dict(quotas), set()
-    for step in range(max_epochs * STEPS_PER_EPOCH):
-        for pattern, size in sizes.items():
-            supply = size * (step + 1) // STEPS_PER_EPOCH - size * step // STEPS_PER_EPOCH
-            while supply and (path := _augmenting_path(pattern, flows, lacking, full)):
-                supply -= _push(path, supply, flows, lacking)
-    return flows
-
-
-def _augmenting_path(
-    start: Pattern, flows: dict, lacking: dict, full: set
-) -> list[tuple[Pattern, Source]]:
-    """Arcs up to a source that lacks tokens; each after the first relieves the source before it.
-
-    Sources from which there is no such path never get one, and are remembered as ``full``.
+def source_name(key: Column) -> Column:
+    return F.when(key != "-", F.substr(key, F.lit(2)))
+
+
+def source_sizes(patterns: DataFrame) -> DataFrame:
+    """Each source's ``key``, ``source`` and ``source_size``. Shared documents count for each."""
+    members = patterns.select(F.explode("pattern").alias("key"), "size")
+    totals = members.groupBy("key").agg(F.sum("size").alias("source_size"))
+    return totals.select("key", source_name(F.col("key")).alias("source"), "source_size")
+
+
+def with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
+    """Share ``total`` by ``weight``. What exceeds a cap is shared among the rest in the same way."""
+    sources = materialize(sources)
+    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    cap, is_capped, capped_count = max_epochs * F.col("source_size"), F.lit(False), -1
+    while True:
+        sums = F.sum(F.when(is_capped, cap)), F.sum(F.when(~is_capped, weight))
+        count, given, free_weight = sources.agg(F.count_if(is_capped), *sums).first()
+        share = F.lit(float(total - (given or 0))) * weight / (free_weight or 1.0)
+        if count <= capped_count or not free_weight:
+            return sources.withColumn("target", F.when(is_capped, cap).otherwise(F.least(share, cap)))
+        is_capped, capped_count = (weight > 0) & (share >= cap), count
+
+
+def route_patterns(patterns: DataFrame, targets: DataFrame, max_epochs: int) -> DataFrame:
+    """For each pattern its ``whole`` size, and ``routes``: up to which token each source takes.
+
+    Sources that share no documents do not compete. So the flow is solved apart for each set of
+    sources that overlap, with one row for each of its patterns.
     """
-    reached_by, relieved, waiting = {}, {start: ()}, deque([start])
-    while waiting:
-        pattern = waiting.popleft()
-        for source in pattern:
-            if source in reached_by or source in full or source not in flows:
-                continue
-            reached_by[source] = pattern
-            if lacking[source]:
-                path = [(pattern, source)]
-                while before := relieved[path[-1][0]]:
-                    path.append((reached_by[before[0]], before[0]))
-                return path[::-1]
-            for other in flows[source]:
-                if other not in relieved:
-                    relieved[other] = (source,)
-                    waiting.append(other)
-    full.update(reached_by)
-    return []
-
-
-def _push(path: list[tuple[Pattern, Source]], supply: int, flows: dict, lacking: dict) -> int:
-    withdrawn = [(pattern, source) for (_, source), (pattern, _) in zip(path, path[1:])]
-    last = path[-1][1]
-    amount = min(supply, lacking[last], *(flows[source][pattern] for pattern, source in withdrawn))
-    for pattern, source in path:
-        flows[source][pattern] = flows[source].get(pattern, 0) + amount
-    for pattern, source in withdrawn:
-        flows[source][pattern] -= amount
-        if not flows[source][pattern]:
-            del flows[source][pattern]
-    lacking[last] -= amount
-    return amount
+    ship_library(patterns.sparkSession)
+    supplies = patterns.withColumn("key", F.get("pattern", 0)).dropna(subset="key")
+    overlaps = connected_components(supplies.select("key", F.explode("pattern")))
+    demands = targets.select("key", F.round("target").cast("long").alias("quota"))
+    nodes = lookup(union_all([supplies, demands]), overlaps.toDF("key", "root"), "key", "pattern")
+    part = F.pmod(F.xxhash64(F.coalesce("root", "key")), F.lit(task_count(patterns.sparkSession)))
+    parts = nodes.withColumn("part", part).groupBy("part")
+    return parts.applyInArrow(lambda rows: _solve(rows, max_epochs), from_arrow_schema(_PLAN))
+
+
+def _solve(nodes: pa.Table, max_epochs: int) -> pa.Table:
+    rows = nodes.to_pylist()
+    sizes = dict(sorted((tuple(row["pattern"]), row["size"]) for row in rows if row["pattern"]))
+    quotas = dict(sorted((row["key"], row["quota"]) for row in rows if not row["pattern"]))
+    routes, used = defaultdict(list), Counter()
+    for key, taken in route_tokens(sizes, quotas, max_epochs).items():
+        for pattern, tokens in taken.items():
+            used[pattern] += tokens
+            routes[pattern].append((key, used[pattern]))
+    return pa.table([list(sizes), list(sizes.values()), [routes[p] for p in sizes]], schema=_PLAN)

@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from paintflow.llm import queries
+from paintflow.llm.flow import STEPS_PER_EPOCH, route_tokens
 from paintflow.llm.mixing import mix_sources
-from paintflow.llm.quotas import STEPS_PER_EPOCH, capped_shares, route_tokens
+from paintflow.llm.quotas import with_targets
 from tests.builders import frame_of, rows_of
 from tests.llm.corpora import by_id
 
@@ -22,9 +23,28 @@ def sized(spark, rows):
     return frame_of(spark, "doc_id bigint, source string, tokens bigint", rows)
 
 
-def test_the_excess_over_a_cap_is_shared_again():
-    shares = capped_shares(100, {"a": 5, "b": 2, "c": 1}, {"a": 10, "b": 55, "c": 90, "d": 50})
-    assert shares == {"a": 10, "b": 55, "c": 35, "d": 0}
+def capped_shares(total, weights, caps):
+    shares = {source: total * weight / sum(weights.values()) for source, weight in weights.items()}
+    capped = {source: caps[source] for source in shares if shares[source] > caps[source]}
+    rest = {source: weight for source, weight in weights.items() if source not in capped}
+    return capped | capped_shares(total - sum(capped.values()), rest, caps) if capped else shares
+
+
+@pytest.mark.parametrize(("total", "targets"), [(100, [10, 55, 35, 0]), (900, [10, 55, 90, 0])])
+def test_the_excess_over_a_cap_is_shared_again(spark, total, targets):
+    rows = [("a", 5, 10), ("b", 2, 55), ("c", 1, 90), ("d", None, 50)]
+    sources = frame_of(spark, "source string, weight int, source_size bigint", rows)
+    assert rows_of(with_targets(sources, total, 1), "source", "target") == list(zip("abcd", targets))
+
+
+def test_thousands_of_sources_are_weighed_in_code_point_order(spark):
+    names = [*sorted(f"{mark}{n}" for mark in ("Z", "a", "\uff21", "😀") for n in range(1_000)), None]
+    rows = [(n, name, 1 + n * n % 97) for n, name in enumerate(names)]
+    mix = mix_sources(sized(spark, rows), queries.cycling_weights, size=F.col("tokens"))
+    weights = {name: (5, 2, 1)[n % 3] for n, name, _ in rows}
+    caps = {name: 3 * size for _, name, size in rows}
+    expected = capped_shares(sum(caps.values()) / 3, weights, caps)
+    assert dict(rows_of(mix.sources, "source", "target")) == pytest.approx(expected, rel=1e-12)
 
 
 @settings(deadline=None, max_examples=150)
@@ -58,7 +78,8 @@ def test_shared_documents_go_to_the_source_that_would_have_to_repeat(spark):
     mix = mix_sources(docs, {"a": 1, "b": 1}, F.split("source", ","), F.col("tokens"), slot_rows=30)
     taken = Counter(rows_of(mix.repeated(), "source", "taken_for", "epoch"))
     assert taken == {("a", "a", 0): 200, ("a,b", "b", 0): 100, ("b", "b", 0): 100}
-    assert rows_of(mix.sources) == [("a", 3_000, 2_000.0, 2_000), ("b", 2_000, 2_000.0, 2_000)]
+    figures = rows_of(mix.sources, "source", "source_size", "target")
+    assert figures == [("a", 3_000, 2_000.0), ("b", 2_000, 2_000.0)]
 
 
 def test_one_pattern_is_divided_between_its_sources(spark):
