@@ -71,9 +71,9 @@ class MinHash:
         digests = (xxh3_128_digest(found.tobytes()) for found in sets)
         return list(zip(map(len, sets), digests, keys.view(np.int64)))
 
-    def evidence(self, texts: list[bytes]) -> list[tuple[bytes, bytes]]:
+    def evidence(self, texts: list[bytes]) -> list[tuple[np.ndarray, bytes]]:
         """For each text: its signature and its whole set, as ``link_tile`` reads them."""
-        return [(self.signature(s).tobytes(), s.tobytes()) for s in self.shingle_sets(texts)]
+        return [(self.signature(s).view(np.int32), s.tobytes()) for s in self.shingle_sets(texts)]
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Merge the components of a tile's rows, and map each merged one to the smallest.
@@ -83,7 +83,7 @@ class MinHash:
         it shares, so once over all buckets. It must pass on signatures, and then on whole sets.
         """
         before, blocks = tile["component"].to_numpy(), tile["block"].to_numpy()
-        signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint32)
+        signatures = tile["signature"].combine_chunks().flatten().to_numpy()
         signatures = signatures.reshape(len(tile), self.bands, self.band_rows)
         sets = [np.frombuffer(found, np.uint64) for found in tile["shingles"].to_pylist()]
         band, one_block = tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
@@ -103,7 +103,7 @@ class MinHash:
     def _look_alike(self, agrees: np.ndarray, band: int) -> np.ndarray:
         shared = agrees.all(axis=2)
         is_due = shared.any(axis=1) & ((band == ANY_BAND) | (shared.argmax(axis=1) == band))
-        return is_due & (agrees.sum(axis=(1, 2)) >= self._least_agreement)
+        return is_due & (agrees.sum(axis=(1, 2)) >= self.least_agreement)
 
     def _are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
         common = len(np.intersect1d(one, other, assume_unique=True))
@@ -115,7 +115,7 @@ class MinHash:
         return Fraction(str(self.threshold))
 
     @cached_property
-    def _least_agreement(self) -> int:
+    def least_agreement(self) -> int:
         """So many equal minima that a pair at the threshold almost never has fewer."""
         n, p = self.bands * self.band_rows, self._ratio
         chances = accumulate(float(comb(n, k) * p**k * (1 - p) ** (n - k)) for k in range(n + 1))

@@ -5,7 +5,8 @@
 3. Each of those goes to one tile, that of the smallest id it shares a bucket with. A tile is a
    group of bounded size in which links are verified. This joins most of any group of copies.
 4. Buckets that still hold several components are settled exhaustively: the members outside the
-   largest component meet all members, block by block. So no link within a bucket is lost.
+   largest component meet all members, block by block. So no link within a bucket is lost. Where
+   those are many, as around a common passage, the ones that cannot resemble any other leave first.
 
 Tiles give stars of links, which alternating large-star and small-star steps join into components.
 """
@@ -23,7 +24,7 @@ from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "keys": pa.list_(pa.int64())})
-_EVIDENCE = pa.struct({"signature": pa.binary(), "shingles": pa.binary()})
+_EVIDENCE = pa.struct({"signature": pa.list_(pa.int32()), "shingles": pa.binary()})
 # A document weighs one, and one more for so many shingles. This bounds a block's memory too.
 _SHINGLES_PER_WEIGHT = 4_000
 
@@ -95,8 +96,12 @@ def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int)
         # Dealing a large group into other blocks joins its pieces at linear cost, while that helps.
         crowd = unsettled.where(F.col("probe_blocks") > 1).agg(F.sum("probe_blocks")).first()[0]
         if not crowd or crowd > crowd_before / 2:
-            return components.union(verified(_bucket_tiles(placed, unsettled)))
+            break
         crowd_before = crowd
+    if crowd:
+        placed = materialize(_without_loners(placed, unsettled, evidence, minhash))
+        unsettled = materialize(_unsettled_buckets(placed, block_size))
+    return components.union(verified(_bucket_tiles(placed, unsettled)))
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
@@ -151,6 +156,26 @@ def _unsettled_buckets(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _without_loners(
+    members: DataFrame, unsettled: DataFrame, evidence: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """The members of unsettled buckets, less those of crowded ones that no signature can match.
+
+    To match, a member needs enough minima that another component of its bucket has too. Counting
+    those takes linear work, and spares quadratic work on texts that merely share a passage.
+    """
+    marked = unsettled.select("bucket", (F.col("probe_blocks") > 1).alias("is_crowded"))
+    open_members = materialize(lookup(members, marked, "bucket", "doc_id", "inner"))
+    crowd = open_members.where("is_crowded").join(evidence.drop("shingles"), "doc_id")
+    named = F.transform("signature", lambda value, row: F.xxhash64("bucket", row, value))
+    minima = crowd.select(*members.columns, F.explode(named).alias("minimum"))
+    spans = minima.groupBy("minimum").agg((F.min("component") < F.max("component")).alias("spans"))
+    shared = lookup(minima, materialize(spans.where("spans")), "minimum", "doc_id", "left_semi")
+    counted = shared.groupBy(*members.columns).count()
+    sociable = counted.where(F.col("count") >= minhash.least_agreement).drop("count")
+    return sociable.unionByName(open_members.where(~F.col("is_crowded")).drop("is_crowded"))
+
+
 def _bucket_tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
     """Tiles in which each member outside a bucket's main component meets every other member."""
     probes = F.col("component") != F.col("main")
