@@ -14,6 +14,8 @@ from paintflow.schemas import SOURCE_SCHEMAS
 # Gives the current rows of a source table by name. Jobs call it when they need the table, so an
 # unreachable source fails the step that reads it.
 Source = Callable[[str], DataFrame]
+# By default Spark skips files that are a week older than the newest. This reaches back past 1970.
+_ANY_AGE = "365000d"
 
 
 def folder_source(spark: SparkSession, folder: str, file_format: str = "parquet") -> Source:
@@ -37,10 +39,10 @@ def stream_table(
 ) -> DataFrame:
     """A source table as a stream of the files that it has and gains.
 
-    A backlog is worked off in batches of about ``max_batch_bytes``. Rows may be of any age, but
-    Spark skips a file whose own modification time lies a week before the newest file's.
+    A backlog is worked off in batches of about ``max_batch_bytes``. Rows and files may be of any
+    age, so a restored or moved backlog is read too.
     """
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     # A file source takes a single file only when it is named by a pattern.
     pattern = f"{folder}/{{{name}.{file_format}}}"
-    return reader.option("maxBytesPerTrigger", max_batch_bytes).load(pattern, file_format)
+    return reader.load(pattern, file_format, maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE)

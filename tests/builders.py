@@ -1,6 +1,7 @@
 """Small source tables for tests. All ids, tags and messages here are made up."""
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -68,11 +69,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, name: str, rows: list[dict]) -> None:
+def deliver(folder: Path, name: str, rows: list[dict], days_old: int = 0) -> None:
     """Add one more file to a source table that is read as a stream."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
     path = folder / f"{name}.parquet" / f"{uuid4().hex}.parquet"
     pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), path)
+    os.utime(path, (0, path.stat().st_mtime - timedelta(days=days_old).total_seconds()))
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:

@@ -34,7 +34,10 @@ def source(spark, awkward_dir):
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path):
-    """Deliver a random third of each table at a time, and give streams over what has arrived."""
+    """Deliver a random third of each table at a time, and give streams over what has arrived.
+
+    Each file seems sixty days older than the one before it, as those of a restored backlog do.
+    """
 
     def deliveries(*names):
         contents = {n: pq.read_table(f"{awkward_dir}/{n}.parquet").to_pylist() for n in names}
@@ -42,7 +45,7 @@ def feed(spark, awkward_dir, tmp_path):
             random.Random(3).shuffle(rows)
         for number in range(3):
             for name, rows in contents.items():
-                deliver(tmp_path, name, rows[number::3])
+                deliver(tmp_path, name, rows[number::3], days_old=60 * number)
             yield [stream_table(spark, str(tmp_path), name) for name in names]
 
     return deliveries
