@@ -1,28 +1,51 @@
-"""Strict JSON parsing, and JSON text put together from parts that are JSON already."""
+"""Strict JSON parsing, and JSON text taken apart and put together without being reinterpreted."""
+
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.functions.lambdas import let, record
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
 }
+# A name that no text can hold, since it is drawn after the text was written.
+_SEAL = f"seal_{uuid4().hex[:16]}"
+# In valid JSON: a string, a bracket or separator, or a number or literal.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\]:,]|[^\s"{}\[\]:,]++'
 
 
-def with_parsed_json(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` read as ``schema``, or null unless all of it is valid.
+def parsed_json(text: Column | str, schema: str) -> Column:
+    """``text`` read as ``schema``, a struct or ``array<string>``; null unless all of it is valid.
 
     ``from_json`` alone keeps what it read before an error and ignores whatever follows the first
-    value. Here the text is parsed inside an envelope whose end is only reached if the text is
-    exactly one value. Exploding the one result keeps later filters from parsing it again.
+    value. Here the text is parsed as the first item of a list. The second item carries a seal, and
+    is only found in its place if the text is exactly one value.
     """
-    envelope = F.concat(F.lit('{"body":['), text, F.lit(',null],"closed":true}'))
-    layout = f"body array<{schema}>, closed boolean, problem string"
-    parsed = df.withColumn(name, F.explode(F.array(F.from_json(envelope, layout, _STRICT))))
-    found = F.col(name)
-    whole = found["closed"] & found["problem"].isNull() & (F.size(found["body"]) == 2)
-    return parsed.withColumn(name, F.when(whole, F.get(found["body"], 0)))
+    is_list = schema.startswith("array")
+    item = schema if is_list else f"{schema[:-1]}, {_SEAL}: string>"
+    sealed = f'["{_SEAL}"]' if is_list else f'{{"{_SEAL}":"{_SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{sealed}]}}"))
+
+    def is_whole(found: Column) -> Column:
+        second = F.get(found[_SEAL], 1)
+        return found["problem"].isNull() & ((F.get(second, 0) if is_list else second[_SEAL]) == _SEAL)
+
+    parsed = F.from_json(envelope, f"{_SEAL} array<{item}>, problem string", _STRICT)
+    return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)[_SEAL], 0)
+
+
+def parsed_once(parsed: Column) -> Column:
+    """The value as the one result of a generator, which keeps later filters from parsing again."""
+    return F.explode(F.array(parsed))
+
+
+def with_parsed_json(df: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+    """Add the ``parsed_json`` of column ``text`` as column ``name``."""
+    return df.withColumn(name, parsed_once(parsed_json(text, schema)))
 
 
 def json_value(value: Column) -> Column:
@@ -46,26 +69,55 @@ def json_list(items: Column) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", items), F.lit("]"))
 
 
-def with_members(json: Column, **values: Column) -> Column:
-    """A JSON object with the given members set to new JSON texts. They come last."""
-    members = F.map_entries(_members(json))
-    kept = F.transform(
-        F.filter(members, lambda member: ~member["key"].isin(*values)),
-        lambda member: json_member(member["key"], json_value(member["value"])),
-    )
-    return json_object(kept, *(json_member(F.lit(name), text) for name, text in values.items()))
+def raw_members(json: Column) -> Column:
+    """The members of a valid object in order: each decoded ``key``, and its ``json`` as written.
 
+    Numbers keep their digits and strings their escapes; only white space between tokens is lost.
+    """
 
-def _members(json: Column) -> Column:
-    """An object's members as variants.
+    def note_cut(state: Column, token: Column) -> Column:
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = (state.depth == 0) | ((state.depth == 1) & token.isin(",", "}"))
+        cuts = F.when(is_cut, F.array_append(state.cuts, state.at)).otherwise(state.cuts)
+        return record(depth=state.depth + step, at=state.at + 1, cuts=cuts)
 
-    Variants refuse objects with a repeated key, so a document that has one is read as text, at
-    the price that a top-level number or boolean comes back as a string.
+    def members(tokens: Column) -> Column:
+        def member(start: Column, end: Column) -> Column:
+            key = F.get(F.from_json(json_list(F.get(tokens, start + 1)), "array<string>"), 0)
+            value = F.array_join(F.slice(tokens, start + 4, end - start - 3), "")
+            return F.when(end > start + 3, record(key=key, json=value))
+
+        def between_cuts(state: Column) -> Column:
+            ends = F.slice(state.cuts, 2, F.size(state.cuts))
+            return F.filter(F.zip_with(state.cuts, ends, member), lambda found: found.isNotNull())
+
+        start = record(depth=F.lit(0), at=F.lit(0), cuts=F.array().cast("array<int>"))
+        return F.aggregate(tokens, start, note_cut, between_cuts)
+
+    return let(F.regexp_extract_all(json, F.lit(_TOKEN), 0), members)
+
+
+def raw_member(json: Column, key: str) -> Column:
+    """The text of a valid object's member as written. Of repeated keys the last counts."""
+    named = F.filter(raw_members(json), lambda member: member.key == key)
+    return F.try_element_at(named, F.lit(-1)).json
+
+
+def with_members(json: Column, **values: Column) -> Column:
+    """A valid object with the given members set to new JSON texts, or removed by null ones.
+
+    They come last, and the other members stay as they were written.
     """
+    others = F.filter(raw_members(json), lambda member: ~member.key.isin(*values))
+    kept = F.transform(others, lambda member: json_member(member.key, member.json))
+    return json_object(kept, *(json_member(F.lit(name), text) for name, text in values.items()))
+
+
+def hollowed(json: Column) -> Column:
+    """A valid object with every object or list in it replaced by an empty one."""
 
-    def revive(_: Column, text: Column) -> Column:
-        nested = F.when(F.left(text, F.lit(1)).isin("{", "["), F.try_parse_json(text))
-        return F.coalesce(nested, text.cast("variant"))
+    def emptied(member: Column) -> Column:
+        empty = F.when(member.json.startswith("{"), "{}").when(member.json.startswith("["), "[]")
+        return json_member(member.key, empty.otherwise(member.json))
 
-    from_text = F.transform_values(F.from_json(json, "map<string, string>"), revive)
-    return F.coalesce(F.from_json(json, "map<string, variant>"), from_text)
+    return json_object(F.transform(raw_members(json), emptied))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paintflow import rules
-from paintflow.functions.json_text import with_parsed_json
+from paintflow.functions.json_text import hollowed, parsed_json, parsed_once, raw_member
 from paintflow.functions.times import parse_local_stamp, parse_utc_stamp, wall_clock
 from paintflow.functions.vehicles import fixed_width
 from paintflow.operators.devices import DEVICE_ORDER
@@ -50,7 +50,8 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         .when(F.coalesce("tag", F.lit("")) == "", "no_tag")
     )
     return (
-        with_parsed_json(spread_for_parsing(frames, "seq"), "message", _MESSAGE, "json")
+        spread_for_parsing(frames, "seq")
+        .withColumn("json", parsed_once(_parsed_message()))
         .withColumn("tag", _if_string("json.tag"))
         .select(
             *frames.columns,
@@ -77,7 +78,7 @@ def raw_events(frames: DataFrame) -> DataFrame:
     text = (
         F.when(kind.isNull(), "")
         .when(kind.isin("STRING", "BIGINT"), F.col("value_text"))
-        .otherwise(F.get_json_object("message", "$.value"))
+        .otherwise(raw_member(F.col("message"), "value"))
     )
     event_time = F.coalesce(parse_local_stamp(F.col("ts")), wall_clock("received_at"))
     return (
@@ -216,6 +217,14 @@ def chattering_tags(frames: DataFrame, min_share: float = 0.0045) -> DataFrame:
     return totalled.where(F.col("frame_count") >= min_share * F.col("total_frames"))
 
 
+def _parsed_message() -> Column:
+    """A variant refuses an object with a repeated key, so a valid message gets a second try."""
+    message = F.col("message")
+    is_valid = parsed_json(message, "struct<type: string>").isNotNull()
+    retried = F.when(is_valid, parsed_json(hollowed(message), _MESSAGE))
+    return F.coalesce(parsed_json(message, _MESSAGE), retried)
+
+
 def _if_string(variant: str) -> Column:
     """A variant's text if it is a string. Only strings cast to binary, and that test is cheap."""
     return F.try_variant_get(variant, "$", "binary").cast("string")

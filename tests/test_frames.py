@@ -121,3 +121,10 @@ def test_plant_time_survives_the_clock_changes_of_the_sessions_zone(spark):
 def test_a_time_without_a_zone_is_refused(spark):
     with pytest.raises(ValueError, match="no time zone"):
         instant_literal(datetime(2026, 1, 1))
+
+
+def test_the_archive_keeps_other_values_as_they_were_sent(spark):
+    values = ["0.1234567890123456789012", "1e2", "1" * 50, '{"a":1,"a":2}', '[{"a":1,"a":1.0}]']
+    messages = [f'{{"type": "dataChange", "tag": "t", "value": {value} }}' for value in values]
+    archived = frames.raw_events(table(spark, "tag_frames", map(raw_frame, range(9), messages)))
+    assert rows_of(archived, "seq", "value_text") == list(enumerate(values))
