@@ -29,6 +29,7 @@ def convert_files(files: DataFrame, folder: str, **overrides: str) -> DataFrame:
     Each device also has its document's ``total_devices`` and ``plc_list``. ``overrides`` are those
     of ``devices.convert_layout``.
     """
+    files = devices.whole_documents(files)
     converted = devices.convert_layout(load_entries(files), **overrides)
     write_documents(devices.documents_per_file(converted, files, new_metadata=True), folder)
     listed = devices.only_devices(converted)
@@ -40,15 +41,21 @@ def convert_files(files: DataFrame, folder: str, **overrides: str) -> DataFrame:
 
 
 def merge_files(
-    files: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]
+    files: DataFrame,
+    folder: str,
+    merge: Callable[[DataFrame], DataFrame],
+    base_kind: str | None = None,
 ) -> DataFrame:
-    """Merge the files' entries with ``merge``, write the result, and return its devices.
+    """Merge the files' entries with ``merge``, write the result in pieces, and return its devices.
 
-    Each device also has the result's ``total_devices``.
+    The result has the header of the first readable file, or of the first of ``base_kind``. Each
+    device also has the result's ``total_devices``.
     """
-    merged = materialize(merge(load_entries(files)))
+    entries = load_entries(files)
+    merged = materialize(merge(entries))
     total = devices.only_devices(merged).count()
-    write_documents(devices.merged_documents(merged, total), folder)
+    base = (of_kind(rows, base_kind) if base_kind else rows for rows in (files, entries))
+    write_documents(devices.merged_pieces(merged, devices.first_header(*base), total), folder)
     return devices.only_devices(merged).withColumn("total_devices", F.lit(total).cast("bigint"))
 
 
@@ -60,11 +67,13 @@ def extend_active(
         of_kind(files, "active", "draft"),
         folder,
         lambda entries: append(of_kind(entries, "active"), of_kind(entries, "draft")),
+        base_kind="active",
     )
 
 
 def backfill_active(files: DataFrame, folder: str) -> DataFrame:
     """Write the active files with the drafts' carrier tags, and return their devices."""
+    files = devices.whole_documents(files)
     entries = load_entries(of_kind(files, "active", "draft"))
     filled = devices.backfill_carrier_tags(of_kind(entries, "active"), of_kind(entries, "draft"))
     documents = devices.documents_per_file(filled, of_kind(files, "active"), new_metadata=False)

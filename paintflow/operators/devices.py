@@ -4,9 +4,13 @@ A document maps PLC keys to lists of devices. Its flat form, the *entries*, has
 with the device's fields as written and its whole JSON text. So that nothing is lost, an empty
 list has a row without ``device_no``, and a file with no keys or that cannot be read has a row
 without ``config_key``.
+
+A merged configuration can be far larger than any file that went into it. It is therefore kept in
+*pieces*: rows of one ``file_id``. One has the header with the overall totals. Each of the others is
+a document with a stretch of one key's list, placed by its ``plc_offset`` and ``device_offset``.
 """
 
-from math import ceil
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +21,18 @@ from paintflow.functions.json_text import (
     json_member,
     json_object,
     json_value,
+    parsed_json,
+    raw_member,
+    raw_members,
     with_members,
     with_parsed_json,
 )
 from paintflow.operators.joins import lookup
-from paintflow.operators.ordered import first_per_key, running
+from paintflow.operators.merge import union_all
+from paintflow.operators.ordered import first_per_key, running, with_row_numbers
 from paintflow.operators.sizes import spread_for_parsing
+from paintflow.schemas import PIECE_OFFSETS
+from paintflow.sources.scratch import materialize
 
 # Columns of the nine standard fields, with the fields' names in a document.
 STANDARD_FIELDS = {
@@ -46,7 +56,7 @@ _OTHER_FIELDS = {
 _METADATA = ("totalDevices", "deviceTypes")
 
 DEVICE_ORDER = ("file_id", "plc_no", "device_no")
-DEVICES_PER_DOCUMENT = 20_000
+DEVICES_PER_PIECE = 1_000
 _FILE = ("file_id", "kind", "file_name")
 
 
@@ -58,10 +68,14 @@ def parse_documents(files: DataFrame) -> DataFrame:
     def is_device_list(items: Column) -> Column:
         return F.forall(items, lambda item: item.startswith("{"))
 
+    # Read as text, a string that starts with a brace looks like an object. As a struct it fails.
+    typed = parsed_json("json_text", "struct<config: map<string, array<struct<id: string>>>>")
     config = F.col("document.config")
+    is_readable = F.forall(F.map_values(config), is_device_list) & typed.isNotNull()
     return parsed.select(
         *_FILE,
-        F.when(F.forall(F.map_values(config), is_device_list), config).alias("config"),
+        *map(partial(_offset, files), PIECE_OFFSETS),
+        F.when(is_readable, config).alias("config"),
         _declared().alias("declared_total"),
     )
 
@@ -75,7 +89,8 @@ def declared_total(files: DataFrame) -> DataFrame:
 def document_totals(files: DataFrame) -> DataFrame:
     """Each file's device count and PLC keys, set against the total that it declares."""
     lists = F.map_values("config")
-    counted = parse_documents(files).withColumn("readable", F.col("config").isNotNull())
+    parsed = parse_documents(whole_documents(files))
+    counted = parsed.withColumn("readable", F.col("config").isNotNull())
     figures = {
         "device_count": F.size(F.flatten(lists)).cast("bigint"),
         "plc_count": F.size(lists).cast("bigint"),
@@ -96,6 +111,7 @@ def read_entries(files: DataFrame) -> DataFrame:
     layout = ", ".join(f"{name} string" for name in fields.values())
     lists = parse_documents(files).select(
         *_FILE,
+        *PIECE_OFFSETS,
         F.col("config").isNotNull().alias("is_readable"),
         F.posexplode_outer("config").alias("plc_no", "config_key", "items"),
     )
@@ -104,8 +120,8 @@ def read_entries(files: DataFrame) -> DataFrame:
         *_FILE,
         "is_readable",
         "config_key",
-        (F.col("plc_no") + 1).alias("plc_no"),
-        (F.col("device_no") + 1).alias("device_no"),
+        (F.col("plc_offset") + F.col("plc_no") + 1).alias("plc_no"),
+        (F.col("device_offset") + F.col("device_no") + 1).alias("device_no"),
         *(F.col("device")[name].alias(column) for column, name in fields.items()),
         "device_json",
     )
@@ -207,7 +223,7 @@ def documents_per_file(entries: DataFrame, files: DataFrame, new_metadata: bool)
     With ``new_metadata`` the device total and the list of PLCs are recomputed. No group is larger
     than the one document that it came from.
     """
-    nested = _nest(entries.where("is_readable"), "file_id", F.col("plc"))
+    nested = _nest(entries.where("is_readable"))
     members = {"config": F.col("config_json")}
     if new_metadata:
         members["metadata"] = F.to_json(F.struct(*_METADATA))
@@ -215,50 +231,88 @@ def documents_per_file(entries: DataFrame, files: DataFrame, new_metadata: bool)
     return spread_for_parsing(files, "file_id").join(nested, "file_id").select(*_FILE, document)
 
 
-def merged_documents(
-    entries: DataFrame, total_devices: int, per_document: int = DEVICES_PER_DOCUMENT
-) -> DataFrame:
-    """Nest merged entries into one document, or into several if there are too many devices.
+def first_header(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row with the ``header`` of the first readable file: all its members but ``config``."""
+    first = entries.where("is_readable").agg(F.min("file_id")).scalar()
+    order = _offset(files, "plc_offset", otherwise=-1)
+    text = files.where(F.col("file_id") == first).agg(F.min_by("json_text", order).alias("text"))
+    header = with_members(F.coalesce("text", F.lit("{}")), config=F.lit(None).cast("string"))
+    return text.select(header.alias("header"))
+
 
-    Each part is a complete configuration with its own total and PLC list, and also states the
-    total of all parts. Concatenating the parts' lists in ``file_id`` order gives the whole.
+def merged_pieces(entries: DataFrame, header: DataFrame, total_devices: int) -> DataFrame:
+    """Merged entries as the pieces of one configuration, with its keys in order.
+
+    The ``header`` keeps its members, also in its metadata, but for the total and the list of PLCs.
     """
-    shards = max(1, ceil(total_devices / per_document))
-    stretch = F.floor((F.coalesce("device_no", F.lit(1)) - 1) / per_document)
-    part_no = stretch * shards + F.pmod(F.xxhash64("config_key"), F.lit(shards)) + 1
-    parts = entries.withColumns({"file_id": part_no, "plc_no": F.lit(1)})
-    metadata = F.struct(*_METADATA, F.lit(total_devices).alias("devicesInAllParts"))
-    return _nest(parts, "file_id", F.col("config_key")).select(
-        "file_id",
-        F.lit("merged").alias("kind"),
-        F.format_string("merged_%d.json", "file_id").alias("file_name"),
-        json_object(
-            json_member(F.lit("config"), F.col("config_json")),
-            json_member(F.lit("metadata"), F.to_json(metadata)),
-        ).alias("json_text"),
+    keys = materialize(entries.select("config_key").distinct())
+    numbered = with_row_numbers(keys, [], ["config_key"], "plc_no")
+    place = F.coalesce(F.col("device_no") - 1, F.lit(0))
+    stretches = entries.groupBy(
+        "config_key", (place - place % DEVICES_PER_PIECE).alias("device_offset")
+    ).agg(json_list(_in_order("device_no", F.col("device_json"))).alias("list_json"))
+    config = json_object(json_member(F.col("config_key"), F.col("list_json")))
+    pieces = lookup(stretches, materialize(numbered), "config_key", "device_offset").select(
+        (F.col("plc_no") - 1).cast("int").alias("plc_offset"),
+        "device_offset",
+        json_object(json_member(F.lit("config"), config)).alias("json_text"),
     )
 
+    plcs = keys.agg(F.to_json(F.sort_array(F.collect_list("config_key")))).scalar()
+    known = header.withColumns({"old": raw_member(F.col("header"), "metadata"), "plcs": plcs})
+    old = F.when(F.col("old").startswith("{"), F.col("old")).otherwise("{}")
+    metadata = with_members(old, **dict(zip(_METADATA, (F.lit(str(total_devices)), F.col("plcs")))))
+    head = with_members(F.col("header"), config=F.lit("{}"), metadata=metadata)
+    labels = dict(zip(_FILE, (F.lit(1).cast("bigint"), F.lit("merged"), F.lit("merged.json"))))
+    return union_all([known.select(head.alias("json_text")), pieces]).withColumns(labels)
+
+
+def whole_documents(files: DataFrame) -> DataFrame:
+    """The files with each set of pieces joined into one document, which one task must then hold."""
+    if PIECE_OFFSETS[0] not in files.columns:
+        return files
+    is_piece = F.col("plc_offset").isNotNull()
+    stretches = files.where(is_piece).select(
+        "file_id", *PIECE_OFFSETS, F.inline(raw_members(raw_member(F.col("json_text"), "config")))
+    )
+    items = F.nullif(F.substring("json", 2, F.length("json") - 2), F.lit(""))
+    lists = stretches.groupBy("file_id", "plc_offset", "key").agg(
+        json_list(_in_order("device_offset", items)).alias("list_json")
+    )
+    members = _in_order("plc_offset", json_member(F.col("key"), F.col("list_json")))
+    configs = lists.groupBy("file_id").agg(json_object(members).alias("config"))
+    text, config = F.col("json_text"), F.col("config")
+    joined = F.when(config.isNull(), text).otherwise(with_members(text, config=config))
+    heads = files.where(~is_piece).join(configs, "file_id", "left")
+    return heads.select(*_FILE, joined.alias("json_text"))
+
 
 def _declared() -> Column:
     return F.get_json_object("document.metadata", "$.totalDevices").try_cast("bigint")
 
 
-def _nest(entries: DataFrame, document: str, plc: Column) -> DataFrame:
-    def in_order(place: str, text: Column) -> Column:
-        return F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"]
+def _offset(files: DataFrame, name: str, otherwise: int = 0) -> Column:
+    given = [name] if name in files.columns else []
+    return F.coalesce(*given, F.lit(otherwise)).alias(name)
+
+
+def _in_order(place: str, text: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))["text"]
+
 
+def _nest(entries: DataFrame) -> DataFrame:
     lists = (
-        entries.repartition(document)
-        .groupBy(document, "plc_no", "config_key")
+        entries.repartition("file_id")
+        .groupBy("file_id", "plc_no", "config_key")
         .agg(
-            json_list(in_order("device_no", F.col("device_json"))).alias("list_json"),
+            json_list(_in_order("device_no", F.col("device_json"))).alias("list_json"),
             F.count("device_no").alias("devices"),
-            F.collect_set(F.when(plc != "", plc)).alias("plcs"),
+            F.collect_set(F.nullif("plc", F.lit(""))).alias("plcs"),
         )
     )
     member = json_member(F.col("config_key"), F.col("list_json"))
-    members = in_order("plc_no", F.when(F.col("config_key").isNotNull(), member))
-    return lists.groupBy(document).agg(
+    members = _in_order("plc_no", F.when(F.col("config_key").isNotNull(), member))
+    return lists.groupBy("file_id").agg(
         json_object(members).alias("config_json"),
         F.sum("devices").alias("totalDevices"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("plcs")))).alias("deviceTypes"),

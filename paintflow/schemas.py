@@ -69,3 +69,6 @@ def column_names(schema: str) -> tuple[str, ...]:
 POSITION_COLUMNS = column_names(SOURCE_SCHEMAS["rb_positions"])
 REGISTRY_COLUMNS = column_names(REGISTRY_SCHEMA)
 SUMMARY_COLUMNS = column_names(SUMMARY_SCHEMA)
+
+# Where a piece of a large document belongs: how many keys, and items of its key, come before it.
+PIECE_OFFSETS = ("plc_offset", "device_offset")

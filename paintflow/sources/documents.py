@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paintflow.functions.json_text import json_member, json_object, json_value
+from paintflow.functions.json_text import json_member, json_object, json_value, raw_member
 from paintflow.operators.ordered import with_row_numbers
+from paintflow.schemas import PIECE_OFFSETS
 
 
 def read_json_files(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
@@ -29,8 +30,9 @@ def write_documents(files: DataFrame, folder: str) -> None:
     """Write documents to a new folder as JSON Lines, each under ``document`` beside its name.
 
     Many documents share a file, so that a large export does not become millions of tiny files.
+    The pieces of a document each get a line, with their offsets.
     """
-    labels = ("file_id", "kind", "file_name")
+    labels = ["file_id", "kind", "file_name", *(n for n in PIECE_OFFSETS if n in files.columns)]
     members = [json_member(F.lit(name), json_value(F.col(name))) for name in labels]
     document = json_member(F.lit("document"), F.col("json_text"))
     files.select(json_object(*members, document)).write.text(folder)
@@ -38,6 +40,7 @@ def write_documents(files: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_documents`` wrote."""
-    layout = "file_id bigint, kind string, file_name string, document string"
-    lines = spark.read.text(folder).select(F.from_json("value", layout).alias("line"))
-    return lines.select(F.inline(F.array("line"))).withColumnRenamed("document", "json_text")
+    offsets = ", ".join(f"{name} int" for name in PIECE_OFFSETS)
+    labels = F.from_json("value", f"file_id bigint, kind string, file_name string, {offsets}")
+    document = raw_member(F.col("value"), "document").alias("json_text")
+    return spark.read.text(folder).select(F.inline(F.array(labels)), document)

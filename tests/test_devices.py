@@ -26,14 +26,14 @@ def files_of(spark, **configs):
 
 
 def written(spark, folder):
-    texts = rows_of(read_documents(spark, folder), "file_id", "json_text")
+    texts = rows_of(devices.whole_documents(read_documents(spark, folder)), "file_id", "json_text")
     return [json.loads(text) for _, text in texts]
 
 
 def test_a_file_is_read_whole_or_not_at_all(spark, caplog):
     good = '{"config": {"P1": [{"tag": ".a"}]}}'
     broken = ["", "{}", good[:-1], good + "}", '{"config": []}', '{"config": null}']
-    not_device_lists = ("null", "5", "[null]", "[5]", "{}")
+    not_device_lists = ("null", "5", "[null]", "[5]", "{}", '["{oops"]', '["{}"]')
     broken += [good.replace("]", f'], "P2": {rest}') for rest in not_device_lists]
     rows = [a_file(n, "draft", text) for n, text in enumerate([*broken, good])]
     entries = device_configs.load_entries(table(spark, "config_files", rows))
@@ -100,22 +100,33 @@ def test_backfilling_changes_nothing_but_the_carrier_tag(spark, output):
 
 
 def test_a_repeated_field_does_not_cost_a_document_its_other_members(spark, output):
-    text = '{"version": "1.3", "config": {"P1": [{"tag": ".a", "tag": ".b"}]}, "lines": [1]}'
+    text = '{"version": 2, "on": true, "config": {"P1": [{"tag": ".a", "tag": ".b"}]}, "v": "[1]"}'
     device_configs.convert_files(table(spark, "config_files", [a_file(1, "draft", text)]), output)
     (document,) = written(spark, output)
-    assert (document["version"], document["lines"]) == ("1.3", [1])
+    assert (document["version"], document["on"], document["v"]) == (2, True, "[1]")
     assert [device["tag"] for device in document["config"]["P1"]] == [".b"]
 
 
-def test_a_large_result_is_written_in_parts_that_concatenate_to_the_whole(splitting_spark):
-    config = {"hot": [{"tag": f".{n}"} for n in range(23)], **{f"P{n}": [A] for n in range(7)}}
-    entries = devices.read_entries(files_of(splitting_spark, draft=config))
-    parts = devices.merged_documents(entries, 30, per_document=5)
-    totals = rows_of(devices.document_totals(parts), "device_count", "totals_match")
-    assert all(count <= 10 and matches for count, matches in totals)
-    rejoined = devices.merge_by_concatenating(device_configs.load_entries(parts))
-    place = ("config_key", "device_no", "device_json")
-    assert rows_of(rejoined, *place) == rows_of(entries, *place)
+def test_appending_keeps_the_header_of_the_base(spark, output):
+    base = {"version": 2.5, "config": {"P2": [A]}, "metadata": {"totalDevices": 9, "site": "north"}}
+    texts = [("draft", {"version": 1, "config": {"P1": [B]}}), ("active", "{"), ("active", base)]
+    files = table(spark, "config_files", [a_file(n, *text) for n, text in enumerate(texts)])
+    device_configs.extend_active(files, output, devices.append_new_plcs)
+    metadata = {"site": "north", "totalDevices": 2, "deviceTypes": ["P1", "P2"]}
+    merged = {"version": 2.5, "config": {"P1": [B], "P2": [A]}, "metadata": metadata}
+    assert written(spark, output) == [merged]
+
+
+def test_a_long_list_reads_back_as_one_configuration_and_survives_a_merge(spark, output):
+    config = {"hot": [{"tag": f".{n}"} for n in range(21_000)], "P1": [A], "P2": []}
+    device_configs.merge_files(files_of(spark, draft=config), output, devices.merge_by_concatenating)
+    metadata = {"totalDevices": 21_001, "deviceTypes": ["P1", "P2", "hot"]}
+    assert written(spark, output) == [{"config": config, "metadata": metadata}]
+    pieces = read_documents(spark, output)
+    assert max(map(len, values_of(pieces, "json_text"))) < 20 * devices.DEVICES_PER_PIECE
+    replaced = device_configs.merge_files(pieces, f"{output}-again", devices.merge_by_replacing)
+    tags = rows_of(replaced.where("config_key = 'hot'"), "device_no", "tag")
+    assert tags == [(n + 1, f".{n}") for n in range(21_000)]
 
 
 def test_json_files_are_read_whole_and_numbered_by_name(spark, tmp_path):
