@@ -79,9 +79,14 @@ def _by_join(windows: DataFrame, sightings: DataFrame) -> DataFrame:
     """A window lies within two calendar days, so a pass meets only those days' inspections."""
     days = F.explode(F.array(_day("date_time"), F.date_sub(_day("date_time"), 1)))
     time, end = F.col("date_evt"), F.col("date_time")
+    key = F.concat(F.col("day").cast("string"), F.lit(" "), "vehicle_id").alias("vehicle_day")
+    # These lists are short, since vehicles with many inspections on a day take the other way.
+    listed = F.collect_list(F.struct("history_id", "date_time")).alias("windows")
+    by_day = windows.withColumn("day", days).groupBy(key).agg(listed)
+    dated = sightings.select("*", _day("date_evt")).select("*", key)
     return (
-        sightings.select("*", _day("date_evt"))
-        .join(windows.withColumn("day", days), ["vehicle_id", "day"])
+        lookup(dated, by_day, "vehicle_day", "id", "inner")
+        .select("*", F.inline("windows"))
         .where((time > end - _one_day()) & (time <= end))
         .groupBy("history_id")
         .agg(

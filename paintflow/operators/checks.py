@@ -86,8 +86,7 @@ def violations(df: DataFrame, constraint: Constraint) -> DataFrame:
         # Shared values are rare. Storing them lets the join see that, and leave ``df`` unshuffled.
         shared = materialize(values.where(flag))
         if not shared.isEmpty():
-            marked = lookup(marked.select("*", value), shared, "_value", F.spark_partition_id())
-            marked = marked.drop("_value")
+            marked = lookup(marked.select("*", value), shared, "_value", None).drop("_value")
             faults.append(F.col(flag))
     return marked.where(reduce(or_, faults, F.lit(False))).select(*df.columns)
 

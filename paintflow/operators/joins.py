@@ -4,7 +4,9 @@ Adaptive execution cannot split a hot key when the other side ends in an aggrega
 hot side is the optional one of an outer join. Both are common here, so hot keys are salted.
 """
 
+from collections import defaultdict
 from collections.abc import Callable
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from paintflow.operators.sizes import is_small
 from paintflow.session import setting, task_count
 
-_MAX_HOT_KEYS = 1_000
+_PIECES_PER_TASK = 4
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 Sampler = Callable[[float], DataFrame]
@@ -22,34 +24,39 @@ def lookup(
     many: DataFrame,
     one: DataFrame,
     key: str,
-    row_id: Column | str,
+    row_id: Column | str | None,
     how: str = "left",
     sample: Sampler | None = None,
 ) -> DataFrame:
     """Join each row of ``many`` to the row of ``one`` with its key.
 
     ``one`` is broadcast if it is checked to be small. Otherwise the rows of a hot key are spread
-    by ``row_id``. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``sample`` draws
-    a fraction of rows with keys like those of ``many``, for when ``many`` is costly to compute.
+    by ``row_id``, or one by one if they have none. ``how`` is ``left``, ``inner``, ``left_semi`` or
+    ``left_anti``. ``sample`` draws a fraction of rows with keys like those of ``many``, for when
+    ``many`` is costly to compute.
     """
     if is_small(one):
         return many.join(F.broadcast(one), key, how)
-    hot = _hot_keys(many, key, sample)
-    if hot is None:
+    salts = _salt_counts(many, key, sample)
+    if salts is None:
         return many.join(one, key, how)
-    many, one = _salted(many, one, hot, row_id)
-    return many.join(one, [key, "_salt"], how).drop("_salt")
+    if row_id is None:
+        # Sorted first, a task's rows get the same numbers if it has to be run again.
+        numbered = many.sortWithinPartitions(*many.columns)
+        many, row_id = numbered.withColumn("_serial", F.monotonically_increasing_id()), "_serial"
+    many, one = _salted(many, one, salts, row_id)
+    return many.join(one, [key, "_salt"], how).drop("_salt", "_serial")
 
 
 def fan_out(one: DataFrame, many: DataFrame, key: str, row_id: str) -> DataFrame:
     """Left join from ``one`` to all rows of ``many`` with its key. ``row_id`` is never null."""
-    hot = _hot_keys(many.dropna(subset=key), key)
-    if hot is None:
+    salts = _salt_counts(many.dropna(subset=key), key)
+    if salts is None:
         return one.join(many, key, "left")
-    many, one = _salted(many, one, hot, row_id)
+    many, one = _salted(many, one, salts, row_id)
     joined = one.join(many, [key, "_salt"], "left")
     # A hot key is known to have matches, so its copies that found none are not real misses.
-    return joined.where(F.col(row_id).isNotNull() | ~hot).drop("_salt")
+    return joined.where(F.col(row_id).isNotNull() | (salts == 1)).drop("_salt")
 
 
 def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -62,26 +69,35 @@ def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(present, key, "left").where(F.col("_present").isNull()).drop("_present")
 
 
-def _hot_keys(many: DataFrame, key: str, sample: Sampler | None = None) -> Column | None:
-    """A condition that holds for the keys with the most rows, or None if no key is hot."""
+def _salt_counts(many: DataFrame, key: str, sample: Sampler | None = None) -> Column | None:
+    """Over how many salts each key is spread, by its share of the rows; None if no key is hot.
+
+    There are four pieces for each task. No more keys than pieces can exceed a piece's share, so
+    whatever is not listed holds at most a quarter of a task's rows.
+    """
     if is_small(many):
         return None
     hot_rows = setting(many.sparkSession, "spark.paintflow.hotKeyRows")
+    pieces = _PIECES_PER_TASK * task_count(many.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = (sample or many.select(key).sample)(fraction).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count"))
-    values = [row[key] for row in hottest.take(_MAX_HOT_KEYS)]
-    if not values:
-        return None
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+    hot = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count")).take(pieces)
+    total, keys_by_salts = sum(count for _, count in hot), defaultdict(list)
+    for value, count in hot:
+        keys_by_salts[2 ** max(ceil(log2(pieces * count / total)), 1)].append(value)
+
+    def is_among(values: list) -> Column:
+        listed = F.col(key).isin([value for value in values if value is not None])
+        return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+
+    choices = (F.when(is_among(values), salts) for salts, values in keys_by_salts.items())
+    return F.coalesce(*choices, F.lit(1)) if hot else None
 
 
 def _salted(
-    many: DataFrame, one: DataFrame, hot: Column, row_id: Column | str
+    many: DataFrame, one: DataFrame, salts: Column, row_id: Column | str
 ) -> tuple[DataFrame, DataFrame]:
-    """Scatter the hot rows of ``many`` over salts, and copy their row of ``one`` to each salt."""
-    salts = 4 * task_count(many.sparkSession)
-    salt = F.when(hot, F.pmod(F.xxhash64(row_id), F.lit(salts))).otherwise(0).cast("int")
-    copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    """Scatter the rows of ``many`` over their key's salts, and copy the row of ``one`` to each."""
+    salt = F.pmod(F.xxhash64(row_id), salts).cast("int")
+    copies = F.sequence(F.lit(0), salts - 1)
     return many.withColumn("_salt", salt), one.withColumn("_salt", F.explode(copies))

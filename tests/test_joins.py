@@ -94,3 +94,13 @@ def test_connected_components_follow_long_chains(spark):
     edges = frame_of(spark, "a int, b int", [*chain, (50, 51), (52, 51), (60, 60)])
     expected = [(node, 0) for node in range(1, 31)] + [(51, 50), (52, 50)]
     assert rows_of(connected_components(edges)) == expected
+
+
+def test_wholly_repeated_rows_of_one_task_are_spread(spark):
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    session = with_settings(spark, unaided)
+    copies = session.range(0, 200_000, numPartitions=1).selectExpr("id DIV 199990 AS key")
+    joined = lookup(copies, session.range(3).toDF("key"), "key", None, "left_semi")
+    loads = values_of(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert (joined.columns, sum(loads)) == (["key"], 200_000)
+    assert max(loads) < 70_000
