@@ -51,7 +51,10 @@ class Commands:
     def source(self) -> Source:
         """Tables come from the store if it keeps them, else from a database, else from files."""
         listed = json.loads(self.args.databases.read_text()) if self.args.databases else {}
-        remote = {name: DatabaseTable(**settings) for name, settings in listed.items()}
+        remote = {
+            name: [DatabaseTable(**part) for part in (given if isinstance(given, list) else [given])]
+            for name, given in listed.items()
+        }
         files = folder_source(self.spark, self.args.data, self.args.format)
         return master_data.preferring_stored(self.store, database_source(self.spark, remote, files))
 
@@ -117,7 +120,8 @@ class Commands:
             files = active.unionByName(files.withColumn("file_id", files.file_id + active.count()))
         results = f"{scratch_folder(self.spark)}/documents"
         _DEVICE_JOBS[self.args.job](files, results)
-        write_json_files(read_documents(self.spark, results), self.args.output)
+        documents = devices.whole_documents(read_documents(self.spark, results))
+        write_json_files(documents, self.args.output)
 
     def stream(self) -> None:
         """Run a streaming service."""
@@ -146,7 +150,8 @@ class Commands:
     def _defect_settings(self) -> DefectSettings:
         args = self.args
         retention = Retention(args.retention, args.max_rows, args.max_months)
-        return DefectSettings(args.batch_size, args.replay_window, args.bootstrap, retention)
+        batching = args.batch_size, args.replay_window, args.bootstrap
+        return DefectSettings(*batching, retention, tuple(args.models))
 
 
 def build_parser() -> ArgumentParser:
@@ -162,6 +167,7 @@ def build_parser() -> ArgumentParser:
     summary.add_argument("--retention", choices=RETENTION_MODES, default=Retention.mode)
     summary.add_argument("--max-rows", type=int, default=Retention.max_rows)
     summary.add_argument("--max-months", type=int, default=Retention.max_months)
+    summary.add_argument("--models", action="append", default=[], help="JSON file of model names")
 
     parser = ArgumentParser(prog="paintflow", description=__doc__)
     commands = parser.add_subparsers(required=True)

@@ -7,20 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
-from paintflow.jobs.tables import (
-    STORED_SUMMARY,
-    SUMMARY,
-    VERSION,
-    move_watermark,
-    next_version,
-    watermark,
-)
+from paintflow.jobs.master_data import load_model_map, preferring_stored
+from paintflow.jobs.tables import SUMMARY, move_watermark, watermark
 from paintflow.operators.defects import summarize_inspections, summary_extent
 from paintflow.operators.id_ranges import id_range, nth_id
 from paintflow.operators.merge import upsert
 from paintflow.operators.monitoring import summary_status
 from paintflow.operators.replay import refresh_candidates
 from paintflow.operators.retention import Retention, keep_conditions
+from paintflow.schemas import SUMMARY_SCHEMA
+from paintflow.sources.documents import read_json_files
 from paintflow.sources.store import Run, Store
 from paintflow.sources.tables import Source
 
@@ -29,6 +25,8 @@ JOB_MODES = ("init", "refresh", "status")
 BOOTSTRAP_MODES = ("from_summary", "from_zero")
 # Present once the job is initialised. It holds the time that goes with the watermark.
 _STATE = f"{SUMMARY.name}.state"
+# The report after a refresh looks back over this many runs of the store, not over its whole log.
+_RECENT_RUNS = 32
 
 
 @dataclass(frozen=True)
@@ -36,13 +34,15 @@ class DefectSettings:
     """``batch_size`` limits the new inspections per batch; None catches up in a single batch.
 
     ``replay_window`` is the distance in ids below the watermark that is summarised again, to pick
-    up details that arrived after their inspection.
+    up details that arrived after their inspection. ``model_files`` are JSON files of model names,
+    which are loaded into the stored model map before each refresh.
     """
 
     batch_size: int | None = None
     replay_window: int = 500
     bootstrap_mode: str = "from_summary"
     retention: Retention = Retention()
+    model_files: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.batch_size is not None and self.batch_size < 1:
@@ -67,7 +67,8 @@ def run_defect_job(
         initialize(store, settings)
     elif mode == "refresh":
         refresh_summary(store, source, now, settings)
-    return summary_status(store.log(), JOB, store.read(SUMMARY))
+    log = store.log(_RECENT_RUNS if mode == "refresh" else None)
+    return summary_status(log, JOB, store.read(SUMMARY))
 
 
 def initialize(store: Store, settings: DefectSettings = DefectSettings()) -> None:
@@ -82,7 +83,7 @@ def initialize(store: Store, settings: DefectSettings = DefectSettings()) -> Non
         if settings.bootstrap_mode == "from_summary" and run.has(SUMMARY):
             newest = F.unix_micros(F.max("date_time"))
             highest, latest = run.read(SUMMARY).agg(F.max("history_id"), newest).first()
-        run.declare(SUMMARY, STORED_SUMMARY)
+        run.declare(SUMMARY, SUMMARY_SCHEMA)
         _move_state(run, highest, latest)
         _report_watermark(run)
         run.report(status="initialized", message=settings.bootstrap_mode)
@@ -109,6 +110,9 @@ def refresh_summary(
     Each batch stores its rows and watermark together. One that fails is logged and changes
     nothing, and the next refresh resumes there.
     """
+    if settings.model_files:
+        load_model_map(store, read_json_files(store.spark, settings.model_files, "models"))
+        source = preferring_stored(store, source)
     initialize(store, settings)
     caught_up = False
     while not caught_up:
@@ -127,7 +131,6 @@ def apply_retention(store: Store, retention: Retention, now: datetime) -> None:
         (kept,) = keep_conditions(summary, [retention], now)
         deleted = summary.where(~kept).count()
         if deleted:
-            next_version(run, SUMMARY, drops_rows=True)
             run.update(SUMMARY, summary.where(~kept), lambda rows: rows.where(kept))
         (remaining,) = summary_extent(run.read(SUMMARY)).select(F.to_json(F.struct("*"))).first()
         run.report(
@@ -160,9 +163,9 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
         for rows in (inspections, source("defect_details"))
     )
     fresh = summarize_inspections(headers, details, source("model_map"))
-    fresh = fresh.withColumn(VERSION, next_version(run, SUMMARY))
-    run.update(SUMMARY, headers, lambda old: upsert(old, fresh, SUMMARY.key))
     has_new = before is None or highest > before
+    if has_new or _differs_from_stored(run, fresh, headers):
+        run.update(SUMMARY, headers, lambda old: upsert(old, fresh, SUMMARY.key))
     if has_new:
         _move_state(run, highest, micros)
     run.report(
@@ -176,6 +179,11 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
     return batch_end is None
 
 
+def _differs_from_stored(run: Run, fresh: DataFrame, headers: DataFrame) -> bool:
+    stored = run.read(SUMMARY, SUMMARY.partitions_of(headers))
+    return not fresh.subtract(stored.select(*fresh.columns)).isEmpty()
+
+
 def _report_watermark(run: Run) -> None:
     standing = watermark(run, SUMMARY) or 0
     run.report(watermark_before=standing, watermark_after=standing)

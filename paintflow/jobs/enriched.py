@@ -1,51 +1,81 @@
-"""Keeping the body-and-inspection fact current by recomputing only the bodies that changed."""
+"""Keeping the two inspection facts current at the cost of what changed.
+
+Both are clustered by vehicle like the registry, so all that concerns a body lies in partitions of
+one number. The detection fact thereby also serves to find a body's inspections.
+"""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.vehicles import is_body
 from paintflow.jobs.tables import (
+    DETECTIONS,
     ENRICHED,
+    RAW_SERIAL,
     RECOMPUTED_BODIES,
     REGISTRY,
-    STORED_SUMMARY,
     SUMMARY,
-    changed_since,
-    current_version,
+    are_unchanged,
+    catch_up,
 )
-from paintflow.operators.facts import with_inspections
+from paintflow.operators.facts import detections, with_inspections
 from paintflow.operators.joins import lookup
-from paintflow.operators.merge import differences, union_all
-from paintflow.schemas import REGISTRY_COLUMNS
-from paintflow.sources.store import Run, Store
+from paintflow.operators.merge import differences
+from paintflow.schemas import REGISTRY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from paintflow.sources.scratch import materialize
+from paintflow.sources.store import Run, Snapshot, Store
 
-_INPUTS = (REGISTRY, SUMMARY)
-_BUILT_FROM = f"{ENRICHED.name}.built_from"
 
+def update_detections(run: Run) -> None:
+    """Apply the summary's inserts, corrections and deletes to the detection fact."""
+    run.declare(SUMMARY, SUMMARY_SCHEMA)
+    earlier = catch_up(run, DETECTIONS, [SUMMARY])
+    if are_unchanged(run, earlier, SUMMARY):
+        return
+    serial = F.col("serial_number").alias(RAW_SERIAL)
+    changed = run.changed_rows(SUMMARY, earlier) if earlier else None
+    if changed is None:
+        run.replace(DETECTIONS, detections(run.read(SUMMARY), serial))
+        return
+    touched = materialize(detections(changed, serial, F.col("is_current")))
+    current = touched.where("is_current").drop("is_current")
 
-def update_enriched(run: Run) -> DataFrame | None:
-    """Make the fact equal to a full rebuild, and return the bodies that it recomputed.
+    def patched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "history_id", "left_anti").unionByName(current)
 
-    The first time, and after rows were dropped from its inputs, the whole fact is rebuilt and
-    the result is None.
-    """
-    summary = run.declare(SUMMARY, STORED_SUMMARY)
-    registry = run.read(REGISTRY).select(*REGISTRY_COLUMNS)
-    affected = _affected_bodies(run)
-    run.marks[_BUILT_FROM] = [current_version(run, table) for table in _INPUTS]
-    if affected is None:
-        run.replace(ENRICHED, with_inspections(registry, summary))
-        return None
-    recomputed = with_inspections(
-        registry.join(affected, "vehicle_id", "left_semi"),
-        _of(affected, summary.withColumn("vehicle_id", F.col("serial_number"))),
-    )
+    run.update(DETECTIONS, touched, patched)
 
-    def patched(rows: DataFrame) -> DataFrame:
-        return _of(affected, rows, "left_anti").unionByName(recomputed)
 
-    run.update(ENRICHED, affected, patched)
-    return affected
+def inspections_within(run: Run, partitions: Collection[int] | None) -> DataFrame:
+    """The summary rows of the vehicles in these partitions, or the whole summary."""
+    if partitions is None:
+        return run.read(SUMMARY)
+    names = {RAW_SERIAL: "serial_number", "detect_time": "date_time"}
+    return run.read(DETECTIONS, partitions).withColumnsRenamed(names).select(*SUMMARY_COLUMNS)
+
+
+def update_enriched(run: Run) -> None:
+    """Make the fact equal to a full rebuild, recomputing only bodies for which something changed.
+
+    Those are kept in ``RECOMPUTED_BODIES``. The first time, the whole fact is built.
+    """
+    update_detections(run)
+    earlier = catch_up(run, ENRICHED, [REGISTRY, DETECTIONS])
+    if are_unchanged(run, earlier, REGISTRY, DETECTIONS):
+        return
+    affected = _affected_bodies(run, earlier) if earlier else None
+    partitions = None if affected is None else ENRICHED.partitions_of(affected)
+    bodies = run.read(REGISTRY, partitions).select(*REGISTRY_COLUMNS)
+    inspections = inspections_within(run, partitions)
+    if affected is None:
+        run.replace(ENRICHED, with_inspections(bodies, inspections))
+    elif partitions:
+        recomputed = with_inspections(bodies.join(affected, "vehicle_id", "left_semi"), inspections)
+        stored = run.read(ENRICHED, partitions)
+        others = lookup(stored, affected, "vehicle_id", "history_id", "left_anti")
+        run.replace(ENRICHED, others.unionByName(recomputed), partitions)
 
 
 def refresh_enriched(store: Store) -> DataFrame:
@@ -53,32 +83,19 @@ def refresh_enriched(store: Store) -> DataFrame:
 
     ``change_kind`` is insert, update or delete. A deleted row has its old values.
     """
-    before = store.latest()
     with store.run("enriched_fact") as run:
-        affected = update_enriched(run)
-    new = run.read(ENRICHED)
-    old = before.read(ENRICHED) if before.has(ENRICHED) else new.limit(0)
-    if affected is not None:
-        old, new = _of(affected, old), _of(affected, new)
+        before = run.at(run.tables)
+        update_enriched(run)
+    new = run.read_beyond(ENRICHED, before)
+    old = before.read_beyond(ENRICHED, run) if before.has(ENRICHED) else new.limit(0)
     changed = differences(old, new, ENRICHED.key).where(F.col("change_kind").isNotNull())
     return changed.withColumn("row", F.coalesce("new", "old")).select("change_kind", "row.*")
 
 
-def _affected_bodies(run: Run) -> DataFrame | None:
-    """Bodies with a changed registry row or inspection, or None if that cannot be told."""
-    if _BUILT_FROM not in run.marks:
-        return None
-    versions = zip(_INPUTS, run.marks[_BUILT_FROM])
-    bodies, inspections = (changed_since(run, table, version) for table, version in versions)
+def _affected_bodies(run: Run, earlier: Snapshot) -> DataFrame | None:
+    """Bodies that gained, lost or changed a row of either input, or None if that cannot be told."""
+    bodies, inspections = (run.changed_rows(table, earlier) for table in (REGISTRY, DETECTIONS))
     if bodies is None or inspections is None:
         return None
-    named = inspections.withColumnRenamed("serial_number", "vehicle_id")
-    # A replayed inspection may have had its serial corrected, which concerns its former body too.
-    inspected = run.read(ENRICHED).where("has_defect_record")
-    former = inspected.join(inspections, "history_id", "left_semi")
-    ids = union_all(rows.select("vehicle_id") for rows in (bodies, named, former))
+    ids = bodies.select("vehicle_id").union(inspections.select(RAW_SERIAL))
     return run.replace(RECOMPUTED_BODIES, ids.where(is_body("vehicle_id")).distinct())
-
-
-def _of(bodies: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-    return lookup(rows, bodies, "vehicle_id", "history_id", how)

@@ -1,6 +1,5 @@
 """Copying source tables into a store: whole, merged by key, or by a rising id."""
 
-from bisect import bisect_right
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -9,12 +8,16 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import label_of
-from paintflow.jobs.tables import ORDERS, move_watermark, next_version, watermark
+from paintflow.jobs.tables import ORDERS, forget_inputs, move_watermark, watermark
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.merge import differences, upsert
 from paintflow.sources.jdbc import DatabaseTable
 from paintflow.sources.store import Run, Snapshot, Store, Table
 
+# Once so many writes in a row have less than a full folder's rows, they are joined into one.
+SMALL_WRITES = 8
+FULL_FOLDER_ROWS = 10_000_000
+
 
 def land_by_id(
     store: Store,
@@ -39,8 +42,7 @@ def land_by_id(
         if after is None or not fresh.isEmpty():
             landed = run.replace(table, fresh) if after is None else run.append(table, fresh)
             count, highest = landed.agg(F.count("*"), F.max(id_column).cast("bigint")).first()
-            earlier = [] if after is None else run.marks[_write_ends(table)]
-            run.marks[_write_ends(table)] = [*earlier, highest] if count else earlier
+            _note_write(run, table, after, count)
         move_watermark(run, table, highest)
         run.report(
             candidate_count=count,
@@ -52,9 +54,10 @@ def land_by_id(
 
 
 def landed_after(snapshot: Snapshot, table: Table, after: int | None) -> DataFrame:
-    """The rows of ``land_by_id`` above an id. Older runs' folders are not even listed."""
-    older = 0 if after is None else bisect_right(snapshot.marks.get(_write_ends(table), []), after)
-    return id_range(snapshot.read_appended(table, older), *table.key, after)
+    """The rows of ``land_by_id`` above an id. For a recent id, older folders are not listed."""
+    recent = snapshot.marks.get(_recent_writes(table), [])
+    begun = (w["number"] for w in recent if None not in (after, w["after"]) and w["after"] <= after)
+    return id_range(snapshot.read_appended(table, max(begun, default=0)), *table.key, after)
 
 
 def land_database_table(
@@ -75,7 +78,7 @@ def import_tables(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     with store.run("import") as run:
         run.replace_all(contents)
         for table in contents:
-            next_version(run, table, drops_rows=True)
+            forget_inputs(run, table)
         run.report(message=", ".join(table.name for table in contents))
 
 
@@ -86,7 +89,7 @@ def replace_snapshot(store: Store, table: Table, source: DataFrame) -> DataFrame
     inserted, deleted, changed or unchanged. If the copy fails, the old table stays.
     """
     with store.run(f"snapshot_{table.name}") as run:
-        old = run.declare(table, source.schema)
+        old = run.read_declared(table, source.schema)
         new = run.replace(table, source)
     kinds = {"insert": "inserted", "delete": "deleted", "update": "changed"}
     return differences(old, new, table.key).select(
@@ -97,8 +100,10 @@ def replace_snapshot(store: Store, table: Table, source: DataFrame) -> DataFrame
 
 def merge_orders(run: Run, orders: DataFrame) -> DataFrame:
     """Upsert project orders. Known ones keep ``created_at``, and withdrawn ones stay."""
-    known = run.declare(ORDERS, orders.schema)
-    return run.replace(ORDERS, upsert(known, orders, ORDERS.key, keep=["created_at"]))
+    if not run.has(ORDERS):
+        return run.replace(ORDERS, orders)
+    known = run.read_declared(ORDERS, orders.schema)
+    return run.refresh(ORDERS, upsert(known, orders, ORDERS.key, keep=["created_at"]))
 
 
 def upsert_orders(store: Store, orders: DataFrame) -> DataFrame:
@@ -107,6 +112,17 @@ def upsert_orders(store: Store, orders: DataFrame) -> DataFrame:
         return merge_orders(run, orders)
 
 
-def _write_ends(table: Table) -> str:
-    """The mark that lists the highest id of each of a landing table's writes."""
-    return f"{table.name}.write_ends"
+def _note_write(run: Run, table: Table, after: int | None, rows: int) -> None:
+    """Remember the newest writes, and join small ones, so that folders follow rows and not runs."""
+    earlier = [] if after is None else run.marks[_recent_writes(table)]
+    recent = [*earlier, {"number": len(run.locations(table)) - 1, "after": after, "rows": rows}]
+    last = recent[-SMALL_WRITES:]
+    if len(last) == SMALL_WRITES and all(write["rows"] < FULL_FOLDER_ROWS for write in last):
+        run.join_appended(table, last[0]["number"])
+        recent[-SMALL_WRITES:] = [{**last[0], "rows": sum(write["rows"] for write in last)}]
+    run.marks[_recent_writes(table)] = recent[-2 * SMALL_WRITES :]
+
+
+def _recent_writes(table: Table) -> str:
+    """The mark with the place, the preceding watermark and the size of a table's last writes."""
+    return f"{table.name}.recent_writes"

@@ -67,7 +67,7 @@ def seed_positions(
         configured = configured_devices(load_entries(files))
         untagged = configured.where(F.col("tag") == "").select(*DEVICE_ORDER)
         note = warn_about(untagged, "devices without a tag")
-        known = run.declare(POSITIONS, SOURCE_SCHEMAS["rb_positions"])
+        known = run.read_declared(POSITIONS, SOURCE_SCHEMAS["rb_positions"])
         if clear_first:
             added = run.replace(POSITIONS, new_positions(known.limit(0), configured, now))
         else:
@@ -100,8 +100,8 @@ def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
         F.col("code").alias("area_name"), "description", "sort_order"
     )
     with store.run("load_dictionaries") as run:
-        known_areas = run.declare(PROCESS_AREAS, SOURCE_SCHEMAS["process_areas"])
-        known_codes = run.declare(CODE_DICTIONARY, SOURCE_SCHEMAS["code_dictionary"])
+        known_areas = run.read_declared(PROCESS_AREAS, SOURCE_SCHEMAS["process_areas"])
+        known_codes = run.read_declared(CODE_DICTIONARY, SOURCE_SCHEMAS["code_dictionary"])
         run.replace_all(
             {
                 PROCESS_AREAS: upsert_dictionary(known_areas, areas, ["area_name"], now),
@@ -116,7 +116,7 @@ def load_model_map(store: Store, files: DataFrame) -> None:
     """Upsert model names from documents. An entry replaces its model's whole row."""
     entries = model_entries(files)
     with store.run("load_model_map") as run:
-        known = run.declare(MODEL_MAP, SOURCE_SCHEMAS["model_map"])
+        known = run.read_declared(MODEL_MAP, SOURCE_SCHEMAS["model_map"])
         models = upsert(known, winning_entries(entries, ["model"]), MODEL_MAP.key)
         run.replace_all({MODEL_MAP: models, SKIPPED_MODELS: skipped_entries(entries)})
         run.report(message=warn_about(run.read(SKIPPED_MODELS), "skipped model entries"))
@@ -124,7 +124,7 @@ def load_model_map(store: Store, files: DataFrame) -> None:
 
 def add_unseen_codes(run: Run, body_events: DataFrame, now: datetime) -> int:
     """Add the events' unknown body, colour and platform codes, and return how many there were."""
-    known = run.declare(CODE_DICTIONARY, SOURCE_SCHEMAS["code_dictionary"])
+    known = run.read_declared(CODE_DICTIONARY, SOURCE_SCHEMAS["code_dictionary"])
     with cached(unseen_codes(known, body_events, now)) as unseen:
         count = unseen.count()
         if count:

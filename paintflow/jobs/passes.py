@@ -12,26 +12,22 @@ from paintflow.functions.vehicles import is_body
 from paintflow.jobs.enriched import update_enriched
 from paintflow.jobs.landing import land_by_id, landed_after, merge_orders
 from paintflow.jobs.tables import (
+    ORDERS,
     PASSES,
     REGISTRY,
     STORED_REGISTRY,
-    VERSION,
+    are_unchanged,
+    catch_up,
     move_watermark,
-    next_version,
     watermark,
 )
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import upsert
-from paintflow.operators.registry import (
-    bodies_to_rewrite,
-    match_projects,
-    merge_batch,
-    summarize_passes,
-)
+from paintflow.operators.registry import match_projects, merge_batch, summarize_passes
 from paintflow.session import cached
 from paintflow.sources.scratch import materialize
-from paintflow.sources.store import Run, Snapshot, Store
+from paintflow.sources.store import Run, Snapshot, Store, Table
 
 SYNC_JOB = "pass_sync"
 REGISTRY_JOB = "body_registry"
@@ -55,16 +51,34 @@ def unmerged_passes(state: Snapshot) -> DataFrame:
     return landed_after(state, PASSES, watermark(state, REGISTRY))
 
 
-def fold_passes(
-    run: Run, passes: DataFrame, orders: DataFrame, now: datetime, method: str = "merge"
-) -> int:
+def partitions_to_rematch(run: Run, registry: Table, orders: Table) -> set[int]:
+    """The partitions of a registry in which some PIN's orders changed since it last matched them."""
+    earlier = catch_up(run, registry, [orders])
+    if are_unchanged(run, earlier, orders):
+        return set()
+    stored = run.changed_partitions(registry, run.at({}))
+    changed = run.changed_rows(orders, earlier) if earlier else None
+    if changed is None:
+        return stored
+    pins = changed.select(F.col("composite_pin_no").alias("vehicle_id"))
+    return stored.intersection(registry.partitions_of(pins.where(is_body("vehicle_id"))))
+
+
+def orders_within(run: Run, registry: Table, orders: Table, partitions: set[int]) -> DataFrame:
+    """The orders that can concern the bodies of those partitions."""
+    pinned = run.read(orders).withColumn("vehicle_id", F.col("composite_pin_no"))
+    return pinned.where(registry.partition().isin(partitions)).drop("vehicle_id")
+
+
+def fold_passes(run: Run, passes: DataFrame, now: datetime, method: str = "merge") -> int:
     """Take in the passes above the registry's watermark, and return how many bodies they concern.
 
     ``merge`` reads only the new passes and trusts that they are the newest. ``recompute`` reads
     all passes of the bodies concerned, so it is right under late arrivals too, provided that the
     log has not been purged. ``rebuild`` replaces the registry.
 
-    Project numbers are matched for every body, since an order can arrive after its body. The
+    Project numbers come from the stored orders. They are also matched anew wherever an order has
+    changed, since it can arrive after its body. No other partition of the registry is read. The
     watermark moves to the highest pass id, whatever that pass carried.
     """
     if method not in REGISTRY_METHODS:
@@ -78,25 +92,24 @@ def fold_passes(
     if method == "recompute" and not from_scratch:
         concerned = materialize(chosen.where(is_body("body_id")).select("body_id").distinct())
         chosen = lookup(settled, concerned, "body_id", "id", "left_semi")
-    version = next_version(run, REGISTRY, drops_rows=from_scratch)
-    stamps = {"etl_loaded_at": instant_literal(now), VERSION: version}
-    batch = summarize_passes(chosen).withColumns(stamps)
+    batch = summarize_passes(chosen).withColumn("etl_loaded_at", instant_literal(now))
+    partitions = partitions_to_rematch(run, REGISTRY, ORDERS)
     if from_scratch:
-        return run.replace(REGISTRY, match_projects(batch, orders)).count()
-
-    def updated(rows: DataFrame) -> DataFrame:
-        if method == "merge":
-            rows = merge_batch(rows, batch, keep=["etl_loaded_at"])
-        else:
-            rows = upsert(rows, batch, REGISTRY.key, keep=["etl_loaded_at", "project_vehicle_no"])
-        stamp = F.when(F.col("renumbered"), version).otherwise(F.col(VERSION))
-        matched = match_projects(rows, orders, "renumbered")
-        return matched.withColumn(VERSION, stamp).drop("renumbered")
+        return run.replace(REGISTRY, match_projects(batch, run.read(ORDERS))).count()
+    if highest is None and not partitions:
+        return 0
 
     with cached(batch):
-        bodies = batch.count()
-        run.update(REGISTRY, bodies_to_rewrite(run.read(REGISTRY), batch, orders), updated)
-    return bodies
+        bodies = dict(batch.groupBy(REGISTRY.partition()).count().collect())
+        if partitions := partitions | set(bodies):
+            rows, loaded = run.read(REGISTRY, partitions), ["etl_loaded_at"]
+            if method == "merge":
+                rows = merge_batch(rows, batch, keep=loaded)
+            else:
+                rows = upsert(rows, batch, REGISTRY.key, keep=[*loaded, "project_vehicle_no"])
+            orders = orders_within(run, REGISTRY, ORDERS, partitions)
+            run.replace(REGISTRY, match_projects(rows, orders), partitions)
+    return sum(bodies.values())
 
 
 def refresh_registry(
@@ -113,7 +126,8 @@ def refresh_registry(
     """
     with store.run(REGISTRY_JOB) as run:
         run.report(watermark_before=watermark(run, REGISTRY))
-        bodies = fold_passes(run, passes, merge_orders(run, orders), now, method)
+        merge_orders(run, orders)
+        bodies = fold_passes(run, passes, now, method)
         if with_fact:
             update_enriched(run)
         run.report(

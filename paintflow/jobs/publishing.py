@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql.types import StructType
 
 from paintflow.jobs.glossary import COLUMN_COMMENTS, TABLE_COMMENTS
-from paintflow.jobs.tables import VERSION
+from paintflow.jobs.tables import RAW_SERIAL
 from paintflow.session import concurrently
 from paintflow.sources import catalog
 from paintflow.sources.store import PARTITION, Run, Store, Table
@@ -26,14 +26,15 @@ def publish(store: Store, database: str, published: Sequence[Table]) -> None:
 
 
 def _publish_table(run: Run, database: str, home: str, table: Table) -> None:
-    schema = StructType([field for field in run.schema(table) if field.name != VERSION])
+    schema = StructType([field for field in run.schema(table) if field.name != RAW_SERIAL])
     declare = partial(catalog.declare_table, run.spark, database, table.name)
     comments, locations = (TABLE_COMMENTS[table.name], COLUMN_COMMENTS), run.locations(table)
     if table.cluster_by is None:
         (location,) = locations
         declare(location, schema, *comments)
         return
-    declare(f"{home}/{table.name}", schema.add(PARTITION, "integer"), *comments, PARTITION)
+    declare(f"{home}/{table.name}", schema.add(PARTITION, "long"), *comments, PARTITION)
     mark = f"{table.name}.published_in.{database}"
-    catalog.point_partitions(run.spark, database, table.name, locations, run.marks.get(mark, ()))
-    run.marks[mark] = locations
+    known = run.at(run.marks.get(mark, {})).locations(table)
+    catalog.point_partitions(run.spark, database, table.name, locations, set(known))
+    run.marks[mark] = {table.name: run.version(table)}

@@ -1,14 +1,19 @@
 """The tables that the jobs keep in a store, and the marks that go with them."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from paintflow.schemas import REGISTRY_SCHEMA, SUMMARY_SCHEMA
+from paintflow import rules
+from paintflow.schemas import REGISTRY_SCHEMA
 from paintflow.sources.store import Run, Snapshot, Table
 
-# Ids are handed out in sequence, so the rows that change together have neighbouring ids.
-_BY_BODY = "xxhash64(left(vehicle_id, 8))"
-_BY_INSPECTION = "shiftright(history_id, 17)"
+# Ids are handed out in sequence, so the rows that change together have neighbouring ids. Vehicles
+# are clustered by their leading digits, which an order's PIN has too; misread ids are hashed.
+_LEADING = f"rtrim(left(ltrim(vehicle_id), {rules.BODY_RANGE_DIGITS}))"
+_BY_BODY = (
+    f"if({_LEADING} RLIKE '^{rules.BODY_PREFIX}[0-9]*$', try_cast({_LEADING} AS bigint), "
+    f"pmod(xxhash64({_LEADING}), {rules.MISREAD_ID_FOLDERS}))"
+)
+_BY_INSPECTION = f"history_id DIV {rules.INSPECTION_RANGE_IDS}"
 
 # Conveyor tracking and master data.
 POSITIONS = Table("positions", ("id",), "shiftright(id, 16)")
@@ -22,6 +27,7 @@ PASSES = Table("station_passes", ("id",))
 ORDERS = Table("project_orders", ("project_vehicle_no",))
 REGISTRY = Table("body_registry", ("vehicle_id",), _BY_BODY)
 LIVE_REGISTRY = Table("live_body_registry", ("vehicle_id",), _BY_BODY)
+LIVE_ORDERS = Table("live_project_orders", ("project_vehicle_no",))
 THROUGHPUT = Table(
     "station_throughput",
     ("rw_station_id", "hour_start"),
@@ -39,12 +45,12 @@ LANDED_CODES = Table("landed_code_dictionary", ("id",))
 CARRIER_POSITIONS = Table("fct_position_current_all", ("position_id",))
 VEHICLE_POSITIONS = Table("fct_vehicle_position_current", ("vehicle_id",))
 ABNORMAL_POSITIONS = Table("fct_abnormal_vehicle_current", ("position_id",))
-DETECTIONS = Table("fct_vehicle_defect_detection", ("history_id",))
+DETECTIONS = Table("fct_vehicle_defect_detection", ("history_id",), _BY_BODY)
 ENRICHED = Table("fct_vehicle_defect_enriched", ("vehicle_id", "history_id"), _BY_BODY)
 RECOMPUTED_BODIES = Table("recomputed_bodies", ("vehicle_id",))
 AREA_DIMENSION = Table("dim_process_area", ("process_area_name",))
-VEHICLE_PROFILES = Table("dim_vehicle_profile", ("vehicle_id",))
-QUALITY_MART = Table("mart_vehicle_quality_360", ("vehicle_id", "history_id"))
+VEHICLE_PROFILES = Table("dim_vehicle_profile", ("vehicle_id",), _BY_BODY)
+QUALITY_MART = Table("mart_vehicle_quality_360", ("vehicle_id", "history_id"), _BY_BODY)
 ABNORMAL_MART = Table("mart_abnormal_vehicle_current", ("position_id",))
 OVERVIEW_MART = Table("mart_position_current_overview", ("position_id",))
 FRESHNESS = Table("source_freshness", ("source_name",))
@@ -55,10 +61,9 @@ REJECTED_ROWS = Table("rejected_rows")
 SKIPPED_ENTRIES = Table("skipped_dictionary_entries")
 SKIPPED_MODELS = Table("skipped_model_entries")
 
-# Rows of the registry and the summary record the table version that last wrote them.
-VERSION = "table_version"
-STORED_REGISTRY = f"{REGISTRY_SCHEMA}, etl_loaded_at timestamp, {VERSION} bigint"
-STORED_SUMMARY = f"{SUMMARY_SCHEMA}, {VERSION} bigint"
+STORED_REGISTRY = f"{REGISTRY_SCHEMA}, etl_loaded_at timestamp"
+# The stored detection fact also has each serial as it was read, but does not publish it.
+RAW_SERIAL = "raw_serial"
 
 
 def watermark(snapshot: Snapshot, table: Table) -> int | None:
@@ -70,20 +75,24 @@ def move_watermark(run: Run, table: Table, value: int | None) -> None:
     run.marks[f"{table.name}.watermark"] = value
 
 
-def current_version(snapshot: Snapshot, table: Table) -> int:
-    return snapshot.marks.get(f"{table.name}.version", 0)
+def catch_up(run: Run, table: Table, inputs: Sequence[Table]) -> Snapshot | None:
+    """Note that a table is being built from the present inputs, and give those of last time.
+
+    None means that it has to be built from scratch.
+    """
+    before = run.marks.get(_built_from(table))
+    run.marks[_built_from(table)] = {source.name: run.version(source) for source in inputs}
+    return run.at(before) if before else None
+
+
+def forget_inputs(run: Run, table: Table) -> None:
+    """Note that a table's rows came from elsewhere, so that nothing is assumed about them."""
+    run.marks[_built_from(table)] = None
 
 
-def next_version(run: Run, table: Table, drops_rows: bool = False) -> Column:
-    """Start a new version of a table, and give the value to stamp its changed rows with."""
-    version = run.count_up(f"{table.name}.version")
-    if drops_rows:
-        run.marks[f"{table.name}.dropped_rows_in"] = version
-    return F.lit(version).cast("bigint")
+def are_unchanged(run: Run, earlier: Snapshot | None, *inputs: Table) -> bool:
+    return earlier is not None and all(run.version(t) == earlier.version(t) for t in inputs)
 
 
-def changed_since(snapshot: Snapshot, table: Table, version: int) -> DataFrame | None:
-    """The rows written after ``version``, or None if rows may have been dropped since then."""
-    if snapshot.marks.get(f"{table.name}.dropped_rows_in", 0) > version:
-        return None
-    return snapshot.read(table).where(F.col(VERSION) > version)
+def _built_from(table: Table) -> str:
+    return f"{table.name}.built_from"

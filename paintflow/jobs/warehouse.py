@@ -1,6 +1,6 @@
 """The warehouse refresh: landing copies, registry, facts, dimensions and marts in one run."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from datetime import datetime
 from functools import partial
@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import instant_literal
 from paintflow.jobs import tables
-from paintflow.jobs.enriched import update_enriched
+from paintflow.jobs.enriched import inspections_within, update_detections, update_enriched
 from paintflow.jobs.passes import fold_passes, unmerged_passes
 from paintflow.jobs.publishing import publish
 from paintflow.operators import dimensions, facts, marts
 from paintflow.operators.merge import union_all, upsert
 from paintflow.operators.monitoring import freshness_marks
+from paintflow.schemas import SUMMARY_SCHEMA
 from paintflow.session import background
 from paintflow.sources.store import Run, Snapshot, Store, Table
 from paintflow.sources.tables import Source
 
 JOB = "warehouse"
+# The versions whose keys were last found unique. Other jobs write some of these tables too.
+_VERIFIED = "warehouse.verified"
 MARTS = (tables.QUALITY_MART, tables.ABNORMAL_MART, tables.OVERVIEW_MART)
 WAREHOUSE_TABLES = (
     tables.REGISTRY,
@@ -52,21 +55,26 @@ def refresh_warehouse(
 
     The passes and the defect summary are the store's own, unless others are given. All tables
     change together or not at all. With ``database``, they are then published under that name.
+
+    A table whose inputs are unchanged is left alone, and of those that grow with the plant's
+    history only the partitions with a change are rewritten, so ``etl_loaded_at`` can be older.
     """
     with store.run(JOB) as run:
         with background(store.spark) as start:
-            for table, rows in _start_tables(start, run, source, passes, summary, now).items():
-                if table in WAREHOUSE_TABLES:
-                    start(_verify_key, table, rows)
-        run.report(message=f"refreshed {len(WAREHOUSE_TABLES)} tables")
+            _start_tables(start, run, source, passes, summary, now)
+        before = run.at(run.marks.get(_VERIFIED, {}))
+        run.marks[_VERIFIED] = {table.name: run.version(table) for table in WAREHOUSE_TABLES}
+        written = [t for t in WAREHOUSE_TABLES if not tables.are_unchanged(run, before, t)]
+        _verify_keys({table: run.read_beyond(table, before) for table in written})
+        run.report(message=f"refreshed {len(written)} of {len(WAREHOUSE_TABLES)} tables")
     if database:
         publish(store, database, WAREHOUSE_TABLES)
 
 
-def record_freshness(run: Run, positions: DataFrame, summary: DataFrame, now: datetime) -> None:
+def record_freshness(run: Run, marks: DataFrame, now: datetime) -> None:
     """Upsert the marks that tell how fresh the sources are."""
-    marks = freshness_marks(positions, summary).withColumn("updated_at", instant_literal(now))
-    known = run.declare(tables.FRESHNESS, marks.schema)
+    marks = marks.withColumn("updated_at", instant_literal(now))
+    known = run.read_declared(tables.FRESHNESS, marks.schema)
     run.replace(tables.FRESHNESS, upsert(known, marks, tables.FRESHNESS.key))
 
 
@@ -110,54 +118,117 @@ def _start_tables(
     passes: DataFrame | None,
     given_summary: DataFrame | None,
     now: datetime,
-) -> dict[Table, Future]:
-    """Start writing every table, each as soon as the tables that it reads are stored."""
-    stored: dict[Table, Future] = {}
+) -> None:
+    """Start bringing every table up to date, each as soon as the tables that it reads are."""
+    done: dict[Table, Future] = {}
 
-    def step(table: Table, work: Callable[..., object], *inputs: Future) -> Future:
-        def finished() -> DataFrame:
-            work(*(rows.result() for rows in inputs))
-            return run.read(table)
+    def step(table: Table, work: Callable[[], object], *inputs: Table) -> None:
+        def when_ready() -> None:
+            for needed in inputs:
+                done[needed].result()
+            work()
 
-        stored[table] = start(finished)
-        return stored[table]
+        done[table] = start(when_ready)
 
-    def build(table: Table, operator: Callable[..., DataFrame], *inputs: Future) -> Future:
-        return step(table, lambda *frames: run.replace(table, operator(*frames)), *inputs)
+    def land(table: Table, name: str) -> None:
+        step(table, lambda: run.refresh(table, source(name)))
 
     def land_summary() -> None:
         if given_summary is not None:
-            version = tables.next_version(run, tables.SUMMARY, drops_rows=True)
-            run.replace(tables.SUMMARY, given_summary.withColumn(tables.VERSION, version))
+            run.refresh(tables.SUMMARY, given_summary)
+        run.declare(tables.SUMMARY, SUMMARY_SCHEMA)
 
-    def profiles(*frames: DataFrame) -> DataFrame:
-        rows = dimensions.vehicle_profiles(*frames)
-        return rows.withColumn("etl_loaded_at", instant_literal(now))
+    def build(table: Table, operator: Callable[..., DataFrame], *inputs: Table) -> None:
+        step(table, partial(_rebuild_if_stale, run, table, operator, inputs), *inputs)
 
+    landed, areas, codes = tables.LANDED_POSITIONS, tables.LANDED_AREAS, tables.LANDED_CODES
+    carriers, abnormal = tables.CARRIER_POSITIONS, tables.ABNORMAL_POSITIONS
+    positions, history = tables.VEHICLE_POSITIONS, (tables.REGISTRY, tables.DETECTIONS)
     log = unmerged_passes(run) if passes is None else passes
-    orders = build(tables.ORDERS, partial(source, "project_orders"))
-    landed = build(tables.LANDED_POSITIONS, partial(source, "rb_positions"))
-    areas = build(tables.LANDED_AREAS, partial(source, "process_areas"))
-    codes = build(tables.LANDED_CODES, partial(source, "code_dictionary"))
-    summary = step(tables.SUMMARY, land_summary)
-    registry = step(tables.REGISTRY, partial(fold_passes, run, log, now=now), orders)
-
-    carriers = build(tables.CARRIER_POSITIONS, facts.carrier_positions, landed, orders)
-    positions = build(tables.VEHICLE_POSITIONS, facts.vehicle_positions, carriers)
-    abnormal = build(tables.ABNORMAL_POSITIONS, facts.abnormal_positions, carriers)
-    build(tables.DETECTIONS, facts.detections, summary)
-    step(tables.ENRICHED, lambda *_: update_enriched(run), registry, summary)
+
+    land(tables.ORDERS, "project_orders")
+    land(landed, "rb_positions")
+    land(areas, "process_areas")
+    land(codes, "code_dictionary")
+    step(tables.SUMMARY, land_summary)
+    step(tables.REGISTRY, partial(fold_passes, run, log, now), tables.ORDERS)
+
+    build(carriers, facts.carrier_positions, landed, tables.ORDERS)
+    build(positions, facts.vehicle_positions, carriers)
+    build(abnormal, facts.abnormal_positions, carriers)
+    step(tables.DETECTIONS, partial(update_detections, run), tables.SUMMARY)
+    step(tables.ENRICHED, partial(update_enriched, run), *history)
 
     build(tables.AREA_DIMENSION, partial(dimensions.process_areas, now=now), areas)
-    build(tables.VEHICLE_PROFILES, profiles, positions, summary, registry, codes)
-    build(tables.QUALITY_MART, marts.vehicle_quality, registry, summary, positions, codes)
+    step(tables.VEHICLE_PROFILES, partial(_update_profiles, run, now), *history, positions, codes)
+    step(tables.QUALITY_MART, partial(_update_quality_mart, run), tables.ENRICHED, positions, codes)
     build(tables.ABNORMAL_MART, marts.abnormal_vehicles, abnormal, areas, codes)
     build(tables.OVERVIEW_MART, marts.position_overview, carriers, areas, codes)
-    step(tables.FRESHNESS, partial(record_freshness, run, now=now), landed, summary)
-    return stored
+    step(tables.FRESHNESS, partial(_update_freshness, run, now), landed, tables.SUMMARY)
+
+
+def _rebuild_if_stale(
+    run: Run, table: Table, operator: Callable[..., DataFrame], inputs: Sequence[Table]
+) -> None:
+    if not tables.are_unchanged(run, tables.catch_up(run, table, inputs), *inputs):
+        run.replace(table, operator(*map(run.read, inputs)))
+
 
+def _update_profiles(run: Run, now: datetime) -> None:
+    def profiles(partitions: set[int] | None, positions: DataFrame, codes: DataFrame) -> DataFrame:
+        history = inspections_within(run, partitions), run.read(tables.REGISTRY, partitions)
+        rows = dimensions.vehicle_profiles(positions, *history, codes)
+        return rows.withColumn("etl_loaded_at", instant_literal(now))
+
+    _update_by_vehicle(run, tables.VEHICLE_PROFILES, [tables.REGISTRY, tables.DETECTIONS], profiles)
+
+
+def _update_quality_mart(run: Run) -> None:
+    def mart(partitions: set[int] | None, positions: DataFrame, codes: DataFrame) -> DataFrame:
+        return marts.quality_of_fact(run.read(tables.ENRICHED, partitions), positions, codes)
+
+    _update_by_vehicle(run, tables.QUALITY_MART, [tables.ENRICHED], mart)
 
-def _verify_key(table: Table, rows: Future) -> None:
-    repeated = rows.result().groupBy(*table.key).count().where(F.col("count") > 1).count()
-    if repeated:
-        raise RepeatedKeyError(f"{repeated} repeated keys in {table.name}")
+
+def _update_by_vehicle(
+    run: Run, table: Table, clustered: Sequence[Table], build: Callable[..., DataFrame]
+) -> None:
+    """Rebuild the partitions in which a ``clustered`` input changed or a vehicle moved.
+
+    A change of the code names concerns all of them.
+    """
+    positions, codes = tables.VEHICLE_POSITIONS, tables.LANDED_CODES
+    earlier = tables.catch_up(run, table, [*clustered, positions, codes])
+    if tables.are_unchanged(run, earlier, *clustered, positions, codes):
+        return
+    has_same_names = tables.are_unchanged(run, earlier, codes)
+    moved = run.changed_rows(positions, earlier) if has_same_names else None
+    if moved is None:
+        run.replace(table, build(None, run.read(positions), run.read(codes)))
+        return
+    rewritten = (run.changed_partitions(source, earlier) for source in clustered)
+    if partitions := set(table.partitions_of(moved)).union(*rewritten):
+        nearby = run.read(positions).where(table.partition().isin(partitions))
+        run.replace(table, build(partitions, nearby, run.read(codes)), partitions)
+
+
+def _update_freshness(run: Run, now: datetime) -> None:
+    inputs = tables.LANDED_POSITIONS, tables.SUMMARY
+    is_same = tables.are_unchanged(run, tables.catch_up(run, tables.FRESHNESS, inputs), *inputs)
+    marks = run.read(tables.FRESHNESS) if is_same else freshness_marks(*map(run.read, inputs))
+    record_freshness(run, marks, now)
+
+
+def _verify_keys(written: Mapping[Table, DataFrame]) -> None:
+    """Check, in one job, that no key is repeated in the folders written since the last check."""
+
+    def keys_of(table: Table) -> DataFrame:
+        parts = (F.col(name).cast("string").alias(f"key_{n}") for n, name in enumerate(table.key))
+        return written[table].select(F.lit(table.name).alias("name"), *parts)
+
+    if not written:
+        return
+    keys = union_all(map(keys_of, written))
+    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
+    if faults := sorted(repeated.groupBy("name").count().collect()):
+        raise RepeatedKeyError(", ".join(f"{n} repeated keys in {name}" for name, n in faults))

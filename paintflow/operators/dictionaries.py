@@ -134,7 +134,7 @@ def in_process_order(codes: DataFrame) -> DataFrame:
 
 
 def with_code_names(
-    df: DataFrame, dictionary: DataFrame, names: Mapping[str, tuple[str, str]], row_id: str
+    df: DataFrame, dictionary: DataFrame, names: Mapping[str, tuple[str, str]], row_id: Column | str
 ) -> DataFrame:
     """Add a name column for each ``name: (kind, code column)``. Unknown codes give null.
 

@@ -100,7 +100,7 @@ def abnormal_positions(carriers: DataFrame) -> DataFrame:
     return with_abnormal_reason(carriers.where(_is_abnormal()))
 
 
-def detections(summary: DataFrame) -> DataFrame:
+def detections(summary: DataFrame, *more: Column) -> DataFrame:
     """``fct_vehicle_defect_detection``: every inspection that names a vehicle."""
     return identified(summary).select(
         "history_id",
@@ -113,6 +113,7 @@ def detections(summary: DataFrame) -> DataFrame:
         "tunnel",
         "cycle_no",
         *COUNT_COLUMNS,
+        *more,
     )
 
 

@@ -16,6 +16,8 @@ _NAMES = {
     "tracking_color_name": ("color", "color_code"),
     "platform_name": ("platform", "platform_code"),
 }
+_PLACE = ("process_area", "plc", "rb_index", "full_rb_code", "carrier_id", "carrier_type")
+_PLACE_TIMES = ("position_created_at", "vehicle_updated_at")
 _POSITION_MART_COLUMNS = (
     "position_id",
     "vehicle_id",
@@ -52,12 +54,25 @@ def vehicle_quality(
 
     Everything that depends on the body alone is joined before its inspections multiply the rows.
     """
-    place = ("process_area", "plc", "rb_index", "full_rb_code", "carrier_id", "carrier_type")
-    times = ("position_created_at", "vehicle_updated_at")
-    history = (*PASS_HISTORY, "retention_checkpoint_station", "retention_checkpoint_pass_at")
-    located = registry.join(positions.select("vehicle_id", *place, *times), "vehicle_id", "left")
+    located = registry.join(_places(positions), "vehicle_id", "left")
     bodies = with_code_names(located, dictionary, _NAMES, "vehicle_id")
-    return with_inspections(bodies, summary).select(
+    return _quality_columns(with_inspections(bodies, summary))
+
+
+def quality_of_fact(enriched: DataFrame, positions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``vehicle_quality`` for when the enriched fact is stored already."""
+    row_id = F.struct("vehicle_id", "history_id")
+    located = lookup(enriched, _places(positions), "vehicle_id", row_id)
+    return _quality_columns(with_code_names(located, dictionary, _NAMES, row_id))
+
+
+def _places(positions: DataFrame) -> DataFrame:
+    return positions.select("vehicle_id", *_PLACE, *_PLACE_TIMES)
+
+
+def _quality_columns(rows: DataFrame) -> DataFrame:
+    history = (*PASS_HISTORY, "retention_checkpoint_station", "retention_checkpoint_pass_at")
+    return rows.select(
         "vehicle_id",
         *INSPECTION_COLUMNS.values(),
         "has_defect_record",
@@ -71,9 +86,9 @@ def vehicle_quality(
         "rework_flag",
         "project_vehicle_no",
         *(F.col(name).alias(f"carbody_{name}") for name in history),
-        *place,
+        *_PLACE,
         "carrier_type_name_cn",
-        *times,
+        *_PLACE_TIMES,
     )
 
 

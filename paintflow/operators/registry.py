@@ -119,27 +119,16 @@ def orders_by_pin(orders: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def match_projects(registry: DataFrame, orders: DataFrame, changed: str | None = None) -> DataFrame:
-    """Give bodies the number of their project order. A body without an order keeps what it had.
-
-    ``changed`` names a column to add that tells whether the body's number is a new one.
-    """
+def match_projects(registry: DataFrame, orders: DataFrame) -> DataFrame:
+    """Give bodies the number of their project order. A body without an order keeps what it had."""
     numbers = orders_by_pin(orders).withColumnRenamed("project_vehicle_no", "ordered_no")
-    number = F.coalesce("ordered_no", "project_vehicle_no")
-    flag = {changed: ~number.eqNullSafe(F.col("project_vehicle_no"))} if changed else {}
     return (
         registry.join(numbers, order_pin("vehicle_id") == F.col("pin"), "left")
-        .withColumns({"project_vehicle_no": number, **flag})
+        .withColumn("project_vehicle_no", F.coalesce("ordered_no", "project_vehicle_no"))
         .drop("pin", "ordered_no")
     )
 
 
-def bodies_to_rewrite(registry: DataFrame, batch: DataFrame, orders: DataFrame) -> DataFrame:
-    """The ids of a batch's bodies, and of known bodies that the orders give a new number."""
-    renumbered = match_projects(registry, orders, "renumbered").where("renumbered")
-    return batch.select("vehicle_id").union(renumbered.select("vehicle_id"))
-
-
 def merge_batch(registry: DataFrame, batch: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Merge the summary of newly arrived passes into the registry, trusting arrival order.
 

@@ -9,6 +9,7 @@ from paintflow.jobs.passes import refresh_registry
 from paintflow.jobs.publishing import publish
 from paintflow.operators import dimensions, facts
 from paintflow.operators.merge import union_all
+from paintflow.operators.monitoring import freshness_marks
 from paintflow.plans.plant import AS_OF, Plant
 from paintflow.schemas import REGISTRY_COLUMNS
 from paintflow.sources.catalog import describe_table
@@ -57,7 +58,7 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """Store and give the latest position update, inspection time and inspection id."""
     plant = Plant(spark, data_dir)
     with plant.trial_store().run("source_freshness") as run:
-        warehouse.record_freshness(run, plant.positions, plant.headers, now)
+        warehouse.record_freshness(run, freshness_marks(plant.positions, plant.headers), now)
     return run.read(tables.FRESHNESS).drop("updated_at")
 
 

@@ -68,3 +68,10 @@ FAILED_LABEL = "不合格"
 DEFAULT_DEVICE_TYPE = "advise"
 UNASSIGNED_AREA = "待填充"
 DEFAULT_CARRIER_TYPE = "Topcoat Skid"
+
+# How stored tables are divided into folders, of which a batch rewrites only those that it touches:
+# bodies by this many leading digits of their id (10,000 serials to a folder), other vehicle ids
+# by hash, and inspections by ranges of this many ids. Choose them before a store is first filled.
+BODY_RANGE_DIGITS = 9
+MISREAD_ID_FOLDERS = 2
+INSPECTION_RANGE_IDS = 2**17

@@ -1,10 +1,11 @@
 """Parquet tables whose rows, watermarks and log entry take effect together.
 
-A run writes only to new folders. When it ends it adds one small JSON record that holds its log
-entry, the folders that now make up each table, and the marks (watermarks and other job state).
-Readers follow the newest record, so a run that fails or is stopped changes nothing. Nothing is
-ever overwritten or deleted. Several processes may write to one store if its file system has an
-atomic rename that does not overwrite, as HDFS has.
+A run writes only to new folders, and a new version of a table is a small file that lists its
+folders. When the run ends it adds one JSON record of a fixed size that holds its log entry, each
+table's version, and the marks (watermarks and other job state). Readers follow the newest record,
+so a run that fails or is stopped changes nothing. Nothing is ever overwritten or deleted. Several
+processes may write to one store if its file system has an atomic rename that does not overwrite,
+as HDFS has.
 """
 
 import json
@@ -13,7 +14,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache
+from functools import cache, lru_cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ from paintflow.schemas import SOURCE_SCHEMAS
 from paintflow.session import concurrently
 from paintflow.sources.files import Folder
 
-PARTITION_COUNT = 256
 PARTITION = "partition_no"
+_VERSIONS = "table.versions"
 _RECORDING = threading.Lock()
 _parse_schema = cache(StructType.fromDDL)
 
@@ -35,7 +36,7 @@ class Table:
     """A stored table.
 
     ``cluster_by`` is an integer SQL expression of the key that is equal for rows which tend to
-    change together. It picks one of ``PARTITION_COUNT`` folders, and an update rewrites only
+    change together. Each of its values has a folder, a partition, and an update rewrites only
     those that it touches.
     """
 
@@ -44,7 +45,7 @@ class Table:
     cluster_by: str | None = None
 
     def partition(self) -> Column:
-        return F.expr(f"pmod(coalesce({self.cluster_by}, 0), {PARTITION_COUNT}) AS {PARTITION}")
+        return F.expr(f"bigint(coalesce({self.cluster_by}, 0)) AS {PARTITION}")
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which these keys lie."""
@@ -67,10 +68,18 @@ class Snapshot:
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
+    def version(self, table: Table) -> str | None:
+        """A name that changes whenever the table is written."""
+        return self.tables.get(table.name)
+
+    def at(self, versions: Mapping[str, str]) -> "Snapshot":
+        """Tables as they were in earlier versions."""
+        return Snapshot(self.spark, self._data, versions, {})
+
     def schema(self, table: Table) -> StructType:
         if not self.has(table):
             raise LookupError(f"table {table.name} has not been stored in {self._data.path}")
-        return _parse_schema(self.tables[table.name]["schema"])
+        return _parse_schema(_listing(self._data, self.version(table))["schema"])
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows, or those of some of its partitions."""
@@ -80,16 +89,40 @@ class Snapshot:
         """The rows of an unclustered table without those of its first ``skip`` writes."""
         return self._scan(self.schema(table), self._folders(table)[skip:])
 
+    def read_beyond(self, table: Table, other: "Snapshot") -> DataFrame:
+        """The rows of those folders that the other snapshot's version of the table lacks."""
+        return self._scan(self.schema(table), self._folders_beyond(table, other))
+
+    def changed_partitions(self, table: Table, earlier: "Snapshot") -> set[int]:
+        """The partitions that were written or emptied since. No row is read."""
+        return set(map(_partition_of, {*self._folders(table)} ^ {*earlier._folders(table)}))
+
+    def changed_rows(self, table: Table, earlier: "Snapshot") -> DataFrame | None:
+        """The rows that only one of two versions has, and whether that ``is_current``.
+
+        Only folders that differ are read. The result is None if the columns have changed, or if
+        housekeeping has removed a folder of the earlier version.
+        """
+        replaced = earlier._folders_beyond(table, self)
+        if earlier.schema(table) != self.schema(table) or not all(map(self._data.exists, replaced)):
+            return None
+        new = self.read_beyond(table, earlier).withColumn("_sign", F.lit(1))
+        both = new.union(earlier.read_beyond(table, self).withColumn("_sign", F.lit(-1)))
+        balance = both.groupBy(*self.schema(table).names).agg(F.sum("_sign").alias("_sign"))
+        changed = balance.where(F.col("_sign") != 0)
+        return changed.withColumn("is_current", F.col("_sign") > 0).drop("_sign")
+
     def locations(self, table: Table) -> list[str]:
         """The paths of the table's folders. Those of a clustered table end in their partition."""
         return [f"{self._data.path}/{folder}" for folder in self._folders(table)]
 
     def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
-        folders = self.tables[table.name]["folders"] if self.has(table) else []
-        if partitions is None:
-            return folders
-        endings = tuple(f"/{PARTITION}={number}" for number in partitions)
-        return [folder for folder in folders if folder.endswith(endings)]
+        folders = _listing(self._data, self.version(table))["folders"] if self.has(table) else []
+        wanted = None if partitions is None else set(partitions)
+        return [folder for folder in folders if wanted is None or _partition_of(folder) in wanted]
+
+    def _folders_beyond(self, table: Table, other: "Snapshot") -> list[str]:
+        return sorted({*self._folders(table)} - {*other._folders(table)})
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -115,12 +148,16 @@ class Run(Snapshot):
         self.marks[mark] = self.marks.get(mark, 0) + 1
         return self.marks[mark]
 
-    def declare(self, table: Table, schema: StructType | str) -> DataFrame:
+    def declare(self, table: Table, schema: StructType | str) -> None:
         """Create the table empty, or add the columns that it lacks. No file is rewritten."""
         wanted = _parse_schema(schema) if isinstance(schema, str) else schema
         known = self.schema(table) if self.has(table) else StructType()
         added = [field for field in wanted if field.name not in known.names]
-        self._point(table, StructType(known.fields + added), self._folders(table))
+        if added:
+            self._point(table, StructType(known.fields + added), self._folders(table))
+
+    def read_declared(self, table: Table, schema: StructType | str) -> DataFrame:
+        self.declare(table, schema)
         return self.read(table)
 
     def replace(
@@ -130,6 +167,15 @@ class Run(Snapshot):
         replaced = set(self._folders(table, partitions))
         return self._write(table, rows, [f for f in self._folders(table) if f not in replaced])
 
+    def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table, unless it holds just these rows already and so can keep its version."""
+        if self.has(table) and self.read(table).dtypes == rows.dtypes:
+            stored = self.read(table).withColumn("_sign", F.lit(-1))
+            both = stored.union(rows.withColumn("_sign", F.lit(1))).groupBy(*rows.columns)
+            if both.agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0).isEmpty():
+                return self.read(table)
+        return self.replace(table, rows)
+
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, lambda table: self.replace(table, contents[table]), contents)
@@ -137,6 +183,11 @@ class Run(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, kept=self._folders(table))
 
+    def join_appended(self, table: Table, skip: int) -> None:
+        """Rewrite all but the first ``skip`` writes of an unclustered table as one."""
+        rows = self.read_appended(table, skip).hint("rebalance")
+        self._write(table, rows, kept=self._folders(table)[:skip])
+
     def update(
         self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -164,7 +215,10 @@ class Run(Snapshot):
         return self._scan(rows.schema, written)
 
     def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        self.tables[table.name] = {"schema": schema.toNullable().toDDL(), "folders": folders}
+        version = uuid4().hex
+        listing = {"version": version, "schema": schema.toNullable().toDDL(), "folders": folders}
+        self._data.create_file(f"{_VERSIONS}/{version}.json", json.dumps(listing).encode())
+        self.tables[table.name] = version
 
 
 class Store:
@@ -183,18 +237,24 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
-    def log(self) -> DataFrame:
-        """One row per run, in the layout of ``refresh_log``."""
-        return self._read_records(SOURCE_SCHEMAS["refresh_log"])
+    def log(self, last: int | None = None) -> DataFrame:
+        """One row per run, or for each of the ``last`` runs, in the layout of ``refresh_log``."""
+        return self._read_records(SOURCE_SCHEMAS["refresh_log"], last)
 
     def superseded_folders(self, keep_runs: int = 100) -> DataFrame:
         """The folders that none of the last ``keep_runs`` runs uses, for housekeeping to remove."""
         if keep_runs < 1:
             raise ValueError("keep_runs must be positive")
-        records = self._read_records("id bigint, tables map<string, struct<folders array<string>>>")
-        folder = F.explode(F.flatten(F.map_values("tables")["folders"])).alias("folder")
+        records = self._read_records("id bigint, tables map<string, string>")
+        layout, home = "version string, folders array<string>", f"{self._data.path}/{_VERSIONS}"
+        if self._data.exists(_VERSIONS):
+            listings = self.spark.read.schema(layout).json(home)
+        else:
+            listings = self.spark.createDataFrame([], layout)
+        uses = records.select("id", F.explode(F.map_values("tables")).alias("version"))
         return (
-            records.select("id", folder)
+            listings.join(uses.groupBy("version").agg(F.max("id").alias("id")), "version")
+            .select("id", F.explode("folders").alias("folder"))
             .groupBy(F.concat(F.lit(f"{self._data.path}/"), "folder").alias("folder"))
             .agg(F.max("id").alias("last_used_in"))
             .where(F.col("last_used_in") <= records.agg(F.max("id")).scalar() - keep_runs)
@@ -234,10 +294,12 @@ class Store:
                 }
                 return self._records.create_text(_record_name(last_id + 1), json.dumps(record))
 
-    def _read_records(self, schema: str) -> DataFrame:
-        if self._find_last_id() == 0:
+    def _read_records(self, schema: str, last: int | None = None) -> DataFrame:
+        ids, home = range(self._find_last_id(), 0, -1)[:last], self._records.path
+        if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).json(self._records.path)
+        paths = [home] if last is None else [f"{home}/{_record_name(run_id)}" for run_id in ids]
+        return self.spark.read.schema(schema).json(paths)
 
     def _snapshot(self, run_id: int) -> Snapshot:
         record = json.loads(self._records.read_text(_record_name(run_id))) if run_id else {}
@@ -255,6 +317,15 @@ class Store:
         return last_id
 
 
+@lru_cache(maxsize=256)
+def _listing(data: Folder, version: str) -> dict:
+    return json.loads(data.read_text(f"{_VERSIONS}/{version}.json"))
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _record_name(run_id: int) -> str:
     return f"{run_id:012d}.json"
 

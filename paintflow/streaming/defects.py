@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paintflow.jobs.tables import STORED_SUMMARY, SUMMARY, VERSION, WAITING_COUNTS, next_version
+from paintflow.jobs.tables import SUMMARY, WAITING_COUNTS
 from paintflow.operators.defects import (
     COUNT_COLUMNS,
     inspection_headers,
@@ -15,7 +15,7 @@ from paintflow.operators.defects import (
     with_model_names,
 )
 from paintflow.operators.merge import union_all
-from paintflow.schemas import SUMMARY_COLUMNS
+from paintflow.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from paintflow.session import background, cached
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches
@@ -40,11 +40,10 @@ def maintain_summary(
     def merge(run: Run, batch: DataFrame) -> None:
         arrived = batch.where(F.col("station").isNull()).select(*headers.columns)
         counted = tally_stations(batch.where(F.col("station").isNotNull()))
-        run.declare(SUMMARY, STORED_SUMMARY)
+        run.declare(SUMMARY, SUMMARY_SCHEMA)
         run.declare(WAITING_COUNTS, counted.schema)
         news = union_all([with_model_names(arrived, model_map()), counted])
-        news = news.withColumn(VERSION, next_version(run, SUMMARY))
-        _add_up(run, news, SUMMARY.partitions_of(batch))
+        _add_up(run, news.withColumn("is_news", F.lit(True)), SUMMARY.partitions_of(batch))
 
     return merge_batches(union_all([headers, defects]), store, "live_defect_summary", merge, every)
 
@@ -55,11 +54,10 @@ def _add_up(run: Run, news: DataFrame, partitions: list[int]) -> None:
     has_arrived = F.col("model").isNotNull()
     stacked = union_all([run.read(SUMMARY, partitions), run.read(WAITING_COUNTS, partitions), news])
     totals = stacked.groupBy("history_id").agg(
-        F.max_by(F.struct(*described), F.when(has_arrived, F.struct(VERSION))).alias("header"),
+        F.max_by(F.struct(*described), F.when(has_arrived, F.struct("is_news"))).alias("header"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNT_COLUMNS),
-        F.max(VERSION).alias(VERSION),
     )
-    with cached(totals.select("history_id", "header.*", *COUNT_COLUMNS, VERSION)) as rows:
+    with cached(totals.select("history_id", "header.*", *COUNT_COLUMNS)) as rows:
         waiting = rows.where(~has_arrived).select("history_id", *COUNT_COLUMNS)
         with background(run.spark) as start:
             start(run.replace, SUMMARY, rows.where(has_arrived), partitions)

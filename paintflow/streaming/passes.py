@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paintflow.analytics.flow import THROUGHPUT_COUNTS, hourly_throughput
-from paintflow.jobs.tables import LIVE_REGISTRY, THROUGHPUT
+from paintflow.jobs.passes import orders_within, partitions_to_rematch
+from paintflow.jobs.tables import LIVE_ORDERS, LIVE_REGISTRY, THROUGHPUT
 from paintflow.operators.registry import combine_digests, digest_passes, match_projects, spell_out
 from paintflow.session import cached
 from paintflow.sources.store import Run, Store
@@ -24,18 +25,15 @@ def maintain_registry(
     """
 
     def merge(run: Run, batch: DataFrame) -> None:
-        current_orders, digests = orders(), digest_passes(batch)
-
-        def combined(rows: DataFrame) -> DataFrame:
-            return match_projects(spell_out(combine_digests(rows, digests)), current_orders)
-
-        known = run.declare(LIVE_REGISTRY, spell_out(digests).schema)
-        unnumbered = spell_out(known.withColumnRenamed("project_vehicle_no", "stored_no"))
-        same_number = F.col("project_vehicle_no").eqNullSafe(F.col("stored_no"))
-        renumbered = match_projects(unnumbered, current_orders).where(~same_number)
+        digests = digest_passes(batch)
+        run.declare(LIVE_REGISTRY, spell_out(digests).schema)
+        run.refresh(LIVE_ORDERS, orders())
         with cached(digests):
-            bodies = digests.select("vehicle_id").union(renumbered.select("vehicle_id"))
-            run.update(LIVE_REGISTRY, bodies, combined)
+            rematched = partitions_to_rematch(run, LIVE_REGISTRY, LIVE_ORDERS)
+            if partitions := rematched.union(LIVE_REGISTRY.partitions_of(digests)):
+                bodies = spell_out(combine_digests(run.read(LIVE_REGISTRY, partitions), digests))
+                nearby = orders_within(run, LIVE_REGISTRY, LIVE_ORDERS, partitions)
+                run.replace(LIVE_REGISTRY, match_projects(bodies, nearby), partitions)
 
     return merge_batches(passes, store, "live_body_registry", merge, every)
 

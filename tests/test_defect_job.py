@@ -122,3 +122,12 @@ def test_retention_limits_rows_then_months_and_never_moves_the_watermark(spark,
         ("retention_applied", 2, 3 * 10**6),
         ("retention_noop", 0, 3 * 10**6),
     ]
+
+
+def test_a_refresh_sees_an_edited_file_of_model_names(spark, store, tmp_path):
+    source = source_of(spark, inspections=[an_inspection(1)])
+    settings = DefectSettings(model_files=(str(tmp_path / "models.json"),))
+    for name in ("Old", "New"):
+        (tmp_path / "models.json").write_text(f'[{{"model": 1, "type_name": "{name}"}}]')
+        defects.refresh_summary(store, source, NOW, settings)
+        assert values_of(store.read(SUMMARY), "type_name") == [name]

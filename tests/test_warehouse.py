@@ -100,7 +100,7 @@ def test_the_catalog_follows_moved_emptied_and_new_partitions_and_columns(spark,
 
 
 def test_publishing_from_several_threads_at_once_succeeds(spark, store):
-    published = [tables.SUMMARY, tables.DETECTIONS]
+    published = [tables.SUMMARY, tables.AREA_DIMENSION]
     with store.run("job") as run:
         run.replace_all(dict.fromkeys(published, spark.range(3).toDF("history_id")))
     concurrently(spark, lambda _: publish(store, "crowded", published), range(4))
