@@ -2,90 +2,100 @@
 
 The model is naive Bayes: a normal distribution per class and measurement, and the rate at which
 the automatic class is right. It is fitted by one aggregation, and a missing measurement simply
-gives no evidence, so nothing has to be imputed.
+gives no evidence, so nothing has to be imputed. The classes stay in a table, however many.
 """
 
-from dataclasses import dataclass
 from datetime import datetime
-from math import log
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.functions.lambdas import record
 from paintflow.functions.times import wall_clock_literal
 from paintflow.operators.defects import real_defects
 from paintflow.operators.joins import lookup
+from paintflow.sources.scratch import materialize
 
-MAX_CLASSES = 1_000
+CLASSES_PER_BLOCK = 500
+_EVIDENCE = ("subtype", "diameter", "size_px", "d_mesh")
 _MIN_VARIANCE = 1e-4
 # Distributed sums differ in their last bits. Figures cut to this many decimals are repeatable.
 _DECIMALS = 6
 
 
-@dataclass(frozen=True)
-class DefectClass:
-    """One class of the model.
-
-    ``normals`` has the mean and variance of each measurement. ``agreement`` is the log odds that
-    the class gains where the automatic class names it.
-    """
-
-    subtype: int
-    log_prior: float
-    normals: dict[str, tuple[float, float]]
-    agreement: float
-
-
 def measurements() -> dict[str, Column]:
     """Width and area on a log scale, and depth. Values that cannot be real are null."""
     raw = {"width": F.ln("diameter"), "area": F.ln("size_px"), "depth": F.col("d_mesh")}
     return {name: F.when(F.abs(value) < 1e6, value) for name, value in raw.items()}
 
 
-def fit_classes(defects: DataFrame) -> list[DefectClass]:
-    """Fit on the rows that have a ``subtype_manual``."""
-    moments = {"n": F.count, "mean": F.avg, "var": F.var_pop}
-    figures = [
-        F.struct(*(moment(value).alias(label) for label, moment in moments.items())).alias(name)
-        for name, value in measurements().items()
-    ]
-    agreed = F.count_if(F.col("subtype") == F.col("subtype_manual"))
-    rows = (
-        defects.where(F.col("subtype_manual").isNotNull())
-        .groupBy("subtype_manual")
-        .agg(F.count("*").alias("n"), agreed.alias("agreed"), *figures)
-        .orderBy("subtype_manual")
-        .take(MAX_CLASSES + 1)
-    )
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"subtype_manual has over {MAX_CLASSES} values, too many for classes")
-    pooled = {name: _pooled([row[name] for row in rows]) for name in measurements()}
-    return [
-        DefectClass(
-            row.subtype_manual,
-            log(row.n),
-            {name: _shrunk(row[name], *overall) for name, overall in pooled.items() if overall},
-            log((row.agreed + 1) / (row.n - row.agreed + 1) * max(len(rows) - 1, 1)),
+def fit_classes(defects: DataFrame) -> DataFrame:
+    """One row per ``subtype_manual``, with a ``mean`` and ``variance`` of each measurement.
+
+    ``agreement`` is the log odds that a class gains where the automatic class names it. Each class's
+    variance is widened by one row's worth of the overall spread.
+    """
+
+    def moments(value: Column) -> Column:
+        figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop}
+        return F.struct(*(figure(value).alias(name) for name, figure in figures.items()))
+
+    labelled = defects.where(F.col("subtype_manual").isNotNull())
+    rolled_up = materialize(
+        labelled.rollup("subtype_manual").agg(
+            F.count("*").alias("n"),
+            F.count_if(F.col("subtype") == F.col("subtype_manual")).alias("agreed"),
+            *(moments(value).alias(name) for name, value in measurements().items()),
         )
-        for row in rows
-    ]
+    )
+    is_class = F.col("subtype_manual").isNotNull()
+    classes, overall = rolled_up.where(is_class), rolled_up.where(~is_class)
+
+    def normal(name: str) -> Column:
+        own, pooled = F.col(name), overall.select(name).scalar()
+        variance = (F.coalesce(own.n * own.variance, F.lit(0.0)) + pooled.variance) / (own.n + 1)
+        return F.struct(
+            F.round(F.coalesce(own.mean, pooled.mean), _DECIMALS).alias("mean"),
+            F.round(F.greatest(variance, F.lit(_MIN_VARIANCE)), _DECIMALS).alias("variance"),
+        ).alias(name)
+
+    odds = (F.col("agreed") + 1) / (F.col("n") - F.col("agreed") + 1) * max(classes.count() - 1, 1)
+    return classes.select(
+        F.col("subtype_manual").alias("subtype"),
+        F.ln("n").alias("log_prior"),
+        F.ln(odds).alias("agreement"),
+        *map(normal, measurements()),
+    )
+
 
+def with_likeliest_class(findings: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``predicted_subtype``, which is null only if there are no classes.
 
-def most_likely(classes: list[DefectClass]) -> Column:
-    """The best class for a row of findings, or null if there are no classes."""
-    values = measurements()
+    Findings that measure alike are scored once, against the classes in blocks of a bounded size.
+    """
+    block_count = max(ceil(classes.count() / CLASSES_PER_BLOCK), 1)
+    block = F.pmod(F.hash("subtype"), F.lit(block_count)).alias("block")
+    blocks = classes.groupBy(block).agg(F.collect_list(F.struct(*classes.columns)).alias("classes"))
 
-    def scored(candidate: DefectClass) -> Column:
+    def scored(candidate: Column) -> Column:
         named = F.when(F.col("subtype") == candidate.subtype, candidate.agreement).otherwise(0.0)
         score = named + candidate.log_prior
-        for name, (mean, variance) in candidate.normals.items():
-            misfit = F.pow(values[name] - mean, 2) / variance + log(variance)
+        for name in measurements():
+            normal = candidate[name]
+            misfit = F.pow(F.col(name) - normal.mean, 2) / normal.variance + F.ln(normal.variance)
             score -= F.coalesce(misfit, F.lit(0.0)) / 2
-        return F.struct(score.alias("score"), F.lit(candidate.subtype).alias("subtype"))
-
-    if not classes:
-        return F.lit(None).cast("int")
-    return F.array_max(F.array(*map(scored, classes)))["subtype"]
+        return record(score=score, subtype=candidate.subtype)
+
+    keyed = findings.withColumn("evidence", F.to_json(F.struct(*_EVIDENCE)))
+    distinct = keyed.select("evidence", *_EVIDENCE).distinct().withColumns(measurements())
+    trials = distinct.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    best = (
+        lookup(trials, materialize(blocks), "block", "evidence", "inner")
+        .groupBy("evidence")
+        .agg(F.max(F.array_max(F.transform("classes", scored))).subtype.alias("predicted_subtype"))
+    )
+    return lookup(keyed, best, "evidence", None).drop("evidence")
 
 
 def classify_defects(
@@ -93,31 +103,12 @@ def classify_defects(
 ) -> DataFrame:
     """Learn from the defects of inspections before ``train_before``, and classify later ones."""
     is_past = F.col("date_time") < wall_clock_literal(train_before)
-    # Findings have no key and can be wholly repeated, so they are spread by where they were read.
-    row_id = F.spark_partition_id()
+    shown = ("history_id", "defect", "station", "subtype", "subtype_manual")
+    findings = real_defects(details).select(*dict.fromkeys(shown + _EVIDENCE))
 
     def defects_of(period: Column) -> DataFrame:
         chosen = inspections.where(period).select("history_id")
-        return lookup(real_defects(details), chosen, "history_id", row_id, "left_semi")
-
-    predicted = most_likely(fit_classes(defects_of(is_past))).alias("predicted_subtype")
-    return defects_of(~is_past).select(
-        "history_id", "defect", "station", "subtype", "subtype_manual", predicted
-    )
-
-
-def _pooled(figures: list[Row]) -> tuple[float, float] | None:
-    """Mean and variance over all classes, or None if the measurement was never seen."""
-    seen = [figure for figure in figures if figure.n]
-    if not seen:
-        return None
-    count = sum(figure.n for figure in seen)
-    mean = sum(figure.n * figure.mean for figure in seen) / count
-    return mean, sum(f.n * (f.var + (f.mean - mean) ** 2) for f in seen) / count
-
+        return lookup(findings, chosen, "history_id", None, "left_semi")
 
-def _shrunk(figure: Row, pooled_mean: float, pooled_variance: float) -> tuple[float, float]:
-    """A class's own figures, widened by one row's worth of the overall spread."""
-    mean = figure.mean if figure.n else pooled_mean
-    variance = (figure.n * (figure.var or 0.0) + pooled_variance) / (figure.n + 1)
-    return round(mean, _DECIMALS), round(max(variance, _MIN_VARIANCE), _DECIMALS)
+    classified = with_likeliest_class(defects_of(~is_past), fit_classes(defects_of(is_past)))
+    return classified.select(*shown, "predicted_subtype")

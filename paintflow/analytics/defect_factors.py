@@ -1,91 +1,46 @@
 """How much model, colour, tunnel and cycle each add to defects, adjusted for one another."""
 
 from collections.abc import Sequence
-from math import sqrt
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.analytics.linear_systems import solve
 from paintflow.sources.scratch import materialize
 
 FACTORS = ("model", "color_code", "tunnel", "cycle_no")
-# The model has one number per level and must fit in memory.
-MAX_LEVELS = 1_000_000
-# Spark solves the normal equations directly for up to this many features, and iterates beyond.
-DIRECT_SOLVER_LEVELS = 4_096
 
 
 def factor_multipliers(
-    counted: DataFrame,
-    factors: Sequence[str] = FACTORS,
-    penalty: float = 0.01,
-    direct_up_to: int = DIRECT_SOLVER_LEVELS,
+    counted: DataFrame, factors: Sequence[str] = FACTORS, penalty: float = 0.01
 ) -> DataFrame:
     """Ridge regression of ``ln(1 + defects)`` on the factors, as one multiplier per level.
 
     It minimises the mean squared error plus ``penalty`` times the sum of squared effects. Null is
-    a level, no level is dropped, and the ``intercept`` row is not penalised. Inspections that agree
-    on all factors are merged into one weighted row first, which leaves the optimum as it is.
+    a level, no level is dropped, and the ``intercept`` row is not penalised. The normal equations
+    only count how often two levels occur together, so there may be any number of levels.
     """
 
     def term(factor: str, value: Column) -> Column:
         text = value.cast("string").alias("level_text")
         return F.to_json(F.struct(F.lit(factor).alias("factor_name"), text))
 
+    intercept = term("intercept", F.lit(None))
     cells = materialize(
         counted.groupBy(*factors)
-        .agg(F.count("*").alias("weight"), F.avg(F.log1p("total_defect_count")).alias("label"))
-        .withColumn("levels", F.array(*(term(factor, F.col(factor)) for factor in factors)))
+        .agg(F.count("*").alias("n"), F.sum(F.log1p("total_defect_count")).alias("target"))
+        .withColumn("terms", F.array(intercept, *(term(name, F.col(name)) for name in factors)))
     )
-    intercept, effects = _fit(cells, penalty, direct_up_to)
-    fitted = counted.sparkSession.createDataFrame(
-        pa.table({"term": list(effects), "effect": list(effects.values())}),
-        "term string, effect double",
+    by_term = cells.withColumn("term", F.explode("terms"))
+    levels = by_term.groupBy("term").agg(
+        F.sum("n").alias("inspection_count"), F.sum("target").alias("target")
     )
-    terms = F.explode(F.array_append("levels", term("intercept", F.lit(None))))
-    return (
-        cells.select(terms.alias("term"), "weight")
-        .groupBy("term")
-        .agg(F.sum("weight").alias("inspection_count"))
-        .join(fitted, "term", "left")
-        .select(
-            F.inline(F.array(F.from_json("term", "factor_name string, level_text string"))),
-            "inspection_count",
-            F.exp(F.coalesce("effect", F.lit(intercept))).alias("multiplier"),
-        )
+    pairs = by_term.withColumn("other", F.explode("terms")).groupBy("term", "other").sum("n")
+    is_penalised = (F.col("term") == F.col("other")) & (F.col("term") != intercept)
+    ridge = F.when(is_penalised, penalty * cells.agg(F.sum("n")).scalar()).otherwise(0.0)
+    coefficients = pairs.select("term", "other", (F.col("sum(n)") + ridge).alias("weight"))
+    return levels.join(solve(coefficients, levels.select("term", "target")), "term").select(
+        F.inline(F.array(F.from_json("term", "factor_name string, level_text string"))),
+        "inspection_count",
+        F.exp("value").alias("multiplier"),
     )
-
-
-def _fit(cells: DataFrame, penalty: float, direct_up_to: int) -> tuple[float, dict[str, float]]:
-    found = cells.select(F.explode("levels").alias("level")).distinct()
-    levels = [level for (level,) in found.orderBy("level").take(MAX_LEVELS + 1)]
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"the factors have over {MAX_LEVELS} levels")
-    if not levels:
-        return 0.0, {}
-    encoder = CountVectorizerModel.from_vocabulary(levels, inputCol="levels", outputCol="features")
-    is_direct = len(levels) <= direct_up_to
-    learner = LinearRegression(
-        weightCol="weight",
-        solver="normal" if is_direct else "l-bfgs",
-        # Spark divides the penalty by the label's spread, which is undone here.
-        regParam=penalty * _label_spread(cells, unbiased=not is_direct),
-        standardization=False,
-        tol=1e-14,
-        maxIter=1_000,
-    )
-    model = learner.fit(encoder.transform(cells))
-    return model.intercept, dict(zip(levels, model.coefficients.toArray().tolist()))
-
-
-def _label_spread(cells: DataFrame, unbiased: bool) -> float:
-    """The weighted standard deviation; Spark's iterative solver uses the unbiased one."""
-    weight, label = F.col("weight").cast("double"), F.col("label")
-    total, squared_weights, first, second = cells.agg(
-        F.sum(weight), F.sum(weight * weight), F.sum(weight * label), F.sum(weight * label * label)
-    ).first()
-    degrees = total - squared_weights / total if unbiased else total
-    return sqrt(max(second - first * first / total, 0.0) / degrees) if degrees else 0.0

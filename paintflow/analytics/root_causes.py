@@ -18,7 +18,7 @@ from paintflow.functions.vehicles import label_of
 from paintflow.operators.defects import defect_class, real_defects, with_defect_counts
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import union_all
-from paintflow.operators.ordered import first_per_key, top_per_key
+from paintflow.operators.ordered import first_per_key, top_per_key, with_row_numbers
 from paintflow.sources.scratch import materialize
 
 # A spell's edges are worked with as hours since 1970, and reported on the plant's clock.
@@ -35,12 +35,11 @@ def trace_root_causes(
     details: DataFrame,
     inspections: DataFrame,
     passes: DataFrame,
-    per_kind: int = 10,
+    runners_up: int = 10,
     spell_hours: Sequence[int] = (4, 8, 24, 48, 96, 192),
-    min_bodies: int = 3,
     false_alarm_rate: float = 0.05,
 ) -> DataFrame:
-    """The ``per_kind`` strongest suspects of each ``cause_kind``, ranked together by ``z_score``.
+    """Every significant suspect, and the next ``runners_up`` of each kind, ranked by ``z_score``.
 
     The kinds are ``station`` (worse all the time), ``station_spell`` (worse than its own usual
     level for one of ``spell_hours``), ``carrier`` and ``shop_spell`` (the whole shop, by time of
@@ -51,20 +50,22 @@ def trace_root_causes(
     bodies = materialize(_scored(first_inspections(with_defect_counts(inspections, details))))
     exposures = materialize(_exposures(bodies, passes, min(spell_hours)))
     candidates = union_all([_spells(exposures, spell_hours), _lasting(exposures, bodies)])
-    tried = materialize(candidates.where(F.col("body_count") >= min_bodies))
+    tried = materialize(candidates)
     # A normal tail is below exp(-z^2 / 2) / 2, so this bounds the chance of any false alarm.
     bar = sqrt(2 * log(max(tried.count(), 2) / (2 * false_alarm_rate)))
-    order = [F.desc("z_score"), *_SUSPECT]
-    strongest = top_per_key(_peaks(tried, max(spell_hours)), ["cause_kind"], order, per_kind)
-    suspects = strongest.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
+    peaks = _peaks(tried, max(spell_hours)).withColumn("weakness", -F.col("z_score"))
+    is_significant, order = F.col("z_score") > bar, ["weakness", *_SUSPECT]
+    others = top_per_key(peaks.where(~is_significant), ["cause_kind"], order, runners_up)
+    listed = materialize(peaks.where(is_significant).unionByName(others.drop("rank_no")))
+    suspects = with_row_numbers(listed, [], order, "rank_no").select(
+        "rank_no",
         *_SUSPECT,
         "exposure",
         "body_count",
         (F.col("defects") / F.col("body_count")).alias("mean_defects"),
         (F.col("expected") / F.col("body_count")).alias("expected_defects"),
         "z_score",
-        (F.col("z_score") > bar).alias("is_significant"),
+        is_significant.alias("is_significant"),
     )
     return (
         _explained(materialize(suspects), exposures, details)
@@ -172,11 +173,15 @@ def _peaks(tried: DataFrame, reach: int) -> DataFrame:
 
 
 def _explained(suspects: DataFrame, exposures: DataFrame, details: DataFrame) -> DataFrame:
-    """Add what the suspects' bad bodies have in common. Suspects are a top list, and so few."""
+    """Add what the suspects' bad bodies have in common."""
     start, end = map(F.col, _SPELL)
+    key = F.concat_ws(":", "exposure", "suspect").alias("met")
+    # Peaks lie a whole spell apart, so one station has few of them.
+    listed = suspects.groupBy(key).agg(F.collect_list(F.struct("rank_no", *_SPELL)).alias("causes"))
+    bad = exposures.where(F.col("score") > _BAD_SCORE).select(key, "history_id", "hour")
     affected = (
-        exposures.where(F.col("score") > _BAD_SCORE)
-        .join(F.broadcast(suspects), ["exposure", "suspect"])
+        lookup(bad, listed, "met", "history_id", "inner")
+        .select("history_id", "hour", F.inline("causes"))
         .where(start.isNull() | F.col("hour").between(start, end - 1))
         .groupBy("history_id")
         .agg(F.collect_set("rank_no").alias("ranks"))

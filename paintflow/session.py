@@ -16,6 +16,7 @@ SETTING_DEFAULTS = {
     "spark.paintflow.minSliceRows": 2_000,
     "spark.paintflow.hotKeyRows": 50_000,
     "spark.paintflow.maxLocalTransitions": 250_000,
+    "spark.paintflow.maxLocalCoefficients": 500_000,
 }
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paintflow.analytics.defect_classes import classify_defects
 from paintflow.analytics.defect_factors import FACTORS, factor_multipliers
+from paintflow.analytics.linear_systems import solve
 from paintflow.analytics.repair_risk import score_repairs
 from paintflow.analytics.root_causes import trace_root_causes
 from paintflow.plans.plant import MONTH_START, Plant
@@ -78,7 +80,9 @@ def test_odd_measurements_still_get_a_known_class_and_a_chance(spark, awkward_di
 
 def ridge_by_hand(rows):
     levels = sorted({level for row in rows for level in zip(FACTORS, row)}, key=repr)
-    design = np.array([[1, *(level in set(zip(FACTORS, row)) for level in levels)] for row in rows])
+    design, columns = np.zeros((len(rows), len(levels) + 1)), dict(zip(levels, count(1)))
+    for indicators, row in zip(design, rows):
+        indicators[[0, *map(columns.get, zip(FACTORS, row))]] = 1
     penalty = np.diag([0.0] + [0.01] * len(levels))
     target = np.log1p([row[-1] for row in rows])
     effects = np.linalg.solve(design.T @ design + len(rows) * penalty, design.T @ target)
@@ -86,17 +90,60 @@ def ridge_by_hand(rows):
     return dict(zip(terms, zip(design.sum(axis=0), np.exp(effects))))
 
 
-@pytest.mark.parametrize("direct_up_to", [4_096, 0], ids=["direct", "iterative"])
+def assert_solves_the_ridge_problem(counted):
+    expected = ridge_by_hand(rows_of(counted, *FACTORS, "total_defect_count"))
+    assert {row[:2]: row[2:] for row in rows_of(factor_multipliers(counted))} == {
+        term: pytest.approx(figures, rel=1e-8) for term, figures in expected.items()
+    }
+
+
 @pytest.mark.parametrize(
     "rows", ["true", "tunnel = 1", "history_id = 200", "total_defect_count = 2"]
 )
-def test_multipliers_solve_the_ridge_problem(spark, awkward_dir, rows, direct_up_to):
-    counted = Plant(spark, awkward_dir).counted_inspections.where(rows)
-    expected = ridge_by_hand(rows_of(counted, *FACTORS, "total_defect_count"))
-    found = rows_of(factor_multipliers(counted, direct_up_to=direct_up_to))
-    assert {row[:2]: row[2:] for row in found} == {
-        term: pytest.approx(figures, rel=1e-6) for term, figures in expected.items()
-    }
+def test_multipliers_solve_the_ridge_problem(spark, awkward_dir, rows):
+    assert_solves_the_ridge_problem(Plant(spark, awkward_dir).counted_inspections.where(rows))
+
+
+def test_joins_solve_the_ridge_problem_too(spark, awkward_dir):
+    session = make.with_settings(spark, {"spark.paintflow.maxLocalCoefficients": "0"})
+    assert_solves_the_ridge_problem(Plant(session, awkward_dir).counted_inspections)
+
+
+def test_thousands_of_levels_are_solved_as_exactly(spark):
+    values = ["id % 7", "string(id % 4200)", "id % 3", "id % 11 DIV 4", "id * id % 13"]
+    counted = spark.range(5_000).selectExpr(*values).toDF(*FACTORS, "total_defect_count")
+    assert_solves_the_ridge_problem(counted)
+
+
+def test_a_system_that_does_not_converge_is_an_error(spark):
+    weights = [("a", "a", 2.0), ("a", "b", 1.0), ("b", "a", 1.0), ("b", "b", 3.0)]
+    coefficients = make.frame_of(spark, "term string, other string, weight double", weights)
+    targets = make.frame_of(spark, "term string, target double", [("a", 1.0), ("b", 0.0)])
+    with pytest.raises(Exception, match="no convergence"):
+        solve(coefficients, targets, max_steps=1).collect()
+
+
+def test_any_number_of_classes_is_learnt(spark):
+    inspections = table(spark, "inspections", [an_inspection(1, hour=-1), an_inspection(2)])
+    findings = [a_defect(n, subtype=k, subtype_manual=k) for n in (1, 2) for k in range(1_200)]
+    classified = classify_defects(table(spark, "defect_details", findings), inspections, MONTH_START)
+    assert rows_of(classified, "subtype", "predicted_subtype") == [(k, k) for k in range(1_200)]
+
+
+def test_every_significant_carrier_is_reported(spark):
+    numbers, dice = range(1_500), random.Random(1)
+    source = make.source_of(
+        spark,
+        station_passes=[a_pass(n, f"78{n}", n, skid_id=f"K{n * 7 % 60}") for n in numbers],
+        inspections=[an_inspection(n, f"78{n}", n) for n in numbers],
+        defect_details=[
+            a_defect(n) for n in numbers for _ in range(dice.randint(1, 3) + 9 * (n * 7 % 60 < 15))
+        ],
+    )
+    causes = trace_root_causes(*map(source, ("defect_details", "inspections", "station_passes")))
+    carriers = causes.where("cause_kind = 'carrier' AND is_significant")
+    assert set(values_of(carriers, "suspect")) == {f"K{n}" for n in range(15)}
+    assert values_of(causes, "rank_no") == list(range(1, causes.count() + 1))
 
 
 def test_root_causes_find_a_bad_spell_and_a_bad_carrier(spark):
