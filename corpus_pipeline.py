@@ -57,7 +57,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that the mix takes a document, with ``size``, ``taken_for`` and ``epoch``."""
+    """A row for each time that a document is taken, with ``size``, ``taken_for`` and ``epoch``."""
     return mix_sources(docs, cycling_weights).repeated()
 
 
@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, storing each result for the next one."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread_for_parsing(docs, "doc_id"), sf_dir))

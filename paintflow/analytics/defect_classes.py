@@ -33,8 +33,8 @@ def measurements() -> dict[str, Column]:
 def fit_classes(defects: DataFrame) -> DataFrame:
     """One row per ``subtype_manual``, with a ``mean`` and ``variance`` of each measurement.
 
-    ``agreement`` is the log odds that a class gains where the automatic class names it. Each class's
-    variance is widened by one row's worth of the overall spread.
+    ``agreement`` is the log odds that a class gains where the automatic class names it. Each
+    class's variance is widened by one row's worth of the overall spread.
     """
 
     def moments(value: Column) -> Column:

@@ -44,9 +44,15 @@ def position_at_inspection(
         "date_time",
         instant("date_time").alias("detect_time"),
     )
-    sightings = passes.select(F.col("body_id").alias("vehicle_id"), *PASS_ORDER, "rw_station_id")
+    inspected = materialize(probes.select("vehicle_id").distinct())
+
+    def timeline(rows: DataFrame, row_id: str) -> DataFrame:
+        """The inspected vehicles' rows, which are stored since slicing reads them again."""
+        return materialize(lookup(rows, inspected, "vehicle_id", row_id, "left_semi"))
+
+    seen = passes.select(F.col("body_id").alias("vehicle_id"), *PASS_ORDER, "rw_station_id")
+    sightings, placed = timeline(seen, "id"), timeline(placed_events(events, positions), "seq")
     stations = as_of(probes, sightings, "vehicle_id", ("date_time", "history_id"), PASS_ORDER)
-    placed = placed_events(events, positions)
     event_order = ("received_at", "seq")
     places = as_of(probes, placed, "vehicle_id", ("detect_time", "history_id"), event_order)
     return (

@@ -51,10 +51,8 @@ class Commands:
     def source(self) -> Source:
         """Tables come from the store if it keeps them, else from a database, else from files."""
         listed = json.loads(self.args.databases.read_text()) if self.args.databases else {}
-        remote = {
-            name: [DatabaseTable(**part) for part in (given if isinstance(given, list) else [given])]
-            for name, given in listed.items()
-        }
+        lists = {name: one if isinstance(one, list) else [one] for name, one in listed.items()}
+        remote = {name: [DatabaseTable(**part) for part in parts] for name, parts in lists.items()}
         files = folder_source(self.spark, self.args.data, self.args.format)
         return master_data.preferring_stored(self.store, database_source(self.spark, remote, files))
 

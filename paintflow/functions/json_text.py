@@ -32,7 +32,8 @@ def parsed_json(text: Column | str, schema: str) -> Column:
 
     def is_whole(found: Column) -> Column:
         second = F.get(found[_SEAL], 1)
-        return found["problem"].isNull() & ((F.get(second, 0) if is_list else second[_SEAL]) == _SEAL)
+        seal = F.get(second, 0) if is_list else second[_SEAL]
+        return found["problem"].isNull() & (seal == _SEAL)
 
     parsed = F.from_json(envelope, f"{_SEAL} array<{item}>, problem string", _STRICT)
     return F.get(F.get(F.filter(F.array(parsed), is_whole), 0)[_SEAL], 0)

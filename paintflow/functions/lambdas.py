@@ -16,4 +16,4 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def record(**fields: Column) -> Column:
     """A struct whose field names last. Within a lambda Spark may drop those given by aliases."""
-    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
+    return F.named_struct(*(part for name in fields for part in (F.lit(name), fields[name])))

@@ -52,7 +52,7 @@ def unmerged_passes(state: Snapshot) -> DataFrame:
 
 
 def partitions_to_rematch(run: Run, registry: Table, orders: Table) -> set[int]:
-    """The partitions of a registry in which some PIN's orders changed since it last matched them."""
+    """A registry's partitions in which some PIN's orders changed since it last matched them."""
     earlier = catch_up(run, registry, [orders])
     if are_unchanged(run, earlier, orders):
         return set()

@@ -8,7 +8,7 @@ from paintflow.llm.hashing import bounds_of
 
 
 def code_points(texts: list[str], gap: str = "\n") -> tuple[np.ndarray, np.ndarray]:
-    """The texts in one array, with ``gap`` before, between and after them, and where each starts."""
+    """The texts in one array, with a ``gap`` on both sides of each, and where each starts."""
     joined = gap.join(["", *texts, ""])
     starts = bounds_of(len(text) + len(gap) for text in texts) + len(gap)
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), starts

@@ -6,166 +6,197 @@ fingerprints meets every shared window. Each hit is then extended to the whole w
 which are compared with the benchmark's word for word. The result is exact.
 """
 
+from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.functions.lambdas import let
+from paintflow.functions.lambdas import let, record
 from paintflow.llm.columns import count_matches, matches, sliding, whole_text
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# Texts are winnowed in overlapping blocks, so that no row on the way is longer than this.
+_BLOCK_WORDS = 1_000
+
+
+@dataclass(frozen=True)
+class Winnowing:
+    """What counts as contamination, and how it is searched for.
+
+    A window is ``window`` consecutive words of an item, or all the words of a shorter one. A
+    document is contaminated if some of its words, and at least ``percent`` of them, lie in one.
+    The benchmark's fingerprints are broadcast up to ``max_broadcast`` of them, and joined by a
+    shuffle beyond. Neither that nor ``gram`` changes the result.
+    """
+
+    window: int = 13
+    percent: int = 5
+    gram: int = 6
+    max_broadcast: int = 5_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.window, self.gram) < 1:
+            raise ValueError("windows and grams have at least one word")
+
+    def gram_hashes(self, words: Column, reach: int) -> Column:
+        hashes = F.transform(words, lambda word: F.xxhash64(word))
+        return sliding(hashes, min(self.gram, reach), F.xxhash64)
+
+    def grams_within(self, reach: int) -> int:
+        return max(reach - self.gram, 0) + 1
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, gram: int = 6, percent: int = 5
+    docs: DataFrame, benchmark: DataFrame, rule: Winnowing = Winnowing()
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window is ``window`` consecutive words of an item,
-    or all the words of a shorter one. ASCII punctuation and the case of A to Z do not matter.
-
-    Adds ``n_words``, ``hit_words`` (sorted positions, from 0), ``item_ids`` (as sorted strings) and
-    ``contaminated``: whether some words, and at least ``percent`` of them, are hit. Null and empty
-    texts have no words, on either side. Items that share an id count as one, and an item without
-    id hits words but is not listed. Every row is judged by its own text, whatever its ``doc_id``.
+    ``benchmark`` has ``item_id`` and ``text``. ASCII punctuation and the case of A to Z do not
+    matter. Adds ``n_words``, ``hit_words`` (sorted positions, from 0), ``item_ids`` (as sorted
+    strings) and ``contaminated``. Null and empty texts have no words, on either side. Items that
+    share an id count as one, and an item without id hits words but is not listed. Every row is
+    judged by its own text, whatever its ``doc_id``.
     """
-    if min(window, gram) < 1:
-        raise ValueError("windows and grams have at least one word")
-    windows = materialize(_item_windows(benchmark, window, gram))
-    # At most one row for each number of words up to a whole window.
-    shapes = windows.groupBy("reach").agg(F.collect_set("width")).collect()
-    widths = dict(shapes) or {window: [window]}
-
-    row_key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"))
-    texts = docs.select(row_key.alias("key"), whole_text().alias("text"))
-    seeds = materialize(_seeds(texts, windows, sorted(widths), gram))
-    hits = materialize(_extend(texts.join(seeds, "key"), windows, widths, gram))
-
-    rows = docs.select(row_key.alias("key"), F.struct("*").alias("row")).join(hits, "key", "left")
-    n_words, n_hit = count_matches(whole_text("row.text"), _WORD), F.size("hit_words").cast("long")
+    counted = F.struct("*").withField("n_words", count_matches(whole_text(), _WORD))
+    rows = docs.select(_row_key(), counted.alias("row"))
     added = {
-        "n_words": n_words,
         "hit_words": F.coalesce("hit_words", F.array()),
         "item_ids": F.coalesce("item_ids", F.array()),
-        "contaminated": F.col("hit_words").isNotNull() & (100 * n_hit >= percent * n_words),
+        "contaminated": F.coalesce("contaminated", F.lit(False)),
     }
     whole = reduce(lambda row, field: row.withField(*field), added.items(), F.col("row"))
-    return rows.select(whole.alias("row")).select("row.*")
+    joined = rows.join(materialize(_hits(docs, benchmark, rule)), "key", "left")
+    return joined.select(whole.alias("row")).select("row.*")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: Winnowing = Winnowing()
+) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with their own columns."""
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("original"))
-    judged = find_contamination(wrapped, benchmark, **options)
-    return judged.where(~F.col("contaminated")).select("original.*")
+    tainted = materialize(_hits(docs, benchmark, rule).where("contaminated").select("key"))
+    rows = docs.select(_row_key(), F.struct("*").alias("row"))
+    return rows.join(tainted, "key", "left_anti").select("row.*")
+
 
+def _row_key() -> Column:
+    return record(id=F.col("doc_id"), digest=F.xxhash64("text")).alias("key")
 
-def _words(text: Column) -> Column:
-    return matches(F.translate(text, ascii_uppercase, ascii_lowercase), _WORD)
 
+def _words() -> Column:
+    return matches(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), _WORD)
 
-def _minima(words: Column, reach: int, gram: int) -> Column:
-    """The smallest gram hash within every ``reach`` consecutive words."""
-    hashes = sliding(F.transform(words, lambda word: F.xxhash64(word)), min(gram, reach), F.xxhash64)
-    return sliding(hashes, _grams_per_window(reach, gram), F.array_min)
 
+def _hits(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> DataFrame:
+    """One row for each document with a hit, from a single pass over the texts."""
+    windows = materialize(_item_windows(benchmark, rule))
+    # At most one row for each number of words up to a whole window.
+    reach_of = dict(windows.select("width", "reach").distinct().collect()) or {1: rule.window}
+    reaches = sorted(set(reach_of.values()))
+
+    def sample(fraction: float) -> DataFrame:
+        return _fingerprints(docs.sample(fraction), reaches, rule)
 
-def _grams_per_window(reach: int, gram: int) -> int:
-    return max(reach - gram, 0) + 1
+    wanted = materialize(windows.select("fingerprint").distinct())
+    found, place = _fingerprints(docs, reaches, rule), F.struct("key", "start")
+    if wanted.count() <= rule.max_broadcast:
+        seeds = found.join(F.broadcast(wanted), "fingerprint", "left_semi")
+    else:
+        seeds = lookup(found, wanted, "fingerprint", place, "left_semi", sample)
 
+    candidates = _windows_around(materialize(seeds), reach_of, rule)
+    phrases = windows.groupBy("phrase", "width").agg(F.collect_set("item_id").alias("items"))
+    shared = lookup(candidates, materialize(phrases), "phrase", place, "inner")
+    covered = F.sequence("start", F.col("start") + F.col("width") - 1)
+    hits = shared.groupBy("key", "n_words").agg(
+        _sorted_union(covered).alias("hit_words"), _sorted_union(F.col("items")).alias("item_ids")
+    )
+    n_hit, n_words = F.size("hit_words").cast("long"), F.col("n_words").cast("long")
+    return hits.withColumn("contaminated", 100 * n_hit >= rule.percent * n_words)
 
-def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+
+def _item_windows(benchmark: DataFrame, rule: Winnowing) -> DataFrame:
     """Every window of every item, with the fingerprint of its first ``reach`` words.
 
     Documents are winnowed once for each reach in use, so those of short items are powers of two.
     """
     words, width = F.col("words"), F.col("width")
-    reaches = [window, *(2**power for power in reversed(range((window - 1).bit_length())))]
+    powers = reversed(range((rule.window - 1).bit_length()))
+    reaches = [rule.window, *(2**power for power in powers)]
     items = (
-        benchmark.select(F.col("item_id").cast("string"), _words(whole_text()).alias("words"))
-        .withColumn("width", F.least(F.size(words), F.lit(window)))
+        benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
+        .withColumn("width", F.least(F.size(words), F.lit(rule.window)))
         .where(width > 0)
     )
-    phrases = sliding(words, width, lambda part: F.array_join(part, " "))
-    minima = F.coalesce(*(F.when(width >= r, _minima(words, r, gram)) for r in reaches))
-    pairs = F.arrays_zip(phrases.alias("phrase"), minima.alias("fingerprint"))
-    reach = F.coalesce(*(F.when(width >= r, r) for r in reaches)).alias("reach")
+
+    def minima(reach: int) -> Column:
+        return sliding(rule.gram_hashes(words, reach), rule.grams_within(reach), F.array_min)
+
+    pairs = F.zip_with(
+        sliding(words, width, lambda part: F.array_join(part, " ")),
+        F.coalesce(*(F.when(width >= reach, minima(reach)) for reach in reaches)),
+        lambda phrase, fingerprint: record(phrase=phrase, fingerprint=fingerprint),
+    )
+    reach = F.coalesce(*(F.when(width >= reach, reach) for reach in reaches)).alias("reach")
     return items.select("item_id", "width", reach, F.inline(pairs)).dropna(subset="phrase")
 
 
-def _winnow(words: Column, reach: int, gram: int) -> Column:
-    """The fingerprints of a text, each with the ``start`` of the first window that it stands for.
+def _fingerprints(docs: DataFrame, reaches: list[int], rule: Winnowing) -> DataFrame:
+    """Each minimum where it first appears, with its ``start`` and the ``context`` from there on.
 
-    One stands for as many windows as a window has grams. A minimum lasts longer than that only
+    It stands for as many windows as a window has grams. A minimum lasts longer than that only
     where a gram repeats, and is then recorded again.
     """
-    lasts = _grams_per_window(reach, gram)
-
-    def recorded(minima: Column) -> Column:
-        def record(least: Column, at: Column) -> Column:
-            is_new = ~least.eqNullSafe(F.get(minima, at - 1)) | (least == F.get(minima, at - lasts))
-            fields = least.alias("fingerprint"), at.alias("start"), F.lit(reach).alias("reach")
-            return F.when(is_new, F.struct(*fields))
-
-        return F.filter(F.transform(minima, record), lambda found: found.isNotNull())
-
-    return let(_minima(words, reach, gram), recorded)
-
-
-def _seeds(texts: DataFrame, windows: DataFrame, reaches: list[int], gram: int) -> DataFrame:
-    """For each text that shares a fingerprint with the benchmark, the places where it does."""
-    winnowed = let(
-        _words(F.col("text")), lambda words: F.concat(*(_winnow(words, r, gram) for r in reaches))
+    words, at, grams = F.col("words"), F.col("at"), F.col("grams")
+    most_grams = rule.grams_within(max(reaches))
+
+    def blocks(whole: Column) -> Column:
+        def block(offset: Column) -> Column:
+            part = F.slice(whole, offset + 1, _BLOCK_WORDS + rule.window - 1)
+            return record(n_words=F.size(whole), offset=offset, words=part)
+
+        return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(_BLOCK_WORDS)), block)
+
+    def hashed(reach: int) -> Column:
+        count = F.lit(rule.grams_within(reach))
+        return record(reach=F.lit(reach), grams=count, hashes=rule.gram_hashes(words, reach))
+
+    def minimum(first: Column) -> Column:
+        within = (F.when(grams > n, F.get("hashes", first + n)) for n in range(most_grams))
+        return F.least(*within, F.lit(None))
+
+    least = minimum(at)
+    return (
+        docs.select(_row_key(), F.inline(let(_words(), blocks)))
+        .select("*", F.inline(F.array(*map(hashed, reaches))))
+        .select("*", F.posexplode("hashes").alias("at", "hash"))
+        .where((at == 0) | (least != minimum(at - 1)) | (least == minimum(at - grams)))
+        .where(at + grams <= F.size("hashes"))
+        .select(
+            "key",
+            "n_words",
+            "reach",
+            least.alias("fingerprint"),
+            (F.col("offset") + at).alias("start"),
+            F.slice(words, at + 1, most_grams + rule.window - 1).alias("context"),
+        )
     )
 
-    def fingerprints(rows: DataFrame) -> DataFrame:
-        return rows.select("key", F.inline(winnowed))
-
-    wanted = materialize(windows.select("fingerprint").distinct())
-    shared = lookup(
-        fingerprints(texts),
-        wanted,
-        "fingerprint",
-        F.struct("key", "start"),
-        "left_semi",
-        sample=lambda fraction: fingerprints(texts.sample(fraction)),
-    )
-    return shared.groupBy("key").agg(F.collect_set(F.struct("start", "reach")).alias("seeds"))
 
+def _windows_around(seeds: DataFrame, reach_of: dict[int, int], rule: Winnowing) -> DataFrame:
+    """Extend each seed to the windows that it stands for, in every width of its reach."""
 
-def _extend(
-    seeded: DataFrame, windows: DataFrame, widths: dict[int, list[int]], gram: int
-) -> DataFrame:
-    """Extend the seeds to the windows that they stand for, and keep those that an item has."""
-
-    def around(words: Column, reach: int, width: int) -> Column:
-        seeds = F.filter("seeds", lambda seed: seed.reach == reach)
-        ahead = _grams_per_window(reach, gram) - 1
-        starts = F.flatten(F.transform(seeds, lambda s: F.sequence(s.start, s.start + ahead)))
-        whole = F.filter(F.array_distinct(starts), lambda at: at + width <= F.size(words))
-        return F.transform(
-            whole,
-            lambda at: F.struct(
-                at.alias("start"), F.array_join(F.slice(words, at + 1, width), " ").alias("phrase")
-            ),
-        )
+    def windows(width: int, reach: int) -> Column:
+        spanned = F.when(F.col("reach") == reach, rule.grams_within(reach) + width - 1).otherwise(0)
+        phrases = sliding(F.slice("context", 1, spanned), width, lambda p: F.array_join(p, " "))
+        return F.transform(phrases, lambda text, n: record(start=F.col("start") + n, phrase=text))
 
-    extended = let(
-        _words(F.col("text")),
-        lambda words: F.concat(*(around(words, r, w) for r in widths for w in widths[r])),
-    )
-    candidates = materialize(seeded.select("key", F.inline(extended)))
-    phrases = windows.groupBy("phrase", "width").agg(F.collect_set("item_id").alias("items"))
-    found = lookup(candidates, materialize(phrases), "phrase", F.struct("key", "start"), "inner")
-    covered = F.sequence("start", F.col("start") + F.col("width") - 1)
-    return found.groupBy("key").agg(
-        _sorted_union(covered).alias("hit_words"), _sorted_union(F.col("items")).alias("item_ids")
-    )
+    extended = F.concat(*(windows(width, reach) for width, reach in reach_of.items()))
+    return seeds.select("key", "n_words", F.inline(extended))
 
 
 def _sorted_union(arrays: Column) -> Column:

@@ -81,7 +81,8 @@ class LanguageModel:
         labels = best_switching_paths(scores, words.bounds, self.switch_penalty)
 
         firsts = np.flatnonzero(begins_run(labels) | begins_run(owners))
-        lasts, labels, owners = np.append(firsts[1:], len(labels)) - 1, labels[firsts], owners[firsts]
+        lasts = np.append(firsts[1:], len(labels)) - 1
+        labels, owners = labels[firsts], owners[firsts]
         totals = np.add.reduceat(scores, firsts)
         odds = np.exp(totals - totals.max(axis=1, keepdims=True))
         certainty = odds[np.arange(len(firsts)), labels] / odds.sum(axis=1)
@@ -147,10 +148,10 @@ def train_languages(docs: DataFrame) -> LanguageModel:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``language``, with the fields ``lang``, ``score`` and ``spans``.
 
-    ``spans`` lists the ``lang``, ``start`` and ``end`` of each stretch, in code points. A language's
-    score is the share of the letters in its spans, each weighed by its certainty; the best one is
-    ``lang``, and of equals the first in the text. Every row is judged alone. A text that is null or
-    has no letter is ``und`` with score 0, as is every text if the model has learned no language.
+    ``spans`` lists the ``lang``, ``start`` and ``end`` of each stretch, in code points. The score
+    of a language is the share of the letters in its spans, each weighed by its certainty; the best
+    is ``lang``, and of equals the first in the text. Every row is judged alone. A text that is null
+    or has no letter is ``und`` with score 0, as is every text if the model knows no language.
     """
     slice_bytes = 2 * _MAX_CELLS // max(len(model.languages), 4)
     found = map_texts(docs.sparkSession, LanguageModel.identify, model, _RESULT, slice_bytes)

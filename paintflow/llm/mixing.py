@@ -76,7 +76,8 @@ def mix_sources(
 
     patterns = slots.groupBy("pattern").agg(F.sum("size").alias("size"))
     total = share * (slots.agg(F.sum("size")).first()[0] or 0)
-    sources = with_targets(_weighed(materialize(source_sizes(patterns)), weights), total, max_epochs)
+    weighed = _weighed(materialize(source_sizes(patterns)), weights)
+    sources = with_targets(weighed, total, max_epochs)
     orders = _slot_orders(slots, materialize(route_patterns(patterns, sources, max_epochs)))
     return Mix(_choose(slotted.join(orders, ["pattern", "slot"]), identity), sources)
 
@@ -93,7 +94,8 @@ def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
         return weights(sources)
     columns = pa.array(weights.keys(), pa.string()), pa.array(weights.values(), pa.float64())
     given = sources.sparkSession.createDataFrame(pa.table(columns, names=["name", "weight"]))
-    return sources.join(given.select(source_key(F.col("name")).alias("key"), "weight"), "key", "left")
+    keyed = given.select(source_key(F.col("name")).alias("key"), "weight")
+    return sources.join(keyed, "key", "left")
 
 
 def _slot_orders(slots: DataFrame, plan: DataFrame) -> DataFrame:
@@ -129,7 +131,8 @@ def _choose(rows: DataFrame, identity: list[str]) -> DataFrame:
     middle = F.col("offset") + end - F.ceil(size / 2)
     rows = rows.withColumns({"extra": end <= F.col("quota"), "middle": middle})
     for slack in (*[0] * (_FILLING_PASSES - 1), 0.5):
-        rows = rows.withColumn("gap", F.col("quota") - F.sum(size * extra.cast("int")).over(throughout))
+        taken = F.sum(size * extra.cast("int")).over(throughout)
+        rows = rows.withColumn("gap", F.col("quota") - taken)
         fits = ~extra & ((1 - slack) * size <= gap)
         reaches = F.sum(F.when(fits, size)).over(so_far) - slack * size
         rows = rows.withColumn("extra", extra | (fits & (reaches <= gap)))

@@ -75,12 +75,11 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     """Links that connect the representatives just as all their links within buckets would."""
     members = materialize(_bucket_members(sets))
-    followers = materialize(
-        members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("weight").alias("weight"))
-    )
-    described = map_texts(texts.sparkSession, MinHash.evidence, minhash, _EVIDENCE, as_bytes=True)
+    leader, weight = F.min("leader").alias("leader"), F.max("weight").alias("weight")
+    followers = materialize(members.groupBy("doc_id").agg(leader, weight))
+    sets_of = map_texts(texts.sparkSession, MinHash.evidence, minhash, _EVIDENCE, as_bytes=True)
     candidates = texts.join(followers, "doc_id", "left_semi").distinct()
-    evidence = materialize(candidates.select("doc_id", described.alias("e")).select("doc_id", "e.*"))
+    evidence = materialize(candidates.select("doc_id", sets_of.alias("e")).select("doc_id", "e.*"))
 
     def verified(tiles: DataFrame) -> DataFrame:
         groups = tiles.join(evidence, "doc_id").groupBy("tile", "low", "high")
@@ -128,9 +127,9 @@ def _leader_tiles(followers: DataFrame, block_size: int, attempt: int) -> DataFr
     block = F.pmod(F.xxhash64("doc_id", F.lit(attempt)), "blocks")
     dealt = lookup(others, leaders, "leader", "doc_id").select("leader", "doc_id", block)
     led = leaders.select("leader", "leader", _each_block(F.col("blocks")))
-    return dealt.union(led).toDF("tile", "doc_id", "block").withColumns(
-        {"low": F.col("block"), "high": F.col("block"), "band": F.lit(ANY_BAND), "probes": F.lit(True)}
-    )
+    ends = dict.fromkeys(("low", "high"), F.col("block"))
+    tiles = dealt.union(led).toDF("tile", "doc_id", "block")
+    return tiles.withColumns({**ends, "band": F.lit(ANY_BAND), "probes": F.lit(True)})
 
 
 def _unsettled_buckets(members: DataFrame, block_size: int) -> DataFrame:

@@ -42,7 +42,8 @@ class PiiTagger:
         for (text, spans), offset in zip(examples, tokens.text_starts):
             for kind, start, end in spans:
                 first = np.searchsorted(tokens.ends, offset + max(start, 0), "right")
-                inside = labels[first : np.searchsorted(tokens.starts, offset + min(end, len(text)))]
+                stop = np.searchsorted(tokens.starts, offset + min(end, len(text)))
+                inside = labels[first:stop]
                 inside[:] = 2 * kinds.index(kind) + 2
                 inside[:1] -= 1
         lengths = np.diff(tokens.line_bounds)

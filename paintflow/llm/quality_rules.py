@@ -84,7 +84,7 @@ class RuleProfile:
 
 def profile_rules(docs: DataFrame, rules: Rules, sample_rows: int = 1_000) -> RuleProfile:
     """Try every rule on about ``sample_rows`` rows in one job, timed by the executors' clocks."""
-    # Unlike a random sample, a filter is applied before any costly columns of ``docs`` are computed.
+    # Unlike a random sample, a filter applies before costly columns of ``docs`` are computed.
     stride = max(docs.count() // sample_rows, 1)
     sample = docs.where(F.xxhash64("doc_id", "text") % stride == 0)
     trials = sample.select(F.array(*map(_timed, rules.values())).alias("trials"))
@@ -126,7 +126,8 @@ def _lines() -> Column:
 
 def _share_of_lines(pattern: str) -> Column:
     def share(lines: Column) -> Column:
-        return F.try_divide(F.size(F.filter(lines, lambda line: line.rlike(pattern))), F.size(lines))
+        matching = F.filter(lines, lambda line: line.rlike(pattern))
+        return F.try_divide(F.size(matching), F.size(lines))
 
     return let(_lines(), share)
 

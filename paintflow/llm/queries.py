@@ -48,7 +48,7 @@ def cycling_weights(sources: DataFrame) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the patterns' findings by kind and as a digest, and all findings spelled out."""
+    """Per document: the patterns' findings by kind and as a digest, and all findings as text."""
 
     def spelled(findings: Column) -> Column:
         parts = F.transform(findings, lambda f: F.concat_ws(":", f.kind, f.start, f.end))
@@ -140,7 +140,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, and its source's target."""
+    """The words that a mix of the corpus' size takes of each document, and its source's target."""
     size = count_matches(whole_text()).alias("size")
     sized = materialize(_documents(spark, data_dir).select("doc_id", "source", size))
     mix = mix_sources(sized, cycling_weights, size=F.col("size"))

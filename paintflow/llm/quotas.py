@@ -20,8 +20,8 @@ from paintflow.operators.merge import union_all
 from paintflow.session import task_count
 from paintflow.sources.scratch import materialize
 
-_ROUTE = pa.struct({"key": pa.string(), "until": pa.int64()})
-_PLAN = pa.schema({"pattern": pa.list_(pa.string()), "whole": pa.int64(), "routes": pa.list_(_ROUTE)})
+_ROUTES = pa.list_(pa.struct({"key": pa.string(), "until": pa.int64()}))
+_PLAN = pa.schema({"pattern": pa.list_(pa.string()), "whole": pa.int64(), "routes": _ROUTES})
 
 
 def source_key(name: Column) -> Column:
@@ -41,7 +41,7 @@ def source_sizes(patterns: DataFrame) -> DataFrame:
 
 
 def with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame:
-    """Share ``total`` by ``weight``. What exceeds a cap is shared among the rest in the same way."""
+    """Share ``total`` by ``weight``. What exceeds a cap is shared among the rest likewise."""
     sources = materialize(sources)
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     cap, is_capped, capped_count = max_epochs * F.col("source_size"), F.lit(False), -1
@@ -50,7 +50,8 @@ def with_targets(sources: DataFrame, total: float, max_epochs: int) -> DataFrame
         count, given, free_weight = sources.agg(F.count_if(is_capped), *sums).first()
         share = F.lit(float(total - (given or 0))) * weight / (free_weight or 1.0)
         if count <= capped_count or not free_weight:
-            return sources.withColumn("target", F.when(is_capped, cap).otherwise(F.least(share, cap)))
+            target = F.when(is_capped, cap).otherwise(F.least(share, cap))
+            return sources.withColumn("target", target)
         is_capped, capped_count = (weight > 0) & (share >= cap), count
 
 

@@ -10,11 +10,16 @@ aside at every step, the rest, its interior, is the same wherever the passage oc
 """
 
 from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 
-from paintflow.llm.hashing import begins_run, combine, mix, running_sums
+from paintflow.llm.hashing import begins_run, bounds_of, combine, mix
+
+# The shares of a window's words that its interior, and within that its anchor, must span.
+_INTERIOR_SHARE = 2 / 3
+_ANCHOR_SHARE = 0.45
 
 
 class _Step(NamedTuple):
@@ -29,11 +34,12 @@ class _Step(NamedTuple):
 def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The anchor of each window of ``width`` hashed words that begins at one of ``starts``.
 
-    A window's interior is followed up to the highest level at which it still spans half of the
-    window. Its leading symbols there, as many as span that half, are named as one: the anchor.
-    Equal windows always have equal anchors, and neighbouring windows often share one.
+    A window's interior is followed up to the highest level at which it still spans most of the
+    window. There, each shortest stretch of symbols that spans a good part of the window is named as
+    one, and the smallest name is the anchor. Equal windows always have equal anchors, and
+    neighbouring windows mostly share one.
     """
-    least = max(width // 2, 1)
+    most, least = ceil(_INTERIOR_SHARE * width), ceil(_ANCHOR_SHARE * width)
     anchors = np.empty(len(starts), np.uint64)
     symbols, edges = words, np.arange(len(words) + 1)
     windows, first, last = np.arange(len(starts)), starts, starts + width - 1
@@ -46,9 +52,11 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
         parent_first = parents[first] + step.may_join_previous[first]
         parent_last = parents[last] - step.may_join_next[last]
 
-        wide = parent_edges[parent_last + 1] - parent_edges[parent_first] >= least
+        wide = parent_edges[parent_last + 1] - parent_edges[parent_first] >= most
         settled, rising = np.flatnonzero(~wide), np.flatnonzero(wide)
-        anchors[windows[settled]] = _name_leading(symbols, edges, first[settled], least)
+        if len(settled):
+            ends = first[settled], last[settled]
+            anchors[windows[settled]] = _smallest_stretch(symbols, edges, *ends, least)
         windows, first, last = windows[rising], parent_first[rising], parent_last[rising]
         symbols, edges = step.symbols, parent_edges
 
@@ -72,7 +80,20 @@ def _name_pairs(symbols: np.ndarray, level: int) -> _Step:
     return _Step(names[np.flatnonzero(begins)], begins, ~is_left, is_left)
 
 
-def _name_leading(
+def _smallest_stretch(
+    symbols: np.ndarray, edges: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, least: int
+) -> np.ndarray:
+    """Within each range of symbols, the smallest name of a stretch that spans ``least`` words."""
+    choices = bounds_of(np.searchsorted(edges, edges[lasts + 1] - least, "right") - firsts)
+    starts = np.repeat(firsts - choices[:-1], np.diff(choices)) + np.arange(choices[-1])
+    is_wanted, names = np.zeros(len(symbols), bool), np.empty_like(symbols)
+    is_wanted[starts] = True
+    wanted = np.flatnonzero(is_wanted)
+    names[wanted] = _name_stretches(symbols, edges, wanted, least)
+    return np.minimum.reduceat(names[starts], choices[:-1])
+
+
+def _name_stretches(
     symbols: np.ndarray, edges: np.ndarray, firsts: np.ndarray, least: int
 ) -> np.ndarray:
     """One name for the fewest symbols from each of ``firsts`` on that span ``least`` words."""

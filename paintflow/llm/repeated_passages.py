@@ -10,9 +10,9 @@ from paintflow.llm.hashing import MIX_FIRST, begins_run, hash_windows, hash_word
 from paintflow.llm.recompression import window_anchors
 from paintflow.llm.shards import Features, Recurring, Shards
 
-_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema(
-    {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": pa.list_(_SPAN)}
+    {"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
 )
 
 

@@ -35,7 +35,7 @@ class Features(NamedTuple):
     """Occurrences of features in a list of texts, ordered by text.
 
     ``routes`` chooses the bucket. Keys are compared only within a bucket, so with a second,
-    independent hash of the feature there, the chance of a false match does not grow with the corpus.
+    independent hash there, the chance of a false match does not grow with the corpus.
     """
 
     keys: np.ndarray

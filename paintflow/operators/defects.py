@@ -1,10 +1,12 @@
 """The defect summary: one row per inspection, with its findings counted per body zone."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paintflow import rules
-from paintflow.functions.times import localize
+from paintflow.functions.times import localize, wall_clock_literal
 from paintflow.functions.vehicles import trimmed_id
 from paintflow.operators.joins import lookup
 from paintflow.operators.ordered import first_per_key
@@ -59,6 +61,20 @@ def summarize_inspections(
     return with_model_names(counted, model_map).select(*SUMMARY_COLUMNS)
 
 
+def inspected_between(
+    inspections: DataFrame, details: DataFrame, start: datetime, end: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Both sources narrowed to a time range, by conditions that reach their scans.
+
+    The range is an hour wider on each side, since a wall clock can repeat or skip an hour.
+    """
+    hour, time = timedelta(hours=1), F.col("date_time")
+    low, high = wall_clock_literal(start) - F.lit(hour), wall_clock_literal(end) + F.lit(hour)
+    chosen = inspections.where((time >= low) & (time < high))
+    first, last = (chosen.agg(edge("history_id")).scalar() for edge in (F.min, F.max))
+    return chosen, details.where(F.col("history_id").between(first, last))
+
+
 def identified(summary: DataFrame) -> DataFrame:
     """Inspections that name a vehicle, with the trimmed serial as ``vehicle_id``."""
     named = summary.withColumn("vehicle_id", trimmed_id("serial_number"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators import reports
+from paintflow.operators.defects import inspected_between, summarize_inspections
 from paintflow.operators.facts import with_inspections
 from paintflow.operators.registry import match_projects, summarize_passes
 from paintflow.plans.plant import AS_OF, Plant, plant_time
@@ -90,7 +91,10 @@ def defects_by_model(
     end: datetime = plant_time(AS_OF.year + 1, 1, 1),
 ) -> DataFrame:
     """Inspections and defects per model name in a time range, by day and overall."""
-    return reports.defects_by_model(_with_names(Plant(spark, data_dir)), start, end)
+    plant = Plant(spark, data_dir)
+    inspections, details = inspected_between(plant.inspections, plant.details, start, end)
+    summary = summarize_inspections(inspections, details, plant.source("model_map"))
+    return reports.defects_by_model(with_inspections(plant.bodies, summary), start, end)
 
 
 def defects_by_tunnel_and_cycle(spark: SparkSession, data_dir: str) -> DataFrame:

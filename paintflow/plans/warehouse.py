@@ -1,5 +1,6 @@
 """The registry, facts, dimensions and marts: each straight from the sources, or all in one run."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from paintflow.sources.catalog import describe_table
 
 # Plans publish scratch tables, so they stay clear of the database that the real jobs use.
 TRIAL_DATABASE = "paintflow_trial"
+MARTS_DATABASE = "paintflow_trial_marts"
 
 
 def rebuild_body_registry(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -37,20 +39,17 @@ def refresh_warehouse(
 
 
 def publish_documented_marts(
-    spark: SparkSession, data_dir: str, database: str = TRIAL_DATABASE
+    spark: SparkSession, data_dir: str, database: str = MARTS_DATABASE
 ) -> DataFrame:
     """Publish the three marts, and give what the catalog then says about each of their columns."""
     plant = Plant(spark, data_dir)
     store = plant.trial_store()
+    # Marts that are always written whole need no partition column.
+    marts = [replace(table, cluster_by=None) for table in warehouse.MARTS]
     with store.run("marts") as run:
-        run.replace_all(
-            {
-                tables.QUALITY_MART: plant.quality_mart,
-                tables.ABNORMAL_MART: plant.abnormal_mart,
-                tables.OVERVIEW_MART: plant.overview_mart,
-            }
-        )
-    publish(store, database, warehouse.MARTS)
+        contents = plant.quality_mart, plant.abnormal_mart, plant.overview_mart
+        run.replace_all(dict(zip(marts, contents)))
+    publish(store, database, marts)
     return union_all(describe_table(spark, database, mart.name) for mart in warehouse.MARTS)
 
 

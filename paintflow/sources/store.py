@@ -168,7 +168,7 @@ class Run(Snapshot):
         return self._write(table, rows, [f for f in self._folders(table) if f not in replaced])
 
     def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table, unless it holds just these rows already and so can keep its version."""
+        """Replace the table, unless it holds just these rows and so can keep its version."""
         if self.has(table) and self.read(table).dtypes == rows.dtypes:
             stored = self.read(table).withColumn("_sign", F.lit(-1))
             both = stored.union(rows.withColumn("_sign", F.lit(1))).groupBy(*rows.columns)

@@ -45,4 +45,5 @@ def stream_table(
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     # A file source takes a single file only when it is named by a pattern.
     pattern = f"{folder}/{{{name}.{file_format}}}"
-    return reader.load(pattern, file_format, maxBytesPerTrigger=max_batch_bytes, maxFileAge=_ANY_AGE)
+    limits = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": _ANY_AGE}
+    return reader.load(pattern, file_format, **limits)

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from paintflow.llm import queries
-from paintflow.llm.contamination import drop_contaminated, find_contamination
+from paintflow.llm.contamination import Winnowing, drop_contaminated, find_contamination
 from paintflow.llm.sql import statement
 from tests.builders import rows_of
 from tests.compare import assert_same
@@ -57,3 +57,12 @@ def test_rows_are_dropped_by_their_own_text(spark):
     kept = drop_contaminated(docs, benchmark(spark, [(None, leaked)]))
     assert rows_of(kept) == rows_of(docs.where(docs.text == clean))
     assert drop_contaminated(docs, benchmark(spark, [])).count() == 5
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 1_000])
+def test_a_window_is_found_at_every_place_of_a_long_text(splitting_spark, max_broadcast):
+    quoted, places = " ".join(f"q{n}" for n in range(13)), range(980, 1_005)
+    docs = documents(splitting_spark, [(at, f"{prose(at, at)} {quoted} end") for at in places])
+    items = benchmark(splitting_spark, [(1, quoted)])
+    found = find_contamination(docs, items, Winnowing(max_broadcast=max_broadcast))
+    assert by_id(found, "hit_words") == {at: list(range(at, at + 13)) for at in places}

@@ -60,5 +60,5 @@ def test_held_out_labels_are_not_learned(spark, small_dir, tmp_path):
     docs = queries.read_corpus_table(spark, small_dir, "documents")
     relabelled = docs.withColumn("lang", F.when(in_fold(1, 3), "xx").otherwise(F.col("lang")))
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
-    one, other = (rows_of(queries.languages(spark, str(folder))) for folder in (small_dir, tmp_path))
-    assert one == other
+    one, other = (queries.languages(spark, str(folder)) for folder in (small_dir, tmp_path))
+    assert rows_of(one) == rows_of(other)

@@ -1,4 +1,4 @@
-"""Boilerplate lines, against templates that are spelled out and counted. The log lines are made up."""
+"""Boilerplate lines, against spelled-out and counted templates. The log lines are made up."""
 
 import re
 from collections import defaultdict
@@ -33,7 +33,8 @@ def without_templates(texts, min_documents, keep_first):
             holders[template].add(doc_id)
 
     def goes(doc_id, line):
-        recurring = (ids for t in spelled_templates(line) if len(ids := holders[t]) >= min_documents)
+        shared = (holders[template] for template in spelled_templates(line))
+        recurring = (ids for ids in shared if len(ids) >= min_documents)
         return any(not keep_first or min(ids) < doc_id for ids in recurring)
 
     return {

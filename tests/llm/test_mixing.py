@@ -34,11 +34,12 @@ def capped_shares(total, weights, caps):
 def test_the_excess_over_a_cap_is_shared_again(spark, total, targets):
     rows = [("a", 5, 10), ("b", 2, 55), ("c", 1, 90), ("d", None, 50)]
     sources = frame_of(spark, "source string, weight int, source_size bigint", rows)
-    assert rows_of(with_targets(sources, total, 1), "source", "target") == list(zip("abcd", targets))
+    shared = with_targets(sources, total, max_epochs=1)
+    assert rows_of(shared, "source", "target") == list(zip("abcd", targets))
 
 
 def test_thousands_of_sources_are_weighed_in_code_point_order(spark):
-    names = [*sorted(f"{mark}{n}" for mark in ("Z", "a", "\uff21", "😀") for n in range(1_000)), None]
+    names = [*sorted(f"{mark}{n}" for mark in "Za\uff21😀" for n in range(1_000)), None]
     rows = [(n, name, 1 + n * n % 97) for n, name in enumerate(names)]
     mix = mix_sources(sized(spark, rows), queries.cycling_weights, size=F.col("tokens"))
     weights = {name: (5, 2, 1)[n % 3] for n, name, _ in rows}
@@ -62,7 +63,8 @@ def test_no_flow_is_larger_or_cheaper(sizes, quotas):
         return True
 
     def merit(loads):
-        steps = (n * STEPS_PER_EPOCH // z for z, load in zip(sizes.values(), loads) for n in range(load))
+        pairs = zip(sizes.values(), loads)
+        steps = (n * STEPS_PER_EPOCH // size for size, load in pairs for n in range(load))
         return sum(loads), -sum(step**2 for step in steps)
 
     flows = route_tokens(sizes, quotas, max_epochs=2)
@@ -90,7 +92,8 @@ def test_one_pattern_is_divided_between_its_sources(spark):
 
 def test_a_hot_source_meets_its_target_and_only_the_seed_changes_the_choice(splitting_spark):
     random = Random(4)
-    rows = [(n, "hot" if n % 10 else None, round(random.lognormvariate(5, 1))) for n in range(3_000)]
+    sizes = (round(random.lognormvariate(5, 1)) for _ in range(3_000))
+    rows = [(n, "hot" if n % 10 else None, size) for n, size in enumerate(sizes)]
     docs = sized(splitting_spark, rows)
 
     def copies(docs, seed):

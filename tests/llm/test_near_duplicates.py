@@ -53,7 +53,8 @@ def test_groups_equal_those_of_all_pairs(splitting_spark, block_size):
 
 
 def test_the_threshold_short_texts_and_letter_case(spark):
-    texts = ["a b c d e f g h", "A b\nc d e f G", "a b c d e f", "x y", "X  Y", "É", "é", "", "", None]
+    texts = ["a b c d e f g h", "A b\nc d e f G", "a b c d e f", "x y", "X  Y", "É", "é"]
+    texts += ["", "", None]
     found = group_near_duplicates(documents(spark, texts), MinHash(shingle_words=4))
     components = by_id(found, "component_id")
     assert [components[n] for n in range(len(texts))] == [0, 0, 2, 3, 3, 5, 6, 7, 8, 9]
@@ -61,7 +62,7 @@ def test_the_threshold_short_texts_and_letter_case(spark):
 
 def test_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
-    rows = [(7, first), (3, first + " end"), (3, first + " end"), (None, first), (5, second), (6, "")]
+    rows = [(7, first), *[(3, first + " end")] * 2, (None, first), (5, second), (6, "")]
     kept = drop_near_duplicates(documents(spark, rows))
     assert sorted(rows_of(kept, "doc_id"), key=str) == [(3,), (5,), (6,), (None,)]
 
@@ -69,7 +70,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_signatures_agree_as_often_as_the_sets_overlap():
     minhash, shared = MinHash(shingle_words=1, bands=400), " ".join(map(str, range(2_400)))
     own = (" ".join(f"{mark}{n}" for n in range(300)) for mark in "ab")
-    one, other = map(minhash.signature, minhash.shingle_sets([f"{shared} {o}".encode() for o in own]))
+    sets = minhash.shingle_sets([f"{shared} {rest}".encode() for rest in own])
+    one, other = map(minhash.signature, sets)
     assert np.mean(one == other) == pytest.approx(0.8, abs=0.03)
 
 

@@ -25,7 +25,8 @@ def contamination(docs):
 
 
 def quality(docs):
-    labels = docs.select("doc_id", F.when(F.col("doc_id") != 3, F.pmod("doc_id", 2)).alias("quality"))
+    label = F.when(F.col("doc_id") != 3, F.pmod("doc_id", 2))
+    labels = docs.select("doc_id", label.alias("quality"))
     return score_quality(docs, train_quality_model(docs, with_clashing_columns(labels), epochs=1))
 
 

@@ -14,7 +14,7 @@ from paintflow.llm.viterbi import best_paths, best_switching_paths
 
 def path_scores(scores, transitions):
     return {
-        path: scores[range(len(path)), path].sum() + sum(transitions[move] for move in pairwise(path))
+        path: scores[range(len(path)), path].sum() + sum(transitions[ab] for ab in pairwise(path))
         for path in product(range(len(transitions)), repeat=len(scores))
     }
 

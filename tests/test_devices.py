@@ -119,7 +119,8 @@ def test_appending_keeps_the_header_of_the_base(spark, output):
 
 def test_a_long_list_reads_back_as_one_configuration_and_survives_a_merge(spark, output):
     config = {"hot": [{"tag": f".{n}"} for n in range(21_000)], "P1": [A], "P2": []}
-    device_configs.merge_files(files_of(spark, draft=config), output, devices.merge_by_concatenating)
+    files = files_of(spark, draft=config)
+    device_configs.merge_files(files, output, devices.merge_by_concatenating)
     metadata = {"totalDevices": 21_001, "deviceTypes": ["P1", "P2", "hot"]}
     assert written(spark, output) == [{"config": config, "metadata": metadata}]
     pieces = read_documents(spark, output)

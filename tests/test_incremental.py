@@ -98,6 +98,6 @@ def test_small_landings_grow_neither_the_records_nor_the_folders(spark, store, m
     records = sorted(Path(store.root.removeprefix("file:"), "runs").glob("*.json"))
     sizes = [record.stat().st_size for record in records]
     assert max(sizes[2:]) <= max(sizes[:2]) + 10
-    for after in (None, 3, 7):
+    for after, first_run in ((None, 1), (3, 5), (7, 9)):
         landed = landing.landed_after(store.latest(), tables.PASSES, after)
-        assert values_of(landed, "run_no") == list(range(1, 10))[0 if after is None else after + 1 :]
+        assert values_of(landed, "run_no") == list(range(first_run, 10))

@@ -126,7 +126,8 @@ def test_a_system_that_does_not_converge_is_an_error(spark):
 def test_any_number_of_classes_is_learnt(spark):
     inspections = table(spark, "inspections", [an_inspection(1, hour=-1), an_inspection(2)])
     findings = [a_defect(n, subtype=k, subtype_manual=k) for n in (1, 2) for k in range(1_200)]
-    classified = classify_defects(table(spark, "defect_details", findings), inspections, MONTH_START)
+    details = table(spark, "defect_details", findings)
+    classified = classify_defects(details, inspections, MONTH_START)
     assert rows_of(classified, "subtype", "predicted_subtype") == [(k, k) for k in range(1_200)]
 
 

@@ -1,11 +1,15 @@
 """Every plan with an exact result, against its SQL statement."""
 
+import re
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
+from tests.builders import with_settings
 from tests.compare import assert_same, physical_plan, run_sql
 from tests.prefetch import DATASETS, prefetch
 
@@ -16,6 +20,35 @@ WITHOUT_IDS = {
     "load_dictionaries": "loaded_dictionaries_without_ids",
 }
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+_watched = threading.local()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def note_stored_plans():
+    """Note the plan of all that a query stores on the way, since its result may be a mere scan."""
+    write = DataFrameWriter.parquet
+
+    def noting(writer, *given, **options):
+        steps = physical_plan(writer._df)
+        assert_nothing_unwanted(steps)
+        getattr(_watched, "plans", []).append(steps)
+        write(writer, *given, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        yield
+
+
+def assert_nothing_unwanted(steps):
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in steps]
+
+
+def scans(spark, folder, name, table):
+    """The scans of a source table in a query's own plan and in those that it stored."""
+    _watched.plans = []
+    result = PLANS[name](with_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}), folder)
+    steps = "".join([*_watched.plans, physical_plan(result)])
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", steps)
 
 
 def check(spark, folder, name):
@@ -26,8 +59,7 @@ def check(spark, folder, name):
         assert_same(result, run_sql(folder, SQL[name]))
     else:
         result.toArrow()
-    steps = physical_plan(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in steps]
+    assert_nothing_unwanted(physical_plan(result))
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +73,17 @@ def test_plan(outcomes, dataset, name):
     outcomes[dataset, name].result()
 
 
+def test_a_time_range_reaches_the_scans(spark, small_dir):
+    for scan in scans(spark, small_dir, "defects_by_model", "inspections"):
+        assert "GreaterThanOrEqual(date_time" in scan and "LessThan(date_time" in scan
+    (scan,) = scans(spark, small_dir, "defects_by_model", "defect_details")
+    assert re.search(r"history_id#\d+L >= .*history_id#\d+L <= ", scan)
+
+
+def test_the_pass_log_is_scanned_once_for_positions_at_inspections(spark, small_dir):
+    assert len(scans(spark, small_dir, "position_at_inspection", "station_passes")) == 1
+
+
 def test_every_plan_is_described_and_listed_for_users():
     readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
     assert not [name for name, plan in PLANS.items() if not plan.__doc__ or name not in readme]

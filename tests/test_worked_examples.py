@@ -58,7 +58,10 @@ PLANT = {
         a_defect(2, 3, x=199, subtype=4, written_at=LATE),
         a_defect(3, 2, written_at=LATE),
     ],
-    "model_map": [{"model": 1, "type_name": "M"}, {"model": 2, "type_name": "M", "black_roof": "黑"}],
+    "model_map": [
+        {"model": 1, "type_name": "M"},
+        {"model": 2, "type_name": "M", "black_roof": "黑"},
+    ],
     "rb_positions": [
         a_position(1, A, process_area="Oven", vehicle_updated_at=at(1)),
         a_position(2, A, process_area="Booth", vehicle_updated_at=at(1), color_code="C007"),
