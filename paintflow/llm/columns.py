@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paintflow.functions.lambdas import let
+from paintflow.functions.lambdas import let, record
 
 # A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -25,6 +25,35 @@ def count_matches(text: Column, pattern: str = WORD) -> Column:
     return F.size(matches(text, pattern)).cast("long")
 
 
+def rolling(items: Column, width: int, merge: Callable[[Column, Column], Column]) -> Column:
+    """One value for every ``width`` consecutive items; empty if there are fewer.
+
+    Each pass merges two windows into one of up to twice the width. The two may overlap, which does
+    no harm to a minimum or a hash.
+    """
+    if width == 1:
+        return items
+    step = width // 2
+
+    def merged(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - step, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, step + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: merge(first, second))
+
+    return let(rolling(items, width - step, merge), merged)
+
+
+def phrase_at(words: Column, at: Column, width: int) -> Column:
+    """The ``phrase`` of ``width`` words from a position on, and the position it is ``at``."""
+    return record(phrase=F.concat_ws(" ", *(F.get(words, at + n) for n in range(width))), at=at)
+
+
+def each_window(items: Column, width: int, of_start: Callable[[Column], Column]) -> Column:
+    """``of_start`` for every position at which ``width`` consecutive items begin."""
+    firsts = F.slice(items, 1, F.greatest(F.size(items) - width + 1, F.lit(0)))
+    return F.transform(firsts, lambda _, at: of_start(at))
+
+
 def sliding(items: Column, width: Column | int, of_window: Callable[[Column], Column]) -> Column:
     """``of_window`` for every ``width`` consecutive items; empty if there are fewer."""
 

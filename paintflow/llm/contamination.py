@@ -14,14 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.lambdas import let, record
-from paintflow.llm.columns import count_matches, matches, sliding, whole_text
+from paintflow.llm.columns import (
+    count_matches,
+    each_window,
+    matches,
+    phrase_at,
+    rolling,
+    whole_text,
+)
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
-# Texts are winnowed in overlapping blocks, so that no row on the way is longer than this.
-_BLOCK_WORDS = 1_000
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. Java tests a list of
+# single characters by one table lookup, and ranges one after the other.
+_WORD = "[^{}]+".format("".join(rf"\x{n:02X}" for n in range(128) if not chr(n).isalnum()))
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,11 @@ class Winnowing:
         if min(self.window, self.gram) < 1:
             raise ValueError("windows and grams have at least one word")
 
-    def gram_hashes(self, words: Column, reach: int) -> Column:
-        hashes = F.transform(words, lambda word: F.xxhash64(word))
-        return sliding(hashes, min(self.gram, reach), F.xxhash64)
+    def minima(self, words: Column, reach: int) -> Column:
+        """The smallest gram hash within every ``reach`` consecutive words."""
+        gram = min(self.gram, reach)
+        parts = words if gram > 1 else F.transform(words, lambda word: F.xxhash64(word))
+        return rolling(rolling(parts, gram, F.xxhash64), self.grams_within(reach), F.least)
 
     def grams_within(self, reach: int) -> int:
         return max(reach - self.gram, 0) + 1
@@ -91,26 +99,38 @@ def _words() -> Column:
     return matches(F.translate(whole_text(), ascii_uppercase, ascii_lowercase), _WORD)
 
 
+def _folded_words() -> Column:
+    """The same words with every letter in lower case, which is much cheaper than with only A to Z.
+
+    Equal ``_words`` stay equal, as fingerprints need: the one letter whose lower case depends on
+    its neighbours, sigma, is given a single form.
+    """
+    return matches(F.replace(F.lower(whole_text()), F.lit("ς"), F.lit("σ")), _WORD)
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> DataFrame:
-    """One row for each document with a hit, from a single pass over the texts."""
+    """One row for each document with a hit. Only those with a seed are split a second time."""
     windows = materialize(_item_windows(benchmark, rule))
     # At most one row for each number of words up to a whole window.
     reach_of = dict(windows.select("width", "reach").distinct().collect()) or {1: rule.window}
     reaches = sorted(set(reach_of.values()))
 
     def sample(fraction: float) -> DataFrame:
-        return _fingerprints(docs.sample(fraction), reaches, rule)
+        return _fingerprints(docs.sample(fraction), reaches, rule, thinned=True)
 
-    wanted = materialize(windows.select("fingerprint").distinct())
-    found, place = _fingerprints(docs, reaches, rule), F.struct("key", "start")
+    wanted, place = materialize(windows.select("fingerprint").distinct()), F.struct("key", "start")
     if wanted.count() <= rule.max_broadcast:
+        found = _fingerprints(docs, reaches, rule, thinned=False)
         seeds = found.join(F.broadcast(wanted), "fingerprint", "left_semi")
     else:
+        found = _fingerprints(docs, reaches, rule, thinned=True)
         seeds = lookup(found, wanted, "fingerprint", place, "left_semi", sample)
+    seeded = seeds.groupBy("key").agg(F.collect_set(F.struct("reach", "start")).alias("seeds"))
+    suspects = docs.select(_row_key(), "text").join(materialize(seeded), "key")
 
-    candidates = _windows_around(materialize(seeds), reach_of, rule)
-    phrases = windows.groupBy("phrase", "width").agg(F.collect_set("item_id").alias("items"))
-    shared = lookup(candidates, materialize(phrases), "phrase", place, "inner")
+    candidates = _windows_around(suspects, reach_of, rule)
+    known = windows.groupBy("phrase", "width").agg(F.collect_set("item_id").alias("items"))
+    shared = lookup(candidates, materialize(known), "phrase", place, "inner")
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     hits = shared.groupBy("key", "n_words").agg(
         _sorted_union(covered).alias("hit_words"), _sorted_union(F.col("items")).alias("item_ids")
@@ -124,79 +144,76 @@ def _item_windows(benchmark: DataFrame, rule: Winnowing) -> DataFrame:
 
     Documents are winnowed once for each reach in use, so those of short items are powers of two.
     """
-    words, width = F.col("words"), F.col("width")
+    words, folded, width = F.col("words"), F.col("folded"), F.col("width")
     powers = reversed(range((rule.window - 1).bit_length()))
     reaches = [rule.window, *(2**power for power in powers)]
+    split = _words().alias("words"), _folded_words().alias("folded")
     items = (
-        benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
+        benchmark.select(F.col("item_id").cast("string"), *split)
         .withColumn("width", F.least(F.size(words), F.lit(rule.window)))
         .where(width > 0)
     )
 
-    def minima(reach: int) -> Column:
-        return sliding(rule.gram_hashes(words, reach), rule.grams_within(reach), F.array_min)
+    def window(minimum: Column, at: Column) -> Column:
+        return record(phrase=F.array_join(F.slice(words, at + 1, width), " "), fingerprint=minimum)
 
-    pairs = F.zip_with(
-        sliding(words, width, lambda part: F.array_join(part, " ")),
-        F.coalesce(*(F.when(width >= reach, minima(reach)) for reach in reaches)),
-        lambda phrase, fingerprint: record(phrase=phrase, fingerprint=fingerprint),
-    )
+    minima = F.coalesce(*(F.when(width >= reach, rule.minima(folded, reach)) for reach in reaches))
+    windows = F.transform(F.slice(minima, 1, F.size(words) - width + 1), window)
     reach = F.coalesce(*(F.when(width >= reach, reach) for reach in reaches)).alias("reach")
-    return items.select("item_id", "width", reach, F.inline(pairs)).dropna(subset="phrase")
+    return items.select("item_id", "width", reach, F.inline(windows))
 
 
-def _fingerprints(docs: DataFrame, reaches: list[int], rule: Winnowing) -> DataFrame:
-    """Each minimum where it first appears, with its ``start`` and the ``context`` from there on.
+def _fingerprints(docs: DataFrame, reaches: list[int], rule: Winnowing, thinned: bool) -> DataFrame:
+    """Each window's minimum, with the ``start`` of the block of windows that it lies in.
 
-    It stands for as many windows as a window has grams. A minimum lasts longer than that only
-    where a gram repeats, and is then recorded again.
+    A block has as many windows as a window has grams. Neighbours mostly share their minimum, and
+    ``thinned`` gives it once for all those of a block, which pays only ahead of a shuffle.
     """
-    words, at, grams = F.col("words"), F.col("at"), F.col("grams")
-    most_grams = rule.grams_within(max(reaches))
 
-    def blocks(whole: Column) -> Column:
-        def block(offset: Column) -> Column:
-            part = F.slice(whole, offset + 1, _BLOCK_WORDS + rule.window - 1)
-            return record(n_words=F.size(whole), offset=offset, words=part)
+    def winnowed(words: Column, reach: int) -> Column:
+        block, minima = rule.grams_within(reach), rule.minima(words, reach)
 
-        return F.transform(F.sequence(F.lit(0), F.size(whole), F.lit(_BLOCK_WORDS)), block)
+        def without_repeats(values: Column) -> Column:
+            def if_new(least: Column, at: Column) -> Column:
+                return F.when((at % block == 0) | (least != F.get(values, at - 1)), least)
 
-    def hashed(reach: int) -> Column:
-        count = F.lit(rule.grams_within(reach))
-        return record(reach=F.lit(reach), grams=count, hashes=rule.gram_hashes(words, reach))
+            return F.transform(values, if_new)
 
-    def minimum(first: Column) -> Column:
-        within = (F.when(grams > n, F.get("hashes", first + n)) for n in range(most_grams))
-        return F.least(*within, F.lit(None))
+        kept = let(minima, without_repeats) if thinned else minima
+        return record(reach=F.lit(reach), block=F.lit(block), minima=kept)
 
-    least = minimum(at)
+    by_reach = let(_folded_words(), lambda words: F.array(*(winnowed(words, r) for r in reaches)))
     return (
-        docs.select(_row_key(), F.inline(let(_words(), blocks)))
-        .select("*", F.inline(F.array(*map(hashed, reaches))))
-        .select("*", F.posexplode("hashes").alias("at", "hash"))
-        .where((at == 0) | (least != minimum(at - 1)) | (least == minimum(at - grams)))
-        .where(at + grams <= F.size("hashes"))
-        .select(
-            "key",
-            "n_words",
-            "reach",
-            least.alias("fingerprint"),
-            (F.col("offset") + at).alias("start"),
-            F.slice(words, at + 1, most_grams + rule.window - 1).alias("context"),
-        )
+        docs.select(_row_key(), "text")
+        .select("key", F.inline(by_reach))
+        .select("key", "reach", "block", F.posexplode("minima").alias("at", "fingerprint"))
+        .where(F.col("fingerprint").isNotNull())
+        .selectExpr("key", "reach", "fingerprint", "`at` - `at` % block AS start")
     )
 
 
-def _windows_around(seeds: DataFrame, reach_of: dict[int, int], rule: Winnowing) -> DataFrame:
+def _windows_around(suspects: DataFrame, reach_of: dict[int, int], rule: Winnowing) -> DataFrame:
     """Extend each seed to the windows that it stands for, in every width of its reach."""
 
+    def contexts(words: Column) -> Column:
+        def around(seed: Column) -> Column:
+            near = F.slice(words, seed.start + 1, 2 * rule.window - 1)
+            return record(n_words=F.size(words), reach=seed.reach, start=seed.start, context=near)
+
+        return F.transform("seeds", around)
+
     def windows(width: int, reach: int) -> Column:
         spanned = F.when(F.col("reach") == reach, rule.grams_within(reach) + width - 1).otherwise(0)
-        phrases = sliding(F.slice("context", 1, spanned), width, lambda p: F.array_join(p, " "))
-        return F.transform(phrases, lambda text, n: record(start=F.col("start") + n, phrase=text))
+        context = F.col("context")
+        within = F.slice(context, 1, spanned)
+        return each_window(within, width, lambda at: phrase_at(context, at, width))
 
     extended = F.concat(*(windows(width, reach) for width, reach in reach_of.items()))
-    return seeds.select("key", "n_words", F.inline(extended))
+    return (
+        suspects.select("key", F.inline(let(_words(), contexts)))
+        .select("key", "n_words", "start", F.inline(extended))
+        .select("key", "n_words", "phrase", (F.col("start") + F.col("at")).alias("start"))
+    )
 
 
 def _sorted_union(arrays: Column) -> Column:

@@ -51,6 +51,13 @@ def test_thirteen_words_hit_and_a_twentieth_contaminates(spark):
     }
 
 
+def test_only_the_case_of_ascii_letters_is_ignored(spark):
+    items = benchmark(spark, [(1, "Été Long"), (2, "ΟΔΟΣ Α")])
+    texts = ["Été LONG", "été long", "ΟΔΟΣ.Α", "οδος α"]
+    found = find_contamination(documents(spark, texts), items)
+    assert by_id(found, "item_ids") == {0: ["1"], 1: [], 2: ["2"], 3: []}
+
+
 def test_rows_are_dropped_by_their_own_text(spark):
     leaked, clean = prose(0, 30), prose(1, 30)
     docs = documents(spark, [(1, leaked), (1, clean), (1, clean), (None, leaked), (None, clean)])
