@@ -54,16 +54,6 @@ def each_window(items: Column, width: int, of_start: Callable[[Column], Column])
     return F.transform(firsts, lambda _, at: of_start(at))
 
 
-def sliding(items: Column, width: Column | int, of_window: Callable[[Column], Column]) -> Column:
-    """``of_window`` for every ``width`` consecutive items; empty if there are fewer."""
-
-    def over(array: Column) -> Column:
-        firsts = F.slice(array, 1, F.greatest(F.size(array) - width + 1, F.lit(0)))
-        return F.transform(firsts, lambda _, i: of_window(F.slice(array, i + 1, width)))
-
-    return let(items, over)
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold. Rows without id are in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -4,33 +4,35 @@ A document is rejected by the first rule that it fails, and later rules are not
 The order never changes who is kept, only the work, so it is chosen from a sample.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.lambdas import let, record
-from paintflow.llm.columns import WORD, count_matches, matches, sliding, whole_text
+from paintflow.llm.columns import WORD, count_matches, each_window, matches, phrase_at, whole_text
 
 # A rule is a name and the condition under which a document fails. Null counts as passing.
 Rules = Mapping[str, Column]
 
 
-def text_measures() -> dict[str, Column]:
+def text_measures(words: Column | None = None) -> dict[str, Column]:
     """Expressions for the counts that the rules rest on. All are 0 for a null or empty text.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
-    words in any three consecutive words that the text has more than once.
+    words in any three consecutive words that the text has more than once. Pass ``words`` where a
+    table has them as a column, so that the text is split only once.
     """
     text = whole_text()
+    words = matches(text) if words is None else words
     repeated_lines = let(_lines(), lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
     counts = {
-        "n_words": count_matches(text),
-        "word_chars": F.length(F.array_join(matches(text), "")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": count_matches(text, "[#*$%&|<>]"),
         "n_dup_lines": repeated_lines,
-        "n_repeat_words": _words_in_repeats(matches(text), 3),
+        "n_repeat_words": let(words, lambda split: _words_in_repeats(split, 3)),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -133,17 +135,31 @@ def _share_of_lines(pattern: str) -> Column:
 
 
 def _words_in_repeats(words: Column, width: int) -> Column:
-    """Sorting the windows brings equal ones together, which keeps long texts affordable."""
-    phrases = sliding(words, width, lambda part: F.array_join(part, " "))
-    placed = F.transform(phrases, lambda phrase, at: record(phrase=phrase, at=at))
+    """Windows are first compared as numbers, and only those that seem to repeat as text.
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(one: Column, rank: Column) -> Column:
+    The upper half of such a number is a hash of the window, and the lower half its position.
+    """
+
+    def packed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*(F.get(words, at + n) for n in range(width))), 32) + at
+
+    def spelled(number: Column) -> Column:
+        return phrase_at(words, number.bitwiseAND(2**32 - 1).cast("int"), width)
+
+    alike = _with_twins(each_window(words, width, packed), lambda number: F.shiftright(number, 32))
+    repeats = _with_twins(F.transform(alike, spelled), lambda window: window.phrase)
+    positions = F.transform(repeats, lambda window: F.sequence(window.at, window.at + width - 1))
+    return F.size(F.array_distinct(F.flatten(positions)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, occurs again. Sorting suits long texts."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
             before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (one.phrase == before.phrase) | (one.phrase == after.phrase)
+            return (key(item) == key(before)) | (key(item) == key(after))
 
-        repeats = F.filter(ordered, has_twin)
-        positions = F.transform(repeats, lambda one: F.sequence(one.at, one.at + width - 1))
-        return F.size(F.array_distinct(F.flatten(positions)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(placed), covered)
+    return let(F.sort_array(items), among)

@@ -125,7 +125,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, whether it fails the base rules, and the cascade's verdict."""
-    measured = _documents(spark, data_dir).select("doc_id", "text").withColumns(text_measures())
+    words = matches(whole_text()).alias("words")
+    split = _documents(spark, data_dir).select("doc_id", "text", words)
+    measured = split.withColumns(text_measures(F.col("words")))
     measures = {name: F.col(name) for name in text_measures()}
     base_failed = F.greatest(*base_rules(measures).values()).alias("base_failed")
     judged = apply_rules(measured, standard_rules(measures))
