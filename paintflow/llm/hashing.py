@@ -4,7 +4,7 @@ A ragged array is one flat array with ``bounds``: sequence ``i`` is ``bounds[i]:
 """
 
 from collections.abc import Iterable
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
@@ -13,6 +13,9 @@ from xxhash import xxh3_64_intdigest
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 MIX_SECOND = np.uint64(0x94D049BB133111EB)
+# Words up to this many bytes are hashed all at once, eight bytes at a time; longer ones singly.
+_SHORT_WORD = 32
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,11 +60,51 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
-def hash_words(sequences: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all words, and the bounds of the sequences."""
-    bounds = bounds_of(map(len, sequences))
-    hashes = map(xxh3_64_intdigest, chain.from_iterable(sequences))
-    return np.fromiter(hashes, np.uint64, bounds[-1]), bounds
+class Words(NamedTuple):
+    """Where the words of several texts lie in ``codes``, the bytes of them all."""
+
+    codes: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> "Words":
+        """Split at ASCII white space, without making an object of each word."""
+        codes = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+        in_word = (codes != 0x20) & ((codes < 0x09) | (codes > 0x0D))
+        edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        starts = edges[::2] + 1
+        bounds = np.searchsorted(starts, bounds_of(len(text) + 1 for text in texts))
+        return cls(codes, starts, edges[1::2] - edges[::2], bounds)
+
+    def hashes(self) -> np.ndarray:
+        codes, starts, lengths, _ = self
+        eight_from = np.ndarray(len(codes) - 7, "<u8", codes, strides=(1,))
+        seeds = mix(np.arange(_SHORT_WORD + 1, dtype=np.uint64)).take(lengths, mode="clip")
+        hashes = combine(seeds, eight_from[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD, 8):
+            left = lengths[longer] - done
+            chunks = eight_from[starts[longer] + done] & _LOW_BYTES.take(left, mode="clip")
+            hashes[longer] = combine(hashes[longer], chunks)
+            longer = longer[left > 8]
+        hashes[longer] = [xxh3_64_intdigest(codes[starts[i] :][: lengths[i]]) for i in longer]
+        return hashes
+
+    def containing(self, characters: bytes) -> np.ndarray:
+        """Whether each word has one of these bytes, none of which is white space."""
+        table = bytes(code in characters for code in range(256))
+        places = np.flatnonzero(np.frombuffer(self.codes.tobytes().translate(table), bool))
+        found = np.zeros(len(self.starts), bool)
+        found[np.searchsorted(self.starts, places, "right") - 1] = True
+        return found
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words, and the bounds of the texts."""
+    words = Words.of(texts)
+    return words.hashes(), words.bounds
 
 
 def windows_of(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

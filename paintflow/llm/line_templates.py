@@ -16,13 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from paintflow.llm.hashing import (
+    Words,
     begins_run,
     bounds_of,
     combine,
-    hash_words,
     owners_of,
     ranks_of,
     running_sums,
@@ -30,8 +29,10 @@ from paintflow.llm.hashing import (
 from paintflow.llm.shards import Features, Recurring, Shards
 
 WILDCARD = b"<*>"
+_WILDCARD_HASH = Words.of([WILDCARD]).hashes()[0]
 # Tokens with one of these are variables by their look: numbers, ids, addresses, paths and links.
-_VARIABLE = re.compile(rb"[0-9@/]")
+_VARIABLE_MARKS = b"0123456789@/"
+_VARIABLE = re.compile(b"[%b]" % _VARIABLE_MARKS)
 _DROPPED = pa.list_(pa.struct({"line": pa.int64(), "template": pa.string()}))
 _RESULT = pa.schema({"text": pa.string(), "n_lines": pa.int64(), "dropped_lines": _DROPPED})
 
@@ -60,11 +61,11 @@ class TemplateTree:
 
     def fits(self, lines: list[bytes]) -> Fits:
         """The templates of each line that has a token, beginning with the one that opens none."""
-        tokens, bounds = hash_words([masked_tokens(line) for line in lines])
+        tokens, bounds = masked_hashes(lines)
         lengths = np.diff(bounds)
         cuts = bounds[:-1, None] + self._field_cuts(lengths[:, None])
         sums = running_sums(combine(tokens, ranks_of(bounds)))
-        literals = bounds_of(tokens != xxh3_64_intdigest(WILDCARD))
+        literals = bounds_of(tokens != _WILDCARD_HASH)
 
         closed = np.array([[f not in o for o in self._openings()] for f in range(self.fields)])
         leaves = combine(sums[cuts[:, 0]] - sums[bounds[:-1]], lengths)
@@ -101,6 +102,15 @@ def masked_tokens(line: bytes) -> list[bytes]:
     return masked if masked.count(WILDCARD) < len(masked) else tokens
 
 
+def masked_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the ``masked_tokens`` of many lines, and the bounds of the lines."""
+    words = Words.of(lines)
+    hashes = words.hashes()
+    masked = np.where(words.containing(_VARIABLE_MARKS), _WILDCARD_HASH, hashes)
+    has_literal = np.diff(bounds_of(masked != _WILDCARD_HASH)[words.bounds]) > 0
+    return np.where(np.repeat(has_literal, np.diff(words.bounds)), masked, hashes), words.bounds
+
+
 def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,

@@ -39,7 +39,7 @@ class MinHash:
 
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles, with A to Z in lower case."""
-        words, bounds = hash_words([text.lower().split() for text in texts])
+        words, bounds = hash_words([text.lower() for text in texts])
         shingles, sets = hash_windows(words, self.shingle_words), []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if end - start >= self.shingle_words:

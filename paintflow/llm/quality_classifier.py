@@ -53,7 +53,7 @@ class NgramHasher:
         """Counts scaled to unit length, so that long and short texts compare, and a bias of 1."""
         cells = [np.arange(len(texts)) << self.bits | _BIAS]
         for alphabet in (_ONLY_WORDS, _ONLY_MARKS):
-            tokens, bounds = hash_words([text.translate(alphabet).split() for text in texts])
+            tokens, bounds = hash_words([text.translate(alphabet) for text in texts])
             if alphabet is _ONLY_WORDS:
                 tokens[~begins_run(tokens) & (ranks_of(bounds) > 0)] = _DITTO
             for order in range(1, self.orders + 1):

@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
 
 def _anchors(window: int, texts: list[bytes], _: Recurring) -> Features:
-    words, bounds = hash_words([text.split() for text in texts])
+    words, bounds = hash_words(texts)
     starts, owners = windows_of(bounds, window)
     anchors = window_anchors(words, starts, window)
     fresh = np.flatnonzero(begins_run(anchors) | begins_run(owners))
@@ -46,7 +46,7 @@ def _anchors(window: int, texts: list[bytes], _: Recurring) -> Features:
 
 
 def _anchored_windows(window: int, texts: list[bytes], shared: Recurring) -> Features:
-    words, bounds = hash_words([text.split() for text in texts])
+    words, bounds = hash_words(texts)
     starts, owners = windows_of(bounds, window)
     revealed = shared.holds(window_anchors(words, starts, window))
     keys, routes = hash_windows(words, window), hash_windows(words, window, MIX_FIRST)
@@ -54,7 +54,7 @@ def _anchored_windows(window: int, texts: list[bytes], shared: Recurring) -> Fea
 
 
 def _cut_repeats(window: int, texts: list[bytes], ids: np.ndarray, repeats: Recurring) -> dict:
-    words, bounds = hash_words([text.split() for text in texts])
+    words, bounds = hash_words(texts)
     starts, owners = windows_of(bounds, window)
     repeated = repeats.first_documents(hash_windows(words, window)[starts]) < ids[owners]
     starts, owners = starts[repeated], owners[repeated]
