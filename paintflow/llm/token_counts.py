@@ -28,6 +28,9 @@ _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 _WORD = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
+# Apart from full stops, commas and line feeds, far fewer words are distinct.
+_BARE_WORD = re.compile(r"▁*[^▁\n.,]++(?<=[a-z])|▁*[^▁\n]+|▁+|\n")
+_SPANS_BARE_WORDS = re.compile(r"[a-z][.,]|.\n|\n.", re.DOTALL)
 
 
 class UnigramCounter:
@@ -116,9 +119,11 @@ class UnigramCounter:
     @cached_property
     def _split(self) -> Callable[[str], list[str]]:
         """Cuts a text into words, if no piece and no run of unknowns can reach across them."""
-        if "▁" in self.scores and not any(map(_SPANS_WORDS.search, self.scores)):
-            return _WORD.findall
-        return lambda text: [text]
+        if "▁" not in self.scores or any(map(_SPANS_WORDS.search, self.scores)):
+            return lambda text: [text]
+        if self._has_bytes and not any(map(_SPANS_BARE_WORDS.search, self.scores)):
+            return _BARE_WORD.findall
+        return _WORD.findall
 
     @cached_property
     def _remembered(self) -> Callable[[str], int]:

@@ -41,7 +41,7 @@ def test_ties_and_unknown_characters_follow_the_encoder(model, byte_fallback):
     random = Random(0)
     scores = {piece: -float(random.randint(1, 4)) for piece in UnigramCounter(model).scores}
     tied = as_unigram(model, scores, byte_fallback)
-    texts = ODD_TEXTS + ["".join(random.choices("aeinrst  𓀀\n", k=40)) for _ in range(500)]
+    texts = ODD_TEXTS + ["".join(random.choices("aeinrst  𓀀\n.,", k=40)) for _ in range(500)]
     assert UnigramCounter(tied).count(texts) == encoded_lengths(tied, texts)
 
 
