@@ -6,6 +6,7 @@ fingerprints meets every shared window. Each hit is then extended to the whole w
 which are compared with the benchmark's word for word. The result is exact.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -60,7 +61,10 @@ class Winnowing:
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: Winnowing = Winnowing()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: Winnowing = Winnowing(),
+    columns: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -69,8 +73,11 @@ def find_contamination(
     strings) and ``contaminated``. Null and empty texts have no words, on either side. Items that
     share an id count as one, and an item without id hits words but is not listed. Every row is
     judged by its own text, whatever its ``doc_id``.
+
+    ``columns`` are those of ``docs`` that pass through. They are shuffled when the hits are many,
+    so leave ``text`` out where it is not needed.
     """
-    counted = F.struct("*").withField("n_words", count_matches(whole_text(), _WORD))
+    counted = F.struct(*columns).withField("n_words", count_matches(whole_text(), _WORD))
     rows = docs.select(_row_key(), counted.alias("row"))
     added = {
         "hit_words": F.coalesce("hit_words", F.array()),

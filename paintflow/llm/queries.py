@@ -89,7 +89,7 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = No
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words inside 13-word windows of the benchmark, and the items concerned."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark).select(
+    return find_contamination(_documents(spark, data_dir), benchmark, columns=["doc_id"]).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),

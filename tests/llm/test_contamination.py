@@ -54,7 +54,8 @@ def test_thirteen_words_hit_and_a_twentieth_contaminates(spark):
 def test_only_the_case_of_ascii_letters_is_ignored(spark):
     items = benchmark(spark, [(1, "Été Long"), (2, "ΟΔΟΣ Α")])
     texts = ["Été LONG", "été long", "ΟΔΟΣ.Α", "οδος α"]
-    found = find_contamination(documents(spark, texts), items)
+    found = find_contamination(documents(spark, texts), items, columns=["doc_id"])
+    assert found.columns == ["doc_id", "n_words", "hit_words", "item_ids", "contaminated"]
     assert by_id(found, "item_ids") == {0: ["1"], 1: [], 2: ["2"], 3: []}
 
 
