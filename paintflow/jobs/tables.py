@@ -21,6 +21,8 @@ PROCESS_AREAS = Table("process_areas", ("id",))
 CODE_DICTIONARY = Table("code_dictionary", ("id",))
 MODEL_MAP = Table("model_map", ("model",))
 POSITION_HISTORY = Table("position_history", ("position_id", "first_seq"))
+LIVE_OVERVIEW = Table("live_position_overview", ("position_id",))
+AREA_OCCUPANCY = Table("hourly_area_occupancy", ("snapshot_at", "process_area"))
 
 # Station passes.
 PASSES = Table("station_passes", ("id",))
@@ -35,6 +37,7 @@ THROUGHPUT = Table(
 )
 
 # Inspections.
+INSPECTIONS = Table("inspections", ("history_id",))
 SUMMARY = Table("defect_summary", ("history_id",), _BY_INSPECTION)
 WAITING_COUNTS = Table("defects_without_inspection", ("history_id",), _BY_INSPECTION)
 

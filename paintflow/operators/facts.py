@@ -53,14 +53,19 @@ def classify_vehicles(df: DataFrame, product_prefix: str = rules.PRODUCT_PREFIX)
     return classified.withColumn("abnormal_type", F.when(_is_abnormal(), fault))
 
 
-def carrier_positions(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """``fct_position_current_all``: every position with a carrier, and the kind of body on it."""
+def with_carried_orders(positions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The positions that hold a carrier, with ``vehicle_id`` trimmed and that vehicle's order."""
     carrying = (
         positions.where(~F.trim("carrier_id").isin(*rules.NO_CARRIER_IDS))
         .withColumn("vehicle_id", trimmed_id("vehicle_id"))
         .withColumn("pin", order_pin("vehicle_id"))
     )
-    described = lookup(carrying, orders_by_pin(orders), "pin", "id").select(
+    return lookup(carrying, orders_by_pin(orders), "pin", "id")
+
+
+def carrier_positions(positions: DataFrame, orders: DataFrame) -> DataFrame:
+    """``fct_position_current_all``: every position with a carrier, and the kind of body on it."""
+    described = with_carried_orders(positions, orders).select(
         F.col("id").alias("position_id"),
         "plc",
         "tag",

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from paintflow.analytics import clusters, defect_patterns, flow, inspection_context
 from paintflow.analytics.defect_classes import classify_defects
 from paintflow.analytics.defect_factors import factor_multipliers
+from paintflow.analytics.defect_tracking import defect_changes
 from paintflow.analytics.exit_forecast import time_to_exit
 from paintflow.analytics.last_day import last_day_features
+from paintflow.analytics.occupancy import hourly_occupancy
 from paintflow.analytics.repair_risk import score_repairs
 from paintflow.analytics.root_causes import trace_root_causes
-from paintflow.jobs.tables import POSITION_HISTORY
+from paintflow.jobs.tables import AREA_OCCUPANCY, POSITION_HISTORY
 from paintflow.operators.frames import body_events, decode_frames, may_report_a_body
-from paintflow.plans.plant import AS_OF, MONTH_START, Plant
+from paintflow.plans.plant import AS_OF, FEED_START, MONTH_START, Plant
 
 
 def position_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +131,19 @@ def trace_defect_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations, carriers and periods most likely to be behind excess defects."""
     plant = Plant(spark, data_dir)
     return trace_root_causes(plant.details, plant.inspections, plant.passes)
+
+
+def hourly_area_occupancy(
+    spark: SparkSession, data_dir: str, start: datetime = FEED_START, end: datetime = AS_OF
+) -> DataFrame:
+    """Store and give how full each process area was every hour, and with which kinds of vehicle."""
+    plant = Plant(spark, data_dir)
+    snapshots = hourly_occupancy(plant.events, plant.positions, plant.orders, start, end)
+    with plant.trial_store().run("area_occupancy") as run:
+        return run.replace(AREA_OCCUPANCY, snapshots)
+
+
+def track_defects_across_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each inspection of a body to its next: the defects removed, persisting and new."""
+    plant = Plant(spark, data_dir)
+    return defect_changes(plant.inspections, plant.details, plant.source("model_map"))

@@ -24,6 +24,8 @@ def plant_time(year: int, month: int, day: int, hour: int = 0) -> datetime:
 # Defaults for plans that need a time: the moment they report on, and the start of its month.
 AS_OF = plant_time(2026, 5, 31, 12)
 MONTH_START = plant_time(2026, 5, 1)
+# The moment that the stored positions show, from which the feed goes on.
+FEED_START = plant_time(2026, 5, 6, 12)
 
 
 class Plant:
