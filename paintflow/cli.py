@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paintflow.jobs import defects, device_configs, master_data, passes, warehouse
+from paintflow.jobs import defects, device_configs, master_data, passes, release, warehouse
 from paintflow.jobs.cycle import run_cycle
 from paintflow.jobs.defects import DefectSettings
 from paintflow.jobs.landing import land_database_table
@@ -22,12 +22,13 @@ from paintflow.plans.index import PLANS
 from paintflow.session import build_session
 from paintflow.sources.documents import read_documents, read_json_files, write_json_files
 from paintflow.sources.jdbc import DatabaseTable, database_source
+from paintflow.sources.mapped import FileTable, MappedTable
 from paintflow.sources.scratch import scratch_folder
 from paintflow.sources.store import Store
 from paintflow.sources.tables import Source, folder_source, stream_table
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
-from paintflow.streaming.tracking import archive_events, track_positions
+from paintflow.streaming.tracking import archive_events, run_tracking_job, track_positions
 
 _DEVICE_JOBS = {
     "convert": device_configs.convert_files,
@@ -37,7 +38,7 @@ _DEVICE_JOBS = {
     "new-devices": partial(device_configs.extend_active, append=devices.append_new_devices),
     "backfill": device_configs.backfill_active,
 }
-_SERVICES = ("positions", "archive", "registry", "throughput", "summary")
+_SERVICES = ("tracking", "positions", "archive", "registry", "throughput", "summary")
 
 
 class Commands:
@@ -48,13 +49,21 @@ class Commands:
         self.store = Store(spark, args.store) if "store" in args else None
 
     @cached_property
-    def source(self) -> Source:
-        """Tables come from the store if it keeps them, else from a database, else from files."""
+    def mapped(self) -> dict[str, list[MappedTable]]:
+        """The parts of each source table that is in a database, or in files of its own layout."""
         listed = json.loads(self.args.databases.read_text()) if self.args.databases else {}
         lists = {name: one if isinstance(one, list) else [one] for name, one in listed.items()}
-        remote = {name: [DatabaseTable(**part) for part in parts] for name, parts in lists.items()}
+        return {
+            name: [(FileTable if "path" in part else DatabaseTable)(**part) for part in parts]
+            for name, parts in lists.items()
+        }
+
+    @cached_property
+    def source(self) -> Source:
+        """Tables come from the store if it keeps them, else from a database, else from files."""
         files = folder_source(self.spark, self.args.data, self.args.format)
-        return master_data.preferring_stored(self.store, database_source(self.spark, remote, files))
+        outside = database_source(self.spark, self.mapped, files)
+        return master_data.preferring_stored(self.store, outside)
 
     def query(self) -> DataFrame | None:
         """Run a named query over a folder of source tables."""
@@ -95,6 +104,10 @@ class Commands:
         source = DatabaseTable(self.args.url, self.args.table, self.args.id_column)
         land_database_table(self.store, source, self.args.name, self.args.full_reload)
 
+    def sources(self) -> None:
+        """Land source tables that have their own column names and layout."""
+        master_data.land_sources(self.store, self.mapped)
+
     def load(self) -> None:
         """Load JSON files into the positions, the dictionaries or the model map."""
         files = read_json_files(self.spark, self.args.files, self.args.target)
@@ -112,20 +125,26 @@ class Commands:
 
     def devices(self) -> None:
         """Convert, merge or extend device configuration files."""
-        files = read_json_files(self.spark, self.args.drafts, "draft")
-        if self.args.active:
-            active = read_json_files(self.spark, self.args.active, "active")
-            files = active.unionByName(files.withColumn("file_id", files.file_id + active.count()))
         results = f"{scratch_folder(self.spark)}/documents"
-        _DEVICE_JOBS[self.args.job](files, results)
-        documents = devices.whole_documents(read_documents(self.spark, results))
-        write_json_files(documents, self.args.output)
+        _DEVICE_JOBS[self.args.job](self._device_files(), results)
+        self._write_whole(results, self.args.output)
+
+    def release(self) -> None:
+        """Convert and merge draft device files, and append them to the active configuration."""
+        folder = self.args.output
+        release.release_configuration(self._device_files(), folder, self.args.header)
+        for name in release.CONFIGURATIONS:
+            self._write_whole(f"{folder}/{name}", f"{folder}/{name}_document")
 
     def stream(self) -> None:
         """Run a streaming service."""
         store, source, every = self.store, self.source, self.args.every
         feed = partial(stream_table, self.spark, self.args.data, file_format=self.args.format)
         match self.args.service:
+            case "tracking":
+                inputs = source("config_files"), partial(source, "project_orders")
+                database = self.args.database
+                query = run_tracking_job(feed("tag_frames"), store, *inputs, database, every)
             case "positions":
                 active = device_configs.of_kind(source("config_files"), "active")
                 query = track_positions(feed("tag_frames"), store, active, every)
@@ -145,11 +164,21 @@ class Commands:
         """Report on the jobs from the store's log."""
         return job_health(self.store.log())
 
+    def _device_files(self) -> DataFrame:
+        drafts = read_json_files(self.spark, self.args.drafts, "draft")
+        if not self.args.active:
+            return drafts
+        active = read_json_files(self.spark, self.args.active, "active")
+        return active.unionByName(drafts.withColumn("file_id", drafts.file_id + active.count()))
+
+    def _write_whole(self, pieces: str, folder: str) -> None:
+        write_json_files(devices.whole_documents(read_documents(self.spark, pieces)), folder)
+
     def _defect_settings(self) -> DefectSettings:
         args = self.args
         retention = Retention(args.retention, args.max_rows, args.max_months)
         batching = args.batch_size, args.replay_window, args.bootstrap
-        return DefectSettings(*batching, retention, tuple(args.models))
+        return DefectSettings(*batching, retention, tuple(args.models), args.source_models)
 
 
 def build_parser() -> ArgumentParser:
@@ -166,6 +195,7 @@ def build_parser() -> ArgumentParser:
     summary.add_argument("--max-rows", type=int, default=Retention.max_rows)
     summary.add_argument("--max-months", type=int, default=Retention.max_months)
     summary.add_argument("--models", action="append", default=[], help="JSON file of model names")
+    summary.add_argument("--source-models", action="store_true", help="load those of the source")
 
     parser = ArgumentParser(prog="paintflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -192,6 +222,7 @@ def build_parser() -> ArgumentParser:
     add("name", help="name of the landing table")
     add("--id-column")
     add("--full-reload", action="store_true")
+    command(Commands.sources, store)("databases", type=Path, help="JSON file of the mappings")
     add = command(Commands.load, store)
     add("target", choices=("positions", "dictionaries", "models"))
     add("files", nargs="+")
@@ -202,7 +233,13 @@ def build_parser() -> ArgumentParser:
     add("--drafts", nargs="+", required=True)
     add("--active", nargs="+")
     add("--output", required=True, help="new folder for the documents")
+    add = command(Commands.release)
+    add("--drafts", nargs="+", required=True)
+    add("--active", nargs="+")
+    add("--header", type=json.loads, default={}, help="JSON object to head the merged drafts")
+    add("--output", required=True, help="new folder for both configurations and the backup")
     add = command(Commands.stream, data, store)
+    add("--database", default="paint_shop", help="where tracking publishes its overview")
     add("service", choices=_SERVICES)
     add("--every", help="such as '30 seconds'; without it, the service stops when caught up")
     command(Commands.health, store)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
-from paintflow.jobs.master_data import load_model_map, preferring_stored
-from paintflow.jobs.tables import SUMMARY, move_watermark, watermark
+from paintflow.jobs.device_configs import of_kind
+from paintflow.jobs.master_data import load_model_map
+from paintflow.jobs.tables import MODEL_MAP, SUMMARY, move_watermark, watermark
 from paintflow.operators.defects import summarize_inspections, summary_extent
 from paintflow.operators.id_ranges import id_range, nth_id
 from paintflow.operators.merge import upsert
@@ -35,7 +36,8 @@ class DefectSettings:
 
     ``replay_window`` is the distance in ids below the watermark that is summarised again, to pick
     up details that arrived after their inspection. ``model_files`` are JSON files of model names,
-    which are loaded into the stored model map before each refresh.
+    which are loaded into the stored model map before each refresh. With ``source_models`` the
+    source's ``config_files`` of kind ``models`` are too, ahead of those.
     """
 
     batch_size: int | None = None
@@ -43,6 +45,7 @@ class DefectSettings:
     bootstrap_mode: str = "from_summary"
     retention: Retention = Retention()
     model_files: tuple[str, ...] = ()
+    source_models: bool = False
 
     def __post_init__(self):
         if self.batch_size is not None and self.batch_size < 1:
@@ -110,9 +113,7 @@ def refresh_summary(
     Each batch stores its rows and watermark together. One that fails is logged and changes
     nothing, and the next refresh resumes there.
     """
-    if settings.model_files:
-        load_model_map(store, read_json_files(store.spark, settings.model_files, "models"))
-        source = preferring_stored(store, source)
+    source = _with_loaded_models(store, source, settings)
     initialize(store, settings)
     caught_up = False
     while not caught_up:
@@ -140,6 +141,17 @@ def apply_retention(store: Store, retention: Retention, now: datetime) -> None:
         )
 
 
+def _with_loaded_models(store: Store, source: Source, settings: DefectSettings) -> Source:
+    """Upsert the model files into the stored map, and give a source that reads that map."""
+    if settings.source_models:
+        load_model_map(store, of_kind(source("config_files"), "models"))
+    if settings.model_files:
+        load_model_map(store, read_json_files(store.spark, settings.model_files, "models"))
+    if not (settings.source_models or settings.model_files):
+        return source
+    return lambda name: store.read(MODEL_MAP) if name == "model_map" else source(name)
+
+
 def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
     """Summarise the replay window and the next new ids. Tell whether no new ids are left."""
     _report_watermark(run)

@@ -5,6 +5,7 @@ from paintflow import rules
 _SEVERAL_ROWS = "A vehicle can have several rows, so count vehicles by distinct vehicle_id."
 
 TABLE_COMMENTS = {
+    "live_position_overview": "One row per position with a carrier, as of the last frame.",
     "body_registry": "One row per body that has passed a read/write station.",
     "defect_summary": "One row per inspection, with its defects counted per body zone.",
     "fct_position_current_all": "One row per conveyor position that holds a carrier.",

@@ -1,6 +1,7 @@
 """Maintaining the stored positions, dictionaries and model map."""
 
 import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from paintflow.jobs.device_configs import load_entries
 from paintflow.jobs.rejects import warn_about
 from paintflow.jobs.tables import (
     CODE_DICTIONARY,
+    INSPECTIONS,
     MODEL_MAP,
     POSITIONS,
     PROCESS_AREAS,
@@ -29,6 +31,7 @@ from paintflow.operators.merge import upsert
 from paintflow.operators.positions import clear_vehicles, new_positions
 from paintflow.schemas import SOURCE_SCHEMAS, column_names
 from paintflow.session import cached
+from paintflow.sources.mapped import MappedTable, read_mapped
 from paintflow.sources.store import Run, Store
 from paintflow.sources.tables import Source
 
@@ -40,6 +43,7 @@ _MAINTAINED = {
     "process_areas": PROCESS_AREAS,
     "code_dictionary": CODE_DICTIONARY,
     "model_map": MODEL_MAP,
+    "inspections": INSPECTIONS,
 }
 
 
@@ -55,6 +59,21 @@ def preferring_stored(store: Store, fallback: Source) -> Source:
     return read
 
 
+def land_sources(store: Store, sources: Mapping[str, Sequence[MappedTable]]) -> None:
+    """Replace the stored copies of source tables, which jobs read through ``preferring_stored``.
+
+    Each is made of one or more tables with a layout of their own, in files or in a database. All
+    copies change together, so a wrong mapping or a failed read leaves the previous ones in place.
+    """
+    if unknown := sorted({*sources} - {*_MAINTAINED}):
+        raise ValueError(f"{unknown} cannot be landed whole; choose from {sorted(_MAINTAINED)}")
+    with store.run("land_sources") as run:
+        read = {name: read_mapped(store.spark, name, parts) for name, parts in sources.items()}
+        run.replace_all({_MAINTAINED[name]: rows for name, rows in read.items()})
+        landed = sum(run.read(_MAINTAINED[name]).count() for name in sources)
+        run.report(candidate_count=landed, upserted_count=landed, message=", ".join(sources))
+
+
 def seed_positions(
     store: Store, files: DataFrame, now: datetime, clear_first: bool = False
 ) -> DataFrame:

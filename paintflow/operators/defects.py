@@ -48,6 +48,14 @@ def with_model_names(inspections: DataFrame, model_map: DataFrame) -> DataFrame:
     return lookup(inspections, names, "model", "history_id")
 
 
+def flag_stale_names(summary: DataFrame, model_map: DataFrame) -> DataFrame:
+    """Add ``has_stale_names``: whether the model map now gives other names than a row has."""
+    current = model_map.selectExpr("model", "type_name AS _type_name", "black_roof AS _black_roof")
+    is_stale = F.expr("NOT (type_name <=> _type_name AND black_roof <=> _black_roof)")
+    compared = lookup(summary, current, "model", "history_id")
+    return compared.select(*summary.columns, is_stale.alias("has_stale_names"))
+
+
 def inspection_headers(inspections: DataFrame) -> DataFrame:
     """The columns of inspections that the summary keeps, with the time as an instant."""
     return localize(inspections.select("history_id", *HEADER_COLUMNS))

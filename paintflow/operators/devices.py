@@ -240,25 +240,33 @@ def first_header(files: DataFrame, entries: DataFrame) -> DataFrame:
     return text.select(header.alias("header"))
 
 
-def merged_pieces(entries: DataFrame, header: DataFrame, total_devices: int) -> DataFrame:
-    """Merged entries as the pieces of one configuration, with its keys in order.
+def merged_pieces(
+    entries: DataFrame, header: DataFrame, total_devices: int, key_order: DataFrame | None = None
+) -> DataFrame:
+    """Merged entries as the pieces of one configuration.
 
+    Its keys are sorted, or come as they first appear in ``key_order``, the entries before merging.
     The ``header`` keeps its members, also in its metadata, but for the total and the list of PLCs.
     """
-    keys = materialize(entries.select("config_key").distinct())
-    numbered = with_row_numbers(keys, [], ["config_key"], "plc_no")
+    if key_order is None:
+        keys, order = entries.select("config_key").distinct(), ["config_key"]
+    else:
+        order = ["file_id", "plc_no"]
+        keys = first_per_key(_keyed(key_order).select("config_key", *order), ["config_key"], order)
+    ranked = with_row_numbers(materialize(keys), [], order, "rank_no")
+    numbered = materialize(ranked.select("config_key", F.col("rank_no").alias("plc_no")))
     place = F.coalesce(F.col("device_no") - 1, F.lit(0))
     stretches = entries.groupBy(
         "config_key", (place - place % DEVICES_PER_PIECE).alias("device_offset")
     ).agg(json_list(_in_order("device_no", F.col("device_json"))).alias("list_json"))
     config = json_object(json_member(F.col("config_key"), F.col("list_json")))
-    pieces = lookup(stretches, materialize(numbered), "config_key", "device_offset").select(
+    pieces = lookup(stretches, numbered, "config_key", "device_offset").select(
         (F.col("plc_no") - 1).cast("int").alias("plc_offset"),
         "device_offset",
         json_object(json_member(F.lit("config"), config)).alias("json_text"),
     )
 
-    plcs = keys.agg(F.to_json(F.sort_array(F.collect_list("config_key")))).scalar()
+    plcs = numbered.agg(F.to_json(_in_order("plc_no", F.col("config_key")))).scalar()
     known = header.withColumns({"old": raw_member(F.col("header"), "metadata"), "plcs": plcs})
     old = F.when(F.col("old").startswith("{"), F.col("old")).otherwise("{}")
     metadata = with_members(old, **dict(zip(_METADATA, (F.lit(str(total_devices)), F.col("plcs")))))

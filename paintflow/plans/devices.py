@@ -1,12 +1,21 @@
 """Device configurations: the active files that tracking uses, and drafts to take over."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs import device_configs
+from paintflow.jobs.release import release_configuration
 from paintflow.operators import devices
 from paintflow.plans.plant import Plant
 from paintflow.sources.scratch import scratch_folder
 
+# The header that merged drafts get unless another is given.
+RELEASE_HEADER = {
+    "description": "设备参数配置文件 - 分色线全区域合并版本 (L1/L2/L3分色线)",
+    "version": "2.4.0",
+    "lastModified": "2026年05月22日",
+}
 _MERGED = ("config_key", "device_no", "file_id")
 
 
@@ -65,5 +74,13 @@ def backfill_carrier_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def release_device_config(
+    spark: SparkSession, data_dir: str, header: Mapping[str, object] = RELEASE_HEADER
+) -> DataFrame:
+    """Convert and merge the drafts, append them to the active files, and give both as written."""
+    files = Plant(spark, data_dir).source("config_files")
+    return release_configuration(files, _output(spark), header)
+
+
 def _output(spark: SparkSession) -> str:
     return f"{scratch_folder(spark)}/documents"

@@ -27,12 +27,14 @@ def merge_batches(
     job: str,
     merge: Callable[[Run, DataFrame], None],
     every: str | None = None,
+    afterwards: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Call ``merge`` for each micro-batch as one run of ``job``.
 
     After a stop Spark may deliver the last batch again. Its number is recorded together with its
     rows, so a batch that has taken effect is recognised and skipped. A batch that collides with
     another job's change to the same table is merged again on top of that change.
+    ``afterwards`` is called once a batch has taken effect, and again if it is delivered again.
     """
     last_batch = f"{job}.last_batch"
 
@@ -52,5 +54,9 @@ def merge_batches(
                 return merge_once(batch, batch_id)
         return merge_once(batch, batch_id)
 
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        merge_with_retries(batch, batch_id)
+        afterwards()
+
     writer = triggered(stream, f"{store.root}/checkpoints/{job}", every)
-    return writer.foreachBatch(merge_with_retries).start()
+    return writer.foreachBatch(take_in).start()

@@ -2,20 +2,26 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paintflow.jobs.master_data import add_unseen_codes
-from paintflow.jobs.tables import POSITIONS
+from paintflow.jobs.device_configs import of_kind
+from paintflow.jobs.master_data import add_unseen_codes, load_dictionaries, seed_positions
+from paintflow.jobs.publishing import publish
+from paintflow.jobs.tables import CODE_DICTIONARY, LIVE_OVERVIEW, POSITIONS, PROCESS_AREAS
 from paintflow.operators.devices import configured_devices, read_entries
+from paintflow.operators.facts import carrier_positions
 from paintflow.operators.frames import body_events, decode_frames, raw_events, tag_routes
+from paintflow.operators.marts import position_overview
 from paintflow.operators.positions import apply_events, last_events
 from paintflow.session import background, cached
 from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches, triggered
 
+JOB = "position_tracking"
 ARCHIVE_SCHEMA = "seq bigint, tag string, value_text string, event_time timestamp_ntz"
 
 
@@ -31,18 +37,42 @@ def track_positions(
     Malformed and rejected frames are skipped. Tags are routed by the configuration and the
     positions as they are at the start, so restart the service after changing either.
     """
-    devices = configured_devices(read_entries(active_files))
-    routes = materialize(tag_routes(devices, store.read(POSITIONS)))
+    return merge_batches(frames, store, JOB, _frame_merger(store, active_files, clock), every)
+
+
+def run_tracking_job(
+    frames: DataFrame,
+    store: Store,
+    files: DataFrame,
+    orders: Callable[[], DataFrame],
+    database: str,
+    every: str | None = None,
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC),
+) -> StreamingQuery:
+    """Set up dictionaries and positions from ``files``, then track them and keep the overview.
+
+    The overview is stored together with each batch's positions and codes, and is readable in SQL
+    as ``live_position_overview`` in ``database``. A restart adds nothing twice.
+    """
+    active_files = of_kind(files, "active")
+    load_dictionaries(store, of_kind(files, "dictionary"), clock())
+    seed_positions(store, active_files, clock())
+    merge_frames = _frame_merger(store, active_files, clock)
+    publish_overview = partial(publish, store, database, [LIVE_OVERVIEW])
+
+    def store_overview(run: Run) -> None:
+        carriers = carrier_positions(run.read(POSITIONS), orders())
+        names = run.read(PROCESS_AREAS), run.read(CODE_DICTIONARY)
+        run.replace(LIVE_OVERVIEW, position_overview(carriers, *names))
 
     def merge(run: Run, batch: DataFrame) -> None:
-        with cached(decode_frames(batch, routes).drop("vehicle_id")) as events:
-            run.report(candidate_count=events.count())
-            latest = last_events(events)
-            with background(store.spark) as start:
-                start(run.update, POSITIONS, latest, lambda rows: apply_events(rows, latest))
-                start(add_unseen_codes, run, body_events(events), clock())
+        merge_frames(run, batch)
+        store_overview(run)
 
-    return merge_batches(frames, store, "position_tracking", merge, every)
+    with store.run("position_overview") as run:
+        store_overview(run)
+    publish_overview()
+    return merge_batches(frames, store, JOB, merge, every, publish_overview)
 
 
 def archive_events(frames: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -54,3 +84,20 @@ def archive_events(frames: DataFrame, folder: str, every: str | None = None) ->
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The events of all completed batches of ``archive_events``."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{folder}/events")
+
+
+def _frame_merger(
+    store: Store, active_files: DataFrame, clock: Callable[[], datetime]
+) -> Callable[[Run, DataFrame], None]:
+    devices = configured_devices(read_entries(active_files))
+    routes = materialize(tag_routes(devices, store.read(POSITIONS)))
+
+    def merge(run: Run, batch: DataFrame) -> None:
+        with cached(decode_frames(batch, routes).drop("vehicle_id")) as events:
+            run.report(candidate_count=events.count())
+            latest = last_events(events)
+            with background(store.spark) as start:
+                start(run.update, POSITIONS, latest, lambda rows: apply_events(rows, latest))
+                start(add_unseen_codes, run, body_events(events), clock())
+
+    return merge
