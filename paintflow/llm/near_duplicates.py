@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paintflow.llm.batches import map_texts
 from paintflow.llm.minhash import ANY_BAND, MinHash
+from paintflow.llm.selection import broadcast_if_few
 from paintflow.operators.graph import connected_components
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
@@ -67,7 +68,7 @@ def group_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The documents that ``group_near_duplicates`` keeps; of rows with equal id and text, one."""
     losers = group_near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    losers = materialize(losers)
+    losers = broadcast_if_few(materialize(losers))
     kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
     return kept.dropDuplicates(["doc_id", "text"])
 
@@ -78,11 +79,13 @@ def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int)
     leader, weight = F.min("leader").alias("leader"), F.max("weight").alias("weight")
     followers = materialize(members.groupBy("doc_id").agg(leader, weight))
     sets_of = map_texts(texts.sparkSession, MinHash.evidence, minhash, _EVIDENCE, as_bytes=True)
-    candidates = texts.join(followers, "doc_id", "left_semi").distinct()
+    wanted = broadcast_if_few(followers.select("doc_id"))
+    candidates = texts.join(wanted, "doc_id", "left_semi").distinct()
     evidence = materialize(candidates.select("doc_id", sets_of.alias("e")).select("doc_id", "e.*"))
 
     def verified(tiles: DataFrame) -> DataFrame:
-        groups = tiles.join(evidence, "doc_id").groupBy("tile", "low", "high")
+        places = broadcast_if_few(materialize(tiles))
+        groups = places.join(evidence, "doc_id").groupBy("tile", "low", "high")
         return groups.applyInArrow(lambda tile: minhash.link_tile(tile), "node long, root long")
 
     components, crowd_before = None, float("inf")
