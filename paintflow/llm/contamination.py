@@ -23,6 +23,7 @@ from paintflow.llm.columns import (
     rolling,
     whole_text,
 )
+from paintflow.llm.selection import broadcast_if_few
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
@@ -95,7 +96,7 @@ def drop_contaminated(
     """The rows that ``find_contamination`` does not call contaminated, with their own columns."""
     tainted = materialize(_hits(docs, benchmark, rule).where("contaminated").select("key"))
     rows = docs.select(_row_key(), F.struct("*").alias("row"))
-    return rows.join(tainted, "key", "left_anti").select("row.*")
+    return rows.join(broadcast_if_few(tainted), "key", "left_anti").select("row.*")
 
 
 def _row_key() -> Column:
@@ -133,7 +134,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> DataFrame:
         found = _fingerprints(docs, reaches, rule, thinned=True)
         seeds = lookup(found, wanted, "fingerprint", place, "left_semi", sample)
     seeded = seeds.groupBy("key").agg(F.collect_set(F.struct("reach", "start")).alias("seeds"))
-    suspects = docs.select(_row_key(), "text").join(materialize(seeded), "key")
+    suspects = _with_texts(materialize(seeded), docs)
 
     candidates = _windows_around(suspects, reach_of, rule)
     known = windows.groupBy("phrase", "width").agg(F.collect_set("item_id").alias("items"))
@@ -146,6 +147,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: Winnowing) -> DataFrame:
     return hits.withColumn("contaminated", 100 * n_hit >= rule.percent * n_words)
 
 
+def _with_texts(seeded: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add each document's text. Seeds have no bound in size, so the keys alone pick the texts."""
+    keys = broadcast_if_few(seeded.select("key"))
+    return docs.select(_row_key(), "text").join(keys, "key", "left_semi").join(seeded, "key")
+
+
 def _item_windows(benchmark: DataFrame, rule: Winnowing) -> DataFrame:
     """Every window of every item, with the fingerprint of its first ``reach`` words.
 
