@@ -143,11 +143,14 @@ def with_code_names(
     keyed = dictionary.groupBy(F.concat("kind", F.lit(":"), "code").alias("code_key")).agg(
         F.min_by("code_name", "id").alias("code_name")
     )
+    named = df
     for name, (kind, code) in names.items():
-        df = df.withColumn("code_key", F.concat(F.lit(f"{kind}:"), code))
-        df = lookup(df, keyed.withColumnRenamed("code_name", name), "code_key", row_id)
-        df = df.drop("code_key")
-    return df
+        key = F.concat(F.lit(f"{kind}:"), code)
+        # Hot codes are sampled from the input, so that no sample repeats the joins before it.
+        sample = df.select(key.alias("code_key")).sample
+        sides = named.withColumn("code_key", key), keyed.withColumnRenamed("code_name", name)
+        named = lookup(*sides, "code_key", row_id, sample=sample).drop("code_key")
+    return named
 
 
 def _entries(lists: DataFrame, layout: str) -> DataFrame:

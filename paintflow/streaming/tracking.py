@@ -61,9 +61,9 @@ def run_tracking_job(
     publish_overview = partial(publish, store, database, [LIVE_OVERVIEW])
 
     def store_overview(run: Run) -> None:
-        carriers = carrier_positions(run.read(POSITIONS), orders())
         names = run.read(PROCESS_AREAS), run.read(CODE_DICTIONARY)
-        run.replace(LIVE_OVERVIEW, position_overview(carriers, *names))
+        with cached(carrier_positions(run.read(POSITIONS), orders())) as carriers:
+            run.replace(LIVE_OVERVIEW, position_overview(carriers, *names))
 
     def merge(run: Run, batch: DataFrame) -> None:
         merge_frames(run, batch)
