@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 from typing import TypeVar
 
@@ -28,10 +28,14 @@ def text_slices(
     texts: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES
 ) -> Iterator[tuple[int, list]]:
     """Whole texts in lists of about ``max_bytes``, each with the row number of its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
-    firsts = np.flatnonzero(begins_run(ends // max_bytes)).tolist()
-    for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
-        yield first, texts[first:stop].to_pylist()
+    for rows in _row_ranges(texts, max_bytes):
+        yield rows.start, texts[rows].to_pylist()
+
+
+def batch_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``SLICE_BYTES`` of ``text``."""
+    for batch in batches:
+        yield from (batch[rows] for rows in _row_ranges(batch["text"], SLICE_BYTES))
 
 
 def map_texts(
@@ -72,3 +76,9 @@ def ship_library(spark: SparkSession) -> None:
     folder = Folder(spark, scratch_folder(spark))
     folder.create_file(_ARCHIVE, content.getvalue())
     context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+
+
+def _row_ranges(texts: pa.Array | pa.ChunkedArray, max_bytes: int) -> Iterator[slice]:
+    ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    firsts = np.flatnonzero(begins_run(ends // max_bytes)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(texts)])
