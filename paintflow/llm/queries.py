@@ -7,13 +7,16 @@ Where an operator gives texts or lists, the query reports counts and digests of
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paintflow.llm.alignment import Aligner
 from paintflow.llm.columns import count_matches, in_fold, matches, whole_text
 from paintflow.llm.contamination import find_contamination
 from paintflow.llm.languages import identify_languages, train_languages
 from paintflow.llm.line_templates import drop_template_lines
+from paintflow.llm.manifest import build_manifest
 from paintflow.llm.minhash import MinHash
 from paintflow.llm.mixing import mix_sources
 from paintflow.llm.near_duplicates import group_near_duplicates
+from paintflow.llm.packing import pack_documents
 from paintflow.llm.pii import find_personal_data
 from paintflow.llm.pii_patterns import PATTERN_KINDS
 from paintflow.llm.quality_classifier import QualityModel, score_quality, train_quality_model
@@ -152,6 +155,28 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces into which sequences of 2,048 tokens cut the documents, each with a checksum."""
+    pieces = pack_documents(_documents(spark, data_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how two tokenizers align on it, and how usual its links are in the corpus."""
+    docs, aligner = _documents(spark, data_dir), Aligner()
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligner.align(docs, aligner.count_links(docs), views=["groups"])
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def audited_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Per document: its digests in the manifest, and whether ``copy`` still has it unchanged."""
+    siblings = F.transform("proof", lambda step: F.concat(step.left, step.right))
+    digest = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audited = build_manifest(docs).audit(copy)
+    return audited.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_parsing(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
