@@ -1,5 +1,7 @@
 """The quality classifier: its updates, its accuracy on held-out labels, and what it may not see."""
 
+import re
+from itertools import pairwise
 from math import copysign, exp, sqrt
 from zlib import crc32
 
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from paintflow.llm import queries
 from paintflow.llm.columns import in_fold
-from paintflow.llm.quality_classifier import Ftrl, NgramHasher, train_quality_model
+from paintflow.llm.hashing import hash_windows, hash_words
+from paintflow.llm.quality_classifier import Ftrl, NgramHasher, QualityModel, train_quality_model
 from tests.builders import frame_of
 from tests.llm.corpora import by_id, documents, prose
 
@@ -64,3 +67,31 @@ def test_the_number_of_examples_is_bounded(spark):
 def test_without_labels_every_text_scores_a_half(spark):
     model = train_quality_model(documents(spark, ["a"]), frame_of(spark, LABELS, [(0, None)]))
     assert model.score([b"", b"any text"]).tolist() == [0.5, 0.5]
+
+
+def test_labels_without_a_document_do_not_use_up_the_bound(spark):
+    docs = documents(spark, [f"word{n}" for n in range(6)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    model = train_quality_model(docs, labels, max_examples=6, epochs=1, learner=Ftrl(l1=0))
+    assert np.count_nonzero(model.weights[1:]) == 6
+
+
+def test_scores_equal_a_dense_product_of_counted_ngrams():
+    hasher = NgramHasher(bits=10)
+    weights = np.random.default_rng(0).normal(size=2**hasher.bits)
+
+    def score(text):
+        words = re.findall(rb"[^\s!-/:-@\[-`{-~]+", text)
+        hashes = [np.uint64(1) if w == before else hash_of(w) for before, w in zip([None, *words], words)]
+        marks = [*map(hash_of, re.findall(rb"[!-/:-@\[-`{-~]+", text))]
+        counts = np.zeros(len(weights))
+        counts[0] = 1
+        for gram in (*zip(hashes), *pairwise(hashes), *zip(marks), *pairwise(marks)):
+            counts[max(int(hash_windows(np.array(gram), len(gram))[0]) >> 54, 1)] += 1
+        return 1 / (1 + exp(-weights[0] - weights[1:] @ counts[1:] / np.linalg.norm(counts)))
+
+    def hash_of(token):
+        return hash_words([token])[0][0]
+
+    texts = [b"", b"no no no, no!?", "é ### a-b".encode(), *(prose(n, n).encode() for n in range(30))]
+    assert QualityModel(hasher, weights).score(texts) == pytest.approx([*map(score, texts)])
