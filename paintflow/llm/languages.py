@@ -8,6 +8,7 @@ every change of language costs a penalty.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -45,8 +46,9 @@ _N_SCRIPTS = len(SCRIPT_RANGES) + 2
 # A language is written in a script if this share of its words is.
 _MIN_SCRIPT_SHARE = 0.02
 _ORDERS = 3
-# The model and the scores of one slice of text each hold at most about this many numbers.
+# The scores of one slice of text hold at most about this many numbers, and the model that many.
 _MAX_CELLS = 2**22
+MAX_MODEL_CELLS = 2**24
 _SPAN = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
 
@@ -115,15 +117,20 @@ class LanguageModel:
         return scores.T
 
 
-def train_languages(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams of every ``text`` that has a ``lang``.
+def train_languages(docs: DataFrame, buckets: int = 2**16) -> LanguageModel:
+    """Count the n-grams of every ``text`` that has a ``lang``, hashed into ``buckets``.
 
-    The more languages there are, the fewer hash buckets each gets, so the model's size is bounded.
+    The model is broadcast, so buckets times languages may not exceed ``MAX_MODEL_CELLS``. By default
+    that allows 256 languages. More are refused, unless fewer buckets are asked for.
     """
+    if not 2 <= buckets <= 2**16:
+        raise ValueError("there are from 2 to 65,536 buckets")
     ship_library(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
-    buckets = max(min(2**16, _MAX_CELLS // max(len(languages), 1)), 2)
+    most = min(MAX_MODEL_CELLS // buckets, isqrt(MAX_MODEL_CELLS))
+    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
+    if len(languages) > most:
+        raise ValueError(f"{buckets} buckets allow for at most {most} values of lang")
     shape = (buckets + _N_SCRIPTS, len(languages))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

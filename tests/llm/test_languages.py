@@ -1,5 +1,8 @@
 """Language identification on held-out and on mixed texts."""
 
+from dataclasses import replace
+from itertools import pairwise, product
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paintflow.llm import queries
 from paintflow.llm.columns import in_fold
-from paintflow.llm.languages import train_languages
+from paintflow.llm.languages import _words, train_languages
 from tests.builders import rows_of
 from tests.llm.corpora import by_id, documents
 
@@ -48,6 +51,31 @@ def test_only_texts_without_letters_are_undetermined(model):
     assert found[3][:2] == ("de", pytest.approx(1 / 3))
 
 
+def test_spans_score_as_well_as_the_best_of_all_labellings(model):
+    lenient, random = replace(model, switch_penalty=3.0), Random(0)
+    vocabulary = " ".join(SAMPLES.values()).split()
+    for _ in range(20):
+        words = random.choices(vocabulary, k=6)
+        scores = [lenient._word_scores(_words([word], 2**16))[0] for word in words]
+
+        def worth(labels):
+            switches = sum(one != other for one, other in pairwise(labels))
+            return sum(own[label] for own, label in zip(scores, labels, strict=True)) - 3.0 * switches
+
+        text = " ".join(words)
+        spans = lenient.identify([text])[0][2]
+        found = [model.languages.index(lang) for lang, a, b in spans for _ in text[a:b].split()]
+        assert worth(found) == pytest.approx(max(map(worth, product(range(3), repeat=6))), abs=1e-4)
+
+
+def test_the_buckets_do_not_depend_on_the_number_of_languages(spark):
+    docs = documents(spark, [(n, "some words", f"lang{n}") for n in range(300)])
+    assert train_languages(docs.where("doc_id < 70").coalesce(1)).gram_scores.shape == (2**16, 70)
+    with pytest.raises(ValueError, match="at most 256"):
+        train_languages(docs)
+    assert train_languages(docs, buckets=64).gram_scores.shape == (64, 300)
+
+
 def test_held_out_languages_are_predicted(spark, medium_dir):
     truth = by_id(queries.read_corpus_table(spark, medium_dir, "documents"), "lang")
     rows = queries.languages(spark, medium_dir).collect()
