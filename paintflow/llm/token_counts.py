@@ -4,13 +4,13 @@ An Aho-Corasick automaton lists all vocabulary pieces in a word. Viterbi's recur
 best score and that path's number of pieces to each position, so there is nothing to trace back.
 """
 
-import os
 import re
 from array import array
 from collections.abc import Callable
 from functools import cached_property
+from heapq import merge
 from math import inf, log
-from pathlib import Path
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -18,14 +18,17 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from paintflow.llm.batches import map_texts
+from paintflow.llm.encoders import PIECE_FILE, read_vocabulary
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece scores an unknown character this much below its rarest piece.
 _UNKNOWN_PENALTY = 10.0
+# It also starts counting from 0 again where the best score has grown beyond this.
+_LARGEST_SCORE = 100_000.0
 # Scores made from ranks are multiples of this, so that their sums are exact in single precision.
 _SCORE_STEP = 1 / 16
 _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
+_LONGEST_PLAIN_WORD = 256
 _WORD = re.compile("▁*[^▁]+|▁+")
 _SPANS_WORDS = re.compile("[^▁]▁")
 # Apart from full stops, commas and line feeds, far fewer words are distinct.
@@ -38,8 +41,8 @@ class UnigramCounter:
 
     Its rules hold: the file's normalisation; scores kept in single precision; of equal scores the
     path with the longer last piece; and an unknown character as its bytes where the vocabulary has
-    them, or else as one piece for a whole run of unknowns. Scores are summed from the start of each
-    word, so rounding does not build up along a text as it does in the encoder.
+    them, or else as one piece for a whole run of unknowns. Rounding builds up along a text and
+    decides near ties, so a text is counted word by word only if no sum of the scores can round.
 
     A file for byte-pair encoding has ranks in place of log probabilities. They are read by Zipf's
     law, and the counts then come close to those of its own encoder without being equal.
@@ -77,8 +80,8 @@ class UnigramCounter:
         Storing a score rounds it, and only one that is still higher after that wins.
         """
         best, pieces = array("f", [0.0] + [-inf] * len(word)), [0] * (len(word) + 1)
-        if not self._alphabet.issuperset(word):
-            return self._count_with_unknowns(word, best, pieces)
+        if len(word) > _LONGEST_PLAIN_WORD or not self._alphabet.issuperset(word):
+            return self._count_any(word, best, pieces)
         for last, (length, score) in self._automaton.iter(word):
             end = last + 1
             total, rival = best[end - length] + score, best[end]
@@ -88,12 +91,19 @@ class UnigramCounter:
                     pieces[end] = pieces[end - length] + 1
         return pieces[-1]
 
-    def _count_with_unknowns(self, word: str, best: array, pieces: list[int]) -> int:
-        unknown = [(at, 1, None) for at, char in enumerate(word) if char not in self._alphabet]
-        known = [(last, length, score) for last, (length, score) in self._automaton.iter(word)]
-        ends_unknown = [False] * len(pieces)
-        for last, length, score in sorted(known + unknown, key=lambda match: match[0]):
+    def _count_any(self, word: str, best: array, pieces: list[int]) -> int:
+        """``_count_word`` for a text with unknown characters, or so long that its score restarts."""
+        strange = set(word) - self._alphabet
+        unknown = ((at, (1, None)) for at, char in enumerate(word) if char in strange)
+        ends_unknown, reached, restart, offset = [False] * len(pieces), 0, 0, 0.0
+        for last, (length, score) in merge(self._automaton.iter(word), unknown, key=itemgetter(0)):
             start, end, is_unknown = last + 1 - length, last + 1, score is None
+            if end > reached:
+                if abs(best[reached]) > _LARGEST_SCORE:
+                    restart, offset, best[reached] = reached, best[reached], 0.0
+                reached, owed = end, offset
+            if owed and start >= restart:
+                best[end], owed = best[end] - owed, 0.0
             rival = best[end]
             best[end] = max(rival, best[start] + (self._unknown_score if is_unknown else score))
             if best[end] > rival:
@@ -119,7 +129,8 @@ class UnigramCounter:
     @cached_property
     def _split(self) -> Callable[[str], list[str]]:
         """Cuts a text into words, if no piece and no run of unknowns can reach across them."""
-        if "▁" not in self.scores or any(map(_SPANS_WORDS.search, self.scores)):
+        is_exact = all((score / _SCORE_STEP).is_integer() for score in self.scores.values())
+        if not is_exact or "▁" not in self.scores or any(map(_SPANS_WORDS.search, self.scores)):
             return lambda text: [text]
         if self._has_bytes and not any(map(_SPANS_BARE_WORDS.search, self.scores)):
             return _BARE_WORD.findall
@@ -135,7 +146,7 @@ class UnigramCounter:
 
     @cached_property
     def _unknown_score(self) -> float:
-        return min(self.scores.values()) - _UNKNOWN_PENALTY
+        return array("f", [min(self.scores.values()) - _UNKNOWN_PENALTY])[0]
 
     @cached_property
     def _has_bytes(self) -> bool:
@@ -160,10 +171,9 @@ class _WordCounts(dict):
 def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``n_tokens`` by ``UnigramCounter``, without marks for the beginning and the end.
 
-    ``model_path`` is a SentencePiece file on the submitting host, by default ``DEFAULT_MODEL`` in
+    ``model_path`` is a SentencePiece file on the submitting host, by default ``PIECE_FILE`` in
     the folder ``TOKENIZER_DIR``. Every row is counted alone; a null or empty text has 0 tokens.
     """
-    path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    counter = UnigramCounter(path.read_bytes())
+    counter = UnigramCounter(read_vocabulary(model_path, PIECE_FILE))
     counts = map_texts(docs.sparkSession, UnigramCounter.count, counter, pa.int64())
     return docs.withColumn("n_tokens", counts)

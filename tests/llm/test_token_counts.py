@@ -1,15 +1,15 @@
 """Token counts against SentencePiece's own unigram encoder on the same vocabulary."""
 
-import os
-from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from paintflow.llm import queries
-from paintflow.llm.token_counts import DEFAULT_MODEL, UnigramCounter
+from paintflow.llm.encoders import PIECE_FILE, read_vocabulary
+from paintflow.llm.token_counts import UnigramCounter
 from tests.llm.corpora import by_id, prose
 
 ODD_TEXTS = ["", " ", "   a  b ", "\n\t", "▁a▁", "<s> <unk> <0x41>", "é中𓀀𓀁 😀\x00", "=" * 999]
@@ -17,7 +17,7 @@ ODD_TEXTS = ["", " ", "   a  b ", "\n\t", "▁a▁", "<s> <unk> <0x41>", "é中
 
 @pytest.fixture(scope="module")
 def model():
-    return Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
+    return read_vocabulary(None, PIECE_FILE)
 
 
 def as_unigram(model: bytes, scores: dict, byte_fallback: bool = True) -> bytes:
@@ -53,6 +53,16 @@ def test_scores_round_as_in_the_encoder(model):
     assert UnigramCounter(inexact).count(texts) == encoded_lengths(inexact, texts)
 
 
+@pytest.mark.parametrize("step", [0.1, 10.1], ids=["rounding", "restarting"])
+def test_near_ties_follow_the_encoder_through_whole_documents(model, small_dir, step):
+    random = Random(1)
+    scores = {piece: -random.randint(1, 9) * step for piece in UnigramCounter(model).scores}
+    inexact = as_unigram(model, scores)
+    texts = pq.read_table(f"{small_dir}/documents.parquet")["text"].to_pylist()
+    texts.append(" ".join(texts[:20]))
+    assert UnigramCounter(inexact).count(texts) == encoded_lengths(inexact, texts)
+
+
 def test_pieces_may_reach_across_words(model):
     proto = ModelProto.FromString(as_unigram(model, UnigramCounter(model).scores))
     proto.pieces.add(piece="▁of▁the", score=-1.0)
