@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from paintflow.llm.hashing import begins_run, combine, hash_windows, hash_words, mix
+from paintflow.llm.hashing import begins_run, bounds_of, combine, hash_windows, hash_words, mix
 
 ANY_BAND = -1
 _SHINGLES_AT_ONCE = 1_024
@@ -80,19 +80,22 @@ class MinHash:
 
         Rows with ``probes`` set are compared with those of other components; in a tile of two
         blocks, with those of the other block. A pair is taken up only if ``band`` is the first that
-        it shares, so once over all buckets. It must pass on signatures, and then on whole sets.
+        it shares, so once over all buckets. It must have enough shingles that could be shared, then
+        pass on signatures, and then on whole sets.
         """
         before, blocks = tile["component"].to_numpy(), tile["block"].to_numpy()
         signatures = tile["signature"].combine_chunks().flatten().to_numpy()
         signatures = signatures.reshape(len(tile), self.bands, self.band_rows)
         sets = [np.frombuffer(found, np.uint64) for found in tile["shingles"].to_pylist()]
         band, one_block = tile["band"][0].as_py(), tile["low"][0] == tile["high"][0]
+        sizes, shareable = _shareable(sets, before)
 
         components, waiting = before.copy(), np.ones(len(tile), bool)
         for row in np.flatnonzero(tile["probes"].to_numpy()):
             waiting[row] = False
             apart = (components != components[row]) & (one_block | (blocks != blocks[row]))
-            others = np.flatnonzero(waiting & apart)
+            most = np.minimum(shareable, shareable[row])
+            others = np.flatnonzero(waiting & apart & self._suffices(most, sizes + sizes[row]))
             for other in others[self._look_alike(signatures[others] == signatures[row], band)]:
                 low, high = sorted((components[row], components[other]))
                 if low != high and self._are_linked(sets[row], sets[other]):
@@ -107,17 +110,20 @@ class MinHash:
 
     def _are_linked(self, one: np.ndarray, other: np.ndarray) -> bool:
         common = len(np.intersect1d(one, other, assume_unique=True))
-        union = len(one) + len(other) - common
-        return common * self._ratio.denominator >= union * self._ratio.numerator
+        return self._suffices(common, len(one) + len(other))
+
+    def _suffices(self, common: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether so many common shingles link two sets with that sum of sizes."""
+        return common / (sizes - common) >= self.threshold
 
     @cached_property
-    def _ratio(self) -> Fraction:
+    def ratio(self) -> Fraction:
         return Fraction(str(self.threshold))
 
     @cached_property
     def least_agreement(self) -> int:
         """So many equal minima that a pair at the threshold almost never has fewer."""
-        n, p = self.bands * self.band_rows, self._ratio
+        n, p = self.bands * self.band_rows, self.ratio
         chances = accumulate(float(comb(n, k) * p**k * (1 - p) ** (n - k)) for k in range(n + 1))
         return next(k for k, chance in enumerate(chances) if chance > _SIGNATURE_MISS_CHANCE)
 
@@ -126,3 +132,14 @@ class MinHash:
         shape = (2, self.bands * self.band_rows, 1)
         multipliers, addends = np.random.default_rng(self.seed).integers(2**32, size=shape)
         return (multipliers | 1).astype(np.uint32), addends.astype(np.uint32)
+
+
+def _shareable(sets: list[np.ndarray], components: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each set, and how many of its shingles some set of another component has too."""
+    bounds, shingles = bounds_of(map(len, sets)), np.concatenate(sets)
+    order = np.argsort(shingles)
+    starts = np.flatnonzero(begins_run(shingles[order]))
+    holders, is_shared = np.repeat(components, np.diff(bounds))[order], np.empty(len(order), bool)
+    spans = np.minimum.reduceat(holders, starts) < np.maximum.reduceat(holders, starts)
+    is_shared[order] = np.repeat(spans, np.diff(starts, append=len(order)))
+    return np.diff(bounds), np.diff(bounds_of(is_shared)[bounds])

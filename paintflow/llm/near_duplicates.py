@@ -6,7 +6,8 @@
    group of bounded size in which links are verified. This joins most of any group of copies.
 4. Buckets that still hold several components are settled exhaustively: the members outside the
    largest component meet all members, block by block. So no link within a bucket is lost. Where
-   those are many, as around a common passage, the ones that cannot resemble any other leave first.
+   those are many, as among pages of one template, they go into buckets by their rarest shingles
+   instead, which loses no link either, if that leaves less to compare.
 
 Tiles give stars of links, which alternating large-star and small-star steps join into components.
 """
@@ -19,15 +20,19 @@ from pyspark.sql import functions as F
 
 from paintflow.llm.batches import map_texts
 from paintflow.llm.minhash import ANY_BAND, MinHash
+from paintflow.llm.prefix_filter import prefix_buckets
 from paintflow.llm.selection import broadcast_if_few
 from paintflow.operators.graph import connected_components
 from paintflow.operators.joins import lookup
+from paintflow.operators.ordered import first_per_key
 from paintflow.sources.scratch import materialize
 
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "keys": pa.list_(pa.int64())})
 _EVIDENCE = pa.struct({"signature": pa.list_(pa.int32()), "shingles": pa.binary()})
 # A document weighs one, and one more for so many shingles. This bounds a block's memory too.
 _SHINGLES_PER_WEIGHT = 4_000
+# Copying a document into a tile costs about as much as this many comparisons.
+_COPY_COST = 8
 
 
 def group_near_duplicates(
@@ -66,11 +71,24 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The documents that ``group_near_duplicates`` keeps; of rows with equal id and text, one."""
-    losers = group_near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    losers = broadcast_if_few(materialize(losers))
-    kept = docs.join(losers, docs["doc_id"] == losers["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    """The documents that ``group_near_duplicates`` keeps.
+
+    Of rows with equal id and text one stays: that whose other columns come first when written as
+    JSON. Only the rows of an id that occurs several times are shuffled to decide that.
+    """
+    verdicts = group_near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
+    marked = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+
+    def joined(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_few(ids.select("doc_id"))
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    single, repeated = joined(marked, "left_anti"), marked.where("kept")
+    if repeated.isEmpty():
+        return single
+    rest = F.to_json(F.struct("*").dropFields("text"))
+    rows = joined(repeated, "left_semi").select(F.struct("*").alias("row"), rest.alias("rest"))
+    return single.union(first_per_key(rows, ["row.doc_id", "row.text"], ["rest"]).select("row.*"))
 
 
 def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
@@ -101,8 +119,10 @@ def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int)
             break
         crowd_before = crowd
     if crowd:
-        placed = materialize(_without_loners(placed, unsettled, evidence, minhash))
-        unsettled = materialize(_unsettled_buckets(placed, block_size))
+        regrouped = materialize(_with_crowds_regrouped(placed, unsettled, evidence, minhash))
+        alternative = materialize(_unsettled_buckets(regrouped, block_size))
+        if _work(alternative) < _work(unsettled):
+            placed, unsettled = regrouped, alternative
     return components.union(verified(_bucket_tiles(placed, unsettled)))
 
 
@@ -112,7 +132,7 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     banded = sets.select("doc_id", weight, F.posexplode("keys").alias("band", "bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
     shared = materialize(buckets.where(F.col("n") > 1).drop("n"))
-    return lookup(banded, shared, "bucket", "doc_id", "inner")
+    return lookup(banded, shared, "bucket", "doc_id", "inner").withColumn("is_indexed", F.lit(True))
 
 
 def _with_components(rows: DataFrame, components: DataFrame | None) -> DataFrame:
@@ -136,51 +156,55 @@ def _leader_tiles(followers: DataFrame, block_size: int, attempt: int) -> DataFr
 
 
 def _unsettled_buckets(members: DataFrame, block_size: int) -> DataFrame:
-    """The buckets with several components. Of those with equal members, the first band's."""
+    """The buckets that may hold a new link. Of those with equal members, the first band's.
+
+    Every such link has an end outside the main component, and an end that is indexed. Whichever
+    members are fewer are the bucket's probes.
+    """
     parts = members.groupBy("bucket", "component").agg(
         F.min("band").alias("band"),
         F.sum("weight").alias("weight"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
+        F.sum(F.col("weight") * F.col("is_indexed").cast("int")).alias("indexed"),
+        F.bit_xor(F.xxhash64("doc_id", "is_indexed")).alias("roster"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.min("band").alias("band"),
         F.sum("weight").alias("weight"),
+        F.sum("indexed").alias("indexed"),
         F.bit_xor("roster").alias("roster"),
         F.max(F.struct("weight", "component")).alias("main"),
     )
     outside = F.col("weight") - F.col("main.weight")
-    distinct = buckets.where(outside > 0).groupBy("roster", "weight", "main")
+    probes = F.least(outside, F.col("indexed"))
+    distinct = buckets.where(probes > 0).groupBy("roster", "weight", "indexed", "main")
     return distinct.agg(F.min_by("bucket", "band").alias("bucket")).select(
         "bucket",
-        F.col("main.component").alias("main"),
+        F.when(outside == probes, F.col("main.component")).alias("main"),
         F.ceil(F.col("weight") / block_size).alias("blocks"),
-        F.ceil(outside / block_size).alias("probe_blocks"),
+        F.ceil(probes / block_size).alias("probe_blocks"),
+        (F.col("weight").cast("double") * (probes + _COPY_COST)).alias("work"),
     )
 
 
-def _without_loners(
+def _work(unsettled: DataFrame) -> float:
+    return unsettled.agg(F.sum("work")).first()[0] or 0.0
+
+
+def _with_crowds_regrouped(
     members: DataFrame, unsettled: DataFrame, evidence: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The members of unsettled buckets, less those of crowded ones that no signature can match.
-
-    To match, a member needs enough minima that another component of its bucket has too. Counting
-    those takes linear work, and spares quadratic work on texts that merely share a passage.
-    """
+    """The members of unsettled buckets, with those of crowded ones in ``prefix_buckets`` instead."""
     marked = unsettled.select("bucket", (F.col("probe_blocks") > 1).alias("is_crowded"))
-    open_members = materialize(lookup(members, marked, "bucket", "doc_id", "inner"))
-    crowd = open_members.where("is_crowded").join(evidence.drop("shingles"), "doc_id")
-    named = F.transform("signature", lambda value, row: F.xxhash64("bucket", row, value))
-    minima = crowd.select(*members.columns, F.explode(named).alias("minimum"))
-    spans = minima.groupBy("minimum").agg((F.min("component") < F.max("component")).alias("spans"))
-    shared = lookup(minima, materialize(spans.where("spans")), "minimum", "doc_id", "left_semi")
-    counted = shared.groupBy(*members.columns).count()
-    sociable = counted.where(F.col("count") >= minhash.least_agreement).drop("count")
-    return sociable.unionByName(open_members.where(~F.col("is_crowded")).drop("is_crowded"))
+    open_members = lookup(members, marked, "bucket", "doc_id", "inner")
+    crowd = open_members.where("is_crowded").groupBy("doc_id", "component").max("weight")
+    sets = crowd.toDF("doc_id", "component", "weight").join(evidence.drop("signature"), "doc_id")
+    regrouped = prefix_buckets(materialize(sets), minhash.ratio).withColumn("band", F.lit(ANY_BAND))
+    return regrouped.union(open_members.where(~F.col("is_crowded")).select(*regrouped.columns))
 
 
 def _bucket_tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Tiles in which each member outside a bucket's main component meets every other member."""
-    probes = F.col("component") != F.col("main")
+    """Tiles in which each of a bucket's probes meets every other member."""
+    probes = F.coalesce(F.col("component") != F.col("main"), F.col("is_indexed"))
     own_blocks = F.when(probes, F.col("probe_blocks")).otherwise(F.col("blocks"))
     other_blocks = F.when(probes, F.col("blocks")).otherwise(F.col("probe_blocks"))
     dealt = lookup(members, unsettled, "bucket", "doc_id", "inner").select(

@@ -5,10 +5,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from paintflow.llm import queries
+from paintflow.llm import near_duplicates, queries
 from paintflow.llm.minhash import MinHash
 from paintflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from paintflow.llm.prefix_filter import prefix_buckets
 from tests.builders import rows_of
 from tests.llm.corpora import by_id, documents, prose, words
 
@@ -67,6 +69,46 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(rows_of(kept, "doc_id"), key=str) == [(3,), (5,), (6,), (None,)]
 
 
+def test_of_rows_with_equal_id_and_text_the_other_columns_decide(spark):
+    rows = [(1, "same", lang) for lang in ("fr", "de", "en")] + [(1, "other", "zh"), *[(None, "x")] * 2]
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text", "lang")
+    assert kept == [(None, "x", None), (1, "other", "zh"), (1, "same", "de")]
+
+
+def test_every_linked_pair_shares_a_prefix_bucket_in_which_one_is_indexed(splitting_spark):
+    minhash, random = MinHash(), Random(5)
+    texts = [text[random.randrange(60) :].encode() for text in drifting_copies(random, 150)]
+    sets = minhash.shingle_sets(texts)
+    rows = [(n, n, 1, shingles.tobytes()) for n, shingles in enumerate(sets)]
+    crowd = splitting_spark.createDataFrame(rows, "doc_id long, component long, weight long, shingles binary")
+    listed, indexed = [set() for _ in sets], [set() for _ in sets]
+    for row in prefix_buckets(crowd, minhash.ratio).collect():
+        listed[row.doc_id].add(row.bucket)
+        indexed[row.doc_id].update([row.bucket] * row.is_indexed)
+    linked = [(a, b) for a, b in combinations(range(150), 2) if minhash._are_linked(sets[a], sets[b])]
+    assert len(linked) > 100
+    assert all(listed[a] & indexed[b] or indexed[a] & listed[b] for a, b in linked)
+
+
+def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Any two pages have a similarity of 0.75, and every hundredth has a true near copy."""
+    count, template = 20_000, prose(0, 64)
+    texts = [f"{template} {' '.join(f'p{page}w{n}' for n in range(10))}" for page in range(count)]
+    texts += [f"{text} more" for text in texts[::100]]
+    all_tiles, bucket_tiles = [], near_duplicates._bucket_tiles
+
+    def noting(*given):
+        all_tiles.append(bucket_tiles(*given))
+        return all_tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "_bucket_tiles", noting)
+    copies = group_near_duplicates(documents(spark, texts)).where("NOT kept")
+    assert by_id(copies, "component_id") == {count + n: 100 * n for n in range(count // 100)}
+    pairs = (F.count_if("probes") * F.count("*")).alias("pairs")
+    (compared,) = all_tiles[0].groupBy("tile", "low", "high").agg(pairs).agg(F.sum("pairs")).first()
+    assert compared < 256 * count
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     minhash, shared = MinHash(shingle_words=1, bands=400), " ".join(map(str, range(2_400)))
     own = (" ".join(f"{mark}{n}" for n in range(300)) for mark in "ab")
