@@ -2,7 +2,8 @@
 
 Documents are added up by membership pattern, a minimum-cost flow routes the patterns' tokens to
 the sources' quotas, and each pattern then gives whole documents in a seeded order. A pattern is
-dealt into slots of a few thousand documents, so no task has to order a whole source.
+dealt into slots of a few thousand documents, so no task has to order a whole source. Most slots are
+taken or left whole, and their documents are not even shuffled.
 """
 
 from collections.abc import Callable, Mapping
@@ -79,7 +80,10 @@ def mix_sources(
     weighed = _weighed(materialize(source_sizes(patterns)), weights)
     sources = with_targets(weighed, total, max_epochs)
     orders = _slot_orders(slots, materialize(route_patterns(patterns, sources, max_epochs)))
-    return Mix(_choose(slotted.join(orders, ["pattern", "slot"]), identity), sources)
+    placed = slotted.join(materialize(orders), ["pattern", "slot"])
+    as_one = {"extra": F.col("quota") > 0, "middle": F.col("offset")}
+    uncut = placed.where(~F.col("is_cut")).withColumns(as_one)
+    return Mix(_with_copies(uncut.unionByName(_choose(placed.where("is_cut"), identity))), sources)
 
 
 def _with_slots(rows: DataFrame, slot_rows: int) -> DataFrame:
@@ -99,11 +103,18 @@ def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _slot_orders(slots: DataFrame, plan: DataFrame) -> DataFrame:
-    """How many whole ``epochs`` each slot gives, and its ``quota`` of the last, partial one."""
+    """How many whole ``epochs`` each slot gives, and its ``quota`` of the last, partial one.
+
+    A slot ``is_cut`` if what some source takes ends within it.
+    """
     earlier = Window.partitionBy("pattern").orderBy("slot")
     placed = slots.withColumn("offset", F.sum("size").over(earlier) - F.col("size"))
     flow = F.coalesce(F.array_max("routes.until"), F.lit(0))
     whole = F.greatest("whole", F.lit(1))
+
+    def ends_within(route: Column) -> Column:
+        return (route.until % whole - F.col("offset")).between(1, F.col("size") - 1)
+
     return placed.join(plan, "pattern", "left").select(
         "pattern",
         "slot",
@@ -112,11 +123,12 @@ def _slot_orders(slots: DataFrame, plan: DataFrame) -> DataFrame:
         "routes",
         F.call_function("div", flow, whole).alias("epochs"),
         (flow % whole - F.col("offset")).alias("quota"),
+        F.exists("routes", ends_within).eqNullSafe(True).alias("is_cut"),
     )
 
 
 def _choose(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Fill each slot's quota in seeded order, and name the source that each copy counts for.
+    """Fill each slot's quota in seeded order. Adds who is ``extra``, and each one's ``middle``.
 
     The first pass takes documents until one does not fit. Further passes fill the gap with later
     ones that do, and the last also takes one that overshoots, if that comes nearer to the quota.
@@ -136,6 +148,12 @@ def _choose(rows: DataFrame, identity: list[str]) -> DataFrame:
         fits = ~extra & ((1 - slack) * size <= gap)
         reaches = F.sum(F.when(fits, size)).over(so_far) - slack * size
         rows = rows.withColumn("extra", extra | (fits & (reaches <= gap)))
+    return rows.drop("gap")
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """The documents, each with the source that every one of its copies counts for."""
+    size, extra = F.col("size"), F.col("extra")
 
     def source_of(_: Column, epoch: Column) -> Column:
         place = F.least(epoch * F.col("whole") + F.col("middle"), F.array_max("routes.until") - 1)
