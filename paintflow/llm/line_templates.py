@@ -3,124 +3,135 @@
 The tree has a fixed depth, as in He et al., "Drain" (2017): a line goes down by its number of
 tokens and then by its leading tokens, and the leaf holds templates with wildcards for the fields
 that vary. Drain grows a leaf's templates greedily in order of arrival, which would need a whole
-leaf in one task. Here a line names all the templates of its leaf that it fits, and the corpus
-decides by counting which of them recur. The result depends on neither order nor partitioning.
+leaf in one task. Here three counts over the corpus decide, whatever its order and partitioning:
+which leaves recur, which tokens recur at each position of those, and which templates then recur.
 """
 
 import re
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations, compress
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from paintflow.llm.hashing import (
     Words,
-    begins_run,
     bounds_of,
     combine,
+    hash_windows,
+    hash_words,
+    mix,
     owners_of,
     ranks_of,
     running_sums,
+    windows_of,
 )
 from paintflow.llm.shards import Features, Recurring, Shards
 
 WILDCARD = b"<*>"
-_WILDCARD_HASH = Words.of([WILDCARD]).hashes()[0]
-# Tokens with one of these are variables by their look: numbers, ids, addresses, paths and links.
-_VARIABLE_MARKS = b"0123456789@/"
-_VARIABLE = re.compile(b"[%b]" % _VARIABLE_MARKS)
+_NUMBER = re.compile(b"[0-9]+")
+# A to Z, and the first byte of every character beyond ASCII.
+_IS_LETTER = np.array([code >= 0xC0 or bytes([code]).isalpha() for code in range(256)])
+# Copies are told by the smallest hash of a text's shingles in each of some bins.
+_SKETCH_BINS, _SHINGLE_WORDS, _EMPTY_BIN = 32, 5, np.uint64(2**64 - 1)
 _DROPPED = pa.list_(pa.struct({"line": pa.int64(), "template": pa.string()}))
 _RESULT = pa.schema({"text": pa.string(), "n_lines": pa.int64(), "dropped_lines": _DROPPED})
 
 
-class Fits(NamedTuple):
-    """Which line fits which template, and the number of the set of fields that it leaves open."""
+class Templates(NamedTuple):
+    """The template of each of some ``lines``, and which of their tokens it keeps, as a ragged array."""
 
     lines: np.ndarray
-    templates: np.ndarray
-    openings: np.ndarray
+    keys: np.ndarray
+    is_literal: np.ndarray
+    is_constant: np.ndarray
+    bounds: np.ndarray
+
+    def spell(self, number: int, line: bytes) -> bytes:
+        if self.is_literal[number]:
+            return b" ".join(line.split())
+        tokens = zip(_NUMBER.sub(WILDCARD, line).split(), self.is_constant[self.bounds[number] :])
+        return b" ".join(token if is_constant else WILDCARD for token, is_constant in tokens)
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """The shape of the tree.
 
-    The tokens after the ``leading_tokens`` are divided evenly into ``fields``. A template leaves
-    ``open_fields`` of them open, provided that ``min_constants`` literal tokens remain. So lines
-    that differ in any number of numeric tokens and in that many other words share a template.
+    A run of digits is a variable by its look. Any other token is one if its leaf has it there no
+    more than half as often as the line's core: its commonest tokens that hold ``constant_share`` of
+    its letters, a number counting as a letter that is never held. A line without a recurring core
+    is mostly its own text. It is not generalised at all, and recurs only word for word.
     """
 
     leading_tokens: int = 2
-    fields: int = 6
-    open_fields: int = 2
-    min_constants: int = 4
-
-    def fits(self, lines: list[bytes]) -> Fits:
-        """The templates of each line that has a token, beginning with the one that opens none."""
-        tokens, bounds = masked_hashes(lines)
-        lengths = np.diff(bounds)
-        cuts = bounds[:-1, None] + self._field_cuts(lengths[:, None])
-        sums = running_sums(combine(tokens, ranks_of(bounds)))
-        literals = bounds_of(tokens != _WILDCARD_HASH)
-
-        closed = np.array([[f not in o for o in self._openings()] for f in range(self.fields)])
-        leaves = combine(sums[cuts[:, 0]] - sums[bounds[:-1]], lengths)
-        templates = combine(leaves[:, None], np.diff(sums[cuts]) @ closed)
-        leading = literals[cuts[:, :1]] - literals[bounds[:-1, None]]
-        allowed = leading + np.diff(literals[cuts]) @ closed >= max(self.min_constants, 1)
-        allowed[:, 0] = lengths > 0
-        rows, openings = np.nonzero(allowed)
-        return Fits(rows, templates[allowed], openings)
-
-    def spell(self, line: bytes, opening: int) -> bytes:
-        """One of the line's templates as text."""
-        tokens = masked_tokens(line)
-        if opening:
-            cuts = self._field_cuts(len(tokens))
-            for field in self._openings()[opening]:
-                tokens[cuts[field] : cuts[field + 1]] = [WILDCARD] * (cuts[field + 1] - cuts[field])
-        return b" ".join(tokens)
-
-    def _openings(self) -> list[tuple[int, ...]]:
-        return [(), *combinations(range(self.fields), self.open_fields)]
-
-    def _field_cuts(self, length: np.ndarray | int) -> np.ndarray:
-        leading = np.minimum(length, self.leading_tokens)
-        return leading + (length - leading) * np.arange(self.fields + 1) // self.fields
-
-
-def masked_tokens(line: bytes) -> list[bytes]:
-    """The tokens with wildcards for evident variables. A line of nothing else stays literal."""
-    tokens = line.split()
-    if not _VARIABLE.search(line):
-        return tokens
-    masked = [WILDCARD if _VARIABLE.search(token) else token for token in tokens]
-    return masked if masked.count(WILDCARD) < len(masked) else tokens
-
-
-def masked_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the ``masked_tokens`` of many lines, and the bounds of the lines."""
-    words = Words.of(lines)
-    hashes = words.hashes()
-    masked = np.where(words.containing(_VARIABLE_MARKS), _WILDCARD_HASH, hashes)
-    has_literal = np.diff(bounds_of(masked != _WILDCARD_HASH)[words.bounds]) > 0
-    return np.where(np.repeat(has_literal, np.diff(words.bounds)), masked, hashes), words.bounds
+    constant_share: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.leading_tokens < 1 or not 0 < self.constant_share <= 1:
+            raise ValueError("a leaf has a leading token, and the constant share lies in (0, 1]")
+
+    def leaves(self, lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the lines that have a token, and the leaf of each."""
+        words = _masked_words(lines)
+        numbers = np.flatnonzero(np.diff(words.bounds))
+        lengths = np.diff(words.bounds)[numbers]
+        leaves = mix(lengths.astype(np.uint64))
+        for depth in range(self.leading_tokens):
+            at = words.bounds[numbers] + np.minimum(depth, lengths - 1)
+            leading = words._replace(starts=words.starts[at], lengths=words.lengths[at])
+            leaves = combine(leaves, leading.hashes())
+        return numbers, leaves
+
+    def fields(self, lines: list[bytes], known: Recurring) -> tuple[np.ndarray, Words, np.ndarray]:
+        """The lines whose leaf recurs, their tokens, and a key for each token in its place.
+
+        A first token goes with its leaf, and has the leaf's key.
+        """
+        numbers, leaves = self.leaves(lines)
+        recurs = known.holds(leaves)
+        words = _masked_words([lines[number] for number in numbers[recurs]])
+        places, own_leaf = ranks_of(words.bounds), leaves[recurs][owners_of(words.bounds)]
+        keys = np.where(places > 0, combine(combine(own_leaf, places), words.hashes()), own_leaf)
+        return numbers[recurs], words, keys
+
+    def templates(self, lines: list[bytes], known: Recurring) -> Templates:
+        numbers, words, fields = self.fields(lines, known)
+        counts, owners = known.documents(fields), owners_of(words.bounds)
+        letters = _per_word(words, _IS_LETTER[words.codes])
+        whole = np.diff(running_sums(letters + _per_word(words, words.codes == ord("0")))[words.bounds])
+
+        commonest_first = np.lexsort((-counts, owners))
+        held = running_sums(letters[commonest_first])
+        needed = np.maximum(np.ceil(self.constant_share * whole), 1)
+        last_of_core = np.searchsorted(held, held[words.bounds[:-1]] + needed) - 1
+        core = np.append(counts[commonest_first], 0)[last_of_core] * (last_of_core < words.bounds[1:])
+
+        is_constant = counts > core[owners] // 2
+        keys = mix(np.diff(running_sums(fields * is_constant)[words.bounds]))
+        literal = (b" ".join(lines[number].split()) for number in numbers[core == 0])
+        keys[core == 0] = np.fromiter(map(xxh3_64_intdigest, literal), np.uint64)
+        return Templates(numbers, keys, core == 0, is_constant, words.bounds)
 
 
 def drop_template_lines(
     docs: DataFrame,
     min_documents: int = 5,
     keep_first: bool = True,
+    keep_copies: bool = False,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
-    """Drop the lines that fit a template found in at least ``min_documents`` documents.
+    """Drop the lines whose template is found in at least ``min_documents`` documents.
 
     With ``keep_first`` a template spares the document with the smallest id, so that a text that
-    was copied many times is not wiped from the corpus; rows without id are then spared too.
+    was copied many times is not wiped from the corpus; rows without id are then spared too. With
+    ``keep_copies`` as well, a document that shares about half of its shingles or more with one
+    earlier document is spared what that one is. Near copies then stay alike, for a later step to
+    find, rather than being cut down to the lines in which they differ.
 
     ``text`` becomes the other lines, in order. ``n_lines`` counts the lines before, split at line
     feeds, and ``dropped_lines`` lists the ``line`` number (from 0) and ``template`` of each that
@@ -128,8 +139,12 @@ def drop_template_lines(
     and text count as one document, and rows without id do not count.
     """
     shards = Shards.of(docs)
-    recurring = shards.recurring(partial(_templates, tree), min_documents, with_firsts=keep_first)
-    return shards.rewrite(partial(_drop_lines, tree, keep_first), recurring, _RESULT)
+    leaves = shards.recurring(partial(_leaves, tree), min_documents, with_firsts=False)
+    fields = shards.recurring(partial(_fields, tree), min_documents, leaves, with_firsts=False)
+    fewest = min(2, min_documents) if keep_copies else min_documents
+    templates = shards.recurring(partial(_templates, tree, keep_copies), fewest, fields, keep_first)
+    drop = partial(_drop_lines, tree, min_documents, keep_first, keep_copies)
+    return shards.rewrite(drop, fields.union(templates), _RESULT)
 
 
 def _lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
@@ -137,26 +152,82 @@ def _lines(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     return list(chain.from_iterable(split)), bounds_of(map(len, split))
 
 
-def _templates(tree: TemplateTree, texts: list[bytes], _: Recurring) -> Features:
+def _masked_words(lines: list[bytes]) -> Words:
+    """The tokens of the lines, with a single 0 for each run of digits."""
+    codes = np.frombuffer(b"\n".join([b"", *lines]), np.uint8)
+    is_digit = codes - np.uint8(ord("0")) < 10
+    masked = np.where(is_digit, np.uint8(ord("0")), codes)[~(is_digit & np.roll(is_digit, 1))]
+    return Words.of(masked.tobytes().split(b"\n")[1:])
+
+
+def _per_word(words: Words, marks: np.ndarray) -> np.ndarray:
+    before = bounds_of(marks)
+    return before[words.starts + words.lengths] - before[words.starts]
+
+
+def _leaves(tree: TemplateTree, texts: list[bytes], _: Recurring) -> Features:
+    lines, bounds = _lines(texts)
+    numbers, leaves = tree.leaves(lines)
+    return Features(leaves, owners_of(bounds)[numbers], leaves)
+
+
+def _fields(tree: TemplateTree, texts: list[bytes], known: Recurring) -> Features:
+    lines, bounds = _lines(texts)
+    numbers, words, keys = tree.fields(lines, known)
+    return Features(keys, owners_of(bounds)[numbers][owners_of(words.bounds)], keys)
+
+
+def _templates(
+    tree: TemplateTree, with_sketches: bool, texts: list[bytes], known: Recurring
+) -> Features:
     lines, bounds = _lines(texts)
-    fits = tree.fits(lines)
-    return Features(fits.templates, owners_of(bounds)[fits.lines], fits.templates)
+    found = tree.templates(lines, known)
+    keys, owners = found.keys, owners_of(bounds)[found.lines]
+    if with_sketches:
+        sketches = _sketches(texts)
+        filled = np.nonzero(sketches != _EMPTY_BIN)
+        keys, owners = np.append(keys, sketches[filled]), np.append(owners, filled[0])
+    return Features(keys, owners, keys)
+
+
+def _sketches(texts: list[bytes]) -> np.ndarray:
+    words, bounds = hash_words([text.lower() for text in texts])
+    starts, owners = windows_of(bounds, _SHINGLE_WORDS)
+    shingles = hash_windows(words, _SHINGLE_WORDS)[starts]
+    minima = np.full(len(texts) * _SKETCH_BINS, _EMPTY_BIN)
+    np.minimum.at(minima, owners * _SKETCH_BINS + (shingles % _SKETCH_BINS).view(np.int64), shingles)
+    return minima.reshape(len(texts), _SKETCH_BINS)
+
+
+def _originals(texts: list[bytes], ids: np.ndarray, known: Recurring) -> np.ndarray:
+    """For each text, the earlier document in which half of its sketch first occurs, or its own id."""
+    sketches = _sketches(texts)
+    firsts = known.first_documents(sketches.ravel()).reshape(sketches.shape)
+    firsts = np.minimum(firsts, ids[:, None])
+    votes = sum(firsts == column[:, None] for column in firsts.T)
+    has_half = 2 * votes >= (sketches != _EMPTY_BIN).sum(axis=1, keepdims=True)
+    return np.where(has_half, firsts, ids[:, None]).min(axis=1)
 
 
 def _drop_lines(
-    tree: TemplateTree, keep_first: bool, texts: list[bytes], ids: np.ndarray, recurring: Recurring
+    tree: TemplateTree,
+    min_documents: int,
+    keep_first: bool,
+    keep_copies: bool,
+    texts: list[bytes],
+    ids: np.ndarray,
+    known: Recurring,
 ) -> dict:
     lines, bounds = _lines(texts)
-    fits, owners = tree.fits(lines), owners_of(bounds)
+    found, owners = tree.templates(lines, known), owners_of(bounds)
+    goes = known.documents(found.keys) >= min_documents
     if keep_first:
-        hits = np.flatnonzero(recurring.first_documents(fits.templates) < ids[owners[fits.lines]])
-    else:
-        hits = np.flatnonzero(recurring.holds(fits.templates))
-    hits = hits[begins_run(fits.lines[hits])]
+        spared_from = _originals(texts, ids, known) if keep_copies else ids
+        goes &= known.first_documents(found.keys) < spared_from[owners[found.lines]]
 
     stays, dropped = [True] * len(lines), [[] for _ in texts]
-    for line, opening in zip(fits.lines[hits].tolist(), fits.openings[hits].tolist()):
+    for number, line in zip(np.flatnonzero(goes).tolist(), found.lines[goes].tolist()):
         stays[line], owner = False, owners[line]
-        dropped[owner].append((line - bounds[owner], tree.spell(lines[line], opening)))
+        dropped[owner].append((line - bounds[owner], found.spell(number, lines[line])))
     kept = [b"\n".join(compress(lines[a:b], stays[a:b])) for a, b in zip(bounds, bounds[1:])]
     return {"text": kept, "n_lines": np.diff(bounds), "dropped_lines": dropped}

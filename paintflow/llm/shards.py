@@ -5,10 +5,14 @@ each would cost several times the corpus. So documents are dealt into shards onc
 counts its own features and sends them in arrays to buckets; a bucket adds the counts up and tells
 each shard which of its features recur. A feature of a third of all documents thus reaches its
 bucket once per shard, as in a partial aggregation, and no text is shuffled a second time.
+
+With very many shards, an array for each pair of shard and bucket would hold next to nothing. Arrays
+then go by way of stops in between, which each sort what they get into a bounded number of new ones.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, sqrt
 from typing import NamedTuple
 
@@ -27,12 +31,14 @@ from paintflow.llm.hashing import begins_run
 _MIN_SHARD_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 64
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
-_COUNTS = "bucket long, keys array<long>, documents array<int>, firsts array<long>, shard long"
-_ANSWERS = "shard long, keys array<long>, firsts array<long>"
+# A task divides its features among at most this many arrays.
+MAX_FAN_OUT = 1_024
+_PARCELS = """stop long, address array<int>, keys array<long>, documents array<int>,
+    firsts array<long>"""
 
 
 class Features(NamedTuple):
-    """Occurrences of features in a list of texts, ordered by text.
+    """Occurrences of features in a list of texts; those of one feature are ordered by text.
 
     ``routes`` chooses the bucket. Keys are compared only within a bucket, so with a second,
     independent hash there, the chance of a false match does not grow with the corpus.
@@ -47,17 +53,22 @@ class Recurring:
     """The features of one shard that recur in the corpus."""
 
     def __init__(self, answers: pa.Table | None = None):
-        keys, firsts = (
+        keys, documents, firsts = (
             np.empty(0, np.int64) if answers is None else _flat(answers, name)
-            for name in ("keys", "firsts")
+            for name in ("keys", "documents", "firsts")
         )
         distinct = ~pd.Index(keys).duplicated()
         self._keys = pd.Index(keys[distinct])
+        self._documents = np.append(documents[distinct], 0)
         self._firsts = np.append(firsts[distinct], _HIGHEST)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         return self._keys.get_indexer(keys.view(np.int64)) >= 0
 
+    def documents(self, keys: np.ndarray) -> np.ndarray:
+        """How many documents have each feature; 0 if it does not recur."""
+        return self._documents[self._keys.get_indexer(keys.view(np.int64))]
+
     def first_documents(self, keys: np.ndarray) -> np.ndarray:
         """The smallest ``doc_id`` with each feature; the largest integer if it does not recur."""
         return self._firsts[self._keys.get_indexer(keys.view(np.int64))]
@@ -67,6 +78,44 @@ Extractor = Callable[[list[bytes], Recurring], Features]
 Rewriter = Callable[[list[bytes], np.ndarray, Recurring], dict[str, list | np.ndarray]]
 
 
+@dataclass(frozen=True)
+class Post:
+    """Carries features between stops that are numbered with ``hops`` digits of base ``fan_out``.
+
+    A hop swaps one digit of a feature's stop with that of its ``address``. So in the end the
+    feature is where it was sent to, and its address tells where it came from.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def between(cls, stops: int) -> "Post":
+        hops = next(hops for hops in range(1, 64) if MAX_FAN_OUT**hops >= stops)
+        return cls(next(base for base in range(1, MAX_FAN_OUT + 1) if base**hops >= stops), hops)
+
+    def send(self, stop: int, address: np.ndarray, hop: int = 0, **values: np.ndarray) -> pa.Table:
+        """One row for each next stop, with arrays of the features that go there."""
+        unit = self.fan_out**hop
+        shift = (address // unit % self.fan_out - stop // unit % self.fan_out) * unit
+        order = np.argsort(shift, kind="stable")
+        starts = np.flatnonzero(begins_run(shift[order]))
+        offsets = np.append(starts, len(order)).astype(np.int32)
+        values = {"address": (address - shift).astype(np.int32), **values}
+        lists = {n: pa.ListArray.from_arrays(offsets, column[order]) for n, column in values.items()}
+        return pa.table({"stop": stop + shift[order[starts]].astype(np.int64), **lists})
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Take rows that were sent through their remaining hops."""
+        for hop in range(1, self.hops):
+            forward = partial(self._forward, hop)
+            parcels = parcels.groupBy("stop").applyInArrow(_on_arrival(forward), _PARCELS)
+        return parcels
+
+    def _forward(self, hop: int, stop: int, **features: np.ndarray) -> pa.Table:
+        return self.send(stop, hop=hop, **features)
+
+
 @dataclass(frozen=True)
 class Shards:
     """Documents dealt into ``count`` shards by a hash of id and text, the same on every retry.
@@ -107,15 +156,15 @@ class Shards:
         ``extract`` also gets the shard's part of ``given``, an earlier result of this method.
         Without ``with_firsts`` no ids are shuffled, and ``Recurring.first_documents`` is unknown.
         """
-        buckets = self.count
+        buckets, post = self.count, Post.between(self.count)
 
         def count(rows: pa.Table, known: Recurring) -> pa.Table:
-            return _count_features(rows, extract, known, buckets, with_firsts)
+            features = _count_features(rows, extract, known, buckets, with_firsts)
+            return post.send(rows["shard"][0].as_py(), **features)
 
-        def answer(counts: pa.Table) -> pa.Table:
-            return _answer(counts, min_documents)
-
-        return self._each(count, given, _COUNTS).groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        counts = post.deliver(self._each(count, given, _PARCELS))
+        answer = _on_arrival(partial(_answer, post, min_documents))
+        return post.deliver(counts.groupBy("stop").applyInArrow(answer, _PARCELS))
 
     def rewrite(self, rewriter: Rewriter, given: DataFrame, result: pa.Schema) -> DataFrame:
         """The documents with the columns that ``rewriter`` gives. A null ``text`` stays null."""
@@ -141,13 +190,13 @@ class Shards:
         shards = self.rows.groupBy("shard")
         if given is None:
             return shards.applyInArrow(lambda rows: work(rows, Recurring()), schema)
-        both = shards.cogroup(given.groupBy("shard"))
+        both = shards.cogroup(given.groupBy("stop"))
         return both.applyInArrow(lambda rows, answers: work(rows, Recurring(answers)), schema)
 
 
 def _count_features(
     rows: pa.Table, extract: Extractor, known: Recurring, buckets: int, with_firsts: bool
-) -> pa.Table:
+) -> dict[str, np.ndarray]:
     """The distinct features of a shard, with how many documents have each, and the first."""
     named = rows.select(["doc_id", "text"]).drop_null()
     documents = named.group_by(named.column_names, use_threads=False).aggregate([])
@@ -163,34 +212,37 @@ def _count_features(
     new_key = begins_run(keys)
     starts = np.flatnonzero(new_key)
     firsts = documents["doc_id"].to_numpy()[owners[starts]]
-    counts = _packed(
-        "bucket",
-        (routes[order[starts]] % buckets).astype(np.int64),
-        keys=keys[starts].view(np.int64),
-        documents=np.add.reduceat(new_key | begins_run(owners), starts, dtype=np.int32),
-        firsts=firsts if with_firsts else np.zeros_like(firsts),
+    return {
+        "address": (routes[order[starts]] % buckets).astype(np.int32),
+        "keys": keys[starts].view(np.int64),
+        "documents": np.add.reduceat(new_key | begins_run(owners), starts, dtype=np.int32),
+        "firsts": firsts if with_firsts else np.zeros_like(firsts),
+    }
+
+
+def _answer(post: Post, min_documents: int, bucket: int, **counts: np.ndarray) -> pa.Table:
+    """Add up the counts of a bucket, and send the recurring features back to their shards."""
+    features, distinct = pd.factorize(counts["keys"])
+    totals = np.bincount(features, counts["documents"])[features]
+    recurs, firsts = totals >= min_documents, np.full(len(distinct), _HIGHEST)
+    np.minimum.at(firsts, features[recurs], counts["firsts"][recurs])
+    return post.send(
+        bucket,
+        counts["address"][recurs],
+        keys=counts["keys"][recurs],
+        documents=np.minimum(totals[recurs], np.iinfo(np.int32).max).astype(np.int32),
+        firsts=firsts[features[recurs]],
     )
-    return counts.append_column("shard", pa.repeat(rows["shard"][0], len(counts)))
-
-
-def _answer(counts: pa.Table, min_documents: int) -> pa.Table:
-    """Add up the counts of a bucket, and address the recurring features to their shards."""
-    keys = _flat(counts, "keys")
-    shards = np.repeat(counts["shard"].to_numpy(), pc.list_value_length(counts["keys"]).to_numpy())
-    features, distinct = pd.factorize(keys)
-    recurs = (np.bincount(features, _flat(counts, "documents")) >= min_documents)[features]
-    firsts = np.full(len(distinct), _HIGHEST)
-    np.minimum.at(firsts, features[recurs], _flat(counts, "firsts")[recurs])
-    return _packed("shard", shards[recurs], keys=keys[recurs], firsts=firsts[features[recurs]])
-
-
-def _packed(name: str, addresses: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """One row per address, with arrays of the values that go there."""
-    order = np.argsort(addresses, kind="stable")
-    starts = np.flatnonzero(begins_run(addresses[order]))
-    offsets = np.append(starts, len(order)).astype(np.int32)
-    lists = {n: pa.ListArray.from_arrays(offsets, column[order]) for n, column in values.items()}
-    return pa.table({name: addresses[order[starts]], **lists})
+
+
+def _on_arrival(work: Callable[..., pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """Call ``work`` with a stop's number and all the features that have reached it."""
+
+    def unpack(parcels: pa.Table) -> pa.Table:
+        features = {name: _flat(parcels, name) for name in parcels.drop_columns("stop").column_names}
+        return work(parcels["stop"][0].as_py(), **features)
+
+    return unpack
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:

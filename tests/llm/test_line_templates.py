@@ -2,40 +2,45 @@
 
 import re
 from collections import defaultdict
-from itertools import combinations
 from random import Random
 
 import pytest
 
-from paintflow.llm import queries
+from paintflow.llm import queries, shards
 from paintflow.llm.line_templates import drop_template_lines
 from tests.builders import rows_of
 from tests.llm.corpora import by_id, documents, prose
 
 
-def spelled_templates(line):
-    tokens = ["<*>" if re.search("[0-9@/]", token) else token for token in line.split()]
-    tokens = line.split() if set(tokens) == {"<*>"} else tokens
-    tail = max(len(tokens) - 2, 0)
-    fields = [range(2 + tail * n // 6, 2 + tail * (n + 1) // 6) for n in range(6)]
-    opened = (
-        tuple("<*>" if at in one or at in other else token for at, token in enumerate(tokens))
-        for one, other in combinations(fields, 2)
-    )
-    usable = [(n, t) for n, t in enumerate(opened, 1) if len(t) - t.count("<*>") >= 4]
-    return [(0, tuple(tokens)), *usable] if tokens else []
-
-
 def without_templates(texts, min_documents, keep_first):
-    holders = defaultdict(set)
-    for doc_id, text in texts.items():
-        for template in (t for line in text.split("\n") for t in spelled_templates(line)):
-            holders[template].add(doc_id)
+    lines = [(doc_id, line) for doc_id, text in texts.items() for line in text.split("\n")]
+
+    def fields(line):
+        tokens = [token.decode() for token in re.sub("[0-9]+", "0", line).encode().split()]
+        return [(len(tokens), *tokens[:2], place, token) for place, token in enumerate(tokens)]
+
+    def letters(field):
+        return len(re.findall("[A-Za-z\x80-\U0010ffff]", field[-1]))
+
+    def template(line):
+        counts = {field: len(holders[field]) for field in fields(line)}
+        counts = {field: count * (count >= min_documents) for field, count in counts.items()}
+        half = max(sum(letters(field) + field[-1].count("0") for field in counts) / 2, 1)
+        cores = [n for n in counts.values() if sum(letters(f) for f in counts if counts[f] >= n) >= half]
+        core = max(cores, default=0)
+        return tuple(f for f in counts if 2 * counts[f] > core) if core else tuple(line.encode().split())
+
+    holders, users = defaultdict(set), defaultdict(set)
+    for doc_id, line in lines:
+        for field in fields(line):
+            holders[field].add(doc_id)
+    templates = {line: template(line) for _, line in lines}
+    for doc_id, line in lines:
+        users[templates[line]].add(doc_id)
 
     def goes(doc_id, line):
-        shared = (holders[template] for template in spelled_templates(line))
-        recurring = (ids for ids in shared if len(ids) >= min_documents)
-        return any(not keep_first or min(ids) < doc_id for ids in recurring)
+        ids = users[templates[line]]
+        return templates[line] and len(ids) >= min_documents and (not keep_first or min(ids) < doc_id)
 
     return {
         doc_id: "\n".join(line for line in text.split("\n") if not goes(doc_id, line))
@@ -50,11 +55,39 @@ def test_variable_fields_are_generalised(spark):
         for n, (user, door) in enumerate(visits)
     ]
     found = by_id(drop_template_lines(documents(spark, texts)), "text", "n_lines", "dropped_lines")
-    dropped = [(0, "Session opened for <*> at <*> through <*>")]
+    dropped = [(0, "Session opened for <*> at <*>:<*> through <*>")]
     later = {n: (f"\n{prose(n, 20)}", 3, dropped) for n in range(1, 5)}
     assert found == {0: (texts[0], 3, []), **later}
 
 
+def test_a_footer_with_three_varying_words_goes(spark):
+    names = "ada bo cy di ed flo".split()
+    footers = [f"This page by {n} in {n}ville was filed under {n}ism today" for n in names]
+    found = drop_template_lines(documents(spark, [f"{n} wrote this\n{f}" for n, f in zip(names, footers)]))
+    dropped = [(1, "This page by <*> in <*> was filed under <*> today")]
+    assert by_id(found.where("doc_id > 0"), "text", "dropped_lines") == {
+        number: (f"{name} wrote this", dropped) for number, name in enumerate(names[1:], start=1)
+    }
+
+
+def test_lines_that_are_mostly_their_own_text_stay(spark):
+    sentences = ["他买了3本书", "今天气温是21度", "火车在9点离开车站", "这座桥长400米", "她养了2只猫", "会议共有15人参加"]
+    texts = [
+        f"{sentence} 完\n- 注 {sentence} 完\n| {n} | {n * n} |\nSee also {prose(n, 9)}\n第{n}页"
+        for n, sentence in enumerate(sentences)
+    ]
+    without_page_numbers = [texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]
+    found = by_id(drop_template_lines(documents(spark, texts)), "text")
+    assert found == dict(enumerate(without_page_numbers))
+
+
+def test_copies_can_be_spared_what_their_original_is(spark):
+    footer, body = "Thank you for reading", "\n".join(prose(n, 30) for n in range(6))
+    texts = [f"{prose(100, 99)}\n{footer}", *(f"{body}\n{prose(n, 3)} end\n{footer}" for n in range(7))]
+    found = by_id(drop_template_lines(documents(spark, texts), keep_copies=True), "text")
+    assert found == dict(enumerate([texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]))
+
+
 def test_only_distinct_documents_make_a_template_recur(spark):
     rows = [(1, "Read more\n" * 9), *[(2, "Read more")] * 9, (None, "Read more")]
     rows += [(10 + n, f"{n} {2 * n} {3 * n}\n ") for n in range(9)]
@@ -63,12 +96,13 @@ def test_only_distinct_documents_make_a_template_recur(spark):
     assert rows_of(kept, "doc_id", "text") == rows_of(docs, "doc_id", "text")
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_dropped_lines_equal_those_of_spelled_out_templates(spark, keep_first):
+@pytest.mark.parametrize(("keep_first", "fan_out"), [(True, 1_024), (False, 1_024), (True, 4)])
+def test_dropped_lines_equal_those_of_spelled_out_templates(spark, monkeypatch, keep_first, fan_out):
+    monkeypatch.setattr(shards, "MAX_FAN_OUT", fan_out)
     random = Random(3)
 
     def line():
-        return " ".join(random.choices(["a", "b", "c", "d", "7", "x/y"], k=random.randrange(12)))
+        return " ".join(random.choices(["a", "b", "ccc", "é", "7", "x/31"], k=random.randrange(12)))
 
     texts = {n: "\n".join(line() for _ in range(12)) for n in range(300)}
     found = drop_template_lines(documents(spark, list(texts.items())), 3, keep_first)

@@ -1,10 +1,12 @@
 """The five stages together, on planted cases and on odd rows."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
 import corpus_pipeline
+from paintflow.sources.scratch import materialize
 from tests.builders import frame_of, values_of
 from tests.llm.corpora import benchmark, by_id, documents, odd_rows, prose, with_clashing_columns
 
@@ -49,13 +51,34 @@ def test_every_planted_case_goes_and_the_rest_is_mixed(spark, planted_dir, monke
     assert Counter(row.taken_for for row in mixed) == {"a": 25, "b": 10, "c": 5}
 
 
+def test_near_copies_are_still_found_after_their_boilerplate_has_gone(spark, planted_dir):
+    """Each copy has a word of its original replaced, added or removed in a few of its lines."""
+    random, texts, originals = Random(4), [], []
+    for family, copies in enumerate([1, 2, 4, 6, 11, 11, 30] * 6):
+        lines = [prose(1_000 * family + n, 40).split() for n in range(random.randint(4, 12))]
+        originals.append(len(texts))
+        for copy in range(copies + 1):
+            edited = [list(line) for line in lines]
+            for line in random.sample(edited, len(lines) // 3 if copy else 0):
+                at = random.randrange(len(line))
+                line[at : at + random.randint(0, 1)] = [f"edit{len(texts)}"] * random.randint(0, 1)
+            texts.append("\n".join([*map(" ".join, edited), FOOTER.format(family)]))
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, documents(spark, texts), planted_dir))
+    kept = by_id(corpus_pipeline.keep_one_of_each(spark, stripped, planted_dir), "text")
+    assert kept == {n: texts[n].rpartition("\n")[0] if n else texts[0] for n in originals}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables(spark, planted_dir, name, stage):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     result = stage(spark, docs, planted_dir)
     rows = result.collect()
     assert 4 in {row.doc_id for row in rows}
-    if name != "source_mixing":
-        assert result.dtypes == docs.dtypes
-        assert {value for row in rows for value in row[5:]} == {"mine"}
+    replaced = ("size", "taken_for", "epoch") if name == "source_mixing" else ()
+    assert result.columns == docs.columns
+    assert result.drop(*replaced).dtypes == docs.drop(*replaced).dtypes
+    assert {(column in replaced, row[column] == "mine") for row in rows for column in docs.columns[5:]} <= {
+        (False, True),
+        (True, False),
+    }
     assert stage(spark, docs.limit(0), planted_dir).collect() == []

@@ -3,6 +3,7 @@
 from collections import Counter
 from random import Random
 
+import regex
 from pyspark.sql import functions as F
 
 from paintflow.llm import queries
@@ -27,6 +28,26 @@ def counted(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats)
 
 
+def passes_every_rule(text):
+    words, letters, symbols, repeated_lines, repeated_words = counted(text)
+    lines = [line for line in text.split("\n") if line.encode().split()]
+
+    def share_of_lines(pattern):
+        return sum(bool(regex.search(pattern, line, regex.ASCII)) for line in lines) / len(lines)
+
+    return (
+        words >= 50
+        and 2 * repeated_words <= words
+        and 2 <= letters / words <= 12
+        and symbols <= words / 10
+        and 10 * repeated_lines <= 3 * len(lines)
+        and len(regex.findall(r"\p{Lu}", text)) <= letters / 2
+        and len(regex.findall(r"[^\p{L}\p{M} \t-\r]", text)) <= letters / 2
+        and share_of_lines(r"^\s*[-*•‣◦]\s") <= 0.9
+        and share_of_lines(r"(\.\.\.|…)\s*$") <= 0.3
+    )
+
+
 def test_the_measures_equal_plain_counting(spark):
     random = Random(2)
     pieces = ["a ", "a ", "b ", "\n", "\r\n", "\t", "é😀", "#|", " ", "\x0b", "\x1c"]
@@ -89,6 +110,7 @@ def test_the_query_counts_right_and_agrees_with_the_labels(spark, medium_dir):
         assert row[1:6] == counted(texts[row.doc_id])
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
+        assert row.kept == passes_every_rule(texts[row.doc_id])
         if row.doc_id in labels and not row.base_failed:
             agreed.append(row.kept == labels[row.doc_id])
     assert sum(agreed) >= 0.98 * len(agreed)
