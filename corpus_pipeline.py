@@ -35,9 +35,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that lose all their words. ``n_chars`` follows."""
+    """Drop recurring lines, and the documents that lose all their words. ``n_chars`` follows.
+
+    A near copy keeps the lines that its original keeps, so that the next stage still knows it.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
-    stripped = drop_template_lines(docs.select("doc_id", "text", others))
+    stripped = drop_template_lines(docs.select("doc_id", "text", others), keep_copies=True)
     is_whole = F.size("dropped_lines") == 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -57,7 +60,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each time that a document is taken, with ``size``, ``taken_for`` and ``epoch``."""
+    """A row for each time that a document is taken, with ``size``, ``taken_for`` and ``epoch``.
+
+    Those three replace any columns of the same names. All other columns pass through.
+    """
     return mix_sources(docs, cycling_weights).repeated()
 
 
