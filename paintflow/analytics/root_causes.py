@@ -18,7 +18,7 @@ from paintflow.functions.vehicles import label_of
 from paintflow.operators.defects import defect_class, real_defects, with_defect_counts
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import union_all
-from paintflow.operators.ordered import first_per_key, top_per_key, with_row_numbers
+from paintflow.operators.ordered import first_per_key, with_row_numbers
 from paintflow.sources.scratch import materialize
 
 # A spell's edges are worked with as hours since 1970, and reported on the plant's clock.
@@ -35,11 +35,10 @@ def trace_root_causes(
     details: DataFrame,
     inspections: DataFrame,
     passes: DataFrame,
-    runners_up: int = 10,
     spell_hours: Sequence[int] = (4, 8, 24, 48, 96, 192),
     false_alarm_rate: float = 0.05,
 ) -> DataFrame:
-    """Every significant suspect, and the next ``runners_up`` of each kind, ranked by ``z_score``.
+    """Every suspect with more defects than expected, ranked by ``z_score``.
 
     The kinds are ``station`` (worse all the time), ``station_spell`` (worse than its own usual
     level for one of ``spell_hours``), ``carrier`` and ``shop_spell`` (the whole shop, by time of
@@ -55,9 +54,7 @@ def trace_root_causes(
     bar = sqrt(2 * log(max(tried.count(), 2) / (2 * false_alarm_rate)))
     peaks = _peaks(tried, max(spell_hours)).withColumn("weakness", -F.col("z_score"))
     is_significant, order = F.col("z_score") > bar, ["weakness", *_SUSPECT]
-    others = top_per_key(peaks.where(~is_significant), ["cause_kind"], order, runners_up)
-    listed = materialize(peaks.where(is_significant).unionByName(others.drop("rank_no")))
-    suspects = with_row_numbers(listed, [], order, "rank_no").select(
+    suspects = with_row_numbers(materialize(peaks), [], order, "rank_no").select(
         "rank_no",
         *_SUSPECT,
         "exposure",
