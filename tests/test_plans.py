@@ -98,5 +98,6 @@ def test_plans_without_sql_are_those_tested_in_other_ways():
         "defect_factor_regression",
         "predict_repair",
         "publish_documented_marts",
+        "release_device_config",
         "trace_defect_root_causes",
     }
