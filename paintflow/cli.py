@@ -14,7 +14,7 @@ from paintflow.jobs import defects, device_configs, master_data, passes, release
 from paintflow.jobs.cycle import run_cycle
 from paintflow.jobs.defects import DefectSettings
 from paintflow.jobs.landing import land_database_table
-from paintflow.jobs.tables import PASSES
+from paintflow.jobs.tables import FILE_VERDICTS, PASSES
 from paintflow.operators import devices
 from paintflow.operators.monitoring import job_health
 from paintflow.operators.retention import RETENTION_MODES, Retention
@@ -28,15 +28,15 @@ from paintflow.sources.store import Store
 from paintflow.sources.tables import Source, folder_source, stream_table
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
+from paintflow.streaming.plant import Deployment
 from paintflow.streaming.tracking import archive_events, run_tracking_job, track_positions
 
-_DEVICE_JOBS = {
-    "convert": device_configs.convert_files,
+_FILE_JOBS = {"convert": device_configs.convert_files, "backfill": device_configs.backfill_active}
+_MERGE_JOBS = {
     "replace": partial(device_configs.merge_files, merge=devices.merge_by_replacing),
     "concat": partial(device_configs.merge_files, merge=devices.merge_by_concatenating),
     "new-plcs": partial(device_configs.extend_active, append=devices.append_new_plcs),
     "new-devices": partial(device_configs.extend_active, append=devices.append_new_devices),
-    "backfill": device_configs.backfill_active,
 }
 _SERVICES = ("tracking", "positions", "archive", "registry", "throughput", "summary")
 
@@ -59,11 +59,19 @@ class Commands:
         }
 
     @cached_property
-    def source(self) -> Source:
-        """Tables come from the store if it keeps them, else from a database, else from files."""
+    def outside(self) -> Source:
+        """Tables come from a database if one is named for them, and else from files."""
         files = folder_source(self.spark, self.args.data, self.args.format)
-        outside = database_source(self.spark, self.mapped, files)
-        return master_data.preferring_stored(self.store, outside)
+        return database_source(self.spark, self.mapped, files)
+
+    @cached_property
+    def source(self) -> Source:
+        """Master data comes from the tracking store or the job's own, if they keep it."""
+        own = master_data.preferring_stored(self.store, self.outside)
+        if not self.args.tracking_store:
+            return own
+        tracked = Store(self.spark, self.args.tracking_store).latest()
+        return master_data.preferring_snapshot(tracked, own)
 
     def query(self) -> DataFrame | None:
         """Run a named query over a folder of source tables."""
@@ -76,6 +84,14 @@ class Commands:
         outcomes = run_cycle(self.store, self.source, args.now, settings, args.database)
         return 0 if outcomes[-1].status == "success" else 1
 
+    def plant(self) -> int:
+        """Let tracking catch up with the feed, and run a cycle on the tracked positions."""
+        args, settings = self.args, self._defect_settings()
+        inputs = self.outside, args.database, settings, lambda: args.now
+        frames = stream_table(self.spark, args.data, "tag_frames", args.format)
+        outcomes = Deployment(self.spark, args.store, *inputs).run(frames)
+        return 0 if outcomes[-1].status == "success" else 1
+
     def passes(self) -> None:
         """Land new station passes, and update the registry and the enriched fact."""
         inputs = self.source("station_passes"), self.source("project_orders")
@@ -125,16 +141,22 @@ class Commands:
 
     def devices(self) -> None:
         """Convert, merge or extend device configuration files."""
+        if self.args.job in _MERGE_JOBS:
+            _MERGE_JOBS[self.args.job](self._device_files(), self.args.output)
+            return
         results = f"{scratch_folder(self.spark)}/documents"
-        _DEVICE_JOBS[self.args.job](self._device_files(), results)
-        self._write_whole(results, self.args.output)
+        _FILE_JOBS[self.args.job](self._device_files(), results)
+        write_json_files(read_documents(self.spark, results), self.args.output)
+
+    def validate(self) -> int:
+        """Check device files before a release. The exit code is 1 if any device is invalid."""
+        faults = device_configs.validate_files(self.store, self._device_files())
+        self.store.read(FILE_VERDICTS).orderBy("invalid_count", ascending=False).show()
+        return 0 if faults.where("NOT is_valid").isEmpty() else 1
 
     def release(self) -> None:
         """Convert and merge draft device files, and append them to the active configuration."""
-        folder = self.args.output
-        release.release_configuration(self._device_files(), folder, self.args.header)
-        for name in release.CONFIGURATIONS:
-            self._write_whole(f"{folder}/{name}", f"{folder}/{name}_document")
+        release.release_configuration(self._device_files(), self.args.output, self.args.header)
 
     def stream(self) -> None:
         """Run a streaming service."""
@@ -166,14 +188,14 @@ class Commands:
 
     def _device_files(self) -> DataFrame:
         drafts = read_json_files(self.spark, self.args.drafts, "draft")
+        if self.args.active_parts:
+            parts = device_configs.read_configuration(self.spark, self.args.active_parts, file_id=0)
+            return parts.unionByName(drafts, allowMissingColumns=True)
         if not self.args.active:
             return drafts
         active = read_json_files(self.spark, self.args.active, "active")
         return active.unionByName(drafts.withColumn("file_id", drafts.file_id + active.count()))
 
-    def _write_whole(self, pieces: str, folder: str) -> None:
-        write_json_files(devices.whole_documents(read_documents(self.spark, pieces)), folder)
-
     def _defect_settings(self) -> DefectSettings:
         args = self.args
         retention = Retention(args.retention, args.max_rows, args.max_months)
@@ -182,10 +204,11 @@ class Commands:
 
 
 def build_parser() -> ArgumentParser:
-    data, store, summary = (ArgumentParser(add_help=False) for _ in range(3))
+    data, store, summary, files = (ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the source tables")
     data.add_argument("--format", choices=("parquet", "json"), default="parquet")
     data.add_argument("--databases", type=Path, help="JSON file of the sources that are databases")
+    data.add_argument("--tracking-store", help="store of a tracking service to take positions from")
     store.add_argument("--store", required=True, help="root folder of the stored tables")
     store.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     summary.add_argument("--batch-size", type=int)
@@ -196,6 +219,10 @@ def build_parser() -> ArgumentParser:
     summary.add_argument("--max-months", type=int, default=Retention.max_months)
     summary.add_argument("--models", action="append", default=[], help="JSON file of model names")
     summary.add_argument("--source-models", action="store_true", help="load those of the source")
+    files.add_argument("--drafts", nargs="+", required=True)
+    active = files.add_mutually_exclusive_group()
+    active.add_argument("--active", nargs="+")
+    active.add_argument("--active-parts", help="folder that a merge or a release has written")
 
     parser = ArgumentParser(prog="paintflow", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -210,6 +237,7 @@ def build_parser() -> ArgumentParser:
     add("--data", required=True, help="folder of the source tables")
     add("--output", help="new folder for the result as Parquet; without it, rows are shown")
     command(Commands.cycle, data, store, summary)("--database")
+    command(Commands.plant, data, store, summary)("--database", default="paint_shop")
     command(Commands.passes, data, store)("--full-reload", action="store_true")
     add = command(Commands.registry, data, store)
     add("--method", choices=passes.REGISTRY_METHODS, default="merge")
@@ -228,14 +256,11 @@ def build_parser() -> ArgumentParser:
     add("files", nargs="+")
     add("--clear-first", action="store_true")
     command(Commands.clear, store)("tags", nargs="+")
-    add = command(Commands.devices)
-    add("job", choices=_DEVICE_JOBS)
-    add("--drafts", nargs="+", required=True)
-    add("--active", nargs="+")
+    add = command(Commands.devices, files)
+    add("job", choices=[*_FILE_JOBS, *_MERGE_JOBS])
     add("--output", required=True, help="new folder for the documents")
-    add = command(Commands.release)
-    add("--drafts", nargs="+", required=True)
-    add("--active", nargs="+")
+    command(Commands.validate, files, store)
+    add = command(Commands.release, files)
     add("--header", type=json.loads, default={}, help="JSON object to head the merged drafts")
     add("--output", required=True, help="new folder for both configurations and the backup")
     add = command(Commands.stream, data, store)

@@ -38,6 +38,6 @@ def fixed_width(text: str, layout: Mapping[str, tuple[int, int]]) -> dict[str, C
     return {name: F.substring(text, start, width) for name, (start, width) in layout.items()}
 
 
-def label_of(code: str, labels: Mapping[str, str]) -> Column:
+def label_of(code: str, labels: Mapping[str | int, str]) -> Column:
     """The label of a code, or null for a code that has none."""
     return F.coalesce(*(F.when(F.col(code) == key, label) for key, label in labels.items()))

@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from paintflow.jobs.defects import DefectSettings, refresh_summary
 from paintflow.jobs.passes import run_pass_job
@@ -46,14 +46,15 @@ def run_cycle(
     outcomes: list[StepOutcome] = []
     for step, work in steps.items():
         status = "success" if all(done.status == "success" for done in outcomes) else "skipped"
+        started_at, message = datetime.now(UTC).isoformat(), None
         try:
-            with store.run(f"cycle.{step}") as run:
-                run.report(status=status)
-                if status == "success":
-                    work()
-        except Exception:
+            if status == "success":
+                work()
+        except Exception as error:
             logger.exception("step %s of the refresh cycle failed", step)
-            status = "failed"
+            status, message = "failed", f"{type(error).__name__}: {error}"
+        with store.run(f"cycle.{step}") as run:
+            run.report(status=status, started_at=started_at, message=message)
         outcomes.append(StepOutcome(step, status, store.latest()))
     if outcomes[-1].status == "success":
         with store.run("cycle") as run:

@@ -1,5 +1,6 @@
 """The defect job: keeping the summary current, with replay of late details and retention."""
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
+from paintflow.jobs.census import summary_extent, write_counted
+from paintflow.jobs.copies import forget_source
 from paintflow.jobs.device_configs import of_kind
+from paintflow.jobs.handover import hand_on_keys
 from paintflow.jobs.master_data import load_model_map
 from paintflow.jobs.tables import MODEL_MAP, SUMMARY, move_watermark, watermark
-from paintflow.operators.defects import summarize_inspections, summary_extent
+from paintflow.operators.defects import summarize_inspections
+from paintflow.operators.digests import changed_keys
 from paintflow.operators.id_ranges import id_range, nth_id
 from paintflow.operators.merge import upsert
-from paintflow.operators.monitoring import summary_status
+from paintflow.operators.monitoring import STATUS_ROWS, summary_status
 from paintflow.operators.replay import refresh_candidates
 from paintflow.operators.retention import Retention, keep_conditions
 from paintflow.schemas import SUMMARY_SCHEMA
@@ -26,8 +31,6 @@ JOB_MODES = ("init", "refresh", "status")
 BOOTSTRAP_MODES = ("from_summary", "from_zero")
 # Present once the job is initialised. It holds the time that goes with the watermark.
 _STATE = f"{SUMMARY.name}.state"
-# The report after a refresh looks back over this many runs of the store, not over its whole log.
-_RECENT_RUNS = 32
 
 
 @dataclass(frozen=True)
@@ -70,8 +73,7 @@ def run_defect_job(
         initialize(store, settings)
     elif mode == "refresh":
         refresh_summary(store, source, now, settings)
-    log = store.log(_RECENT_RUNS if mode == "refresh" else None)
-    return summary_status(log, JOB, store.read(SUMMARY))
+    return summary_status(store.last_runs(JOB, STATUS_ROWS), JOB, summary_extent(store.latest()))
 
 
 def initialize(store: Store, settings: DefectSettings = DefectSettings()) -> None:
@@ -130,10 +132,12 @@ def apply_retention(store: Store, retention: Retention, now: datetime) -> None:
         _report_watermark(run)
         summary = run.read(SUMMARY)
         (kept,) = keep_conditions(summary, [retention], now)
-        deleted = summary.where(~kept).count()
+        figures = F.count("*"), F.collect_set(SUMMARY.partition())
+        deleted, partitions = summary.where(~kept).agg(*figures).first()
         if deleted:
-            run.update(SUMMARY, summary.where(~kept), lambda rows: rows.where(kept))
-        (remaining,) = summary_extent(run.read(SUMMARY)).select(F.to_json(F.struct("*"))).first()
+            rest = run.read(SUMMARY, partitions).where(kept)
+            rewrite_summary(run, rest, partitions, lambda rows: rows.where(~kept))
+        (remaining,) = summary_extent(run).select(F.to_json(F.struct("*"))).first()
         run.report(
             status="retention_applied" if deleted else "retention_noop",
             candidate_count=deleted,
@@ -141,6 +145,27 @@ def apply_retention(store: Store, retention: Retention, now: datetime) -> None:
         )
 
 
+def rewrite_summary(
+    run: Run,
+    rows: DataFrame,
+    partitions: Collection[int],
+    touched: Callable[[DataFrame], DataFrame],
+    like: DataFrame | None = None,
+) -> None:
+    """Replace partitions of the summary, and hand on the inspections that changed thereby.
+
+    ``touched`` narrows rows to those that may have. A corrected serial hands on both vehicles.
+    """
+    before, after = run.read(SUMMARY, partitions), write_counted(run, SUMMARY, rows, partitions, like)
+
+    def changed() -> DataFrame:
+        keys = changed_keys(touched(before), touched(after), ["history_id", "serial_number"])
+        return keys.toDF("history_id", "vehicle_id").where(F.trim("vehicle_id") != "")
+
+    forget_source(run, SUMMARY)
+    hand_on_keys(run, SUMMARY, changed)
+
+
 def _with_loaded_models(store: Store, source: Source, settings: DefectSettings) -> Source:
     """Upsert the model files into the stored map, and give a source that reads that map."""
     if settings.source_models:
@@ -159,11 +184,12 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
     waiting = id_range(inspections, "history_id", before)
     batch_end = nth_id(waiting, "history_id", settings.batch_size) if settings.batch_size else None
     candidates = refresh_candidates(inspections, before, settings.replay_window, batch_end)
-    count, lowest, highest, micros = candidates.agg(
+    count, lowest, highest, micros, partitions = candidates.agg(
         F.count("*"),
         F.min("history_id"),
         F.max("history_id"),
         F.unix_micros(F.max_by("date_time", "history_id")),
+        F.collect_set(SUMMARY.partition()),
     ).first()
     if count == 0:
         run.report(status="noop", message="no inspections to summarise")
@@ -176,8 +202,12 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
     )
     fresh = summarize_inspections(headers, details, source("model_map"))
     has_new = before is None or highest > before
-    if has_new or _differs_from_stored(run, fresh, headers):
-        run.update(SUMMARY, headers, lambda old: upsert(old, fresh, SUMMARY.key))
+    stored = run.read(SUMMARY, partitions)
+    if has_new or not fresh.subtract(stored.select(*fresh.columns)).isEmpty():
+        merged = upsert(stored, fresh, SUMMARY.key)
+        ids = stored.select("history_id").union(headers.select("history_id"))
+        is_batch = F.col("history_id").between(lowest, highest)
+        rewrite_summary(run, merged, partitions, lambda rows: rows.where(is_batch), like=ids)
     if has_new:
         _move_state(run, highest, micros)
     run.report(
@@ -191,11 +221,6 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
     return batch_end is None
 
 
-def _differs_from_stored(run: Run, fresh: DataFrame, headers: DataFrame) -> bool:
-    stored = run.read(SUMMARY, SUMMARY.partitions_of(headers))
-    return not fresh.subtract(stored.select(*fresh.columns)).isEmpty()
-
-
 def _report_watermark(run: Run) -> None:
     standing = watermark(run, SUMMARY) or 0
     run.report(watermark_before=standing, watermark_after=standing)

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.jobs.rejects import warn_about
-from paintflow.operators import devices
-from paintflow.sources.documents import write_documents
+from paintflow.jobs.tables import DEVICE_FAULTS, FILE_VERDICTS
+from paintflow.operators import config_lines, devices
+from paintflow.operators.device_checks import device_faults, file_verdicts
+from paintflow.sources.documents import read_parts, write_documents, write_parts
 from paintflow.sources.scratch import materialize
+from paintflow.sources.store import Store
 
 
 def load_entries(files: DataFrame) -> DataFrame:
@@ -23,14 +26,40 @@ def of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
     return rows.where(F.col("kind").isin(*kinds))
 
 
+def validate_files(store: Store, files: DataFrame) -> DataFrame:
+    """Check every device, and return its faults. They are stored, and so is a verdict per file."""
+    with store.run("validate_devices") as run:
+        faults = run.replace(DEVICE_FAULTS, device_faults(load_entries(files)))
+        verdicts = run.replace(FILE_VERDICTS, file_verdicts(faults))
+        incomplete = verdicts.where(F.col("carrier_tag_share") < 1)
+        run.report(message=warn_about(incomplete, "files in which devices lack a carrier tag"))
+    return faults
+
+
+def write_configuration(
+    entries: DataFrame, header: DataFrame, folder: str, key_order: DataFrame | None = None
+) -> int:
+    """Write merged entries as one JSON document in parts, and return the number of its devices."""
+    keys = config_lines.numbered_keys(entries, key_order)
+    lines, total = config_lines.document_lines(entries, keys, header)
+    write_parts(lines, config_lines.LINE_ORDER, folder)
+    return total
+
+
+def read_configuration(
+    spark: SparkSession, folder: str, kind: str = "active", file_id: int = 1
+) -> DataFrame:
+    """What ``write_configuration`` wrote, in pieces, as input for the next merge or for tracking."""
+    return config_lines.document_pieces(read_parts(spark, folder), kind, file_id)
+
+
 def convert_files(files: DataFrame, folder: str, **overrides: str) -> DataFrame:
     """Write each readable file in the standard layout, and return the devices as written.
 
     Each device also has its document's ``total_devices`` and ``plc_list``. ``overrides`` are those
     of ``devices.convert_layout``.
     """
-    files = devices.whole_documents(files)
-    converted = devices.convert_layout(load_entries(files), **overrides)
+    converted = devices.convert_layout(load_entries(devices.whole_files(files)), **overrides)
     write_documents(devices.documents_per_file(converted, files, new_metadata=True), folder)
     listed = devices.only_devices(converted)
     plcs = F.sort_array(F.collect_set(F.nullif("plc", F.lit(""))))
@@ -46,16 +75,15 @@ def merge_files(
     merge: Callable[[DataFrame], DataFrame],
     base_kind: str | None = None,
 ) -> DataFrame:
-    """Merge the files' entries with ``merge``, write the result in pieces, and return its devices.
+    """Merge the files' entries with ``merge``, write the result in parts, and return its devices.
 
     The result has the header of the first readable file, or of the first of ``base_kind``. Each
     device also has the result's ``total_devices``.
     """
     entries = load_entries(files)
     merged = materialize(merge(entries))
-    total = devices.only_devices(merged).count()
     base = (of_kind(rows, base_kind) if base_kind else rows for rows in (files, entries))
-    write_documents(devices.merged_pieces(merged, devices.first_header(*base), total), folder)
+    total = write_configuration(merged, devices.first_header(*base), folder)
     return devices.only_devices(merged).withColumn("total_devices", F.lit(total).cast("bigint"))
 
 
@@ -73,8 +101,7 @@ def extend_active(
 
 def backfill_active(files: DataFrame, folder: str) -> DataFrame:
     """Write the active files with the drafts' carrier tags, and return their devices."""
-    files = devices.whole_documents(files)
-    entries = load_entries(of_kind(files, "active", "draft"))
+    entries = load_entries(of_kind(devices.whole_files(files), "active", "draft"))
     filled = devices.backfill_carrier_tags(of_kind(entries, "active"), of_kind(entries, "draft"))
     documents = devices.documents_per_file(filled, of_kind(files, "active"), new_metadata=False)
     write_documents(documents, folder)

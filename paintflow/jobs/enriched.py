@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.vehicles import is_body
+from paintflow.jobs.census import write_counted
+from paintflow.jobs.handover import Changes, hand_on, take
 from paintflow.jobs.tables import (
     DETECTIONS,
     ENRICHED,
@@ -17,35 +19,30 @@ from paintflow.jobs.tables import (
     RECOMPUTED_BODIES,
     REGISTRY,
     SUMMARY,
-    are_unchanged,
-    catch_up,
 )
 from paintflow.operators.facts import detections, with_inspections
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import differences
 from paintflow.schemas import REGISTRY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA
-from paintflow.sources.scratch import materialize
-from paintflow.sources.store import Run, Snapshot, Store
+from paintflow.session import observed
+from paintflow.sources.store import Run, Store
 
 
 def update_detections(run: Run) -> None:
     """Apply the summary's inserts, corrections and deletes to the detection fact."""
     run.declare(SUMMARY, SUMMARY_SCHEMA)
-    earlier = catch_up(run, DETECTIONS, [SUMMARY])
-    if are_unchanged(run, earlier, SUMMARY):
+    if not (changes := take(run, DETECTIONS)):
         return
     serial = F.col("serial_number").alias(RAW_SERIAL)
-    changed = run.changed_rows(SUMMARY, earlier) if earlier else None
-    if changed is None:
-        run.replace(DETECTIONS, detections(run.read(SUMMARY), serial))
-        return
-    touched = materialize(detections(changed, serial, F.col("is_current")))
-    current = touched.where("is_current").drop("is_current")
-
-    def patched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, "history_id", "left_anti").unionByName(current)
-
-    run.update(DETECTIONS, touched, patched)
+    if changes.partitions is None:
+        rows = detections(run.read(SUMMARY), serial)
+    else:
+        ids = changes.keys(run).select("history_id")
+        current = run.read(SUMMARY, SUMMARY.partitions_of(ids)).join(ids, "history_id", "left_semi")
+        others = run.read(DETECTIONS, changes.partitions).join(ids, "history_id", "left_anti")
+        rows = others.unionByName(detections(current, serial))
+    write_counted(run, DETECTIONS, rows, changes.partitions)
+    hand_on(run, DETECTIONS, changes)
 
 
 def inspections_within(run: Run, partitions: Collection[int] | None) -> DataFrame:
@@ -56,26 +53,39 @@ def inspections_within(run: Run, partitions: Collection[int] | None) -> DataFram
     return run.read(DETECTIONS, partitions).withColumnsRenamed(names).select(*SUMMARY_COLUMNS)
 
 
-def update_enriched(run: Run) -> None:
-    """Make the fact equal to a full rebuild, recomputing only bodies for which something changed.
+def vehicles_within(run: Run, partitions: Collection[int] | None) -> DataFrame:
+    """A ``vehicle_id`` for each body and each inspection there, to sample how uneven they are."""
+    folders = [*run.folders(REGISTRY, partitions), *run.folders(DETECTIONS, partitions)]
+    return run.scan(run.schema(REGISTRY)[:1], folders)
+
 
-    Those are kept in ``RECOMPUTED_BODIES``. The first time, the whole fact is built.
+def update_enriched(run: Run) -> list[int] | None:
+    """Make the fact equal to a full rebuild, and give the partitions rewritten; None for all.
+
+    Only the bodies that were handed on are recomputed. They are kept in ``RECOMPUTED_BODIES``.
     """
     update_detections(run)
-    earlier = catch_up(run, ENRICHED, [REGISTRY, DETECTIONS])
-    if are_unchanged(run, earlier, REGISTRY, DETECTIONS):
-        return
-    affected = _affected_bodies(run, earlier) if earlier else None
-    partitions = None if affected is None else ENRICHED.partitions_of(affected)
+    if not (changes := take(run, ENRICHED)):
+        return []
+    partitions = affected = None
+    if changes.partitions is not None:
+        ids = changes.keys(run).where(is_body("vehicle_id")).select("vehicle_id").distinct()
+        ids, seen = observed(ids, partitions=F.collect_set(ENRICHED.partition()))
+        affected = run.replace(RECOMPUTED_BODIES, ids)
+        if not (partitions := seen()["partitions"]):
+            return []
     bodies = run.read(REGISTRY, partitions).select(*REGISTRY_COLUMNS)
     inspections = inspections_within(run, partitions)
     if affected is None:
-        run.replace(ENRICHED, with_inspections(bodies, inspections))
-    elif partitions:
+        rows = with_inspections(bodies, inspections)
+    else:
         recomputed = with_inspections(bodies.join(affected, "vehicle_id", "left_semi"), inspections)
         stored = run.read(ENRICHED, partitions)
         others = lookup(stored, affected, "vehicle_id", "history_id", "left_anti")
-        run.replace(ENRICHED, others.unionByName(recomputed), partitions)
+        rows = others.unionByName(recomputed)
+    write_counted(run, ENRICHED, rows, partitions, vehicles_within(run, partitions))
+    hand_on(run, ENRICHED, Changes(partitions, []))
+    return partitions
 
 
 def refresh_enriched(store: Store) -> DataFrame:
@@ -84,18 +94,9 @@ def refresh_enriched(store: Store) -> DataFrame:
     ``change_kind`` is insert, update or delete. A deleted row has its old values.
     """
     with store.run("enriched_fact") as run:
-        before = run.at(run.tables)
-        update_enriched(run)
-    new = run.read_beyond(ENRICHED, before)
-    old = before.read_beyond(ENRICHED, run) if before.has(ENRICHED) else new.limit(0)
+        before = store.latest()
+        partitions = update_enriched(run)
+    new = run.read(ENRICHED, partitions)
+    old = before.scan(new.schema, before.folders(ENRICHED, partitions))
     changed = differences(old, new, ENRICHED.key).where(F.col("change_kind").isNotNull())
     return changed.withColumn("row", F.coalesce("new", "old")).select("change_kind", "row.*")
-
-
-def _affected_bodies(run: Run, earlier: Snapshot) -> DataFrame | None:
-    """Bodies that gained, lost or changed a row of either input, or None if that cannot be told."""
-    bodies, inspections = (run.changed_rows(table, earlier) for table in (REGISTRY, DETECTIONS))
-    if bodies is None or inspections is None:
-        return None
-    ids = bodies.select("vehicle_id").union(inspections.select(RAW_SERIAL))
-    return run.replace(RECOMPUTED_BODIES, ids.where(is_body("vehicle_id")).distinct())

@@ -2,21 +2,34 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import label_of
-from paintflow.jobs.tables import ORDERS, forget_inputs, move_watermark, watermark
+from paintflow.jobs.copies import follow_source, note_replaced
+from paintflow.jobs.tables import ORDERS, move_watermark, watermark
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.merge import differences, upsert
+from paintflow.operators.registry import changed_pins
+from paintflow.session import observed
 from paintflow.sources.jdbc import DatabaseTable
 from paintflow.sources.store import Run, Snapshot, Store, Table
 
-# Once so many writes in a row have less than a full folder's rows, they are joined into one.
-SMALL_WRITES = 8
-FULL_FOLDER_ROWS = 10_000_000
+# A range of ids is closed once it has this many rows, and its folder is never written again.
+CLOSED_ROWS = 10_000_000
+# Until then, so many of its newest folders are joined when they have been joined equally often.
+JOINED_AT_ONCE = 16
+
+
+class _Stretch(NamedTuple):
+    """A folder of the open range: the id that its rows lie above, their number, and their joins."""
+
+    after: int | None
+    rows: int
+    joins: int = 0
 
 
 def land_by_id(
@@ -37,12 +50,15 @@ def land_by_id(
         run.report(watermark_before=watermark(run, table))
         after = None if full_reload else watermark(run, table)
         run_no = F.lit(run.count_up(f"{table.name}.runs"))
-        fresh = localize(read_after(after)).withColumn("run_no", run_no)
+        source = read_after(after)
         count, highest = 0, after
-        if after is None or not fresh.isEmpty():
-            landed = run.replace(table, fresh) if after is None else run.append(table, fresh)
-            count, highest = landed.agg(F.count("*"), F.max(id_column).cast("bigint")).first()
-            _note_write(run, table, after, count)
+        if after is None or not source.isEmpty():
+            fresh = localize(source).withColumn("run_no", run_no)
+            fresh, seen = observed(fresh, count=F.count("*"), id=F.max(id_column).cast("bigint"))
+            run.write(table, fresh, [] if after is None else run.folders(table))
+            count = seen()["count"]
+            highest = seen()["id"] if count else after
+            _extend_open_range(run, table, _Stretch(after, count))
         move_watermark(run, table, highest)
         run.report(
             candidate_count=count,
@@ -54,10 +70,12 @@ def land_by_id(
 
 
 def landed_after(snapshot: Snapshot, table: Table, after: int | None) -> DataFrame:
-    """The rows of ``land_by_id`` above an id. For a recent id, older folders are not listed."""
-    recent = snapshot.marks.get(_recent_writes(table), [])
-    begun = (w["number"] for w in recent if None not in (after, w["after"]) and w["after"] <= after)
-    return id_range(snapshot.read_appended(table, max(begun, default=0)), *table.key, after)
+    """The rows of ``land_by_id`` above an id. Folders that lie below it are not even listed."""
+    closed, stretches = _ranges(snapshot, table)
+    floors = enumerate([*closed, *(stretch.after for stretch in stretches)])
+    first = max((n for n, floor in floors if None not in (after, floor) and floor <= after), default=0)
+    rows = snapshot.scan(snapshot.schema(table), snapshot.folders(table)[first:])
+    return id_range(rows, *table.key, after)
 
 
 def land_database_table(
@@ -78,7 +96,7 @@ def import_tables(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     with store.run("import") as run:
         run.replace_all(contents)
         for table in contents:
-            forget_inputs(run, table)
+            note_replaced(run, table)
         run.report(message=", ".join(table.name for table in contents))
 
 
@@ -91,6 +109,7 @@ def replace_snapshot(store: Store, table: Table, source: DataFrame) -> DataFrame
     with store.run(f"snapshot_{table.name}") as run:
         old = run.read_declared(table, source.schema)
         new = run.replace(table, source)
+        note_replaced(run, table)
     kinds = {"insert": "inserted", "delete": "deleted", "update": "changed"}
     return differences(old, new, table.key).select(
         *(name if name in table.key else f"new.{name}" for name in source.columns),
@@ -98,31 +117,46 @@ def replace_snapshot(store: Store, table: Table, source: DataFrame) -> DataFrame
     )
 
 
-def merge_orders(run: Run, orders: DataFrame) -> DataFrame:
+def merge_orders(run: Run, orders: DataFrame) -> None:
     """Upsert project orders. Known ones keep ``created_at``, and withdrawn ones stay."""
-    if not run.has(ORDERS):
-        return run.replace(ORDERS, orders)
-    known = run.read_declared(ORDERS, orders.schema)
-    return run.refresh(ORDERS, upsert(known, orders, ORDERS.key, keep=["created_at"]))
+    merge = partial(upsert, keys=ORDERS.key, keep=["created_at"])
+    follow_source(run, ORDERS, orders, merge, changed_pins)
 
 
 def upsert_orders(store: Store, orders: DataFrame) -> DataFrame:
-    """``merge_orders`` as a run of its own."""
+    """``merge_orders`` as a run of its own. Returns the stored orders."""
     with store.run("project_orders") as run:
-        return merge_orders(run, orders)
+        merge_orders(run, orders)
+    return run.read(ORDERS)
 
 
-def _note_write(run: Run, table: Table, after: int | None, rows: int) -> None:
-    """Remember the newest writes, and join small ones, so that folders follow rows and not runs."""
-    earlier = [] if after is None else run.marks[_recent_writes(table)]
-    recent = [*earlier, {"number": len(run.locations(table)) - 1, "after": after, "rows": rows}]
-    last = recent[-SMALL_WRITES:]
-    if len(last) == SMALL_WRITES and all(write["rows"] < FULL_FOLDER_ROWS for write in last):
-        run.join_appended(table, last[0]["number"])
-        recent[-SMALL_WRITES:] = [{**last[0], "rows": sum(write["rows"] for write in last)}]
-    run.marks[_recent_writes(table)] = recent[-2 * SMALL_WRITES :]
+def _extend_open_range(run: Run, table: Table, landed: _Stretch) -> None:
+    """Keep the folders few while rewriting each row only a few times.
 
-
-def _recent_writes(table: Table) -> str:
-    """The mark with the place, the preceding watermark and the size of a table's last writes."""
-    return f"{table.name}.recent_writes"
+    A row is rewritten when the landings around it have grown ``JOINED_AT_ONCE``-fold, and at most
+    once more when its range closes. A landing that fills a range by itself stays as it was written.
+    """
+    closed, stretches = ([], []) if landed.after is None else _ranges(run, table)
+
+    def join(first: int, stop: int) -> None:
+        folders, joined = run.folders(table), stretches[first:stop]
+        start, end = len(closed) + first, len(closed) + stop
+        rows = run.scan(run.schema(table), folders[start:end]).orderBy(*table.key)
+        run.write(table, rows, folders[:start], folders[end:])
+        total = sum(stretch.rows for stretch in joined)
+        stretches[first:stop] = [_Stretch(joined[0].after, total, joined[0].joins + 1)]
+
+    stretches.append(landed)
+    if sum(stretch.rows for stretch in stretches) >= CLOSED_ROWS:
+        if (small := len(stretches) - (landed.rows >= CLOSED_ROWS)) > 1:
+            join(0, small)
+        closed, stretches = [*closed, *(stretch.after for stretch in stretches)], []
+    while len(stretches) >= JOINED_AT_ONCE and stretches[-JOINED_AT_ONCE].joins == stretches[-1].joins:
+        join(len(stretches) - JOINED_AT_ONCE, len(stretches))
+    run.marks[f"{table.name}.ranges"] = closed, stretches
+
+
+def _ranges(snapshot: Snapshot, table: Table) -> tuple[list[int | None], list[_Stretch]]:
+    """In the order of the table's folders: the id below each closed range, then the open one."""
+    closed, stretches = snapshot.marks.get(f"{table.name}.ranges", ([], []))
+    return closed, [_Stretch(*stretch) for stretch in stretches]

@@ -7,11 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.device_configs import load_entries
+from paintflow.jobs.handover import hand_on, hand_on_keys
 from paintflow.jobs.rejects import warn_about
 from paintflow.jobs.tables import (
     CODE_DICTIONARY,
     INSPECTIONS,
+    LIVE_OVERVIEW,
     MODEL_MAP,
     POSITIONS,
     PROCESS_AREAS,
@@ -22,6 +25,7 @@ from paintflow.operators.devices import DEVICE_ORDER, configured_devices, declar
 from paintflow.operators.dictionaries import (
     dictionary_entries,
     model_entries,
+    showing_codes,
     skipped_entries,
     unseen_codes,
     upsert_dictionary,
@@ -32,7 +36,8 @@ from paintflow.operators.positions import clear_vehicles, new_positions
 from paintflow.schemas import SOURCE_SCHEMAS, column_names
 from paintflow.session import cached
 from paintflow.sources.mapped import MappedTable, read_mapped
-from paintflow.sources.store import Run, Store
+from paintflow.sources.scratch import materialize
+from paintflow.sources.store import Run, Snapshot, Store
 from paintflow.sources.tables import Source
 
 logger = logging.getLogger(__name__)
@@ -49,9 +54,14 @@ _MAINTAINED = {
 
 def preferring_stored(store: Store, fallback: Source) -> Source:
     """A source that gives the store's own master data where it has any, and else ``fallback``."""
+    return lambda name: preferring_snapshot(store.latest(), fallback)(name)
+
+
+def preferring_snapshot(state: Snapshot, fallback: Source) -> Source:
+    """``preferring_stored`` with all tables as one run left them, whatever is written meanwhile."""
 
     def read(name: str) -> DataFrame:
-        state, table = store.latest(), _MAINTAINED.get(name)
+        table = _MAINTAINED.get(name)
         if table is None or not state.has(table):
             return fallback(name)
         return state.read(table).select(*column_names(SOURCE_SCHEMAS[name]))
@@ -70,6 +80,8 @@ def land_sources(store: Store, sources: Mapping[str, Sequence[MappedTable]]) ->
     with store.run("land_sources") as run:
         read = {name: read_mapped(store.spark, name, parts) for name, parts in sources.items()}
         run.replace_all({_MAINTAINED[name]: rows for name, rows in read.items()})
+        for name in sources:
+            note_replaced(run, _MAINTAINED[name])
         landed = sum(run.read(_MAINTAINED[name]).count() for name in sources)
         run.report(candidate_count=landed, upserted_count=landed, message=", ".join(sources))
 
@@ -89,8 +101,10 @@ def seed_positions(
         known = run.read_declared(POSITIONS, SOURCE_SCHEMAS["rb_positions"])
         if clear_first:
             added = run.replace(POSITIONS, new_positions(known.limit(0), configured, now))
+            hand_on(run, POSITIONS)
         else:
             added = run.append(POSITIONS, new_positions(known, configured, now))
+            hand_on_positions(run, added)
         created, stored, declared = added.agg(
             F.count("*"),
             run.read(POSITIONS).agg(F.count("*")).scalar(),
@@ -108,6 +122,12 @@ def clear_positions(store: Store, tags: DataFrame) -> None:
     with store.run("clear_positions") as run:
         listed = run.read(POSITIONS).join(tags.select("tag").distinct(), "tag")
         run.update(POSITIONS, listed, lambda rows: clear_vehicles(rows, tags))
+        hand_on_positions(run, listed)
+
+
+def hand_on_positions(run: Run, changed: DataFrame) -> None:
+    """Tell the live overview of the positions with these values of ``id``."""
+    hand_on_keys(run, POSITIONS, lambda: changed.select(F.col("id").alias("position_id")))
 
 
 def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
@@ -128,6 +148,8 @@ def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
                 SKIPPED_ENTRIES: skipped_entries(entries),
             }
         )
+        hand_on(run, PROCESS_AREAS)
+        hand_on(run, CODE_DICTIONARY)
         run.report(message=warn_about(run.read(SKIPPED_ENTRIES), "skipped dictionary entries"))
 
 
@@ -148,6 +170,7 @@ def add_unseen_codes(run: Run, body_events: DataFrame, now: datetime) -> int:
         count = unseen.count()
         if count:
             run.replace(CODE_DICTIONARY, known.unionByName(unseen).hint("rebalance"))
+            hand_on_keys(run, CODE_DICTIONARY, lambda: _positions_showing(run, unseen))
     return count
 
 
@@ -155,3 +178,7 @@ def discover_codes(store: Store, body_events: DataFrame, now: datetime) -> None:
     """``add_unseen_codes`` as a run of its own."""
     with store.run("discover_codes") as run:
         run.report(upserted_count=add_unseen_codes(run, body_events, now))
+
+
+def _positions_showing(run: Run, codes: DataFrame) -> DataFrame:
+    return showing_codes(run.read(LIVE_OVERVIEW), materialize(codes), "position_id")

@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import is_body
+from paintflow.jobs.census import figures_of, write_counted
+from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.enriched import update_enriched
+from paintflow.jobs.handover import hand_on, hand_on_keys, take
 from paintflow.jobs.landing import land_by_id, landed_after, merge_orders
 from paintflow.jobs.tables import (
     ORDERS,
     PASSES,
     REGISTRY,
     STORED_REGISTRY,
-    are_unchanged,
-    catch_up,
     move_watermark,
     watermark,
 )
+from paintflow.operators.digests import changed_keys
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import upsert
 from paintflow.operators.registry import match_projects, merge_batch, summarize_passes
-from paintflow.session import cached
+from paintflow.session import background, observed
 from paintflow.sources.scratch import materialize
-from paintflow.sources.store import Run, Snapshot, Store, Table
+from paintflow.sources.store import Run, Snapshot, Store, Table, partition_of
 
 SYNC_JOB = "pass_sync"
 REGISTRY_JOB = "body_registry"
@@ -51,17 +53,10 @@ def unmerged_passes(state: Snapshot) -> DataFrame:
     return landed_after(state, PASSES, watermark(state, REGISTRY))
 
 
-def partitions_to_rematch(run: Run, registry: Table, orders: Table) -> set[int]:
+def partitions_to_rematch(run: Run, registry: Table) -> set[int]:
     """A registry's partitions in which some PIN's orders changed since it last matched them."""
-    earlier = catch_up(run, registry, [orders])
-    if are_unchanged(run, earlier, orders):
-        return set()
-    stored = run.changed_partitions(registry, run.at({}))
-    changed = run.changed_rows(orders, earlier) if earlier else None
-    if changed is None:
-        return stored
-    pins = changed.select(F.col("composite_pin_no").alias("vehicle_id"))
-    return stored.intersection(registry.partitions_of(pins.where(is_body("vehicle_id"))))
+    changes = take(run, registry)
+    return {*map(partition_of, run.folders(registry, changes.partitions if changes else []))}
 
 
 def orders_within(run: Run, registry: Table, orders: Table, partitions: set[int]) -> DataFrame:
@@ -70,46 +65,61 @@ def orders_within(run: Run, registry: Table, orders: Table, partitions: set[int]
     return pinned.where(registry.partition().isin(partitions)).drop("vehicle_id")
 
 
-def fold_passes(run: Run, passes: DataFrame, now: datetime, method: str = "merge") -> int:
-    """Take in the passes above the registry's watermark, and return how many bodies they concern.
+def summarize_new_passes(
+    run: Run, passes: DataFrame, now: datetime, method: str = "merge"
+) -> DataFrame | None:
+    """The registry rows that the passes above its watermark give; None if there is nothing to do.
 
     ``merge`` reads only the new passes and trusts that they are the newest. ``recompute`` reads
     all passes of the bodies concerned, so it is right under late arrivals too, provided that the
-    log has not been purged. ``rebuild`` replaces the registry.
-
-    Project numbers come from the stored orders. They are also matched anew wherever an order has
-    changed, since it can arrive after its body. No other partition of the registry is read. The
-    watermark moves to the highest pass id, whatever that pass carried.
+    log has not been purged. ``rebuild`` starts from nothing. The watermark moves to the highest
+    pass id, whatever that pass carried.
     """
     if method not in REGISTRY_METHODS:
         raise ValueError(f"method must be one of {REGISTRY_METHODS}, not {method!r}")
     from_scratch = method == "rebuild" or not run.has(REGISTRY)
     after = None if from_scratch else watermark(run, REGISTRY)
     (highest,) = id_range(passes, "id", after).agg(F.max("id")).first()
-    move_watermark(run, REGISTRY, after if highest is None else highest)
+    if highest is None and not from_scratch:
+        return None
+    move_watermark(run, REGISTRY, highest)
     settled = passes.limit(0) if highest is None else id_range(passes, "id", up_to=highest)
     chosen = id_range(settled, "id", after)
     if method == "recompute" and not from_scratch:
         concerned = materialize(chosen.where(is_body("body_id")).select("body_id").distinct())
         chosen = lookup(settled, concerned, "body_id", "id", "left_semi")
-    batch = summarize_passes(chosen).withColumn("etl_loaded_at", instant_literal(now))
-    partitions = partitions_to_rematch(run, REGISTRY, ORDERS)
-    if from_scratch:
-        return run.replace(REGISTRY, match_projects(batch, run.read(ORDERS))).count()
-    if highest is None and not partitions:
+    return summarize_passes(chosen).withColumn("etl_loaded_at", instant_literal(now))
+
+
+def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int:
+    """Take the rows of ``summarize_new_passes`` into the registry, and return how many there are.
+
+    Project numbers come from the stored orders. They are also matched anew wherever an order has
+    changed, since it can arrive after its body. No other partition of the registry is read.
+    """
+    rematched = partitions_to_rematch(run, REGISTRY)
+    if method == "rebuild" or not run.has(REGISTRY):
+        write_counted(run, REGISTRY, match_projects(batch, run.read(ORDERS)), like=batch)
+        hand_on(run, REGISTRY)
+        return figures_of(run, REGISTRY)["row_count"]
+    count, partitions = 0, rematched
+    if batch is not None:
+        batch, seen = observed(batch, count=F.count("*"), at=F.collect_set(REGISTRY.partition()))
+        batch = materialize(batch)
+        count, partitions = seen()["count"], rematched.union(seen()["at"])
+    if not partitions:
         return 0
 
-    with cached(batch):
-        bodies = dict(batch.groupBy(REGISTRY.partition()).count().collect())
-        if partitions := partitions | set(bodies):
-            rows, loaded = run.read(REGISTRY, partitions), ["etl_loaded_at"]
-            if method == "merge":
-                rows = merge_batch(rows, batch, keep=loaded)
-            else:
-                rows = upsert(rows, batch, REGISTRY.key, keep=[*loaded, "project_vehicle_no"])
-            orders = orders_within(run, REGISTRY, ORDERS, partitions)
-            run.replace(REGISTRY, match_projects(rows, orders), partitions)
-    return sum(bodies.values())
+    before = rows = run.read(REGISTRY, partitions)
+    if count and method == "merge":
+        rows = merge_batch(rows, batch, keep=["etl_loaded_at"])
+    elif count:
+        rows = upsert(rows, batch, REGISTRY.key, keep=["etl_loaded_at", "project_vehicle_no"])
+    matched = match_projects(rows, orders_within(run, REGISTRY, ORDERS, partitions))
+    after = write_counted(run, REGISTRY, matched, partitions, like=rows)
+    changed = changed_keys(before, after, REGISTRY.key) if rematched else batch.select("vehicle_id")
+    hand_on_keys(run, REGISTRY, lambda: changed)
+    return count
 
 
 def refresh_registry(
@@ -120,14 +130,16 @@ def refresh_registry(
     method: str = "merge",
     with_fact: bool = False,
 ) -> int:
-    """Upsert the orders and ``fold_passes`` into the registry, as one run.
+    """Upsert the orders and take the new passes into the registry, as one run.
 
     ``with_fact`` brings the enriched fact up to date in the same run.
     """
     with store.run(REGISTRY_JOB) as run:
         run.report(watermark_before=watermark(run, REGISTRY))
-        merge_orders(run, orders)
-        bodies = fold_passes(run, passes, now, method)
+        with background(store.spark) as start:
+            start(merge_orders, run, orders)
+            batch = summarize_new_passes(run, passes, now, method)
+        bodies = fold_bodies(run, batch, method)
         if with_fact:
             update_enriched(run)
         run.report(
@@ -144,7 +156,9 @@ def upgrade_registry(store: Store) -> None:
     with store.run("registry_upgrade") as run:
         known = run.schema(REGISTRY)
         run.declare(REGISTRY, STORED_REGISTRY)
-        run.report(message=f"added {len(run.schema(REGISTRY)) - len(known)} columns")
+        if added := len(run.schema(REGISTRY)) - len(known):
+            note_replaced(run, REGISTRY)
+        run.report(message=f"added {added} columns")
 
 
 def run_pass_job(

@@ -10,31 +10,26 @@ from paintflow.jobs.glossary import COLUMN_COMMENTS, TABLE_COMMENTS
 from paintflow.jobs.tables import RAW_SERIAL
 from paintflow.session import concurrently
 from paintflow.sources import catalog
-from paintflow.sources.store import PARTITION, Run, Store, Table
+from paintflow.sources.store import Run, Store, Table
 
-# Publishing looks at the catalog and then changes it, so two at once would trip over each other.
+# Publishing looks at the catalog and then changes it, so two stores must not do so at once.
 _PUBLISHING = threading.Lock()
 
 
 def publish(store: Store, database: str, published: Sequence[Table]) -> None:
-    """Point the catalog at the current version of the tables, and give it their descriptions."""
-    home = f"{store.root}/database"
-    with _PUBLISHING, store.run("publish") as run:
-        catalog.create_database(store.spark, database, home)
-        concurrently(store.spark, partial(_publish_table, run, database, home), published)
+    """Point the catalog at the tables as they now are, and give it their descriptions.
+
+    One statement switches a table with all its partitions, so a query reads it as it was or as it
+    is, and never some of each.
+    """
+    with store.run("publish") as run, _PUBLISHING:
+        catalog.create_database(store.spark, database, f"{store.root}/database")
+        concurrently(store.spark, partial(_publish_table, run, database), published)
         run.report(message=f"published {len(published)} tables in {database}")
 
 
-def _publish_table(run: Run, database: str, home: str, table: Table) -> None:
+def _publish_table(run: Run, database: str, table: Table) -> None:
     schema = StructType([field for field in run.schema(table) if field.name != RAW_SERIAL])
-    declare = partial(catalog.declare_table, run.spark, database, table.name)
-    comments, locations = (TABLE_COMMENTS[table.name], COLUMN_COMMENTS), run.locations(table)
-    if table.cluster_by is None:
-        (location,) = locations
-        declare(location, schema, *comments)
-        return
-    declare(f"{home}/{table.name}", schema.add(PARTITION, "long"), *comments, PARTITION)
-    mark = f"{table.name}.published_in.{database}"
-    known = run.at(run.marks.get(mark, {})).locations(table)
-    catalog.point_partitions(run.spark, database, table.name, locations, set(known))
-    run.marks[mark] = {table.name: run.version(table)}
+    location = catalog.location_of(run.data.path, run.folders(table) or [f"{table.name}/empty"])
+    comments = TABLE_COMMENTS[table.name], COLUMN_COMMENTS
+    catalog.declare_table(run.spark, database, table.name, location, schema, *comments)

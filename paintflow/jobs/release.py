@@ -6,19 +6,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paintflow.jobs.device_configs import load_entries, of_kind
+from paintflow.jobs.device_configs import load_entries, of_kind, write_configuration
 from paintflow.operators import devices
+from paintflow.operators.config_lines import document_pieces, listed_plcs
 from paintflow.operators.merge import union_all
 from paintflow.session import concurrently
-from paintflow.sources.documents import read_documents, write_documents
+from paintflow.sources.documents import read_parts
 from paintflow.sources.scratch import materialize
 
 CONFIGURATIONS = ("merged", "main")
 # Columns of the header's texts, with their names in a document.
 _HEADER = {"description": "description", "version": "version", "last_modified": "lastModified"}
 _HEADER_LAYOUT = """
-    description string, version string, lastModified string,
-    metadata struct<totalDevices: bigint, deviceTypes: array<string>>"""
+    description string, version string, lastModified string, metadata struct<totalDevices: bigint>"""
 
 
 def release_configuration(files: DataFrame, folder: str, header: Mapping[str, object]) -> DataFrame:
@@ -42,8 +42,8 @@ def release_configuration(files: DataFrame, folder: str, header: Mapping[str, ob
         else:
             content = materialize(devices.append_new_plcs(active, merged))
             head, key_order = devices.first_header(active_files, active), None
-        total, path = devices.only_devices(content).count(), f"{folder}/{name}"
-        write_documents(devices.merged_pieces(content, head, total, key_order), path)
+        path = f"{folder}/{name}"
+        write_configuration(content, head, path, key_order)
         return checked_configuration(spark, path).select(F.lit(name).alias("config_name"), "*")
 
     return union_all(concurrently(spark, released, CONFIGURATIONS))
@@ -54,7 +54,8 @@ def checked_configuration(spark: SparkSession, folder: str) -> DataFrame:
 
     Each device has a row, with the header's texts and total. An empty list has ``device_no`` 0.
     """
-    pieces = materialize(read_documents(spark, folder))
+    lines = read_parts(spark, folder)
+    pieces = materialize(document_pieces(lines))
     is_head = F.col("plc_offset").isNull()
     head = pieces.where(is_head).select(F.inline(F.array(F.from_json("json_text", _HEADER_LAYOUT))))
     entries = materialize(devices.read_entries(pieces.where(~is_head)))
@@ -62,9 +63,8 @@ def checked_configuration(spark: SparkSession, folder: str) -> DataFrame:
     *texts, declared = head.select(*_HEADER.values(), "metadata.totalDevices").first()
     if declared != (counted := devices.only_devices(entries).count()):
         raise ValueError(f"{folder} declares {declared} devices but holds {counted}")
-    listed = head.select(F.posexplode("metadata.deviceTypes").alias("place", "config_key"))
-    held = entries.select((F.col("plc_no") - 1).alias("place"), "config_key").distinct()
-    sightings = listed.union(held).groupBy(*listed.columns).count()
+    held = entries.select("config_key", "plc_no").distinct()
+    sightings = listed_plcs(lines).union(held).groupBy(*held.columns).count()
     if stray := sightings.where(F.col("count") != 2).first():
         raise ValueError(f"the list of PLCs in {folder} is wrong about {stray.config_key!r}")
 

@@ -1,7 +1,5 @@
 """The tables that the jobs keep in a store, and the marks that go with them."""
 
-from collections.abc import Sequence
-
 from paintflow import rules
 from paintflow.schemas import REGISTRY_SCHEMA
 from paintflow.sources.store import Run, Snapshot, Table
@@ -16,12 +14,15 @@ _BY_BODY = (
 _BY_INSPECTION = f"history_id DIV {rules.INSPECTION_RANGE_IDS}"
 
 # Conveyor tracking and master data.
-POSITIONS = Table("positions", ("id",), "shiftright(id, 16)")
+POSITIONS = Table("positions", ("id",), f"id DIV {rules.POSITION_RANGE_IDS}")
 PROCESS_AREAS = Table("process_areas", ("id",))
 CODE_DICTIONARY = Table("code_dictionary", ("id",))
 MODEL_MAP = Table("model_map", ("model",))
 POSITION_HISTORY = Table("position_history", ("position_id", "first_seq"))
-LIVE_OVERVIEW = Table("live_position_overview", ("position_id",))
+LIVE_OVERVIEW = Table(
+    "live_position_overview", ("position_id",), f"position_id DIV {rules.POSITION_RANGE_IDS}"
+)
+ORDER_PINS = Table("order_pins", ("project_vehicle_no",))
 AREA_OCCUPANCY = Table("hourly_area_occupancy", ("snapshot_at", "process_area"))
 
 # Station passes.
@@ -35,6 +36,7 @@ THROUGHPUT = Table(
     ("rw_station_id", "hour_start"),
     "year(hour_start) * 12 + month(hour_start)",
 )
+DAILY_PRODUCTION = Table("daily_production_report", ("body_type", "plant_day"))
 
 # Inspections.
 INSPECTIONS = Table("inspections", ("history_id",))
@@ -57,12 +59,46 @@ QUALITY_MART = Table("mart_vehicle_quality_360", ("vehicle_id", "history_id"), _
 ABNORMAL_MART = Table("mart_abnormal_vehicle_current", ("position_id",))
 OVERVIEW_MART = Table("mart_position_current_overview", ("position_id",))
 FRESHNESS = Table("source_freshness", ("source_name",))
+MARTS = (QUALITY_MART, ABNORMAL_MART, OVERVIEW_MART)
+WAREHOUSE_TABLES = (
+    REGISTRY,
+    SUMMARY,
+    CARRIER_POSITIONS,
+    VEHICLE_POSITIONS,
+    ABNORMAL_POSITIONS,
+    DETECTIONS,
+    ENRICHED,
+    AREA_DIMENSION,
+    VEHICLE_PROFILES,
+    *MARTS,
+)
+
+# The tables that each is built from, and whose changes are therefore handed on to it.
+# A mart's first input is its fact.
+INPUTS = {
+    LIVE_OVERVIEW: (POSITIONS, ORDER_PINS, PROCESS_AREAS, CODE_DICTIONARY),
+    LIVE_REGISTRY: (LIVE_ORDERS,),
+    REGISTRY: (ORDERS,),
+    CARRIER_POSITIONS: (LANDED_POSITIONS, ORDERS),
+    VEHICLE_POSITIONS: (CARRIER_POSITIONS,),
+    ABNORMAL_POSITIONS: (CARRIER_POSITIONS,),
+    DETECTIONS: (SUMMARY,),
+    ENRICHED: (REGISTRY, DETECTIONS),
+    AREA_DIMENSION: (LANDED_AREAS,),
+    VEHICLE_PROFILES: (REGISTRY, DETECTIONS, VEHICLE_POSITIONS, LANDED_CODES),
+    QUALITY_MART: (ENRICHED, VEHICLE_POSITIONS, LANDED_CODES),
+    ABNORMAL_MART: (ABNORMAL_POSITIONS, LANDED_AREAS, LANDED_CODES),
+    OVERVIEW_MART: (CARRIER_POSITIONS, LANDED_AREAS, LANDED_CODES),
+    FRESHNESS: (LANDED_POSITIONS, SUMMARY),
+}
 
 # Input that was set aside, with the reason.
 REJECTED_FRAMES = Table("rejected_frames", ("seq",))
 REJECTED_ROWS = Table("rejected_rows")
 SKIPPED_ENTRIES = Table("skipped_dictionary_entries")
 SKIPPED_MODELS = Table("skipped_model_entries")
+DEVICE_FAULTS = Table("device_faults", ("file_id", "plc_no", "device_no"))
+FILE_VERDICTS = Table("device_file_verdicts", ("file_id",))
 
 STORED_REGISTRY = f"{REGISTRY_SCHEMA}, etl_loaded_at timestamp"
 # The stored detection fact also has each serial as it was read, but does not publish it.
@@ -76,26 +112,3 @@ def watermark(snapshot: Snapshot, table: Table) -> int | None:
 
 def move_watermark(run: Run, table: Table, value: int | None) -> None:
     run.marks[f"{table.name}.watermark"] = value
-
-
-def catch_up(run: Run, table: Table, inputs: Sequence[Table]) -> Snapshot | None:
-    """Note that a table is being built from the present inputs, and give those of last time.
-
-    None means that it has to be built from scratch.
-    """
-    before = run.marks.get(_built_from(table))
-    run.marks[_built_from(table)] = {source.name: run.version(source) for source in inputs}
-    return run.at(before) if before else None
-
-
-def forget_inputs(run: Run, table: Table) -> None:
-    """Note that a table's rows came from elsewhere, so that nothing is assumed about them."""
-    run.marks[_built_from(table)] = None
-
-
-def are_unchanged(run: Run, earlier: Snapshot | None, *inputs: Table) -> bool:
-    return earlier is not None and all(run.version(t) == earlier.version(t) for t in inputs)
-
-
-def _built_from(table: Table) -> str:
-    return f"{table.name}.built_from"

@@ -1,42 +1,42 @@
 """The warehouse refresh: landing copies, registry, facts, dimensions and marts in one run."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from concurrent.futures import Future
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import instant_literal
-from paintflow.jobs import tables
-from paintflow.jobs.enriched import inspections_within, update_detections, update_enriched
-from paintflow.jobs.passes import fold_passes, unmerged_passes
+from paintflow.jobs import census, tables
+from paintflow.jobs.copies import follow_source
+from paintflow.jobs.enriched import (
+    inspections_within,
+    update_detections,
+    update_enriched,
+    vehicles_within,
+)
+from paintflow.jobs.handover import hand_on, hand_on_keys, take
+from paintflow.jobs.passes import fold_bodies, summarize_new_passes, unmerged_passes
 from paintflow.jobs.publishing import publish
+from paintflow.jobs.tables import INPUTS, MARTS, WAREHOUSE_TABLES
 from paintflow.operators import dimensions, facts, marts
+from paintflow.operators.dictionaries import renamed_codes, showing_codes
+from paintflow.operators.digests import changed_keys
 from paintflow.operators.merge import union_all, upsert
-from paintflow.operators.monitoring import freshness_marks
+from paintflow.operators.monitoring import freshness_rows
+from paintflow.operators.registry import changed_pins
+from paintflow.operators.sizes import is_small
 from paintflow.schemas import SUMMARY_SCHEMA
 from paintflow.session import background
 from paintflow.sources.store import Run, Snapshot, Store, Table
 from paintflow.sources.tables import Source
 
 JOB = "warehouse"
-# The versions whose keys were last found unique. Other jobs write some of these tables too.
-_VERIFIED = "warehouse.verified"
-MARTS = (tables.QUALITY_MART, tables.ABNORMAL_MART, tables.OVERVIEW_MART)
-WAREHOUSE_TABLES = (
-    tables.REGISTRY,
-    tables.SUMMARY,
-    tables.CARRIER_POSITIONS,
-    tables.VEHICLE_POSITIONS,
-    tables.ABNORMAL_POSITIONS,
-    tables.DETECTIONS,
-    tables.ENRICHED,
-    tables.AREA_DIMENSION,
-    tables.VEHICLE_PROFILES,
-    *MARTS,
-)
+# The totals that only some tables have, each with the column that it needs.
+_OPTIONAL_TOTALS = {"vehicle_count": "vehicle_id", "defect_total": "total_defect_count"}
 
 
 class RepeatedKeyError(ValueError):
@@ -62,11 +62,9 @@ def refresh_warehouse(
     with store.run(JOB) as run:
         with background(store.spark) as start:
             _start_tables(start, run, source, passes, summary, now)
-        before = run.at(run.marks.get(_VERIFIED, {}))
-        run.marks[_VERIFIED] = {table.name: run.version(table) for table in WAREHOUSE_TABLES}
-        written = [t for t in WAREHOUSE_TABLES if not tables.are_unchanged(run, before, t)]
-        _verify_keys({table: run.read_beyond(table, before) for table in written})
-        run.report(message=f"refreshed {len(written)} of {len(WAREHOUSE_TABLES)} tables")
+        _verify_keys(run)
+        rows = sum(census.figures_of(run, table)["row_count"] for table in WAREHOUSE_TABLES)
+        run.report(message=f"{len(WAREHOUSE_TABLES)} tables hold {rows} rows")
     if database:
         publish(store, database, WAREHOUSE_TABLES)
 
@@ -74,41 +72,26 @@ def refresh_warehouse(
 def record_freshness(run: Run, marks: DataFrame, now: datetime) -> None:
     """Upsert the marks that tell how fresh the sources are."""
     marks = marks.withColumn("updated_at", instant_literal(now))
-    known = run.read_declared(tables.FRESHNESS, marks.schema)
-    run.replace(tables.FRESHNESS, upsert(known, marks, tables.FRESHNESS.key))
+    if run.has(tables.FRESHNESS):
+        marks = upsert(run.read(tables.FRESHNESS), marks, tables.FRESHNESS.key)
+    run.replace(tables.FRESHNESS, marks)
 
 
 def table_totals(snapshot: Snapshot) -> DataFrame:
-    """Rows, distinct vehicles and defects per warehouse table; null without such a column."""
-
-    def measured(table: Table) -> DataFrame:
-        rows = snapshot.read(table)
-        present = [name for name in ("vehicle_id", "total_defect_count") if name in rows.columns]
-        return rows.select(F.lit(table.name).alias("table_name"), *present)
-
-    def if_present(column: str, figure: str) -> Column:
-        having = [t.name for t in WAREHOUSE_TABLES if column in snapshot.schema(t).names]
-        return F.when(F.col("table_name").isin(having), F.col(figure)).alias(figure)
-
-    names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES])).alias("table_name")
-    totals = union_all(map(measured, WAREHOUSE_TABLES)).groupBy("table_name")
-    totals = totals.agg(
-        F.count("*").alias("row_count"),
-        F.countDistinct("vehicle_id").alias("vehicle_count"),
-        F.sum("total_defect_count").alias("defect_total"),
-    )
-    return (
-        snapshot.spark.range(1)
-        .select(names)
-        .join(totals, "table_name", "left")
-        .fillna(0)
-        .select(
-            "table_name",
-            "row_count",
-            if_present("vehicle_id", "vehicle_count"),
-            if_present("total_defect_count", "defect_total"),
-        )
-    )
+    """Rows, distinct vehicles and defects per warehouse table; null without such a column.
+
+    They are the figures that were observed while the tables were written.
+    """
+
+    def totals(table: Table) -> dict:
+        figures, columns = census.figures_of(snapshot, table), snapshot.schema(table).names
+        present = [name for name, column in _OPTIONAL_TOTALS.items() if column in columns]
+        return {"table_name": table.name} | {n: figures.get(n, 0) for n in ("row_count", *present)}
+
+    numbers = dict.fromkeys(["row_count", *_OPTIONAL_TOTALS], pa.int64())
+    layout = pa.schema({"table_name": pa.string(), **numbers})
+    rows = pa.Table.from_pylist([totals(table) for table in WAREHOUSE_TABLES], layout)
+    return snapshot.spark.createDataFrame(rows)
 
 
 def _start_tables(
@@ -122,113 +105,116 @@ def _start_tables(
     """Start bringing every table up to date, each as soon as the tables that it reads are."""
     done: dict[Table, Future] = {}
 
-    def step(table: Table, work: Callable[[], object], *inputs: Table) -> None:
+    def step(table: Table, work: Callable[[], object]) -> None:
         def when_ready() -> None:
-            for needed in inputs:
+            for needed in INPUTS.get(table, ()):
                 done[needed].result()
             work()
 
         done[table] = start(when_ready)
 
-    def land(table: Table, name: str) -> None:
-        step(table, lambda: run.refresh(table, source(name)))
+    def land(table: Table, name: str, concerned: Callable[..., DataFrame] | None = None) -> None:
+        step(table, lambda: follow_source(run, table, source(name), concerned=concerned))
 
     def land_summary() -> None:
         if given_summary is not None:
-            run.refresh(tables.SUMMARY, given_summary)
+            follow_source(run, tables.SUMMARY, given_summary)
         run.declare(tables.SUMMARY, SUMMARY_SCHEMA)
 
-    def build(table: Table, operator: Callable[..., DataFrame], *inputs: Table) -> None:
-        step(table, partial(_rebuild_if_stale, run, table, operator, inputs), *inputs)
-
-    landed, areas, codes = tables.LANDED_POSITIONS, tables.LANDED_AREAS, tables.LANDED_CODES
-    carriers, abnormal = tables.CARRIER_POSITIONS, tables.ABNORMAL_POSITIONS
-    positions, history = tables.VEHICLE_POSITIONS, (tables.REGISTRY, tables.DETECTIONS)
-    log = unmerged_passes(run) if passes is None else passes
+    def build(table: Table, operator: Callable[..., DataFrame]) -> None:
+        step(table, partial(_rebuild_if_stale, run, table, operator))
 
-    land(tables.ORDERS, "project_orders")
-    land(landed, "rb_positions")
-    land(areas, "process_areas")
-    land(codes, "code_dictionary")
+    bodies = start(summarize_new_passes, run, unmerged_passes(run) if passes is None else passes, now)
+    land(tables.ORDERS, "project_orders", changed_pins)
+    land(tables.LANDED_POSITIONS, "rb_positions")
+    land(tables.LANDED_AREAS, "process_areas")
+    land(tables.LANDED_CODES, "code_dictionary", partial(_vehicles_renamed, run))
     step(tables.SUMMARY, land_summary)
-    step(tables.REGISTRY, partial(fold_passes, run, log, now), tables.ORDERS)
+    step(tables.REGISTRY, lambda: fold_bodies(run, bodies.result()))
 
-    build(carriers, facts.carrier_positions, landed, tables.ORDERS)
-    build(positions, facts.vehicle_positions, carriers)
-    build(abnormal, facts.abnormal_positions, carriers)
-    step(tables.DETECTIONS, partial(update_detections, run), tables.SUMMARY)
-    step(tables.ENRICHED, partial(update_enriched, run), *history)
+    build(tables.CARRIER_POSITIONS, facts.carrier_positions)
+    build(tables.VEHICLE_POSITIONS, facts.vehicle_positions)
+    build(tables.ABNORMAL_POSITIONS, facts.abnormal_positions)
+    step(tables.DETECTIONS, partial(update_detections, run))
+    step(tables.ENRICHED, partial(update_enriched, run))
 
-    build(tables.AREA_DIMENSION, partial(dimensions.process_areas, now=now), areas)
-    step(tables.VEHICLE_PROFILES, partial(_update_profiles, run, now), *history, positions, codes)
-    step(tables.QUALITY_MART, partial(_update_quality_mart, run), tables.ENRICHED, positions, codes)
-    build(tables.ABNORMAL_MART, marts.abnormal_vehicles, abnormal, areas, codes)
-    build(tables.OVERVIEW_MART, marts.position_overview, carriers, areas, codes)
-    step(tables.FRESHNESS, partial(_update_freshness, run, now), landed, tables.SUMMARY)
+    build(tables.AREA_DIMENSION, partial(dimensions.process_areas, now=now))
+    step(tables.VEHICLE_PROFILES, partial(_update_profiles, run, now))
+    step(tables.QUALITY_MART, partial(_update_quality_mart, run))
+    build(tables.ABNORMAL_MART, marts.abnormal_vehicles)
+    build(tables.OVERVIEW_MART, marts.position_overview)
+    step(tables.FRESHNESS, partial(_update_freshness, run, now))
 
 
-def _rebuild_if_stale(
-    run: Run, table: Table, operator: Callable[..., DataFrame], inputs: Sequence[Table]
-) -> None:
-    if not tables.are_unchanged(run, tables.catch_up(run, table, inputs), *inputs):
-        run.replace(table, operator(*map(run.read, inputs)))
+def _rebuild_if_stale(run: Run, table: Table, operator: Callable[..., DataFrame]) -> None:
+    """Build a table anew that is as large as the shop floor, and not as the plant's history."""
+    if not take(run, table):
+        return
+    rows = operator(*map(run.read, INPUTS[table]))
+    if table in MARTS:
+        census.write_alongside(run, table, rows, INPUTS[table][0])
+    elif table == tables.VEHICLE_POSITIONS and run.has(table):
+        moves = run.read(table), census.write_counted(run, table, rows)
+        hand_on_keys(run, table, lambda: changed_keys(*moves, table.key))
+    else:
+        census.write_counted(run, table, rows)
+        hand_on(run, table)
 
 
 def _update_profiles(run: Run, now: datetime) -> None:
-    def profiles(partitions: set[int] | None, positions: DataFrame, codes: DataFrame) -> DataFrame:
-        history = inspections_within(run, partitions), run.read(tables.REGISTRY, partitions)
-        rows = dimensions.vehicle_profiles(positions, *history, codes)
-        return rows.withColumn("etl_loaded_at", instant_literal(now))
-
-    _update_by_vehicle(run, tables.VEHICLE_PROFILES, [tables.REGISTRY, tables.DETECTIONS], profiles)
+    if not (changes := take(run, tables.VEHICLE_PROFILES)):
+        return
+    partitions, codes = changes.partitions, run.read(tables.LANDED_CODES)
+    history = inspections_within(run, partitions), run.read(tables.REGISTRY, partitions)
+    rows = dimensions.vehicle_profiles(_positions_within(run, partitions), *history, codes)
+    rows = rows.withColumn("etl_loaded_at", instant_literal(now))
+    like = vehicles_within(run, partitions)
+    census.write_counted(run, tables.VEHICLE_PROFILES, rows, partitions, like)
 
 
 def _update_quality_mart(run: Run) -> None:
-    def mart(partitions: set[int] | None, positions: DataFrame, codes: DataFrame) -> DataFrame:
-        return marts.quality_of_fact(run.read(tables.ENRICHED, partitions), positions, codes)
+    mart, fact = tables.QUALITY_MART, tables.ENRICHED
+    if not (changes := take(run, mart)):
+        return
+    lookups = _positions_within(run, changes.partitions), run.read(tables.LANDED_CODES)
+    rows = marts.quality_of_fact(run.read(fact, changes.partitions), *lookups)
+    if all(map(is_small, lookups)):
+        # Broadcast lookups leave the rows as the fact's files have them, so nothing is shuffled.
+        rows = rows.select("*", mart.partition())
+    census.write_alongside(run, mart, rows, fact, changes.partitions)
 
-    _update_by_vehicle(run, tables.QUALITY_MART, [tables.ENRICHED], mart)
 
+def _positions_within(run: Run, partitions: list[int] | None) -> DataFrame:
+    positions = run.read(tables.VEHICLE_POSITIONS)
+    return positions.where(tables.REGISTRY.partition().isin(partitions)) if partitions else positions
 
-def _update_by_vehicle(
-    run: Run, table: Table, clustered: Sequence[Table], build: Callable[..., DataFrame]
-) -> None:
-    """Rebuild the partitions in which a ``clustered`` input changed or a vehicle moved.
 
-    A change of the code names concerns all of them.
+def _vehicles_renamed(run: Run, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The vehicles whose profile or mart rows show a code with a new name.
+
+    Each such code also gives a null id, since it may be on the shop floor without being on them.
     """
-    positions, codes = tables.VEHICLE_POSITIONS, tables.LANDED_CODES
-    earlier = tables.catch_up(run, table, [*clustered, positions, codes])
-    if tables.are_unchanged(run, earlier, *clustered, positions, codes):
-        return
-    has_same_names = tables.are_unchanged(run, earlier, codes)
-    moved = run.changed_rows(positions, earlier) if has_same_names else None
-    if moved is None:
-        run.replace(table, build(None, run.read(positions), run.read(codes)))
-        return
-    rewritten = (run.changed_partitions(source, earlier) for source in clustered)
-    if partitions := set(table.partitions_of(moved)).union(*rewritten):
-        nearby = run.read(positions).where(table.partition().isin(partitions))
-        run.replace(table, build(partitions, nearby, run.read(codes)), partitions)
+    codes = renamed_codes(old, new)
+    showing = [codes.select(F.lit(None).cast("string").alias("vehicle_id"))]
+    for table in filter(run.has, (tables.VEHICLE_PROFILES, tables.QUALITY_MART)):
+        rows = run.read(table).withColumnRenamed("tracking_color_code", "color_code")
+        showing.append(showing_codes(rows, codes, "vehicle_id"))
+    return union_all(showing).distinct()
 
 
 def _update_freshness(run: Run, now: datetime) -> None:
-    inputs = tables.LANDED_POSITIONS, tables.SUMMARY
-    is_same = tables.are_unchanged(run, tables.catch_up(run, tables.FRESHNESS, inputs), *inputs)
-    marks = run.read(tables.FRESHNESS) if is_same else freshness_marks(*map(run.read, inputs))
-    record_freshness(run, marks, now)
-
-
-def _verify_keys(written: Mapping[Table, DataFrame]) -> None:
-    """Check, in one job, that no key is repeated in the folders written since the last check."""
+    positions, summary = (census.figures_of(run, table) for table in INPUTS[tables.FRESHNESS])
+    newest = (
+        census.literal(positions, "max_vehicle_updated_at"),
+        census.literal(summary, "max_date_time"),
+        census.literal(summary, "max_history_id"),
+    )
+    record_freshness(run, freshness_rows(run.spark, *newest), now)
 
-    def keys_of(table: Table) -> DataFrame:
-        parts = (F.col(name).cast("string").alias(f"key_{n}") for n, name in enumerate(table.key))
-        return written[table].select(F.lit(table.name).alias("name"), *parts)
 
-    if not written:
-        return
-    keys = union_all(map(keys_of, written))
-    repeated = keys.groupBy(*keys.columns).count().where(F.col("count") > 1)
-    if faults := sorted(repeated.groupBy("name").count().collect()):
-        raise RepeatedKeyError(", ".join(f"{n} repeated keys in {name}" for name, n in faults))
+def _verify_keys(run: Run) -> None:
+    checked = (*WAREHOUSE_TABLES, tables.LANDED_POSITIONS)
+    counted = {table.name: census.figures_of(run, table) for table in checked}
+    surplus = {name: found["row_count"] - found["key_count"] for name, found in counted.items()}
+    if faults := [f"{count} repeated keys in {name}" for name, count in surplus.items() if count]:
+        raise RepeatedKeyError(", ".join(faults))

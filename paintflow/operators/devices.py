@@ -5,9 +5,9 @@ with the device's fields as written and its whole JSON text. So that nothing is
 list has a row without ``device_no``, and a file with no keys or that cannot be read has a row
 without ``config_key``.
 
-A merged configuration can be far larger than any file that went into it. It is therefore kept in
-*pieces*: rows of one ``file_id``. One has the header with the overall totals. Each of the others is
-a document with a stretch of one key's list, placed by its ``plc_offset`` and ``device_offset``.
+A merged configuration can be far larger than any file that went into it. It is therefore read in
+*pieces*: rows of one ``file_id``. One has the header. Each of the others is a document with a
+stretch of one key's list, placed by its ``plc_offset`` and ``device_offset``.
 """
 
 from functools import partial
@@ -22,17 +22,13 @@ from paintflow.functions.json_text import (
     json_object,
     json_value,
     parsed_json,
-    raw_member,
-    raw_members,
     with_members,
     with_parsed_json,
 )
 from paintflow.operators.joins import lookup
-from paintflow.operators.merge import union_all
-from paintflow.operators.ordered import first_per_key, running, with_row_numbers
+from paintflow.operators.ordered import first_per_key, running
 from paintflow.operators.sizes import spread_for_parsing
 from paintflow.schemas import PIECE_OFFSETS
-from paintflow.sources.scratch import materialize
 
 # Columns of the nine standard fields, with the fields' names in a document.
 STANDARD_FIELDS = {
@@ -56,7 +52,6 @@ _OTHER_FIELDS = {
 _METADATA = ("totalDevices", "deviceTypes")
 
 DEVICE_ORDER = ("file_id", "plc_no", "device_no")
-DEVICES_PER_PIECE = 1_000
 _FILE = ("file_id", "kind", "file_name")
 
 
@@ -89,7 +84,7 @@ def declared_total(files: DataFrame) -> DataFrame:
 def document_totals(files: DataFrame) -> DataFrame:
     """Each file's device count and PLC keys, set against the total that it declares."""
     lists = F.map_values("config")
-    parsed = parse_documents(whole_documents(files))
+    parsed = parse_documents(whole_files(files))
     counted = parsed.withColumn("readable", F.col("config").isNotNull())
     figures = {
         "device_count": F.size(F.flatten(lists)).cast("bigint"),
@@ -240,59 +235,11 @@ def first_header(files: DataFrame, entries: DataFrame) -> DataFrame:
     return text.select(header.alias("header"))
 
 
-def merged_pieces(
-    entries: DataFrame, header: DataFrame, total_devices: int, key_order: DataFrame | None = None
-) -> DataFrame:
-    """Merged entries as the pieces of one configuration.
-
-    Its keys are sorted, or come as they first appear in ``key_order``, the entries before merging.
-    The ``header`` keeps its members, also in its metadata, but for the total and the list of PLCs.
-    """
-    if key_order is None:
-        keys, order = entries.select("config_key").distinct(), ["config_key"]
-    else:
-        order = ["file_id", "plc_no"]
-        keys = first_per_key(_keyed(key_order).select("config_key", *order), ["config_key"], order)
-    ranked = with_row_numbers(materialize(keys), [], order, "rank_no")
-    numbered = materialize(ranked.select("config_key", F.col("rank_no").alias("plc_no")))
-    place = F.coalesce(F.col("device_no") - 1, F.lit(0))
-    stretches = entries.groupBy(
-        "config_key", (place - place % DEVICES_PER_PIECE).alias("device_offset")
-    ).agg(json_list(_in_order("device_no", F.col("device_json"))).alias("list_json"))
-    config = json_object(json_member(F.col("config_key"), F.col("list_json")))
-    pieces = lookup(stretches, numbered, "config_key", "device_offset").select(
-        (F.col("plc_no") - 1).cast("int").alias("plc_offset"),
-        "device_offset",
-        json_object(json_member(F.lit("config"), config)).alias("json_text"),
-    )
-
-    plcs = numbered.agg(F.to_json(_in_order("plc_no", F.col("config_key")))).scalar()
-    known = header.withColumns({"old": raw_member(F.col("header"), "metadata"), "plcs": plcs})
-    old = F.when(F.col("old").startswith("{"), F.col("old")).otherwise("{}")
-    metadata = with_members(old, **dict(zip(_METADATA, (F.lit(str(total_devices)), F.col("plcs")))))
-    head = with_members(F.col("header"), config=F.lit("{}"), metadata=metadata)
-    labels = dict(zip(_FILE, (F.lit(1).cast("bigint"), F.lit("merged"), F.lit("merged.json"))))
-    return union_all([known.select(head.alias("json_text")), pieces]).withColumns(labels)
-
-
-def whole_documents(files: DataFrame) -> DataFrame:
-    """The files with each set of pieces joined into one document, which one task must then hold."""
-    if PIECE_OFFSETS[0] not in files.columns:
-        return files
-    is_piece = F.col("plc_offset").isNotNull()
-    stretches = files.where(is_piece).select(
-        "file_id", *PIECE_OFFSETS, F.inline(raw_members(raw_member(F.col("json_text"), "config")))
-    )
-    items = F.nullif(F.substring("json", 2, F.length("json") - 2), F.lit(""))
-    lists = stretches.groupBy("file_id", "plc_offset", "key").agg(
-        json_list(_in_order("device_offset", items)).alias("list_json")
-    )
-    members = _in_order("plc_offset", json_member(F.col("key"), F.col("list_json")))
-    configs = lists.groupBy("file_id").agg(json_object(members).alias("config"))
-    text, config = F.col("json_text"), F.col("config")
-    joined = F.when(config.isNull(), text).otherwise(with_members(text, config=config))
-    heads = files.where(~is_piece).join(configs, "file_id", "left")
-    return heads.select(*_FILE, joined.alias("json_text"))
+def whole_files(files: DataFrame) -> DataFrame:
+    """The files, for work that takes them one by one. A configuration in pieces is refused."""
+    if PIECE_OFFSETS[0] in files.columns:
+        raise ValueError("a configuration in pieces can only be merged, extended or released")
+    return files
 
 
 def _declared() -> Column:

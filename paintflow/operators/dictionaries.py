@@ -10,6 +10,7 @@ from paintflow import rules
 from paintflow.functions.json_text import with_parsed_json
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import fixed_width, label_of
+from paintflow.operators.digests import changed_keys
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import conform_schema, with_new_ids
 from paintflow.operators.ordered import first_per_key, with_row_numbers
@@ -153,6 +154,21 @@ def with_code_names(
     return named
 
 
+def renamed_codes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``kind`` and ``code`` of the entries that gained, lost or changed their name."""
+    sides = (dictionary.select("id", "kind", "code", "code_name") for dictionary in (old, new))
+    return changed_keys(*sides, ["kind", "code"])
+
+
+def showing_codes(df: DataFrame, codes: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of the rows that have one of the ``codes`` in the column for its kind."""
+    fields = {**VEHICLE_CODE_FIELDS, "carrier": "carrier_type"}.items()
+    own = F.array(*(F.concat(F.lit(f"{kind}:"), name) for kind, name in fields if name in df.columns))
+    wanted = codes.select(F.concat("kind", F.lit(":"), "code").alias("code_key")).distinct()
+    shown = df.select(key, F.explode(own).alias("code_key"))
+    return lookup(shown, wanted, "code_key", None, "left_semi").select(key)
+
+
 def _entries(lists: DataFrame, layout: str) -> DataFrame:
     items = lists.select("*", F.posexplode_outer("items").alias("place", "entry_json"))
     return items.where(~F.col("readable") | F.col("place").isNotNull()).withColumns(

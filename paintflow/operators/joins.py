@@ -5,7 +5,7 @@ hot side is the optional one of an outer join. Both are common here, so hot keys
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
@@ -69,29 +69,41 @@ def without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.join(present, key, "left").where(F.col("_present").isNull()).drop("_present")
 
 
-def _salt_counts(many: DataFrame, key: str, sample: Sampler | None = None) -> Column | None:
-    """Over how many salts each key is spread, by its share of the rows; None if no key is hot.
+def hot_keys(many: DataFrame, key: str, sample: Sampler | None = None) -> dict[object, float]:
+    """The keys that a sample shows to be hot, each with an estimate of its rows.
 
-    There are four pieces for each task. No more keys than pieces can exceed a piece's share, so
-    whatever is not listed holds at most a quarter of a task's rows.
+    At most four are listed for each task, so any other holds at most a quarter of a task's rows.
     """
     if is_small(many):
-        return None
+        return {}
     hot_rows = setting(many.sparkSession, "spark.paintflow.hotKeyRows")
     pieces = _PIECES_PER_TASK * task_count(many.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = (sample or many.select(key).sample)(fraction).groupBy(key).count()
     hot = counts.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count")).take(pieces)
-    total, keys_by_salts = sum(count for _, count in hot), defaultdict(list)
-    for value, count in hot:
-        keys_by_salts[2 ** max(ceil(log2(pieces * count / total)), 1)].append(value)
+    return {value: count / fraction for value, count in hot}
+
+
+def per_key(key: str, listed: Mapping[object, object], otherwise: object) -> Column:
+    """The constant that is ``listed`` for each row's key, which may be null."""
+    keys_by_constant = defaultdict(list)
+    for value, constant in listed.items():
+        keys_by_constant[constant].append(value)
 
     def is_among(values: list) -> Column:
-        listed = F.col(key).isin([value for value in values if value is not None])
-        return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+        is_listed = F.col(key).isin([value for value in values if value is not None])
+        return F.when(F.col(key).isNull(), None in values).otherwise(is_listed)
 
-    choices = (F.when(is_among(values), salts) for salts, values in keys_by_salts.items())
-    return F.coalesce(*choices, F.lit(1)) if hot else None
+    choices = (F.when(is_among(values), constant) for constant, values in keys_by_constant.items())
+    return F.coalesce(*choices, F.lit(otherwise))
+
+
+def _salt_counts(many: DataFrame, key: str, sample: Sampler | None = None) -> Column | None:
+    """Over how many salts each key is spread, by its share of the rows; None if no key is hot."""
+    if not (hot := hot_keys(many, key, sample)):
+        return None
+    piece = sum(hot.values()) / (_PIECES_PER_TASK * task_count(many.sparkSession))
+    return per_key(key, {v: 2 ** max(ceil(log2(rows / piece)), 1) for v, rows in hot.items()}, 1)
 
 
 def _salted(

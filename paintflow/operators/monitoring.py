@@ -1,18 +1,18 @@
 """How the jobs are doing, from their run log, and how fresh the landed data are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import micros_between, wall_clock, wall_seconds
-from paintflow.operators.defects import summary_extent
-from paintflow.operators.merge import union_all
 from paintflow.operators.ordered import running, top, top_per_key
 
 # Statuses with which a run ends. Other log rows are housekeeping or unfinished.
 RUN_STATUSES = ("success", "noop", "skipped", "failed")
+# A status report shows this many of a job's log rows.
+STATUS_ROWS = 5
 
 
-def job_status(log: DataFrame, job: str, count: int = 5) -> DataFrame:
+def job_status(log: DataFrame, job: str, count: int = STATUS_ROWS) -> DataFrame:
     """A job's last log rows, each with the watermark that the job now stands at."""
     entries = log.where(F.col("job_name") == job)
     watermark = entries.dropna(subset="watermark_after").agg(F.max_by("watermark_after", "id"))
@@ -20,10 +20,10 @@ def job_status(log: DataFrame, job: str, count: int = 5) -> DataFrame:
     return top(shown, [F.desc("id")], count).withColumn("current_watermark", watermark.scalar())
 
 
-def summary_status(log: DataFrame, job: str, summary: DataFrame) -> DataFrame:
-    """``job_status`` with the defect summary's size and ranges in every row."""
-    extent = summary_extent(summary).fillna(0, "max_history_id").select(F.struct("*"))
-    status = job_status(log, job).withColumn("extent", extent.scalar())
+def summary_status(log: DataFrame, job: str, extent: DataFrame) -> DataFrame:
+    """``job_status`` with the defect summary's ``summary_extent`` in every row."""
+    figures = extent.fillna(0, "max_history_id").select(F.struct("*"))
+    status = job_status(log, job).withColumn("extent", figures.scalar())
     return status.select("*", "extent.*").drop("extent")
 
 
@@ -73,28 +73,25 @@ def job_health(log: DataFrame, recent: int = 100) -> DataFrame:
 
 
 def freshness_marks(positions: DataFrame, summary: DataFrame) -> DataFrame:
-    """The latest position update, latest inspection and highest inspection id, as text."""
+    """The ``freshness_rows`` of tables whose newest values are not known yet."""
+    updated_at = positions.agg(F.max("vehicle_updated_at")).scalar()
+    newest = (summary.agg(F.max(name)).scalar() for name in ("date_time", "history_id"))
+    return freshness_rows(summary.sparkSession, updated_at, *newest)
 
-    def marks(rows: DataFrame, source: str, **values: Column) -> DataFrame:
-        newest = rows.agg(*(F.coalesce(v, F.lit("")).alias(name) for name, v in values.items()))
-        listed = newest.unpivot([], list(values), "source_name", "watermark_value")
-        return listed.withColumn("source_name", F.concat(F.lit(f"{source}."), "source_name"))
 
-    return union_all(
-        [
-            marks(
-                positions,
-                "ods.rb_position_data",
-                max_vehicle_updated_at=_plant_text(F.max("vehicle_updated_at")),
-            ),
-            marks(
-                summary,
-                "ods.history_station_defect_summary",
-                max_date_time=_plant_text(F.max("date_time")),
-                max_history_id=F.max("history_id").cast("string"),
-            ),
-        ]
-    )
+def freshness_rows(
+    spark: SparkSession, updated_at: Column, inspected_at: Column, history_id: Column
+) -> DataFrame:
+    """The latest position update, latest inspection and highest inspection id, as text."""
+    newest = updated_at.alias("updated"), inspected_at.alias("inspected"), history_id.alias("id")
+    texts = {
+        "ods.rb_position_data.max_vehicle_updated_at": _plant_text(F.col("updated")),
+        "ods.history_station_defect_summary.max_date_time": _plant_text(F.col("inspected")),
+        "ods.history_station_defect_summary.max_history_id": F.col("id").cast("string"),
+    }
+    cells = (c for name, text in texts.items() for c in (F.lit(name), F.coalesce(text, F.lit(""))))
+    rows = F.stack(F.lit(len(texts)), *cells).alias("source_name", "watermark_value")
+    return spark.sql("SELECT 1").select(*newest).select(rows)
 
 
 def _plant_text(moment: Column) -> Column:

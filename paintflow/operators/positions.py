@@ -10,8 +10,9 @@ from paintflow import rules
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import fixed_width
 from paintflow.operators.devices import DEVICE_ORDER
-from paintflow.operators.merge import conform_schema, with_new_ids
+from paintflow.operators.merge import conform_schema
 from paintflow.operators.ordered import first_per_key, with_row_numbers
+from paintflow.sources.scratch import materialize
 
 VEHICLE_COLUMNS = (*rules.BODY_VALUE_FIELDS, "raw_data")
 # The last frame of each kind that a tracked position has taken in.
@@ -23,11 +24,14 @@ def new_positions(positions: DataFrame, devices: DataFrame, now: datetime) -> Da
     """An empty position for the first device of each tag that has none yet.
 
     The tag is stored as configured, so one without its leading dot never receives a frame.
+    New ids follow the highest known one, in the order of the devices.
     """
     candidates = first_per_key(devices.where(F.col("tag") != ""), ["tag"], DEVICE_ORDER)
-    unseen = candidates.select(*_PLACE_COLUMNS).join(positions, "tag", "left_anti")
-    created = with_new_ids(unseen, positions, ["tag"])
-    created = created.withColumn("position_created_at", instant_literal(now))
+    unseen = candidates.select(*_PLACE_COLUMNS, *DEVICE_ORDER).join(positions, "tag", "left_anti")
+    highest = positions.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    created = with_row_numbers(materialize(unseen), [], DEVICE_ORDER, "id").withColumns(
+        {"id": highest + F.col("id"), "position_created_at": instant_literal(now)}
+    )
     return conform_schema(created, positions.schema).select(*positions.columns)
 
 

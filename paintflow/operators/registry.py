@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paintflow import rules
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import fixed_width, is_body, order_pin
+from paintflow.operators.digests import changed_keys
 from paintflow.schemas import REGISTRY_COLUMNS
 
 # The parts of a digest, each with the function that combines it.
@@ -25,6 +26,8 @@ DIGEST_PARTS = {
     "last_checkpoint": F.max,
     "station_pass_count": F.sum,
 }
+# All that matching a body to its order reads of that order.
+PIN_COLUMNS = ("project_vehicle_no", "composite_pin_no")
 _TELEGRAM_START = min(start for start, _ in rules.TELEGRAM_FIELDS.values())
 
 
@@ -119,6 +122,13 @@ def orders_by_pin(orders: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def changed_pins(old_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """The PINs that gained or lost an order, as ``vehicle_id``, of which a PIN is the start."""
+    sides = (orders.select(*PIN_COLUMNS) for orders in (old_orders, new_orders))
+    pins = changed_keys(*sides, ["composite_pin_no"]).toDF("vehicle_id")
+    return pins.where(F.col("vehicle_id") != "")
+
+
 def match_projects(registry: DataFrame, orders: DataFrame) -> DataFrame:
     """Give bodies the number of their project order. A body without an order keeps what it had."""
     numbers = orders_by_pin(orders).withColumnRenamed("project_vehicle_no", "ordered_no")

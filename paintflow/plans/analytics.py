@@ -11,9 +11,13 @@ from paintflow.analytics.defect_tracking import defect_changes
 from paintflow.analytics.exit_forecast import time_to_exit
 from paintflow.analytics.last_day import last_day_features
 from paintflow.analytics.occupancy import hourly_occupancy
+from paintflow.analytics.production import daily_production
 from paintflow.analytics.repair_risk import score_repairs
 from paintflow.analytics.root_causes import trace_root_causes
-from paintflow.jobs.tables import AREA_OCCUPANCY, POSITION_HISTORY
+from paintflow.analytics.trends import of_known_bodies, trend_alerts
+from paintflow.analytics.unlinked import recover_inspections
+from paintflow.jobs.tables import AREA_OCCUPANCY, DAILY_PRODUCTION, POSITION_HISTORY
+from paintflow.operators.defects import summarize_inspections
 from paintflow.operators.frames import body_events, decode_frames, may_report_a_body
 from paintflow.plans.plant import AS_OF, FEED_START, MONTH_START, Plant
 
@@ -147,3 +151,23 @@ def track_defects_across_inspections(spark: SparkSession, data_dir: str) -> Data
     """From each inspection of a body to its next: the defects removed, persisting and new."""
     plant = Plant(spark, data_dir)
     return defect_changes(plant.inspections, plant.details, plant.source("model_map"))
+
+
+def daily_production_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and give each body type's daily starts, finishes, stock, lead time and yield."""
+    plant = Plant(spark, data_dir)
+    with plant.trial_store().run("daily_production") as run:
+        return run.replace(DAILY_PRODUCTION, daily_production(plant.passes, plant.inspections))
+
+
+def defect_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and day: whether the last week's defects depart from the four weeks before."""
+    plant = Plant(spark, data_dir)
+    known = of_known_bodies(plant.inspections, plant.passes)
+    return trend_alerts(summarize_inspections(known, plant.details, plant.source("model_map")))
+
+
+def recover_unlinked_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bodies behind inspections that the quality mart drops for a padded or unread serial."""
+    plant = Plant(spark, data_dir)
+    return recover_inspections(plant.inspections, plant.passes)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs import defects as defect_job
 from paintflow.jobs.tables import SUMMARY
-from paintflow.operators.defects import latest_inspections
+from paintflow.operators.defects import latest_inspections, summary_extent
 from paintflow.operators.monitoring import summary_status
 from paintflow.operators.replay import catch_up_batches, missed_by_replay
 from paintflow.operators.retention import RETENTION_MODES, Retention, retention_report
@@ -58,7 +58,8 @@ def replay_window_report(
 def summary_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect job's last five log rows, with its watermark and the summary's size and ranges."""
     plant = Plant(spark, data_dir)
-    return summary_status(plant.source("refresh_log"), defect_job.JOB, plant.headers)
+    extent = summary_extent(plant.headers)
+    return summary_status(plant.source("refresh_log"), defect_job.JOB, extent)
 
 
 def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:

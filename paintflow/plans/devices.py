@@ -30,6 +30,12 @@ def check_device_config_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.document_totals(Plant(spark, data_dir).files("active", "draft"))
 
 
+def validate_device_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's missing, unknown and misplaced fields, and its tags that are used twice."""
+    plant = Plant(spark, data_dir)
+    return device_configs.validate_files(plant.trial_store(), plant.files("active", "draft"))
+
+
 def convert_device_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the drafts in the standard layout, and give their devices."""
     converted = device_configs.convert_files(Plant(spark, data_dir).files("draft"), _output(spark))

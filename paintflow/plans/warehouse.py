@@ -1,6 +1,5 @@
 """The registry, facts, dimensions and marts: each straight from the sources, or all in one run."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +43,11 @@ def publish_documented_marts(
     """Publish the three marts, and give what the catalog then says about each of their columns."""
     plant = Plant(spark, data_dir)
     store = plant.trial_store()
-    # Marts that are always written whole need no partition column.
-    marts = [replace(table, cluster_by=None) for table in warehouse.MARTS]
     with store.run("marts") as run:
         contents = plant.quality_mart, plant.abnormal_mart, plant.overview_mart
-        run.replace_all(dict(zip(marts, contents)))
-    publish(store, database, marts)
-    return union_all(describe_table(spark, database, mart.name) for mart in warehouse.MARTS)
+        run.replace_all(dict(zip(tables.MARTS, contents)))
+    publish(store, database, tables.MARTS)
+    return union_all(describe_table(spark, database, mart.name) for mart in tables.MARTS)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -19,6 +19,8 @@ BLACK_ROOF_MARK = "黑"
 # Read/write stations at which held-up bodies are watched for, and the shop's exit gate.
 CHECKPOINT_STATIONS = ("1J440RB", "K3IS140", "K2IS075", "K1IS135")
 EXIT_STATION = "EX900"
+# The station that a body passes on its way into each light tunnel.
+TUNNEL_STATIONS = {1: "LT105", 2: "LT205", 3: "LT305"}
 
 # Fields of a controller's body value, as (first character from 1, width).
 BODY_VALUE_LENGTH = 30
@@ -71,7 +73,9 @@ DEFAULT_CARRIER_TYPE = "Topcoat Skid"
 
 # How stored tables are divided into folders, of which a batch rewrites only those that it touches:
 # bodies by this many leading digits of their id (10,000 serials to a folder), other vehicle ids
-# by hash, and inspections by ranges of this many ids. Choose them before a store is first filled.
+# by hash, and inspections and positions by ranges of so many ids. Choose them before a store is
+# first filled.
 BODY_RANGE_DIGITS = 9
 MISREAD_ID_FOLDERS = 2
 INSPECTION_RANGE_IDS = 2**17
+POSITION_RANGE_IDS = 2**16

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -15,6 +16,7 @@ Result = TypeVar("Result")
 SETTING_DEFAULTS = {
     "spark.paintflow.minSliceRows": 2_000,
     "spark.paintflow.hotKeyRows": 50_000,
+    "spark.paintflow.rangeBytes": 32 * 2**20,
     "spark.paintflow.maxLocalTransitions": 250_000,
     "spark.paintflow.maxLocalCoefficients": 500_000,
 }
@@ -85,3 +87,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def observed(df: DataFrame, **figures: Column) -> tuple[DataFrame, Callable[[], dict]]:
+    """The same rows, and a function that gives the aggregates once those rows have been written.
+
+    No shuffle may follow, since only the last stage of a job counts a retried task once.
+    """
+    observation = Observation()
+    watched = df.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+    return watched, cache(lambda: observation.get)

@@ -1,11 +1,17 @@
 """Stored tables made readable by name in SQL, with their descriptions."""
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# A Hive metastore would take a pattern for the name of one folder, and limits that name's length.
+_PATH_AS_PROPERTY = "OPTIONS (skipHiveMetadata 'true')"
+
 
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
@@ -19,6 +25,15 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
 
 
+def location_of(home: str, folders: Sequence[str]) -> str:
+    """One path that stands for all these folders under ``home``: a pattern, if there are several."""
+    if len(folders) == 1:
+        return f"{home}/{folders[0]}"
+    by_parent = groupby(sorted(folder.rpartition("/") for folder in folders), lambda path: path[0])
+    choices = (f"{parent}/{{{','.join(path[2] for path in paths)}}}" for parent, paths in by_parent)
+    return f"{home}/{{{','.join(choices)}}}"
+
+
 def declare_table(
     spark: SparkSession,
     database: str,
@@ -27,12 +42,12 @@ def declare_table(
     schema: StructType,
     comment: str,
     column_comments: Mapping[str, str],
-    partition_column: str | None = None,
 ) -> None:
     """Point the external Parquet table ``database.name`` at ``location``.
 
     A table that exists is re-pointed rather than dropped, so readers never find it missing and
-    it keeps its comments and grants. Columns that it lacks are added.
+    it keeps its comments and grants. Columns that it lacks are added first, and read as null
+    until then. A table that is up to date is not touched.
     """
     table = _quoted(database, name)
     fields = [
@@ -40,43 +55,20 @@ def declare_table(
         for f in schema
     ]
     if not spark.catalog.tableExists(table):
-        layout = f"PARTITIONED BY ({_quoted(partition_column)})" if partition_column else ""
         spark.sql(
-            f"CREATE TABLE {table} ({StructType(fields).toDDL()}) USING parquet {layout} "
-            f"COMMENT {_literal(comment)} LOCATION {_literal(location)}"
+            f"CREATE TABLE {table} ({StructType(fields).toDDL()}) USING parquet "
+            f"{_PATH_AS_PROPERTY} COMMENT {_literal(comment)} LOCATION {_literal(location)}"
         )
         return
-    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+    ((description,),) = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").collect()
+    known = json.loads(description)
+    if known["type"] != "EXTERNAL":
         raise ValueError(f"{table} exists and is not an external table")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
-    known = spark.table(table).columns
-    if added := [field for field in fields if field.name not in known]:
+    columns = [column["name"] for column in known["columns"]]
+    if added := [field for field in fields if field.name not in columns]:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
-
-
-def point_partitions(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    locations: Collection[str],
-    unchanged: Collection[str] = (),
-) -> None:
-    """Make ``locations``, which end in ``column=number``, the partitions of an external table.
-
-    ``unchanged`` lists locations that the table is known to point at already.
-    """
-    table = _quoted(database, name)
-    wanted = {location.rpartition("/")[2]: location for location in locations}
-    known = {spec for (spec,) in spark.sql(f"SHOW PARTITIONS {table}").collect()}
-    if added := sorted(wanted.keys() - known):
-        clauses = (f"PARTITION ({spec}) LOCATION {_literal(wanted[spec])}" for spec in added)
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
-    for spec in sorted(known):
-        if spec not in wanted:
-            spark.sql(f"ALTER TABLE {table} DROP PARTITION ({spec})")
-        elif wanted[spec] not in unchanged:
-            moved_to = _literal(wanted[spec])
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION {moved_to}")
+    if unquote(known["location"]).replace(":///", ":/") != location:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
 
 
 def describe_table(spark: SparkSession, database: str, name: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.json_text import json_member, json_object, json_value, raw_member
 from paintflow.operators.ordered import with_row_numbers
-from paintflow.schemas import PIECE_OFFSETS
+from paintflow.sources.scratch import materialize
 
 
 def read_json_files(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
@@ -30,9 +30,8 @@ def write_documents(files: DataFrame, folder: str) -> None:
     """Write documents to a new folder as JSON Lines, each under ``document`` beside its name.
 
     Many documents share a file, so that a large export does not become millions of tiny files.
-    The pieces of a document each get a line, with their offsets.
     """
-    labels = ["file_id", "kind", "file_name", *(n for n in PIECE_OFFSETS if n in files.columns)]
+    labels = ("file_id", "kind", "file_name")
     members = [json_member(F.lit(name), json_value(F.col(name))) for name in labels]
     document = json_member(F.lit("document"), F.col("json_text"))
     files.select(json_object(*members, document)).write.text(folder)
@@ -40,7 +39,27 @@ def write_documents(files: DataFrame, folder: str) -> None:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what ``write_documents`` wrote."""
-    offsets = ", ".join(f"{name} int" for name in PIECE_OFFSETS)
-    labels = F.from_json("value", f"file_id bigint, kind string, file_name string, {offsets}")
+    labels = F.from_json("value", "file_id bigint, kind string, file_name string")
     document = raw_member(F.col("value"), "document").alias("json_text")
     return spark.read.text(folder).select(F.inline(F.array(labels)), document)
+
+
+def write_parts(lines: DataFrame, order: Sequence[str], folder: str) -> None:
+    """Write one text to a new folder as parts, each a range of its lines.
+
+    ``cat folder/part-*`` or ``hadoop fs -getmerge`` gives the text. A small one is a single part.
+    """
+    lines.orderBy(*order).select("line").write.text(folder)
+
+
+def read_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back what ``write_parts`` wrote: each ``line`` with its ``line_no``."""
+    place = {
+        "part": F.regexp_extract("_metadata.file_name", r"\d+", 0).try_cast("bigint"),
+        "file": F.col("_metadata.file_name"),
+        "split": F.col("_metadata.file_block_start"),
+        "serial": F.monotonically_increasing_id(),
+    }
+    lines = materialize(spark.read.text(folder).withColumns(place))
+    numbered = with_row_numbers(lines, [], list(place), "line_no")
+    return materialize(numbered.select("line_no", F.col("value").alias("line")))

@@ -1,20 +1,19 @@
-"""Parquet tables whose rows, watermarks and log entry take effect together.
-
-A run writes only to new folders, and a new version of a table is a small file that lists its
-folders. When the run ends it adds one JSON record of a fixed size that holds its log entry, each
-table's version, and the marks (watermarks and other job state). Readers follow the newest record,
-so a run that fails or is stopped changes nothing. Nothing is ever overwritten or deleted. Several
-processes may write to one store if its file system has an atomic rename that does not overwrite,
-as HDFS has.
+"""Parquet tables whose rows, watermarks and log row take effect together.
+
+A run writes only to new folders. When it ends it adds one row to the log, which names the folders
+of every table and holds the jobs' marks, such as watermarks. Readers follow the newest row, so a
+run that fails or is stopped changes nothing. Nothing is ever overwritten or deleted.
+
+A store has one writing process, and its runs take turns.
 """
 
 import json
 import threading
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import cache, lru_cache
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,9 @@ from paintflow.session import concurrently
 from paintflow.sources.files import Folder
 
 PARTITION = "partition_no"
-_VERSIONS = "table.versions"
-_RECORDING = threading.Lock()
+# Partition numbers wrap around here, which bounds every list of them, however large a table is.
+MAX_PARTITIONS = 10_000
+_turns: dict[str, threading.RLock] = {}
 _parse_schema = cache(StructType.fromDDL)
 
 
@@ -45,99 +45,58 @@ class Table:
     cluster_by: str | None = None
 
     def partition(self) -> Column:
-        return F.expr(f"bigint(coalesce({self.cluster_by}, 0)) AS {PARTITION}")
+        number = f"bigint(coalesce({self.cluster_by or 0}, 0))"
+        return F.expr(f"pmod({number}, {MAX_PARTITIONS}) AS {PARTITION}")
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which these keys lie."""
         return [number for (number,) in keys.select(self.partition()).distinct().collect()]
 
-
-class ConcurrentRunError(RuntimeError):
-    """Another run changed the same table or mark first."""
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows gathered by partition. Those that have their ``PARTITION`` already are."""
+        if self.cluster_by is None or PARTITION in rows.columns:
+            return rows
+        return rows.select("*", self.partition()).hint("rebalance", PARTITION)
 
 
 class Snapshot:
     """The tables and marks as one run left them."""
 
     def __init__(self, spark: SparkSession, data: Folder, tables: dict, marks: dict):
-        self.spark = spark
-        self.tables = dict(tables)
-        self.marks = dict(marks)
-        self._data = data
+        self.spark, self.data = spark, data
+        self.tables, self.marks = dict(tables), dict(marks)
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
 
-    def version(self, table: Table) -> str | None:
-        """A name that changes whenever the table is written."""
-        return self.tables.get(table.name)
-
-    def at(self, versions: Mapping[str, str]) -> "Snapshot":
-        """Tables as they were in earlier versions."""
-        return Snapshot(self.spark, self._data, versions, {})
-
     def schema(self, table: Table) -> StructType:
         if not self.has(table):
-            raise LookupError(f"table {table.name} has not been stored in {self._data.path}")
-        return _parse_schema(_listing(self._data, self.version(table))["schema"])
-
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or those of some of its partitions."""
-        return self._scan(self.schema(table), self._folders(table, partitions))
-
-    def read_appended(self, table: Table, skip: int) -> DataFrame:
-        """The rows of an unclustered table without those of its first ``skip`` writes."""
-        return self._scan(self.schema(table), self._folders(table)[skip:])
-
-    def read_beyond(self, table: Table, other: "Snapshot") -> DataFrame:
-        """The rows of those folders that the other snapshot's version of the table lacks."""
-        return self._scan(self.schema(table), self._folders_beyond(table, other))
-
-    def changed_partitions(self, table: Table, earlier: "Snapshot") -> set[int]:
-        """The partitions that were written or emptied since. No row is read."""
-        return set(map(_partition_of, {*self._folders(table)} ^ {*earlier._folders(table)}))
-
-    def changed_rows(self, table: Table, earlier: "Snapshot") -> DataFrame | None:
-        """The rows that only one of two versions has, and whether that ``is_current``.
+            raise LookupError(f"table {table.name} has not been stored in {self.data.path}")
+        return _parse_schema(self.tables[table.name]["schema"])
 
-        Only folders that differ are read. The result is None if the columns have changed, or if
-        housekeeping has removed a folder of the earlier version.
-        """
-        replaced = earlier._folders_beyond(table, self)
-        if earlier.schema(table) != self.schema(table) or not all(map(self._data.exists, replaced)):
-            return None
-        new = self.read_beyond(table, earlier).withColumn("_sign", F.lit(1))
-        both = new.union(earlier.read_beyond(table, self).withColumn("_sign", F.lit(-1)))
-        balance = both.groupBy(*self.schema(table).names).agg(F.sum("_sign").alias("_sign"))
-        changed = balance.where(F.col("_sign") != 0)
-        return changed.withColumn("is_current", F.col("_sign") > 0).drop("_sign")
-
-    def locations(self, table: Table) -> list[str]:
-        """The paths of the table's folders. Those of a clustered table end in their partition."""
-        return [f"{self._data.path}/{folder}" for folder in self._folders(table)]
-
-    def _folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
-        folders = _listing(self._data, self.version(table))["folders"] if self.has(table) else []
+    def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """Where under ``data`` the table lies, or some of its partitions."""
+        folders = self.tables[table.name]["folders"] if self.has(table) else []
         wanted = None if partitions is None else set(partitions)
-        return [folder for folder in folders if wanted is None or _partition_of(folder) in wanted]
+        return [folder for folder in folders if wanted is None or partition_of(folder) in wanted]
 
-    def _folders_beyond(self, table: Table, other: "Snapshot") -> list[str]:
-        return sorted({*self._folders(table)} - {*other._folders(table)})
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or those of some of its partitions."""
+        return self.scan(self.schema(table), self.folders(table, partitions))
 
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
+    def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        paths = [f"{self._data.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{f}" for f in folders))
 
 
 class Run(Snapshot):
     """A snapshot in the making. The methods that write return the rows as they were written."""
 
-    def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base._data, base.tables, base.marks)
-        self.entry = {"status": "success", "candidate_count": 0, "upserted_count": 0}
+    def __init__(self, base: Snapshot, number: int):
+        super().__init__(base.spark, base.data, base.tables, base.marks)
+        self.number, self.entry = number, {}
 
     def report(self, **fields: object) -> None:
         """Set columns of this run's log row."""
@@ -152,9 +111,8 @@ class Run(Snapshot):
         """Create the table empty, or add the columns that it lacks. No file is rewritten."""
         wanted = _parse_schema(schema) if isinstance(schema, str) else schema
         known = self.schema(table) if self.has(table) else StructType()
-        added = [field for field in wanted if field.name not in known.names]
-        if added:
-            self._point(table, StructType(known.fields + added), self._folders(table))
+        if added := [field for field in wanted if field.name not in known.names]:
+            self._name(table, StructType(known.fields + added), self.folders(table))
 
     def read_declared(self, table: Table, schema: StructType | str) -> DataFrame:
         self.declare(table, schema)
@@ -164,29 +122,15 @@ class Run(Snapshot):
         self, table: Table, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
         """Replace the table, or only the ``partitions`` in which ``rows`` lie."""
-        replaced = set(self._folders(table, partitions))
-        return self._write(table, rows, [f for f in self._folders(table) if f not in replaced])
-
-    def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the table, unless it holds just these rows and so can keep its version."""
-        if self.has(table) and self.read(table).dtypes == rows.dtypes:
-            stored = self.read(table).withColumn("_sign", F.lit(-1))
-            both = stored.union(rows.withColumn("_sign", F.lit(1))).groupBy(*rows.columns)
-            if both.agg(F.sum("_sign").alias("_sign")).where(F.col("_sign") != 0).isEmpty():
-                return self.read(table)
-        return self.replace(table, rows)
+        replaced = set(self.folders(table, partitions))
+        return self.write(table, rows, [f for f in self.folders(table) if f not in replaced])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
         concurrently(self.spark, lambda table: self.replace(table, contents[table]), contents)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, kept=self._folders(table))
-
-    def join_appended(self, table: Table, skip: int) -> None:
-        """Rewrite all but the first ``skip`` writes of an unclustered table as one."""
-        rows = self.read_appended(table, skip).hint("rebalance")
-        self._write(table, rows, kept=self._folders(table)[:skip])
+        return self.write(table, rows, self.folders(table))
 
     def update(
         self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
@@ -195,30 +139,30 @@ class Run(Snapshot):
 
         ``keys`` must cover every row that ``change`` adds, alters or removes.
         """
-        is_divided = table.cluster_by is not None and self._folders(table)
-        partitions = table.partitions_of(keys) if is_divided else None
+        partitions = table.partitions_of(keys) if self.folders(table) else None
         rows = self.read(table, partitions)
         return rows if partitions == [] else self.replace(table, change(rows), partitions)
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[str]) -> DataFrame:
-        folder = f"{table.name}/{uuid4().hex}"
-        path = f"{self._data.path}/{folder}"
+    def write(
+        self, table: Table, rows: DataFrame, before: Sequence[str], after: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make the table consist of new folders with ``rows``, between those that it keeps."""
+        written = self.save(table, rows)
+        schema = StructType([field for field in rows.schema if field.name != PARTITION])
+        self._name(table, schema, [*before, *written, *after])
+        return self.scan(schema, written)
+
+    def save(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, which no table names yet."""
+        folder = f"{table.name}/run-{self.number}-{uuid4().hex[:12]}"
         if table.cluster_by is None:
-            rows.write.parquet(path)
-            written = [folder]
-        else:
-            clustered = rows.select("*", table.partition()).hint("rebalance", PARTITION)
-            clustered.write.partitionBy(PARTITION).parquet(path)
-            names = self._data.children(folder)
-            written = [f"{folder}/{name}" for name in names if name.startswith(PARTITION)]
-        self._point(table, rows.schema, kept + written)
-        return self._scan(rows.schema, written)
-
-    def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
-        version = uuid4().hex
-        listing = {"version": version, "schema": schema.toNullable().toDDL(), "folders": folders}
-        self._data.create_file(f"{_VERSIONS}/{version}.json", json.dumps(listing).encode())
-        self.tables[table.name] = version
+            rows.drop(PARTITION).write.parquet(f"{self.data.path}/{folder}")
+            return [folder]
+        table.arranged(rows).write.partitionBy(PARTITION).parquet(f"{self.data.path}/{folder}")
+        return [f"{folder}/{n}" for n in self.data.children(folder) if n.startswith(PARTITION)]
+
+    def _name(self, table: Table, schema: StructType, folders: list[str]) -> None:
+        self.tables[table.name] = {"schema": schema.toNullable().toDDL(), "folders": folders}
 
 
 class Store:
@@ -228,88 +172,78 @@ class Store:
         self.spark = spark
         self.root = Folder(spark, root).path
         self._data = Folder(spark, f"{self.root}/tables")
-        self._records = Folder(spark, f"{self.root}/runs")
+        self._log = Folder(spark, f"{self.root}/runs")
+        self._turn = _turns.setdefault(self.root, threading.RLock())
         self._last_id = 0
 
     def latest(self) -> Snapshot:
-        return self._snapshot(self._find_last_id())
+        return self._snapshot(self._row(self._find_last_id()))
 
     def read(self, table: Table) -> DataFrame:
         return self.latest().read(table)
 
-    def log(self, last: int | None = None) -> DataFrame:
-        """One row per run, or for each of the ``last`` runs, in the layout of ``refresh_log``."""
-        return self._read_records(SOURCE_SCHEMAS["refresh_log"], last)
-
-    def superseded_folders(self, keep_runs: int = 100) -> DataFrame:
-        """The folders that none of the last ``keep_runs`` runs uses, for housekeeping to remove."""
-        if keep_runs < 1:
-            raise ValueError("keep_runs must be positive")
-        records = self._read_records("id bigint, tables map<string, string>")
-        layout, home = "version string, folders array<string>", f"{self._data.path}/{_VERSIONS}"
-        if self._data.exists(_VERSIONS):
-            listings = self.spark.read.schema(layout).json(home)
-        else:
-            listings = self.spark.createDataFrame([], layout)
-        uses = records.select("id", F.explode(F.map_values("tables")).alias("version"))
-        return (
-            listings.join(uses.groupBy("version").agg(F.max("id").alias("id")), "version")
-            .select("id", F.explode("folders").alias("folder"))
-            .groupBy(F.concat(F.lit(f"{self._data.path}/"), "folder").alias("folder"))
-            .agg(F.max("id").alias("last_used_in"))
-            .where(F.col("last_used_in") <= records.agg(F.max("id")).scalar() - keep_runs)
-        )
+    def log(self) -> DataFrame:
+        """One row per run, in the layout of ``refresh_log``."""
+        return self._read_rows([self._log.path] if self._find_last_id() else [])
+
+    def last_runs(self, job: str, count: int) -> DataFrame:
+        """A job's last log rows. Each names the one before it, so no other job's are read."""
+        paths, run_id = [], self._row(self._find_last_id())["last_ids"].get(job)
+        while run_id and len(paths) < count:
+            paths.append(f"{self._log.path}/{_row_name(run_id)}")
+            run_id = self._row(run_id)["previous_id"]
+        return self._read_rows(paths)
 
     @contextmanager
     def run(self, job: str) -> Iterator[Run]:
-        """Run a block as one logged unit. If it raises, only a ``failed`` log row is kept."""
-        base = self.latest()
-        run = Run(base)
-        run.report(job_name=job, started_at=datetime.now(UTC).isoformat())
-        try:
-            yield run
-            self._record(run.entry, base, run)
-        except Exception as error:
-            run.report(
-                status="skipped" if isinstance(error, ConcurrentRunError) else "failed",
-                upserted_count=0,
-                watermark_after=run.entry.get("watermark_before"),
-                message=f"{type(error).__name__}: {error}",
-            )
-            self._record(run.entry, base, base)
-            raise
-
-    def _record(self, entry: dict, before: Snapshot, after: Snapshot) -> None:
-        """Add the next record, starting over whenever another process takes its id first."""
-        while True:
-            with _RECORDING, suppress(FileExistsError):
-                last_id = self._find_last_id()
-                current = self._snapshot(last_id)
-                record = {
-                    **entry,
-                    "id": last_id + 1,
-                    "finished_at": datetime.now(UTC).isoformat(),
-                    "tables": _carry_over(before.tables, after.tables, current.tables),
-                    "marks": _carry_over(before.marks, after.marks, current.marks),
-                }
-                return self._records.create_text(_record_name(last_id + 1), json.dumps(record))
-
-    def _read_records(self, schema: str, last: int | None = None) -> DataFrame:
-        ids, home = range(self._find_last_id(), 0, -1)[:last], self._records.path
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        paths = [home] if last is None else [f"{home}/{_record_name(run_id)}" for run_id in ids]
-        return self.spark.read.schema(schema).json(paths)
-
-    def _snapshot(self, run_id: int) -> Snapshot:
-        record = json.loads(self._records.read_text(_record_name(run_id))) if run_id else {}
-        return Snapshot(self.spark, self._data, record.get("tables", {}), record.get("marks", {}))
+        """Run a block as one logged unit. If it raises, only a ``failed`` log row is kept.
+
+        Should a second writer have added a row meanwhile, this run fails with ``FileExistsError``.
+        """
+        with self._turn:
+            last = self._row(self._find_last_id())
+            run = Run(self._snapshot(last), last["id"] + 1)
+            run.report(job_name=job, started_at=datetime.now(UTC).isoformat())
+            run.report(status="success", candidate_count=0, upserted_count=0)
+            try:
+                yield run
+                self._add_row(last, run.entry, run)
+            except Exception as error:
+                run.report(status="failed", message=f"{type(error).__name__}: {error}")
+                run.report(upserted_count=0, watermark_after=run.entry.get("watermark_before"))
+                last = self._row(self._find_last_id())
+                self._add_row(last, run.entry, self._snapshot(last))
+                raise
+
+    def _add_row(self, last: dict, entry: dict, state: Snapshot) -> None:
+        job, run_id = entry["job_name"], last["id"] + 1
+        row = {
+            **entry,
+            "id": run_id,
+            "finished_at": datetime.now(UTC).isoformat(),
+            "previous_id": last["last_ids"].get(job),
+            "last_ids": {**last["last_ids"], job: run_id},
+            "tables": state.tables,
+            "marks": state.marks,
+        }
+        self._log.create_text(_row_name(run_id), json.dumps(row))
+
+    def _row(self, run_id: int) -> dict:
+        if not run_id:
+            return {"id": 0, "last_ids": {}, "tables": {}, "marks": {}}
+        return json.loads(self._log.read_text(_row_name(run_id)))
+
+    def _snapshot(self, row: dict) -> Snapshot:
+        return Snapshot(self.spark, self._data, row["tables"], row["marks"])
+
+    def _read_rows(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(SOURCE_SCHEMAS["refresh_log"]).json(paths)
 
     def _find_last_id(self) -> int:
         """Ids have no gaps, so a few probes find the last one without listing the log."""
         last_id, step = self._last_id, 1
         while step:
-            if self._records.exists(_record_name(last_id + step)):
+            if self._log.exists(_row_name(last_id + step)):
                 last_id, step = last_id + step, step * 2
             else:
                 step //= 2
@@ -317,22 +251,10 @@ class Store:
         return last_id
 
 
-@lru_cache(maxsize=256)
-def _listing(data: Folder, version: str) -> dict:
-    return json.loads(data.read_text(f"{_VERSIONS}/{version}.json"))
-
+def partition_of(folder: str) -> int:
+    """The partition that a folder holds. A table that is not clustered has only partition 0."""
+    return int(folder.partition(f"/{PARTITION}=")[2] or 0)
 
-def _partition_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
 
-
-def _record_name(run_id: int) -> str:
+def _row_name(run_id: int) -> str:
     return f"{run_id:012d}.json"
-
-
-def _carry_over(before: dict, after: dict, current: dict) -> dict:
-    """Apply one run's changes to what other runs have recorded in the meantime."""
-    changed = {name: value for name, value in after.items() if value != before.get(name)}
-    if clashes := [name for name in changed if current.get(name) != before.get(name)]:
-        raise ConcurrentRunError(f"another run changed {', '.join(clashes)}")
-    return {**current, **changed}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paintflow.jobs.defects import rewrite_summary
 from paintflow.jobs.tables import SUMMARY, WAITING_COUNTS
 from paintflow.operators.defects import (
     COUNT_COLUMNS,
@@ -57,8 +58,12 @@ def _add_up(run: Run, news: DataFrame, partitions: list[int]) -> None:
         F.max_by(F.struct(*described), F.when(has_arrived, F.struct("is_news"))).alias("header"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNT_COLUMNS),
     )
+
+    def touched(rows: DataFrame) -> DataFrame:
+        return rows.join(news.select("history_id"), "history_id", "left_semi")
+
     with cached(totals.select("history_id", "header.*", *COUNT_COLUMNS)) as rows:
         waiting = rows.where(~has_arrived).select("history_id", *COUNT_COLUMNS)
         with background(run.spark) as start:
-            start(run.replace, SUMMARY, rows.where(has_arrived), partitions)
+            start(rewrite_summary, run, rows.where(has_arrived), partitions, touched)
             start(run.replace, WAITING_COUNTS, waiting, partitions)

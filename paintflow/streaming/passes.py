@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paintflow.analytics.flow import THROUGHPUT_COUNTS, hourly_throughput
+from paintflow.jobs.copies import follow_source
 from paintflow.jobs.passes import orders_within, partitions_to_rematch
 from paintflow.jobs.tables import LIVE_ORDERS, LIVE_REGISTRY, THROUGHPUT
-from paintflow.operators.registry import combine_digests, digest_passes, match_projects, spell_out
+from paintflow.operators.registry import (
+    PIN_COLUMNS,
+    changed_pins,
+    combine_digests,
+    digest_passes,
+    match_projects,
+    spell_out,
+)
 from paintflow.session import cached
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches
@@ -27,7 +35,7 @@ def maintain_registry(
     def merge(run: Run, batch: DataFrame) -> None:
         digests = digest_passes(batch)
         run.declare(LIVE_REGISTRY, spell_out(digests).schema)
-        run.refresh(LIVE_ORDERS, orders())
+        follow_source(run, LIVE_ORDERS, orders().select(*PIN_COLUMNS), concerned=changed_pins)
         with cached(digests):
             rematched = partitions_to_rematch(run, LIVE_REGISTRY, LIVE_ORDERS)
             if partitions := rematched.union(LIVE_REGISTRY.partitions_of(digests)):

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from paintflow.jobs.device_configs import of_kind
-from paintflow.jobs.master_data import add_unseen_codes, load_dictionaries, seed_positions
+from paintflow.jobs.master_data import (
+    add_unseen_codes,
+    hand_on_positions,
+    load_dictionaries,
+    seed_positions,
+)
+from paintflow.jobs.overview import update_overview
 from paintflow.jobs.publishing import publish
-from paintflow.jobs.tables import CODE_DICTIONARY, LIVE_OVERVIEW, POSITIONS, PROCESS_AREAS
+from paintflow.jobs.tables import LIVE_OVERVIEW, POSITIONS
 from paintflow.operators.devices import configured_devices, read_entries
-from paintflow.operators.facts import carrier_positions
 from paintflow.operators.frames import body_events, decode_frames, raw_events, tag_routes
-from paintflow.operators.marts import position_overview
 from paintflow.operators.positions import apply_events, last_events
 from paintflow.session import background, cached
 from paintflow.sources.scratch import materialize
@@ -60,17 +64,12 @@ def run_tracking_job(
     merge_frames = _frame_merger(store, active_files, clock)
     publish_overview = partial(publish, store, database, [LIVE_OVERVIEW])
 
-    def store_overview(run: Run) -> None:
-        names = run.read(PROCESS_AREAS), run.read(CODE_DICTIONARY)
-        with cached(carrier_positions(run.read(POSITIONS), orders())) as carriers:
-            run.replace(LIVE_OVERVIEW, position_overview(carriers, *names))
-
     def merge(run: Run, batch: DataFrame) -> None:
         merge_frames(run, batch)
-        store_overview(run)
+        update_overview(run, orders())
 
     with store.run("position_overview") as run:
-        store_overview(run)
+        update_overview(run, orders())
     publish_overview()
     return merge_batches(frames, store, JOB, merge, every, publish_overview)
 
@@ -98,6 +97,7 @@ def _frame_merger(
             latest = last_events(events)
             with background(store.spark) as start:
                 start(run.update, POSITIONS, latest, lambda rows: apply_events(rows, latest))
+                start(hand_on_positions, run, latest)
                 start(add_unseen_codes, run, body_events(events), clock())
 
     return merge

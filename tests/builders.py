@@ -72,9 +72,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def deliver(folder: Path, name: str, rows: list[dict], days_old: int = 0) -> None:
     """Add one more file to a source table that is read as a stream."""
     (folder / f"{name}.parquet").mkdir(exist_ok=True)
-    path = folder / f"{name}.parquet" / f"{uuid4().hex}.parquet"
+    # A running stream skips the file until it is whole and has lost its dot.
+    path = folder / f"{name}.parquet" / f".{uuid4().hex}.parquet"
     pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), path)
     os.utime(path, (0, path.stat().st_mtime - timedelta(days=days_old).total_seconds()))
+    path.rename(path.with_name(path.name[1:]))
 
 
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:

@@ -62,3 +62,14 @@ def test_device_files_are_merged_into_one_document(spark, tmp_path):
     main(["devices", "new-plcs", "--active", active, "--drafts", draft, "--output", output])
     (text,) = values_of(read_json_files(spark, [output], "active"), "json_text")
     assert json.loads(text)["config"] == {**CONFIG["config"], "P2": [{"tag": ".new"}]}
+
+    later = json_file(tmp_path, "later.json", {"config": {"P2": [], "P3": []}})
+    again = ["--active-parts", output, "--drafts", later, "--output", f"{output}-again"]
+    main(["devices", "new-plcs", *again])
+    (extended,) = values_of(read_json_files(spark, [again[-1]], "active"), "json_text")
+    assert json.loads(extended)["config"] == {**json.loads(text)["config"], "P3": []}
+
+
+def test_validating_an_incomplete_device_has_a_failing_exit_code(store, tmp_path):
+    draft = json_file(tmp_path, "draft.json", CONFIG)
+    assert main(["validate", "--drafts", draft, "--store", store.root]) == 1

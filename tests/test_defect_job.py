@@ -131,3 +131,17 @@ def test_a_refresh_sees_an_edited_file_of_model_names(spark, store, tmp_path):
         (tmp_path / "models.json").write_text(f'[{{"model": 1, "type_name": "{name}"}}]')
         defects.refresh_summary(store, source, NOW, settings)
         assert values_of(store.read(SUMMARY), "type_name") == [name]
+
+
+def test_the_report_has_the_jobs_last_five_rows_after_any_number_of_other_runs(spark, store):
+    source = source_of(spark, inspections=INSPECTIONS)
+    defects.refresh_summary(store, source, NOW, DefectSettings(batch_size=3, replay_window=0))
+    for job in [defects.JOB, *["other"] * 200]:
+        with store.run(job):
+            pass
+    report = defects.run_defect_job(store, source, "refresh", NOW)
+    assert rows_of(report, "rank_no", "id", "current_watermark", "summary_rows") == [
+        (rank, run_id, 21, 8) for rank, run_id in enumerate([206, 5, 4, 3, 2], start=1)
+    ]
+    assert len(report.inputFiles()) == 5
+    assert rows_of(defects.run_defect_job(store, source, "status", NOW)) == rows_of(report)

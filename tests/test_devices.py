@@ -1,6 +1,7 @@
 """Reading, merging and writing device configurations. The broken files are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,7 @@ from paintflow.jobs import device_configs
 from paintflow.operators import devices
 from paintflow.sources.documents import read_documents, read_json_files
 from paintflow.sources.tables import read_table
-from tests.builders import a_file, rows_of, table, values_of
+from tests.builders import a_file, rows_of, table, values_of, with_settings
 from tests.compare import assert_same
 
 A, B, C = ({"tag": f".{name}", "gain": 1.5, "limits": {"max": [1, None]}} for name in "abc")
@@ -26,10 +27,14 @@ def files_of(spark, **configs):
 
 
 def written(spark, folder):
-    texts = rows_of(devices.whole_documents(read_documents(spark, folder)), "file_id", "json_text")
+    texts = rows_of(read_documents(spark, folder), "file_id", "json_text")
     return [json.loads(text) for _, text in texts]
 
 
+def joined(folder):
+    return json.loads(b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))))
+
+
 def test_a_file_is_read_whole_or_not_at_all(spark, caplog):
     good = '{"config": {"P1": [{"tag": ".a"}]}}'
     broken = ["", "{}", good[:-1], good + "}", '{"config": []}', '{"config": null}']
@@ -60,7 +65,7 @@ def test_converted_documents_read_back_and_convert_to_themselves(spark, awkward_
 def test_concatenating_keeps_all_fields_repeats_and_empty_lists(spark, output):
     files = files_of(spark, draft1={"P2": [A], "P3": []}, draft2={"P2": [B, A], "P1": [C]})
     device_configs.merge_files(files, output, devices.merge_by_concatenating)
-    (document,) = written(spark, output)
+    document = joined(output)
     assert document["config"] == {"P1": [C], "P2": [A, B, A], "P3": []}
     assert document["metadata"]["totalDevices"] == 4
     assert document["metadata"]["deviceTypes"] == ["P1", "P2", "P3"]
@@ -70,7 +75,7 @@ def test_replacing_lets_an_empty_list_win_and_cuts_to_the_standard_fields(spark,
     files = files_of(spark, draft1={"P1": [A], "P2": [B]}, draft2={"P1": [], "P2": [C]})
     device_configs.merge_files(files, output, devices.merge_by_replacing)
     standard = {**dict.fromkeys(devices.STANDARD_FIELDS.values(), ""), "tag": ".c"}
-    assert written(spark, output)[0]["config"] == {"P1": [], "P2": [standard]}
+    assert joined(output)["config"] == {"P1": [], "P2": [standard]}
 
 
 @pytest.mark.parametrize(
@@ -85,7 +90,7 @@ def test_appending_adds_only_what_the_base_lacks(spark, tmp_path, append, expect
     for attempt in ("first", "again"):
         folder = str(tmp_path / attempt)
         device_configs.extend_active(files_of(spark, draft=draft, active=base), folder, append)
-        base = written(spark, folder)[0]["config"]
+        base = joined(folder)["config"]
         assert base == expected
 
 
@@ -114,20 +119,34 @@ def test_appending_keeps_the_header_of_the_base(spark, output):
     device_configs.extend_active(files, output, devices.append_new_plcs)
     metadata = {"site": "north", "totalDevices": 2, "deviceTypes": ["P1", "P2"]}
     merged = {"version": 2.5, "config": {"P1": [B], "P2": [A]}, "metadata": metadata}
-    assert written(spark, output) == [merged]
+    assert joined(output) == merged
 
 
-def test_a_long_list_reads_back_as_one_configuration_and_survives_a_merge(spark, output):
-    config = {"hot": [{"tag": f".{n}"} for n in range(21_000)], "P1": [A], "P2": []}
-    files = files_of(spark, draft=config)
+def test_a_long_list_is_written_in_parts_that_join_and_read_back(spark, output):
+    small_tasks = ("adaptive.advisoryPartitionSizeInBytes", "adaptive.coalescePartitions.minPartitionSize")
+    sizes = (f"spark.sql.{name}" for name in (*small_tasks, "files.maxPartitionBytes"))
+    session = with_settings(spark, dict.fromkeys(sizes, "10k"))
+    config = {"hot": [{"tag": f".{n}"} for n in range(21_000)], ' "[\n': [A], "P2],": []}
+    files = files_of(session, draft=config)
     device_configs.merge_files(files, output, devices.merge_by_concatenating)
-    metadata = {"totalDevices": 21_001, "deviceTypes": ["P1", "P2", "hot"]}
-    assert written(spark, output) == [{"config": config, "metadata": metadata}]
-    pieces = read_documents(spark, output)
-    assert max(map(len, values_of(pieces, "json_text"))) < 20 * devices.DEVICES_PER_PIECE
+    metadata = {"totalDevices": 21_001, "deviceTypes": sorted(config)}
+    assert joined(output) == {"config": config, "metadata": metadata}
+    parts = [part.stat().st_size for part in Path(output).glob("part-*")]
+    assert max(parts) < sum(parts) / 4
+
+    pieces = device_configs.read_configuration(session, output)
+    assert max(map(len, values_of(pieces, "json_text"))) < 100
+    with pytest.raises(ValueError, match="in pieces"):
+        device_configs.convert_files(pieces, f"{output}-converted")
     replaced = device_configs.merge_files(pieces, f"{output}-again", devices.merge_by_replacing)
     tags = rows_of(replaced.where("config_key = 'hot'"), "device_no", "tag")
     assert tags == [(n + 1, f".{n}") for n in range(21_000)]
+    assert joined(f"{output}-again")["metadata"] == metadata
+
+
+def test_merging_no_files_gives_an_empty_document(spark, output):
+    device_configs.merge_files(files_of(spark), output, devices.merge_by_replacing)
+    assert joined(output) == {"config": {}, "metadata": {"totalDevices": 0, "deviceTypes": []}}
 
 
 def test_json_files_are_read_whole_and_numbered_by_name(spark, tmp_path):

@@ -2,18 +2,23 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from paintflow.jobs import landing, passes, tables
+from paintflow.jobs import landing, tables
 from paintflow.jobs.cycle import run_cycle
 from paintflow.jobs.defects import DefectSettings
-from paintflow.jobs.warehouse import WAREHOUSE_TABLES
+from paintflow.jobs.warehouse import table_totals
+from paintflow.operators.id_ranges import id_range
+from paintflow.operators.monitoring import freshness_marks
 from paintflow.operators.retention import Retention
-from paintflow.sources.store import Snapshot, Store
+from paintflow.rules import INSPECTION_RANGE_IDS
+from paintflow.sources.store import Snapshot, Store, Table
 from paintflow.sources.tables import folder_source
 from tests import builders as make
-from tests.builders import NOW, a_pass, an_inspection, table, values_of
+from tests.builders import NOW, a_pass, an_inspection, values_of
 from tests.compare import assert_same
+from tests.work import files_behind_writes, rewritten
 
 FOLDERS = 8
 BY_VEHICLE = (
@@ -52,9 +57,9 @@ def cycle(store, source, settings=DefectSettings()):
     return store.latest()
 
 
-def rewritten(after, before):
+def written(after, before):
     """For each table that is clustered by vehicle, the folders written in between."""
-    return [{n % 100 for n in after.changed_partitions(t, before)} for t in BY_VEHICLE]
+    return [{n % 100 for n in rewritten(t, after, before)} for t in BY_VEHICLE]
 
 
 def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path, monkeypatch):
@@ -64,12 +69,12 @@ def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path, monk
         tables.FRESHNESS.name
     ]
 
-    opened, scan = [], Snapshot._scan
-    monkeypatch.setattr(Snapshot, "_scan", lambda *given: opened.extend(given[2]) or scan(*given))
+    opened, scan = [], Snapshot.scan
+    monkeypatch.setattr(Snapshot, "scan", lambda *given: opened.extend(given[2]) or scan(*given))
     log = PLANT["station_passes"] + [a_pass(100 + n, body(7, n % 10), 99 + n) for n in range(200)]
     batched = cycle(store, plant_with(station_passes=log))
     monkeypatch.undo()
-    assert rewritten(batched, idle) == [{7}, set(), {7}, {7}, {7}]
+    assert written(batched, idle) == [{7}, set(), {7}, {7}, {7}]
     names = tuple(f"{stored.name}/" for stored in BY_VEHICLE)
     assert {folder[-2:] for folder in opened if folder.startswith(names)} == {"07"}
 
@@ -83,21 +88,68 @@ def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path, monk
     pruning = DefectSettings(retention=Retention("max_rows", len(BODIES)))
     latest = cycle(store, changed, pruning)
     everywhere = {0, 1, 3, 4, 5, 7}
-    assert rewritten(latest, batched) == [{5}, {0, 3, 7}, {0, 5, 7}, everywhere, everywhere - {3}]
+    assert written(latest, batched) == [{5}, {0, 3, 7}, {0, 5, 7}, everywhere, everywhere - {3}]
     rebuilt = cycle(Store(spark, str(tmp_path / "rebuilt")), changed, pruning)
-    for stored in WAREHOUSE_TABLES:
+    for stored in tables.WAREHOUSE_TABLES:
         assert_same(latest.read(stored), rebuilt.read(stored))
+    assert_same(table_totals(latest), table_totals(rebuilt))
+
+
+def test_a_new_name_reaches_only_the_vehicles_that_show_its_code(spark, store, plant_with):
+    rare = a_pass(99, body(6, 0), 99, mds_data=make.telegram(color="C777"))
+    log = [*PLANT["station_passes"], rare]
+    filled = cycle(store, plant_with(station_passes=log))
+    codes = [{"id": 1, "kind": "color", "code": "C777", "code_name": "Teal"}]
+    named = cycle(store, plant_with(station_passes=log, code_dictionary=codes))
+    assert written(named, filled) == [set(), set(), set(), {6}, {6}]
+    teal = named.read(tables.QUALITY_MART).where("tracking_color_name = 'Teal'")
+    assert values_of(teal, "vehicle_id") == [body(6, 0)]
+
+
+def test_new_inspections_move_the_freshness_marks_without_a_scan(store, plant_with, monkeypatch):
+    old = [an_inspection(n * INSPECTION_RANGE_IDS, BODIES[n], 9 - n) for n in range(4)]
+    newest = an_inspection(old[-1]["history_id"] + 1, BODIES[0], 20)
+    cycle(store, plant_with(inspections=old))
+    # The second time, the newest inspection's time is corrected, so that the mark has to fall.
+    for added in (newest, {**newest, "date_time": make.START}):
+        opened, scan = [], Snapshot.scan
+        monkeypatch.setattr(Snapshot, "scan", lambda *given: opened.extend(given[2]) or scan(*given))
+        with files_behind_writes() as files:
+            state = cycle(store, plant_with(inspections=[*old, added]))
+        monkeypatch.undo()
+        of_summary = [path for path in (*opened, *files) if "defect_summary/" in path]
+        assert of_summary and all("partition_no=3" in path for path in of_summary)
+        scanned = freshness_marks(state.read(tables.LANDED_POSITIONS), state.read(tables.SUMMARY))
+        assert_same(state.read(tables.FRESHNESS).drop("updated_at"), scanned)
+
+
+LOG = Table("log", ("id",))
+
+
+def land_up_to(store, count):
+    source = store.spark.range(0, count, 1, 1)
+    landing.land_by_id(store, "landing", LOG, lambda after: id_range(source, "id", after))
+    return store.latest()
 
 
-def test_small_landings_grow_neither_the_records_nor_the_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(landing, "SMALL_WRITES", 3)
-    log = table(spark, "station_passes", [a_pass(n, make.BODY_A, n) for n in range(9)])
-    for highest in range(9):
-        passes.sync_passes(store, log.where(log.id <= highest))
-        assert len(store.latest().locations(tables.PASSES)) < 3
-    records = sorted(Path(store.root.removeprefix("file:"), "runs").glob("*.json"))
-    sizes = [record.stat().st_size for record in records]
-    assert max(sizes[2:]) <= max(sizes[:2]) + 10
-    for after, first_run in ((None, 1), (3, 5), (7, 9)):
-        landed = landing.landed_after(store.latest(), tables.PASSES, after)
-        assert values_of(landed, "run_no") == list(range(first_run, 10))
+def test_a_hundred_small_landings_write_each_row_at_most_twice(store):
+    folders = [len(land_up_to(store, 2 * n).folders(LOG)) for n in range(1, 101)]
+    files = Path(store.root.removeprefix("file:")).rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) <= 2 * 200
+    assert max(folders) <= 20
+    assert values_of(store.read(LOG), "id") == list(range(200))
+    recent = landing.landed_after(store.latest(), LOG, 195)
+    assert (values_of(recent, "run_no"), len(recent.inputFiles())) == ([99, 99, 100, 100], 2)
+
+
+def test_closed_ranges_are_never_written_again(store, monkeypatch):
+    monkeypatch.setattr(landing, "CLOSED_ROWS", 10)
+    monkeypatch.setattr(landing, "JOINED_AT_ONCE", 2)
+    states = {count: land_up_to(store, count) for count in (1, 2, 3, 4, 11, 12, 13, 14, 40, 41, 42)}
+    assert [len(state.folders(LOG)) for state in states.values()] == [1, 1, 2, 1, 1, 2, 2, 3, 3, 4, 4]
+    last = states[42]
+    assert last.folders(LOG)[:1] == states[11].folders(LOG)
+    assert last.folders(LOG)[:3] == states[40].folders(LOG)
+    held = [values_of(last.scan(last.schema(LOG), [folder]), "id") for folder in last.folders(LOG)]
+    assert held == [[*range(11)], [11, 12, 13], [*range(14, 40)], [40, 41]]
+    assert values_of(landing.landed_after(last, LOG, 12), "id") == list(range(13, 42))

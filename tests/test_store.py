@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from paintflow.operators.merge import upsert
+from paintflow.session import concurrently
 from paintflow.sources.files import Folder
 from paintflow.sources.scratch import scratch_folder
-from paintflow.sources.store import ConcurrentRunError, Store, Table
+from paintflow.sources.store import MAX_PARTITIONS, Store, Table
 from tests.builders import frame_of, log_of, rows_of, values_of
 
 PLAIN = Table("plain", ("id",))
@@ -42,9 +43,6 @@ def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert rows_of(after) == [(n, "new" if n in (15, 45) else "old") for n in [*range(30), 45]]
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
     assert before.count() == 30
-    (superseded,) = values_of(store.superseded_folders(keep_runs=1), "folder")
-    assert superseded.endswith("partition_no=1")
-    assert store.superseded_folders(keep_runs=2).isEmpty()
 
 
 def test_rows_without_a_cluster_value_can_be_updated_too(spark, store):
@@ -55,28 +53,30 @@ def test_rows_without_a_cluster_value_can_be_updated_too(spark, store):
     assert rows_of(store.read(CLUSTERED)) == [(None, "new")]
 
 
-def test_overlapping_runs_may_change_different_things_but_not_the_same(spark, store):
-    other = Store(spark, store.root)
-    with store.run("first") as outer, other.run("second") as inner:
-        outer.marks["a"], inner.marks["b"] = 1, 2
-    with pytest.raises(ConcurrentRunError), store.run("first") as outer, other.run("x") as inner:
-        outer.marks["a"], inner.marks["a"] = 3, 4
-    assert store.latest().marks == {"a": 4, "b": 2}
-    assert log_of(store, "first", "status") == [("success",), ("skipped",)]
+def test_partition_numbers_wrap_around(spark, store):
+    ids = [-15, 5, 5 + 10 * MAX_PARTITIONS]
+    with store.run("job") as run:
+        run.replace(CLUSTERED, frame_of(spark, "id bigint", [(n,) for n in ids]))
+    assert values_of(run.read(CLUSTERED, [0]), "id") == ids[1:]
+    assert values_of(run.read(CLUSTERED, [MAX_PARTITIONS - 1]), "id") == ids[:1]
 
 
-def test_a_run_that_loses_the_race_for_its_id_takes_the_next(store, monkeypatch):
-    create_text = Folder.create_text
+def test_the_runs_of_one_process_take_turns(spark, store):
+    def count_up(_):
+        with Store(spark, store.root).run("job") as run:
+            return run.count_up("runs")
 
-    def after_a_rival(folder, name, text):
-        monkeypatch.undo()
-        create_text(folder, name, '{"id": 1, "tables": {}, "marks": {"rival": 1}}')
-        create_text(folder, name, text)
+    assert sorted(concurrently(spark, count_up, range(8))) == list(range(1, 9))
 
-    monkeypatch.setattr(Folder, "create_text", after_a_rival)
-    with store.run("job") as run:
-        run.marks["own"] = 2
-    assert store.latest().marks == {"rival": 1, "own": 2}
+
+def test_a_run_fails_if_a_second_writer_has_got_ahead_of_it(spark, store):
+    with pytest.raises(FileExistsError), store.run("job") as own, store.run("rival") as rival:
+        own.marks["own"], rival.marks["rival"] = 1, 2
+    assert store.latest().marks == {"rival": 2}
+    assert rows_of(store.log(), "id", "job_name", "status") == [
+        (1, "rival", "success"),
+        (2, "job", "failed"),
+    ]
 
 
 def test_a_new_reader_finds_the_last_of_many_runs(spark, store):
@@ -87,7 +87,7 @@ def test_a_new_reader_finds_the_last_of_many_runs(spark, store):
 
 
 def test_an_empty_store_has_no_tables_and_an_empty_log(store):
-    assert store.log().isEmpty()
+    assert store.log().isEmpty() and store.last_runs("job", 5).isEmpty()
     with pytest.raises(LookupError, match="plain"):
         store.read(PLAIN)
 

@@ -16,7 +16,6 @@ from paintflow.plans.sql import statements
 from paintflow.schemas import POSITION_COLUMNS, REGISTRY_COLUMNS, SUMMARY_COLUMNS
 from paintflow.sources.files import Folder
 from paintflow.sources.tables import folder_source, stream_table
-from paintflow.streaming.batches import merge_batches
 from paintflow.streaming.defects import maintain_summary
 from paintflow.streaming.passes import count_throughput, maintain_registry
 from paintflow.streaming.tracking import archive_events, read_archive, track_positions
@@ -122,20 +121,6 @@ def test_the_live_registry_follows_orders_for_bodies_without_new_passes(spark, s
         assert values_of(numbered, "project_vehicle_no") == numbers
 
 
-def test_a_batch_that_collides_with_another_job_is_merged_again(spark, store, tmp_path):
-    def merge(run, batch):
-        if "total" not in run.marks:
-            with store.run("rival") as rival:
-                rival.marks["total"] = 10
-        run.marks["total"] = run.marks.get("total", 0) + batch.count()
-
-    deliver(tmp_path, "station_passes", [a_pass(1, BODY_A, 0)])
-    passes = stream_table(spark, str(tmp_path), "station_passes")
-    merge_batches(passes, store, "counting", merge).awaitTermination()
-    assert store.latest().marks["total"] == 11
-    assert make.log_of(store, "counting", "status") == [("skipped",), ("success",)]
-
-
 def test_the_live_summary_equals_a_full_refresh(store, source, awkward_dir, run_with_a_crash):
     start = partial(maintain_summary, store=store, model_map=partial(source, "model_map"))
     run_with_a_crash(start, "inspections", "defect_details")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from paintflow.jobs import tables, warehouse
 from paintflow.jobs.cycle import LAST_COMPLETE_CYCLE, run_cycle
@@ -6,12 +7,14 @@ from paintflow.jobs.publishing import publish
 from paintflow.operators import facts
 from paintflow.plans.index import PLANS
 from paintflow.plans.sql import statements
+from paintflow.rules import INSPECTION_RANGE_IDS
 from paintflow.session import concurrently
 from paintflow.sources.store import Store
 from paintflow.sources.tables import folder_source
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, NOW, a_position, log_of, rows_of, table
 from tests.compare import assert_same, run_sql
+from tests.work import stages_per_job
 
 SQL = statements()
 STATEMENT_OF = {
@@ -33,13 +36,21 @@ def assert_published(spark, folder, name):
     assert_same(spark.sql(f"SELECT * FROM shop.{name}").select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("name", [stored.name for stored in warehouse.WAREHOUSE_TABLES])
+@pytest.mark.parametrize("name", [stored.name for stored in tables.WAREHOUSE_TABLES])
 def test_each_table_is_published_with_rows_and_descriptions(spark, refreshed, awkward_dir, name):
     assert_published(spark, awkward_dir, name)
     assert spark.catalog.getTable(f"shop.{name}").description.startswith("One row per")
     assert all(column.description for column in spark.catalog.listColumns(f"shop.{name}"))
 
 
+def test_totals_and_key_checks_read_no_row(spark, refreshed, awkward_dir):
+    with stages_per_job(spark) as jobs, refreshed.run("check") as run:
+        warehouse._verify_keys(run)
+        totals = warehouse.table_totals(run)
+    assert (jobs, totals.inputFiles()) == ([], [])
+    assert_same(totals, run_sql(awkward_dir, SQL["refresh_warehouse"]))
+
+
 def test_a_failed_step_skips_the_rest_and_the_next_cycle_recovers(spark, refreshed, awkward_dir):
     source, later = folder_source(spark, awkward_dir), NOW.replace(hour=13)
 
@@ -76,7 +87,7 @@ def test_a_repeated_key_fails_the_refresh_and_leaves_every_table(spark, refreshe
 def test_publishing_again_replaces_the_rows_and_keeps_the_comments(spark, small_dir, awkward_dir):
     for folder in (small_dir, awkward_dir):
         described = rows_of(PLANS["publish_documented_marts"](spark, folder, "marts"))
-        expected = {mart.name: run_sql(folder, SQL[mart.name]) for mart in warehouse.MARTS}
+        expected = {mart.name: run_sql(folder, SQL[mart.name]) for mart in tables.MARTS}
         assert [(name, column, count) for name, column, _, count, _, _ in described] == sorted(
             (name, column, rows.num_rows)
             for name, rows in expected.items()
@@ -91,14 +102,40 @@ def test_the_catalog_follows_moved_emptied_and_new_partitions_and_columns(spark,
         with store.run("job") as run:
             written = run.replace(tables.SUMMARY, rows)
         publish(store, "moving", [tables.SUMMARY])
-        assert_same(spark.table("moving.defect_summary").drop("partition_no"), rows)
+        assert_same(spark.table("moving.defect_summary"), rows)
         return written
 
     first = store_and_publish(spark.range(0, 2 * 10**6, 10**6).toDF("history_id"))
     store_and_publish(spark.range(10**6, 3 * 10**6, 10**6).selectExpr("id history_id", "1 tunnel"))
+    store_and_publish(spark.range(0).selectExpr("id history_id", "1 tunnel"))
     assert first.count() == 2
 
 
+@pytest.mark.parametrize("partitions", [2, 40])
+def test_one_statement_switches_a_table_with_all_its_partitions(spark, store, monkeypatch, partitions):
+    summary, name = tables.SUMMARY, f"switch_{partitions}.defect_summary"
+    ids = spark.range(partitions + 1).select((F.col("id") * INSPECTION_RANGE_IDS).alias("history_id"))
+    sql, changes, seen = spark.sql, [], set()
+
+    def reading_after_each(statement):
+        result = sql(statement)
+        changes.extend([statement] if statement.startswith(("ALTER", "CREATE TABLE", "DROP")) else [])
+        seen.add(spark.table(name).agg(F.sum("tunnel")).first()[0])
+        return result
+
+    with store.run("job") as run:
+        run.replace(summary, ids.withColumn("tunnel", F.lit(0)))
+    publish(store, f"switch_{partitions}", [summary])
+    with store.run("job") as run:
+        later = ids.where("history_id > 0").withColumn("tunnel", F.lit(1))
+        run.replace(summary, later, range(1, partitions + 1))
+    monkeypatch.setattr(spark, "sql", reading_after_each)
+    for _ in range(2):
+        publish(store, f"switch_{partitions}", [summary])
+    assert (len(changes), seen) == (1, {0, partitions})
+    assert spark.table(name).count() == partitions + 1
+
+
 def test_publishing_from_several_threads_at_once_succeeds(spark, store):
     published = [tables.SUMMARY, tables.AREA_DIMENSION]
     with store.run("job") as run:

@@ -86,7 +86,7 @@ def test_a_release_writes_both_configurations_and_a_backup(spark, tmp_path):
     assert main(["release", "--active", active_path, "--drafts", *drafts, *options]) == 0
 
     merged, extended = (
-        json.loads(next(output.glob(f"{name}_document/*/part-*")).read_text())
+        json.loads(next(output.glob(f"{name}/part-*")).read_text())
         for name in ("merged", "main")
     )
     assert merged["version"] == "3"
@@ -102,8 +102,10 @@ def test_a_release_writes_both_configurations_and_a_backup(spark, tmp_path):
 
 @pytest.mark.parametrize(("total", "plcs", "fault"), [(2, ["P"], "declares 2"), (1, [], "PLCs")])
 def test_metadata_that_contradicts_the_lists_is_refused(spark, tmp_path, total, plcs, fault):
-    head = {"document": {"config": {}, "metadata": {"totalDevices": total, "deviceTypes": plcs}}}
-    piece = {"plc_offset": 0, "device_offset": 0, "document": {"config": {"P": [{}]}}}
-    (tmp_path / "pieces").write_text("\n".join(map(json.dumps, (head, piece))))
+    # The document is made up, and wrong on purpose.
+    lines = ['{"config":{', '  "P": [', "    {}", "  ]"]
+    lines += [f'}},"metadata":{{"totalDevices":{total},"deviceTypes":[']
+    lines += [*(f'      "{plc}"' for plc in plcs), "]}}"]
+    (tmp_path / "part-00000").write_text("\n".join(lines))
     with pytest.raises(ValueError, match=fault):
         checked_configuration(spark, str(tmp_path))
