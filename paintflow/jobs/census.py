@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from paintflow.jobs.tables import LANDED_POSITIONS, SUMMARY, WAREHOUSE_TABLES
 from paintflow.operators.joins import hot_keys, per_key
-from paintflow.session import observed, setting
+from paintflow.operators.sizes import is_small
+from paintflow.session import observed, setting, task_count
 from paintflow.sources.store import PARTITION, Run, Snapshot, Table, partition_of
 
 Figures = dict[str, int | None]
 
+COUNTED_TABLES = (*WAREHOUSE_TABLES, LANDED_POSITIONS)
 # A partition is written by several tasks if it has this many times the rows of a hot join key.
 _HOT_KEYS_PER_LANE = 20
 # Times are kept as microseconds.
@@ -55,7 +57,13 @@ def write_counted(
 def counting(
     run: Run, table: Table, rows: DataFrame, like: DataFrame | None = None
 ) -> Iterator[DataFrame]:
-    """Give the rows arranged for a block that writes them to the table, and note their figures."""
+    """Give the rows arranged for a block that writes them to the table, and note their figures.
+
+    Tables of which no figures are asked are only gathered by partition.
+    """
+    if table not in COUNTED_TABLES:
+        yield table.arranged(rows)
+        return
     earlier = set(run.folders(table))
     tallied, findings = _tallied(table, rows, rows if like is None else like)
     arranged, seen = observed(tallied, **findings)
@@ -152,7 +160,7 @@ def _tallied(table: Table, rows: DataFrame, like: DataFrame) -> tuple[DataFrame,
 
 
 def _in_lanes(table: Table, rows: DataFrame, like: DataFrame, has_vehicles: bool) -> DataFrame:
-    """Add each row's partition and its ``_lane`` there, which is the same for equal keys.
+    """Gather the rows by their partition and their ``_lane`` there, which is the same for equal keys.
 
     A vehicle stays in one lane, as ``_vehicle``, unless it is hot and so is spread by the key.
     """
@@ -165,7 +173,11 @@ def _in_lanes(table: Table, rows: DataFrame, like: DataFrame, has_vehicles: bool
         vehicle = F.when(~is_hot, vehicle)
     draw = F.when(vehicle.isNull(), F.xxhash64(F.lit(1), *table.key)).otherwise(F.hash(vehicle))
     placed = rows.select("*", table.partition(), vehicle.alias("_vehicle"))
-    return placed.withColumn("_lane", F.pmod(draw, per_key(PARTITION, lanes, 1)))
+    placed = placed.withColumn("_lane", F.pmod(draw, per_key(PARTITION, lanes, 1)))
+    if table.cluster_by is None and is_small(rows):
+        return placed.coalesce(1)
+    # Opening a file costs the same whatever its size, so even small lanes are worth a task.
+    return placed.repartition(task_count(rows.sparkSession), PARTITION, "_lane")
 
 
 def _by_partition(lanes: list, spread_vehicles: list = ()) -> dict[int, Figures]:

@@ -53,10 +53,9 @@ def inspections_within(run: Run, partitions: Collection[int] | None) -> DataFram
     return run.read(DETECTIONS, partitions).withColumnsRenamed(names).select(*SUMMARY_COLUMNS)
 
 
-def vehicles_within(run: Run, partitions: Collection[int] | None) -> DataFrame:
-    """A ``vehicle_id`` for each body and each inspection there, to sample how uneven they are."""
-    folders = [*run.folders(REGISTRY, partitions), *run.folders(DETECTIONS, partitions)]
-    return run.scan(run.schema(REGISTRY)[:1], folders)
+def vehicle_ids(bodies: DataFrame, inspections: DataFrame) -> DataFrame:
+    """A ``vehicle_id`` for each body and each inspection, from which to sample how uneven they are."""
+    return bodies.select("vehicle_id").union(inspections.select("serial_number"))
 
 
 def update_enriched(run: Run) -> list[int] | None:
@@ -83,7 +82,7 @@ def update_enriched(run: Run) -> list[int] | None:
         stored = run.read(ENRICHED, partitions)
         others = lookup(stored, affected, "vehicle_id", "history_id", "left_anti")
         rows = others.unionByName(recomputed)
-    write_counted(run, ENRICHED, rows, partitions, vehicles_within(run, partitions))
+    write_counted(run, ENRICHED, rows, partitions, vehicle_ids(bodies, inspections))
     hand_on(run, ENRICHED, Changes(partitions, []))
     return partitions
 

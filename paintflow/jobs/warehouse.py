@@ -16,7 +16,7 @@ from paintflow.jobs.enriched import (
     inspections_within,
     update_detections,
     update_enriched,
-    vehicles_within,
+    vehicle_ids,
 )
 from paintflow.jobs.handover import hand_on, hand_on_keys, take
 from paintflow.jobs.passes import fold_bodies, summarize_new_passes, unmerged_passes
@@ -165,10 +165,10 @@ def _update_profiles(run: Run, now: datetime) -> None:
     if not (changes := take(run, tables.VEHICLE_PROFILES)):
         return
     partitions, codes = changes.partitions, run.read(tables.LANDED_CODES)
-    history = inspections_within(run, partitions), run.read(tables.REGISTRY, partitions)
-    rows = dimensions.vehicle_profiles(_positions_within(run, partitions), *history, codes)
+    bodies, inspections = run.read(tables.REGISTRY, partitions), inspections_within(run, partitions)
+    rows = dimensions.vehicle_profiles(_positions_within(run, partitions), inspections, bodies, codes)
     rows = rows.withColumn("etl_loaded_at", instant_literal(now))
-    like = vehicles_within(run, partitions)
+    like = vehicle_ids(bodies, inspections)
     census.write_counted(run, tables.VEHICLE_PROFILES, rows, partitions, like)
 
 
@@ -213,8 +213,7 @@ def _update_freshness(run: Run, now: datetime) -> None:
 
 
 def _verify_keys(run: Run) -> None:
-    checked = (*WAREHOUSE_TABLES, tables.LANDED_POSITIONS)
-    counted = {table.name: census.figures_of(run, table) for table in checked}
+    counted = {table.name: census.figures_of(run, table) for table in census.COUNTED_TABLES}
     surplus = {name: found["row_count"] - found["key_count"] for name, found in counted.items()}
     if faults := [f"{count} repeated keys in {name}" for name, count in surplus.items() if count]:
         raise RepeatedKeyError(", ".join(faults))

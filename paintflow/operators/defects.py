@@ -89,17 +89,17 @@ def identified(summary: DataFrame) -> DataFrame:
     return named.where(F.col("vehicle_id").isNotNull())
 
 
+def described_inspections(summary: DataFrame) -> DataFrame:
+    """What a profile tells of an inspection. After the vehicle come the columns that order them."""
+    time = F.col("date_time").alias("detect_time")
+    details = ("model", "type_name", "black_roof", "color_code")
+    return identified(summary).select("vehicle_id", time, "history_id", *details)
+
+
 def latest_inspections(summary: DataFrame) -> DataFrame:
     """Each vehicle's most recent inspection; of equal times, the one with the highest id."""
-    described = identified(summary).select(
-        "vehicle_id",
-        "history_id",
-        "model",
-        "type_name",
-        "black_roof",
-        "color_code",
-        F.col("date_time").alias("detect_time"),
-    )
+    described = described_inspections(summary)
+    described = described.select(*described.drop("detect_time").columns, "detect_time")
     return first_per_key(described, ["vehicle_id"], [F.desc("detect_time"), F.desc("history_id")])
 
 

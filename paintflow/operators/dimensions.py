@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import is_set, names_black_roof
-from paintflow.operators.defects import identified, latest_inspections
+from paintflow.operators.defects import described_inspections, identified
 from paintflow.operators.dictionaries import with_code_names
 from paintflow.operators.merge import union_all
 
@@ -63,14 +63,10 @@ def vehicle_profiles(
     Where sources overlap, conveyor tracking wins over the latest inspection, and that over the
     registry. The rework flag and the project number are the registry's alone.
     """
-    sources = {"tracked": positions, "inspected": latest_inspections(summary), "body": registry}
-    stacked = union_all(
-        rows.select("vehicle_id", F.struct(*rows.drop("vehicle_id").columns).alias(name))
-        for name, rows in sources.items()
-    )
-    merged = stacked.groupBy("vehicle_id").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in sources)
-    )
+    sources = {"tracked": positions, "inspected": described_inspections(summary), "body": registry}
+    stacked = union_all(_as_struct(rows, name) for name, rows in sources.items())
+    # A vehicle has one position and one body at most, and its greatest inspection is the latest.
+    merged = stacked.groupBy("vehicle_id").agg(*(F.max(name).alias(name) for name in sources))
     codes = {
         "body_type": F.coalesce("tracked.body_type", "body.body_type"),
         "platform_code": F.coalesce("tracked.platform_code", "body.platform_code"),
@@ -110,3 +106,8 @@ def vehicle_profiles(
         "body.project_vehicle_no",
         *(F.col(f"tracked.{old}").alias(new) for old, new in CURRENT_POSITION.items()),
     )
+
+
+def _as_struct(rows: DataFrame, name: str) -> DataFrame:
+    fields = ", ".join(f"`{column}`" for column in rows.columns if column != "vehicle_id")
+    return rows.selectExpr("vehicle_id", f"struct({fields}) AS {name}")

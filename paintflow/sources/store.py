@@ -1,8 +1,9 @@
 """Parquet tables whose rows, watermarks and log row take effect together.
 
-A run writes only to new folders. When it ends it adds one row to the log, which names the folders
-of every table and holds the jobs' marks, such as watermarks. Readers follow the newest row, so a
-run that fails or is stopped changes nothing. Nothing is ever overwritten or deleted.
+A run writes only to new folders. When it ends it writes down which folders now make up each table,
+with the jobs' marks, such as watermarks, and adds one small row to the log that names that file.
+Readers follow the newest row, so a run that fails or is stopped changes nothing. Nothing is ever
+overwritten or deleted.
 
 A store has one writing process, and its runs take turns.
 """
@@ -11,7 +12,7 @@ import json
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cache
 from uuid import uuid4
@@ -42,7 +43,7 @@ class Table:
 
     name: str
     key: tuple[str, ...] = ()
-    cluster_by: str | None = None
+    cluster_by: str | None = field(default=None, compare=False)
 
     def partition(self) -> Column:
         number = f"bigint(coalesce({self.cluster_by or 0}, 0))"
@@ -86,7 +87,7 @@ class Snapshot:
 
     def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{f}" for f in folders))
 
@@ -111,8 +112,8 @@ class Run(Snapshot):
         """Create the table empty, or add the columns that it lacks. No file is rewritten."""
         wanted = _parse_schema(schema) if isinstance(schema, str) else schema
         known = self.schema(table) if self.has(table) else StructType()
-        if added := [field for field in wanted if field.name not in known.names]:
-            self._name(table, StructType(known.fields + added), self.folders(table))
+        if added := [column for column in wanted if column.name not in known.names]:
+            self._point(table, StructType(known.fields + added), self.folders(table))
 
     def read_declared(self, table: Table, schema: StructType | str) -> DataFrame:
         self.declare(table, schema)
@@ -148,20 +149,24 @@ class Run(Snapshot):
     ) -> DataFrame:
         """Make the table consist of new folders with ``rows``, between those that it keeps."""
         written = self.save(table, rows)
-        schema = StructType([field for field in rows.schema if field.name != PARTITION])
-        self._name(table, schema, [*before, *written, *after])
+        schema = StructType([column for column in rows.schema if column.name != PARTITION])
+        self._point(table, schema, [*before, *written, *after])
         return self.scan(schema, written)
 
     def save(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no table names yet."""
-        folder = f"{table.name}/run-{self.number}-{uuid4().hex[:12]}"
+        folder = f"{table.name}/{self.new_name()}"
         if table.cluster_by is None:
             rows.drop(PARTITION).write.parquet(f"{self.data.path}/{folder}")
             return [folder]
         table.arranged(rows).write.partitionBy(PARTITION).parquet(f"{self.data.path}/{folder}")
         return [f"{folder}/{n}" for n in self.data.children(folder) if n.startswith(PARTITION)]
 
-    def _name(self, table: Table, schema: StructType, folders: list[str]) -> None:
+    def new_name(self) -> str:
+        """A name that nothing has yet, not even what a stopped run of the same number left."""
+        return f"run-{self.number}-{uuid4().hex[:12]}"
+
+    def _point(self, table: Table, schema: StructType, folders: list[str]) -> None:
         self.tables[table.name] = {"schema": schema.toNullable().toDDL(), "folders": folders}
 
 
@@ -173,6 +178,7 @@ class Store:
         self.root = Folder(spark, root).path
         self._data = Folder(spark, f"{self.root}/tables")
         self._log = Folder(spark, f"{self.root}/runs")
+        self._states = Folder(spark, f"{self.root}/states")
         self._turn = _turns.setdefault(self.root, threading.RLock())
         self._last_id = 0
 
@@ -202,20 +208,25 @@ class Store:
         """
         with self._turn:
             last = self._row(self._find_last_id())
-            run = Run(self._snapshot(last), last["id"] + 1)
+            base = self._snapshot(last)
+            run = Run(base, last["id"] + 1)
             run.report(job_name=job, started_at=datetime.now(UTC).isoformat())
             run.report(status="success", candidate_count=0, upserted_count=0)
             try:
                 yield run
-                self._add_row(last, run.entry, run)
+                state = last["state"]
+                if (run.tables, run.marks) != (base.tables, base.marks):
+                    state, content = f"{run.new_name()}.json", json.dumps([run.tables, run.marks])
+                    self._states.create_file(state, content.encode())
+                self._add_row(last, run.entry, state)
             except Exception as error:
                 run.report(status="failed", message=f"{type(error).__name__}: {error}")
                 run.report(upserted_count=0, watermark_after=run.entry.get("watermark_before"))
                 last = self._row(self._find_last_id())
-                self._add_row(last, run.entry, self._snapshot(last))
+                self._add_row(last, run.entry, last["state"])
                 raise
 
-    def _add_row(self, last: dict, entry: dict, state: Snapshot) -> None:
+    def _add_row(self, last: dict, entry: dict, state: str | None) -> None:
         job, run_id = entry["job_name"], last["id"] + 1
         row = {
             **entry,
@@ -223,18 +234,18 @@ class Store:
             "finished_at": datetime.now(UTC).isoformat(),
             "previous_id": last["last_ids"].get(job),
             "last_ids": {**last["last_ids"], job: run_id},
-            "tables": state.tables,
-            "marks": state.marks,
+            "state": state,
         }
         self._log.create_text(_row_name(run_id), json.dumps(row))
 
     def _row(self, run_id: int) -> dict:
         if not run_id:
-            return {"id": 0, "last_ids": {}, "tables": {}, "marks": {}}
+            return {"id": 0, "last_ids": {}, "state": None}
         return json.loads(self._log.read_text(_row_name(run_id)))
 
     def _snapshot(self, row: dict) -> Snapshot:
-        return Snapshot(self.spark, self._data, row["tables"], row["marks"])
+        tables, marks = json.loads(self._states.read_text(row["state"])) if row["state"] else ({}, {})
+        return Snapshot(self.spark, self._data, tables, marks)
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS["refresh_log"]).json(paths)

@@ -134,9 +134,10 @@ def land_up_to(store, count):
 
 def test_a_hundred_small_landings_write_each_row_at_most_twice(store):
     folders = [len(land_up_to(store, 2 * n).folders(LOG)) for n in range(1, 101)]
-    files = Path(store.root.removeprefix("file:")).rglob("*.parquet")
-    assert sum(pq.read_metadata(file).num_rows for file in files) <= 2 * 200
+    root = Path(store.root.removeprefix("file:"))
+    assert sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet")) <= 2 * 200
     assert max(folders) <= 20
+    assert max(row.stat().st_size for row in root.glob("runs/*.json")) < 500
     assert values_of(store.read(LOG), "id") == list(range(200))
     recent = landing.landed_after(store.latest(), LOG, 195)
     assert (values_of(recent, "run_no"), len(recent.inputFiles())) == ([99, 99, 100, 100], 2)
