@@ -168,13 +168,13 @@ def _per_word(words: Words, marks: np.ndarray) -> np.ndarray:
 def _leaves(tree: TemplateTree, texts: list[bytes], _: Recurring) -> Features:
     lines, bounds = _lines(texts)
     numbers, leaves = tree.leaves(lines)
-    return Features(leaves, owners_of(bounds)[numbers], leaves)
+    return Features(leaves, owners_of(bounds)[numbers])
 
 
 def _fields(tree: TemplateTree, texts: list[bytes], known: Recurring) -> Features:
     lines, bounds = _lines(texts)
     numbers, words, keys = tree.fields(lines, known)
-    return Features(keys, owners_of(bounds)[numbers][owners_of(words.bounds)], keys)
+    return Features(keys, owners_of(bounds)[numbers][owners_of(words.bounds)])
 
 
 def _templates(
@@ -187,7 +187,7 @@ def _templates(
         sketches = _sketches(texts)
         filled = np.nonzero(sketches != _EMPTY_BIN)
         keys, owners = np.append(keys, sketches[filled]), np.append(owners, filled[0])
-    return Features(keys, owners, keys)
+    return Features(keys, owners)
 
 
 def _sketches(texts: list[bytes]) -> np.ndarray:
@@ -195,7 +195,7 @@ def _sketches(texts: list[bytes]) -> np.ndarray:
     starts, owners = windows_of(bounds, _SHINGLE_WORDS)
     shingles = hash_windows(words, _SHINGLE_WORDS)[starts]
     minima = np.full(len(texts) * _SKETCH_BINS, _EMPTY_BIN)
-    np.minimum.at(minima, owners * _SKETCH_BINS + (shingles % _SKETCH_BINS).view(np.int64), shingles)
+    np.minimum.at(minima, owners * _SKETCH_BINS + (mix(shingles) % _SKETCH_BINS).view(np.int64), shingles)
     return minima.reshape(len(texts), _SKETCH_BINS)
 
 

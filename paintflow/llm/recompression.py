@@ -1,105 +1,103 @@
 """Recompression: a hierarchy of symbols in which equal passages get equal interior symbols.
 
-Steps alternate, as in Jeż, "Faster fully compressed pattern matching by recompression" (2015). One
-replaces each run of a symbol by a new symbol. The next divides the symbols into a left and a right
-class, and replaces each left-right pair. A symbol's name and class are hashes of what it stands
-for, so all tasks agree on them without a shared dictionary.
-
-Only the symbols at the two ends of a passage can merge with what surrounds it. With those set
-aside at every step, the rest, its interior, is the same wherever the passage occurs.
+A round has two steps, as in Jeż, "Faster fully compressed pattern matching by recompression"
+(2015). One replaces each run of a symbol by a new symbol. The next divides the symbols into a left
+and a right class, and replaces each left-right pair. The corpus then names the new symbols.
+
+Only the symbols at the two ends of a window can merge with what surrounds it. Those are set aside
+at every step, and the rest, its interior, is the same wherever the window occurs. So a window with
+an interior symbol that occurs nowhere else is no repeat, and two windows are equal exactly if they
+set the same symbols aside and end with the same interior.
 """
 
-from itertools import count
-from math import ceil
-from typing import NamedTuple
-
 import numpy as np
 
 from paintflow.llm.hashing import begins_run, bounds_of, combine, mix
 
-# The shares of a window's words that its interior, and within that its anchor, must span.
-_INTERIOR_SHARE = 2 / 3
-_ANCHOR_SHARE = 0.45
-
+# Two independent hashes of each of some things: one to compare, and one to choose its bucket.
+Keys = tuple[np.ndarray, np.ndarray]
 
-class _Step(NamedTuple):
-    """The next level's symbols, and for each present symbol how it may merge."""
 
-    symbols: np.ndarray
-    begins_parent: np.ndarray
-    may_join_previous: np.ndarray
-    may_join_next: np.ndarray
+class Compression:
+    """A sequence of symbols, and those of its windows that may still be repeats.
 
-
-def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of each window of ``width`` hashed words that begins at one of ``starts``.
-
-    A window's interior is followed up to the highest level at which it still spans most of the
-    window. There, each shortest stretch of symbols that spans a good part of the window is named as
-    one, and the smallest name is the anchor. Equal windows always have equal anchors, and
-    neighbouring windows mostly share one.
+    ``starts`` has each such window's first word. Its interior is ``symbols[first:stop]``.
     """
-    most, least = ceil(_INTERIOR_SHARE * width), ceil(_ANCHOR_SHARE * width)
-    anchors = np.empty(len(starts), np.uint64)
-    symbols, edges = words, np.arange(len(words) + 1)
-    windows, first, last = np.arange(len(starts)), starts, starts + width - 1
-    for level in count():
-        if not len(windows):
-            return anchors
-        step = _name_pairs(symbols, level) if level % 2 else _name_runs(symbols)
-        parents = np.cumsum(step.begins_parent) - 1
-        parent_edges = edges[np.flatnonzero(np.append(step.begins_parent, True))]
-        parent_first = parents[first] + step.may_join_previous[first]
-        parent_last = parents[last] - step.may_join_next[last]
-
-        wide = parent_edges[parent_last + 1] - parent_edges[parent_first] >= most
-        settled, rising = np.flatnonzero(~wide), np.flatnonzero(wide)
-        if len(settled):
-            ends = first[settled], last[settled]
-            anchors[windows[settled]] = _smallest_stretch(symbols, edges, *ends, least)
-        windows, first, last = windows[rising], parent_first[rising], parent_last[rising]
-        symbols, edges = step.symbols, parent_edges
-
-
-def _name_runs(symbols: np.ndarray) -> _Step:
-    begins = begins_run(symbols)
-    starts = np.flatnonzero(begins)
-    names, lengths = symbols[starts], np.diff(starts, append=len(symbols))
-    runs = np.flatnonzero(lengths > 1)
-    names[runs] = combine(names[runs], lengths[runs])
-    always = np.ones(len(symbols), bool)
-    return _Step(names, begins, always, always)
-
-
-def _name_pairs(symbols: np.ndarray, level: int) -> _Step:
-    is_left = mix(symbols + np.uint64(level)).view(np.int64) < 0
-    opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
-    begins = np.append(True, ~opens_pair[:-1])
-    names, pairs = symbols.copy(), np.flatnonzero(opens_pair)
-    names[pairs] = combine(symbols[pairs], symbols[pairs + 1])
-    return _Step(names[np.flatnonzero(begins)], begins, ~is_left, is_left)
-
-
-def _smallest_stretch(
-    symbols: np.ndarray, edges: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, least: int
-) -> np.ndarray:
-    """Within each range of symbols, the smallest name of a stretch that spans ``least`` words."""
-    choices = bounds_of(np.searchsorted(edges, edges[lasts + 1] - least, "right") - firsts)
-    starts = np.repeat(firsts - choices[:-1], np.diff(choices)) + np.arange(choices[-1])
-    is_wanted, names = np.zeros(len(symbols), bool), np.empty_like(symbols)
-    is_wanted[starts] = True
-    wanted = np.flatnonzero(is_wanted)
-    names[wanted] = _name_stretches(symbols, edges, wanted, least)
-    return np.minimum.reduceat(names[starts], choices[:-1])
-
-
-def _name_stretches(
-    symbols: np.ndarray, edges: np.ndarray, firsts: np.ndarray, least: int
-) -> np.ndarray:
-    """One name for the fewest symbols from each of ``firsts`` on that span ``least`` words."""
-    names, goals = symbols[firsts], edges[firsts] + least
-    short = np.arange(len(firsts))
-    for offset in range(1, least):
-        short = short[edges[firsts[short] + offset] < goals[short]]
-        names[short] = combine(names[short], symbols[firsts[short] + offset])
-    return names
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, width: int):
+        self.symbols, self.starts, self.first, self.stop = words, starts, starts, starts + width
+        self._left, self._right = np.zeros((2, len(starts)), np.uint64)
+        self._unnamed = np.empty(0, np.int64)
+
+    def merge(self, round_no: int) -> Keys:
+        """Replace runs and then pairs, and give the new symbols that lie in some interior."""
+        if not len(self.starts):
+            self._unnamed = self._unnamed[:0]
+            return self._left, self._right
+        is_new = self._merge_runs()
+        is_new, halves = self._merge_pairs(round_no, is_new)
+        size = len(self.symbols) + 1
+        depth = np.bincount(self.first, minlength=size) - np.bincount(self.stop, minlength=size)
+        self._unnamed = np.flatnonzero(is_new & (np.cumsum(depth[:-1]) > 0))
+        keys = self.symbols[self._unnamed]
+        return keys, combine(halves[self._unnamed], keys)
+
+    def rename(self, names: np.ndarray, recurs: np.ndarray) -> None:
+        """Give the symbols of the last ``merge`` their names, and drop what cannot be a repeat."""
+        self.symbols[self._unnamed] = names
+        is_alone = np.zeros(len(self.symbols), bool)
+        is_alone[self._unnamed[~recurs]] = True
+        alone_before = bounds_of(is_alone)
+        kept = np.flatnonzero(alone_before[self.stop] == alone_before[self.first])
+        self.starts, self.first, self.stop = self.starts[kept], self.first[kept], self.stop[kept]
+        self._left, self._right = self._left[kept], self._right[kept]
+
+    def signatures(self) -> Keys:
+        """For each window, what it has set aside and its interior."""
+        left, windows, at = self._left.copy(), np.arange(len(self.starts)), self.first
+        while len(windows := windows[(inside := at < self.stop[windows])]):
+            left[windows] = combine(left[windows], self.symbols[at[inside]])
+            at = at[inside] + 1
+        return combine(left, self._right), combine(self._right, mix(left))
+
+    def _merge_runs(self) -> np.ndarray:
+        """A run at either end of an interior may go on outside it, and so is set aside."""
+        symbols, first, stop = self.symbols, self.first, self.stop
+        begins = begins_run(symbols)
+        edges, begun = np.flatnonzero(np.append(begins, True)), bounds_of(begins)
+        self.first = begun.take(first + 1, mode="clip")
+        self.stop = np.maximum(begun[stop] - 1, self.first)
+        head = np.minimum(edges[self.first], stop) - first
+        tail = np.maximum(stop - edges[self.stop], 0)
+        self._set_aside(first, head, stop - 1, tail)
+
+        self.symbols, lengths = symbols[edges[:-1]], np.diff(edges)
+        runs = np.flatnonzero(lengths > 1)
+        self.symbols[runs] = combine(self.symbols[runs], lengths[runs])
+        return lengths > 1
+
+    def _merge_pairs(self, round_no: int, is_new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A right symbol at an interior's start, or a left one at its end, is set aside."""
+        symbols, first, stop = self.symbols, self.first, self.stop
+        is_left = mix(symbols + np.uint64(round_no)).view(np.int64) < 0
+        head = (first < stop) & ~is_left.take(first, mode="clip")
+        tail = (first < stop) & is_left[stop - 1]
+        self._set_aside(first, head, stop - 1, tail)
+
+        opens_pair = np.append(is_left[:-1] & ~is_left[1:], False)
+        begins = np.append(True, ~opens_pair[:-1])
+        starts, begun = np.flatnonzero(begins), bounds_of(begins)
+        self.first, self.stop = begun[first + head], begun[stop - tail]
+        halves, pairs = symbols[starts], np.flatnonzero(opens_pair[starts])
+        self.symbols = halves.copy()
+        self.symbols[pairs] = combine(halves[pairs], symbols[starts[pairs] + 1])
+        return (is_new | opens_pair)[starts], halves
+
+    def _set_aside(
+        self, first: np.ndarray, head: np.ndarray, last: np.ndarray, tail: np.ndarray
+    ) -> None:
+        """Note ``head`` copies of each interior's first symbol, and ``tail`` copies of its last."""
+        self._left, self._right = (
+            combine(rim + self.symbols.take(at, mode="clip") * (copies > 0), copies)
+            for rim, at, copies in ((self._left, first, head), (self._right, last, tail))
+        )

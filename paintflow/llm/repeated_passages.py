@@ -1,14 +1,19 @@
 """Removing passages that an earlier document already has, found by recompression."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from paintflow.llm.hashing import MIX_FIRST, begins_run, hash_windows, hash_words, windows_of
-from paintflow.llm.recompression import window_anchors
-from paintflow.llm.shards import Features, Recurring, Shards
+from paintflow.llm.batches import text_slices
+from paintflow.llm.hashing import begins_run, combine, hash_words, mix, windows_of
+from paintflow.llm.naming import Questions, find_earlier, name_keys
+from paintflow.llm.recompression import Compression
+from paintflow.llm.shards import Shards
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULT = pa.schema(
@@ -19,10 +24,11 @@ _RESULT = pa.schema(
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut every word that lies in ``window`` consecutive words of a document with a smaller id.
 
-    Three passes run over the corpus. The first finds the high-level symbols that documents share;
-    every repeated window has one. The second verifies the windows around those symbols by hashes
-    of all their words, and finds each one's first document. The third cuts. A window is mistaken
-    for another with a chance below 1e-12, whatever the size of the corpus.
+    Each Spark round of recompression gives the corpus' new runs and pairs their names, and rules
+    out the windows around those that occur only once. The windows that are left consist of shared
+    symbols. A last round compares them by those symbols, and finds each one's first document.
+    Longer windows get more rounds, and so higher symbols. Words and keys are 64-bit hashes, and a
+    key meets only those of one bucket, so the chance of a false match does not grow with the corpus.
 
     ``text`` becomes what is left, in its own layout. ``n_words`` counts the words before the cut,
     ``n_removed`` those cut, and ``removed`` lists their ranges (from 0, end exclusive). Windows are
@@ -31,34 +37,77 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    shards = Shards.of(docs)
-    anchors = shards.recurring(partial(_anchors, window), with_firsts=False)
-    repeats = shards.recurring(partial(_anchored_windows, window), given=anchors)
-    return shards.rewrite(partial(_cut_repeats, window), repeats, _RESULT)
-
-
-def _anchors(window: int, texts: list[bytes], _: Recurring) -> Features:
-    words, bounds = hash_words(texts)
-    starts, owners = windows_of(bounds, window)
-    anchors = window_anchors(words, starts, window)
-    fresh = np.flatnonzero(begins_run(anchors) | begins_run(owners))
-    return Features(anchors[fresh], owners[fresh], anchors[fresh])
-
-
-def _anchored_windows(window: int, texts: list[bytes], shared: Recurring) -> Features:
-    words, bounds = hash_words(texts)
-    starts, owners = windows_of(bounds, window)
-    revealed = shared.holds(window_anchors(words, starts, window))
-    keys, routes = hash_windows(words, window), hash_windows(words, window, MIX_FIRST)
-    return Features(keys[starts[revealed]], owners[revealed], routes[starts[revealed]])
-
-
-def _cut_repeats(window: int, texts: list[bytes], ids: np.ndarray, repeats: Recurring) -> dict:
-    words, bounds = hash_words(texts)
-    starts, owners = windows_of(bounds, window)
-    repeated = repeats.first_documents(hash_windows(words, window)[starts]) < ids[owners]
-    starts, owners = starts[repeated], owners[repeated]
-
+    shards, replies = Shards.of(docs), None
+    search = _Search(window, rounds=max(window.bit_length() - 2, 1), buckets=shards.count)
+    for round_no in range(search.rounds):
+        replies = name_keys(shards, partial(search.new_symbols, round_no), replies, round_no)
+    replies = find_earlier(shards, search.windows, replies, search.rounds)
+    return shards.with_columns(search.cut, replies, _RESULT)
+
+
+class _Slice(NamedTuple):
+    """Some texts of a shard: their ids, the bounds of their words, and their symbols."""
+
+    ids: np.ndarray
+    bounds: np.ndarray
+    compression: Compression
+
+    def owners(self) -> np.ndarray:
+        return np.searchsorted(self.bounds, self.compression.starts, "right") - 1
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What a shard does in each pass. Its symbols are made anew, which costs less than a shuffle."""
+
+    window: int
+    rounds: int
+    buckets: int
+
+    def new_symbols(self, round_no: int, rows: pa.Table, replies: pa.Table | None) -> tuple:
+        asked = self._merged(self._compressed(rows, replies, round_no), round_no)
+        return asked, np.bincount(asked.numbers) > 1
+
+    def windows(self, rows: pa.Table, replies: pa.Table) -> tuple:
+        return self._signed(self._compressed(rows, replies, self.rounds))
+
+    def cut(self, rows: pa.Table, replies: pa.Table) -> Iterator[dict]:
+        slices = self._compressed(rows, replies, self.rounds)
+        asked, first_ids = self._signed(slices)
+        verdicts = map(asked.by_slice, (asked.replies(replies, self.rounds) > 0, first_ids))
+        for (_, texts), own, is_elsewhere, firsts in zip(text_slices(rows["text"]), slices, *verdicts):
+            owners = own.owners()
+            repeated = is_elsewhere | (firsts < own.ids[owners])
+            starts = own.compression.starts[repeated]
+            yield _cut_windows(self.window, texts, own.bounds, starts, owners[repeated])
+
+    def _compressed(self, rows: pa.Table, replies: pa.Table | None, rounds: int) -> list[_Slice]:
+        ids, has_id, slices = rows["doc_id"].fill_null(0), rows["doc_id"].is_valid().to_numpy(), []
+        for first, texts in text_slices(rows["text"]):
+            words, bounds = hash_words(texts)
+            starts, owners = windows_of(bounds, self.window)
+            compression = Compression(words, starts[has_id[first:][owners]], self.window)
+            slices.append(_Slice(ids[first : first + len(texts)].to_numpy(), bounds, compression))
+        for round_no in range(rounds):
+            asked = self._merged(slices, round_no)
+            numbers = asked.replies(replies, round_no)
+            names = combine(mix(asked.buckets.astype(np.uint64) << 8 | round_no + 1), numbers)
+            for own, *named in zip(slices, asked.by_slice(names), asked.by_slice(numbers > 0)):
+                own.compression.rename(*named)
+        return slices
+
+    def _merged(self, slices: list[_Slice], round_no: int) -> Questions:
+        return Questions([own.compression.merge(round_no) for own in slices], self.buckets)
+
+    def _signed(self, slices: list[_Slice]) -> tuple[Questions, np.ndarray]:
+        """The distinct windows, and the smallest id with each, since rows come in order of id."""
+        asked = Questions([own.compression.signatures() for own in slices], self.buckets)
+        return asked, np.concatenate([own.ids[own.owners()] for own in slices])[asked.firsts]
+
+
+def _cut_windows(
+    window: int, texts: list[bytes], bounds: np.ndarray, starts: np.ndarray, owners: np.ndarray
+) -> dict:
     opens = begins_run(owners) | (np.diff(starts, prepend=0) > window)
     closes = np.roll(opens, -1)
     positions = starts - bounds[owners]

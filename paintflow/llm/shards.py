@@ -1,6 +1,6 @@
 """Finding which of many small features recur across the documents of a corpus.
 
-A text has nearly as many features (templates, symbols, windows) as words, and a shuffled row for
+A text has nearly as many features (fields, templates, symbols) as words, and a shuffled row for
 each would cost several times the corpus. So documents are dealt into shards once. Each shard
 counts its own features and sends them in arrays to buckets; a bucket adds the counts up and tells
 each shard which of its features recur. A feature of a third of all documents thus reaches its
@@ -10,7 +10,7 @@ With very many shards, an array for each pair of shard and bucket would hold nex
 then go by way of stops in between, which each sort what they get into a bounded number of new ones.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
@@ -38,15 +38,10 @@ _PARCELS = """stop long, address array<int>, keys array<long>, documents array<i
 
 
 class Features(NamedTuple):
-    """Occurrences of features in a list of texts; those of one feature are ordered by text.
-
-    ``routes`` chooses the bucket. Keys are compared only within a bucket, so with a second,
-    independent hash there, the chance of a false match does not grow with the corpus.
-    """
+    """Occurrences of features in a list of texts; those of one feature are ordered by text."""
 
     keys: np.ndarray
     owners: np.ndarray
-    routes: np.ndarray
 
 
 class Recurring:
@@ -97,8 +92,9 @@ class Post:
     def send(self, stop: int, address: np.ndarray, hop: int = 0, **values: np.ndarray) -> pa.Table:
         """One row for each next stop, with arrays of the features that go there."""
         unit = self.fan_out**hop
-        shift = (address // unit % self.fan_out - stop // unit % self.fan_out) * unit
-        order = np.argsort(shift, kind="stable")
+        digits = address // unit % self.fan_out
+        shift = (digits - stop // unit % self.fan_out) * unit
+        order = np.argsort(digits.astype(np.uint16), kind="stable")
         starts = np.flatnonzero(begins_run(shift[order]))
         offsets = np.append(starts, len(order)).astype(np.int32)
         values = {"address": (address - shift).astype(np.int32), **values}
@@ -109,7 +105,7 @@ class Post:
         """Take rows that were sent through their remaining hops."""
         for hop in range(1, self.hops):
             forward = partial(self._forward, hop)
-            parcels = parcels.groupBy("stop").applyInArrow(_on_arrival(forward), _PARCELS)
+            parcels = parcels.groupBy("stop").applyInArrow(on_arrival(forward), parcels.schema)
         return parcels
 
     def _forward(self, hop: int, stop: int, **features: np.ndarray) -> pa.Table:
@@ -158,23 +154,29 @@ class Shards:
         """
         buckets, post = self.count, Post.between(self.count)
 
-        def count(rows: pa.Table, known: Recurring) -> pa.Table:
-            features = _count_features(rows, extract, known, buckets, with_firsts)
+        def count(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+            features = _count_features(rows, extract, Recurring(answers), buckets, with_firsts)
             return post.send(rows["shard"][0].as_py(), **features)
 
-        counts = post.deliver(self._each(count, given, _PARCELS))
-        answer = _on_arrival(partial(_answer, post, min_documents))
+        counts = post.deliver(self.each(count, given, _PARCELS))
+        answer = on_arrival(partial(_answer, post, min_documents))
         return post.deliver(counts.groupBy("stop").applyInArrow(answer, _PARCELS))
 
     def rewrite(self, rewriter: Rewriter, given: DataFrame, result: pa.Schema) -> DataFrame:
-        """The documents with the columns that ``rewriter`` gives. A null ``text`` stays null."""
-
-        def rewrite_shard(rows: pa.Table, known: Recurring) -> pa.Table:
-            ids = rows["doc_id"].fill_null(_LOWEST).to_numpy()
-            parts = [
-                pa.record_batch(rewriter(texts, ids[first : first + len(texts)], known), result)
-                for first, texts in text_slices(rows["text"])
-            ]
+        """``with_columns``, from some texts at a time and the features that recur."""
+
+        def by_slice(rows: pa.Table, answers: pa.Table) -> Iterator[dict]:
+            ids, known = rows["doc_id"].fill_null(_LOWEST).to_numpy(), Recurring(answers)
+            for first, texts in text_slices(rows["text"]):
+                yield rewriter(texts, ids[first : first + len(texts)], known)
+
+        return self.with_columns(by_slice, given, result)
+
+    def with_columns(self, work: Callable, given: DataFrame, result: pa.Schema) -> DataFrame:
+        """The documents with the columns that ``work`` yields in lots. A null ``text`` stays null."""
+
+        def rewrite_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            parts = [pa.record_batch(columns, result) for columns in work(rows, answers)]
             return pa.Table.from_batches(parts, result).append_column("rest", rows["rest"])
 
         schema = from_arrow_schema(result).add(self.rows.schema["rest"])
@@ -182,16 +184,22 @@ class Shards:
         columns = {n.lower() if n.lower() in result.names else n: c for n, c in columns.items()}
         columns |= {name: F.col(name) for name in result.names}
         columns["text"] = F.when(F.col("rest.text"), F.col("text"))
-        rewritten = self._each(rewrite_shard, given, schema)
+        rewritten = self.each(rewrite_shard, given, schema)
         return rewritten.select(*(column.alias(name) for name, column in columns.items()))
 
-    def _each(self, work: Callable, given: DataFrame | None, schema: object) -> DataFrame:
-        """``work(rows, recurring)`` for each shard. Spark reuses the one shuffle of the rows."""
+    def each(self, work: Callable, given: DataFrame | None, schema: object) -> DataFrame:
+        """``work`` on each shard's rows, in order of id and text, and its part of ``given``.
+
+        Spark reuses the one shuffle of the rows.
+        """
+
+        def in_order(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
+            return work(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]), answers)
+
         shards = self.rows.groupBy("shard")
         if given is None:
-            return shards.applyInArrow(lambda rows: work(rows, Recurring()), schema)
-        both = shards.cogroup(given.groupBy("stop"))
-        return both.applyInArrow(lambda rows, answers: work(rows, Recurring(answers)), schema)
+            return shards.applyInArrow(lambda rows: in_order(rows, None), schema)
+        return shards.cogroup(given.groupBy("stop")).applyInArrow(in_order, schema)
 
 
 def _count_features(
@@ -205,7 +213,7 @@ def _count_features(
     for first, texts in text_slices(documents["text"]):
         found = extract(texts, known)
         parts.append(found._replace(owners=found.owners + first))
-    keys, owners, routes = map(np.concatenate, zip(*parts))
+    keys, owners = map(np.concatenate, zip(*parts))
 
     order = np.argsort(keys, kind="stable")
     keys, owners = keys[order], owners[order]
@@ -213,7 +221,7 @@ def _count_features(
     starts = np.flatnonzero(new_key)
     firsts = documents["doc_id"].to_numpy()[owners[starts]]
     return {
-        "address": (routes[order[starts]] % buckets).astype(np.int32),
+        "address": (keys[starts] % buckets).astype(np.int32),
         "keys": keys[starts].view(np.int64),
         "documents": np.add.reduceat(new_key | begins_run(owners), starts, dtype=np.int32),
         "firsts": firsts if with_firsts else np.zeros_like(firsts),
@@ -235,7 +243,7 @@ def _answer(post: Post, min_documents: int, bucket: int, **counts: np.ndarray) -
     )
 
 
-def _on_arrival(work: Callable[..., pa.Table]) -> Callable[[pa.Table], pa.Table]:
+def on_arrival(work: Callable[..., pa.Table]) -> Callable[[pa.Table], pa.Table]:
     """Call ``work`` with a stop's number and all the features that have reached it."""
 
     def unpack(parcels: pa.Table) -> pa.Table:

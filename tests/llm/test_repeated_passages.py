@@ -1,4 +1,4 @@
-"""Recompression's anchors, and the cut words against a table of every window."""
+"""Recompression's symbols, and the cut words against a table of every window."""
 
 from random import Random
 
@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from paintflow.llm import queries
-from paintflow.llm.hashing import mix
-from paintflow.llm.recompression import window_anchors
+from paintflow.llm.hashing import mix, windows_of
+from paintflow.llm.recompression import Compression
 from paintflow.llm.repeated_passages import remove_repeated_passages
 from paintflow.llm.sql import statement
 from tests.builders import rows_of
@@ -20,24 +20,34 @@ from tests.llm.corpora import by_id, documents, words
 SYMBOLS = st.lists(st.integers(0, 3), max_size=70)
 
 
-def anchors(symbols, start, count, width):
+def compressed(symbols, width, rounds):
+    """All windows after some rounds, with the sequence as its own corpus."""
     hashed = mix(np.array(symbols, np.uint64) + np.uint64(1))
-    return window_anchors(hashed, start + np.arange(count), width).tolist()
+    compression = Compression(hashed, windows_of(np.array([0, len(symbols)]), width)[0], width)
+    for round_no in range(rounds):
+        _, _, numbers, counts = np.unique_all(compression.merge(round_no)[0])
+        names = mix((numbers + 10**6 * (round_no + 1)).astype(np.uint64))
+        compression.rename(names, counts[numbers] > 1)
+    return compression
 
 
 @settings(deadline=None, max_examples=300)
-@given(SYMBOLS, SYMBOLS.filter(bool), SYMBOLS, st.data())
-def test_a_window_has_the_same_anchor_in_any_surroundings(before, passage, after, data):
-    width = data.draw(st.integers(1, len(passage)))
-    count = len(passage) - width + 1
-    alone = anchors(passage, 0, count, width)
-    assert anchors(before + passage + after, len(before), count, width) == alone
+@given(SYMBOLS, SYMBOLS.filter(bool), SYMBOLS, st.integers(0, 6), st.data())
+def test_windows_have_equal_symbols_exactly_if_they_are_equal(before, passage, between, rounds, data):
+    symbols, width = before + passage + between + passage, data.draw(st.integers(1, len(passage)))
+    windows = [tuple(symbols[at : at + width]) for at in range(len(symbols) - width + 1)]
+    compression = compressed(symbols, width, rounds)
+    signed = dict(zip(compression.starts, zip(*compression.signatures())))
+    assert all(at in signed for at, window in enumerate(windows) if windows.count(window) > 1)
+    matched = {(windows[at], signature) for at, signature in signed.items()}
+    assert len(matched) == len(dict(matched)) == len(set(signed.values()))
 
 
-def test_longer_windows_share_fewer_and_higher_anchors():
-    short, long = (len(set(anchors(range(20_000), 0, 19_000, width))) for width in (13, 200))
-    assert short < 0.4 * 19_000
-    assert long < short / 5
+def test_shared_symbols_reveal_a_long_repeat_and_are_far_fewer_than_its_words():
+    passage = list(range(1_000))
+    compression = compressed([*passage, *range(1_000, 9_000), *passage], 200, 6)
+    assert 2 * 801 <= len(compression.starts) < 2 * 820
+    assert np.mean(compression.stop - compression.first) < 200 / 5
 
 
 @pytest.mark.parametrize(("window", "vocabulary"), [(1, 900), (4, 6), (13, 2), (50, 3)])
@@ -70,4 +80,5 @@ def test_the_query_equals_its_statement_and_shuffles_the_texts_once(spark, small
         expected = database.sql(statement("repeated_passages")).to_arrow_table()
     result = queries.repeated_passages(spark, small_dir)
     assert_same(result, expected)
-    assert physical_plan(result).count("ReusedExchange") == 2
+    final_plan = physical_plan(result).partition("Initial Plan")[0]
+    assert final_plan.count("- Exchange hashpartitioning(shard") == 1
