@@ -31,7 +31,7 @@ from paintflow.llm.token_groups import Links, TokenGroups
 from paintflow.operators.joins import lookup
 from paintflow.sources.scratch import materialize
 
-# A table of this many pairs takes 34 MB. A longer one is joined instead of broadcast.
+# A table of this many pairs takes 34 MB. Of a longer one, the rarer pairs are joined instead.
 MAX_BROADCAST_PAIRS = 2_000_000
 # Two ids and the number of a text within its slice fit into one integer.
 _ID_BITS = 20
@@ -71,6 +71,13 @@ class _PairTable:
                 total[links.owners[starts]] += np.add.reduceat(links.times * weight, starts)
         return sums
 
+    def lacking(self, found: TokenGroups) -> Iterator[pa.Table]:
+        """The links that ``scores`` could not score, by the number of their text."""
+        for links in found.links():
+            pairs = _pair_keys(links)
+            listed = pa.table({"owner": links.owners, "pair": pairs, "times": links.times})
+            yield listed.filter(self._index.get_indexer(pairs) < 0)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.pairs)
@@ -137,14 +144,19 @@ class Aligner:
         (pairs of tokens that share a group), ``n_best`` (those whose ids are a best pair) and
         ``count_sum`` (the counts of all links; 0 for a pair that ``counts`` lacks).
         """
+        texts = docs.select("doc_id", _text())
         if counts is None:
-            return self._describe(docs.select("doc_id", _text()), views)
-        if counts.count() <= max_broadcast_pairs:
-            return self._describe(docs.select("doc_id", _text()), views, _PairTable.of(counts))
-        texts = docs.select("doc_id", _text()).withColumn("digest", F.sha2("text", 256))
-        sample = texts.select("digest").sample
-        sides = self._describe(texts, views), self._joined_scores(texts, counts)
-        return lookup(*sides, "digest", None, sample=sample).drop("digest").fillna(0, _SCORES)
+            return self._describe(texts, views)
+        fewest = _fewest_documents_within(counts, max_broadcast_pairs)
+        is_common = F.col("documents") >= fewest
+        table = docs.sparkSession.sparkContext.broadcast(_PairTable.of(counts.where(is_common)))
+        if fewest == 1:
+            return self._describe(texts, views, table)
+        named = texts.withColumn("digest", F.sha2("text", 256))
+        rare = self._rare_scores(named, counts.where(~is_common), table)
+        scored = self._describe(lookup(named, rare, "digest", None).drop("digest"), views, table)
+        totals = {name: F.col(name) + F.zeroifnull(f"rare.{name}") for name in _SCORES[1:]}
+        return scored.withColumns(totals).drop("rare")
 
     def _grouper(self, docs: DataFrame) -> Callable[[pa.RecordBatch], TokenGroups]:
         """One broadcast serves all passes, so that workers keep the words that they know."""
@@ -154,9 +166,9 @@ class Aligner:
         return partial(_groups_of, self._shared)
 
     def _describe(
-        self, texts: DataFrame, views: Sequence[str], table: _PairTable | None = None
+        self, texts: DataFrame, views: Sequence[str], table: Broadcast | None = None
     ) -> DataFrame:
-        grouped, shared = self._grouper(texts), texts.sparkSession.sparkContext.broadcast(table)
+        grouped = self._grouper(texts)
         added = {name: pa.int64() for name in _SIZES} | {name: _VIEWS[name][0] for name in views}
         added |= {name: pa.int64() for name in _SCORES if table}
 
@@ -164,7 +176,7 @@ class Aligner:
             for rows in batch_slices(batches):
                 found, kept = grouped(rows), rows.drop_columns("text")
                 sizes = map(np.diff, (found.a.bounds, found.b.bounds, found.bounds))
-                scores = shared.value.scores(found) if shared.value else ()
+                scores = table.value.scores(found) if table else ()
                 columns = [*kept, *sizes, *(_VIEWS[name][1](found) for name in views), *scores]
                 yield pa.record_batch(columns, [*kept.column_names, *added])
 
@@ -173,23 +185,27 @@ class Aligner:
             schema = schema.add(field)
         return texts.mapInArrow(describe, schema)
 
-    def _joined_scores(self, texts: DataFrame, counts: DataFrame) -> DataFrame:
-        """The scores of each distinct text, by a join in which common pairs are salted."""
+    def _rare_scores(self, texts: DataFrame, rare_counts: DataFrame, table: Broadcast) -> DataFrame:
+        """What the pairs beyond the table add to each distinct text. None of them is a hot key."""
         grouped = self._grouper(texts)
 
-        def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batch_slices(batches):
-                for links in grouped(rows).links():
-                    owners = rows["digest"].take(links.owners)
-                    listed = {"digest": owners, "pair": _pair_keys(links), "times": links.times}
-                    yield from _added_up([pa.table(listed)])
-
-        distinct = texts.select("digest", "text").distinct()
-        links = materialize(distinct.mapInArrow(list_links, "digest string, pair long, times long"))
-        known = counts.select(_pair_key(), "documents", "is_best")
-        weights = F.lit(1), F.col("is_best").cast("long"), F.col("documents")
-        sums = (F.sum(F.col("times") * weight).alias(n) for n, weight in zip(_SCORES, weights))
-        return materialize(lookup(links, known, "pair", "digest").groupBy("digest").agg(*sums))
+                for links in _added_up(list(table.value.lacking(grouped(rows)))):
+                    yield links.set_column(0, "digest", rows["digest"].take(links["owner"]))
+
+        links = texts.mapInArrow(list_rare, "digest string, pair long, times long").distinct()
+        weights = {"n_best": F.col("is_best").cast("long"), "count_sum": F.col("documents")}
+        sums = (F.sum(F.col("times") * weight).alias(name) for name, weight in weights.items())
+        by_text = materialize(links).join(rare_counts, "pair").groupBy("digest")
+        return materialize(by_text.agg(F.struct(*sums).alias("rare")))
+
+
+def _fewest_documents_within(counts: DataFrame, most_pairs: int) -> int:
+    """The lowest power of two that the counts of no more than so many pairs reach."""
+    sizes = dict(counts.groupBy(F.length(F.bin("documents")) - 1).count().collect())
+    reaching = (sum(n for power, n in sizes.items() if power >= least) for least in range(64))
+    return 2 ** next(least for least, pairs in enumerate(reaching) if pairs <= most_pairs)
 
 
 def _text() -> Column:

@@ -93,7 +93,7 @@ def test_a_huge_group_is_linked_in_small_lots_of_distinct_ids(monkeypatch):
     assert found == list(product(range(30), range(30), [3_000**2]))
 
 
-@pytest.mark.parametrize("max_broadcast_pairs", [10**6, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("max_broadcast_pairs", [10**6, 300, 0], ids=["all", "common", "none"])
 def test_odd_rows_equal_plain_counting(splitting_spark, groups_of, max_broadcast_pairs):
     rows = [*odd_rows(), *enumerate(TRICKY, 10)]
     docs, aligner = with_clashing_columns(documents(splitting_spark, rows)), Aligner()
