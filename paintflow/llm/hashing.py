@@ -92,14 +92,6 @@ class Words(NamedTuple):
         hashes[longer] = [xxh3_64_intdigest(codes[starts[i] :][: lengths[i]]) for i in longer]
         return hashes
 
-    def containing(self, characters: bytes) -> np.ndarray:
-        """Whether each word has one of these bytes, none of which is white space."""
-        table = bytes(code in characters for code in range(256))
-        places = np.flatnonzero(np.frombuffer(self.codes.tobytes().translate(table), bool))
-        found = np.zeros(len(self.starts), bool)
-        found[np.searchsorted(self.starts, places, "right") - 1] = True
-        return found
-
 
 def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of all words, and the bounds of the texts."""

@@ -120,8 +120,8 @@ class LanguageModel:
 def train_languages(docs: DataFrame, buckets: int = 2**16) -> LanguageModel:
     """Count the n-grams of every ``text`` that has a ``lang``, hashed into ``buckets``.
 
-    The model is broadcast, so buckets times languages may not exceed ``MAX_MODEL_CELLS``. By default
-    that allows 256 languages. More are refused, unless fewer buckets are asked for.
+    The model is broadcast, so buckets times languages may not exceed ``MAX_MODEL_CELLS``. By
+    default that allows 256 languages. More are refused, unless fewer buckets are asked for.
     """
     if not 2 <= buckets <= 2**16:
         raise ValueError("there are from 2 to 65,536 buckets")

@@ -43,7 +43,7 @@ _RESULT = pa.schema({"text": pa.string(), "n_lines": pa.int64(), "dropped_lines"
 
 
 class Templates(NamedTuple):
-    """The template of each of some ``lines``, and which of their tokens it keeps, as a ragged array."""
+    """The template of each of some ``lines``, and a ragged array of the tokens that it keeps."""
 
     lines: np.ndarray
     keys: np.ndarray
@@ -103,13 +103,15 @@ class TemplateTree:
         numbers, words, fields = self.fields(lines, known)
         counts, owners = known.documents(fields), owners_of(words.bounds)
         letters = _per_word(words, _IS_LETTER[words.codes])
-        whole = np.diff(running_sums(letters + _per_word(words, words.codes == ord("0")))[words.bounds])
+        weights = letters + _per_word(words, words.codes == ord("0"))
+        whole = np.diff(running_sums(weights)[words.bounds])
 
         commonest_first = np.lexsort((-counts, owners))
         held = running_sums(letters[commonest_first])
         needed = np.maximum(np.ceil(self.constant_share * whole), 1)
         last_of_core = np.searchsorted(held, held[words.bounds[:-1]] + needed) - 1
-        core = np.append(counts[commonest_first], 0)[last_of_core] * (last_of_core < words.bounds[1:])
+        has_enough = last_of_core < words.bounds[1:]
+        core = np.append(counts[commonest_first], 0)[last_of_core] * has_enough
 
         is_constant = counts > core[owners] // 2
         keys = mix(np.diff(running_sums(fields * is_constant)[words.bounds]))
@@ -195,12 +197,13 @@ def _sketches(texts: list[bytes]) -> np.ndarray:
     starts, owners = windows_of(bounds, _SHINGLE_WORDS)
     shingles = hash_windows(words, _SHINGLE_WORDS)[starts]
     minima = np.full(len(texts) * _SKETCH_BINS, _EMPTY_BIN)
-    np.minimum.at(minima, owners * _SKETCH_BINS + (mix(shingles) % _SKETCH_BINS).view(np.int64), shingles)
+    bins = (mix(shingles) % _SKETCH_BINS).view(np.int64)
+    np.minimum.at(minima, owners * _SKETCH_BINS + bins, shingles)
     return minima.reshape(len(texts), _SKETCH_BINS)
 
 
 def _originals(texts: list[bytes], ids: np.ndarray, known: Recurring) -> np.ndarray:
-    """For each text, the earlier document in which half of its sketch first occurs, or its own id."""
+    """For each text, the earlier document that first has half of its sketch, or its own id."""
     sketches = _sketches(texts)
     firsts = known.first_documents(sketches.ravel()).reshape(sketches.shape)
     firsts = np.minimum(firsts, ids[:, None])

@@ -26,7 +26,7 @@ _NODE = ("group", "rank", "width")
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
-    """The digest of a row: each field as ``-`` if null, else as its bytes' count, ``:`` and text."""
+    """The digest of a row: each field as ``-`` if null, else as its byte count, ``:`` and text."""
     texts = (F.col(name).cast("string") for name in fields)
     sized = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return _digest(*(F.coalesce(field, F.lit("-")) for field in sized))
@@ -109,7 +109,7 @@ class Manifest:
         return self._crown.tiers[0].select(_group_name("name"), F.col("digest").alias("subroot"))
 
     def entries(self) -> DataFrame:
-        """For every row: ``doc_id``, ``group``, ``rank``, ``leaf``, ``subroot``, ``root``, ``proof``.
+        """Per row: ``doc_id``, ``group``, ``rank``, ``leaf``, ``subroot``, ``root`` and ``proof``.
 
         A proof lists the ``left`` and ``right`` sibling at each level from the leaf to the root,
         as empty text where there is none. An entry can be checked alone, by ``fold_proof``.
@@ -117,14 +117,14 @@ class Manifest:
         return self._entries(self._groups.tiers[0])
 
     def audit(self, docs: DataFrame) -> DataFrame:
-        """``audit_entries`` of this manifest. The proofs are added last, and so are not shuffled."""
+        """``audit_entries`` of this manifest. Proofs are added last, and so are not shuffled."""
         leaves = _with_presented(self._groups.tiers[0], "digest", docs, self.fields)
         return _verified(self._entries(leaves, "presented"))
 
     def _entries(self, leaves: DataFrame, *more: str) -> DataFrame:
         start = self._crown.tops().select("group", F.array().cast(_PROOF).alias("proof"))
         crown = self._crown.proofs(self._crown.tiers[0], start)
-        above = crown.select(F.col("name").alias("group"), F.col("digest").alias("subroot"), "proof")
+        above = crown.select("name", "digest", "proof").toDF("group", "subroot", "proof")
         return self._groups.proofs(leaves, above).select(
             "doc_id",
             _group_name("group"),

@@ -1,4 +1,4 @@
-"""Spark rounds in which every shard puts its distinct keys to the corpus, and gets a number for each.
+"""Spark rounds in which every shard puts its keys to the corpus, and gets a number for each.
 
 A key goes to one bucket, which sees all shards that have it. Replies come back in the order of the
 questions, so they need not repeat the keys. A shard that lists its questions again, as every later

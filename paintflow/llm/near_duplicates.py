@@ -193,7 +193,7 @@ def _work(unsettled: DataFrame) -> float:
 def _with_crowds_regrouped(
     members: DataFrame, unsettled: DataFrame, evidence: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The members of unsettled buckets, with those of crowded ones in ``prefix_buckets`` instead."""
+    """The members of unsettled buckets, those of crowded ones in ``prefix_buckets`` instead."""
     marked = unsettled.select("bucket", (F.col("probe_blocks") > 1).alias("is_crowded"))
     open_members = lookup(members, marked, "bucket", "doc_id", "inner")
     crowd = open_members.where("is_crowded").groupBy("doc_id", "component").max("weight")

@@ -64,22 +64,25 @@ def pack_documents(
 
     begin, width = F.col("part_start") + F.col("place"), F.lit(sequence_length)
     end = begin + F.col("doc_tokens")
-    windows = F.sequence(F.call_function("div", begin, width), F.call_function("div", end - 1, width))
+    windows = F.sequence(*(F.call_function("div", token, width) for token in (begin, end - 1)))
     opens = F.col("sequence_id") * width
     first, stop = F.greatest(begin, opens), F.least(end, opens + width)
     start, length, size = first - begin, stop - first, ID_TYPE.itemsize
+    ids = F.substring("ids", (start * size + 1).cast("int"), (length * size).cast("int"))
     return placed.withColumn("sequence_id", F.explode(windows)).select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
-        F.substring("ids", (start * size + 1).cast("int"), (length * size).cast("int")).alias("ids"),
+        ids.alias("ids"),
         "doc_tokens",
         "sequence_id",
         (first - opens).alias("offset"),
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_length: int = 2048, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its ``ids``, its ``n_tokens`` before padding, and its ``boundaries``.
 
     Those list each piece's ``offset``, ``length``, ``doc_id`` and ``start``, from which a trainer

@@ -119,16 +119,17 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn the 0 or 1 in column ``label`` of ``labels`` from the texts with the same ``doc_id``.
 
-    Of the ids that have both, at most ``max_examples`` are used, chosen by hash. Null ids and labels
-    are ignored, several labels of one id are averaged, and of several texts of one id one is used.
-    Without any example the model scores 0.5. It depends on the rows alone, not their partitioning.
+    Of the ids that have both, at most ``max_examples`` are used, chosen by hash. Null ids and
+    labels are ignored, several labels of one id are averaged, and of several texts of one id one
+    is used. Without any example the model scores 0.5. The model depends on the rows alone, not on
+    their partitioning.
     """
     spark = docs.sparkSession
     ship_library(spark)
     draw = F.xxhash64("doc_id")
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
-    both = union_all([known, docs.select("doc_id", F.lit(True).alias("has_text"))]).groupBy("doc_id")
-    means = both.agg(F.avg("label").alias("label"), F.max("has_text")).dropna()
+    both = union_all([known, docs.select("doc_id", F.lit(True).alias("has_text"))])
+    means = both.groupBy("doc_id").agg(F.avg("label").alias("label"), F.max("has_text")).dropna()
     chosen = means.select("doc_id", "label").orderBy(draw, "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")

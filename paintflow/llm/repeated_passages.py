@@ -28,7 +28,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     out the windows around those that occur only once. The windows that are left consist of shared
     symbols. A last round compares them by those symbols, and finds each one's first document.
     Longer windows get more rounds, and so higher symbols. Words and keys are 64-bit hashes, and a
-    key meets only those of one bucket, so the chance of a false match does not grow with the corpus.
+    key meets only those of one bucket, so false matches get no likelier as the corpus grows.
 
     ``text`` becomes what is left, in its own layout. ``n_words`` counts the words before the cut,
     ``n_removed`` those cut, and ``removed`` lists their ranges (from 0, end exclusive). Windows are
@@ -58,7 +58,7 @@ class _Slice(NamedTuple):
 
 @dataclass(frozen=True)
 class _Search:
-    """What a shard does in each pass. Its symbols are made anew, which costs less than a shuffle."""
+    """What a shard does in each pass. Making its symbols anew costs less than shuffling them."""
 
     window: int
     rounds: int
@@ -75,7 +75,8 @@ class _Search:
         slices = self._compressed(rows, replies, self.rounds)
         asked, first_ids = self._signed(slices)
         verdicts = map(asked.by_slice, (asked.replies(replies, self.rounds) > 0, first_ids))
-        for (_, texts), own, is_elsewhere, firsts in zip(text_slices(rows["text"]), slices, *verdicts):
+        all_texts = (texts for _, texts in text_slices(rows["text"]))
+        for texts, own, is_elsewhere, firsts in zip(all_texts, slices, *verdicts):
             owners = own.owners()
             repeated = is_elsewhere | (firsts < own.ids[owners])
             starts = own.compression.starts[repeated]

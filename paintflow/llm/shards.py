@@ -98,7 +98,7 @@ class Post:
         starts = np.flatnonzero(begins_run(shift[order]))
         offsets = np.append(starts, len(order)).astype(np.int32)
         values = {"address": (address - shift).astype(np.int32), **values}
-        lists = {n: pa.ListArray.from_arrays(offsets, column[order]) for n, column in values.items()}
+        lists = {n: pa.ListArray.from_arrays(offsets, flat[order]) for n, flat in values.items()}
         return pa.table({"stop": stop + shift[order[starts]].astype(np.int64), **lists})
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ class Shards:
         return self.with_columns(by_slice, given, result)
 
     def with_columns(self, work: Callable, given: DataFrame, result: pa.Schema) -> DataFrame:
-        """The documents with the columns that ``work`` yields in lots. A null ``text`` stays null."""
+        """The documents with the columns that ``work`` yields in lots. A null text stays null."""
 
         def rewrite_shard(rows: pa.Table, answers: pa.Table) -> pa.Table:
             parts = [pa.record_batch(columns, result) for columns in work(rows, answers)]
@@ -247,7 +247,7 @@ def on_arrival(work: Callable[..., pa.Table]) -> Callable[[pa.Table], pa.Table]:
     """Call ``work`` with a stop's number and all the features that have reached it."""
 
     def unpack(parcels: pa.Table) -> pa.Table:
-        features = {name: _flat(parcels, name) for name in parcels.drop_columns("stop").column_names}
+        features = {name: _flat(parcels, name) for name in parcels.column_names if name != "stop"}
         return work(parcels["stop"][0].as_py(), **features)
 
     return unpack

@@ -92,7 +92,7 @@ class UnigramCounter:
         return pieces[-1]
 
     def _count_any(self, word: str, best: array, pieces: list[int]) -> int:
-        """``_count_word`` for a text with unknown characters, or so long that its score restarts."""
+        """``_count_word`` with unknown characters, and for texts whose score has to restart."""
         strange = set(word) - self._alphabet
         unknown = ((at, (1, None)) for at, char in enumerate(word) if char in strange)
         ends_unknown, reached, restart, offset = [False] * len(pieces), 0, 0, 0.0

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from paintflow.llm.hashing import hash_words
 from paintflow.llm.line_templates import _masked_words
 
-PIECES = [b"a", b"b", b"\x00", b"\xff", b"abcdefgh", b"x" * 31, b" ", b"\t\r", b"\x1c", b"7", b"<*>"]
+PIECES = [b"a", b"b", b"\x00", b"\xff", b"abcdefgh", b"x" * 31, b" ", b"\t\r", b"\x1c", b"7", b"/"]
 TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map(b"".join), max_size=8)
 
 
@@ -32,4 +32,5 @@ def test_every_byte_of_a_word_counts():
 def test_lines_are_masked_together_as_they_are_singly(lines):
     hashes, bounds = hash_words([re.sub(b"[0-9]+", b"0", line) for line in lines])
     together = _masked_words(lines)
-    assert (together.hashes().tolist(), together.bounds.tolist()) == (hashes.tolist(), bounds.tolist())
+    assert together.hashes().tolist() == hashes.tolist()
+    assert together.bounds.tolist() == bounds.tolist()

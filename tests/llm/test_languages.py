@@ -60,7 +60,7 @@ def test_spans_score_as_well_as_the_best_of_all_labellings(model):
 
         def worth(labels):
             switches = sum(one != other for one, other in pairwise(labels))
-            return sum(own[label] for own, label in zip(scores, labels, strict=True)) - 3.0 * switches
+            return sum(own[n] for own, n in zip(scores, labels, strict=True)) - 3.0 * switches
 
         text = " ".join(words)
         spans = lenient.identify([text])[0][2]

@@ -26,9 +26,10 @@ def without_templates(texts, min_documents, keep_first):
         counts = {field: len(holders[field]) for field in fields(line)}
         counts = {field: count * (count >= min_documents) for field, count in counts.items()}
         half = max(sum(letters(field) + field[-1].count("0") for field in counts) / 2, 1)
-        cores = [n for n in counts.values() if sum(letters(f) for f in counts if counts[f] >= n) >= half]
-        core = max(cores, default=0)
-        return tuple(f for f in counts if 2 * counts[f] > core) if core else tuple(line.encode().split())
+        held = {n: sum(letters(f) for f in counts if counts[f] >= n) for n in counts.values()}
+        if core := max((n for n in held if held[n] >= half), default=0):
+            return tuple(field for field in counts if 2 * counts[field] > core)
+        return tuple(line.encode().split())
 
     holders, users = defaultdict(set), defaultdict(set)
     for doc_id, line in lines:
@@ -39,8 +40,8 @@ def without_templates(texts, min_documents, keep_first):
         users[templates[line]].add(doc_id)
 
     def goes(doc_id, line):
-        ids = users[templates[line]]
-        return templates[line] and len(ids) >= min_documents and (not keep_first or min(ids) < doc_id)
+        ids = users[templates[line]] if templates[line] else ()
+        return len(ids) >= min_documents and (not keep_first or min(ids) < doc_id)
 
     return {
         doc_id: "\n".join(line for line in text.split("\n") if not goes(doc_id, line))
@@ -63,7 +64,8 @@ def test_variable_fields_are_generalised(spark):
 def test_a_footer_with_three_varying_words_goes(spark):
     names = "ada bo cy di ed flo".split()
     footers = [f"This page by {n} in {n}ville was filed under {n}ism today" for n in names]
-    found = drop_template_lines(documents(spark, [f"{n} wrote this\n{f}" for n, f in zip(names, footers)]))
+    texts = [f"{name} wrote this\n{footer}" for name, footer in zip(names, footers)]
+    found = drop_template_lines(documents(spark, texts))
     dropped = [(1, "This page by <*> in <*> was filed under <*> today")]
     assert by_id(found.where("doc_id > 0"), "text", "dropped_lines") == {
         number: (f"{name} wrote this", dropped) for number, name in enumerate(names[1:], start=1)
@@ -83,7 +85,8 @@ def test_lines_that_are_mostly_their_own_text_stay(spark):
 
 def test_copies_can_be_spared_what_their_original_is(spark):
     footer, body = "Thank you for reading", "\n".join(prose(n, 30) for n in range(6))
-    texts = [f"{prose(100, 99)}\n{footer}", *(f"{body}\n{prose(n, 3)} end\n{footer}" for n in range(7))]
+    copies = (f"{body}\n{prose(n, 3)} end" for n in range(7))
+    texts = [f"{text}\n{footer}" for text in (prose(100, 99), *copies)]
     found = by_id(drop_template_lines(documents(spark, texts), keep_copies=True), "text")
     assert found == dict(enumerate([texts[0], *(text.rpartition("\n")[0] for text in texts[1:])]))
 
@@ -97,7 +100,9 @@ def test_only_distinct_documents_make_a_template_recur(spark):
 
 
 @pytest.mark.parametrize(("keep_first", "fan_out"), [(True, 1_024), (False, 1_024), (True, 4)])
-def test_dropped_lines_equal_those_of_spelled_out_templates(spark, monkeypatch, keep_first, fan_out):
+def test_dropped_lines_equal_those_of_spelled_out_templates(
+    spark, monkeypatch, keep_first, fan_out
+):
     monkeypatch.setattr(shards, "MAX_FAN_OUT", fan_out)
     random = Random(3)
 

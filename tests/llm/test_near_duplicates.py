@@ -70,7 +70,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_of_rows_with_equal_id_and_text_the_other_columns_decide(spark):
-    rows = [(1, "same", lang) for lang in ("fr", "de", "en")] + [(1, "other", "zh"), *[(None, "x")] * 2]
+    rows = [(1, "same", lang) for lang in ("fr", "de", "en")]
+    rows += [(1, "other", "zh"), (None, "x"), (None, "x")]
     kept = rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "text", "lang")
     assert kept == [(None, "x", None), (1, "other", "zh"), (1, "same", "de")]
 
@@ -80,12 +81,14 @@ def test_every_linked_pair_shares_a_prefix_bucket_in_which_one_is_indexed(splitt
     texts = [text[random.randrange(60) :].encode() for text in drifting_copies(random, 150)]
     sets = minhash.shingle_sets(texts)
     rows = [(n, n, 1, shingles.tobytes()) for n, shingles in enumerate(sets)]
-    crowd = splitting_spark.createDataFrame(rows, "doc_id long, component long, weight long, shingles binary")
+    layout = "doc_id long, component long, weight long, shingles binary"
+    crowd = splitting_spark.createDataFrame(rows, layout)
     listed, indexed = [set() for _ in sets], [set() for _ in sets]
     for row in prefix_buckets(crowd, minhash.ratio).collect():
         listed[row.doc_id].add(row.bucket)
         indexed[row.doc_id].update([row.bucket] * row.is_indexed)
-    linked = [(a, b) for a, b in combinations(range(150), 2) if minhash._are_linked(sets[a], sets[b])]
+    pairs = combinations(range(150), 2)
+    linked = [(a, b) for a, b in pairs if minhash._are_linked(sets[a], sets[b])]
     assert len(linked) > 100
     assert all(listed[a] & indexed[b] or indexed[a] & listed[b] for a, b in linked)
 

@@ -63,7 +63,8 @@ def test_near_copies_are_still_found_after_their_boilerplate_has_gone(spark, pla
                 at = random.randrange(len(line))
                 line[at : at + random.randint(0, 1)] = [f"edit{len(texts)}"] * random.randint(0, 1)
             texts.append("\n".join([*map(" ".join, edited), FOOTER.format(family)]))
-    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, documents(spark, texts), planted_dir))
+    docs = documents(spark, texts)
+    stripped = materialize(corpus_pipeline.strip_boilerplate(spark, docs, planted_dir))
     kept = by_id(corpus_pipeline.keep_one_of_each(spark, stripped, planted_dir), "text")
     assert kept == {n: texts[n].rpartition("\n")[0] if n else texts[0] for n in originals}
 
@@ -77,8 +78,6 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, planted_dir, name, stage
     replaced = ("size", "taken_for", "epoch") if name == "source_mixing" else ()
     assert result.columns == docs.columns
     assert result.drop(*replaced).dtypes == docs.drop(*replaced).dtypes
-    assert {(column in replaced, row[column] == "mine") for row in rows for column in docs.columns[5:]} <= {
-        (False, True),
-        (True, False),
-    }
+    for column in docs.columns[5:]:
+        assert {row[column] == "mine" for row in rows} == {column not in replaced}
     assert stage(spark, docs.limit(0), planted_dir).collect() == []

@@ -82,7 +82,7 @@ def test_scores_equal_a_dense_product_of_counted_ngrams():
 
     def score(text):
         words = re.findall(rb"[^\s!-/:-@\[-`{-~]+", text)
-        hashes = [np.uint64(1) if w == before else hash_of(w) for before, w in zip([None, *words], words)]
+        hashes = [np.uint64(1) if a == b else hash_of(b) for a, b in pairwise([None, *words])]
         marks = [*map(hash_of, re.findall(rb"[!-/:-@\[-`{-~]+", text))]
         counts = np.zeros(len(weights))
         counts[0] = 1
@@ -93,5 +93,6 @@ def test_scores_equal_a_dense_product_of_counted_ngrams():
     def hash_of(token):
         return hash_words([token])[0][0]
 
-    texts = [b"", b"no no no, no!?", "é ### a-b".encode(), *(prose(n, n).encode() for n in range(30))]
+    texts = [b"", b"no no no, no!?", "é ### a-b".encode()]
+    texts += [prose(n, n).encode() for n in range(30)]
     assert QualityModel(hasher, weights).score(texts) == pytest.approx([*map(score, texts)])

@@ -33,7 +33,7 @@ def compressed(symbols, width, rounds):
 
 @settings(deadline=None, max_examples=300)
 @given(SYMBOLS, SYMBOLS.filter(bool), SYMBOLS, st.integers(0, 6), st.data())
-def test_windows_have_equal_symbols_exactly_if_they_are_equal(before, passage, between, rounds, data):
+def test_just_the_equal_windows_have_equal_symbols(before, passage, between, rounds, data):
     symbols, width = before + passage + between + passage, data.draw(st.integers(1, len(passage)))
     windows = [tuple(symbols[at : at + width]) for at in range(len(symbols) - width + 1)]
     compression = compressed(symbols, width, rounds)
@@ -61,7 +61,8 @@ def test_cut_words_equal_those_by_every_window(spark, window, vocabulary):
         cut = {at + n for at, found in enumerate(windows) if found in seen for n in range(window)}
         seen.update(windows)
         texts.append(" ".join(split))
-        expected[doc_id] = ([w for at, w in enumerate(split) if at not in cut], len(split), len(cut))
+        kept = [word for at, word in enumerate(split) if at not in cut]
+        expected[doc_id] = (kept, len(split), len(cut))
     result = remove_repeated_passages(documents(spark, texts), window)
     found = by_id(result, "text", "n_words", "n_removed")
     assert {n: (text.split(), *counts) for n, (text, *counts) in found.items()} == expected

@@ -14,9 +14,9 @@ def test_a_shards_features_fill_few_rows_and_each_arrives_with_its_sender(stops)
     # The stops in between are hardly more than the shards, so each has a shard's share to sort.
     assert post.fan_out**post.hops < 1.1 * stops
 
-    parcels = [{"stop": sender, "address": sent_to[:300], "keys": sent_to[:300]}]
+    parcels = [(sender, sent_to[:300], sent_to[:300])]
     for hop in range(post.hops):
-        sent = (post.send(p["stop"], np.array(p["address"]), hop, keys=np.array(p["keys"])) for p in parcels)
-        parcels = [parcel for table in sent for parcel in table.to_pylist()]
-    arrived = [(p["stop"], *pair) for p in parcels for pair in zip(p["keys"], p["address"])]
+        sent = [post.send(stop, address, hop, keys=keys) for stop, address, keys in parcels]
+        parcels = [parcel for table in sent for parcel in table.to_pandas().to_numpy()]
+    arrived = [(stop, *pair) for stop, address, keys in parcels for pair in zip(keys, address)]
     assert sorted(arrived) == [(stop, stop, sender) for stop in sorted(sent_to[:300])]
