@@ -42,9 +42,10 @@ def daily_production(passes: DataFrame, inspections: DataFrame) -> DataFrame:
 
     days = union_all([calendar, starts, finishes, _middle_leads(finished, finishes)]).groupBy(*_DAY)
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
+    median = F.avg(F.col("lead").cast("double")).alias("median_lead_seconds")
     # This window has one row per day, however many bodies a type has.
     so_far = Window.partitionBy("body_type").orderBy("plant_day")
-    return days.agg(*counts, F.avg(F.col("lead").cast("double")).alias("median_lead_seconds")).select(
+    return days.agg(*counts, median).select(
         *_DAY,
         "started_count",
         "finished_count",
@@ -76,7 +77,8 @@ def _middle_leads(finished: DataFrame, finishes: DataFrame) -> DataFrame:
     """Each day's one or two middle values of ``lead``, without gathering its bodies in one task."""
     lead = wall_seconds(F.col("started_at"), F.col("finished_at")).alias("lead")
     tallies = materialize(finished.groupBy(*_DAY, lead).agg(F.count("*").alias("bodies")))
-    ranked = running(tallies.withColumn("through", F.col("bodies")), _DAY, ["lead"], {"through": F.sum})
+    ranked = tallies.withColumn("through", F.col("bodies"))
+    ranked = running(ranked, _DAY, ["lead"], {"through": F.sum})
     day = F.to_json(F.struct(*_DAY)).alias("day")
     sides = ranked.select("*", day), finishes.select(day, "finished_count")
     counted = lookup(*sides, "day", "lead", "inner", sample=tallies.select(day).sample)

@@ -30,20 +30,23 @@ def trend_alerts(
     size does not depend on the number of inspections.
     """
     defects = F.col("total_defect_count").cast(_EXACT)
+    sums = {"n": F.count("*"), "sum": F.sum(defects), "squares": F.sum(defects * defects)}
     daily = summary.groupBy(
         "type_name",
         names_black_roof("black_roof").alias("is_black_roof"),
         wall_clock("date_time").cast("date").alias("plant_day"),
-    ).agg(F.count("*").alias("n"), F.sum(defects).alias("sum"), F.sum(defects * defects).alias("squares"))
+    ).agg(*(figure.alias(name) for name, figure in sums.items()))
+    by_day = Window.partitionBy(*_SERIES).orderBy(F.unix_date("plant_day"))
 
-    def period(first: int, last: int) -> Column:
-        days = Window.partitionBy(*_SERIES).orderBy(F.unix_date("plant_day")).rangeBetween(first, last)
-        return F.struct(*(F.sum(name).over(days).alias(name) for name in ("n", "sum", "squares")))
+    def period(days: int, days_ago: int) -> Column:
+        span = by_day.rangeBetween(1 - days - days_ago, -days_ago)
+        return F.struct(*(F.sum(name).over(span).alias(name) for name in sums))
 
-    week, base = F.col("week"), F.col("base")
-    score = F.try_divide(_mean(week) - _mean(base), F.sqrt(_mean_variance(week) + _mean_variance(base)))
+    periods = {"week": period(week_days, 0), "base": period(base_days, week_days)}
+    week, base = map(F.col, periods)
+    standard_error = F.sqrt(_mean_variance(week) + _mean_variance(base))
+    score = F.try_divide(_mean(week) - _mean(base), standard_error)
     rounded = F.round(score, 6)
-    periods = {"week": period(1 - week_days, 0), "base": period(1 - week_days - base_days, -week_days)}
     return daily.withColumns(periods).select(
         *_SERIES,
         "plant_day",

@@ -34,13 +34,15 @@ def recover_inspections(
     window = window_seconds * 10**6
     stripped = F.btrim("serial_number", F.lit(" \t")).alias("stripped")
     station = label_of("tunnel", rules.TUNNEL_STATIONS).alias("station")
-    seen = inspections.select("history_id", "serial_number", stripped, station, _micros("date_time"))
+    time = _micros("date_time")
+    seen = inspections.select("history_id", "serial_number", stripped, station, time)
     bodies = materialize(body_passes(passes).select("vehicle_id").distinct())
     strays = lookup(seen, bodies.toDF("serial_number"), "serial_number", "history_id", "left_anti")
     named = bodies.withColumn("stripped", F.col("vehicle_id"))
     outcome = F.when(F.col("vehicle_id").isNotNull(), "trimmed")
     outcome = outcome.when(F.length("stripped") == _ID_LENGTH, "unregistered")
-    looked_up = lookup(strays, named, "stripped", "history_id", sample=seen.select("stripped").sample)
+    sample = seen.select("stripped").sample
+    looked_up = lookup(strays, named, "stripped", "history_id", sample=sample)
     unlinked = materialize(looked_up.withColumn("outcome", outcome))
 
     is_unread = F.col("outcome").isNull()
@@ -75,10 +77,14 @@ def _free_passes(passes: DataFrame, inspections: DataFrame, window: int) -> Data
 
     serials = F.explode(F.array_distinct(F.array("serial_number", "stripped"))).alias("vehicle_id")
     own = inspections.select(serials, "at").where(is_body("vehicle_id"))
-    ends = own.select(slot(), F.col("at").alias("last")), own.select(slot(-1), F.col("at").alias("next"))
-    slots = union_all(ends).groupBy("slot").agg(F.max("last").alias("last"), F.min("next").alias("next"))
-    at_tunnels = body_passes(passes).where(F.col("rw_station_id").isin(*rules.TUNNEL_STATIONS.values()))
-    reads = at_tunnels.select(F.col("rw_station_id").alias("station"), "vehicle_id", _micros("date_evt"))
+    as_last = own.select(slot(), F.col("at").alias("last"))
+    as_next = own.select(slot(-1), F.col("at").alias("next"))
+    ends = F.max("last").alias("last"), F.min("next").alias("next")
+    slots = union_all([as_last, as_next]).groupBy("slot").agg(*ends)
+
+    station = F.col("rw_station_id")
+    at_tunnels = body_passes(passes).where(station.isin(*rules.TUNNEL_STATIONS.values()))
+    reads = at_tunnels.select(station.alias("station"), "vehicle_id", _micros("date_evt"))
     met = lookup(reads.select("*", slot()), slots, "slot", None)
     is_taken = (F.col("last") >= F.col("at")) | (F.col("next") <= F.col("at") + window)
     return materialize(met.where(~is_taken.eqNullSafe(True)).select(*reads.columns).distinct())
@@ -95,11 +101,12 @@ def _claims(unread: DataFrame, free: DataFrame, window: int) -> DataFrame:
     )
     # Steps have no id, so they come before the inspections of the same moment.
     timeline = materialize(union_all([steps, unread]))
-    swept = running(timeline, ["station"], ["at", "history_id"], {"candidates": F.sum, "latest": F.max})
+    order = ["at", "history_id"]
+    swept = running(timeline, ["station"], order, {"candidates": F.sum, "latest": F.max})
     claims = materialize(swept.dropna(subset="history_id"))
 
     # If any two inspections share a pass, neighbours do, and then the earlier one's latest pass.
-    paired = with_next(claims, ["station"], ["at", "history_id"], ["at", "history_id"])
+    paired = with_next(claims, ["station"], order, order)
     sharing = paired.where(F.col("latest.at") >= F.col("next.at") - window)
     rivals = sharing.select(F.explode(F.array("history_id", "next.history_id")).alias("history_id"))
     contested = rivals.distinct().withColumn("is_contested", F.lit(True))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paintflow.jobs.tables import LANDED_POSITIONS, SUMMARY, WAREHOUSE_TABLES
 from paintflow.operators.joins import hot_keys, per_key
 from paintflow.operators.sizes import is_small
-from paintflow.session import observed, setting, task_count
+from paintflow.session import observed, setting
 from paintflow.sources.store import PARTITION, Run, Snapshot, Table, partition_of
 
 Figures = dict[str, int | None]
@@ -25,6 +25,8 @@ Figures = dict[str, int | None]
 COUNTED_TABLES = (*WAREHOUSE_TABLES, LANDED_POSITIONS)
 # A partition is written by several tasks if it has this many times the rows of a hot join key.
 _HOT_KEYS_PER_LANE = 20
+# Few rows in many partitions cost what opening their files costs, which so many tasks share.
+_TASKS_FOR_FEW_ROWS = 16
 # Times are kept as microseconds.
 _EXTREMES = {
     SUMMARY.name: {
@@ -49,13 +51,17 @@ def write_counted(
     Crowded partitions and vehicles are found by a sample, and spread over several tasks. ``like``
     has keys as uneven as those of ``rows``, for when ``rows`` is costly to compute.
     """
-    with counting(run, table, rows, like) as arranged:
+    with counting(run, table, rows, partitions, like) as arranged:
         return run.replace(table, arranged, partitions)
 
 
 @contextmanager
 def counting(
-    run: Run, table: Table, rows: DataFrame, like: DataFrame | None = None
+    run: Run,
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection[int] | None = None,
+    like: DataFrame | None = None,
 ) -> Iterator[DataFrame]:
     """Give the rows arranged for a block that writes them to the table, and note their figures.
 
@@ -65,7 +71,8 @@ def counting(
         yield table.arranged(rows)
         return
     earlier = set(run.folders(table))
-    tallied, findings = _tallied(table, rows, rows if like is None else like)
+    lanes = _in_lanes(table, rows, rows if like is None else like)
+    tallied, findings = _tallied(table, _gathered(table, lanes, partitions))
     arranged, seen = observed(tallied, **findings)
     yield arranged.select(*rows.columns, PARTITION)
     _note(run, table, earlier, _by_partition(**seen()))
@@ -76,7 +83,7 @@ def write_alongside(
 ) -> None:
     """Write a mart that only adds columns to its fact, by left joins, without arranging it.
 
-    Such joins lose no row. If they have added none either, the mart has its fact's keys and figures.
+    Such joins lose no row. If they add none either, the mart has its fact's keys and figures.
     """
     earlier = set(run.folders(mart))
     rows, seen = observed(mart.arranged(rows), row_count=F.count("*"))
@@ -117,7 +124,7 @@ def _of_folders(state: Snapshot, table: Table) -> dict[str, Figures]:
     found = {}
     if uncounted := [folder for folder in state.folders(table) if folder not in known]:
         rows = state.scan(state.schema(table), uncounted)
-        tallied, findings = _tallied(table, rows, rows)
+        tallied, findings = _tallied(table, _in_lanes(table, rows, rows))
         found = _by_partition(*tallied.agg(*findings.values()).first())
     return _note(state, table, known, found)
 
@@ -135,19 +142,19 @@ def _note(
     return state.marks[_mark(table)]
 
 
-def _tallied(table: Table, rows: DataFrame, like: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows in lanes, each ending in its ``_tally``, and the aggregates that gather those."""
-    has_vehicles = table in WAREHOUSE_TABLES and "vehicle_id" in rows.columns
+def _tallied(table: Table, rows: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with a ``_tally`` at the end of each lane, and the aggregates that collect those."""
     by_vehicle = f"PARTITION BY {PARTITION}, _lane ORDER BY _vehicle NULLS LAST"
     by_key = ", ".join([by_vehicle, *table.key])
     sums = {"row_count": "count(*)", **_EXTREMES.get(table.name, {})}
     if "total_defect_count" in rows.columns:
         sums["defect_total"] = "sum(total_defect_count)"
-    fields = [f"{figure} OVER ({by_key} ROWS UNBOUNDED PRECEDING) {n}" for n, figure in sums.items()]
+    so_far = f"{by_key} ROWS UNBOUNDED PRECEDING"
+    fields = [f"{figure} OVER ({so_far}) {name}" for name, figure in sums.items()]
     fields += [f"dense_rank() OVER ({by_key}) key_count", PARTITION]
     tally = f"if(lead(_lane) OVER ({by_key}) IS NULL, struct({', '.join(fields)}), NULL) _tally"
-    tallied = _in_lanes(table, rows, like, has_vehicles).selectExpr("*", tally)
-    if not has_vehicles:
+    tallied = rows.selectExpr("*", tally)
+    if not _has_vehicles(table, rows):
         return tallied, {"lanes": F.collect_list("_tally")}
 
     is_key = table.key == ("vehicle_id",)
@@ -159,25 +166,36 @@ def _tallied(table: Table, rows: DataFrame, like: DataFrame) -> tuple[DataFrame,
     }
 
 
-def _in_lanes(table: Table, rows: DataFrame, like: DataFrame, has_vehicles: bool) -> DataFrame:
-    """Gather the rows by their partition and their ``_lane`` there, which is the same for equal keys.
+def _in_lanes(table: Table, rows: DataFrame, like: DataFrame) -> DataFrame:
+    """Add each row's partition and its ``_lane`` there, which is the same for equal keys.
 
     A vehicle stays in one lane, as ``_vehicle``, unless it is hot and so is spread by the key.
     """
     lane_rows = _HOT_KEYS_PER_LANE * setting(rows.sparkSession, "spark.paintflow.hotKeyRows")
     sizes = hot_keys(like, PARTITION, lambda share: like.select(table.partition()).sample(share))
     lanes = {n: 2 ** ceil(log2(size / lane_rows)) for n, size in sizes.items() if size > lane_rows}
+    has_vehicles = _has_vehicles(table, rows)
     vehicle = F.col("vehicle_id") if has_vehicles else F.lit(None).cast("string")
     if lanes and has_vehicles and table.key != ("vehicle_id",):
         is_hot = per_key("vehicle_id", dict.fromkeys(hot_keys(like, "vehicle_id"), True), False)
         vehicle = F.when(~is_hot, vehicle)
     draw = F.when(vehicle.isNull(), F.xxhash64(F.lit(1), *table.key)).otherwise(F.hash(vehicle))
     placed = rows.select("*", table.partition(), vehicle.alias("_vehicle"))
-    placed = placed.withColumn("_lane", F.pmod(draw, per_key(PARTITION, lanes, 1)))
-    if table.cluster_by is None and is_small(rows):
-        return placed.coalesce(1)
-    # Opening a file costs the same whatever its size, so even small lanes are worth a task.
-    return placed.repartition(task_count(rows.sparkSession), PARTITION, "_lane")
+    return placed.withColumn("_lane", F.pmod(draw, per_key(PARTITION, lanes, 1)))
+
+
+def _gathered(table: Table, rows: DataFrame, partitions: Collection[int] | None) -> DataFrame:
+    """Left alone, Spark would shuffle few rows too, and then give all their files to one task."""
+    if not is_small(rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, _TASKS_FOR_FEW_ROWS if partitions is None else len(partitions))
+    is_one_file = table.cluster_by is None or tasks <= 1
+    return rows.coalesce(1) if is_one_file else rows.repartition(tasks, PARTITION)
+
+
+def _has_vehicles(table: Table, rows: DataFrame) -> bool:
+    return table in WAREHOUSE_TABLES and "vehicle_id" in rows.columns
 
 
 def _by_partition(lanes: list, spread_vehicles: list = ()) -> dict[int, Figures]:

@@ -66,7 +66,7 @@ def follow_source(
         fresh = materialize(watched)
         after = write_counted(run, ranged, merge(before, fresh), partitions, like=fresh)
     else:
-        with counting(run, ranged, fresh) as arranged:
+        with counting(run, ranged, fresh, partitions) as arranged:
             watched, digests = with_digests(arranged, source.columns, range_no, count)
             after = run.replace(ranged, watched, partitions)
     run.marks[_mark(table)] = [

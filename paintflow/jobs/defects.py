@@ -50,6 +50,10 @@ class DefectSettings:
     model_files: tuple[str, ...] = ()
     source_models: bool = False
 
+    @property
+    def loads_models(self) -> bool:
+        return self.source_models or bool(self.model_files)
+
     def __post_init__(self):
         if self.batch_size is not None and self.batch_size < 1:
             raise ValueError("batch_size must be positive")
@@ -156,7 +160,8 @@ def rewrite_summary(
 
     ``touched`` narrows rows to those that may have. A corrected serial hands on both vehicles.
     """
-    before, after = run.read(SUMMARY, partitions), write_counted(run, SUMMARY, rows, partitions, like)
+    before = run.read(SUMMARY, partitions)
+    after = write_counted(run, SUMMARY, rows, partitions, like)
 
     def changed() -> DataFrame:
         keys = changed_keys(touched(before), touched(after), ["history_id", "serial_number"])
@@ -172,7 +177,7 @@ def _with_loaded_models(store: Store, source: Source, settings: DefectSettings)
         load_model_map(store, of_kind(source("config_files"), "models"))
     if settings.model_files:
         load_model_map(store, read_json_files(store.spark, settings.model_files, "models"))
-    if not (settings.source_models or settings.model_files):
+    if not settings.loads_models:
         return source
     return lambda name: store.read(MODEL_MAP) if name == "model_map" else source(name)
 

@@ -49,7 +49,7 @@ def write_configuration(
 def read_configuration(
     spark: SparkSession, folder: str, kind: str = "active", file_id: int = 1
 ) -> DataFrame:
-    """What ``write_configuration`` wrote, in pieces, as input for the next merge or for tracking."""
+    """What ``write_configuration`` wrote, in pieces, for the next merge or for tracking."""
     return config_lines.document_pieces(read_parts(spark, folder), kind, file_id)
 
 

@@ -54,7 +54,7 @@ def inspections_within(run: Run, partitions: Collection[int] | None) -> DataFram
 
 
 def vehicle_ids(bodies: DataFrame, inspections: DataFrame) -> DataFrame:
-    """A ``vehicle_id`` for each body and each inspection, from which to sample how uneven they are."""
+    """A ``vehicle_id`` for each body and each inspection, to sample how uneven they are."""
     return bodies.select("vehicle_id").union(inspections.select("serial_number"))
 
 

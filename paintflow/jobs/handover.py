@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from paintflow.jobs.tables import INPUTS
 from paintflow.session import observed
@@ -19,7 +18,7 @@ from paintflow.sources.store import Run, Table
 
 # A reader that lets more batches than this go by is built anew, so notes cannot pile up.
 MAX_WAITING_BATCHES = 1_000
-_KEYS = StructType().add("vehicle_id", "string").add("history_id", "long").add("position_id", "long")
+_KEYS = "vehicle_id string, history_id bigint, position_id bigint"
 _NOTING = threading.Lock()
 
 

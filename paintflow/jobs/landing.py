@@ -73,8 +73,8 @@ def landed_after(snapshot: Snapshot, table: Table, after: int | None) -> DataFra
     """The rows of ``land_by_id`` above an id. Folders that lie below it are not even listed."""
     closed, stretches = _ranges(snapshot, table)
     floors = enumerate([*closed, *(stretch.after for stretch in stretches)])
-    first = max((n for n, floor in floors if None not in (after, floor) and floor <= after), default=0)
-    rows = snapshot.scan(snapshot.schema(table), snapshot.folders(table)[first:])
+    begun = (number for number, floor in floors if None not in (after, floor) and floor <= after)
+    rows = snapshot.scan(snapshot.schema(table), snapshot.folders(table)[max(begun, default=0) :])
     return id_range(rows, *table.key, after)
 
 
@@ -151,7 +151,7 @@ def _extend_open_range(run: Run, table: Table, landed: _Stretch) -> None:
         if (small := len(stretches) - (landed.rows >= CLOSED_ROWS)) > 1:
             join(0, small)
         closed, stretches = [*closed, *(stretch.after for stretch in stretches)], []
-    while len(stretches) >= JOINED_AT_ONCE and stretches[-JOINED_AT_ONCE].joins == stretches[-1].joins:
+    while sum(stretch.joins == stretches[-1].joins for stretch in stretches) >= JOINED_AT_ONCE:
         join(len(stretches) - JOINED_AT_ONCE, len(stretches))
     run.marks[f"{table.name}.ranges"] = closed, stretches
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.device_configs import load_entries
 from paintflow.jobs.handover import hand_on, hand_on_keys
+from paintflow.jobs.overview import showing_area_changes, showing_new_names
 from paintflow.jobs.rejects import warn_about
 from paintflow.jobs.tables import (
     CODE_DICTIONARY,
     INSPECTIONS,
-    LIVE_OVERVIEW,
     MODEL_MAP,
     POSITIONS,
     PROCESS_AREAS,
@@ -25,7 +25,6 @@ from paintflow.operators.devices import DEVICE_ORDER, configured_devices, declar
 from paintflow.operators.dictionaries import (
     dictionary_entries,
     model_entries,
-    showing_codes,
     skipped_entries,
     unseen_codes,
     upsert_dictionary,
@@ -36,7 +35,6 @@ from paintflow.operators.positions import clear_vehicles, new_positions
 from paintflow.schemas import SOURCE_SCHEMAS, column_names
 from paintflow.session import cached
 from paintflow.sources.mapped import MappedTable, read_mapped
-from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Run, Snapshot, Store
 from paintflow.sources.tables import Source
 
@@ -148,8 +146,9 @@ def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
                 SKIPPED_ENTRIES: skipped_entries(entries),
             }
         )
-        hand_on(run, PROCESS_AREAS)
-        hand_on(run, CODE_DICTIONARY)
+        areas, codes = run.read(PROCESS_AREAS), run.read(CODE_DICTIONARY)
+        hand_on_keys(run, PROCESS_AREAS, lambda: showing_area_changes(run, known_areas, areas))
+        hand_on_keys(run, CODE_DICTIONARY, lambda: showing_new_names(run, known_codes, codes))
         run.report(message=warn_about(run.read(SKIPPED_ENTRIES), "skipped dictionary entries"))
 
 
@@ -169,8 +168,8 @@ def add_unseen_codes(run: Run, body_events: DataFrame, now: datetime) -> int:
     with cached(unseen_codes(known, body_events, now)) as unseen:
         count = unseen.count()
         if count:
-            run.replace(CODE_DICTIONARY, known.unionByName(unseen).hint("rebalance"))
-            hand_on_keys(run, CODE_DICTIONARY, lambda: _positions_showing(run, unseen))
+            codes = run.replace(CODE_DICTIONARY, known.unionByName(unseen).hint("rebalance"))
+            hand_on_keys(run, CODE_DICTIONARY, lambda: showing_new_names(run, known, codes))
     return count
 
 
@@ -178,7 +177,3 @@ def discover_codes(store: Store, body_events: DataFrame, now: datetime) -> None:
     """``add_unseen_codes`` as a run of its own."""
     with store.run("discover_codes") as run:
         run.report(upserted_count=add_unseen_codes(run, body_events, now))
-
-
-def _positions_showing(run: Run, codes: DataFrame) -> DataFrame:
-    return showing_codes(run.read(LIVE_OVERVIEW), materialize(codes), "position_id")

@@ -1,8 +1,8 @@
 """Keeping the live shop-floor overview current at the cost of what changed.
 
-A row of the overview depends on its position, on the names of its codes and on the order for its
-vehicle. Whatever changes one of those hands on the positions concerned. Only they are described
-anew, and only their ranges of position ids are rewritten.
+A row of the overview depends on its position, on its area, on the names of its codes and on the
+order for its vehicle. Whatever changes one of those hands on the positions concerned. Only they are
+described anew, and only their ranges of position ids are rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,8 @@ from paintflow.jobs.tables import (
     POSITIONS,
     PROCESS_AREAS,
 )
+from paintflow.operators.dictionaries import renamed_codes, showing_codes
+from paintflow.operators.digests import changed_keys
 from paintflow.operators.facts import carrier_positions
 from paintflow.operators.joins import lookup
 from paintflow.operators.marts import position_overview
@@ -48,8 +50,22 @@ def update_overview(run: Run, orders: DataFrame) -> None:
     run.replace(LIVE_OVERVIEW, others.unionByName(described), changes.partitions)
 
 
+def showing_new_names(run: Run, old_codes: DataFrame, new_codes: DataFrame) -> DataFrame:
+    """The overview's positions that show a code whose name differs between two dictionaries."""
+    codes = renamed_codes(old_codes, new_codes)
+    return showing_codes(run.read(LIVE_OVERVIEW), codes, "position_id")
+
+
+def showing_area_changes(run: Run, old_areas: DataFrame, new_areas: DataFrame) -> DataFrame:
+    """The overview's positions whose area is described or ordered differently now."""
+    sides = (areas.drop("created_at", "updated_at") for areas in (old_areas, new_areas))
+    changed = changed_keys(*sides, ["area_name"]).toDF("process_area").distinct()
+    shown = run.read(LIVE_OVERVIEW).select("position_id", "process_area")
+    return lookup(shown, changed, "process_area", "position_id", "left_semi").select("position_id")
+
+
 def _orders_for(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that name a vehicle on these positions. The others get no further than the scan."""
+    """The orders that name a vehicle on these positions. The others are only scanned."""
     vehicles = positions.select(F.trim("vehicle_id").alias("vehicle_id"))
     pins = vehicles.select(order_pin("vehicle_id").alias("composite_pin_no")).distinct()
     return lookup(orders, pins, "composite_pin_no", "project_vehicle_no", "left_semi")

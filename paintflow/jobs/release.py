@@ -18,7 +18,8 @@ CONFIGURATIONS = ("merged", "main")
 # Columns of the header's texts, with their names in a document.
 _HEADER = {"description": "description", "version": "version", "last_modified": "lastModified"}
 _HEADER_LAYOUT = """
-    description string, version string, lastModified string, metadata struct<totalDevices: bigint>"""
+    description string, version string, lastModified string,
+    metadata struct<totalDevices: bigint>"""
 
 
 def release_configuration(files: DataFrame, folder: str, header: Mapping[str, object]) -> DataFrame:

@@ -124,7 +124,8 @@ def _start_tables(
     def build(table: Table, operator: Callable[..., DataFrame]) -> None:
         step(table, partial(_rebuild_if_stale, run, table, operator))
 
-    bodies = start(summarize_new_passes, run, unmerged_passes(run) if passes is None else passes, now)
+    log = unmerged_passes(run) if passes is None else passes
+    bodies = start(summarize_new_passes, run, log, now)
     land(tables.ORDERS, "project_orders", changed_pins)
     land(tables.LANDED_POSITIONS, "rb_positions")
     land(tables.LANDED_AREAS, "process_areas")
@@ -166,7 +167,8 @@ def _update_profiles(run: Run, now: datetime) -> None:
         return
     partitions, codes = changes.partitions, run.read(tables.LANDED_CODES)
     bodies, inspections = run.read(tables.REGISTRY, partitions), inspections_within(run, partitions)
-    rows = dimensions.vehicle_profiles(_positions_within(run, partitions), inspections, bodies, codes)
+    positions = _positions_within(run, partitions)
+    rows = dimensions.vehicle_profiles(positions, inspections, bodies, codes)
     rows = rows.withColumn("etl_loaded_at", instant_literal(now))
     like = vehicle_ids(bodies, inspections)
     census.write_counted(run, tables.VEHICLE_PROFILES, rows, partitions, like)
@@ -185,8 +187,8 @@ def _update_quality_mart(run: Run) -> None:
 
 
 def _positions_within(run: Run, partitions: list[int] | None) -> DataFrame:
-    positions = run.read(tables.VEHICLE_POSITIONS)
-    return positions.where(tables.REGISTRY.partition().isin(partitions)) if partitions else positions
+    positions, partition = run.read(tables.VEHICLE_POSITIONS), tables.REGISTRY.partition()
+    return positions if partitions is None else positions.where(partition.isin(partitions))
 
 
 def _vehicles_renamed(run: Run, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -203,6 +205,8 @@ def _vehicles_renamed(run: Run, old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _update_freshness(run: Run, now: datetime) -> None:
+    """Stamp the marks on every refresh. They come from the census, so no table is read for them."""
+    take(run, tables.FRESHNESS)
     positions, summary = (census.figures_of(run, table) for table in INPUTS[tables.FRESHNESS])
     newest = (
         census.literal(positions, "max_vehicle_updated_at"),

@@ -35,12 +35,13 @@ def numbered_keys(entries: DataFrame, key_order: DataFrame | None = None) -> Dat
 
     Keys are sorted, or come as they first appear in ``key_order``, the entries before merging.
     """
-    keys, order = entries.groupBy("config_key").agg(F.count("device_no").alias("devices")), "config_key"
+    listed = entries.dropna(subset="config_key").groupBy("config_key")
+    keys, order = listed.agg(F.count("device_no").alias("devices")), "config_key"
     if key_order is not None:
         first_seen = F.min(F.struct("file_id", "plc_no")).alias("first_seen")
         keys = keys.join(key_order.groupBy("config_key").agg(first_seen), "config_key")
         order = "first_seen"
-    numbered = with_row_numbers(materialize(keys.dropna(subset="config_key")), [], [order], "plc_no")
+    numbered = with_row_numbers(materialize(keys), [], [order], "plc_no")
     return materialize(numbered.select("config_key", "devices", "plc_no"))
 
 
@@ -71,7 +72,8 @@ def document_lines(entries: DataFrame, keys: DataFrame, header: DataFrame) -> tu
         _line(_MIDDLE, F.lit(0), _FRAME_INDENT, F.lit('},"metadata":'), _left_open(metadata)),
         _line(_CLOSING, F.lit(0), _FRAME_INDENT, F.lit("]}}")),
     )
-    head = header.withColumns({"metadata": raw_member(F.col("header"), "metadata"), "plc_no": F.lit(0)})
+    given = raw_member(F.col("header"), "metadata")
+    head = header.withColumns({"metadata": given, "plc_no": F.lit(0)})
     parts = (
         head.select(F.inline(frame)),
         keys.select(F.inline(F.array_compact(per_key))),
@@ -88,15 +90,17 @@ def document_pieces(lines: DataFrame, kind: str = "active", file_id: int = 1) ->
     )
     placed = running(marked, [], ["line_no"], {"plc_no": F.sum, "key": F.max})
     opened, device = F.regexp_replace("key.line", r"\],?$", ""), F.when(~is_key, _bare(line))
+    devices_before = F.greatest(F.col("line_no") - F.col("key.line_no") - 1, F.lit(0))
     pieces = placed.where(~line.endswith("[")).select(
         (F.col("plc_no") - 1).cast("int").alias("plc_offset"),
-        F.greatest(F.col("line_no") - F.col("key.line_no") - 1, F.lit(0)).cast("int").alias("device_offset"),
+        devices_before.cast("int").alias("device_offset"),
         F.concat_ws("", F.lit('{"config":{'), opened, device, F.lit("]}}")).alias("json_text"),
     )
     frame = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     head = lines.where(_indent() == _FRAME_INDENT).agg(F.array_join(frame, "").alias("json_text"))
-    labels = {"file_id": F.lit(file_id).cast("bigint"), "kind": F.lit(kind), "file_name": F.lit("parts")}
-    return union_all([head, pieces]).withColumns(labels)
+    return union_all([head, pieces]).withColumns(
+        {"file_id": F.lit(file_id).cast("bigint"), "kind": F.lit(kind), "file_name": F.lit("parts")}
+    )
 
 
 def listed_plcs(lines: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def _comma(is_needed: Column) -> Column:
 
 
 def _left_open(json: Column) -> Column:
-    """An object whose last member is an empty list or object, without the brackets that end both."""
+    """An object that ends in an empty list or object, without the brackets that close both."""
     return F.regexp_replace(json, r"..\z", "")
 
 

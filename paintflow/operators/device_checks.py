@@ -22,6 +22,7 @@ def device_faults(entries: DataFrame) -> DataFrame:
     standard, names = F.lit(list(STANDARD_FIELDS.values())), F.json_object_keys("device_json")
     missing = (F.when(F.col(column).isNull(), name) for column, name in STANDARD_FIELDS.items())
     extra = F.array_except(names, F.array_append(standard, _OPTIONAL_FIELD))
+    in_order = F.array_intersect(names, standard) == F.array_intersect(standard, names)
     devices = only_devices(entries).select(
         "file_id",
         "kind",
@@ -30,7 +31,7 @@ def device_faults(entries: DataFrame) -> DataFrame:
         *(F.coalesce(tag, F.lit("")).alias(tag) for tag in _CLASHES),
         F.concat_ws(",", *missing).alias("missing_fields"),
         F.sort_array(extra).alias("extra_fields"),
-        (F.array_intersect(names, standard) == F.array_intersect(standard, names)).alias("in_order"),
+        in_order.alias("in_order"),
     )
     uses = devices.select(F.explode(F.array(*map(_route, _CLASHES))).alias("route")).dropna()
     repeated = materialize(uses.groupBy("route").count().where(F.col("count") > 1))
@@ -40,15 +41,14 @@ def device_faults(entries: DataFrame) -> DataFrame:
         sides = checked.withColumn("route", _route(tag)), repeated
         found = lookup(*sides, "route", F.struct(*DEVICE_ORDER), sample=sample)
         checked = found.select(*checked.columns, F.col("count").isNotNull().alias(clash))
-    has_its_fields = (F.col("missing_fields") == "") & (F.size("extra_fields") == 0) & F.col("in_order")
+    has_its_fields = (F.col("missing_fields") == "") & (F.size("extra_fields") == 0)
     has_own_tags = (F.col("tag") != "") & ~F.greatest(*_CLASHES.values())
-    return checked.withColumns(
-        {"is_valid": has_its_fields & has_own_tags, "extra_fields": F.array_join("extra_fields", ",")}
-    )
+    judged = checked.withColumn("is_valid", has_its_fields & F.col("in_order") & has_own_tags)
+    return judged.withColumn("extra_fields", F.array_join("extra_fields", ","))
 
 
 def file_verdicts(faults: DataFrame) -> DataFrame:
-    """Per file with devices: how many it has, how many are invalid, the share with a carrier tag."""
+    """Per file with devices: their number, the invalid ones, and the share with a carrier tag."""
     return faults.groupBy("file_id", "kind").agg(
         F.count("*").alias("device_count"),
         F.count_if(~F.col("is_valid")).alias("invalid_count"),

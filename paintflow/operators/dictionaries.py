@@ -162,10 +162,10 @@ def renamed_codes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def showing_codes(df: DataFrame, codes: DataFrame, key: str) -> DataFrame:
     """The ``key`` of the rows that have one of the ``codes`` in the column for its kind."""
-    fields = {**VEHICLE_CODE_FIELDS, "carrier": "carrier_type"}.items()
-    own = F.array(*(F.concat(F.lit(f"{kind}:"), name) for kind, name in fields if name in df.columns))
+    fields = {**VEHICLE_CODE_FIELDS, "carrier": "carrier_type"}
+    own = [F.concat(F.lit(f"{kind}:"), name) for kind, name in fields.items() if name in df.columns]
     wanted = codes.select(F.concat("kind", F.lit(":"), "code").alias("code_key")).distinct()
-    shown = df.select(key, F.explode(own).alias("code_key"))
+    shown = df.select(key, F.explode(F.array(*own)).alias("code_key"))
     return lookup(shown, wanted, "code_key", None, "left_semi").select(key)
 
 

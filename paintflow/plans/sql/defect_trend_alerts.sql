@@ -15,6 +15,7 @@ SELECT type_name, is_black_roof, plant_day, count(week) AS week_count, count(bas
     avg(week) AS week_mean, avg(base) AS base_mean,
     (week_mean - base_mean)
         / nullif(sqrt(var_samp(week) / week_count + var_samp(base) / base_count), 0) AS score,
-    CASE WHEN round(score, 6) > 2 THEN 'rising' WHEN round(score, 6) < -2 THEN 'falling' END AS alert
+    CASE WHEN round(score, 6) > 2 THEN 'rising' WHEN round(score, 6) < -2 THEN 'falling' END
+        AS alert
 FROM compared
 GROUP BY type_name, is_black_roof, plant_day

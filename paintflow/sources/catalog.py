@@ -26,7 +26,7 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 
 def location_of(home: str, folders: Sequence[str]) -> str:
-    """One path that stands for all these folders under ``home``: a pattern, if there are several."""
+    """One path for all these folders under ``home``: a pattern, if there are several."""
     if len(folders) == 1:
         return f"{home}/{folders[0]}"
     by_parent = groupby(sorted(folder.rpartition("/") for folder in folders), lambda path: path[0])

@@ -85,7 +85,8 @@ class Snapshot:
         """The table's rows, or those of some of its partitions."""
         return self.scan(self.schema(table), self.folders(table, partitions))
 
-    def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        schema = _parse_schema(schema) if isinstance(schema, str) else schema
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
@@ -244,8 +245,8 @@ class Store:
         return json.loads(self._log.read_text(_row_name(run_id)))
 
     def _snapshot(self, row: dict) -> Snapshot:
-        tables, marks = json.loads(self._states.read_text(row["state"])) if row["state"] else ({}, {})
-        return Snapshot(self.spark, self._data, tables, marks)
+        state = json.loads(self._states.read_text(row["state"])) if row["state"] else ({}, {})
+        return Snapshot(self.spark, self._data, *state)
 
     def _read_rows(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(SOURCE_SCHEMAS["refresh_log"]).json(paths)

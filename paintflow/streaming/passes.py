@@ -37,7 +37,7 @@ def maintain_registry(
         run.declare(LIVE_REGISTRY, spell_out(digests).schema)
         follow_source(run, LIVE_ORDERS, orders().select(*PIN_COLUMNS), concerned=changed_pins)
         with cached(digests):
-            rematched = partitions_to_rematch(run, LIVE_REGISTRY, LIVE_ORDERS)
+            rematched = partitions_to_rematch(run, LIVE_REGISTRY)
             if partitions := rematched.union(LIVE_REGISTRY.partitions_of(digests)):
                 bodies = spell_out(combine_digests(run.read(LIVE_REGISTRY, partitions), digests))
                 nearby = orders_within(run, LIVE_REGISTRY, LIVE_ORDERS, partitions)

@@ -44,7 +44,8 @@ class Deployment:
     ):
         self.tracking = Store(spark, f"{root}/tracking")
         self.warehouse = Store(spark, f"{root}/warehouse")
-        self._source, self._database, self._settings, self._clock = source, database, settings, clock
+        self._source, self._database = source, database
+        self._settings, self._clock = settings, clock
 
     def run(self, frames: DataFrame) -> list[StepOutcome]:
         """Let tracking catch up with the feed, and then refresh. Call it from any scheduler."""
@@ -59,7 +60,8 @@ class Deployment:
 
     def refresh(self) -> list[StepOutcome]:
         """Run one cycle on what has been tracked so far. Tracking may go on meanwhile."""
-        self._adopt(self.warehouse, {MODEL_MAP: "model_map"})
+        if self._settings.loads_models:
+            self._adopt(self.warehouse, {MODEL_MAP: "model_map"})
         own = preferring_stored(self.warehouse, self._source)
         source = preferring_snapshot(self.tracking.latest(), own)
         return run_cycle(self.warehouse, source, self._clock(), self._settings, self._database)

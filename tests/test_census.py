@@ -39,17 +39,19 @@ def test_figures_are_exact_though_a_hot_vehicle_is_spread(splitting_spark, store
         figures = census.figures_of(store.latest(), table)
     assert (figures, jobs) == (counted(rows, table), [])
     assert_same(store.read(table), rows)
-    lanes = census._in_lanes(table, rows, rows, True).where(F.col("vehicle_id") == BODY_A)
+    lanes = census._in_lanes(table, rows, rows).where(F.col("vehicle_id") == BODY_A)
     assert lanes.groupBy("_lane").count().agg(F.max("count")).first()[0] < 75
 
 
 def test_extremes_follow_updates_deletes_and_rows_written_uncounted(spark, store):
     rows = [(n * 50_000, received(n % 7)) for n in range(10)]
     summary = frame_of(spark, "history_id bigint, date_time timestamp", rows)
+    deletes = ([2], "history_id <> 300000"), ([0, 3], "false"), ([1, 2], "false")
     with store.run("job") as run:
         run.replace(SUMMARY, summary)
-        for partitions, kept in (([2], "history_id <> 300000"), ([0, 3], "false"), ([1, 2], "false")):
-            census.write_counted(run, SUMMARY, run.read(SUMMARY, partitions).where(kept), partitions)
+        for partitions, kept in deletes:
+            rest = run.read(SUMMARY, partitions).where(kept)
+            census.write_counted(run, SUMMARY, rest, partitions)
             assert_same(census.summary_extent(run), summary_extent(run.read(SUMMARY)))
 
 

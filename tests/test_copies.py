@@ -13,7 +13,9 @@ from tests.builders import an_order, frame_of, received, values_of
 from tests.compare import assert_same
 from tests.work import rewritten, stages_per_job
 
-ORDERED = [an_order(f"P-{n}", f"7820260{n % 50:02d}{n:05d}", created_at=received(0)) for n in range(400)]
+ORDERED = [
+    an_order(f"P-{n}", f"7820260{n % 50:02d}{n:05d}", created_at=received(0)) for n in range(400)
+]
 
 
 @pytest.fixture(scope="module")

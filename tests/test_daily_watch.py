@@ -12,6 +12,7 @@ from paintflow.jobs.tables import FILE_VERDICTS
 from paintflow.operators.devices import STANDARD_FIELDS
 from paintflow.plans import analytics
 from paintflow.plans.sql import statements
+from paintflow.rules import TUNNEL_STATIONS
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, BODY_C, a_pass, an_inspection, rows_of, table
 from tests.compare import assert_same, run_sql
@@ -27,8 +28,9 @@ def test_production_counts_idle_days_and_the_first_exit(spark):
         for step, hour in enumerate(hours)
     ]
     verdicts = [(BODY_A, False), (BODY_A, True), (BODY_B, False), (BODY_B, None), (BODY_C, True)]
-    seen = [an_inspection(n, body, repaired=repaired) for n, (body, repaired) in enumerate(verdicts)]
-    report = daily_production(table(spark, "station_passes", passes), table(spark, "inspections", seen))
+    seen = [an_inspection(n, body, repaired=verdict) for n, (body, verdict) in enumerate(verdicts)]
+    source = make.source_of(spark, station_passes=passes, inspections=seen)
+    report = daily_production(source("station_passes"), source("inspections"))
     assert rows_of(report) == [
         ("BT001", date(2026, 5, 1), 2, 0, 2, None, 0, 0, None),
         ("BT001", date(2026, 5, 2), 0, 0, 2, None, 0, 0, None),
@@ -46,7 +48,7 @@ def test_a_week_is_set_against_the_28_days_before_it(spark, tmp_path):
             *(an_inspection(day, BODY_A, 24 * day) for day, _ in days_and_defects),
             an_inspection(99, BODY_B, 24 * 35),
         ],
-        defect_details=[make.a_defect(day) for day, count in days_and_defects for _ in range(count)],
+        defect_details=[make.a_defect(day) for day, n in days_and_defects for _ in range(n)],
     )
     first, *_, last = (row[3:] for row in rows_of(analytics.defect_trend_alerts(spark, folder)))
     assert first == (1, 0, 50.0, None, None, None)
@@ -54,7 +56,8 @@ def test_a_week_is_set_against_the_28_days_before_it(spark, tmp_path):
 
 
 def test_each_outcome_of_recovering_a_serial(spark):
-    passes = [(BODY_A, 0), (BODY_A, 1), (BODY_A, 1), (BODY_B, 2), (BODY_B, 3), (BODY_C, 3), (BODY_C, 4)]
+    hours = {BODY_A: (0, 1, 1), BODY_B: (2, 3), BODY_C: (3, 4)}
+    passes = [(body, hour) for body in hours for hour in hours[body]]
     seen = [
         (f"\t{BODY_A} ", 600 * SECOND, ("trimmed", BODY_A, None)),
         ("NOREAD", 0, ("no_candidate", None, 0)),
@@ -65,9 +68,10 @@ def test_each_outcome_of_recovering_a_serial(spark):
         ("NOREAD", 4.1, ("ambiguous", None, 1)),
         ("55000000000000", 4, ("unregistered", None, None)),
     ]
-    inspections = [an_inspection(n, serial, hour, tunnel=1) for n, (serial, hour, _) in enumerate(seen)]
+    inspections = [an_inspection(n, *case[:2], tunnel=1) for n, case in enumerate(seen)]
     log = [a_pass(n, body, hour, "LT105") for n, (body, hour) in enumerate(passes)]
-    found = recover_inspections(table(spark, "inspections", inspections), table(spark, "station_passes", log))
+    source = make.source_of(spark, station_passes=log, inspections=inspections)
+    found = recover_inspections(source("inspections"), source("station_passes"))
     assert [row[2:] for row in rows_of(found)] == [outcome for *_, outcome in seen]
 
 
@@ -75,6 +79,7 @@ def test_the_sweep_equals_all_pairs_in_dense_traffic(splitting_spark, tmp_path):
     random = Random(2)
     bodies = [f"782026{n:08d}" for n in range(12)]
     serials = [*bodies, *(f" {body}" for body in bodies[:4]), *[None] * 14]
+    stations, tunnels = list(TUNNEL_STATIONS.values()), [1, 2, 3, 4, None]
 
     def moment():
         return random.randrange(600) * 150 * SECOND
@@ -82,10 +87,10 @@ def test_the_sweep_equals_all_pairs_in_dense_traffic(splitting_spark, tmp_path):
     folder = make.write_tables(
         tmp_path,
         station_passes=[
-            a_pass(n, random.choice(bodies), moment(), f"LT{random.randint(1, 3)}05") for n in range(700)
+            a_pass(n, random.choice(bodies), moment(), random.choice(stations)) for n in range(700)
         ],
         inspections=[
-            an_inspection(n, random.choice(serials), moment(), tunnel=random.choice([1, 2, 3, 4, None]))
+            an_inspection(n, random.choice(serials), moment(), tunnel=random.choice(tunnels))
             for n in range(900)
         ],
     )
@@ -96,14 +101,15 @@ def test_the_sweep_equals_all_pairs_in_dense_traffic(splitting_spark, tmp_path):
 
 def test_devices_are_checked_field_by_field_and_within_their_configuration(spark, store):
     def device(tag, carrier_tag="", **more):
-        return dict.fromkeys(STANDARD_FIELDS.values(), "") | {"tag": tag, "tag_carrier_id": carrier_tag, **more}
+        blank = dict.fromkeys(STANDARD_FIELDS.values(), "")
+        return blank | {"tag": tag, "tag_carrier_id": carrier_tag, **more}
 
     lists = [
         ("active", [device("P1.a", ".skid", carrier_id="7"), device(".b")]),
         ("active", [device("skid"), dict(reversed(device(".c").items()))]),
         ("draft", [device(".b"), device(".d", remark=None, rbindex="1", Tag="x"), device("")]),
     ]
-    files = [make.a_file(n, kind, {"config": {"P": listed}}) for n, (kind, listed) in enumerate(lists)]
+    files = [make.a_file(n, kind, {"config": {"P": own}}) for n, (kind, own) in enumerate(lists)]
     faults = validate_files(store, table(spark, "config_files", files))
     assert [row[6:] for row in rows_of(faults)] == [
         ("", "", True, False, True, False),
@@ -114,4 +120,5 @@ def test_devices_are_checked_field_by_field_and_within_their_configuration(spark
         ("remark", "Tag,rbindex", True, False, False, False),
         ("", "", True, False, False, False),
     ]
-    assert [row[2:] for row in rows_of(store.read(FILE_VERDICTS))] == [(2, 1, 0.5), (2, 2, 0), (3, 2, 0)]
+    verdicts = rows_of(store.read(FILE_VERDICTS))
+    assert [row[2:] for row in verdicts] == [(2, 1, 0.5), (2, 2, 0), (3, 2, 0)]

@@ -123,8 +123,11 @@ def test_appending_keeps_the_header_of_the_base(spark, output):
 
 
 def test_a_long_list_is_written_in_parts_that_join_and_read_back(spark, output):
-    small_tasks = ("adaptive.advisoryPartitionSizeInBytes", "adaptive.coalescePartitions.minPartitionSize")
-    sizes = (f"spark.sql.{name}" for name in (*small_tasks, "files.maxPartitionBytes"))
+    sizes = (
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+        "spark.sql.files.maxPartitionBytes",
+    )
     session = with_settings(spark, dict.fromkeys(sizes, "10k"))
     config = {"hot": [{"tag": f".{n}"} for n in range(21_000)], ' "[\n': [A], "P2],": []}
     files = files_of(session, draft=config)

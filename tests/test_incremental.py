@@ -13,12 +13,12 @@ from paintflow.operators.id_ranges import id_range
 from paintflow.operators.monitoring import freshness_marks
 from paintflow.operators.retention import Retention
 from paintflow.rules import INSPECTION_RANGE_IDS
-from paintflow.sources.store import Snapshot, Store, Table
+from paintflow.sources.store import Store, Table
 from paintflow.sources.tables import folder_source
 from tests import builders as make
 from tests.builders import NOW, a_pass, an_inspection, values_of
 from tests.compare import assert_same
-from tests.work import files_behind_writes, rewritten
+from tests.work import folders_opened, rewritten
 
 FOLDERS = 8
 BY_VEHICLE = (
@@ -62,18 +62,16 @@ def written(after, before):
     return [{n % 100 for n in rewritten(t, after, before)} for t in BY_VEHICLE]
 
 
-def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path, monkeypatch):
+def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path):
     filled = cycle(store, plant_with())
     idle = cycle(store, plant_with())
     assert [name for name in idle.tables if idle.tables[name] != filled.tables[name]] == [
         tables.FRESHNESS.name
     ]
 
-    opened, scan = [], Snapshot.scan
-    monkeypatch.setattr(Snapshot, "scan", lambda *given: opened.extend(given[2]) or scan(*given))
     log = PLANT["station_passes"] + [a_pass(100 + n, body(7, n % 10), 99 + n) for n in range(200)]
-    batched = cycle(store, plant_with(station_passes=log))
-    monkeypatch.undo()
+    with folders_opened() as opened:
+        batched = cycle(store, plant_with(station_passes=log))
     assert written(batched, idle) == [{7}, set(), {7}, {7}, {7}]
     names = tuple(f"{stored.name}/" for stored in BY_VEHICLE)
     assert {folder[-2:] for folder in opened if folder.startswith(names)} == {"07"}
@@ -106,18 +104,15 @@ def test_a_new_name_reaches_only_the_vehicles_that_show_its_code(spark, store, p
     assert values_of(teal, "vehicle_id") == [body(6, 0)]
 
 
-def test_new_inspections_move_the_freshness_marks_without_a_scan(store, plant_with, monkeypatch):
+def test_new_inspections_move_the_freshness_marks_without_a_scan(store, plant_with):
     old = [an_inspection(n * INSPECTION_RANGE_IDS, BODIES[n], 9 - n) for n in range(4)]
     newest = an_inspection(old[-1]["history_id"] + 1, BODIES[0], 20)
     cycle(store, plant_with(inspections=old))
     # The second time, the newest inspection's time is corrected, so that the mark has to fall.
     for added in (newest, {**newest, "date_time": make.START}):
-        opened, scan = [], Snapshot.scan
-        monkeypatch.setattr(Snapshot, "scan", lambda *given: opened.extend(given[2]) or scan(*given))
-        with files_behind_writes() as files:
+        with folders_opened() as opened:
             state = cycle(store, plant_with(inspections=[*old, added]))
-        monkeypatch.undo()
-        of_summary = [path for path in (*opened, *files) if "defect_summary/" in path]
+        of_summary = [folder for folder in opened if folder.startswith("defect_summary/")]
         assert of_summary and all("partition_no=3" in path for path in of_summary)
         scanned = freshness_marks(state.read(tables.LANDED_POSITIONS), state.read(tables.SUMMARY))
         assert_same(state.read(tables.FRESHNESS).drop("updated_at"), scanned)
@@ -147,7 +142,8 @@ def test_closed_ranges_are_never_written_again(store, monkeypatch):
     monkeypatch.setattr(landing, "CLOSED_ROWS", 10)
     monkeypatch.setattr(landing, "JOINED_AT_ONCE", 2)
     states = {count: land_up_to(store, count) for count in (1, 2, 3, 4, 11, 12, 13, 14, 40, 41, 42)}
-    assert [len(state.folders(LOG)) for state in states.values()] == [1, 1, 2, 1, 1, 2, 2, 3, 3, 4, 4]
+    folder_counts = [len(state.folders(LOG)) for state in states.values()]
+    assert folder_counts == [1, 1, 2, 1, 1, 2, 2, 3, 3, 4, 4]
     last = states[42]
     assert last.folders(LOG)[:1] == states[11].folders(LOG)
     assert last.folders(LOG)[:3] == states[40].folders(LOG)

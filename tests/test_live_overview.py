@@ -17,9 +17,11 @@ from tests.compare import assert_same
 from tests.work import rewritten
 
 # One position in each of four ranges. The second shows a body type that no dictionary has.
+SHOWN = [(None, None), ("x", "BT999"), (BODY_C, None), ("y", None)]
 FLOOR = [
     make.a_position(number * POSITION_RANGE_IDS, vehicle, tag=f".place{number}", body_type=kind)
-    for number, (vehicle, kind) in enumerate([(None, None), ("x", "BT999"), (BODY_C, None), ("y", None)])
+    | {"process_area": f"Area {number}"}
+    for number, (vehicle, kind) in enumerate(SHOWN)
 ]
 
 
@@ -49,7 +51,7 @@ def test_each_change_rewrites_its_ranges_and_equals_a_rebuild(spark, store, tmp_
         query.processAllAvailable()
         after = store.latest()
         carriers = carrier_positions(after.read(POSITIONS), orders())
-        rebuilt = position_overview(carriers, after.read(PROCESS_AREAS), after.read(CODE_DICTIONARY))
+        rebuilt = position_overview(carriers, *map(after.read, (PROCESS_AREAS, CODE_DICTIONARY)))
         assert_same(spark.table("live.live_position_overview"), rebuilt)
         return rewritten(LIVE_OVERVIEW, after, before)
 
@@ -59,10 +61,16 @@ def test_each_change_rewrites_its_ranges_and_equals_a_rebuild(spark, store, tmp_
     listed.append(make.an_order("P-1", BODY_C))
     master_data.clear_positions(store, make.frame_of(spark, "tag string", [(".place3",)]))
     assert ranges_after(a_frame(4, ".unknown", body_value())) == {2, 3}
+    described = {"process_areas": [{"area_name": "Area 1", "description": "Oven"}]}
+    files = table(spark, "config_files", [make.a_file(1, "dictionary", described)])
+    for seq, expected in ((5, {1}), (6, set())):
+        master_data.load_dictionaries(store, files, make.received(seq))
+        assert ranges_after(a_frame(seq, ".unknown", body_value())) == expected
 
 
 def test_a_failed_refresh_keeps_the_warehouse_and_does_not_stop_tracking(spark, tmp_path, running):
-    folder = make.write_tables(tmp_path, rb_positions=FLOOR[:1], inspections=[make.an_inspection(1)])
+    inspections = [make.an_inspection(1, BODY_A)]
+    folder = make.write_tables(tmp_path, rb_positions=FLOOR[:1], inspections=inspections)
     (inbox := tmp_path / "inbox").mkdir()
     unreachable = set()
 

@@ -112,14 +112,15 @@ def test_the_catalog_follows_moved_emptied_and_new_partitions_and_columns(spark,
 
 
 @pytest.mark.parametrize("partitions", [2, 40])
-def test_one_statement_switches_a_table_with_all_its_partitions(spark, store, monkeypatch, partitions):
+def test_one_statement_switches_all_of_a_table(spark, store, monkeypatch, partitions):
     summary, name = tables.SUMMARY, f"switch_{partitions}.defect_summary"
-    ids = spark.range(partitions + 1).select((F.col("id") * INSPECTION_RANGE_IDS).alias("history_id"))
+    ids = spark.range(partitions + 1).selectExpr(f"id * {INSPECTION_RANGE_IDS} AS history_id")
     sql, changes, seen = spark.sql, [], set()
 
     def reading_after_each(statement):
         result = sql(statement)
-        changes.extend([statement] if statement.startswith(("ALTER", "CREATE TABLE", "DROP")) else [])
+        if statement.startswith(("ALTER", "CREATE TABLE", "DROP")):
+            changes.append(statement)
         seen.add(spark.table(name).agg(F.sum("tunnel")).first()[0])
         return result
 

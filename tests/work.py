@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from paintflow.sources.store import Snapshot, Table, partition_of
 
@@ -30,14 +30,9 @@ def stages_per_job(spark: SparkSession) -> Iterator[list[int]]:
 
 
 @contextmanager
-def files_behind_writes() -> Iterator[set[str]]:
-    """Fills a set with the files from which Parquet tables are computed."""
-    write, found = DataFrameWriter.parquet, set()
-
-    def noting(writer, *given, **options):
-        found.update(writer._df.inputFiles())
-        write(writer, *given, **options)
-
+def folders_opened() -> Iterator[list[str]]:
+    """Fills a list with the folders of stored tables that are opened for reading."""
+    scan, found = Snapshot.scan, []
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", noting)
+        patch.setattr(Snapshot, "scan", lambda *given: found.extend(given[2]) or scan(*given))
         yield found
