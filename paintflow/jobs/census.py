@@ -1,7 +1,7 @@
 """A table's rows, keys, vehicles, defects and extremes, observed while it is written.
 
 A write has to gather each partition's rows anyway. Here it also puts them in order of vehicle and
-key, so that the last row of each stretch knows the stretch's figures, and an ``Observation`` picks
+key, so that the last row of a partition knows the partition's figures. An ``Observation`` picks
 those up in the stage that writes, where a retried task counts once. They are kept per folder. So
 totals, key checks and freshness marks are exact after any update, and read no row.
 """
@@ -95,8 +95,10 @@ def write_alongside(
 
 
 def figures_of(state: Snapshot, table: Table) -> Figures:
-    """``row_count``, ``key_count``, and what applies of ``vehicle_count``, ``defect_total`` and the
-    extremes. An empty table has only the first two. Folders that were written uncounted are read.
+    """The table's figures. Only folders that were written uncounted are read for them.
+
+    There always are ``row_count`` and ``key_count``. ``vehicle_count``, ``defect_total`` and the
+    extremes are there if the table has their columns, and values in them.
 
     Where a table has vehicles, keys are compared within each vehicle. That finds the rows which a
     join has multiplied; a key that the source repeats is found in its landing copy.

@@ -6,7 +6,6 @@ described anew, and only their ranges of position ids are rewritten.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paintflow.functions.vehicles import order_pin
 from paintflow.jobs.copies import follow_source
@@ -45,7 +44,7 @@ def update_overview(run: Run, orders: DataFrame) -> None:
         return
     ids = changes.keys(run).select("position_id")
     changed = positions.join(ids.toDF("id"), "id", "left_semi")
-    described = position_overview(carrier_positions(changed, _orders_for(changed, pins)), *names)
+    described = position_overview(carrier_positions(changed, pins), *names)
     others = run.read(LIVE_OVERVIEW, changes.partitions).join(ids, "position_id", "left_anti")
     run.replace(LIVE_OVERVIEW, others.unionByName(described), changes.partitions)
 
@@ -62,10 +61,3 @@ def showing_area_changes(run: Run, old_areas: DataFrame, new_areas: DataFrame) -
     changed = changed_keys(*sides, ["area_name"]).toDF("process_area").distinct()
     shown = run.read(LIVE_OVERVIEW).select("position_id", "process_area")
     return lookup(shown, changed, "process_area", "position_id", "left_semi").select("position_id")
-
-
-def _orders_for(positions: DataFrame, orders: DataFrame) -> DataFrame:
-    """The orders that name a vehicle on these positions. The others are only scanned."""
-    vehicles = positions.select(F.trim("vehicle_id").alias("vehicle_id"))
-    pins = vehicles.select(order_pin("vehicle_id").alias("composite_pin_no")).distinct()
-    return lookup(orders, pins, "composite_pin_no", "project_vehicle_no", "left_semi")

@@ -12,7 +12,7 @@ from paintflow.functions.vehicles import is_body
 from paintflow.jobs.census import figures_of, write_counted
 from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.enriched import update_enriched
-from paintflow.jobs.handover import hand_on, hand_on_keys, take
+from paintflow.jobs.handover import Changes, hand_on, hand_on_keys, take
 from paintflow.jobs.landing import land_by_id, landed_after, merge_orders
 from paintflow.jobs.tables import (
     ORDERS,
@@ -34,6 +34,7 @@ from paintflow.sources.store import Run, Snapshot, Store, Table, partition_of
 SYNC_JOB = "pass_sync"
 REGISTRY_JOB = "body_registry"
 REGISTRY_METHODS = ("merge", "recompute", "rebuild")
+_BATCHES = Table(f"{REGISTRY.name}.batches")
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,8 @@ def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int
     count, partitions = 0, rematched
     if batch is not None:
         batch, seen = observed(batch, count=F.count("*"), at=F.collect_set(REGISTRY.partition()))
-        batch = materialize(batch)
+        folders = run.save(_BATCHES, batch)
+        batch = run.scan(batch.schema, folders)
         count, partitions = seen()["count"], rematched.union(seen()["at"])
     if not partitions:
         return 0
@@ -117,8 +119,10 @@ def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int
         rows = upsert(rows, batch, REGISTRY.key, keep=["etl_loaded_at", "project_vehicle_no"])
     matched = match_projects(rows, orders_within(run, REGISTRY, ORDERS, partitions))
     after = write_counted(run, REGISTRY, matched, partitions, like=rows)
-    changed = changed_keys(before, after, REGISTRY.key) if rematched else batch.select("vehicle_id")
-    hand_on_keys(run, REGISTRY, lambda: changed)
+    if rematched:
+        hand_on_keys(run, REGISTRY, lambda: changed_keys(before, after, REGISTRY.key))
+    else:
+        hand_on(run, REGISTRY, Changes(sorted(partitions), folders))
     return count
 
 

@@ -9,6 +9,7 @@ from paintflow.operators.defects import COUNT_COLUMNS, identified
 from paintflow.operators.joins import fan_out, lookup
 from paintflow.operators.ordered import first_per_key
 from paintflow.operators.registry import orders_by_pin
+from paintflow.operators.sizes import is_small
 
 # Summary columns, under the names that they have beside a body's own.
 INSPECTION_COLUMNS = {
@@ -60,6 +61,10 @@ def with_carried_orders(positions: DataFrame, orders: DataFrame) -> DataFrame:
         .withColumn("vehicle_id", trimmed_id("vehicle_id"))
         .withColumn("pin", order_pin("vehicle_id"))
     )
+    if is_small(positions) and not is_small(orders):
+        # Few of all orders are on the shop floor, and the others need not be shuffled.
+        pins = F.broadcast(carrying.select(F.col("pin").alias("composite_pin_no")))
+        orders = orders.join(pins, "composite_pin_no", "left_semi")
     return lookup(carrying, orders_by_pin(orders), "pin", "id")
 
 

@@ -3,13 +3,14 @@
 import json
 from collections.abc import Mapping, Sequence
 from itertools import groupby
+from os.path import commonprefix
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-# A Hive metastore would take a pattern for the name of one folder, and limits that name's length.
+# Without this, a Hive metastore would take a pattern for the name of a folder, and create it.
 _PATH_AS_PROPERTY = "OPTIONS (skipHiveMetadata 'true')"
 
 
@@ -27,11 +28,16 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
 
 def location_of(home: str, folders: Sequence[str]) -> str:
     """One path for all these folders under ``home``: a pattern, if there are several."""
-    if len(folders) == 1:
-        return f"{home}/{folders[0]}"
     by_parent = groupby(sorted(folder.rpartition("/") for folder in folders), lambda path: path[0])
-    choices = (f"{parent}/{{{','.join(path[2] for path in paths)}}}" for parent, paths in by_parent)
-    return f"{home}/{{{','.join(choices)}}}"
+    choices = [f"{parent}/{_any_of([path[2] for path in paths])}" for parent, paths in by_parent]
+    return f"{home}/{_any_of(choices)}"
+
+
+def _any_of(names: list[str]) -> str:
+    if len(names) == 1:
+        return names[0]
+    shared = commonprefix(names)[:-1]
+    return shared + "{" + ",".join(name.removeprefix(shared) for name in names) + "}"
 
 
 def declare_table(

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from paintflow.sources.store import Store
 from paintflow.sources.tables import folder_source
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, NOW, a_position, log_of, rows_of, table
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, physical_plan, run_sql
 from tests.work import stages_per_job
 
 SQL = statements()
@@ -171,3 +173,14 @@ def test_positions_are_classified_by_order_then_prefix(spark):
         (3, None, "abnormal_vehicle", "empty_vehicle_id_with_carrier"),
         (4, None, "abnormal_vehicle", "blank_vehicle_id_with_carrier"),
     ]
+
+
+def test_a_small_shop_floor_meets_only_its_own_orders(spark, tmp_path):
+    orders = [make.an_order(f"P-{n}", f"782026{n:07d}") for n in range(3_000)]
+    positions = [a_position(1, BODY_A)]
+    folder = make.write_tables(tmp_path, rb_positions=positions, project_orders=orders)
+    session = make.with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    source = folder_source(session, folder)
+    carriers = facts.carrier_positions(source("rb_positions"), source("project_orders"))
+    assert rows_of(carriers, "position_id", "project_vehicle_no") == [(1, "P-1")]
+    assert re.search(r"BroadcastHashJoin \[composite_pin_no.*LeftSemi", physical_plan(carriers))
