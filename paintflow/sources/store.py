@@ -27,7 +27,8 @@ from paintflow.sources.files import Folder
 
 PARTITION = "partition_no"
 # Partition numbers wrap around here, which bounds every list of them, however large a table is.
-MAX_PARTITIONS = 10_000
+# It is a prime, so that ranges which differ only in their leading digits do not fall together.
+MAX_PARTITIONS = 10_007
 _turns: dict[str, threading.RLock] = {}
 _parse_schema = cache(StructType.fromDDL)
 

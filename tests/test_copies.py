@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paintflow.jobs import copies, handover, landing
 from paintflow.jobs.tables import ORDERS, REGISTRY
 from paintflow.operators.digests import range_digests
-from paintflow.sources.store import Store
+from paintflow.sources.store import MAX_PARTITIONS, Store
 from paintflow.sources.tables import read_table
 from tests import builders as make
 from tests.builders import an_order, frame_of, received, values_of
@@ -53,7 +53,7 @@ def test_one_changed_order_rewrites_one_range_and_hands_on_its_pins(store, order
     assert_same(stored, orders([moved, *rest]))
     with store.run("registry") as run:
         changes = handover.take(run, REGISTRY)
-    assert changes.partitions == [6007, 6099]
+    assert changes.partitions == [prefix % MAX_PARTITIONS for prefix in (782026007, 782026099)]
     assert values_of(changes.keys(run), "vehicle_id") == ["7820260070000", "7820260990000"]
     assert handover.take(run, REGISTRY) is None
 

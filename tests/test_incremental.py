@@ -12,8 +12,8 @@ from paintflow.jobs.warehouse import table_totals
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.monitoring import freshness_marks
 from paintflow.operators.retention import Retention
-from paintflow.rules import INSPECTION_RANGE_IDS
-from paintflow.sources.store import Store, Table
+from paintflow.rules import BODY_RANGE_DIGITS, INSPECTION_RANGE_IDS
+from paintflow.sources.store import MAX_PARTITIONS, Store, Table, partition_of
 from paintflow.sources.tables import folder_source
 from tests import builders as make
 from tests.builders import NOW, a_pass, an_inspection, values_of
@@ -57,9 +57,13 @@ def cycle(store, source, settings=DefectSettings()):
     return store.latest()
 
 
+def folder_numbers(partitions):
+    return {number - int(body(0, 0)[:BODY_RANGE_DIGITS]) % MAX_PARTITIONS for number in partitions}
+
+
 def written(after, before):
     """For each table that is clustered by vehicle, the folders written in between."""
-    return [{n % 100 for n in rewritten(t, after, before)} for t in BY_VEHICLE]
+    return [folder_numbers(rewritten(t, after, before)) for t in BY_VEHICLE]
 
 
 def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path):
@@ -74,7 +78,7 @@ def test_cycles_touch_only_what_changed(spark, store, plant_with, tmp_path):
         batched = cycle(store, plant_with(station_passes=log))
     assert written(batched, idle) == [{7}, set(), {7}, {7}, {7}]
     names = tuple(f"{stored.name}/" for stored in BY_VEHICLE)
-    assert {folder[-2:] for folder in opened if folder.startswith(names)} == {"07"}
+    assert folder_numbers(partition_of(path) for path in opened if path.startswith(names)) == {7}
 
     corrected = an_inspection(len(BODIES), f" {body(3, 0)}")
     changed = plant_with(
