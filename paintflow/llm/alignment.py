@@ -197,8 +197,8 @@ class Aligner:
         links = texts.mapInArrow(list_rare, "digest string, pair long, times long").distinct()
         weights = {"n_best": F.col("is_best").cast("long"), "count_sum": F.col("documents")}
         sums = (F.sum(F.col("times") * weight).alias(name) for name, weight in weights.items())
-        by_text = materialize(links).join(rare_counts, "pair").groupBy("digest")
-        return materialize(by_text.agg(F.struct(*sums).alias("rare")))
+        counted = materialize(links).join(rare_counts.select("*", _pair_key()), "pair")
+        return materialize(counted.groupBy("digest").agg(F.struct(*sums).alias("rare")))
 
 
 def _fewest_documents_within(counts: DataFrame, most_pairs: int) -> int:
