@@ -33,6 +33,8 @@ _EVIDENCE = pa.struct({"signature": pa.list_(pa.int32()), "shingles": pa.binary(
 _SHINGLES_PER_WEIGHT = 4_000
 # Copying a document into a tile costs about as much as this many comparisons.
 _COPY_COST = 8
+# Ranking a document's shingles, as rows, costs about as much as copying it into this many tiles.
+_RANKING_COST = 32
 
 
 def group_near_duplicates(
@@ -119,10 +121,7 @@ def _links(texts: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int)
             break
         crowd_before = crowd
     if crowd:
-        regrouped = materialize(_with_crowds_regrouped(placed, unsettled, evidence, minhash))
-        alternative = materialize(_unsettled_buckets(regrouped, block_size))
-        if _work(alternative) < _work(unsettled):
-            placed, unsettled = regrouped, alternative
+        placed, unsettled = _cheaper_buckets(placed, unsettled, evidence, minhash, block_size)
     return components.union(verified(_bucket_tiles(placed, unsettled)))
 
 
@@ -190,16 +189,24 @@ def _work(unsettled: DataFrame) -> float:
     return unsettled.agg(F.sum("work")).first()[0] or 0.0
 
 
-def _with_crowds_regrouped(
-    members: DataFrame, unsettled: DataFrame, evidence: DataFrame, minhash: MinHash
-) -> DataFrame:
-    """The members of unsettled buckets, those of crowded ones in ``prefix_buckets`` instead."""
-    marked = unsettled.select("bucket", (F.col("probe_blocks") > 1).alias("is_crowded"))
+def _cheaper_buckets(
+    members: DataFrame, unsettled: DataFrame, evidence: DataFrame, minhash: MinHash, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The same, or ``prefix_buckets`` in place of the crowded ones, whichever is less work."""
+    marked = unsettled.select("bucket", "probe_blocks")
     open_members = lookup(members, marked, "bucket", "doc_id", "inner")
-    crowd = open_members.where("is_crowded").groupBy("doc_id", "component").max("weight")
-    sets = crowd.toDF("doc_id", "component", "weight").join(evidence.drop("signature"), "doc_id")
-    regrouped = prefix_buckets(materialize(sets), minhash.ratio).withColumn("band", F.lit(ANY_BAND))
-    return regrouped.union(open_members.where(~F.col("is_crowded")).select(*regrouped.columns))
+    is_crowded = F.col("probe_blocks") > 1
+    figures = F.max("weight").alias("weight"), F.sum("probe_blocks").alias("tiles")
+    crowd = materialize(open_members.where(is_crowded).groupBy("doc_id", "component").agg(*figures))
+    if crowd.agg(F.avg("tiles")).first()[0] <= _RANKING_COST:
+        return members, unsettled
+
+    sets = materialize(evidence.drop("signature").join(broadcast_if_few(crowd), "doc_id"))
+    by_prefix = prefix_buckets(sets, minhash.ratio).withColumn("band", F.lit(ANY_BAND))
+    others = open_members.where(~is_crowded).select(*by_prefix.columns)
+    regrouped = materialize(by_prefix.union(others))
+    rest = materialize(_unsettled_buckets(regrouped, block_size))
+    return (regrouped, rest) if _work(rest) < _work(unsettled) else (members, unsettled)
 
 
 def _bucket_tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
