@@ -8,21 +8,24 @@ A node's rank gives it a slot in a block. The slot array of a block is reduced b
 one go, so a trillion leaves take four shuffles and no task holds more than a block at a time.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.functions.lambdas import let, record
 from paintflow.llm.bitmap_ranks import with_ranks
 from paintflow.operators.joins import lookup
 from paintflow.operators.ordered import with_row_numbers
+from paintflow.sources.files import Folder
 from paintflow.sources.scratch import materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _PROOF = "array<struct<left: string, right: string>>"
 _NODE = ("group", "rank", "width")
+_HEADER = "manifest.json"
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
@@ -74,6 +77,25 @@ class _Forest:
             above = blocks.select("group", *handed, F.inline(proven))
         return above
 
+    def around(self, leaves: DataFrame) -> "_Forest":
+        """Only the blocks that lie on the paths from these leaves to the tops."""
+        tiers, nodes = [], leaves
+        for tier in self.tiers:
+            nodes = nodes.select("group", F.shiftright("rank", self.block_levels).alias("rank"))
+            tiers.append(self._below(nodes.distinct(), tier))
+        return replace(self, tiers=tiers)
+
+    def leaves_apart_from(self, other: "_Forest") -> DataFrame:
+        """The leaves of the blocks that the other forest does not have in the same place."""
+        own, theirs = (f.tiers[1] if len(f.tiers) > 1 else f.tops() for f in (self, other))
+        differing = own.join(theirs, ["group", "rank", "digest"], "left_anti")
+        return self._below(materialize(differing), self.tiers[0])
+
+    def _below(self, parents: DataFrame, tier: DataFrame) -> DataFrame:
+        blocks = parents.select("group", F.col("rank").alias("block"))
+        placed = tier.withColumn("block", F.shiftright("rank", self.block_levels))
+        return placed.join(blocks, ["group", "block"], "left_semi").select(*tier.columns)
+
     def _blocks(self, nodes: DataFrame) -> DataFrame:
         """Each block's nodes by slot, and the digests of all its ``levels`` from the bottom."""
         slot = F.pmod("rank", 2**self.block_levels).cast("int")
@@ -104,6 +126,37 @@ class Manifest:
     _groups: _Forest
     _crown: _Forest
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+        """A manifest that was saved. Compare its ``root`` with the published one before use."""
+        folder = Folder(spark, path)
+        header = json.loads(folder.read_text(_HEADER))
+
+        def forest(name: str) -> _Forest:
+            tiers = (f"{folder.path}/{name}/{number}" for number in range(header["tiers"][name]))
+            return _Forest([*map(spark.read.parquet, tiers)], header["block_levels"])
+
+        return cls(header["root"], tuple(header["fields"]), forest("groups"), forest("crown"))
+
+    def save(self, path: str) -> None:
+        """Keep the trees in a new folder, at little more than one digest for each row.
+
+        Proofs are not stored, since they follow from the trees. The header is written last, so a
+        folder that was left unfinished cannot be loaded.
+        """
+        folder = Folder(self._groups.tiers[0].sparkSession, path)
+        forests = {"groups": self._groups, "crown": self._crown}
+        for name, forest in forests.items():
+            for number, tier in enumerate(forest.tiers):
+                tier.write.parquet(f"{folder.path}/{name}/{number}")
+        header = {
+            "root": self.root,
+            "fields": list(self.fields),
+            "block_levels": self._groups.block_levels,
+            "tiers": {name: len(forest.tiers) for name, forest in forests.items()},
+        }
+        folder.create_text(_HEADER, json.dumps(header))
+
     def subroots(self) -> DataFrame:
         """Each ``group`` with its ``subroot``: what to compare first when two roots differ."""
         return self._crown.tiers[0].select(_group_name("name"), F.col("digest").alias("subroot"))
@@ -116,6 +169,38 @@ class Manifest:
         """
         return self._entries(self._groups.tiers[0])
 
+    def prove(self, wanted: DataFrame) -> DataFrame:
+        """The ``entries`` of the rows with a ``doc_id`` of ``wanted``. Only their paths are hashed.
+
+        An id that is null or unknown gives no entry, and one that is repeated counts once.
+        """
+        ids = materialize(wanted.select(F.col("doc_id").cast("long")).distinct())
+        leaves = materialize(lookup(self._groups.tiers[0], ids, "doc_id", "rank", "left_semi"))
+        nearby = replace(self, _groups=self._groups.around(leaves)).entries()
+        return lookup(nearby, ids, "doc_id", "rank", "left_semi", leaves.sample)
+
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ from an older release's, found without any text.
+
+        ``n_added`` and ``n_removed`` count the id's leaves that only this or only the older
+        manifest has, repeats included. ``change`` is added, removed or, for both, changed. Rows
+        without id are counted together. Blocks with equal digests are passed over, so edits cost
+        their own blocks, and an insert or delete the later blocks of its group.
+        """
+        if tuple(self.fields) != tuple(older.fields):
+            raise ValueError("the manifests were built from different fields")
+        sides = (self._groups, older._groups, 1), (older._groups, self._groups, -1)
+        came, went = (
+            own.leaves_apart_from(other).select("doc_id", "digest", F.lit(sign).alias("sign"))
+            for own, other, sign in sides
+        )
+        balance = came.union(went).groupBy("doc_id", "digest").agg(F.sum("sign").alias("gain"))
+        gain, none = F.col("gain"), F.lit(0)
+        added, removed = F.sum(F.greatest(gain, none)), F.sum(F.greatest(-gain, none))
+        change = F.when(removed == 0, "added").when(added == 0, "removed").otherwise("changed")
+        figures = change.alias("change"), added.alias("n_added"), removed.alias("n_removed")
+        return balance.where(gain != 0).groupBy("doc_id").agg(*figures)
+
     def audit(self, docs: DataFrame) -> DataFrame:
         """``audit_entries`` of this manifest. Proofs are added last, and so are not shuffled."""
         leaves = _with_presented(self._groups.tiers[0], "digest", docs, self.fields)

@@ -1,20 +1,36 @@
 """The manifest against one that is built by sorting. Copies are corrupted on purpose."""
 
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from paintflow.llm.manifest import audit_entries, build_manifest
+from paintflow.llm.manifest import Manifest, audit_entries, build_manifest
 from tests.builders import rows_of
 from tests.compare import physical_plan
 from tests.llm.corpora import by_id, documents, odd_rows, with_clashing_columns
 from tests.llm.merkle import digest, entries_of, fold, leaf_of
 
+RELEASED = [(n, f"text {n}", ("en", "en", "de", None)[n % 4]) for n in range(60)]
+RELEASED += [(None, "no id", "zh"), (70, "twice", "zh"), (70, "twice", "zh")]
 
-def assert_entries(entries, rows):
+
+@pytest.fixture(scope="module")
+def released(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("release"))
+    manifest = build_manifest(documents(spark, RELEASED), block_levels=2)
+    manifest.save(path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        manifest.save(path)
+    return path
+
+
+def assert_entries(entries, rows, ids=None):
     found = Counter((*row[:6], tuple(map(tuple, row.proof))) for row in entries.collect())
-    assert found == Counter((row[0], row[2], *rest) for row, *rest in entries_of(rows))
+    expected = ((row[0], row[2], *rest) for row, *rest in entries_of(rows))
+    assert found == Counter(entry for entry in expected if ids is None or entry[0] in ids)
 
 
 def test_a_worked_example(spark):
@@ -67,3 +83,39 @@ def test_stored_entries_reveal_changed_and_missing_rows(spark, tmp_path):
     for audited in (stored, manifest.audit(copy)):
         assert by_id(audited, "folded_root", "verified") == expected
         assert "Python" not in physical_plan(audited)
+
+
+def test_a_saved_manifest_gives_the_same_entries(spark, released):
+    assert_entries(Manifest.load(spark, released).entries(), RELEASED)
+
+
+def test_chosen_rows_get_the_proofs_that_they_have_among_all(splitting_spark, released):
+    wanted = documents(splitting_spark, [(n, "") for n in (0, 33, 33, 59, 70, 999, None)])
+    proven = Manifest.load(splitting_spark, released).prove(with_clashing_columns(wanted))
+    assert_entries(proven, RELEASED, {0, 33, 59, 70})
+
+
+@pytest.mark.parametrize("block_levels", [2, 10])
+def test_two_releases_differ_by_exactly_their_changes(spark, released, block_levels):
+    kept = [row for row in RELEASED[:-1] if row[0] not in (None, 5, 6, 40)]
+    rows = [*kept, (5, "edited", "en"), (6, "text 6", "fr"), (-1, "new", None)]
+    newer = build_manifest(documents(spark, rows), block_levels=block_levels)
+    changes = newer.changes_since(Manifest.load(spark, released))
+    assert by_id(changes, "change", "n_added", "n_removed") == {
+        None: ("removed", 0, 1),
+        -1: ("added", 1, 0),
+        5: ("changed", 1, 1),
+        6: ("changed", 1, 1),
+        40: ("removed", 0, 1),
+        70: ("removed", 0, 1),
+    }
+
+
+def test_equal_releases_compare_no_leaf_and_an_empty_one_lacks_all(spark, released, tmp_path):
+    manifest = Manifest.load(spark, released)
+    assert manifest._groups.leaves_apart_from(manifest._groups).isEmpty()
+    build_manifest(documents(spark, [])).save(str(tmp_path))
+    empty = Manifest.load(spark, str(tmp_path))
+    assert by_id(empty.changes_since(manifest), "n_removed") == Counter(r[0] for r in RELEASED)
+    with pytest.raises(ValueError, match="different fields"):
+        manifest.changes_since(replace(manifest, fields=["text"]))
