@@ -104,6 +104,20 @@ def assemble_sequences(
     )
 
 
+def unpack_sequences(sequences: DataFrame, sequence_length: int = 2048) -> DataFrame:
+    """The documents in ``assemble_sequences``' rows: ``doc_id`` and ``ids``, without padding.
+
+    ``position`` is where a document begins in the stream of all tokens, which tells apart those
+    whose id is repeated or null. If sequences are missing, a document has the ids that are left.
+    """
+    pieces, size = sequences.select("sequence_id", "ids", F.inline("boundaries")), ID_TYPE.itemsize
+    offset, length = ((F.col(name) * size).cast("int") for name in ("offset", "length"))
+    position = F.col("sequence_id") * sequence_length + F.col("offset") - F.col("start")
+    own = pieces.withColumns({"position": position, "ids": F.substring("ids", offset + 1, length)})
+    joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY start)")
+    return own.groupBy("doc_id", "position").agg(joined.alias("ids"))
+
+
 def _tokenize(texts: DataFrame, encoder: Encoder, end_id: int) -> DataFrame:
     """Each document's ids and its ``place`` in its ``part``. A retried task starts both anew."""
     ship_library(texts.sparkSession)

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from paintflow.llm import queries
 from paintflow.llm.encoders import BYTE_PAIR_FILE, read_vocabulary
-from paintflow.llm.packing import ID_TYPE, assemble_sequences, pack_documents
+from paintflow.llm.packing import ID_TYPE, assemble_sequences, pack_documents, unpack_sequences
 from tests.builders import rows_of
 from tests.compare import physical_plan
 from tests.llm.corpora import by_id, documents, odd_rows, prose, with_clashing_columns
@@ -57,8 +57,17 @@ def test_odd_rows_come_back_from_their_pieces(splitting_spark, ids_of, sequence_
     assert Counter((doc_id, count, tuple(ids)) for doc_id, count, ids in found) == expected
 
 
+def test_odd_rows_come_back_from_padded_sequences(spark, ids_of):
+    pieces = pack_documents(documents(spark, odd_rows()).repartition(3), 100)
+    sequences = with_clashing_columns(assemble_sequences(pieces, 100, pad_id=9))
+    unpacked = unpack_sequences(sequences, 100).collect()
+    found = Counter((row.doc_id, tuple(np.frombuffer(row.ids, ID_TYPE))) for row in unpacked)
+    assert found == Counter((row[0], ids_of(row[1])) for row in odd_rows())
+
+
 def test_an_empty_table_gives_no_sequences(spark):
-    assert assemble_sequences(pack_documents(documents(spark, []))).collect() == []
+    sequences = assemble_sequences(pack_documents(documents(spark, [])))
+    assert sequences.collect() == unpack_sequences(sequences).collect() == []
 
 
 def test_a_seed_fixes_the_order_whatever_the_partitioning(spark):
