@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from paintflow.functions.lambdas import let
 from paintflow.llm.batches import batch_slices, ship_library
 from paintflow.llm.columns import whole_text
 from paintflow.llm.encoders import (
@@ -201,6 +202,30 @@ class Aligner:
         return materialize(counted.groupBy("digest").agg(F.struct(*sums).alias("rare")))
 
 
+def best_partners(counts: DataFrame) -> DataFrame:
+    """From ``count_links``, a map of each ``a_id`` to the ``b_id`` that most documents link it to.
+
+    Of tied ids the lowest wins. ``share`` is that link's part of all the counts of the A id.
+    """
+    best = F.min_by("b_id", F.struct(-F.col("documents"), "b_id")).alias("b_id")
+    most = F.max("documents")
+    share = (most / F.sum("documents")).alias("share")
+    return counts.groupBy("a_id").agg(best, most.alias("documents"), share)
+
+
+def carried_labels(labels: str, source: str = "a_groups", target: str = "b_groups") -> Column:
+    """Move an array with a label for each token of one side to the other side's tokens.
+
+    ``source`` and ``target`` are the sides' groups from ``align``. A token gets the label of its
+    group's first token on the source side, also if that is null. The result is null if the array
+    is, or if it has another length than the source side.
+    """
+    groups = F.col(source)
+    firsts = F.filter(labels, lambda _, at: ~F.get(groups, at).eqNullSafe(F.get(groups, at - 1)))
+    carried = let(firsts, lambda by_group: F.transform(target, lambda group: by_group[group]))
+    return F.when(F.size(labels) == F.size(groups), carried)
+
+
 def _fewest_documents_within(counts: DataFrame, most_pairs: int) -> int:
     """The lowest power of two that the counts of no more than so many pairs reach."""
     sizes = dict(counts.groupBy(F.length(F.bin("documents")) - 1).count().collect())

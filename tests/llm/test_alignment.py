@@ -12,10 +12,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from paintflow.llm import queries, token_groups
-from paintflow.llm.alignment import Aligner
+from paintflow.llm.alignment import Aligner, best_partners, carried_labels
 from paintflow.llm.encoders import BYTE_PAIR_FILE, PIECE_FILE, Tokens, read_vocabulary
 from paintflow.llm.token_groups import TokenGroups, terminal_tokens
-from tests.builders import rows_of
+from tests.builders import frame_of, rows_of
 from tests.llm.corpora import by_id, documents, odd_rows, with_clashing_columns
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -129,3 +129,27 @@ def test_the_query_equals_plain_counting(spark, groups_of, small_dir):
     )
     found = by_id(queries.token_alignment(spark, small_dir), *FIGURES, "groups_sha256")
     assert found == dict(zip(texts, expected))
+
+
+def test_each_id_is_mapped_to_its_most_linked_partner(spark):
+    rows = [(1, 9, 6), (1, 4, 2), (2, 8, 3), (2, 7, 3), (3, 7, 1)]
+    counts = frame_of(spark, "a_id int, b_id int, documents bigint", rows)
+    assert rows_of(best_partners(counts)) == [(1, 9, 6, 0.75), (2, 7, 3, 0.5), (3, 7, 1, 1.0)]
+
+
+def test_labels_are_carried_from_the_first_token_of_each_group(spark, groups_of):
+    texts = [*TRICKY, "", None]
+    forth, back = carried_labels("a_ids"), carried_labels("b_ids", "b_groups", "a_groups")
+    carried = Aligner().align(documents(spark, texts)).withColumns({"forth": forth, "back": back})
+    assert by_id(carried, "forth", "back") == {
+        n: ([a[0] for a, b in groups for _ in b], [b[0] for a, b in groups for _ in a])
+        for n, groups in enumerate(map(groups_of, texts))
+    }
+
+
+def test_labels_that_do_not_fit_the_tokens_give_null(spark):
+    given = ([None, "x", "y"], ["x", "y"], None)
+    rows = [(n, labels, [0, 0, 1], [0, 1, 1]) for n, labels in enumerate(given)]
+    aligned = spark.createDataFrame(rows, ["doc_id", "labels", "a_groups", "b_groups"])
+    carried = aligned.withColumn("labels", carried_labels("labels"))
+    assert by_id(carried, "labels") == {0: [None, "y", "y"], 1: None, 2: None}
