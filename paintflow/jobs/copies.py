@@ -8,6 +8,7 @@ changes between the two reads is caught up with by the next run.
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from math import ceil, log2
 
 from pyspark.sql import DataFrame
@@ -17,14 +18,14 @@ from pyspark.sql.types import StructType
 from paintflow.jobs.census import counting, write_counted
 from paintflow.jobs.handover import hand_on, hand_on_keys, leave
 from paintflow.jobs.tables import INPUTS
-from paintflow.operators.digests import range_digests, with_digests
+from paintflow.operators.digests import range_digests, write_digested
 from paintflow.operators.sizes import input_bytes
 from paintflow.session import setting
 from paintflow.sources.scratch import materialize
-from paintflow.sources.store import Run, Table
+from paintflow.sources.store import MAX_PARTITIONS, Run, Table
 
-# Each row is tried against every range's digest, which is cheap only while the ranges are few.
-MAX_RANGES = 64
+# Each range is a partition, and their number is a power of two.
+MAX_RANGES = 2 ** (MAX_PARTITIONS.bit_length() - 1)
 _RANGES_FOR_UNKNOWN_SIZE = 8
 
 Comparison = Callable[[DataFrame, DataFrame], DataFrame]
@@ -62,16 +63,15 @@ def follow_source(
         run.declare(table, source.schema)
     before = run.read(table, partitions) if is_merged or has_same_columns else None
     if is_merged:
-        watched, digests = with_digests(fresh, source.columns, range_no, count)
-        fresh = materialize(watched)
+        fresh, digests = write_digested(fresh, materialize, source.columns, range_no, stale)
         after = write_counted(run, ranged, merge(before, fresh), partitions, like=fresh)
     else:
         with counting(run, ranged, fresh, partitions) as arranged:
-            watched, digests = with_digests(arranged, source.columns, range_no, count)
-            after = run.replace(ranged, watched, partitions)
+            write = partial(run.replace, ranged, partitions=partitions)
+            after, digests = write_digested(arranged, write, source.columns, range_no, stale)
     run.marks[_mark(table)] = [
-        (digest, not is_merged) if number in stale else known[number]
-        for number, digest in enumerate(digests())
+        (digests[number], not is_merged) if number in digests else known[number]
+        for number in range(count)
     ]
     if before is None or concerned is None:
         hand_on(run, table)

@@ -1,44 +1,41 @@
 """Telling whether rows have changed without comparing them: digests that ignore their order."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.session import observed
 
+# An observation tries each row against every range, which is cheap only while the ranges are few.
+MAX_OBSERVED_RANGES = 64
+
 
 def row_hash(columns: Sequence[str]) -> Column:
     """A hash of the columns. Spark's own skips nulls, so it cannot tell which of them are null."""
     return F.expr(f"xxhash64({', '.join(f'`{name}` IS NULL, `{name}`' for name in columns)})")
 
 
-def with_digests(
-    rows: DataFrame, columns: Sequence[str], range_no: Column, ranges: int
-) -> tuple[DataFrame, Callable[[], list[str]]]:
-    """The same rows, and a function that gives the digest of each range once they are written.
-
-    A digest is the exclusive or of the rows' hashes, and a sum of their top bits, in which repeated
-    rows do not cancel out. Tasks report both as metrics, so nothing is shuffled.
-    """
-    parts = {"xor": "bit_xor(if({}, _hash, NULL))", "sum": "sum(if({}, (_hash >>> 40) + 1, NULL))"}
-    figures = {
-        f"{name}_{number}": F.expr(part.format(f"_range = {number}"))
-        for number in range(ranges)
-        for name, part in parts.items()
-    }
-    hashed = rows.select("*", row_hash(columns).alias("_hash"), range_no.alias("_range"))
-    watched, seen = observed(hashed, **figures)
-
-    def digests() -> list[str]:
-        return [f"{seen()[f'xor_{n}']}/{seen()[f'sum_{n}']}" for n in range(ranges)]
+def write_digested(
+    rows: DataFrame,
+    write: Callable[[DataFrame], DataFrame],
+    columns: Sequence[str],
+    range_no: Column,
+    ranges: Collection[int],
+) -> tuple[DataFrame, dict[int, str]]:
+    """The rows as ``write`` has stored them, and the digest of each of the ``ranges``."""
+    if len(ranges) > MAX_OBSERVED_RANGES:
+        written = write(rows)
+        return written, _grouped_digests(written.select(*columns), range_no, ranges)
+    watched, digests = _observed_digests(rows, columns, range_no, ranges)
+    return write(watched), digests()
 
-    return watched.drop("_hash", "_range"), digests
 
-
-def range_digests(rows: DataFrame, range_no: Column, ranges: int) -> list[str]:
-    """The digest of each range, from one scan."""
-    watched, digests = with_digests(rows, rows.columns, range_no, ranges)
+def range_digests(rows: DataFrame, range_no: Column, count: int) -> dict[int, str]:
+    """The digest of each of so many ranges, from one scan that shuffles no row."""
+    if count > MAX_OBSERVED_RANGES:
+        return _grouped_digests(rows, range_no, range(count))
+    watched, digests = _observed_digests(rows, rows.columns, range_no, range(count))
     watched.write.format("noop").mode("append").save()
     return digests()
 
@@ -51,3 +48,25 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     )
     balance = next(sides).union(next(sides)).groupBy(*keys, "_hash").agg(F.sum("_sign").alias("_n"))
     return balance.where(F.col("_n") != 0).select(*keys)
+
+
+def _observed_digests(
+    rows: DataFrame, columns: Sequence[str], range_no: Column, ranges: Collection[int]
+) -> tuple[DataFrame, Callable[[], dict[int, str]]]:
+    """The same rows, and their digests once they are written. Tasks report them as metrics."""
+    figures = {f"range_{n}": _digest_of(f"if(_range = {n}, _hash, NULL)") for n in ranges}
+    hashed = rows.select("*", row_hash(columns).alias("_hash"), range_no.alias("_range"))
+    watched, seen = observed(hashed, **figures)
+    return watched.drop("_hash", "_range"), lambda: {n: seen()[f"range_{n}"] for n in ranges}
+
+
+def _grouped_digests(rows: DataFrame, range_no: Column, ranges: Collection[int]) -> dict[int, str]:
+    """The same digests by an aggregation, for which a task sends two numbers per range."""
+    hashed = rows.select(row_hash(rows.columns).alias("_hash"), range_no.alias("_range"))
+    found = dict(hashed.groupBy("_range").agg(_digest_of("_hash")).collect())
+    return {number: found.get(number, "") for number in ranges}
+
+
+def _digest_of(hashes: str) -> Column:
+    """The hashes' exclusive or, and a sum of their top bits, in which repeats do not cancel out."""
+    return F.expr(f"concat_ws('/', string(bit_xor({hashes})), string(sum(({hashes} >>> 40) + 1)))")

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that results do not depend on the session's.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("paintflow-tests", "local[*]", **settings)
+    # A task gets a second attempt, as on a cluster, so that tests can make the first one fail.
+    session = build_session("paintflow-tests", "local[*,2]", **settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -10,7 +10,7 @@ from paintflow.jobs.tables import CARRIER_POSITIONS, ENRICHED, QUALITY_MART, SUM
 from paintflow.operators.defects import summary_extent
 from tests.builders import BODY_A, BODY_C, frame_of, received
 from tests.compare import assert_same
-from tests.work import stages_per_job
+from tests.work import failing_once, stages_per_job
 
 FACT = "vehicle_id string, history_id bigint, position_id bigint, total_defect_count bigint"
 
@@ -43,6 +43,16 @@ def test_figures_are_exact_though_a_hot_vehicle_is_spread(splitting_spark, store
     assert lanes.groupBy("_lane").count().agg(F.max("count")).first()[0] < 75
 
 
+def test_a_task_that_is_run_again_counts_once(splitting_spark, store):
+    rows = uneven_rows(splitting_spark)
+    with store.run("job") as run, census.counting(run, ENRICHED, rows) as arranged:
+        run.replace(ENRICHED, failing_once(arranged))
+    with stages_per_job(splitting_spark) as jobs:
+        figures = census.figures_of(store.latest(), ENRICHED)
+    assert (figures, jobs) == (counted(rows, ENRICHED), [])
+    assert_same(store.read(ENRICHED), rows)
+
+
 def test_extremes_follow_updates_deletes_and_rows_written_uncounted(spark, store):
     rows = [(n * 50_000, received(n % 7)) for n in range(10)]
     summary = frame_of(spark, "history_id bigint, date_time timestamp", rows)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from paintflow.jobs import copies, handover, landing
 from paintflow.jobs.tables import ORDERS, REGISTRY
-from paintflow.operators.digests import range_digests
+from paintflow.operators.digests import MAX_OBSERVED_RANGES, range_digests, write_digested
+from paintflow.sources.scratch import materialize
 from paintflow.sources.store import MAX_PARTITIONS, Store
 from paintflow.sources.tables import read_table
 from tests import builders as make
 from tests.builders import an_order, frame_of, received, values_of
 from tests.compare import assert_same
-from tests.work import rewritten, stages_per_job
+from tests.work import failing_once, rewritten, stages_per_job
 
 ORDERED = [
     an_order(f"P-{n}", f"7820260{n % 50:02d}{n:05d}", created_at=received(0)) for n in range(400)
@@ -79,6 +80,37 @@ def test_the_ranges_double_with_the_source_and_forget_an_import(store, orders):
     assert_same(landing.upsert_orders(store, orders(ORDERED[1:])), everything)
 
 
+@pytest.mark.parametrize("is_merged", [True, False])
+def test_a_source_of_many_ranges_rewrites_one_for_one_change(spark, store, tmp_path, is_merged):
+    session = make.with_settings(spark, {"spark.paintflow.rangeBytes": "80"})
+
+    def follow(rows):
+        folder = make.write_tables(tmp_path, project_orders=rows)
+        source, before = read_table(session, folder, "project_orders"), store.latest()
+        with store.run("job") as run:
+            if is_merged:
+                landing.merge_orders(run, source)
+            else:
+                copies.follow_source(run, ORDERS, source)
+        assert_same(run.read(ORDERS), source)
+        return len(rewritten(ORDERS, run, before))
+
+    assert follow(ORDERED) > MAX_OBSERVED_RANGES
+    changed = [{**ORDERED[0], "project_stage": "later"}, *ORDERED[1:]]
+    assert [follow(changed), follow(changed[::-1])] == [1, 0]
+
+
+def test_observed_digests_equal_aggregated_ones_though_tasks_are_run_again(spark):
+    rows, range_no, ranges = spark.range(50), F.col("id") % 3, range(4)
+    aggregated = range_digests(rows, range_no, MAX_OBSERVED_RANGES + 1)
+    written, digests = write_digested(
+        rows, lambda watched: materialize(failing_once(watched)), ["id"], range_no, ranges
+    )
+    assert digests == {number: aggregated[number] for number in ranges}
+    assert len(set(digests.values())) == 4
+    assert_same(written, rows)
+
+
 def test_digests_notice_moved_nulls_and_repeated_rows(spark):
     rows = [(0, "x", None), (1, None, "x"), *[(2, "x", None)] * 3, (3, "x", "")]
     table = frame_of(spark, "number int, a string, b string", rows)

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.sources.store import Snapshot, Table, partition_of
 
@@ -36,3 +37,14 @@ def folders_opened() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Snapshot, "scan", lambda *given: found.extend(given[2]) or scan(*given))
         yield found
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt is lost after it has passed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is lost on purpose")
+
+    return rows.mapInArrow(pass_on, rows.schema)
