@@ -14,7 +14,7 @@ from paintflow.jobs import defects, device_configs, master_data, passes, release
 from paintflow.jobs.cycle import run_cycle
 from paintflow.jobs.defects import DefectSettings
 from paintflow.jobs.landing import land_database_table
-from paintflow.jobs.tables import FILE_VERDICTS, PASSES
+from paintflow.jobs.tables import FILE_VERDICTS
 from paintflow.operators import devices
 from paintflow.operators.monitoring import job_health
 from paintflow.operators.retention import RETENTION_MODES, Retention
@@ -101,8 +101,8 @@ class Commands:
         """Update or rebuild the body registry from the landed passes."""
         if self.args.upgrade:
             passes.upgrade_registry(self.store)
-        inputs = self.store.read(PASSES), self.source("project_orders")
-        passes.refresh_registry(self.store, *inputs, self.args.now, self.args.method)
+        orders = self.source("project_orders")
+        passes.refresh_registry(self.store, None, orders, self.args.now, self.args.method)
 
     def defects(self) -> DataFrame:
         """Initialise, refresh or report on the defect summary."""

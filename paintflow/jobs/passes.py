@@ -67,7 +67,7 @@ def orders_within(run: Run, registry: Table, orders: Table, partitions: set[int]
 
 
 def summarize_new_passes(
-    run: Run, passes: DataFrame, now: datetime, method: str = "merge"
+    run: Run, passes: DataFrame | None, now: datetime, method: str = "merge"
 ) -> DataFrame | None:
     """The registry rows that the passes above its watermark give; None if there is nothing to do.
 
@@ -75,14 +75,19 @@ def summarize_new_passes(
     all passes of the bodies concerned, so it is right under late arrivals too, provided that the
     log has not been purged. ``rebuild`` starts from nothing. The watermark moves to the highest
     pass id, whatever that pass carried.
+
+    Without ``passes`` the store's own are taken. Their highest id is known from the landing, so
+    it is not searched for, and no file is opened if there is nothing new.
     """
     if method not in REGISTRY_METHODS:
         raise ValueError(f"method must be one of {REGISTRY_METHODS}, not {method!r}")
     from_scratch = method == "rebuild" or not run.has(REGISTRY)
     after = None if from_scratch else watermark(run, REGISTRY)
-    (highest,) = id_range(passes, "id", after).agg(F.max("id")).first()
+    highest = _highest_landed_id(run, after) if passes is None else _highest_id(passes, after)
     if highest is None and not from_scratch:
         return None
+    if passes is None:
+        passes = unmerged_passes(run) if method == "merge" else run.read(PASSES)
     move_watermark(run, REGISTRY, highest)
     settled = passes.limit(0) if highest is None else id_range(passes, "id", up_to=highest)
     chosen = id_range(settled, "id", after)
@@ -128,7 +133,7 @@ def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int
 
 def refresh_registry(
     store: Store,
-    passes: DataFrame,
+    passes: DataFrame | None,
     orders: DataFrame,
     now: datetime,
     method: str = "merge",
@@ -136,7 +141,8 @@ def refresh_registry(
 ) -> int:
     """Upsert the orders and take the new passes into the registry, as one run.
 
-    ``with_fact`` brings the enriched fact up to date in the same run.
+    Without ``passes`` the landed ones are taken. ``with_fact`` brings the enriched fact up to date
+    in the same run.
     """
     with store.run(REGISTRY_JOB) as run:
         run.report(watermark_before=watermark(run, REGISTRY))
@@ -180,8 +186,18 @@ def run_pass_job(
     """
     new_passes = sync_passes(store, source, full_reload)
     state = store.latest()
-    landed, merged = watermark(state, PASSES), watermark(state, REGISTRY)
-    if landed is None or (merged is not None and merged >= landed):
+    if _highest_landed_id(state, watermark(state, REGISTRY)) is None:
         return PassJobOutcome(new_passes)
-    bodies = refresh_registry(store, unmerged_passes(state), orders, now, with_fact=with_fact)
+    bodies = refresh_registry(store, None, orders, now, with_fact=with_fact)
     return PassJobOutcome(new_passes, bodies, downstream_refreshed=True)
+
+
+def _highest_id(passes: DataFrame, after: int | None) -> int | None:
+    return id_range(passes, "id", after).agg(F.max("id")).first()[0]
+
+
+def _highest_landed_id(state: Snapshot, after: int | None) -> int | None:
+    """The landing's watermark if it is above ``after``. Imported passes have none, and are read."""
+    if (landed := watermark(state, PASSES)) is None:
+        return _highest_id(state.read(PASSES), after)
+    return landed if after is None or landed > after else None

@@ -19,7 +19,7 @@ from paintflow.jobs.enriched import (
     vehicle_ids,
 )
 from paintflow.jobs.handover import hand_on, hand_on_keys, take
-from paintflow.jobs.passes import fold_bodies, summarize_new_passes, unmerged_passes
+from paintflow.jobs.passes import fold_bodies, summarize_new_passes
 from paintflow.jobs.publishing import publish
 from paintflow.jobs.tables import INPUTS, MARTS, WAREHOUSE_TABLES
 from paintflow.operators import dimensions, facts, marts
@@ -124,8 +124,7 @@ def _start_tables(
     def build(table: Table, operator: Callable[..., DataFrame]) -> None:
         step(table, partial(_rebuild_if_stale, run, table, operator))
 
-    log = unmerged_passes(run) if passes is None else passes
-    bodies = start(summarize_new_passes, run, log, now)
+    bodies = start(summarize_new_passes, run, passes, now)
     land(tables.ORDERS, "project_orders", changed_pins)
     land(tables.LANDED_POSITIONS, "rb_positions")
     land(tables.LANDED_AREAS, "process_areas")

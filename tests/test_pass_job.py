@@ -2,6 +2,7 @@ import pytest
 
 from paintflow.jobs import defects, passes, tables
 from paintflow.jobs.enriched import refresh_enriched
+from paintflow.jobs.landing import import_tables
 from paintflow.jobs.passes import PassJobOutcome
 from paintflow.operators.checks import registry_invariants
 from paintflow.operators.facts import with_inspections
@@ -14,6 +15,7 @@ from paintflow.sources.tables import read_table
 from tests import builders as make
 from tests.builders import BODY_A, BODY_B, BODY_C, NOW, a_pass, log_of, rows_of, table, values_of
 from tests.compare import assert_same
+from tests.work import folders_opened, stages_per_job
 
 EARLY = [a_pass(1, BODY_A, 5, "K1IS135"), a_pass(2, BODY_C, 6), a_pass(4, None, 7)]
 LATE = [a_pass(7, BODY_A, 1, "S0", mds_data="short"), a_pass(8, BODY_B, 8), a_pass(9, "-", 9)]
@@ -77,6 +79,28 @@ def test_the_registry_reads_only_the_folders_landed_since_its_watermark(store, l
     assert set(waiting.inputFiles()).isdisjoint(merged_files)
 
 
+def test_a_registry_that_is_up_to_date_opens_no_pass(spark, store, log, no_orders):
+    passes.run_pass_job(store, log(EARLY), no_orders, NOW, with_fact=False)
+    with stages_per_job(spark) as jobs, folders_opened() as opened, store.run("job") as run:
+        assert passes.summarize_new_passes(run, None, NOW) is None
+    assert (jobs, opened) == ([], [])
+
+
+def test_imported_passes_reach_the_registry_without_a_landing(store, log, no_orders):
+    import_tables(store, {tables.PASSES: log(EARLY)})
+    assert [passes.refresh_registry(store, None, no_orders, NOW) for _ in range(2)] == [2, 0]
+    assert tables.watermark(store.latest(), tables.REGISTRY) == 4
+
+
+@pytest.mark.parametrize("method", ["recompute", "rebuild"])
+def test_a_late_landed_pass_meets_the_earlier_ones_of_its_body(store, log, no_orders, method):
+    for rows in (EARLY, EARLY + LATE):
+        passes.sync_passes(store, log(rows))
+        passes.refresh_registry(store, None, no_orders, NOW, method)
+    registry = store.read(tables.REGISTRY).select(*REGISTRY_COLUMNS)
+    assert_same(registry, summarize_passes(log(EARLY + LATE)))
+
+
 def test_a_full_reload_drops_purged_passes_but_not_their_bodies(store, log, no_orders):
     passes.run_pass_job(store, log(EARLY), no_orders, NOW, with_fact=False)
     outcome = passes.run_pass_job(store, log(EARLY[1:2]), no_orders, NOW, full_reload=True)
