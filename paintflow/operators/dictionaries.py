@@ -144,14 +144,13 @@ def with_code_names(
     keyed = dictionary.groupBy(F.concat("kind", F.lit(":"), "code").alias("code_key")).agg(
         F.min_by("code_name", "id").alias("code_name")
     )
-    named = df
-    for name, (kind, code) in names.items():
-        key = F.concat(F.lit(f"{kind}:"), code)
+    keys = {name: f"{name}_key" for name in names}
+    spelled = (f"concat('{kind}:', {code}) AS {keys[name]}" for name, (kind, code) in names.items())
+    named = coded = df.selectExpr("*", *spelled)
+    for name, key in keys.items():
         # Hot codes are sampled from the input, so that no sample repeats the joins before it.
-        sample = df.select(key.alias("code_key")).sample
-        sides = named.withColumn("code_key", key), keyed.withColumnRenamed("code_name", name)
-        named = lookup(*sides, "code_key", row_id, sample=sample).drop("code_key")
-    return named
+        named = lookup(named, keyed.toDF(key, name), key, row_id, sample=coded.sample)
+    return named.drop(*keys.values())
 
 
 def renamed_codes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ PARTITION = "partition_no"
 # Partition numbers wrap around here, which bounds every list of them, however large a table is.
 # It is a prime, so that ranges which differ only in their leading digits do not fall together.
 MAX_PARTITIONS = 10_007
+# It is the log row that tells of a finished write, so folders need no ``_SUCCESS`` file.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _turns: dict[str, threading.RLock] = {}
 _parse_schema = cache(StructType.fromDDL)
 
@@ -67,6 +69,7 @@ class Snapshot:
     def __init__(self, spark: SparkSession, data: Folder, tables: dict, marks: dict):
         self.spark, self.data = spark, data
         self.tables, self.marks = dict(tables), dict(marks)
+        self._scans: dict[tuple, DataFrame] = {}
 
     def has(self, table: Table) -> bool:
         return table.name in self.tables
@@ -87,11 +90,15 @@ class Snapshot:
         return self.scan(self.schema(table), self.folders(table, partitions))
 
     def scan(self, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        """The rows in these folders. A folder never changes, so all readers share one listing."""
         schema = _parse_schema(schema) if isinstance(schema, str) else schema
         if not folders:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.data.path}/{f}" for f in folders))
+        if (asked := (schema.json(), *folders)) not in self._scans:
+            paths = (f"{self.data.path}/{folder}" for folder in folders)
+            self._scans[asked] = self.spark.read.schema(schema).parquet(*paths)
+        return self._scans[asked]
 
 
 class Run(Snapshot):
@@ -153,15 +160,16 @@ class Run(Snapshot):
         written = self.save(table, rows)
         schema = StructType([column for column in rows.schema if column.name != PARTITION])
         self._point(table, schema, [*before, *written, *after])
-        return self.scan(schema, written)
+        return self.scan(self.schema(table), written)
 
     def save(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which no table names yet."""
         folder = f"{table.name}/{self.new_name()}"
+        path = f"{self.data.path}/{folder}"
         if table.cluster_by is None:
-            rows.drop(PARTITION).write.parquet(f"{self.data.path}/{folder}")
+            rows.drop(PARTITION).write.options(**_NO_MARKER).parquet(path)
             return [folder]
-        table.arranged(rows).write.partitionBy(PARTITION).parquet(f"{self.data.path}/{folder}")
+        table.arranged(rows).write.options(**_NO_MARKER).partitionBy(PARTITION).parquet(path)
         return [f"{folder}/{n}" for n in self.data.children(folder) if n.startswith(PARTITION)]
 
     def new_name(self) -> str:

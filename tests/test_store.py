@@ -45,6 +45,15 @@ def test_an_update_rewrites_only_the_partitions_that_it_touches(spark, store):
     assert before.count() == 30
 
 
+def test_the_readers_of_a_run_share_one_listing_until_the_table_changes(spark, store):
+    with store.run("job") as run:
+        written = run.replace(CLUSTERED, spark.range(30))
+        assert run.read(CLUSTERED) is written
+        run.replace(CLUSTERED, spark.range(12, 14), [1])
+        assert values_of(run.read(CLUSTERED), "id") == [*range(10), 12, 13, *range(20, 30)]
+    assert written.count() == 30
+
+
 def test_rows_without_a_cluster_value_can_be_updated_too(spark, store):
     rows = frame_of(spark, "id bigint, text string", [(None, "old")])
     with store.run("job") as run:
