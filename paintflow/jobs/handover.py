@@ -49,7 +49,7 @@ def hand_on_keys(run: Run, table: Table, find_keys: Callable[[], DataFrame]) ->
     """
     if not (readers := _waiting_readers(run, table)):
         return
-    spans = {reader.name: F.collect_set(reader.partition()) for reader in readers}
+    spans = {reader.name: F.collect_set(run.layout(reader).partition()) for reader in readers}
     keys, seen = observed(find_keys(), **spans)
     folders = run.save(Table(f"{table.name}.changed_keys"), keys)
     for reader in readers:

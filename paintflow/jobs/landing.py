@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from paintflow.functions.times import localize
 from paintflow.functions.vehicles import label_of
 from paintflow.jobs.copies import follow_source, note_replaced
-from paintflow.jobs.tables import ORDERS, move_watermark, watermark
+from paintflow.jobs.position_layout import divide_positions
+from paintflow.jobs.tables import ORDERS, POSITIONS, move_watermark, watermark
 from paintflow.operators.id_ranges import id_range
 from paintflow.operators.merge import differences, upsert
 from paintflow.operators.registry import changed_pins
@@ -94,6 +95,8 @@ def land_database_table(
 def import_tables(store: Store, contents: Mapping[Table, DataFrame]) -> None:
     """Start tables off with rows that were kept elsewhere until now."""
     with store.run("import") as run:
+        if POSITIONS in contents:
+            divide_positions(run, contents[POSITIONS].count())
         run.replace_all(contents)
         for table in contents:
             note_replaced(run, table)

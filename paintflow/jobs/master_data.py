@@ -11,6 +11,7 @@ from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.device_configs import load_entries
 from paintflow.jobs.handover import hand_on, hand_on_keys
 from paintflow.jobs.overview import showing_area_changes, showing_new_names
+from paintflow.jobs.position_layout import divide_positions, spread_positions
 from paintflow.jobs.rejects import warn_about
 from paintflow.jobs.tables import (
     CODE_DICTIONARY,
@@ -77,6 +78,8 @@ def land_sources(store: Store, sources: Mapping[str, Sequence[MappedTable]]) ->
         raise ValueError(f"{unknown} cannot be landed whole; choose from {sorted(_MAINTAINED)}")
     with store.run("land_sources") as run:
         read = {name: read_mapped(store.spark, name, parts) for name, parts in sources.items()}
+        if "rb_positions" in read:
+            divide_positions(run, read["rb_positions"].count())
         run.replace_all({_MAINTAINED[name]: rows for name, rows in read.items()})
         for name in sources:
             note_replaced(run, _MAINTAINED[name])
@@ -85,15 +88,20 @@ def land_sources(store: Store, sources: Mapping[str, Sequence[MappedTable]]) ->
 
 
 def seed_positions(
-    store: Store, files: DataFrame, now: datetime, clear_first: bool = False
+    store: Store,
+    files: DataFrame,
+    now: datetime,
+    clear_first: bool = False,
+    entries: DataFrame | None = None,
 ) -> DataFrame:
     """Create a position for every configured device that has none, and return the new ones.
 
     ``clear_first`` starts from an empty table. The log tells about devices without a tag, and
-    compares the number of positions with the total that the files declare.
+    compares the number of positions with the total that the files declare. A caller that has the
+    files' ``load_entries`` already gives them as ``entries``, which spares parsing them again.
     """
     with store.run("seed_positions") as run:
-        configured = configured_devices(load_entries(files))
+        configured = configured_devices(load_entries(files) if entries is None else entries)
         untagged = configured.where(F.col("tag") == "").select(*DEVICE_ORDER)
         note = warn_about(untagged, "devices without a tag")
         known = run.read_declared(POSITIONS, SOURCE_SCHEMAS["rb_positions"])
@@ -108,6 +116,7 @@ def seed_positions(
             run.read(POSITIONS).agg(F.count("*")).scalar(),
             declared_total(files).scalar(),
         ).first()
+        spread_positions(run, stored)
         tally = f"{stored} positions for {declared} declared devices"
         if declared is not None and stored != declared:
             logger.warning(tally)

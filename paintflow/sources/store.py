@@ -12,7 +12,7 @@ import json
 import threading
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cache
 from uuid import uuid4
@@ -29,6 +29,8 @@ PARTITION = "partition_no"
 # Partition numbers wrap around here, which bounds every list of them, however large a table is.
 # It is a prime, so that ranges which differ only in their leading digits do not fall together.
 MAX_PARTITIONS = 10_007
+# The primes at which a table may wrap around sooner, if its rows would not fill more partitions.
+_PARTITION_COUNTS = (31, 61, 127, 251, 509, 1_021, 2_039, 4_093)
 # It is the log row that tells of a finished write, so folders need no ``_SUCCESS`` file.
 _NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _turns: dict[str, threading.RLock] = {}
@@ -41,16 +43,17 @@ class Table:
 
     ``cluster_by`` is an integer SQL expression of the key that is equal for rows which tend to
     change together. Each of its values has a folder, a partition, and an update rewrites only
-    those that it touches.
+    those that it touches. Values that are ``partition_count`` apart share a partition.
     """
 
     name: str
     key: tuple[str, ...] = ()
     cluster_by: str | None = field(default=None, compare=False)
+    partition_count: int = field(default=MAX_PARTITIONS, compare=False)
 
     def partition(self) -> Column:
         number = f"bigint(coalesce({self.cluster_by or 0}, 0))"
-        return F.expr(f"pmod({number}, {MAX_PARTITIONS}) AS {PARTITION}")
+        return F.expr(f"pmod({number}, {self.partition_count}) AS {PARTITION}")
 
     def partitions_of(self, keys: DataFrame) -> list[int]:
         """The partitions in which these keys lie."""
@@ -79,6 +82,11 @@ class Snapshot:
             raise LookupError(f"table {table.name} has not been stored in {self.data.path}")
         return _parse_schema(self.tables[table.name]["schema"])
 
+    def layout(self, table: Table) -> Table:
+        """The table with the ``partition_count`` that it has in this store."""
+        count = self.marks.get(_count_mark(table), table.partition_count)
+        return replace(table, partition_count=count)
+
     def folders(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """Where under ``data`` the table lies, or some of its partitions."""
         folders = self.tables[table.name]["folders"] if self.has(table) else []
@@ -124,6 +132,10 @@ class Run(Snapshot):
         if added := [column for column in wanted if column.name not in known.names]:
             self._point(table, StructType(known.fields + added), self.folders(table))
 
+    def divide(self, table: Table, partition_count: int) -> None:
+        """Change the table's ``layout``. Its next write must replace it as a whole."""
+        self.marks[_count_mark(table)] = partition_count
+
     def read_declared(self, table: Table, schema: StructType | str) -> DataFrame:
         self.declare(table, schema)
         return self.read(table)
@@ -149,7 +161,7 @@ class Run(Snapshot):
 
         ``keys`` must cover every row that ``change`` adds, alters or removes.
         """
-        partitions = table.partitions_of(keys) if self.folders(table) else None
+        partitions = self.layout(table).partitions_of(keys) if self.folders(table) else None
         rows = self.read(table, partitions)
         return rows if partitions == [] else self.replace(table, change(rows), partitions)
 
@@ -169,7 +181,8 @@ class Run(Snapshot):
         if table.cluster_by is None:
             rows.drop(PARTITION).write.options(**_NO_MARKER).parquet(path)
             return [folder]
-        table.arranged(rows).write.options(**_NO_MARKER).partitionBy(PARTITION).parquet(path)
+        arranged = self.layout(table).arranged(rows)
+        arranged.write.options(**_NO_MARKER).partitionBy(PARTITION).parquet(path)
         return [f"{folder}/{n}" for n in self.data.children(folder) if n.startswith(PARTITION)]
 
     def new_name(self) -> str:
@@ -277,5 +290,14 @@ def partition_of(folder: str) -> int:
     return int(folder.partition(f"/{PARTITION}=")[2] or 0)
 
 
+def partition_count_for(least: float) -> int:
+    """A count for ``Run.divide``. Counts about double, so a growing table seldom needs another."""
+    return next((count for count in _PARTITION_COUNTS if count >= least), MAX_PARTITIONS)
+
+
+def _count_mark(table: Table) -> str:
+    return f"{table.name}.partition_count"
+
+
 def _row_name(run_id: int) -> str:
     return f"{run_id:012d}.json"

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paintflow.jobs.device_configs import of_kind
+from paintflow.jobs.device_configs import load_entries, of_kind
 from paintflow.jobs.master_data import (
     add_unseen_codes,
     hand_on_positions,
@@ -41,7 +41,8 @@ def track_positions(
     Malformed and rejected frames are skipped. Tags are routed by the configuration and the
     positions as they are at the start, so restart the service after changing either.
     """
-    return merge_batches(frames, store, JOB, _frame_merger(store, active_files, clock), every)
+    merge = _frame_merger(store, read_entries(active_files), clock)
+    return merge_batches(frames, store, JOB, merge, every)
 
 
 def run_tracking_job(
@@ -60,8 +61,9 @@ def run_tracking_job(
     """
     active_files = of_kind(files, "active")
     load_dictionaries(store, of_kind(files, "dictionary"), clock())
-    seed_positions(store, active_files, clock())
-    merge_frames = _frame_merger(store, active_files, clock)
+    entries = load_entries(active_files)
+    seed_positions(store, active_files, clock(), entries=entries)
+    merge_frames = _frame_merger(store, entries, clock)
     publish_overview = partial(publish, store, database, [LIVE_OVERVIEW])
 
     def merge(run: Run, batch: DataFrame) -> None:
@@ -86,9 +88,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _frame_merger(
-    store: Store, active_files: DataFrame, clock: Callable[[], datetime]
+    store: Store, entries: DataFrame, clock: Callable[[], datetime]
 ) -> Callable[[Run, DataFrame], None]:
-    devices = configured_devices(read_entries(active_files))
+    devices = configured_devices(entries)
     routes = materialize(tag_routes(devices, store.read(POSITIONS)))
 
     def merge(run: Run, batch: DataFrame) -> None:
