Shuffle less in track_defects_across_inspections

Symptom: Following defects between inspections shuffled about five times the size of its input.
Evidence: On 718,758 details, 12 MB went to counting the points of every inspection, paired or not, and 36 MB to sending each paired point to four tiles as partial lists.
Fix: Join defects to their pairs before counting them, so the count shares the join's shuffle, and send plain rows to wider tiles that copy only the points near an edge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 276 -> 260 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 130 -> 80 MB; at 6 GB of input CPU 883 -> 475 s, shuffle 4.30 -> 1.33 GB, spill 1.74 -> 0.00 GB, read 0.73 -> 0.60 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 560 -> 570 MB; with hot keys, at 1 GB of input CPU 264 -> 240 s, shuffle 0.51 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 130 -> 80 MB.

@@ -1,6 +1,6 @@
 """Following defects from each inspection of a body to its next, to see what repairs achieve.
 
-Defects meet only within small square tiles of a station's view. Coordinates are whole numbers and
+Defects meet only within square tiles of a station's view. Coordinates are whole numbers and
 repeated points are counted first, so a tile is bounded however many findings an inspection has.
 """
 
@@ -13,6 +13,10 @@ from paintflow.operators.joins import lookup
 from paintflow.operators.ordered import with_next
 from paintflow.sources.scratch import materialize
 
+# A tile's side in radii. Wider tiles copy fewer points across their edges, but can hold more.
+_RADII_PER_TILE = 8
+_TILE = ("pair", "station", "tile_x", "tile_y")
+
 
 def defect_changes(
     inspections: DataFrame, details: DataFrame, model_map: DataFrame, radius: int = 25
@@ -26,7 +30,8 @@ def defect_changes(
         raise ValueError("radius must be positive")
     pairs = materialize(_consecutive(inspections, model_map))
     point, is_later = F.struct("x", "y", "defects"), F.col("is_later")
-    tiles = _tiled(_points(details, pairs), radius).groupBy("pair", "station", "tile_x", "tile_y")
+    # Points seldom share a tile, so plain rows are smaller to shuffle than partial lists of them.
+    tiles = _tiled(_points(details, pairs), radius).repartition(*_TILE).groupBy(*_TILE)
     sides = tiles.agg(
         F.collect_list(F.when(~is_later, point)).alias("earlier"),
         F.collect_list(F.when(is_later, point)).alias("later"),
@@ -66,26 +71,26 @@ def _consecutive(inspections: DataFrame, model_map: DataFrame) -> DataFrame:
 
 def _points(details: DataFrame, pairs: DataFrame) -> DataFrame:
     """The distinct points of each ``pair``'s two inspections, with their number of ``defects``."""
-    ends = pairs.selectExpr(
+    # An inspection is in at most two pairs, so these rows are spread evenly over the join's tasks.
+    roles = pairs.selectExpr(
         "history_id AS pair",
-        "stack(2, previous_history_id, false, history_id, true) AS (member, is_later)",
-    )
-    # An inspection is in at most two pairs.
-    roles = ends.groupBy(F.col("member").alias("history_id")).agg(
-        F.collect_list(F.struct("pair", "is_later")).alias("roles")
-    )
+        "stack(2, previous_history_id, false, history_id, true) AS (history_id, is_later)",
+    ).hint("shuffle_hash")
     place = (F.col(f"{axis}_layout").cast("bigint").alias(axis) for axis in "xy")
-    points = real_defects(details).groupBy("history_id", "station", *place).count()
-    paired = lookup(points, roles, "history_id", F.struct("x", "y"), "inner")
-    return paired.select("station", "x", "y", F.col("count").alias("defects"), F.inline("roles"))
+    defects = real_defects(details).select("history_id", "station", *place)
+    paired = lookup(defects, roles, "history_id", None, "inner")
+    # With ``history_id`` among its keys, the count needs no shuffle beyond that of the join.
+    points = paired.groupBy("history_id", "pair", "is_later", "station", "x", "y")
+    return points.agg(F.count("*").alias("defects")).drop("history_id")
 
 
 def _tiled(points: DataFrame, radius: int) -> DataFrame:
-    """Each point in the four tiles within its reach. It has ``defects`` only in its own."""
+    """Each point in the tiles within its reach. It has ``defects`` only in its own."""
+    side = _RADII_PER_TILE * radius
     for axis in "xy":
-        low, own, high = (F.floor((F.col(axis) + by) / (2 * radius)) for by in (-radius, 0, radius))
+        low, own, high = (F.floor((F.col(axis) + by) / side) for by in (-radius, 0, radius))
         counted = F.when(F.col(f"tile_{axis}") == own, F.col("defects")).otherwise(0)
-        points = points.withColumn(f"tile_{axis}", F.explode(F.array(low, high)))
+        points = points.withColumn(f"tile_{axis}", F.explode(F.sequence(low, high)))
         points = points.withColumn("defects", counted)
     return points
 

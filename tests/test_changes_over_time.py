@@ -1,10 +1,25 @@
 """Hourly occupancy and the fate of defects, on rows worked out by hand."""
 
 from datetime import UTC, datetime, timedelta
+from math import dist
+from random import Random
+
+import pytest
 
 from paintflow.analytics.defect_tracking import defect_changes
 from paintflow.analytics.occupancy import hourly_occupancy
-from tests.builders import BODY_A, a_defect, a_position, an_inspection, frame_of, rows_of, table
+from tests.builders import (
+    BODY_A,
+    BODY_B,
+    a_defect,
+    a_position,
+    an_inspection,
+    frame_of,
+    rows_of,
+    table,
+    with_settings,
+)
+from tests.work import task_totals
 
 NOON = datetime(2026, 5, 10, 12, tzinfo=UTC)
 EVENTS = """seq bigint, position_id bigint, event_kind string, value_text string,
@@ -47,3 +62,49 @@ def test_defects_match_up_to_the_radius_and_across_tiles(spark):
         (3, BODY_A, 9, 3, 3, 2, 2, 1),
         (4, BODY_A, 3, 3, 0, 3, 0, 0),
     ]
+
+
+def changes_of(spark, inspections, details, radius=25):
+    sources = {"inspections": inspections, "defect_details": details, "model_map": []}
+    return defect_changes(*(table(spark, name, rows) for name, rows in sources.items()), radius)
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+@pytest.mark.parametrize("radius", [1, 4, 25])
+def test_matches_equal_those_of_comparing_all_points(request, session, radius):
+    random, reach = Random(radius), range(-17 * radius, 17 * radius)
+    earlier, later = ([random.choices(reach, k=2) for _ in range(250)] * 2 for _ in range(2))
+    details = [a_defect(n, x=x, y=y) for n, side in ((1, earlier), (2, later)) for x, y in side]
+    inspections = [an_inspection(1), an_inspection(2)]
+    changes = changes_of(request.getfixturevalue(session), inspections, details, radius)
+    removed, new = (
+        sum(all(dist(point, other) > radius for other in others) for point in points)
+        for points, others in ((earlier, later), (later, earlier))
+    )
+    assert rows_of(changes) == [(2, BODY_A, 1, 500, 500, removed, 500 - new, new)]
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_unplaced_defects_are_left_out_and_a_repeated_inspection_follows_itself(request, session):
+    inspections = [
+        *(an_inspection(n, hour=n) for n in (1, 2, 2)),
+        *(an_inspection(n, BODY_B, hour=n) for n in (3, 4)),
+        *(an_inspection(n, None, hour=n) for n in (5, 6)),
+    ]
+    unplaced = [a_defect(3, x=None), a_defect(4, y=None), a_defect(None), a_defect(4, None)]
+    details = [a_defect(1), a_defect(2, x=100), a_defect(3), a_defect(5), *unplaced]
+    assert rows_of(changes_of(request.getfixturevalue(session), inspections, details)) == [
+        (2, BODY_A, 1, 2, 2, 1, 2, 0),
+        (2, BODY_A, 2, 2, 2, 1, 2, 0),
+        (4, BODY_B, 3, 1, 0, 1, 0, 0),
+    ]
+
+
+def test_a_defect_is_shuffled_to_its_pair_once_and_to_few_tiles(spark):
+    unbroadcast = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    random, reach = Random(1), range(20_000)
+    details = [a_defect(1 + n % 2, 1, *random.choices(reach, k=2)) for n in range(2_000)]
+    changes = changes_of(unbroadcast, [an_inspection(1), an_inspection(2)], details)
+    with task_totals(spark) as totals:
+        changes.collect()
+    assert totals["shuffled"] < 3 * len(details)

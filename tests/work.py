@@ -1,5 +1,6 @@
 """Watching what a job reads, writes and runs."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -17,8 +18,8 @@ def rewritten(table: Table, after: Snapshot, before: Snapshot) -> set[int]:
 
 
 @contextmanager
-def stages_per_job(spark: SparkSession) -> Iterator[list[int]]:
-    """Fills a list with the number of stages of each Spark job. A shuffle makes a second stage."""
+def _jobs_run(spark: SparkSession) -> Iterator[list[list[int]]]:
+    """Fills a list with the stage ids of each Spark job."""
     context, group, found = spark.sparkContext, uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -27,7 +28,27 @@ def stages_per_job(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    found.extend(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+    found.extend([*tracker.getJobInfo(job).stageIds] for job in tracker.getJobIdsForGroup(group))
+
+
+@contextmanager
+def stages_per_job(spark: SparkSession) -> Iterator[list[int]]:
+    """Fills a list with the number of stages of each Spark job. A shuffle makes a second stage."""
+    found = []
+    with _jobs_run(spark) as jobs:
+        yield found
+    found.extend(map(len, jobs))
+
+
+@contextmanager
+def task_totals(spark: SparkSession) -> Iterator[Counter]:
+    """Fills a counter with the rows that tasks have ``read`` from files and ``shuffled``."""
+    totals = Counter()
+    with _jobs_run(spark) as jobs:
+        yield totals
+    statuses = spark.sparkContext._jsc.sc().statusStore()
+    for stage in map(statuses.lastStageAttempt, {stage for job in jobs for stage in job}):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
 @contextmanager
