@@ -9,7 +9,7 @@ totals, key checks and freshness marks are exact after any update, and read no r
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from math import ceil, log2
+from math import ceil, inf, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,15 @@ def write_counted(
     rows: DataFrame,
     partitions: Collection[int] | None = None,
     like: DataFrame | None = None,
+    largest: float = inf,
 ) -> DataFrame:
     """``Run.replace`` with the figures noted.
 
     Crowded partitions and vehicles are found by a sample, and spread over several tasks. ``like``
-    has keys as uneven as those of ``rows``, for when ``rows`` is costly to compute.
+    has keys as uneven as those of ``rows``, for when ``rows`` is costly to compute. No sample is
+    drawn if ``largest``, a bound on the rows of one partition, shows that none can be crowded.
     """
-    with counting(run, table, rows, partitions, like) as arranged:
+    with counting(run, table, rows, partitions, like, largest) as arranged:
         return run.replace(table, arranged, partitions)
 
 
@@ -62,6 +64,7 @@ def counting(
     rows: DataFrame,
     partitions: Collection[int] | None = None,
     like: DataFrame | None = None,
+    largest: float = inf,
 ) -> Iterator[DataFrame]:
     """Give the rows arranged for a block that writes them to the table, and note their figures.
 
@@ -71,7 +74,7 @@ def counting(
         yield table.arranged(rows)
         return
     earlier = set(run.folders(table))
-    lanes = _in_lanes(table, rows, rows if like is None else like)
+    lanes = _in_lanes(table, rows, rows if like is None else like, largest)
     tallied, findings = _tallied(table, _gathered(table, lanes, partitions))
     arranged, seen = observed(tallied, **findings)
     yield arranged.select(*rows.columns, PARTITION)
@@ -106,6 +109,22 @@ def figures_of(state: Snapshot, table: Table) -> Figures:
     return _combined(_of_folders(state, table).values())
 
 
+def noted_rows(state: Snapshot, table: Table, partitions: Collection[int] | None = None) -> Counter:
+    """The rows per partition, without reading any. An uncounted folder may hold any number."""
+    known, rows = state.marks.get(_mark(table), {}), Counter()
+    for folder in state.folders(table, partitions):
+        rows[partition_of(folder)] += known.get(folder, {}).get("row_count", inf)
+    return rows
+
+
+def largest_partition(
+    state: Snapshot, tables: Iterable[Table], partitions: Collection[int] | None
+) -> float:
+    """The most ``noted_rows`` that tables which are clustered alike have in one partition."""
+    together = sum((noted_rows(state, table, partitions) for table in tables), Counter())
+    return max(together.values(), default=0)
+
+
 def summary_extent(state: Snapshot) -> DataFrame:
     """One row with the stored summary's size and its ranges of ids and times."""
     figures = figures_of(state, SUMMARY)
@@ -168,13 +187,15 @@ def _tallied(table: Table, rows: DataFrame) -> tuple[DataFrame, dict[str, Column
     }
 
 
-def _in_lanes(table: Table, rows: DataFrame, like: DataFrame) -> DataFrame:
+def _in_lanes(table: Table, rows: DataFrame, like: DataFrame, largest: float = inf) -> DataFrame:
     """Add each row's partition and its ``_lane`` there, which is the same for equal keys.
 
     A vehicle stays in one lane, as ``_vehicle``, unless it is hot and so is spread by the key.
     """
     lane_rows = _HOT_KEYS_PER_LANE * setting(rows.sparkSession, "spark.paintflow.hotKeyRows")
-    sizes = hot_keys(like, PARTITION, lambda share: like.select(table.partition()).sample(share))
+    sizes = {}
+    if largest > lane_rows:
+        sizes = hot_keys(like, PARTITION, like.select(table.partition()).sample)
     lanes = {n: 2 ** ceil(log2(size / lane_rows)) for n, size in sizes.items() if size > lane_rows}
     has_vehicles = _has_vehicles(table, rows)
     vehicle = F.col("vehicle_id") if has_vehicles else F.lit(None).cast("string")

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.times import localize
-from paintflow.jobs.census import summary_extent, write_counted
+from paintflow.jobs.census import largest_partition, summary_extent, write_counted
 from paintflow.jobs.copies import forget_source
 from paintflow.jobs.device_configs import of_kind
 from paintflow.jobs.handover import hand_on_keys
@@ -155,13 +156,16 @@ def rewrite_summary(
     partitions: Collection[int],
     touched: Callable[[DataFrame], DataFrame],
     like: DataFrame | None = None,
+    most_added: float = inf,
 ) -> None:
     """Replace partitions of the summary, and hand on the inspections that changed thereby.
 
     ``touched`` narrows rows to those that may have. A corrected serial hands on both vehicles.
+    ``most_added`` is a bound on the number of rows that are new.
     """
     before = run.read(SUMMARY, partitions)
-    after = write_counted(run, SUMMARY, rows, partitions, like)
+    largest = largest_partition(run, [SUMMARY], partitions) + most_added
+    after = write_counted(run, SUMMARY, rows, partitions, like, largest)
 
     def changed() -> DataFrame:
         keys = changed_keys(touched(before), touched(after), ["history_id", "serial_number"])
@@ -212,7 +216,7 @@ def _refresh_batch(run: Run, source: Source, settings: DefectSettings) -> bool:
         merged = upsert(stored, fresh, SUMMARY.key)
         ids = stored.select("history_id").union(headers.select("history_id"))
         is_batch = F.col("history_id").between(lowest, highest)
-        rewrite_summary(run, merged, partitions, lambda rows: rows.where(is_batch), like=ids)
+        rewrite_summary(run, merged, partitions, lambda rows: rows.where(is_batch), ids, count)
     if has_new:
         _move_state(run, highest, micros)
     run.report(

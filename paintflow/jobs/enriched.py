@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paintflow.functions.vehicles import is_body
-from paintflow.jobs.census import write_counted
+from paintflow.jobs.census import largest_partition, noted_rows, write_counted
 from paintflow.jobs.handover import Changes, hand_on, take
 from paintflow.jobs.tables import (
     DETECTIONS,
@@ -36,12 +36,16 @@ def update_detections(run: Run) -> None:
     serial = F.col("serial_number").alias(RAW_SERIAL)
     if changes.partitions is None:
         rows = detections(run.read(SUMMARY), serial)
+        largest = noted_rows(run, SUMMARY).total()
     else:
         ids = changes.keys(run).select("history_id")
-        current = run.read(SUMMARY, SUMMARY.partitions_of(ids)).join(ids, "history_id", "left_semi")
+        origins = SUMMARY.partitions_of(ids)
+        current = run.read(SUMMARY, origins).join(ids, "history_id", "left_semi")
         others = run.read(DETECTIONS, changes.partitions).join(ids, "history_id", "left_anti")
         rows = others.unionByName(detections(current, serial))
-    write_counted(run, DETECTIONS, rows, changes.partitions)
+        most_added = noted_rows(run, SUMMARY, origins).total()
+        largest = largest_partition(run, [DETECTIONS], changes.partitions) + most_added
+    write_counted(run, DETECTIONS, rows, changes.partitions, largest=largest)
     hand_on(run, DETECTIONS, changes)
 
 
@@ -82,7 +86,8 @@ def update_enriched(run: Run) -> list[int] | None:
         stored = run.read(ENRICHED, partitions)
         others = lookup(stored, affected, "vehicle_id", "history_id", "left_anti")
         rows = others.unionByName(recomputed)
-    write_counted(run, ENRICHED, rows, partitions, vehicle_ids(bodies, inspections))
+    largest = largest_partition(run, [REGISTRY, DETECTIONS], partitions)
+    write_counted(run, ENRICHED, rows, partitions, vehicle_ids(bodies, inspections), largest)
     hand_on(run, ENRICHED, Changes(partitions, []))
     return partitions
 

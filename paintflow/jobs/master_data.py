@@ -145,14 +145,15 @@ def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
     areas = winners.where(F.col("kind") == "area").select(
         F.col("code").alias("area_name"), "description", "sort_order"
     )
-    with store.run("load_dictionaries") as run:
+    with store.run("load_dictionaries") as run, cached(entries):
+        # Written first, this fills the cache, so that the documents are parsed only once.
+        run.replace(SKIPPED_ENTRIES, skipped_entries(entries))
         known_areas = run.read_declared(PROCESS_AREAS, SOURCE_SCHEMAS["process_areas"])
         known_codes = run.read_declared(CODE_DICTIONARY, SOURCE_SCHEMAS["code_dictionary"])
         run.replace_all(
             {
                 PROCESS_AREAS: upsert_dictionary(known_areas, areas, ["area_name"], now),
                 CODE_DICTIONARY: upsert_dictionary(known_codes, carriers, ["kind", "code"], now),
-                SKIPPED_ENTRIES: skipped_entries(entries),
             }
         )
         areas, codes = run.read(PROCESS_AREAS), run.read(CODE_DICTIONARY)
@@ -164,10 +165,11 @@ def load_dictionaries(store: Store, files: DataFrame, now: datetime) -> None:
 def load_model_map(store: Store, files: DataFrame) -> None:
     """Upsert model names from documents. An entry replaces its model's whole row."""
     entries = model_entries(files)
-    with store.run("load_model_map") as run:
+    with store.run("load_model_map") as run, cached(entries):
+        run.replace(SKIPPED_MODELS, skipped_entries(entries))
         known = run.read_declared(MODEL_MAP, SOURCE_SCHEMAS["model_map"])
         models = upsert(known, winning_entries(entries, ["model"]), MODEL_MAP.key)
-        run.replace_all({MODEL_MAP: models, SKIPPED_MODELS: skipped_entries(entries)})
+        run.replace(MODEL_MAP, models)
         run.report(message=warn_about(run.read(SKIPPED_MODELS), "skipped model entries"))
 
 

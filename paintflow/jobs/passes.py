@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.times import instant_literal
 from paintflow.functions.vehicles import is_body
-from paintflow.jobs.census import figures_of, write_counted
+from paintflow.jobs.census import figures_of, largest_partition, write_counted
 from paintflow.jobs.copies import note_replaced
 from paintflow.jobs.enriched import update_enriched
 from paintflow.jobs.handover import Changes, hand_on, hand_on_keys, take
@@ -27,6 +27,7 @@ from paintflow.operators.id_ranges import id_range
 from paintflow.operators.joins import lookup
 from paintflow.operators.merge import upsert
 from paintflow.operators.registry import match_projects, merge_batch, summarize_passes
+from paintflow.operators.sizes import is_small
 from paintflow.session import background, observed
 from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Run, Snapshot, Store, Table, partition_of
@@ -105,7 +106,9 @@ def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int
     """
     rematched = partitions_to_rematch(run, REGISTRY)
     if method == "rebuild" or not run.has(REGISTRY):
-        write_counted(run, REGISTRY, match_projects(batch, run.read(ORDERS)), like=batch)
+        # The write samples the bodies first. Stored, they spare it a second read of all passes.
+        bodies = batch if is_small(batch) else materialize(batch)
+        write_counted(run, REGISTRY, match_projects(bodies, run.read(ORDERS)), like=bodies)
         hand_on(run, REGISTRY)
         return figures_of(run, REGISTRY)["row_count"]
     count, partitions = 0, rematched
@@ -123,7 +126,8 @@ def fold_bodies(run: Run, batch: DataFrame | None, method: str = "merge") -> int
     elif count:
         rows = upsert(rows, batch, REGISTRY.key, keep=["etl_loaded_at", "project_vehicle_no"])
     matched = match_projects(rows, orders_within(run, REGISTRY, ORDERS, partitions))
-    after = write_counted(run, REGISTRY, matched, partitions, like=rows)
+    largest = largest_partition(run, [REGISTRY], partitions) + count
+    after = write_counted(run, REGISTRY, matched, partitions, like=rows, largest=largest)
     if rematched:
         hand_on_keys(run, REGISTRY, lambda: changed_keys(before, after, REGISTRY.key))
     else:

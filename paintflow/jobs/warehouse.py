@@ -151,13 +151,15 @@ def _rebuild_if_stale(run: Run, table: Table, operator: Callable[..., DataFrame]
     if not take(run, table):
         return
     rows = operator(*map(run.read, INPUTS[table]))
+    # Such a table has at most one row for each row of its first input.
+    largest = census.noted_rows(run, INPUTS[table][0]).total()
     if table in MARTS:
         census.write_alongside(run, table, rows, INPUTS[table][0])
     elif table == tables.VEHICLE_POSITIONS and run.has(table):
-        moves = run.read(table), census.write_counted(run, table, rows)
+        moves = run.read(table), census.write_counted(run, table, rows, largest=largest)
         hand_on_keys(run, table, lambda: changed_keys(*moves, table.key))
     else:
-        census.write_counted(run, table, rows)
+        census.write_counted(run, table, rows, largest=largest)
         hand_on(run, table)
 
 
@@ -170,7 +172,8 @@ def _update_profiles(run: Run, now: datetime) -> None:
     rows = dimensions.vehicle_profiles(positions, inspections, bodies, codes)
     rows = rows.withColumn("etl_loaded_at", instant_literal(now))
     like = vehicle_ids(bodies, inspections)
-    census.write_counted(run, tables.VEHICLE_PROFILES, rows, partitions, like)
+    largest = census.largest_partition(run, [tables.REGISTRY, tables.DETECTIONS], partitions)
+    census.write_counted(run, tables.VEHICLE_PROFILES, rows, partitions, like, largest)
 
 
 def _update_quality_mart(run: Run) -> None:

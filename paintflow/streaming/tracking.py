@@ -21,7 +21,6 @@ from paintflow.operators.devices import configured_devices, read_entries
 from paintflow.operators.frames import body_events, decode_frames, raw_events, tag_routes
 from paintflow.operators.positions import apply_events, last_events
 from paintflow.session import background, cached
-from paintflow.sources.scratch import materialize
 from paintflow.sources.store import Run, Store
 from paintflow.streaming.batches import merge_batches, triggered
 
@@ -91,14 +90,14 @@ def _frame_merger(
     store: Store, entries: DataFrame, clock: Callable[[], datetime]
 ) -> Callable[[Run, DataFrame], None]:
     devices = configured_devices(entries)
-    routes = materialize(tag_routes(devices, store.read(POSITIONS)))
+    routes = tag_routes(devices, store.read(POSITIONS), reused=True)
 
     def merge(run: Run, batch: DataFrame) -> None:
         with cached(decode_frames(batch, routes).drop("vehicle_id")) as events:
             run.report(candidate_count=events.count())
-            latest = last_events(events)
+            latest, ids = last_events(events), events.selectExpr("position_id AS id")
             with background(store.spark) as start:
-                start(run.update, POSITIONS, latest, lambda rows: apply_events(rows, latest))
+                start(run.update, POSITIONS, ids, lambda rows: apply_events(rows, latest))
                 start(hand_on_positions, run, latest)
                 start(add_unseen_codes, run, body_events(events), clock())
 
