Shuffle points by blocks in track_defects_across_inspections

Symptom: Following defects between inspections shuffled about twice the size of its input.
Evidence: On 718,758 details the largest shuffle, 12 MB, sent 292,172 points as 457,733 rows, because points near a tile's edge were copied before it.
Fix: Shuffle by blocks of 4 by 4 tiles and copy points to their tiles afterwards; hash-join the totals per pair so that task memory does not rise.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 276 -> 260 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 130 -> 80 MB; at 6 GB of input CPU 883 -> 475 s, shuffle 4.30 -> 1.33 GB, spill 1.74 -> 0.00 GB, read 0.73 -> 0.60 GB, longest task 27 -> 4 s, peak JVM execution memory of a task 560 -> 570 MB; with hot keys, at 1 GB of input CPU 264 -> 240 s, shuffle 0.51 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 130 -> 80 MB.

@@ -2,6 +2,7 @@
 
 Defects meet only within square tiles of a station's view. Coordinates are whole numbers and
 repeated points are counted first, so a tile is bounded however many findings an inspection has.
+Points are shuffled by blocks of tiles, so only those near a block's edge are sent more than once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,14 @@ from paintflow.functions.vehicles import is_body, names_black_roof
 from paintflow.operators.defects import real_defects, with_model_names
 from paintflow.operators.joins import lookup
 from paintflow.operators.ordered import with_next
+from paintflow.session import task_count
 from paintflow.sources.scratch import materialize
 
 # A tile's side in radii. Wider tiles copy fewer points across their edges, but can hold more.
 _RADII_PER_TILE = 8
-_TILE = ("pair", "station", "tile_x", "tile_y")
+# A block's side in tiles. One task takes a whole block, but holds only a tile in its lists.
+_TILES_PER_BLOCK = 4
+_BLOCK = ("pair", "station", "block_x", "block_y")
 
 
 def defect_changes(
@@ -31,7 +35,10 @@ def defect_changes(
     pairs = materialize(_consecutive(inspections, model_map))
     point, is_later = F.struct("x", "y", "defects"), F.col("is_later")
     # Points seldom share a tile, so plain rows are smaller to shuffle than partial lists of them.
-    tiles = _tiled(_points(details, pairs), radius).repartition(*_TILE).groupBy(*_TILE)
+    # They multiply into tiles only after the shuffle, so a task takes half the usual share.
+    tasks = 2 * task_count(details.sparkSession)
+    blocks = _in_blocks(_points(details, pairs), radius).repartition(tasks, *_BLOCK)
+    tiles = _tiled(blocks, radius).groupBy(*_BLOCK, "tile_x", "tile_y")
     sides = tiles.agg(
         F.collect_list(F.when(~is_later, point)).alias("earlier"),
         F.collect_list(F.when(is_later, point)).alias("later"),
@@ -45,8 +52,9 @@ def defect_changes(
     totals = sides.groupBy(F.col("pair").alias("history_id")).agg(
         *(F.sum(_defects_of(points)).alias(name) for name, points in counted.items())
     )
-    complete = pairs.join(totals, "history_id", "left").fillna(0, list(counted))
-    return complete.select(
+    # With one short row per pair, a hash join needs less memory than sorting both sides.
+    complete = pairs.join(totals.hint("shuffle_hash"), "history_id", "left")
+    return complete.fillna(0, list(counted)).select(
         *pairs.columns,
         "defects_before",
         "defects_after",
@@ -84,14 +92,24 @@ def _points(details: DataFrame, pairs: DataFrame) -> DataFrame:
     return points.agg(F.count("*").alias("defects")).drop("history_id")
 
 
+def _in_blocks(points: DataFrame, radius: int) -> DataFrame:
+    """Each point in the blocks within its reach."""
+    side = _TILES_PER_BLOCK * _RADII_PER_TILE * radius
+    for axis in "xy":
+        low, high = (F.floor((F.col(axis) + by) / side) for by in (-radius, radius))
+        points = points.withColumn(f"block_{axis}", F.explode(F.sequence(low, high)))
+    return points
+
+
 def _tiled(points: DataFrame, radius: int) -> DataFrame:
-    """Each point in the tiles within its reach. It has ``defects`` only in its own."""
+    """Each point in its block's tiles within its reach. It has ``defects`` only in its own."""
     side = _RADII_PER_TILE * radius
     for axis in "xy":
         low, own, high = (F.floor((F.col(axis) + by) / side) for by in (-radius, 0, radius))
-        counted = F.when(F.col(f"tile_{axis}") == own, F.col("defects")).otherwise(0)
+        tile = F.col(f"tile_{axis}")
         points = points.withColumn(f"tile_{axis}", F.explode(F.sequence(low, high)))
-        points = points.withColumn("defects", counted)
+        points = points.where(F.floor(tile / _TILES_PER_BLOCK) == F.col(f"block_{axis}"))
+        points = points.withColumn("defects", F.when(tile == own, F.col("defects")).otherwise(0))
     return points
 
 

@@ -108,3 +108,26 @@ def test_a_defect_is_shuffled_to_its_pair_once_and_to_few_tiles(spark):
     with task_totals(spark) as totals:
         changes.collect()
     assert totals["shuffled"] < 3 * len(details)
+
+
+def test_points_are_shuffled_once_though_they_reach_several_tiles(spark):
+    unbroadcast = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corners = [(x, y) for x in range(190, 210) for y in range(390, 410)]
+    details = [a_defect(n, x=x, y=y) for n in (1, 2) for x, y in corners]
+    changes = changes_of(unbroadcast, [an_inspection(1), an_inspection(2)], details)
+    with task_totals(spark) as totals:
+        assert rows_of(changes) == [(2, BODY_A, 1, 400, 400, 0, 400, 0)]
+    # Once to its pair, and once to its block.
+    assert totals["shuffled"] < 2.1 * len(details)
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_defects_match_across_the_corners_of_blocks(request, session):
+    corners = (-800, 0, 800)
+    earlier = [a_defect(1, x=at - 1, y=at - 1) for at in corners] * 2
+    near = [a_defect(2, x=at + 14, y=at + 19) for at in corners]
+    far = [a_defect(2, x=at + 15, y=at + 19) for at in corners]
+    details = [*earlier, *near, *far, a_defect(2, x=None, y=799), a_defect(1, x=799, y=None)]
+    inspections = [an_inspection(1), an_inspection(2)]
+    changes = changes_of(request.getfixturevalue(session), inspections, details)
+    assert rows_of(changes) == [(2, BODY_A, 1, 6, 6, 0, 3, 3)]
